@@ -1,0 +1,74 @@
+"""Small relational helpers that the other operators share."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from evenstep.session import parallelism
+from evenstep.settings import BLOCK_WINDOWS, BROADCAST_ROWS
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """``groupBy(...).agg(...)`` with keys and measures given as SQL expressions."""
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Prepare the narrow side of a join: broadcast if its row count allows, else shuffled.
+
+    A small table is computed once, here. A large one goes to a sort-merge join, whose hot keys
+    adaptive execution splits.
+    """
+    spark = lookup.sparkSession
+    most = BROADCAST_ROWS.get(spark)
+    head = lookup.limit(most + 1).toArrow()
+    if head.num_rows > most:
+        return lookup.hint("merge")
+    return F.broadcast(spark.createDataFrame(head, lookup.schema))
+
+
+def upsert(table: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Update the rows that match on ``keys`` and insert the rest.
+
+    Columns that ``changes`` lacks keep their values, and are null on inserted rows.
+    """
+    changed = [name for name in changes.columns if name not in keys]
+    packed = changes.selectExpr(*keys, f"struct({', '.join(changed)}) AS change")
+    return table.join(packed, keys, "full").selectExpr(
+        *(
+            f"IF(change IS NULL, {name}, change.{name}) AS {name}" if name in changed else name
+            for name in table.columns
+        )
+    )
+
+
+def split_counts(rows: DataFrame, count: str) -> DataFrame:
+    """Cut each row's ``0 .. count - 1`` into pieces ``piece_first .. piece_last`` of bounded size.
+
+    Rows whose count is null or below one vanish.
+    """
+    size = BLOCK_WINDOWS.get(rows.sparkSession)
+    pieces = f"IF({count} > 0, sequence(0L, {count} - 1L, {size}L), NULL)"
+    return rows.selectExpr("*", f"explode({pieces}) AS piece_first").selectExpr(
+        "*", f"least(piece_first + {size}, {count}) - 1 AS piece_last"
+    )
+
+
+def expand_pieces(pieces: DataFrame, name: str) -> DataFrame:
+    """One row for each number of the pieces that ``split_counts`` made."""
+    numbered = pieces.selectExpr("*", f"explode(sequence(piece_first, piece_last)) AS {name}")
+    return numbered.drop("piece_first", "piece_last")
+
+
+def repeat_rows(rows: DataFrame, count: str, name: str, spread_by: Sequence[str]) -> DataFrame:
+    """Repeat each row ``count`` times, numbered from 0 in the column ``name``.
+
+    The pieces are shuffled before they are expanded, so one huge count is shared by all tasks.
+    The partition count is explicit, as adaptive execution would merge the few input bytes.
+    """
+    pieces = split_counts(rows, count)
+    spread = pieces.repartition(parallelism(rows.sparkSession), *spread_by, "piece_first")
+    return expand_pieces(spread, name)
