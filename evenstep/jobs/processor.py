@@ -14,7 +14,7 @@ from evenstep.settings import MINUTE_MS
 from evenstep.sources.commits import AppendTable
 from evenstep.sources.tables import report_schema
 from evenstep.streaming.destination import Destination
-from evenstep.streaming.layout import pinned_shards
+from evenstep.streaming.layout import Outlook, pin_layout
 from evenstep.streaming.resampler import Policy, resample_stream
 
 MINUTES = (
@@ -27,13 +27,13 @@ MINUTES = (
 class Processor:
     """A resampling stream that can be started, stopped and started again.
 
-    :param expected_series: sizes the state at the first start. An estimate will do.
+    :param outlook: sizes the state at the first start.
     :param saved_state: a state table to begin from; ignored once there is a checkpoint.
     """
 
     destination: Destination
     policy: Policy = Policy()
-    expected_series: int = 0
+    outlook: Outlook = Outlook()
     saved_state: DataFrame | None = None
 
     def start(self, breakpoints: DataFrame, *extra: str) -> StreamingQuery:
@@ -58,10 +58,9 @@ class Processor:
 
     def _windows(self, breakpoints: DataFrame, policy: Policy) -> DataFrame:
         report_schema("the processor's input", breakpoints)
-        shards = pinned_shards(
-            breakpoints.sparkSession, self.destination.checkpoint, policy.size_ms, self.expected_series
-        )
-        return resample_stream(breakpoints, policy, shards, self.saved_state)
+        spark, checkpoint = breakpoints.sparkSession, self.destination.checkpoint
+        layout = pin_layout(spark, checkpoint, policy.size_ms, policy.delay_ms, self.outlook)
+        return resample_stream(breakpoints, policy, layout, self.saved_state)
 
 
 def _per_minute(windows: DataFrame) -> DataFrame:

@@ -129,13 +129,14 @@ def to_runs(buckets: DataFrame, grid: Grid) -> DataFrame:
 
 def _handed_over(placed: DataFrame, grid: Grid) -> DataFrame:
     """Copy each block's last bucket into the blocks after it, up to the next populated one."""
-    payload = ", ".join(name for name in placed.columns if name not in ("id", "block"))
-    tails = aggregate(placed, ["block", "id"], f"max_by(struct({payload}), bucket_ms) AS tail")
+    payload = [name for name in placed.columns if name not in ("id", "block")]
+    lasts = (f"max_by({name}, bucket_ms) AS {name}" for name in payload)
+    tails = aggregate(placed, ["block", "id"], *lasts)
     reach = f"lead(block, 1, {grid.block_count - 1}L) OVER (PARTITION BY id ORDER BY block)"
     return (
         tails.selectExpr("*", f"{reach} AS reach")
         .where("block < reach")
-        .selectExpr("id", "tail.*", "explode(sequence(block + 1, reach)) AS block")
+        .selectExpr("id", *payload, "explode(sequence(block + 1, reach)) AS block")
     )
 
 

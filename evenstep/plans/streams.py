@@ -24,7 +24,7 @@ from evenstep.sources.replay import Replay, by_time
 from evenstep.streaming.changes import ChangeFilter
 from evenstep.streaming.destination import Destination, drain, outlast_input, running
 from evenstep.streaming.latest import LatestValues
-from evenstep.streaming.layout import estimate_series
+from evenstep.streaming.layout import Outlook
 from evenstep.streaming.monitor import QualityMonitor
 from evenstep.streaming.resampler import Policy
 from evenstep.streaming.routing import Router
@@ -67,7 +67,7 @@ def processor_wall_clock_timeouts(spark: SparkSession, data_dir: str) -> DataFra
     breakpoints = DataFolder(spark, data_dir).breakpoints()
     destination = Destination.fresh(spark, "live-processor", live=True)
     policy = Policy(strict=False, wall_clock_timeout_ms=SILENCE_MS)
-    processor = Processor(destination, policy, estimate_series(breakpoints))
+    processor = Processor(destination, policy, Outlook.of(breakpoints))
     with Replay(breakpoints) as replay:
         with running(processor.start(replay.release().stream(), "info")) as query:
             outlast_input(query, replay.delivery_count, SILENCE_MS)
@@ -116,7 +116,7 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict stream in three runs on one checkpoint: half the input, the rest, and nothing."""
     breakpoints = DataFolder(spark, data_dir).breakpoints()
     destination = Destination.fresh(spark, "restart")
-    processor = Processor(destination, STRICT, estimate_series(breakpoints))
+    processor = Processor(destination, STRICT, Outlook.of(breakpoints))
     with Replay(breakpoints) as replay:
         drain(processor.start(replay.release_half().stream(), "1 AS run_no"))
         drain(processor.start(replay.release().stream(), "2 AS run_no"))
@@ -151,7 +151,7 @@ def stream_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict stream's seconds, rolled up to finished minutes as it runs."""
     breakpoints = DataFolder(spark, data_dir).breakpoints()
     destination = Destination.fresh(spark, "minutes")
-    processor = Processor(destination, STRICT, estimate_series(breakpoints))
+    processor = Processor(destination, STRICT, Outlook.of(breakpoints))
     _play(breakpoints, processor.start_minute_rollup)
     return AppendTable(spark, destination.table, MINUTES).read()
 
@@ -159,8 +159,8 @@ def stream_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert whenever a series has sent nothing for ten seconds of event time."""
     breakpoints = DataFolder(spark, data_dir).breakpoints()
-    destination, series = Destination.fresh(spark, "alerts"), estimate_series(breakpoints)
-    _play(breakpoints, lambda rows: start_silence_alerts(rows, destination, expected_series=series))
+    destination, outlook = Destination.fresh(spark, "alerts"), Outlook.of(breakpoints)
+    _play(breakpoints, lambda rows: start_silence_alerts(rows, destination, outlook=outlook))
     return destination.read(spark, ALERTS)
 
 
@@ -213,7 +213,7 @@ def _process(
 ) -> Destination:
     """Play the breakpoint table through a new processor."""
     breakpoints, destination = data.breakpoints(), Destination.fresh(data.spark, "processor")
-    processor = Processor(destination, policy, estimate_series(breakpoints), saved_state)
+    processor = Processor(destination, policy, Outlook.of(breakpoints), saved_state)
     _play(breakpoints, lambda stream: processor.start(stream, *extra))
     return destination
 

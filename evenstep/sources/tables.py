@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from evenstep.settings import TICKS_PER_SECOND
 
+# Formats that take a schema from the reader. Table formats such as Delta bring their own.
+_FILE_FORMATS = ("parquet", "orc", "json", "csv")
+
 
 def read_table(
     spark: SparkSession, path: str, schema: str, table_format: str = "parquet"
 ) -> DataFrame:
     """Scan a table. Of one that a stream is appending to, only committed appends are seen."""
-    return spark.read.load(path, format=table_format, schema=schema)
+    return _load(spark.read, path, schema, table_format)
 
 
 def stream_table(
     spark: SparkSession, path: str, schema: str, table_format: str = "parquet"
 ) -> DataFrame:
     """Follow an append-only table as a stream."""
-    return spark.readStream.load(path, format=table_format, schema=schema)
+    return _load(spark.readStream, path, schema, table_format)
+
+
+def _load(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: str, table_format: str
+) -> DataFrame:
+    if table_format in _FILE_FORMATS:
+        return reader.load(path, format=table_format, schema=schema)
+    return reader.load(path, format=table_format).to(StructType.fromDDL(schema))
 
 
 def clock_ticks(spark: SparkSession, per_second: int = TICKS_PER_SECOND) -> DataFrame:

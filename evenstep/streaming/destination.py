@@ -49,11 +49,15 @@ class Destination:
     live: bool = False
     table_format: str = "parquet"
 
+    @classmethod
+    def beside(cls, table: str, live: bool = False, table_format: str = "parquet") -> Destination:
+        """A table with its checkpoint next to it, so that neither is lost without the other."""
+        return cls(table, f"{table.rstrip('/')}.checkpoint", live, table_format)
+
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str, live: bool = False) -> Destination:
         """A new table and checkpoint in the shared folder."""
-        folder = work_folder(spark, purpose)
-        return cls(f"{folder}/table", f"{folder}/checkpoint", live)
+        return cls.beside(f"{work_folder(spark, purpose)}/table", live)
 
     def append(self, stream: DataFrame) -> StreamingQuery:
         """Start appending a stream's rows to the table, each exactly once."""

@@ -1,38 +1,73 @@
-"""How many shards a stateful stream has. Like its state partitions, this is fixed for life."""
+"""How a stateful stream lays out its state. Like its state partitions, this is fixed for life."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenstep.session import parallelism
+from evenstep.session import parallelism, ship_with_tasks
 from evenstep.settings import SHARD_SERIES
 from evenstep.sources.files import FileSystem
 
+ship_with_tasks(__name__)
+
 _LEAST_SHARDS_PER_TASK = 4
 
 
-def estimate_series(breakpoints: DataFrame) -> int:
-    """About how many series a table has."""
-    return breakpoints.selectExpr("approx_count_distinct(id)").first()[0]
+@dataclass(frozen=True)
+class Outlook:
+    """What a new stream is expected to carry. Rough figures will do.
+
+    :param series: how many series there will be.
+    :param earliest_ms: a bound on the event times; only needed if they reach back to 1970.
+    """
+
+    series: int = 0
+    earliest_ms: int | None = None
+
+    @classmethod
+    def of(cls, breakpoints: DataFrame) -> Outlook:
+        """The outlook for a stream like this table."""
+        figures = breakpoints.selectExpr("approx_count_distinct(id)", "unix_millis(min(event_time))")
+        return cls(*figures.first())
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The number of shards, the span of a cell, and how far the watermark's clock runs ahead.
+
+    Spark's watermark cannot lie before 1970, so a stream that needs one there shifts its clock.
+    """
+
+    shards: int
+    cell_ms: int
+    clock_shift_ms: int = 0
+
+    @property
+    def shard_column(self) -> str:
+        return f"pmod(xxhash64(id), {self.shards}) AS shard"
 
 
-def pinned_shards(spark: SparkSession, checkpoint: str, cell_ms: int, expected_series: int) -> int:
-    """The shard count of the stream that owns ``checkpoint``.
+def pin_layout(
+    spark: SparkSession, checkpoint: str, cell_ms: int, delay_ms: int, outlook: Outlook
+) -> Layout:
+    """The layout of the stream that owns ``checkpoint``.
 
-    The first start chooses it and notes it there. A restart reads it back, since another count
-    would part series from their state; for the same reason another cell size is refused.
+    The first start chooses it and notes it there. A restart reads it back, since another shard
+    count would part series from their state; for a like reason another cell size is refused.
     """
     files, note = FileSystem(spark, checkpoint), f"{checkpoint}/evenstep-layout.json"
     if not files.exists(note):
-        needed = -(-expected_series // SHARD_SERIES.get(spark))
+        needed = -(-outlook.series // SHARD_SERIES.get(spark))
         shards = max(needed, _LEAST_SHARDS_PER_TASK * parallelism(spark))
+        shift_ms = 0 if outlook.earliest_ms is None else max(0, delay_ms + 1 - outlook.earliest_ms)
         draft = f"{note}.{uuid.uuid4().hex}"
-        files.write_text(draft, json.dumps({"shards": shards, "cell_ms": cell_ms}))
+        files.write_text(draft, json.dumps(asdict(Layout(shards, cell_ms, shift_ms))))
         files.rename(draft, note)
-    layout = json.loads(files.read_text(note))
-    if layout["cell_ms"] != cell_ms:
-        raise ValueError(f"{checkpoint} holds windows of {layout['cell_ms']} ms, not {cell_ms} ms")
-    return layout["shards"]
+    layout = Layout(**json.loads(files.read_text(note)))
+    if layout.cell_ms != cell_ms:
+        raise ValueError(f"{checkpoint} holds spans of {layout.cell_ms} ms, not {cell_ms} ms")
+    return layout

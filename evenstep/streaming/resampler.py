@@ -21,14 +21,8 @@ from evenstep.operators.resample import to_buckets, window_values
 from evenstep.quality.provenance import call_label
 from evenstep.session import ship_with_tasks
 from evenstep.settings import WATERMARK_DELAY_MS, WINDOW_MS
-from evenstep.streaming.shards import (
-    CELLS,
-    ShardProcessor,
-    Step,
-    cells_by_shard,
-    merge_cells,
-    shard_of,
-)
+from evenstep.streaming.layout import Layout
+from evenstep.streaming.shards import CELLS, ShardProcessor, Step, cells_by_shard, merge_cells
 
 ship_with_tasks(__name__)
 
@@ -84,20 +78,20 @@ class Policy:
 
 
 def resample_stream(
-    breakpoints: DataFrame, policy: Policy, shards: int, saved_state: DataFrame | None = None
+    breakpoints: DataFrame, policy: Policy, layout: Layout, saved_state: DataFrame | None = None
 ) -> DataFrame:
     """The stream ``(id, window_ms, value, observed, info)``, in which each window appears once.
 
-    :param shards: must stay the same for a checkpoint; see ``layout.pinned_shards``.
+    :param layout: must stay the same for a checkpoint; see ``pin_layout``.
     :param saved_state: a state table that a stream without a checkpoint starts from.
     """
-    processor = Resampler(policy)
-    runs = cells_by_shard(breakpoints, processor, shards, policy.delay_ms).transformWithStateInPandas(
+    processor = Resampler(policy, layout)
+    runs = cells_by_shard(breakpoints, processor, policy.delay_ms).transformWithStateInPandas(
         processor,
         _RUNS,
         outputMode="Append",
         timeMode="ProcessingTime" if policy.wall_clock_timeout_ms else "EventTime",
-        initialState=None if saved_state is None else _seeds(saved_state, policy.size_ms, shards),
+        initialState=None if saved_state is None else _seeds(saved_state, layout),
     )
     label = call_label("call_no", "IF(by_data, 'data', 'timeout')", "span_start", "span_end - 1")
     runs = runs.selectExpr(
@@ -109,20 +103,22 @@ def resample_stream(
     return window_values(runs, policy.size_ms, "info")
 
 
-def _seeds(saved_state: DataFrame, size_ms: int, shards: int) -> GroupedData:
+def _seeds(saved_state: DataFrame, layout: Layout) -> GroupedData:
     """The saved readings as cells, and one row without points per series for its boundary."""
-    cells = to_buckets(saved_points(saved_state), size_ms, "min(time_us) AS first_us").selectExpr(
-        "id", "first_us", "latest.time_us AS last_us", "latest.value AS last_value", "point_count", "total"
+    buckets = to_buckets(saved_points(saved_state), layout.cell_ms, "min(time_us) AS first_us")
+    cells = buckets.selectExpr(
+        "* EXCEPT (bucket_ms, latest)", "latest.time_us AS last_us", "latest.value AS last_value"
     )
-    seeds = cells.unionByName(saved_boundaries(saved_state, size_ms), allowMissingColumns=True)
-    return seeds.fillna(0).selectExpr(shard_of(shards), "*").groupBy("shard")
+    boundaries = saved_boundaries(saved_state, layout.cell_ms)
+    seeds = cells.unionByName(boundaries, allowMissingColumns=True).fillna(0)
+    return seeds.selectExpr(layout.shard_column, "*").groupBy("shard")
 
 
 class Resampler(ShardProcessor):
     """Holds a shard's buckets and, per series, the next window to emit and its last call."""
 
-    def __init__(self, policy: Policy) -> None:
-        super().__init__(policy.size_ms, drops_late=policy.strict)
+    def __init__(self, policy: Policy, layout: Layout) -> None:
+        super().__init__(layout, drops_late=policy.strict)
         self._policy = policy
 
     def handleInitialState(
@@ -131,7 +127,8 @@ class Resampler(ShardProcessor):
         buckets, series = self.load(cancel_timer=True) or _blank_state()
         seeds = pa.Table.from_pandas(initialState.assign(call_no=0, called_ms=0))
         has_points = initialState["point_count"].to_numpy() > 0
-        buckets = merge_cells([buckets, seeds.filter(has_points).select(CELLS.names)], self.cell_ms)
+        cells = seeds.filter(has_points).select(CELLS.names)
+        buckets = merge_cells([buckets, cells], self._policy.size_ms)
         series = pa.concat_tables([series, seeds.filter(~has_points).select(_SERIES.names)])
         self.save([buckets, series], timer_ms=1)
 
@@ -152,19 +149,17 @@ class Resampler(ShardProcessor):
         calls = pa.table(
             {"call_no": call_no, "by_data": by_data, "span_start": start_ms, "span_end": end_ms}
         )
-        runs, buckets = self._settle(buckets, pc.index_in(buckets["id"], series["id"]).to_numpy(), calls)
-        buckets = merge_cells([buckets, arrived], self.cell_ms)
+        owner = pc.index_in(buckets["id"], series["id"]).to_numpy()
+        runs, buckets = self._settle(buckets, owner, calls)
+        buckets = merge_cells([buckets, arrived], policy.size_ms)
 
         called_ms = np.where(called, now_ms, called_ms)
         series = pa.table([series["id"], end_ms, call_no + called, called_ms], schema=_SERIES)
         if policy.max_idle_ms is not None:
             waiting = end_ms > policy.boundary_ms(watermark_ms)
             series = series.filter(waiting | np.asarray(pc.is_in(series["id"], buckets["id"])))
-        if timeout_ms:
-            timer_ms = int(called_ms.min(initial=now_ms)) + timeout_ms
-        else:
-            timer_ms = ((watermark_ms or 0) // policy.step_ms + 1) * policy.step_ms
-        return Step(runs, [buckets, series] if series.num_rows else [], timer_ms)
+        wake_ms = int(called_ms.min(initial=now_ms)) + timeout_ms if timeout_ms else None
+        return Step(runs, [buckets, series] if series.num_rows else [], wake_ms)
 
     def _settle(
         self, buckets: pa.Table, owner: np.ndarray, calls: pa.Table
@@ -173,7 +168,7 @@ class Resampler(ShardProcessor):
 
         ``owner`` holds, for each bucket, the row of ``calls`` that belongs to its series.
         """
-        size_ms, max_idle_ms = self.cell_ms, self._policy.max_idle_ms
+        size_ms, max_idle_ms = self._policy.size_ms, self._policy.max_idle_ms
         calls = calls.take(owner)
         start_ms, end_ms = calls["span_start"].to_numpy(), calls["span_end"].to_numpy()
         last_us = buckets["last_us"].to_numpy()

@@ -26,6 +26,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from evenstep.operators.points import to_points
 from evenstep.session import ship_with_tasks
+from evenstep.streaming.layout import Layout
 
 ship_with_tasks(__name__)
 
@@ -43,25 +44,19 @@ CELLS = pa.schema(
 _POINTS_COMBINED_AT_ONCE = 500_000
 
 
-def shard_of(shards: int) -> str:
-    """SQL for the ``shard`` column."""
-    return f"pmod(xxhash64(id), {shards}) AS shard"
-
-
-def cells_by_shard(
-    breakpoints: DataFrame, processor: ShardProcessor, shards: int, delay_ms: int
-) -> GroupedData:
+def cells_by_shard(breakpoints: DataFrame, processor: ShardProcessor, delay_ms: int) -> GroupedData:
     """Watermark a breakpoint stream, sum its points into cells and group these for ``processor``.
 
     The watermarked column goes no further than here. So Spark tracks the watermark but drops no
     row by it: its own filter lags by a batch, and would decide otherwise after a restart.
     """
-    points = to_points(breakpoints, "event_time").withWatermark(
-        "event_time", f"{delay_ms} milliseconds"
-    )
-    cell_ms = None if processor.drops_late else processor.cell_ms
+    layout = processor.layout
+    clock = f"timestamp_micros(unix_micros(event_time) + {layout.clock_shift_ms * 1000}L) AS clock"
+    cell_ms = None if processor.drops_late else layout.cell_ms
     return (
-        points.selectExpr(shard_of(shards), "id", "time_us", "value")
+        to_points(breakpoints, clock)
+        .withWatermark("clock", f"{delay_ms} milliseconds")
+        .selectExpr(layout.shard_column, "id", "time_us", "value")
         .mapInArrow(partial(_combine, cell_ms=cell_ms), "shard bigint, cells binary")
         .groupBy("shard")
     )
@@ -129,18 +124,22 @@ def _unpack(packed: bytes) -> pa.Table:
 
 
 class Step(NamedTuple):
-    """What a call emits, the tables it leaves as state (none to release it), and its next timer."""
+    """What a call emits, and the tables it leaves as state; none to release it.
+
+    Without new data, the shard is next called when the watermark moves or, in a stream that runs
+    on wall-clock timers, at ``wake_ms``.
+    """
 
     output: pa.Table
     state: list[pa.Table]
-    timer_ms: int
+    wake_ms: int | None = None
 
 
 class ShardProcessor(StatefulProcessor):
     """Keeps a shard's tables and its one timer, and calls ``advance`` on data and on timeout."""
 
-    def __init__(self, cell_ms: int, drops_late: bool) -> None:
-        self.cell_ms = cell_ms
+    def __init__(self, layout: Layout, drops_late: bool) -> None:
+        self.layout = layout
         self.drops_late = drops_late
 
     @abstractmethod
@@ -157,13 +156,13 @@ class ShardProcessor(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        watermark_ms = _watermark(timerValues)
+        watermark_ms = self._watermark(timerValues)
         arrived = CELLS.empty_table()
         for chunk in rows:
             cells = pa.concat_tables(map(_unpack, chunk["cells"]))
             if self.drops_late and watermark_ms is not None:
                 cells = cells.filter(cells["last_us"].to_numpy() > watermark_ms * 1000)
-            arrived = merge_cells([arrived, cells], self.cell_ms)
+            arrived = merge_cells([arrived, cells], self.layout.cell_ms)
         return self._call(self.load(cancel_timer=True), arrived, timerValues)
 
     def handleExpiredTimer(
@@ -192,12 +191,12 @@ class ShardProcessor(StatefulProcessor):
     def _call(
         self, state: list[pa.Table], arrived: pa.Table, clock: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        step = self.advance(state, arrived, _watermark(clock), clock.getCurrentProcessingTimeInMs())
-        self.save(step.state, step.timer_ms)
+        now_ms = clock.getCurrentProcessingTimeInMs()
+        step = self.advance(state, arrived, self._watermark(clock), now_ms)
+        self.save(step.state, step.wake_ms or clock.getCurrentWatermarkInMs() + 1)
         return iter([step.output.to_pandas(use_threads=False)] if step.output.num_rows else [])
 
-
-def _watermark(clock: TimerValues) -> int | None:
-    """Spark reports zero until there is a watermark."""
-    watermark_ms = clock.getCurrentWatermarkInMs()
-    return watermark_ms if watermark_ms > 0 else None
+    def _watermark(self, clock: TimerValues) -> int | None:
+        """Spark reports zero until there is a watermark."""
+        shifted_ms = clock.getCurrentWatermarkInMs()
+        return shifted_ms - self.layout.clock_shift_ms if shifted_ms > 0 else None

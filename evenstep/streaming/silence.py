@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from evenstep.session import ship_with_tasks
 from evenstep.settings import SILENCE_MS, WATERMARK_DELAY_MS
 from evenstep.streaming.destination import Destination
-from evenstep.streaming.layout import pinned_shards
+from evenstep.streaming.layout import Layout, Outlook, pin_layout
 from evenstep.streaming.shards import (
     ShardProcessor,
     Step,
@@ -29,13 +29,13 @@ def start_silence_alerts(
     destination: Destination,
     silence_ms: int = SILENCE_MS,
     delay_ms: int = WATERMARK_DELAY_MS,
-    expected_series: int = 0,
+    outlook: Outlook = Outlook(),
 ) -> StreamingQuery:
     """Append one alert per silence, as soon as the watermark proves it. Late points are ignored."""
     spark = breakpoints.sparkSession
-    shards = pinned_shards(spark, destination.checkpoint, silence_ms, expected_series)
-    watcher = SilenceWatcher(silence_ms)
-    silences = cells_by_shard(breakpoints, watcher, shards, delay_ms).transformWithStateInPandas(
+    layout = pin_layout(spark, destination.checkpoint, silence_ms, delay_ms, outlook)
+    watcher = SilenceWatcher(layout)
+    silences = cells_by_shard(breakpoints, watcher, delay_ms).transformWithStateInPandas(
         watcher, "id string, last_us bigint, last_value double", "Append", "EventTime"
     )
     alerts = silences.selectExpr(
@@ -50,16 +50,16 @@ def start_silence_alerts(
 class SilenceWatcher(ShardProcessor):
     """Keeps cells as long as the silence itself, so that a silence can only lie between two."""
 
-    def __init__(self, silence_ms: int) -> None:
-        super().__init__(silence_ms, drops_late=True)
+    def __init__(self, layout: Layout) -> None:
+        super().__init__(layout, drops_late=True)
 
     def advance(
         self, state: list[pa.Table], arrived: pa.Table, watermark_ms: int | None, now_ms: int
     ) -> Step:
-        cells = merge_cells([*state, arrived], self.cell_ms)
-        deadline_us = cells["last_us"].to_numpy() + self.cell_ms * 1000
+        cells = merge_cells([*state, arrived], self.layout.cell_ms)
+        deadline_us = cells["last_us"].to_numpy() + self.layout.cell_ms * 1000
         has_next = np.diff(series_codes(cells), append=-1) == 0
         answered = has_next & (np.roll(cells["first_us"], -1) <= deadline_us)
         due = deadline_us <= (-np.inf if watermark_ms is None else watermark_ms * 1000)
         silences = cells.filter(due & ~answered).select(["id", "last_us", "last_value"])
-        return Step(silences, [] if due.all() else [cells.filter(~due)], (watermark_ms or 0) + 1)
+        return Step(silences, [] if due.all() else [cells.filter(~due)])

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from evenstep.session import configured
 from tests.support import TINY_LIMITS
+from tests.tables import BEFORE_1970, RECENT, awkward_tables, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,29 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(RECENT))
+
+
+@pytest.fixture(scope="session")
+def epoch_dir(tmp_path_factory) -> str:
+    """Awkward tables whose times straddle the start of 1970."""
+    return write_folder(tmp_path_factory.mktemp("epoch"), **awkward_tables(BEFORE_1970, seed=2))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def tiny_limits(spark):
+    """Limits so low that even small series are divided as huge ones would be."""
+    with configured(spark, TINY_LIMITS):
+        yield
+
+
 @pytest.fixture(params=["whole", "divided"])
 def any_limits(request, spark):
     """Run a test with the default limits, and with limits so low that every series is divided."""
