@@ -6,21 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from evenstep.operators.grid import Grid
-from evenstep.operators.relational import aggregate
 from evenstep.operators.resample import resample_points
 
 
 def side_by_side(points: DataFrame, grid: Grid, ids: Mapping[str, str]) -> DataFrame:
     """A wide table with ``value_<name>`` and ``observed_<name>`` for each ``name: id`` given."""
-    windows = resample_points(points.where(points.id.isin(*ids.values())), grid)
+    windows = resample_points(points.where(col("id").isin(*ids.values())), grid)
     values = (
-        F.max(F.when(windows.id == series, windows.value)).alias(f"value_{name}")
+        F.max(F.when(col("id") == series, col("value"))).alias(f"value_{name}")
         for name, series in ids.items()
     )
     observed = (
-        F.bool_or((windows.id == series) & windows.observed).alias(f"observed_{name}")
+        F.bool_or((col("id") == series) & col("observed")).alias(f"observed_{name}")
         for name, series in ids.items()
     )
     window_start = F.timestamp_millis("window_ms").alias("window_start")
@@ -29,13 +29,15 @@ def side_by_side(points: DataFrame, grid: Grid, ids: Mapping[str, str]) -> DataF
 
 def totals_per_window(points: DataFrame, grid: Grid) -> DataFrame:
     """Aggregate all series for each window; a silent series counts at its carried value."""
-    return aggregate(
-        resample_points(points, grid),
-        ["timestamp_millis(window_ms) AS window_start"],
-        "count(*) AS series_count",
-        "count_if(observed) AS observed_count",
-        "sum(value) AS total",
-        "avg(value) AS mean_value",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
+    return (
+        resample_points(points, grid)
+        .groupBy(F.timestamp_millis("window_ms").alias("window_start"))
+        .agg(
+            F.count("*").alias("series_count"),
+            F.count_if("observed").alias("observed_count"),
+            F.sum("value").alias("total"),
+            F.avg("value").alias("mean_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
     )

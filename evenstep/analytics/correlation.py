@@ -5,74 +5,66 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from evenstep.analytics.moving import look_back
+from evenstep.functions.rows import stack_rows
 from evenstep.operators.grid import Grid
-from evenstep.operators.relational import aggregate
+from evenstep.operators.joins import FIELD_BYTES
 from evenstep.operators.resample import resample_points
-from evenstep.settings import BROADCAST_ROWS
+from evenstep.settings import BROADCAST_BYTES
 
 
 def correlate_with_past(points: DataFrame, grid: Grid, lags: Sequence[int]) -> DataFrame:
     """Per series and ``lag`` in windows, the correlation with its own values that much earlier."""
-    earlier = (
-        f"lag(value, {lag}) OVER ({grid.in_order()}) AS partner_{n}" for n, lag in enumerate(lags)
-    )
-    return _correlations(look_back(points, grid, max(lags), *earlier), lags)
+    earlier = {f"partner_{lag}": F.lag("value", lag).over(grid.in_order()) for lag in lags}
+    return _correlations(look_back(points, grid, max(lags), earlier), lags)
 
 
 def correlate_with_series(
     points: DataFrame, grid: Grid, leader: str, lags: Sequence[int]
 ) -> DataFrame:
-    """Per other series and ``lag`` in windows, the correlation with ``leader`` that much earlier."""
-    shifts = ", ".join(f"window_ms + {lag * grid.size_ms}L" for lag in lags)
-    shifted = resample_points(points.where(points.id == leader), grid).selectExpr(
-        "value", f"posexplode(array({shifts})) AS (slot, shifted_ms)"
-    )
-    partners = aggregate(
-        shifted,
-        ["shifted_ms AS window_ms"],
-        *(f"max(IF(slot = {n}, value, NULL)) AS partner_{n}" for n in range(len(lags))),
+    """Per other series and ``lag`` in windows, its correlation with the ``leader``'s past."""
+    lag, value = col("lag"), col("value")
+    partners = (
+        resample_points(points.where(col("id") == leader), grid)
+        .withColumn("lag", F.explode(F.lit(list(lags)).cast("array<bigint>")))
+        .groupBy((col("window_ms") + lag * grid.size_ms).alias("window_ms"))
+        .agg(*(F.max(F.when(lag == steps, value)).alias(f"partner_{steps}") for steps in lags))
     )
-    most_partner_rows = grid.window_count + max(lags) - min(lags)
-    small = most_partner_rows <= BROADCAST_ROWS.get(points.sparkSession)
-    followers = resample_points(points.where(points.id != leader), grid)
-    paired = followers.join(partners.hint("broadcast" if small else "merge"), "window_ms", "left")
-    return _correlations(paired, lags)
+    most_bytes = (grid.window_count + max(lags) - min(lags)) * (len(lags) + 2) * FIELD_BYTES
+    strategy = "broadcast" if most_bytes <= BROADCAST_BYTES.get(points.sparkSession) else "merge"
+    followers = resample_points(points.where(col("id") != leader), grid)
+    return _correlations(followers.join(partners.hint(strategy), "window_ms", "left"), lags)
 
 
 def _correlations(paired: DataFrame, lags: Sequence[int]) -> DataFrame:
-    """Pearson correlation of ``value`` with each ``partner_<n>``; null if a side never varies."""
-    partners = ", ".join(f"{lag}, partner_{n}" for n, lag in enumerate(lags))
-    pairs = paired.selectExpr("id", "value", f"stack({len(lags)}, {partners}) AS (lag, x)")
-    pairs = pairs.selectExpr("id", "lag", "x", "IF(x IS NULL, NULL, value) AS y")
+    """Pearson correlation of ``value`` with each ``partner_<lag>``; null if a side never varies."""
+    partners = stack_rows(["lag", "x"], ((lag, col(f"partner_{lag}")) for lag in lags))
+    x, y = col("x"), F.when(F.isnotnull("x"), col("value"))
     # Equal values are found by comparing them; a computed variance need not come out as zero.
-    varies = "min(x) < max(x) AND min(y) < max(y)"
-    return aggregate(
-        pairs,
-        ["id", "lag"],
-        "count(x) AS pair_count",
-        f"IF({varies}, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL) AS correlation",
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return (
+        paired.select("id", "value", partners)
+        .groupBy("id", "lag")
+        .agg(F.count(x).alias("pair_count"), F.when(varies, correlation).alias("correlation"))
     )
 
 
 def fit_autoregression(points: DataFrame, grid: Grid) -> DataFrame:
     """Per series, the least-squares line from one window to the next, and its next prediction."""
-    pairs = look_back(points, grid, 1, f"lag(value) OVER ({grid.in_order()}) AS earlier")
-    slope = "try_divide(covar_pop(earlier, value), var_pop(earlier))"
-    fits = aggregate(
-        pairs.where("earlier IS NOT NULL"),
-        ["id"],
-        "count(*) AS pair_count",
-        f"IF(min(earlier) < max(earlier), {slope}, 0D) AS slope",
-        "avg(earlier) AS earlier_mean",
-        "avg(value) AS later_mean",
-        "max_by(value, window_ms) AS last_value",
-    )
-    return fits.selectExpr(
-        "id",
-        "pair_count",
-        "slope",
-        "later_mean - slope * earlier_mean AS intercept",
-        "later_mean + slope * (last_value - earlier_mean) AS next_value",
+    pairs = look_back(points, grid, 1, {"earlier": F.lag("value").over(grid.in_order())})
+    x, y = col("earlier"), col("value")
+    slope = F.when(F.min(x) < F.max(x), F.regr_slope(y, x)).otherwise(0.0)
+    return (
+        pairs.where(x.isNotNull())
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("pair_count"),
+            slope.alias("slope"),
+            (F.avg(y) - slope * F.avg(x)).alias("intercept"),
+            (F.avg(y) + slope * (F.max_by(y, "window_ms") - F.avg(x))).alias("next_value"),
+        )
     )

@@ -13,8 +13,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.operators.relational import aggregate, broadcast_if_small
+from evenstep.operators.joins import join_lookup
+from evenstep.operators.points import widen
 from evenstep.session import ship_with_tasks
 from evenstep.settings import SLICE_ROWS
 from evenstep.sources.files import materialize
@@ -29,33 +32,29 @@ _PROGRESS = (
 
 def clip_spikes(points: DataFrame, deviations: float) -> DataFrame:
     """Per series: how often clipping at ``deviations`` removed something, and what it kept."""
-    bins = SLICE_ROWS.get(points.sparkSession)
-    large_series = aggregate(
-        points,
-        ["id"],
-        "0L AS rounds",
-        "count(*) AS point_count",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
-    ).where(f"point_count > {bins}")
-    remaining = points.join(broadcast_if_small(large_series), "id", "left")
+    points, bins = widen(points), SLICE_ROWS.get(points.sparkSession)
+    series = points.groupBy("id").agg(
+        F.lit(0).cast("bigint").alias("rounds"),
+        F.count("*").alias("point_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    remaining = join_lookup(points, series.where(col("point_count") > bins), ["id"], "left")
     results = []
     while True:
-        clipped = _to_cells(remaining, bins).groupBy("id").applyInArrow(
-            lambda cells: _clip(cells, deviations), _PROGRESS
-        )
+        cells = _to_cells(remaining, bins).groupBy("id")
+        clipped = cells.applyInArrow(lambda table: _clip(table, deviations), _PROGRESS)
         progress = materialize(clipped, "despike")
         results.append(progress.where("finished"))
-        unfinished = progress.where("NOT finished")
+        unfinished = progress.where(~col("finished"))
         if unfinished.isEmpty():
             break
-        remaining = points.join(broadcast_if_small(unfinished), "id").where(
-            "value BETWEEN min_value AND max_value"
-        )
-    return reduce(DataFrame.unionByName, results).selectExpr(
+        in_range = col("value").between(col("min_value"), col("max_value"))
+        remaining = join_lookup(points, unfinished, ["id"]).where(in_range)
+    return reduce(DataFrame.unionByName, results).select(
         "id",
-        "int(rounds) AS rounds",
-        "point_count - kept_points AS removed_points",
+        col("rounds").cast("int"),
+        (col("point_count") - col("kept_points")).alias("removed_points"),
         "kept_points",
         "mean_value",
         "min_value",
@@ -64,23 +63,23 @@ def clip_spikes(points: DataFrame, deviations: float) -> DataFrame:
 
 
 def _to_cells(remaining: DataFrame, bins: int) -> DataFrame:
-    cell = f"coalesce(double(width_bucket(value, min_value, max_value, {bins})), value)"
-    return aggregate(
-        remaining,
-        ["id", f"{cell} AS cell"],
-        "count(*) AS size",
-        "avg(value) AS mean",
-        "var_pop(value) AS variance",
-        "min(value) AS low",
-        "max(value) AS high",
-        "max(rounds) AS rounds",
-        "max(point_count) AS point_count",
+    """Bins for the series that come with a range of values, single values for the others."""
+    bin_no = F.width_bucket("value", "min_value", "max_value", bins).cast("double")
+    return remaining.groupBy("id", F.coalesce(bin_no, "value").alias("cell")).agg(
+        F.count("*").alias("size"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.max("rounds").alias("rounds"),
+        F.max("point_count").alias("point_count"),
     )
 
 
 def _clip(cells: pa.Table, deviations: float) -> pa.Table:
     """Clip one series' cells until nothing is removed or a limit divides a cell."""
-    measures = np.array([cells[name].to_numpy() for name in ("size", "mean", "variance", "low", "high")])
+    names = ("size", "mean", "variance", "low", "high")
+    measures = np.array([cells[name].to_numpy() for name in names])
     rounds = cells["rounds"][0].as_py() or 0
     point_count = cells["point_count"][0].as_py() or int(measures[0].sum())
     while True:

@@ -10,11 +10,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from evenstep.operators.grid import Grid
-from evenstep.operators.relational import aggregate
 from evenstep.operators.resample import resample_points
 from evenstep.session import ship_with_tasks
 
@@ -40,35 +40,39 @@ def backtest_forecasts(
     """
     split_ms = grid.end_ms - horizon * grid.size_ms
     context_ms = split_ms - _CONTEXT_HORIZONS * horizon * grid.size_ms
-    earlier = f"FILTER (WHERE window_ms < {split_ms}L)"
+    window_ms = col("window_ms")
+    earlier = F.when(window_ms < split_ms, col("value"))
 
-    def values_where(condition: str) -> str:
-        return f"sort_array(collect_list(struct(window_ms, value)) FILTER (WHERE {condition})).value"
-
-    series = aggregate(
-        resample_points(points, grid),
-        ["id"],
-        f"count(*) {earlier} >= {least_history} AS long_enough",
-        f"min(value) {earlier} < max(value) {earlier} AS varies",
-        f"{values_where(f'window_ms BETWEEN {context_ms}L AND {split_ms - 1}L')} AS history",
-        f"{values_where(f'window_ms >= {split_ms}L')} AS actuals",
-    ).where("long_enough AND varies")
+    def values_where(condition: Column) -> Column:
+        windows = F.collect_list(F.when(condition, F.struct(window_ms, "value")))
+        return F.sort_array(windows)["value"]
 
     @F.pandas_udf("array<double>")
     def forecasts(histories: pd.Series) -> pd.Series:
         return histories.map(lambda history: predict(history, horizon))
 
+    qualifies = (F.count(earlier) >= least_history) & (F.min(earlier) < F.max(earlier))
+    series = (
+        resample_points(points, grid)
+        .groupBy("id")
+        .agg(
+            qualifies.alias("qualifies"),
+            values_where(window_ms.between(context_ms, split_ms - 1)).alias("history"),
+            values_where(window_ms >= split_ms).alias("actual"),
+        )
+    )
     return (
-        series.withColumn("forecasts", forecasts("history"))
-        .selectExpr("id", "element_at(history, -1) AS baseline", "actuals", "forecasts")
-        .selectExpr("id", "baseline", "posexplode(arrays_zip(actuals, forecasts)) AS (step, pair)")
-        .selectExpr(
+        series.where("qualifies")
+        .withColumns({"baseline": F.element_at("history", -1), "forecast": forecasts("history")})
+        .select("*", F.posexplode(F.arrays_zip("actual", "forecast")).alias("step", "pair"))
+        .select(
             "id",
-            f"timestamp_millis({split_ms}L + step * {grid.size_ms}L) AS window_start",
-            "pair.actuals AS actual",
+            F.timestamp_millis(col("step").cast("bigint") * grid.size_ms + split_ms),
+            "pair.actual",
             "baseline",
-            "pair.forecasts AS forecast",
+            "pair.forecast",
         )
+        .toDF("id", "window_start", "actual", "baseline", "forecast")
     )
 
 
@@ -79,7 +83,8 @@ def predict(history: np.ndarray, horizon: int) -> np.ndarray:
     origins = range(len(history) - horizon, max(period, horizon) - 1, -horizon)[:_BACKTESTS]
 
     def error(model: Model) -> float:
-        return sum(np.abs(model(history[:at], steps) - history[at : at + horizon]).sum() for at in origins)
+        misses = (model(history[:at], steps) - history[at : at + horizon] for at in origins)
+        return sum(np.abs(miss).sum() for miss in misses)
 
     scores = {_level: _MARGIN * error(_level)}
     scores |= {model: error(model) for model in (_trend, _cycle(period))}

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.functions.values import double_literal
+from evenstep.functions.epoch import quotient
 from evenstep.operators.grid import Grid
 from evenstep.operators.resample import resample_points
 
@@ -15,46 +17,39 @@ from evenstep.operators.resample import resample_points
 _VANISHED = 1e-100
 
 
-def look_back(points: DataFrame, grid: Grid, reach: int, *columns: str) -> DataFrame:
-    """Resample, and add window expressions over ``grid.in_order()`` that see ``reach`` windows back.
+def look_back(points: DataFrame, grid: Grid, reach: int, columns: dict[str, Column]) -> DataFrame:
+    """Resample, and add ``columns`` over ``grid.in_order()`` that see ``reach`` windows back.
 
     Each block is lent the windows just before it, so blocks are evaluated independently.
     """
     windows = resample_points(points, grid)
     if grid.block_count == 1:
-        return windows.selectExpr("*", *columns)
-    farthest = grid.block_of(f"least(window_ms + {reach * grid.size_ms}L, {grid.end_ms - 1}L)")
-    lent = windows.withColumnRenamed("block", "home").selectExpr(
-        "*", f"explode(sequence(home, {farthest})) AS block"
+        return windows.withColumns(columns)
+    last_reader = F.least(col("window_ms") + reach * grid.size_ms, F.lit(grid.end_ms - 1))
+    return (
+        windows.withColumnRenamed("block", "home")
+        .withColumn("block", F.explode(F.sequence("home", grid.block_of(last_reader))))
+        .withColumns(columns)
+        .where(col("block") == col("home"))
     )
-    return lent.selectExpr("*", *columns).where("block = home")
 
 
 def trailing_stats(points: DataFrame, grid: Grid, length: int) -> DataFrame:
     """Each window's change, and the mean and range of the last ``length`` windows up to it."""
-    trailing = f"OVER ({grid.in_order()} ROWS {length - 1} PRECEDING)"
-    stats = look_back(
-        points,
-        grid,
-        length,
-        f"value - lag(value) OVER ({grid.in_order()}) AS delta",
-        f"avg(value) {trailing} AS rolling_mean",
-        f"min(value) {trailing} AS rolling_min",
-        f"max(value) {trailing} AS rolling_max",
-    )
-    return stats.selectExpr(
-        "id",
-        "timestamp_millis(window_ms) AS window_start",
-        "value",
-        "delta",
-        "rolling_mean",
-        "rolling_min",
-        "rolling_max",
+    trailing = grid.in_order().rowsBetween(1 - length, Window.currentRow)
+    stats = {
+        "delta": col("value") - F.lag("value").over(grid.in_order()),
+        "rolling_mean": F.avg("value").over(trailing),
+        "rolling_min": F.min("value").over(trailing),
+        "rolling_max": F.max("value").over(trailing),
+    }
+    return look_back(points, grid, length, stats).select(
+        "id", F.timestamp_millis("window_ms").alias("window_start"), "value", *stats
     )
 
 
 def smooth_exponentially(points: DataFrame, grid: Grid, alpha: float) -> DataFrame:
-    """``smoothed = alpha * value + (1 - alpha) * previous smoothed``, from each series' first value.
+    """``smoothed = alpha * value + (1 - alpha) * previous smoothed``, from a series' first value.
 
     The recurrence unrolls to a running sum of values scaled by powers of ``1 - alpha``. Blocks are
     short enough for those powers to stay in range, and look back as far as any weight survives.
@@ -63,13 +58,11 @@ def smooth_exponentially(points: DataFrame, grid: Grid, alpha: float) -> DataFra
         raise ValueError(f"alpha must lie strictly between 0 and 1, not {alpha}")
     memory = math.ceil(math.log(_VANISHED) / math.log1p(-alpha))
     grid = replace(grid, block_windows=min(grid.block_windows, memory))
-    steps = f"(window_ms - {grid.block_start('block')}) div {grid.size_ms}"
-    scale = f"pow({double_literal(1 - alpha)}, -({steps}))"
-    so_far = f"OVER ({grid.in_order()} ROWS UNBOUNDED PRECEDING)"
-    weighted = (
-        f"{double_literal(alpha)} * sum(value * {scale}) {so_far}"
-        f" + {double_literal(1 - alpha)} * first(value * {scale}) {so_far}"
-    )
-    return look_back(points, grid, memory, f"({weighted}) / {scale} AS smoothed").selectExpr(
-        "id", "timestamp_millis(window_ms) AS window_start", "value", "smoothed"
+    steps = quotient(col("window_ms") - grid.block_start(col("block")), grid.size_ms)
+    scale = F.pow(1 - alpha, -steps)
+    scaled = col("value") * scale
+    so_far = grid.in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weighted = alpha * F.sum(scaled).over(so_far) + (1 - alpha) * F.first(scaled).over(so_far)
+    return look_back(points, grid, memory, {"smoothed": weighted / scale}).select(
+        "id", F.timestamp_millis("window_ms").alias("window_start"), "value", "smoothed"
     )

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.functions.values import double_literal
+from evenstep.functions.epoch import quotient
 from evenstep.operators.grid import Grid
-from evenstep.operators.relational import aggregate
 from evenstep.operators.resample import resample_points
 
 # Below this root mean square, residuals are rounding noise and scores would mean nothing.
@@ -17,32 +18,34 @@ def departures(
     points: DataFrame, grid: Grid, cycle_ms: int, slot_ms: int, threshold: float
 ) -> DataFrame:
     """The windows more than ``threshold`` typical residuals away from the mean of their slot."""
-    windows = resample_points(points, grid).selectExpr(
-        "*", f"pmod(window_ms, {cycle_ms}) div {slot_ms} AS slot"
-    )
-    slots = aggregate(
-        windows,
-        ["id", "slot"],
-        "avg(value) AS expected",
-        "count(*) AS size",
-        "var_pop(value) AS variance",
-    )
-    courses = aggregate(
-        slots,
-        ["id"],
-        "map_from_entries(collect_list(struct(slot, expected))) AS course",
-        "sqrt(sum(size * variance) / sum(size)) AS spread",
-    ).where(f"spread >= {double_literal(_LEAST_SPREAD)}")
+    slot = quotient(F.pmod("window_ms", cycle_ms), slot_ms)
+    windows = resample_points(points, grid).withColumn("slot", slot)
     # One copy of a series' course per block lets the windows stay where they are.
-    courses = courses.selectExpr("*", f"explode(sequence(0L, {grid.block_count - 1}L)) AS block")
+    blocks = F.sequence(F.lit(0).cast("bigint"), F.lit(grid.block_count - 1))
+    courses = _usual_courses(windows).withColumn("block", F.explode(blocks))
+    expected = F.element_at("course", col("slot"))
     return (
         windows.join(courses.hint("shuffle_hash"), grid.group_keys)
-        .selectExpr(
+        .select(
             "id",
-            "timestamp_millis(window_ms) AS window_start",
+            F.timestamp_millis("window_ms").alias("window_start"),
             "value",
-            "course[slot] AS expected",
-            "(value - course[slot]) / spread AS score",
+            expected.alias("expected"),
+            ((col("value") - expected) / col("spread")).alias("score"),
         )
-        .where(f"abs(score) > {double_literal(threshold)}")
+        .where(F.abs("score") > threshold)
+    )
+
+
+def _usual_courses(windows: DataFrame) -> DataFrame:
+    """Per series, the mean of each slot and the root mean square of the residuals from those."""
+    slots = windows.groupBy("id", "slot").agg(
+        F.avg("value").alias("expected"),
+        F.count("*").alias("size"),
+        F.var_pop("value").alias("variance"),
+    )
+    courses = slots.groupBy("id").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "expected"))).alias("course"),
+        F.sqrt(F.sum(col("size") * col("variance")) / F.sum("size")).alias("spread"),
     )
+    return courses.where(col("spread") >= _LEAST_SPREAD)

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.functions.values import double_literal
+from evenstep.functions.epoch import quotient
 from evenstep.operators.grid import Grid
-from evenstep.operators.relational import aggregate
 from evenstep.operators.resample import resample_points
 from evenstep.operators.slices import scan_slices, sum_before
 from evenstep.session import ship_with_tasks
@@ -52,8 +53,11 @@ def steady_segments(points: DataFrame, grid: Grid, rule: CutRule = CutRule()) ->
         )
     else:
         segments = _segment_with_joins(windows, grid, rule)
-    return segments.selectExpr(
-        "id", "timestamp_millis(start_ms) AS segment_start", "size AS window_count", "mean_value"
+    return segments.select(
+        "id",
+        F.timestamp_millis("start_ms").alias("segment_start"),
+        col("size").alias("window_count"),
+        "mean_value",
     )
 
 
@@ -77,73 +81,82 @@ def _segment_in_task(series: pa.Table, rule: CutRule) -> pa.Table:
 
 
 def _segment_with_joins(windows: DataFrame, grid: Grid, rule: CutRule) -> DataFrame:
-    least_saving = f"{double_literal(rule.least_share)} * count(*) * var_pop(value)"
-    whole_series = aggregate(
-        windows,
-        ["id"],
-        "avg(value) AS centre",
-        f"{least_saving} AS least_saving",
-        "min(window_ms) AS start_ms",
-        "count(*) AS size",
-        "0D AS sum_at_start",
-        "0D AS sum_at_end",
-        "min(value) < max(value) AS open",
+    """Cut all open segments at once, level by level.
+
+    A segment knows the running sum of deviations from its series' ``centre`` at both its ends.
+    """
+    whole_series = windows.groupBy("id").agg(
+        F.avg("value").alias("centre"),
+        (rule.least_share * F.count("*") * F.var_pop("value")).alias("least_saving"),
+        F.min("window_ms").alias("start_ms"),
+        F.count("*").alias("size"),
+        F.lit(0.0).alias("sum_at_start"),
+        F.lit(0.0).alias("sum_at_end"),
+        (F.min("value") < F.max("value")).alias("open"),
     )
     segments = materialize(whole_series, "segments")
     running = materialize(_running_sums(windows, segments, grid), "running-sums")
-    cuttable = f"open AND size >= {2 * rule.least_windows}"
+    cuttable = col("open") & (col("size") >= 2 * rule.least_windows)
     while not segments.where(cuttable).isEmpty():
-        next_level = _cut_once(running, segments.where(cuttable), grid, rule)
-        finished = segments.where(f"NOT ({cuttable})")
-        segments = materialize(finished.unionByName(next_level), "segments")
-    return segments.selectExpr("*", "centre + (sum_at_end - sum_at_start) / size AS mean_value")
+        cuts = _best_cuts(running, segments.where(cuttable), grid, rule)
+        segments = materialize(segments.where(~cuttable).unionByName(_make(cuts, grid)), "segments")
+    return segments.withColumn("mean_value", col("centre") + _mean_deviation())
+
+
+def _mean_deviation() -> Column:
+    return (col("sum_at_end") - col("sum_at_start")) / col("size")
 
 
 def _per_block(segments: DataFrame, grid: Grid) -> DataFrame:
     """A copy of each segment for every block that it touches, to be joined there."""
-    last_block = grid.block_of(f"start_ms + (size - 1) * {grid.size_ms}")
-    blocks = f"explode(sequence({grid.block_of('start_ms')}, {last_block})) AS block"
-    return segments.selectExpr("*", blocks).hint("shuffle_hash")
+    last_ms = col("start_ms") + (col("size") - 1) * grid.size_ms
+    blocks = F.sequence(grid.block_of(col("start_ms")), grid.block_of(last_ms))
+    return segments.withColumn("block", F.explode(blocks)).hint("shuffle_hash")
 
 
 def _running_sums(windows: DataFrame, whole_series: DataFrame, grid: Grid) -> DataFrame:
     """For each window, the sum of the deviations from its series' mean before it."""
-    deviations = windows.join(_per_block(whole_series, grid), ["id", "block"]).selectExpr(
-        "id", "block AS slice", "window_ms", "value - centre AS deviation"
+    centred = windows.join(_per_block(whole_series, grid), ["id", "block"])
+    before = {"before": sum_before(col("value") - col("centre"))}
+    summed = scan_slices(centred.withColumnRenamed("block", "slice"), ["id"], ["window_ms"], before)
+    return summed.select(
+        "id", col("slice").alias("block"), "window_ms", F.zeroifnull("before").alias("sum_at_cut")
     )
-    summed = scan_slices(
-        deviations, deviations, ["id"], ["window_ms"], {"before": sum_before("deviation")}
-    )
-    return summed.selectExpr("id", "slice AS block", "window_ms", "coalesce(before, 0D) AS sum_at_cut")
 
 
-def _cut_once(running: DataFrame, segments: DataFrame, grid: Grid, rule: CutRule) -> DataFrame:
-    """Replace each segment by the two halves of its best cut, or close it."""
-    drift = "sum_at_cut - sum_at_start - (sum_at_end - sum_at_start) * kept / size"
+def _best_cuts(running: DataFrame, segments: DataFrame, grid: Grid, rule: CutRule) -> DataFrame:
+    """Each segment with the windows ``kept`` before its best cut, and if that is ``worthwhile``."""
+    size, kept = col("size"), col("kept")
+    drift = col("sum_at_cut") - col("sum_at_start") - _mean_deviation() * kept
     cuts = (
         running.join(_per_block(segments, grid), ["id", "block"])
-        .selectExpr("*", f"(window_ms - start_ms) div {grid.size_ms} AS kept")
-        .where(f"kept BETWEEN {rule.least_windows} AND size - {rule.least_windows}")
-        .selectExpr("*", f"pow({drift}, 2) * size / kept / (size - kept) AS saving")
+        .withColumn("kept", quotient(col("window_ms") - col("start_ms"), grid.size_ms))
+        .where(kept.between(rule.least_windows, size - rule.least_windows))
+        .withColumn("saving", drift**2 * size / kept / (size - kept))
     )
-    for rivals in ("id, block, start_ms", "id, start_ms"):
-        bar = f"max(saving) OVER (PARTITION BY {rivals}) * {double_literal(1 - _TIE)}"
-        cuts = cuts.selectExpr("*", f"{bar} AS bar").where("saving >= bar").drop("bar")
-    best = aggregate(
-        cuts,
-        segments.columns,
-        "min(kept) AS kept",
-        "min_by(sum_at_cut, kept) AS sum_at_cut",
-        "max(saving) > least_saving AS worthwhile",
+    # Only the best cuts of each block meet those of the other blocks.
+    for rivals in (["id", "block", "start_ms"], ["id", "start_ms"]):
+        bar = F.max("saving").over(Window.partitionBy(rivals)) * (1 - _TIE)
+        cuts = cuts.withColumn("bar", bar).where(col("saving") >= col("bar"))
+    return cuts.groupBy(segments.columns).agg(
+        F.min(kept).alias("kept"),
+        F.min_by("sum_at_cut", kept).alias("sum_at_cut"),
+        (F.max("saving") > col("least_saving")).alias("worthwhile"),
     )
-    piece = "named_struct('start_ms', {}, 'size', {}, 'sum_at_start', {}, 'sum_at_end', {})".format
-    whole = piece("start_ms", "size", "sum_at_start", "sum_at_end")
-    head = piece("start_ms", "kept", "sum_at_start", "sum_at_cut")
-    tail = piece(f"start_ms + kept * {grid.size_ms}", "size - kept", "sum_at_cut", "sum_at_end")
-    return best.selectExpr(
-        "id",
-        "centre",
-        "least_saving",
-        "worthwhile AS open",
-        f"inline(IF(worthwhile, array({head}, {tail}), array({whole})))",
+
+
+def _make(cuts: DataFrame, grid: Grid) -> DataFrame:
+    """Replace each segment by the two halves of its cut, or close it if that is not worthwhile."""
+    names = ("start_ms", "size", "sum_at_start", "sum_at_end")
+    start_ms, size, at_start, at_end = map(col, names)
+    kept, at_cut, worthwhile = col("kept"), col("sum_at_cut"), col("worthwhile")
+
+    def piece(*fields: Column) -> Column:
+        return F.struct(*(field.alias(name) for field, name in zip(fields, names)))
+
+    halves = F.array(
+        piece(start_ms, kept, at_start, at_cut),
+        piece(start_ms + kept * grid.size_ms, size - kept, at_cut, at_end),
     )
+    pieces = F.when(worthwhile, halves).otherwise(F.array(F.struct(*names)))
+    return cuts.select("id", "centre", "least_saving", worthwhile.alias("open"), F.inline(pieces))

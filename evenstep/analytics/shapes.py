@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
+from evenstep.functions.ordering import PointOrder
+from evenstep.operators.buckets import to_buckets
 from evenstep.operators.grid import Grid
-from evenstep.operators.relational import aggregate
-from evenstep.operators.resample import expand_runs, to_buckets, to_runs
+from evenstep.operators.resample import expand_runs, to_runs
 from evenstep.session import ship_with_tasks
 from evenstep.sources.files import materialize
 
@@ -25,21 +28,24 @@ def shape_profiles(points: DataFrame, grid: Grid) -> DataFrame:
 
     Windows before a series begins take its first value. Constant series have no shape.
     """
-    buckets = to_buckets(points, grid.size_ms, "max(struct(-time_us, value)).value AS opening")
-    series = aggregate(
-        expand_runs(to_runs(buckets, grid), grid.size_ms),
-        ["id"],
-        "min_by(opening, window_ms) AS opening",
-        "sort_array(collect_list(struct(window_ms, latest.value))).value AS closings",
-    )
-    length = grid.window_count
-    levels = f"concat(array_repeat(opening, {length} - size(closings)), closings)"
+    first_value = F.max_by("value", PointOrder(points, grid.size_ms).by_time(descending=True))
+    buckets = to_buckets(points, grid.size_ms, first_value.cast("double").alias("opening"))
+    closings = F.sort_array(F.collect_list(F.struct("window_ms", "latest_value")))["latest_value"]
+    length, levels = grid.window_count, col("levels")
+    padding = F.array_repeat(F.min_by("opening", "window_ms"), (length - F.count("*")).cast("int"))
+
+    def mean(term: Callable[[Column], Column]) -> Column:
+        return F.reduce(levels, F.lit(0.0), lambda total, level: total + term(level)) / length
+
     return (
-        series.selectExpr("id", f"{levels} AS levels")
-        .where("array_min(levels) < array_max(levels)")
-        .selectExpr("*", f"reduce(levels, 0D, (s, x) -> s + x) / {length} AS mean")
-        .selectExpr("*", f"sqrt(reduce(levels, 0D, (s, x) -> s + pow(x - mean, 2)) / {length}) AS sd")
-        .selectExpr("id", "transform(levels, x -> (x - mean) / sd) AS profile")
+        expand_runs(to_runs(buckets, grid), grid.size_ms)
+        .groupBy("id")
+        .agg(F.concat(padding, closings).alias("levels"))
+        .where(F.array_min(levels) < F.array_max(levels))
+        .withColumn("mean", mean(lambda level: level))
+        .withColumn("sd", F.sqrt(mean(lambda level: (level - col("mean")) ** 2)))
+        .withColumn("profile", F.transform(levels, lambda level: (level - col("mean")) / col("sd")))
+        .select("id", "profile")
     )
 
 
@@ -65,19 +71,24 @@ def cluster_profiles(profiles: DataFrame, clusters: int, restless_share: float =
     )
 
 
-def _refine(profiles: DataFrame, centres: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, float]:
+def _refine(
+    profiles: DataFrame, centres: np.ndarray, before: np.ndarray
+) -> tuple[np.ndarray, float]:
     """The means of the clusters around ``centres``, and the share of series that changed cluster."""
     partial_sums = profiles.select("profile").mapInArrow(
         partial(_sum_clusters, centres=centres, before=before),
         "cluster_no bigint, members bigint, moved bigint, sums array<double>",
     )
-    totals = aggregate(
-        partial_sums.selectExpr("*", "posexplode(sums) AS (place, total)"),
-        ["cluster_no", "place"],
-        "sum(total) / sum(members) AS mean",
-        "sum(members) AS members",
-        "sum(moved) AS moved",
-    ).toArrow()
+    totals = (
+        partial_sums.select("*", F.posexplode("sums").alias("place", "total"))
+        .groupBy("cluster_no", "place")
+        .agg(
+            (F.sum("total") / F.sum("members")).alias("mean"),
+            F.sum("members").alias("members"),
+            F.sum("moved").alias("moved"),
+        )
+        .toArrow()
+    )
     column = {name: totals[name].to_numpy() for name in totals.column_names}
     means = centres.copy()
     means[column["cluster_no"], column["place"]] = column["mean"]

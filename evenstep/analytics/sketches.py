@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.functions.epoch import floor_div
+from evenstep.functions.epoch import floor_div, quotient
+from evenstep.functions.rows import stack_rows
 from evenstep.operators.grid import Grid
 from evenstep.operators.points import to_points
-from evenstep.operators.relational import aggregate
 from evenstep.operators.resample import resample_points
 from evenstep.settings import MINUTE_MS
 
@@ -22,60 +24,61 @@ def value_quantiles(
     points: DataFrame, grid: Grid, percents: Sequence[int], rank_error: float = 0.01
 ) -> DataFrame:
     """The levels below which each series spends the given percentages of its windows."""
-    quantiles = _quantiles(resample_points(points, grid), "id", "value", percents, rank_error)
-    return quantiles.selectExpr("id", "pct", "row_count AS window_count", "estimate")
+    quantiles = _quantiles(resample_points(points, grid), "id", col("value"), percents, rank_error)
+    return quantiles.toDF("id", "pct", "window_count", "estimate")
 
 
 def delay_quantiles(
     recorded: DataFrame, percents: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
     """Per delivery, how long its points took from being read to being appended."""
-    delays = to_points(recorded, "batch_no", "ingest_time")
-    delay_us = "unix_micros(ingest_time) - time_us"
-    return _quantiles(delays, "batch_no", delay_us, percents, rank_error).selectExpr(
-        "batch_no", "pct", "row_count AS point_count", "estimate AS delay_us"
-    )
+    points = to_points(recorded, "batch_no", "ingest_time")
+    delay_us = F.unix_micros("ingest_time") - col("time_us")
+    quantiles = _quantiles(points, "batch_no", delay_us, percents, rank_error)
+    return quantiles.toDF("batch_no", "pct", "point_count", "delay_us")
 
 
 def _quantiles(
-    rows: DataFrame, key: str, measure: str, percents: Sequence[int], rank_error: float
+    rows: DataFrame, key: str, measure: Column, percents: Sequence[int], rank_error: float
 ) -> DataFrame:
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    accuracy = round(2 / rank_error)
-    sketched = aggregate(
-        rows,
-        [key],
-        "count(*) AS row_count",
-        f"percentile_approx({measure}, array({fractions}), {accuracy}) AS estimates",
-    )
-    labelled = ", ".join(f"{percent}, estimates[{n}]" for n, percent in enumerate(percents))
-    return sketched.selectExpr(
-        key, "row_count", f"stack({len(percents)}, {labelled}) AS (pct, estimate)"
+    fractions = [percent / 100 for percent in percents]
+    sketched = rows.groupBy(key).agg(
+        F.count("*").alias("size"),
+        F.percentile_approx(measure, fractions, round(2 / rank_error)).alias("estimates"),
     )
+    labelled = ((percent, col("size"), col("estimates")[n]) for n, percent in enumerate(percents))
+    return sketched.select(key, stack_rows(["pct", "row_count", "estimate"], labelled))
 
 
 def count_series(points: DataFrame, period_ms: int = MINUTE_MS) -> DataFrame:
-    """Per period: its points, the series active in it, and the series seen up to its end."""
-    periods = aggregate(
-        points,
-        [f"{floor_div('time_us', period_ms * 1000)} AS period"],
-        "count(*) AS point_count",
-        f"hll_sketch_agg(xxhash64(id), {_HLL_BITS}) AS active",
-    ).selectExpr("*", f"period div {_PERIODS_PER_SLICE} AS slice")
-    before = "OVER (ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    earlier = aggregate(
-        periods, ["slice"], "hll_union_agg(active) AS active", "sum(point_count) AS point_count"
-    ).selectExpr(
-        "slice", f"IF(sum(point_count) {before} > 0, hll_union_agg(active) {before}, NULL) AS earlier"
+    """Per period: its points, the series active in it, and the series seen up to its end.
+
+    The running union is taken within slices of periods, and then over one sketch per slice.
+    """
+    periods = (
+        points.groupBy(floor_div(col("time_us"), period_ms * 1000).alias("period"))
+        .agg(
+            F.count("*").alias("point_count"),
+            F.hll_sketch_agg(F.xxhash64("id"), _HLL_BITS).alias("active"),
+        )
+        .withColumn("slice", quotient(col("period"), _PERIODS_PER_SLICE))
+    )
+    union, point_count = F.hll_union_agg("active"), F.sum("point_count")
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        periods.groupBy("slice")
+        .agg(union.alias("active"), point_count.alias("point_count"))
+        .select("slice", F.when(point_count.over(before) > 0, union.over(before)).alias("earlier"))
     )
-    so_far = "OVER (PARTITION BY slice ORDER BY period ROWS UNBOUNDED PRECEDING)"
+    so_far = Window.partitionBy("slice").orderBy("period")
+    seen = F.hll_union("seen", F.coalesce("earlier", "seen"))
     return (
-        periods.selectExpr("*", f"hll_union_agg(active) {so_far} AS seen")
+        periods.withColumn("seen", union.over(so_far))
         .join(earlier.hint("shuffle_hash"), "slice")
-        .selectExpr(
-            f"timestamp_millis(period * {period_ms}) AS period_start",
+        .select(
+            F.timestamp_millis(col("period") * period_ms).alias("period_start"),
             "point_count",
-            "hll_sketch_estimate(active) AS active_series",
-            "hll_sketch_estimate(hll_union(seen, coalesce(earlier, seen))) AS seen_series",
+            F.hll_sketch_estimate("active").alias("active_series"),
+            F.hll_sketch_estimate(seen).alias("seen_series"),
         )
     )

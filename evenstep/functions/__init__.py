@@ -1,5 +1 @@
-"""Scalar building blocks.
-
-Each function takes and returns Spark SQL expression text, for use in ``selectExpr``, ``where``
-or ``expr``. They are all made of built-in expressions and stay inside generated code.
-"""
+"""Column functions. All are made of built-in expressions, so they stay inside generated code."""

@@ -2,51 +2,63 @@
 
 from __future__ import annotations
 
-_ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_DAY_US = 86_400_000_000
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from evenstep.settings import DAY_MS, SECOND_MS
 
-def floor_to(value: str, step: int | str) -> str:
+
+def floor_to(value: Column, step: Column | int) -> Column:
     """The greatest multiple of ``step`` at or below ``value``."""
-    return f"(({value}) - pmod({value}, {step}))"
+    return value - F.pmod(value, step)
 
 
-def ceil_to(value: str, step: int | str) -> str:
+def ceil_to(value: Column, step: Column | int) -> Column:
     """The least multiple of ``step`` at or above ``value``."""
-    return f"(({value}) + pmod(-({value}), {step}))"
+    return value + F.pmod(-value, step)
+
+
+def quotient(value: Column, step: Column | int) -> Column:
+    """Integer division toward zero. Unlike ``/`` it does not pass through a double."""
+    return F.call_function("div", value, F.lit(step))
 
 
-def floor_div(value: str, step: int | str) -> str:
-    """Integer division toward the past; SQL's own ``div`` goes toward zero."""
-    return f"({floor_to(value, step)} div {step})"
+def floor_div(value: Column, step: Column | int) -> Column:
+    """Integer division toward the past."""
+    return quotient(floor_to(value, step), step)
 
 
-def to_millis(micros: str) -> str:
+def to_millis(micros: Column | str) -> Column:
     """Epoch microseconds cut to milliseconds."""
-    return floor_div(micros, 1000)
+    return F.unix_millis(F.timestamp_micros(micros))
 
 
-def window_of(micros: str, size_ms: int | str) -> str:
+def window_of(micros: Column | str, size_ms: Column | int) -> Column:
     """Start, in epoch milliseconds, of the epoch-aligned window that holds an instant."""
     return floor_to(to_millis(micros), size_ms)
 
 
-def midpoint_of(start_us: str, size_ms: int | str) -> str:
+def midpoint_of(start_us: Column, size_ms: Column | int) -> Column:
     """Middle of a window, in epoch microseconds."""
-    return f"({start_us} + {size_ms} * 500L)"
+    return start_us + size_ms * 500
 
 
-def zoneless_as_utc(timestamp_ntz: str) -> str:
+def zoneless_as_utc(timestamp_ntz: Column) -> Column:
     """The instant that a timestamp without a zone denotes when it is read as UTC."""
-    return f"timestamp_seconds(CAST({timestamp_ntz} - {_ZONELESS_EPOCH} AS DECIMAL(19, 6)))"
+    return F.timestamp_seconds((timestamp_ntz - _zoneless_epoch()).cast("decimal(19, 6)"))
 
 
-def utc_date(timestamp: str) -> str:
+def utc_date(timestamp: Column | str) -> Column:
     """The UTC calendar date of an instant."""
-    return f"date_from_unix_date(int({floor_div(f'unix_micros({timestamp})', _DAY_US)}))"
+    return F.date_from_unix_date(floor_div(F.unix_millis(timestamp), DAY_MS).cast("int"))
 
 
-def utc_text(millis: str) -> str:
+def utc_text(millis: Column) -> Column:
     """Epoch milliseconds written as UTC, like ``2025-03-14 23:43:05.000``."""
-    whole_seconds = f"{_ZONELESS_EPOCH} + INTERVAL '1' SECOND * {floor_div(millis, 1000)}"
-    return f"concat(string({whole_seconds}), '.', lpad(string(pmod({millis}, 1000)), 3, '0'))"
+    seconds = _zoneless_epoch() + F.expr("INTERVAL 1 SECOND") * floor_div(millis, SECOND_MS)
+    fraction = F.lpad(F.pmod(millis, SECOND_MS).cast("string"), 3, "0")
+    return F.concat(seconds.cast("string"), F.lit("."), fraction)
+
+
+def _zoneless_epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
-from evenstep.settings import CYCLE_MS, OUTAGE_MS
-
+import math
 
-def double_literal(number: float) -> str:
-    """A Python number as a double; a bare ``0.1`` would be read as a decimal."""
-    return f"double('{float(number)!r}')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from evenstep.settings import CYCLE_MS, OUTAGE_MS
 
-def is_finite(value: str) -> str:
-    """True for a number that is neither NaN nor infinite, null for null.
 
-    Spark orders NaN above infinity, so two comparisons are enough, and both reach the file scan.
-    """
-    return f"({value} > float('-inf') AND {value} < float('inf'))"
+def is_finite(value: Column | str) -> Column:
+    """True for a number that is neither NaN nor infinite, null for null."""
+    # Spark orders NaN above infinity.
+    return F.abs(value) < math.inf
 
 
-def in_outage(micros: str, cycle_ms: int = CYCLE_MS, outage_ms: int = OUTAGE_MS) -> str:
+def in_outage(micros: Column | str, cycle_ms: int = CYCLE_MS, outage_ms: int = OUTAGE_MS) -> Column:
     """True in the first ``outage_ms`` of every epoch-aligned cycle."""
-    return f"(pmod({micros}, {cycle_ms * 1000}) < {outage_ms * 1000})"
+    return F.pmod(micros, cycle_ms * 1000) < outage_ms * 1000
 
 
-def fair_coin(*keys: str) -> str:
+def fair_coin(*keys: Column | str) -> Column:
     """True for a pseudo-random half of the keys, the same half in every run."""
-    return f"(xxhash64({', '.join(keys)}) >= 0)"
+    return F.xxhash64(*keys) >= 0
+
+
+def mean_with_carry(total: Column, count: Column, carry: Column) -> Column:
+    """A window's value: the plain mean of its points and, if there is one, the carried value.
+
+    A window without points has a null ``total``, and takes the carried value.
+    """
+    return F.coalesce((total + carry) / (count + 1), total / count, carry)
 
 
-def mean_with_carry(total: str, count: str, carry: str) -> str:
-    """A window's value: the plain mean of its points and, if there is one, the carried value."""
-    return f"try_divide({total} + coalesce({carry}, 0D), {count} + int({carry} IS NOT NULL))"
+def sum_or_zero(value: Column | str) -> Column:
+    """A sum of counts, which is zero over no rows."""
+    return F.coalesce(F.sum(value), F.lit(0))

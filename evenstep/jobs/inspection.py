@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from evenstep.operators.curves import breakpoint_rows, comparison_chart, preview, window_rows
-from evenstep.operators.relational import aggregate
-from evenstep.quality.windows import FAULT_TOTALS, NO_FAULTS, count_per_window
+from evenstep.quality.windows import count_per_window, fault_totals
 from evenstep.sources.tables import report_schema, write_table
 
 
@@ -34,16 +34,18 @@ def health(breakpoints: DataFrame, windows: DataFrame) -> DataFrame:
 
     Nulls and repeats are normal among breakpoints, so only NaN fails that table.
     """
-    raw = breakpoints.selectExpr(
-        "'breakpoints' AS table_name",
-        "max(event_time) AS newest_time",
-        "count(*) AS row_count",
-        "count_if(data IS NULL) AS null_count",
-        "count_if(isnan(data)) AS nan_count",
-        "bigint(NULL) AS duplicate_windows",
-        "count_if(isnan(data)) = 0 AS passed",
+    nans = F.count_if(F.isnan("data"))
+    raw = breakpoints.agg(
+        F.lit("breakpoints").alias("table_name"),
+        F.max("event_time").alias("newest_time"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("data")).alias("null_count"),
+        nans.alias("nan_count"),
+        (nans == 0).alias("passed"),
     )
-    resampled = aggregate(
-        count_per_window(windows), [], "max(window_start) AS newest_time", *FAULT_TOTALS
-    ).selectExpr("'windows' AS table_name", "*", f"{NO_FAULTS} AS passed")
-    return raw.unionByName(resampled)
+    resampled = count_per_window(windows).agg(
+        F.lit("windows").alias("table_name"),
+        F.max("window_start").alias("newest_time"),
+        *fault_totals(),
+    )
+    return resampled.unionByName(raw, allowMissingColumns=True)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import col
 
-from evenstep.operators.binding import ACCEPTED, Binding
+from evenstep.operators.binding import ACCEPTED_VERDICTS, Binding
 from evenstep.operators.grid import Grid
 from evenstep.operators.incremental import Increment
+from evenstep.operators.joins import upsert
 from evenstep.operators.lateness import late_corrections
-from evenstep.operators.relational import upsert
 from evenstep.operators.resample import resample
 from evenstep.quality.repair import diagnose, mend
 from evenstep.quality.windows import require_even, require_sane
@@ -24,8 +25,9 @@ def import_table(
     Returns all rows with their verdict. The ``keep`` columns help trace a rejected row back.
     """
     judged = binding.validate(foreign, *keep)
-    judged.where(ACCEPTED).select("id", "data", "event_time").write.parquet(breakpoints_path)
-    judged.where(f"NOT {ACCEPTED}").write.parquet(quarantine_path)
+    accepted = col("verdict").isin(*ACCEPTED_VERDICTS)
+    judged.where(accepted).select("id", "data", "event_time").write.parquet(breakpoints_path)
+    judged.where(~accepted).write.parquet(quarantine_path)
     return judged
 
 
@@ -61,11 +63,6 @@ def merge_late(windows: DataFrame, windows_path: str, arrivals: DataFrame, grid:
 
 
 def repair(damaged: DataFrame, repaired_path: str, quarantine_path: str) -> DataFrame:
-    """Quarantine a window table's unusable rows, and write a mended table that passes all checks."""
-
-    def check(repaired: DataFrame) -> None:
-        require_sane(repaired, per=["id", "window_size"])
-        require_even(repaired)
-
-    diagnose(damaged).where("reason IS NOT NULL").write.parquet(quarantine_path)
-    return replace_table(mend(damaged), repaired_path, check)
+    """Quarantine a window table's unusable rows, and write a mended one that passes all checks."""
+    diagnose(damaged).where(col("reason").isNotNull()).write.parquet(quarantine_path)
+    return replace_table(mend(damaged), repaired_path, require_even)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
 
 from evenstep.functions.epoch import floor_to
-from evenstep.operators.relational import aggregate
 from evenstep.operators.resample import as_window_table
 from evenstep.settings import MINUTE_MS
 from evenstep.sources.commits import AppendTable
 from evenstep.sources.tables import report_schema
 from evenstep.streaming.destination import Destination
-from evenstep.streaming.layout import Outlook, pin_layout
+from evenstep.streaming.layout import Layout, Outlook, pin_layout
 from evenstep.streaming.resampler import Policy, resample_stream
 
 MINUTES = (
@@ -36,10 +37,12 @@ class Processor:
     outlook: Outlook = Outlook()
     saved_state: DataFrame | None = None
 
-    def start(self, breakpoints: DataFrame, *extra: str) -> StreamingQuery:
-        """Append each window once. ``extra`` columns are SQL over ``info`` and ``observed``."""
-        windows = self._windows(breakpoints, self.policy)
-        return self.destination.append(as_window_table(windows, self.policy.size_ms, *extra))
+    def start(self, breakpoints: DataFrame, *extra: Column | str) -> StreamingQuery:
+        """Append each window once. The ``extra`` columns may use ``info`` and ``observed``."""
+        layout = self._prepare(breakpoints)
+        windows = resample_stream(breakpoints, self.policy, layout, self.saved_state)
+        rows = as_window_table(windows, self.policy.size_ms, *extra)
+        return self.destination.append(rows, layout.tasks)
 
     def start_minute_rollup(self, breakpoints: DataFrame) -> StreamingQuery:
         """Append a summary of each series' windows per finished minute to an ``AppendTable``.
@@ -53,22 +56,23 @@ class Processor:
                 # A repeated batch adds no rows, but must run for its state to be committed.
                 batch.count()
 
-        windows = self._windows(breakpoints, replace(self.policy, emit_every_ms=MINUTE_MS))
-        return self.destination.each_batch(windows.select("id", "window_ms", "value"), append)
+        layout, policy = self._prepare(breakpoints), replace(self.policy, emit_every_ms=MINUTE_MS)
+        windows = resample_stream(breakpoints, policy, layout, self.saved_state)
+        values = windows.select("id", "window_ms", "value")
+        return self.destination.each_batch(values, append, layout.tasks)
 
-    def _windows(self, breakpoints: DataFrame, policy: Policy) -> DataFrame:
+    def _prepare(self, breakpoints: DataFrame) -> Layout:
         report_schema("the processor's input", breakpoints)
-        spark, checkpoint = breakpoints.sparkSession, self.destination.checkpoint
-        layout = pin_layout(spark, checkpoint, policy.size_ms, policy.delay_ms, self.outlook)
-        return resample_stream(breakpoints, policy, layout, self.saved_state)
+        spark, policy = breakpoints.sparkSession, self.policy
+        checkpoint = self.destination.checkpoint
+        return pin_layout(spark, checkpoint, policy.size_ms, policy.delay_ms, self.outlook)
 
 
 def _per_minute(windows: DataFrame) -> DataFrame:
-    return aggregate(
-        windows,
-        ["id", f"timestamp_millis({floor_to('window_ms', MINUTE_MS)}) AS minute_start"],
-        "count(*) AS window_count",
-        "avg(value) AS mean_value",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
+    minute_start = F.timestamp_millis(floor_to(col("window_ms"), MINUTE_MS))
+    return windows.groupBy("id", minute_start.alias("minute_start")).agg(
+        F.count("*").alias("window_count"),
+        F.avg("value").alias("mean_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )

@@ -13,7 +13,6 @@ from evenstep import schemas
 from evenstep.jobs.processor import Processor
 from evenstep.jobs.writer import start_writer
 from evenstep.sources.files import FileSystem
-from evenstep.sources.tables import stream_table
 from evenstep.streaming.destination import Destination, running, wait_until
 
 
@@ -31,7 +30,9 @@ class System:
 
 
 @contextmanager
-def run_system(ticks: DataFrame, breakpoints: Destination, processor: Processor) -> Iterator[System]:
+def run_system(
+    ticks: DataFrame, breakpoints: Destination, processor: Processor
+) -> Iterator[System]:
     """Run both streams for the length of a ``with`` block.
 
     The processor starts only once the writer has created the breakpoint table.
@@ -44,6 +45,6 @@ def run_system(ticks: DataFrame, breakpoints: Destination, processor: Processor)
     files = FileSystem(spark, breakpoints.table)
     with running(start_writer(ticks, breakpoints)) as writer:
         wait_until(lambda: files.exists(breakpoints.table), writer)
-        written = stream_table(spark, breakpoints.table, schemas.BREAKPOINTS, breakpoints.table_format)
+        written = breakpoints.follow(spark, schemas.BREAKPOINTS)
         with running(processor.start(written, "info")) as processing:
             yield System(writer, processing)

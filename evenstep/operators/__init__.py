@@ -2,4 +2,5 @@
 
 Most of them work on *points*, the rows ``(id, time_us, value)`` that ``points.to_points`` makes
 of a breakpoint table. Columns ending in ``_us`` and ``_ms`` hold epoch micro- and milliseconds.
+A point's value keeps its stored type, float or double; all arithmetic on it is done in doubles.
 """

@@ -2,63 +2,63 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from evenstep.functions.epoch import zoneless_as_utc
 from evenstep.functions.values import is_finite
 
-ACCEPTED = "verdict IN ('point', 'no_observation')"
+ACCEPTED_VERDICTS = ("point", "no_observation")
 
 
 @dataclass(frozen=True)
 class Binding:
-    """The names that a foreign table gives to the series key, the reading and its time."""
+    """The names that a foreign table gives to the series key, the reading and its time.
+
+    Times without a zone are taken as UTC.
+    """
 
     id: str
     data: str
     event_time: str
 
     def breakpoints(self, table: DataFrame) -> DataFrame:
-        """The rows that have a key and a time, with readings at full double precision."""
-        bound = table.selectExpr(*self._columns(table, "double"))
-        return bound.where("id IS NOT NULL AND event_time IS NOT NULL")
+        """The rows, batch or stream, that have a key and a time, at full double precision."""
+        bound = table.select(self._columns(table, "double"))
+        return bound.where(col("id").isNotNull() & col("event_time").isNotNull())
 
     def validate(self, table: DataFrame, *keep: str) -> DataFrame:
         """All rows in the stored breakpoint types, each with a ``verdict`` on its usability."""
-        _require_columns(table, keep)
-        bound = table.selectExpr(*map(_quoted, keep), *self._columns(table, "float"))
-        return bound.selectExpr(
-            "*",
-            f"""CASE WHEN id IS NULL THEN 'no_id'
-                     WHEN event_time IS NULL THEN 'no_time'
-                     WHEN data IS NULL THEN 'no_observation'
-                     WHEN NOT {is_finite('data')} THEN 'not_finite'
-                     ELSE 'point' END AS verdict""",
+        verdict = (
+            F.when(col("id").isNull(), "no_id")
+            .when(col("event_time").isNull(), "no_time")
+            .when(col("data").isNull(), "no_observation")
+            .when(~is_finite("data"), "not_finite")
+            .otherwise("point")
         )
+        kept = [_column(table, name) for name in keep]
+        return table.select(*kept, *self._columns(table, "float")).withColumn("verdict", verdict)
 
-    def _columns(self, table: DataFrame, data_type: str) -> list[str]:
-        _require_columns(table, astuple(self))
-        time = _quoted(self.event_time)
+    def _columns(self, table: DataFrame, data_type: str) -> list[Column]:
+        time = _column(table, self.event_time)
         time_type = table.schema[self.event_time].dataType
         if isinstance(time_type, TimestampNTZType):
             time = zoneless_as_utc(time)
         elif not isinstance(time_type, TimestampType):
             raise ValueError(f"{self.event_time} is {time_type.simpleString()}, not a timestamp")
         return [
-            f"string({_quoted(self.id)}) AS id",
-            f"{data_type}({_quoted(self.data)}) AS data",
-            f"{time} AS event_time",
+            _column(table, self.id).cast("string").alias("id"),
+            _column(table, self.data).cast(data_type).alias("data"),
+            time.alias("event_time"),
         ]
 
 
-def _require_columns(table: DataFrame, names: tuple[str, ...]) -> None:
-    missing = [name for name in names if name not in table.columns]
-    if missing:
-        raise ValueError(f"the table lacks the columns {missing}; it has {table.columns}")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _column(table: DataFrame, name: str) -> Column:
+    """The column with exactly this name, even if the name holds a dot."""
+    if name not in table.columns:
+        raise ValueError(f"the table lacks the column {name!r}; it has {table.columns}")
+    return col("`" + name.replace("`", "``") + "`")

@@ -2,96 +2,106 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.functions.values import double_literal, is_finite
-from evenstep.operators.points import POINT, to_instants
-from evenstep.operators.relational import aggregate
+from evenstep.functions.values import is_finite
+from evenstep.operators.curves import window_rows
+from evenstep.operators.points import as_point, widen
 from evenstep.operators.slices import Slicing, previous
 
 
-def value_changes(instants: DataFrame, slicing: Slicing) -> DataFrame:
+def value_changes(points: DataFrame) -> DataFrame:
     """Each series' first instant and those that differ from the one before, ``previous_value``."""
-    return (
-        slicing.scan(instants, before=previous(POINT))
-        .where("before IS NULL OR before.value != value")
-        .selectExpr("id", "time_us", "value", "before.value AS previous_value")
+    slicing, before = Slicing.measure(points), col("before.value")
+    linked = slicing.scan(
+        points, {"before": previous(as_point())}, arranged=slicing.merge_instants(points)
+    )
+    return linked.where(~before.eqNullSafe(col("value"))).select(
+        "id", "time_us", "value", before.alias("previous_value")
     )
 
 
 def windows_to_breakpoints(windows: DataFrame) -> DataFrame:
     """The inverse of resampling: the finite windows at which a series takes a new value."""
-    points = windows.where(is_finite("value")).selectExpr(
-        "id", "unix_micros(window_start) AS time_us", "value"
-    )
-    return value_changes(to_instants(points), Slicing.measure(points)).selectExpr(
-        "id", "timestamp_micros(time_us) AS event_time", "value"
-    )
+    changes = value_changes(window_rows(windows.where(is_finite("value"))))
+    return changes.select("id", F.timestamp_micros("time_us").alias("event_time"), "value")
 
 
 def value_history(points: DataFrame) -> DataFrame:
     """From when to when each value held; a series' last interval is open."""
-    return _stretches(points, label="value").selectExpr(
+    return _stretches(points, label=col("value")).select(
         "id",
-        "timestamp_micros(start_us) AS valid_from",
-        "timestamp_micros(end_us) AS valid_to",
-        "peak AS value",
+        F.timestamp_micros("start_us").alias("valid_from"),
+        F.timestamp_micros("end_us").alias("valid_to"),
+        col("label").alias("value"),
         "instants",
     )
 
 
 def episodes_above(points: DataFrame, limit: float) -> DataFrame:
     """The stretches above ``limit``. One that has not ended lasts to the table's last point."""
-    table_end = points.selectExpr("max(time_us)").scalar()
-    episodes = _stretches(points, label=f"value > {double_literal(limit)}").where("label")
-    return episodes.withColumn("table_end_us", table_end).selectExpr(
+    table_end_us = points.select(F.max("time_us")).scalar()
+    episodes = _stretches(points, label=col("value") > limit).where("label")
+    return episodes.select(
         "id",
-        "timestamp_micros(start_us) AS start_time",
-        "timestamp_micros(end_us) AS end_time",
-        "coalesce(end_us, table_end_us) - start_us AS duration_us",
+        F.timestamp_micros("start_us").alias("start_time"),
+        F.timestamp_micros("end_us").alias("end_time"),
+        (F.coalesce("end_us", table_end_us) - col("start_us")).alias("duration_us"),
         "peak",
     )
 
 
-def _stretches(points: DataFrame, label: str) -> DataFrame:
+def _stretches(points: DataFrame, label: Column) -> DataFrame:
     """Maximal stretches of instants with an equal ``label``, each with its bounds, size and peak.
 
     They are found slice by slice. Only the first and last stretch of a slice can continue in
     another, so only those two meet the rest of their series.
     """
     slicing = Slicing.measure(points)
-    singles = slicing.assign(to_instants(points)).selectExpr(
-        "id", "slice", "time_us AS start_us", f"{label} AS label", "1L AS instants", "value AS peak"
+    singles = slicing.merge_instants(widen(points)).select(
+        *slicing.group_keys,
+        col("time_us").alias("start_us"),
+        label.alias("label"),
+        F.lit(1).alias("instants"),
+        col("value").alias("peak"),
     )
-    in_slice = "PARTITION BY id, slice ORDER BY start_us"
-    marked = singles.selectExpr(
-        "*",
-        f"lead(start_us) OVER ({in_slice}) AS end_us",
-        f"lag(label) OVER ({in_slice}) = label AS continues",
+    in_slice = Window.partitionBy(*slicing.group_keys).orderBy("start_us")
+    linked = singles.withColumns(
+        {
+            "end_us": F.lead("start_us").over(in_slice),
+            "continues": F.lag("label").over(in_slice) == col("label"),
+        }
     )
-    local = _join_up(marked, ["id", "slice"])
-    if not slicing.hot_hashes:
+    local = _join_up(linked, slicing.group_keys)
+    if not slicing.hot_ids:
         return local
-    at_edge = f"{slicing.is_hot} AND (is_first OR end_us IS NULL)"
-    in_series = "PARTITION BY id ORDER BY start_us"
-    edges = local.where(at_edge).selectExpr(
-        "* EXCEPT (end_us)",
-        f"coalesce(end_us, lead(start_us) OVER ({in_series})) AS end_us",
-        f"is_first AND lag(label) OVER ({in_series}) = label AS continues",
+    at_edge = slicing.is_hot() & (col("is_first") | col("end_us").isNull())
+    in_series = Window.partitionBy("id").orderBy("start_us")
+    edges = local.where(at_edge).withColumns(
+        {
+            "end_us": F.coalesce("end_us", F.lead("start_us").over(in_series)),
+            "continues": col("is_first") & (F.lag("label").over(in_series) == col("label")),
+        }
     )
-    return local.where(f"NOT ({at_edge})").drop("slice").unionByName(_join_up(edges, ["id"]))
+    return local.where(~at_edge).drop("slice").unionByName(_join_up(edges, ["id"]))
 
 
 def _join_up(pieces: DataFrame, groups: list[str]) -> DataFrame:
     """Merge each piece that ``continues`` into the one before it."""
-    so_far = f"PARTITION BY {', '.join(groups)} ORDER BY start_us ROWS UNBOUNDED PRECEDING"
-    opened = pieces.selectExpr("*", f"max(IF(continues, NULL, start_us)) OVER ({so_far}) AS opening")
-    return aggregate(
-        opened,
-        [*groups, "opening"],
-        "max_by(end_us, start_us) AS end_us",
-        "max(label) AS label",
-        "sum(instants) AS instants",
-        "max(peak) AS peak",
-        "bool_or(continues IS NULL) AS is_first",
-    ).withColumnRenamed("opening", "start_us")
+    walk = Window.partitionBy(*groups).orderBy("start_us")
+    opens_at = F.when(col("continues"), None).otherwise(col("start_us"))
+    opening = F.max(opens_at).over(walk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        pieces.withColumn("opening", opening)
+        .groupBy(*groups, "opening")
+        .agg(
+            F.max_by("end_us", "start_us").alias("end_us"),
+            F.max("label").alias("label"),
+            F.sum("instants").alias("instants"),
+            F.max("peak").alias("peak"),
+            F.bool_or(col("continues").isNull()).alias("is_first"),
+        )
+        .withColumnRenamed("opening", "start_us")
+    )

@@ -2,123 +2,149 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from evenstep.functions.epoch import midpoint_of, window_of
-from evenstep.operators.points import POINT
-from evenstep.operators.relational import aggregate, expand_pieces, repeat_rows, split_counts
+from evenstep.functions.ordering import PointOrder
+from evenstep.functions.rows import stack_rows
+from evenstep.operators.repeat import repeat_rows
 from evenstep.operators.slices import Slicing, following, sum_before
 from evenstep.settings import MINUTE_MS
 
 PREVIEW_ROWS = 20
 
-_SEQ_NO = "coalesce(rows_before, 0L) + copy_no + 1 AS seq_no"
-
 
 def breakpoint_rows(breakpoints: DataFrame) -> DataFrame:
     """Every row of a breakpoint table as ``(id, time_us, value)``, null and NaN included."""
-    return breakpoints.selectExpr("id", "unix_micros(event_time) AS time_us", "double(data) AS value")
+    value = col("data").cast("double").alias("value")
+    return breakpoints.select("id", F.unix_micros("event_time").alias("time_us"), value)
 
 
 def window_rows(windows: DataFrame, *keep: str) -> DataFrame:
     """Every row of a window table as ``(id, time_us, value)``, null and NaN included."""
-    return windows.selectExpr("id", "unix_micros(window_start) AS time_us", "value", *keep)
+    return windows.select("id", F.unix_micros("window_start").alias("time_us"), "value", *keep)
 
 
-def number_rows(rows: DataFrame, *ties: str) -> DataFrame:
-    """Add ``seq_no`` and the next row's time ``next_us``, in order of time, value and ``ties``."""
-    copies = repeat_rows(_rank_copies(rows, ties), "copies", "copy_no", spread_by=["id", "time_us"])
-    return copies.selectExpr(
-        *rows.columns, _SEQ_NO, "IF(copy_no + 1 < copies, time_us, next_us) AS next_us"
-    )
+def number_rows(rows: DataFrame, ties: Sequence[str] = (), by_range: bool = False) -> DataFrame:
+    """Add ``seq_no`` and the next row's time ``next_us``, in order of time, value and ``ties``.
 
-
-def sort_series(breakpoints: DataFrame) -> DataFrame:
-    """Number each series' rows and sort the table by ``id`` and ``seq_no``, across partitions."""
-    pieces = split_counts(_rank_copies(breakpoint_rows(breakpoints), ()), "copies")
-    ranged = pieces.repartitionByRange("id", "rows_before", "piece_first")
-    return (
-        expand_pieces(ranged, "copy_no")
-        .selectExpr("id", _SEQ_NO, "timestamp_micros(time_us) AS event_time", "float(value) AS data")
-        .sortWithinPartitions("id", "seq_no")
-    )
+    :param by_range: shuffle by ranges of ``id`` and ``slice``, which a later sort can reuse.
+    """
+    slicing, ties = Slicing.measure(rows), ["value", *ties]
+    if slicing.has_flood:
+        return _number_copies(rows, slicing, ties)
+    ranged = slicing.assign(rows).repartitionByRange(*slicing.group_keys) if by_range else None
+    running = {"rows_before": sum_before(F.lit(1)), "next_us": following(col("time_us"))}
+    numbered = slicing.scan(rows, running, ties=ties, arranged=ranged)
+    return numbered.withColumn("seq_no", F.zeroifnull("rows_before") + 1)
 
 
-def _rank_copies(rows: DataFrame, ties: tuple[str, ...]) -> DataFrame:
+def _number_copies(rows: DataFrame, slicing: Slicing, ties: Sequence[str]) -> DataFrame:
     """Count equal rows instead of sorting them: no cut in time could divide a flood of copies."""
+    value, copies, copy_no = col("value"), col("copies"), col("copy_no")
     # Grouping merges -0.0 with 0.0, so the sign of a zero is a key of its own.
-    signed = rows.selectExpr("*", "value = 0 AND startswith(string(value), '-') AS minus_zero")
-    groups = aggregate(signed, signed.columns, "count(*) AS copies").selectExpr(
-        "* EXCEPT (value)", "IF(minus_zero, -abs(value), value) AS value"
+    minus_zero = (value == 0) & value.cast("string").startswith("-")
+    groups = (
+        rows.groupBy(*rows.columns, minus_zero.alias("minus_zero"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("value", F.when(col("minus_zero"), -F.abs(value)).otherwise(value))
     )
-    return Slicing.measure(rows).scan(
-        groups,
-        ties=["value", *ties, "minus_zero"],
-        rows_before=sum_before("copies"),
-        next_us=following("time_us"),
+    running = {"rows_before": sum_before(copies), "next_us": following(col("time_us"))}
+    ranked = slicing.scan(groups, running, ties=[*ties, "minus_zero"])
+    return repeat_rows(ranked, copies, "copy_no", spread_by=["id", "rows_before"]).withColumns(
+        {
+            "seq_no": F.zeroifnull("rows_before") + copy_no + 1,
+            "next_us": F.when(copy_no + 1 < copies, col("time_us")).otherwise(col("next_us")),
+        }
     )
 
 
-def step_vertices(numbered: DataFrame) -> DataFrame:
-    """The corners of the curve that holds each numbered row's value until the next row."""
-    corners = "stack(2, 2 * seq_no - 1, time_us, 2 * seq_no, next_us) AS (vertex_no, x_us)"
+def sort_series(breakpoints: DataFrame) -> DataFrame:
+    """Number each series' rows and sort the table by ``id`` and ``seq_no``, across partitions."""
+    numbered = number_rows(breakpoint_rows(breakpoints), by_range=True)
+    return numbered.orderBy("id", "slice", "seq_no").select(
+        "id",
+        "seq_no",
+        F.timestamp_micros("time_us").alias("event_time"),
+        col("value").cast(breakpoints.schema["data"].dataType).alias("data"),
+    )
+
+
+def step_curves(windows: DataFrame) -> DataFrame:
+    """The corners of the curve that holds each window's value until its series' next window."""
+    corners = stack_rows(["vertex_no", "x_us"], _step_corners())
     return (
-        numbered.selectExpr("id", "value", corners)
-        .where("x_us IS NOT NULL")
-        .selectExpr("id", "vertex_no AS seq_no", "timestamp_micros(x_us) AS x", "value AS y")
+        number_rows(window_rows(windows))
+        .select("id", "value", corners)
+        .where(col("x_us").isNotNull())
+        .select("id", "vertex_no", F.timestamp_micros("x_us"), "value")
+        .toDF("id", "seq_no", "x", "y")
     )
 
 
 def comparison_chart(breakpoints: DataFrame, windows: DataFrame) -> DataFrame:
     """Chart marks ``(id, layer, seq_no, x, y)``: raw points, windows, midpoints and step curve."""
-    raw = number_rows(breakpoint_rows(breakpoints)).selectExpr(
-        "id", "value", "'breakpoint' AS layer", "seq_no AS mark_no", "time_us AS x_us"
-    )
-    resampled = number_rows(window_rows(windows, "window_size"), "window_size").selectExpr(
-        "id",
-        "value",
-        f"""stack(4, 'window', seq_no, time_us,
-                     'midpoint', seq_no, {midpoint_of('time_us', 'window_size')},
-                     'step', 2 * seq_no - 1, time_us,
-                     'step', 2 * seq_no, next_us) AS (layer, mark_no, x_us)""",
-    )
+    mark, seq_no, time_us = ["layer", "mark_no", "x_us"], col("seq_no"), col("time_us")
+    layers = [
+        ("window", seq_no, time_us),
+        ("midpoint", seq_no, midpoint_of(time_us, col("window_size"))),
+        *(("step", *corner) for corner in _step_corners()),
+    ]
+    raw = number_rows(breakpoint_rows(breakpoints))
+    resampled = number_rows(window_rows(windows, "window_size"), ties=["window_size"])
     return (
-        raw.unionByName(resampled)
-        .where("x_us IS NOT NULL")
-        .selectExpr("id", "layer", "mark_no AS seq_no", "timestamp_micros(x_us) AS x", "value AS y")
+        raw.select("id", "value", stack_rows(mark, [("breakpoint", seq_no, time_us)]))
+        .union(resampled.select("id", "value", stack_rows(mark, layers)))
+        .where(col("x_us").isNotNull())
+        .select("id", "layer", "mark_no", F.timestamp_micros("x_us"), "value")
+        .toDF("id", "layer", "seq_no", "x", "y")
     )
 
 
+def _step_corners() -> list[tuple]:
+    """The number and time of a numbered row's two corners; the last row's second has no time."""
+    second = 2 * col("seq_no")
+    return [(second - 1, col("time_us")), (second, col("next_us"))]
+
+
 def outline(points: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
     """The first, last, lowest and highest point of each window: enough to draw a huge series."""
-    extremes = aggregate(
-        points,
-        [f"{window_of('time_us', size_ms)} AS window_ms", "id"],
-        f"min({POINT}) AS earliest",
-        f"max({POINT}) AS latest",
-        "min(struct(value, time_us)) AS low",
-        "min(struct(-value AS depth, time_us)) AS high",
+    order = PointOrder(points, size_ms)
+    by_time = order.by_time()
+    marks = {
+        "first": (F.min("time_us"), F.min_by("value", by_time)),
+        "last": (F.max("time_us"), F.max_by("value", by_time)),
+        "low": (F.min_by("time_us", order.by_value()), F.min("value")),
+        "high": (F.min_by("time_us", order.by_value(descending=True)), F.max("value")),
+    }
+    chosen = (
+        F.struct(F.timestamp_micros(x_us).alias("x"), y.cast("double").alias("y")).alias(mark)
+        for mark, (x_us, y) in marks.items()
     )
-    return extremes.selectExpr(
-        "id",
-        "timestamp_millis(window_ms) AS window_start",
-        """stack(4, 'first', timestamp_micros(earliest.time_us), earliest.value,
-                    'last', timestamp_micros(latest.time_us), latest.value,
-                    'low', timestamp_micros(low.time_us), low.value,
-                    'high', timestamp_micros(high.time_us), -high.depth) AS (mark, x, y)""",
+    window_start = F.timestamp_millis(window_of("time_us", size_ms)).alias("window_start")
+    return (
+        points.groupBy(window_start, "id")
+        .agg(*chosen)
+        .unpivot(["id", "window_start"], list(marks), "mark", "point")
+        .select("id", "window_start", "mark", "point.*")
     )
 
 
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows by time, id and value, numbered; the same in every run."""
-    head = rows.orderBy("time_us", "id", "value").limit(count)
+    order = ["time_us", "id", "value"]
+    head = rows.orderBy(order).limit(count)
     return (
-        head.selectExpr("sort_array(collect_list(struct(time_us, id, value))) AS head")
-        .selectExpr("posexplode(head) AS (place, entry)")
-        .selectExpr(
-            "place + 1L AS seq_no",
+        head.agg(F.sort_array(F.collect_list(F.struct(order))).alias("head"))
+        .select(F.posexplode("head").alias("place", "entry"))
+        .select(
+            (col("place") + 1).cast("bigint").alias("seq_no"),
             "entry.id",
-            "timestamp_micros(entry.time_us) AS row_time",
+            F.timestamp_micros("entry.time_us").alias("row_time"),
             "entry.value",
         )
     )

@@ -20,9 +20,10 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from evenstep.operators.points import to_instants
+from evenstep.operators.points import widen
 from evenstep.operators.slices import Slicing
 from evenstep.session import ship_with_tasks
 
@@ -36,29 +37,36 @@ def compress(points: DataFrame, band: float) -> DataFrame:
     if not band >= 0:
         raise ValueError(f"the band must not be negative, not {band}")
     slicing = Slicing.measure(points)
-    sliced = slicing.assign(to_instants(points))
-    if slicing.hot_hashes:
-        # An entry anchor has no time, so it sorts first in its slice and is dropped afterwards.
-        anchors = _entry_anchors(sliced.where(slicing.is_hot), band)
-        sliced = sliced.unionByName(anchors, allowMissingColumns=True)
-    kept = _in_order(sliced, "id", "slice").mapInArrow(
-        partial(_keep_moves, band=band), sliced.schema
+    instants = slicing.merge_instants(widen(points))
+    if slicing.hot_ids:
+        anchors = _entry_anchors(instants.where(slicing.is_hot()), slicing, band)
+        instants = instants.join(anchors.hint("shuffle_hash"), slicing.group_keys, "left")
+    else:
+        instants = instants.withColumn("entry", F.lit(None).cast("double"))
+    kept = _in_order(instants, slicing).select("id", "time_us", "value", "opens", "entry")
+    return kept.mapInArrow(
+        partial(_keep_moves, band=band), "id string, time_us bigint, value double"
     )
-    return kept.where("time_us IS NOT NULL").drop("slice")
 
 
-def _entry_anchors(sliced: DataFrame, band: float) -> DataFrame:
-    outcomes = _in_order(sliced, "id", "slice").mapInArrow(
+def _entry_anchors(instants: DataFrame, slicing: Slicing, band: float) -> DataFrame:
+    """``(id, slice, entry)`` for every slice but the first of its series."""
+    outcomes = _in_order(instants, slicing).mapInArrow(
         partial(_summarise_slices, band=band),
         "id string, slice int, time_us bigint, value double, leaves double",
     )
-    return _in_order(outcomes, "id").mapInArrow(
-        partial(_chain_slices, band=band), "id string, slice int, value double"
+    return (
+        outcomes.repartition("id")
+        .sortWithinPartitions("id", "slice", "time_us")
+        .mapInArrow(partial(_chain_slices, band=band), "id string, slice int, entry double")
     )
 
 
-def _in_order(rows: DataFrame, *together: str) -> DataFrame:
-    return rows.repartition(*together).sortWithinPartitions("id", "slice", "time_us")
+def _in_order(instants: DataFrame, slicing: Slicing) -> DataFrame:
+    """Each slice's rows together and in time order, the first flagged as ``opens``."""
+    in_slice = Window.partitionBy(*slicing.group_keys).orderBy("time_us")
+    flagged = instants.withColumn("opens", F.row_number().over(in_slice) == 1)
+    return flagged.sortWithinPartitions(*slicing.group_keys, "time_us")
 
 
 def _tuples(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
@@ -67,14 +75,17 @@ def _tuples(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
 
 
 def _keep_moves(batches: Batches, band: float) -> Batches:
-    current_id, current_slice, anchor = None, None, math.nan
+    anchor = math.nan
     for batch in batches:
         kept = []
-        for row, (series, slice_no, value) in enumerate(_tuples([batch], "id", "slice", "value")):
-            if abs(value - anchor) > band or slice_no != current_slice or series != current_id:
-                current_id, current_slice, anchor = series, slice_no, value
+        for row, (value, opens, entry) in enumerate(_tuples([batch], "value", "opens", "entry")):
+            if opens:
+                anchor = entry
+            # A slice without an entry anchor starts from NaN, to which no value is near.
+            if not abs(value - anchor) <= band:
+                anchor = value
                 kept.append(row)
-        yield batch.take(pa.array(kept, pa.int32()))
+        yield batch.select(["id", "time_us", "value"]).take(pa.array(kept, pa.int32()))
 
 
 def _summarise_slices(batches: Batches, band: float) -> Batches:
@@ -132,6 +143,6 @@ def _chain_slices(batches: Batches, band: float) -> Batches:
             {
                 "id": pa.array([series] * len(entries), pa.string()),
                 "slice": pa.array(entries.keys(), pa.int32()),
-                "value": pa.array(entries.values(), pa.float64()),
+                "entry": pa.array(entries.values(), pa.float64()),
             }
         )

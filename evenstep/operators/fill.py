@@ -2,88 +2,89 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from evenstep.functions.epoch import window_of
+from evenstep.operators.buckets import to_buckets
 from evenstep.operators.grid import Grid
-from evenstep.operators.points import to_instants
-from evenstep.operators.relational import aggregate
-from evenstep.operators.resample import expand_runs, to_buckets, to_runs, with_empty_openings
+from evenstep.operators.points import widen
+from evenstep.operators.resample import expand_runs, observed_or_filled, to_runs
+from evenstep.operators.slices import Slicing, following
 from evenstep.settings import WINDOW_MS
 
-# An empty window is entered with the latest point of the bucket whose run it belongs to.
-_CARRIED = "IF(observed, carry, latest)"
-
 
 def forward_fill(points: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """The point that enters and the value that leaves each window, all series on one grid.
 
     Both are null until a series has a point; nothing is filled backward.
     """
-    grid = Grid.covering(points, size_ms)
-    buckets = with_empty_openings(to_buckets(points, size_ms), points, grid)
-    return expand_runs(to_runs(buckets, grid), size_ms).selectExpr(
+    grid, latest = Grid.covering(points, size_ms), col("latest_value")
+    runs = to_runs(to_buckets(points, size_ms), grid, from_grid_start=True)
+    return expand_runs(runs, size_ms).select(
         "id",
-        "timestamp_millis(window_ms) AS window_start",
-        f"timestamp_micros({_CARRIED}.time_us) AS carried_time",
-        f"{_CARRIED}.value AS carried_value",
-        "latest.value AS closing_value",
+        F.timestamp_millis("window_ms").alias("window_start"),
+        F.timestamp_micros(_carried("us")).alias("carried_time"),
+        _carried("value").alias("carried_value"),
+        observed_or_filled(latest, latest).alias("closing_value"),
     )
 
 
 def list_members(points: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """The points behind each resampled value: those inside the window and the carried one."""
-    grid = Grid.covering(points, size_ms)
-    windows = expand_runs(to_runs(to_buckets(points, size_ms), grid), size_ms)
-    carried = windows.selectExpr(
-        "id",
-        f"{_CARRIED}.time_us AS time_us",
-        f"{_CARRIED}.value AS value",
-        "window_ms",
-        "true AS carried",
-    ).where("time_us IS NOT NULL")
-    inside = points.selectExpr(
-        "id", "time_us", "value", f"{window_of('time_us', size_ms)} AS window_ms", "false AS carried"
+    runs = to_runs(to_buckets(points, size_ms), Grid.covering(points, size_ms))
+    carried = expand_runs(runs, size_ms).withColumns(
+        {"time_us": _carried("us"), "value": _carried("value"), "carried": F.lit(True)}
+    )
+    inside = widen(points).withColumns(
+        {"window_ms": window_of("time_us", size_ms), "carried": F.lit(False)}
     )
-    return inside.unionByName(carried).selectExpr(
+    member = [
         "id",
-        "timestamp_millis(window_ms) AS window_start",
-        "timestamp_micros(time_us) AS point_time",
-        "value AS point_value",
+        F.timestamp_millis("window_ms").alias("window_start"),
+        F.timestamp_micros("time_us").alias("point_time"),
+        col("value").alias("point_value"),
         "carried",
-    )
+    ]
+    return inside.select(member).union(carried.where(col("time_us").isNotNull()).select(member))
+
+
+def _carried(field: str) -> Column:
+    """A field of the point that enters a window; for an empty one, its run's latest."""
+    return observed_or_filled(col(f"carry_{field}"), col(f"latest_{field}"))
 
 
 def weight_by_time(points: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Each window's mean weighted by how long a value held, with the extremes it held."""
-    grid = Grid.covering(points, size_ms)
-    size_us = size_ms * 1000
-    next_us = "lead(time_us) OVER (PARTITION BY bucket_ms, id ORDER BY time_us)"
-    holds = (
-        to_instants(points)
-        .selectExpr("*", f"{window_of('time_us', size_ms)} AS bucket_ms")
-        .selectExpr("*", f"coalesce({next_us}, bucket_ms * 1000 + {size_us}) - time_us AS held_us")
-    )
-    buckets = aggregate(
-        holds,
-        ["bucket_ms", "id"],
-        "sum(value * held_us) AS area",
-        "sum(held_us) AS own_us",
-        "min(value) AS low",
-        "max(value) AS high",
-        "max_by(value, time_us) AS latest",
+    size_us, own_us, latest = size_ms * 1000, col("own_us"), col("latest_value")
+    runs = to_runs(_held_per_window(points, size_ms), Grid.covering(points, size_ms))
+    # The carried value holds until the window's first point, unless that sits on its start.
+    opening = F.when(own_us < size_us, col("carry_value"))
+    covered_us = F.when(opening.isNull(), own_us).otherwise(size_us)
+    mean = (col("area") + F.zeroifnull(opening * (size_us - own_us))) / covered_us
+    return expand_runs(runs, size_ms).select(
+        "id",
+        F.timestamp_millis("window_ms").alias("window_start"),
+        observed_or_filled(mean, latest).alias("value"),
+        observed_or_filled(F.least("low", opening), latest).alias("min_value"),
+        observed_or_filled(F.greatest("high", opening), latest).alias("max_value"),
+        observed_or_filled(covered_us, F.lit(size_us)).alias("covered_us"),
     )
-    runs = to_runs(buckets, grid).selectExpr(
-        "*",
-        f"IF(own_us < {size_us}, carry, NULL) AS opening",
-        f"IF(carry IS NULL, 0L, {size_us} - own_us) AS opening_us",
+
+
+def _held_per_window(points: DataFrame, size_ms: int) -> DataFrame:
+    """Per populated window, what its own points hold from the first of them to its end."""
+    points, slicing = widen(points), Slicing.measure(points)
+    linked = slicing.scan(
+        points, {"next_us": following(col("time_us"))}, arranged=slicing.merge_instants(points)
     )
-    mean = "(area + coalesce(opening * opening_us, 0D)) / (own_us + opening_us)"
-    return expand_runs(runs, size_ms).selectExpr(
-        "id",
-        "timestamp_millis(window_ms) AS window_start",
-        f"IF(observed, {mean}, latest) AS value",
-        "IF(observed, least(low, opening), latest) AS min_value",
-        "IF(observed, greatest(high, opening), latest) AS max_value",
-        f"IF(observed, own_us + opening_us, {size_us}L) AS covered_us",
+    bucket_ms = window_of("time_us", size_ms)
+    held_us = F.least("next_us", (bucket_ms + size_ms) * 1000) - col("time_us")
+    return linked.groupBy(bucket_ms.alias("bucket_ms"), "id").agg(
+        F.sum(col("value") * held_us).alias("area"),
+        F.sum(held_us).alias("own_us"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.max_by("value", "time_us").alias("latest_value"),
     )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.functions.epoch import window_of
-from evenstep.operators.points import time_extent
-from evenstep.operators.relational import aggregate, repeat_rows
+from evenstep.functions.epoch import quotient, window_of
+from evenstep.operators.points import time_extent, widen
+from evenstep.operators.repeat import repeat_rows
 from evenstep.settings import BLOCK_WINDOWS, WINDOW_MS
 
 
@@ -32,15 +34,16 @@ class Grid:
         if self.start_ms % self.size_ms or self.end_ms % self.size_ms:
             raise ValueError(f"bounds must be multiples of the window size: {self}")
 
+    @classmethod
+    def empty(cls, spark: SparkSession, size_ms: int = WINDOW_MS) -> Grid:
+        """A grid without windows, with the session's block size."""
+        return cls(size_ms, 0, 0, BLOCK_WINDOWS.get(spark))
+
     @classmethod
     def covering(cls, points: DataFrame, size_ms: int = WINDOW_MS) -> Grid:
         """The windows from that of the first point through that of the last. Scans the points."""
-        empty = cls(size_ms, 0, 0, BLOCK_WINDOWS.get(points.sparkSession))
-        extent = time_extent(points)
-        if extent is None:
-            return empty
-        first_ms, last_ms = (time_us // 1000 for time_us in extent)
-        return empty.between(first_ms - first_ms % size_ms, last_ms)
+        grid, extent = cls.empty(points.sparkSession, size_ms), time_extent(points)
+        return grid if extent is None else grid.holding(extent[0] // 1000, extent[1] // 1000)
 
     def between(self, first_ms: int, last_ms: int) -> Grid:
         """The windows of this size that start from ``first_ms`` through ``last_ms``."""
@@ -48,12 +51,15 @@ class Grid:
         end_ms = last_ms - last_ms % self.size_ms + self.size_ms
         return replace(self, start_ms=start_ms, end_ms=max(start_ms, end_ms))
 
+    def holding(self, first_ms: int, last_ms: int) -> Grid:
+        """The windows of this size that hold an instant from ``first_ms`` through ``last_ms``."""
+        return self.between(first_ms - first_ms % self.size_ms, last_ms)
+
     def coarsened(self, size_ms: int) -> Grid:
         """The windows of a multiple of this size that cover the same time."""
         if size_ms % self.size_ms:
             raise ValueError(f"{size_ms} ms is not a multiple of {self.size_ms} ms")
-        coarse = Grid(size_ms, 0, 0, self.block_windows)
-        return coarse.between(self.start_ms - self.start_ms % size_ms, self.end_ms - 1)
+        return Grid(size_ms, 0, 0, self.block_windows).holding(self.start_ms, self.end_ms - 1)
 
     @property
     def window_count(self) -> int:
@@ -72,43 +78,40 @@ class Grid:
         """The columns that name one block of one series."""
         return ["id"] if self.block_count == 1 else ["id", "block"]
 
-    def block_of(self, window_ms: str) -> str:
-        """SQL for the block of a window; windows before the grid go with its first block."""
-        return f"(greatest({window_ms} - {self.start_ms}L, 0L) div {self.block_ms}L)"
+    def block_of(self, window_ms: Column) -> Column:
+        """The block of a window; windows before the grid go with its first block."""
+        return quotient(F.greatest(window_ms - self.start_ms, F.lit(0)), self.block_ms)
 
-    def block_start(self, block: str) -> str:
-        """SQL for the start of a block, or the end of the grid for the block after the last."""
-        return f"least({self.start_ms}L + ({block}) * {self.block_ms}L, {self.end_ms}L)"
+    def block_start(self, block: Column) -> Column:
+        """The start of a block, or the end of the grid for the block after the last."""
+        return F.least(block * self.block_ms + self.start_ms, F.lit(self.end_ms))
 
-    def in_order(self, time: str = "window_ms") -> str:
-        """SQL window specification that walks one block of one series in time order."""
-        return f"PARTITION BY {', '.join(self.group_keys)} ORDER BY {time}"
+    def in_order(self, time: str = "window_ms") -> WindowSpec:
+        """One block of one series, in time order."""
+        return Window.partitionBy(*self.group_keys).orderBy(time)
 
 
 def series_grid(points: DataFrame, grid: Grid) -> DataFrame:
-    """``(id, window_ms)`` for every window from that of a series' first point to the grid's end."""
-    first_window = f"greatest({window_of('min(time_us)', grid.size_ms)}, {grid.start_ms}L)"
-    series = aggregate(points, ["id"], f"{first_window} AS first_ms")
-    count = f"(({grid.end_ms}L - first_ms) div {grid.size_ms})"
-    return repeat_rows(series, count, "step_no", spread_by=["id"]).selectExpr(
-        "id", f"first_ms + step_no * {grid.size_ms} AS window_ms"
+    """``(id, window_start)`` from the window of each series' first point to the grid's end."""
+    first_window = F.greatest(window_of(F.min("time_us"), grid.size_ms), F.lit(grid.start_ms))
+    series = points.groupBy("id").agg(first_window.alias("first_ms"))
+    count = quotient(grid.end_ms - col("first_ms"), grid.size_ms)
+    window_ms = col("first_ms") + col("step_no") * grid.size_ms
+    return repeat_rows(series, count, "step_no", spread_by=["id"]).select(
+        "id", F.timestamp_millis(window_ms).alias("window_start")
     )
 
 
 def union_with_grid(points: DataFrame, grid: Grid) -> DataFrame:
     """The points and one empty placeholder per window, ready for a fill rule of your own."""
-    readings = points.selectExpr(
+    readings = widen(points).select(
         "id",
-        f"timestamp_millis({window_of('time_us', grid.size_ms)}) AS window_start",
-        "timestamp_micros(time_us) AS point_time",
+        F.timestamp_millis(window_of("time_us", grid.size_ms)).alias("window_start"),
+        F.timestamp_micros("time_us").alias("point_time"),
         "value",
-        "false AS placeholder",
+        F.lit(False).alias("placeholder"),
     )
-    placeholders = series_grid(points, grid).selectExpr(
-        "id",
-        "timestamp_millis(window_ms) AS window_start",
-        "timestamp_millis(window_ms) AS point_time",
-        "double(NULL) AS value",
-        "true AS placeholder",
+    placeholders = series_grid(points, grid).withColumns(
+        {"point_time": col("window_start"), "placeholder": F.lit(True)}
     )
-    return readings.unionByName(placeholders)
+    return readings.unionByName(placeholders, allowMissingColumns=True)

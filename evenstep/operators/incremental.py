@@ -7,29 +7,29 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from evenstep.functions.epoch import floor_to, to_millis
+from evenstep.operators.buckets import buckets_on_grid
 from evenstep.operators.grid import Grid
 from evenstep.operators.lateness import settled_boundary
-from evenstep.operators.points import to_points
-from evenstep.operators.relational import aggregate
-from evenstep.operators.resample import as_window_table, buckets_on_grid, to_runs, window_values
-from evenstep.settings import BLOCK_WINDOWS, WATERMARK_DELAY_MS, WINDOW_MS
+from evenstep.operators.points import series_overview, to_points
+from evenstep.operators.resample import as_window_table, to_runs, window_values
+from evenstep.settings import WATERMARK_DELAY_MS, WINDOW_MS
 
 
 def saved_points(state: DataFrame) -> DataFrame:
     """The usable buffered and carried readings of a state table, as points."""
-    readings = state.selectExpr(
-        "id", "inline(array_append(data_buffer, last_before)) AS (event_time, data)"
-    )
-    return to_points(readings.where("event_time IS NOT NULL"))
+    entries = F.inline(F.array_append("data_buffer", col("last_before")))
+    readings = state.select("id", entries.alias("event_time", "data"))
+    return to_points(readings.where(col("event_time").isNotNull()))
 
 
 def saved_boundaries(state: DataFrame, size_ms: int) -> DataFrame:
     """``(id, next_start_ms)``: the first window that each saved series may still emit."""
-    return state.selectExpr("id", f"{floor_to('next_start', size_ms)} AS next_start_ms")
+    return state.select("id", floor_to(col("next_start"), size_ms).alias("next_start_ms"))
 
 
 class Increment:
@@ -43,70 +43,74 @@ class Increment:
         delay_ms: int = WATERMARK_DELAY_MS,
     ) -> None:
         self._state = state
+        self._delivery = delivery
         self._size_ms = size_ms
         self._delay_ms = delay_ms
-        self._points = to_points(delivery, "true AS is_new").unionByName(
-            saved_points(state).selectExpr("*", "false AS is_new")
-        )
+        self._new_points = to_points(delivery)
+        self._saved_points = saved_points(state)
 
     def windows(self) -> DataFrame:
         """Each series' windows from its saved boundary through the one that holds the watermark."""
-        grid = self._grid()
-        boundaries = saved_boundaries(self._state, self._size_ms).hint("merge")
-        buckets = buckets_on_grid(self._points, grid).join(boundaries, "id", "left")
-        runs = to_runs(buckets, grid).withColumn(
-            "run_start", F.greatest("run_start", "next_start_ms")
+        grid = Grid.empty(self._state.sparkSession, self._size_ms)
+        if self._boundary_ms is not None:
+            grid = grid.holding(self._extent.start_ms, self._boundary_ms - 1)
+        # One copy of a series' boundary for each block before it lets the runs stay where they are.
+        last_block = grid.block_of(F.least("next_start_ms", F.lit(grid.end_ms - 1)))
+        boundaries = saved_boundaries(self._state, self._size_ms).withColumn(
+            "block", F.explode(F.sequence(F.lit(0), last_block))
+        )
+        runs = (
+            to_runs(buckets_on_grid(self._new_points.union(self._saved_points), grid), grid)
+            .join(boundaries.hint("merge"), grid.group_keys, "left")
+            .withColumn("run_start", F.greatest("run_start", "next_start_ms"))
         )
         return as_window_table(window_values(runs, self._size_ms), self._size_ms)
 
     def next_state(self) -> DataFrame:
         """The state after those windows. Only readings past the boundary stay in the buffers."""
-        boundary = "bigint(NULL)" if self._boundary_ms is None else f"{self._boundary_ms}L"
-        readings = self._points.selectExpr(
-            "id",
-            "struct(timestamp_micros(time_us) AS event_time, value) AS reading",
-            f"time_us < {boundary} * 1000 AS consumed",
-        )
-        series = aggregate(
-            readings,
-            ["id"],
-            "max(reading) FILTER (WHERE consumed) AS carry",
-            "collect_list(reading) FILTER (WHERE NOT consumed) AS pending",
-        )
-        saved = self._state.select("id", "next_start", "call_id")
-        merged = series.join(saved, "id", "full").selectExpr(
-            "id",
-            "carry",
-            "coalesce(pending, array()) AS pending",
-            f"greatest(next_start, {boundary}) AS next_start",
-            "coalesce(call_id + 1, 0) AS call_id",
+        boundary_ms = F.lit(self._boundary_ms).cast("bigint")
+        reading = F.struct(F.timestamp_micros("time_us").alias("event_time"), "value")
+        series = (
+            self._still_needed(F.timestamp_millis(boundary_ms))
+            .groupBy("id")
+            .agg(F.collect_list(reading).alias("readings"))
+            .join(self._state.select("id", "next_start", "call_id"), "id", "full")
+            .withColumn("next_start", F.greatest("next_start", boundary_ms))
         )
-        # A saved boundary can lie ahead of the common one, and then consumes more readings.
-        passed = "unix_millis(reading.event_time) < next_start"
-        return merged.selectExpr(
+
+        def consumed(entry: Column) -> Column:
+            return F.unix_millis(entry["event_time"]) < col("next_start")
+
+        readings = F.coalesce("readings", F.array())
+        return series.select(
             "id",
-            f"sort_array(filter(pending, reading -> NOT {passed})) AS data_buffer",
-            f"greatest(carry, array_max(filter(pending, reading -> {passed}))) AS last_before",
+            F.sort_array(F.filter(readings, lambda entry: ~consumed(entry))).alias("data_buffer"),
+            F.array_max(F.filter(readings, consumed)).alias("last_before"),
             "next_start",
-            "call_id",
+            F.zeroifnull(col("call_id") + 1).alias("call_id"),
+        )
+
+    def _still_needed(self, boundary: Column) -> DataFrame:
+        """The saved points, the new ones from the boundary on, and each series' last before it."""
+        is_settled = col("event_time") < boundary
+        settled = series_overview(self._delivery.where(is_settled)).withColumnsRenamed(
+            {"latest_time": "event_time", "latest_value": "data"}
         )
+        pending = self._delivery.where(~is_settled)
+        return self._saved_points.union(to_points(settled)).union(to_points(pending))
 
     @cached_property
     def _extent(self) -> Row:
         """Where emission can start, and the newest point. An old carry does not widen the span."""
-        marks = self._points.selectExpr(
-            f"IF(is_new, {to_millis('time_us')}, NULL) AS start_ms", "time_us"
-        ).unionByName(self._state.selectExpr("next_start AS start_ms"), allowMissingColumns=True)
-        return marks.selectExpr("min(start_ms) AS start_ms", "max(time_us) AS last_us").first()
+        marks = (
+            self._new_points.select(to_millis("time_us").alias("start_ms"), "time_us")
+            .union(self._saved_points.select(F.lit(None), "time_us"))
+            .union(self._state.select("next_start", F.lit(None)))
+        )
+        bounds = F.min("start_ms").alias("start_ms"), F.max("time_us").alias("last_us")
+        return marks.agg(*bounds).first()
 
     @property
     def _boundary_ms(self) -> int | None:
         last_us = self._extent.last_us
         return None if last_us is None else settled_boundary(last_us, self._size_ms, self._delay_ms)
-
-    def _grid(self) -> Grid:
-        empty = Grid(self._size_ms, 0, 0, BLOCK_WINDOWS.get(self._state.sparkSession))
-        if self._boundary_ms is None:
-            return empty
-        start_ms = self._extent.start_ms
-        return empty.between(start_ms - start_ms % self._size_ms, self._boundary_ms - 1)

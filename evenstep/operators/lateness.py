@@ -7,15 +7,19 @@ the delay. A point is *late* if it lies at or before the watermark that earlier
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from evenstep.functions.epoch import ceil_to, floor_to
+from evenstep.functions.rows import stack_rows
 from evenstep.functions.values import is_finite
+from evenstep.operators.buckets import to_buckets
 from evenstep.operators.grid import Grid
+from evenstep.operators.joins import join_lookup
 from evenstep.operators.points import time_extent, to_points
-from evenstep.operators.relational import aggregate, broadcast_if_small
-from evenstep.operators.resample import as_window_table, to_buckets, to_runs, window_values
-from evenstep.operators.slices import Slicing, max_before, scan_table
-from evenstep.settings import WATERMARK_DELAY_MS, WINDOW_MS
+from evenstep.operators.resample import as_window_table, to_runs, window_values
+from evenstep.operators.slices import max_before, scan_slices, scan_table
+from evenstep.settings import MINUTE_MS, WATERMARK_DELAY_MS, WINDOW_MS
 
 
 def settled_boundary(
@@ -30,50 +34,52 @@ def watermark_progress(
     recorded: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = WATERMARK_DELAY_MS
 ) -> DataFrame:
     """Per delivery: its size, the watermark after it, and how far windows can be emitted."""
-    batches = aggregate(
-        recorded,
-        ["batch_no"],
-        "count(*) AS row_count",
-        f"count_if({is_finite('data')}) AS point_count",
-        f"max(unix_millis(event_time)) FILTER (WHERE {is_finite('data')}) AS newest_ms",
-    )
-    watermark_ms = f"greatest(newest_ms, earlier_ms) - {delay_ms}"
-    closed_ms = floor_to(watermark_ms, size_ms)
-    return scan_table(batches, "batch_no", earlier_ms=max_before("newest_ms")).selectExpr(
+    closed_us = floor_to(col("next_watermark_us"), size_ms * 1000)
+    return _deliveries(recorded, delay_ms).select(
         "batch_no",
         "row_count",
         "point_count",
-        f"timestamp_millis({watermark_ms}) AS watermark",
-        f"timestamp_millis({closed_ms}) AS closed_before",
-        f"timestamp_millis({closed_ms} + {size_ms}) AS settled_before",
+        F.timestamp_micros("next_watermark_us").alias("watermark"),
+        F.timestamp_micros(closed_us).alias("closed_before"),
+        F.timestamp_micros(closed_us + size_ms * 1000).alias("settled_before"),
+    )
+
+
+def _deliveries(recorded: DataFrame, delay_ms: int) -> DataFrame:
+    """One row per ``batch_no`` with its counts and the watermarks before and after it."""
+    is_point = is_finite("data")
+    newest_ms = F.max(F.when(is_point, F.unix_millis("event_time")))
+    batches = recorded.groupBy("batch_no").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_point).alias("point_count"),
+        ((newest_ms - delay_ms) * 1000).alias("reached_us"),
     )
+    scanned = scan_table(batches, "batch_no", {"watermark_us": max_before(col("reached_us"))})
+    return scanned.withColumn("next_watermark_us", F.greatest("watermark_us", "reached_us"))
 
 
 def judge_arrivals(recorded: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """The points with ``batch_no``, the watermarks before and after it, and whether ``late``."""
-    points = to_points(recorded, "batch_no")
-    reached = f"{floor_to('max(time_us)', 1000)} - {delay_ms * 1000}L AS reached_us"
-    batches = aggregate(points, ["batch_no"], reached)
-    watermarks = scan_table(batches, "batch_no", watermark_us=max_before("reached_us")).selectExpr(
-        "batch_no", "watermark_us", "greatest(watermark_us, reached_us) AS next_watermark_us"
-    )
-    return points.join(broadcast_if_small(watermarks), "batch_no").selectExpr(
-        "*", "coalesce(time_us <= watermark_us, false) AS late"
+    watermarks = _deliveries(recorded, delay_ms).select(
+        "batch_no", "watermark_us", "next_watermark_us"
     )
+    late = F.coalesce(col("time_us") <= col("watermark_us"), F.lit(False))
+    arrivals = join_lookup(to_points(recorded, "batch_no"), watermarks, ["batch_no"])
+    return arrivals.withColumn("late", late)
 
 
 def late_points(recorded: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """The late points; ``superseded`` if a newer point of their series was already consumed."""
-    arrivals = judge_arrivals(recorded, delay_ms)
-    late = arrivals.where("late")
-    return late.join(_consumed_before(arrivals).hint("merge"), ["id", "batch_no"]).selectExpr(
+    arrivals, time_us = judge_arrivals(recorded, delay_ms), col("time_us")
+    late = join_lookup(arrivals.where("late"), _consumed_before(arrivals), ["id", "batch_no"])
+    return late.select(
         "id",
-        "float(value) AS data",
-        "timestamp_micros(time_us) AS event_time",
+        col("value").alias("data"),
+        F.timestamp_micros(time_us).alias("event_time"),
         "batch_no",
-        "timestamp_micros(watermark_us) AS watermark",
-        "watermark_us - time_us AS behind_us",
-        "coalesce(consumed_us > time_us, false) AS superseded",
+        F.timestamp_micros("watermark_us").alias("watermark"),
+        (col("watermark_us") - time_us).alias("behind_us"),
+        F.coalesce(col("consumed_us") > time_us, F.lit(False)).alias("superseded"),
     )
 
 
@@ -82,25 +88,22 @@ def _consumed_before(arrivals: DataFrame) -> DataFrame:
 
     A point is consumed once it has arrived and the watermark has reached it. Watermarks never
     fall, so ordering by that watermark and then by delivery puts exactly the consumed points
-    ahead of a delivery, and a running maximum finds the newest.
+    ahead of a delivery, and a running maximum finds the newest. Watermarks are whole
+    milliseconds, which bounds what a series has in one minute of this timeline.
     """
-    due_us = f"greatest({ceil_to('time_us', 1000)}, next_watermark_us)"
-    events = arrivals.selectExpr(
-        "id",
-        "batch_no",
-        f"stack(2, true, {due_us}, false, IF(late, watermark_us, NULL)) AS (consumes, due_us)",
-        "time_us AS point_us",
-    )
-    events = events.where("due_us IS NOT NULL").withColumnRenamed("due_us", "time_us")
-    timeline = aggregate(
-        events, ["id", "time_us", "batch_no", "consumes"], "max(point_us) AS point_us"
-    )
-    scanned = Slicing.measure(events).scan(
-        timeline,
-        ties=["batch_no", "consumes"],
-        consumed_us=max_before("IF(consumes, point_us, NULL)"),
+    consumed_at = F.greatest(ceil_to(col("time_us"), 1000), "next_watermark_us")
+    asked_at = F.when(col("late"), col("watermark_us"))
+    events = stack_rows(["consumes", "due_us"], [(True, consumed_at), (False, asked_at)])
+    order = ["due_us", "batch_no", "consumes"]
+    timeline = (
+        arrivals.select("id", "batch_no", "time_us", events)
+        .where(col("due_us").isNotNull())
+        .groupBy("id", *order)
+        .agg(F.max(F.when(col("consumes"), col("time_us"))).alias("point_us"))
+        .withColumn("slice", floor_to(col("due_us"), MINUTE_MS * 1000))
     )
-    return scanned.where("NOT consumes").select("id", "batch_no", "consumed_us")
+    scanned = scan_slices(timeline, ["id"], order, {"consumed_us": max_before(col("point_us"))})
+    return scanned.where(~col("consumes")).select("id", "batch_no", "consumed_us")
 
 
 def late_corrections(arrivals: DataFrame, grid: Grid) -> DataFrame:
@@ -108,10 +111,8 @@ def late_corrections(arrivals: DataFrame, grid: Grid) -> DataFrame:
 
     These are the runs of the buckets with a late point, and of the buckets that carry from them.
     """
-    buckets = to_buckets(arrivals, grid.size_ms, "bool_or(late) AS touched").selectExpr(
-        "* EXCEPT (latest, touched)", "struct(latest.value, touched) AS latest"
-    )
-    runs = to_runs(buckets, grid).where("latest.touched OR carry.touched")
+    buckets = to_buckets(arrivals, grid.size_ms, F.bool_or("late").alias("latest_touched"))
+    runs = to_runs(buckets, grid).where(col("latest_touched") | col("carry_touched"))
     return as_window_table(window_values(runs, grid.size_ms), grid.size_ms)
 
 
@@ -120,7 +121,11 @@ def mark_settled(
 ) -> DataFrame:
     """The rows with a finite reading, flagged ``settled`` if their window is already decided."""
     _, last_us = time_extent(to_points(breakpoints)) or (0, 0)
-    boundary = f"timestamp_millis({settled_boundary(last_us, size_ms, delay_ms)}L)"
-    return breakpoints.where(is_finite("data")).selectExpr(
-        "id", "data", "event_time", f"{boundary} AS boundary", f"event_time < {boundary} AS settled"
+    boundary = F.timestamp_millis(F.lit(settled_boundary(last_us, size_ms, delay_ms)))
+    return breakpoints.where(is_finite("data")).select(
+        "id",
+        "data",
+        "event_time",
+        boundary.alias("boundary"),
+        (col("event_time") < boundary).alias("settled"),
     )

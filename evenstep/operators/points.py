@@ -2,78 +2,96 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from evenstep.functions.epoch import to_millis, window_of
+from evenstep.functions.ordering import PointOrder
 from evenstep.functions.values import fair_coin, in_outage, is_finite
-from evenstep.operators.relational import aggregate
-from evenstep.settings import SAW_TOOTH_HEIGHT, WINDOW_MS
+from evenstep.settings import CYCLE_MS, OUTAGE_MS, SAW_TOOTH_HEIGHT, WINDOW_MS
 
-# Ordering by this struct defines "latest" everywhere: by time, and on a tie by value.
-POINT = "struct(time_us, value)"
 
-
-def to_points(breakpoints: DataFrame, *keep: str) -> DataFrame:
-    """The rows that hold a finite reading, as ``(id, time_us, value)`` plus the ``keep`` columns."""
-    return breakpoints.where(is_finite("data")).selectExpr(
-        "id", "unix_micros(event_time) AS time_us", "double(data) AS value", *keep
+def to_points(breakpoints: DataFrame, *keep: Column | str) -> DataFrame:
+    """The rows with a finite reading, as ``(id, time_us, value)`` plus the ``keep`` columns."""
+    return breakpoints.where(is_finite("data")).select(
+        "id", F.unix_micros("event_time").alias("time_us"), col("data").alias("value"), *keep
     )
 
 
-def to_instants(points: DataFrame) -> DataFrame:
-    """One point per series and instant: the one with the greatest value."""
-    return aggregate(points, ["id", "time_us"], "max(value) AS value")
+def widen(points: DataFrame) -> DataFrame:
+    """The points with their values as doubles; a float is widened exactly, not rounded."""
+    return points.withColumn("value", col("value").cast("double"))
+
+
+def as_point() -> Column:
+    """A row's point as a struct, whose order defines "latest": by time, and on a tie by value."""
+    return F.struct("time_us", "value")
 
 
 def time_extent(points: DataFrame) -> tuple[int, int] | None:
     """The first and the last point time in microseconds; None without points."""
-    first_us, last_us = points.selectExpr("min(time_us)", "max(time_us)").first()
+    first_us, last_us = points.select(F.min("time_us"), F.max("time_us")).first()
     return None if first_us is None else (first_us, last_us)
 
 
+def blank_outages(
+    breakpoints: DataFrame, cycle_ms: int = CYCLE_MS, outage_ms: int = OUTAGE_MS
+) -> DataFrame:
+    """Turn the readings in the first ``outage_ms`` of every cycle into non-observations."""
+    silent = in_outage(F.unix_micros("event_time"), cycle_ms, outage_ms)
+    return breakpoints.withColumn("data", F.when(~silent, col("data")))
+
+
 def ticks_to_breakpoints(ticks: DataFrame) -> DataFrame:
     """Shape a tick feed, batch or stream, into two saw-tooth series with missing readings.
 
     Ticks go to ``A`` and ``B`` in turn. Every second reading of a series is missing, and so are
     all readings in the periodic outage. A tick always gives the same row, so retries are safe.
     """
-    missing = f"pmod(counter, 4) >= 2 OR {in_outage('unix_micros(tick_time)')}"
-    return ticks.selectExpr(
-        "IF(pmod(counter, 2) = 0, 'A', 'B') AS id",
-        f"IF({missing}, NULL, float(pmod(counter, {SAW_TOOTH_HEIGHT}))) AS data",
-        "tick_time AS event_time",
+    reading = F.pmod("counter", SAW_TOOTH_HEIGHT).cast("float")
+    thinned = ticks.select(
+        F.when(F.pmod("counter", 2) == 0, "A").otherwise("B").alias("id"),
+        F.when(F.pmod("counter", 4) < 2, reading).alias("data"),
+        col("tick_time").alias("event_time"),
     )
+    return blank_outages(thinned)
 
 
 def tag_with_windows(points: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Give each point its window, as an epoch number and as a timestamp."""
     window_ms = window_of("time_us", size_ms)
-    return points.selectExpr(
+    return widen(points).select(
         "id",
         "value",
-        "timestamp_micros(time_us) AS event_time",
-        f"{to_millis('time_us')} AS event_ms",
-        f"{window_ms} AS window_ms",
-        f"timestamp_millis({window_ms}) AS window_start",
+        F.timestamp_micros("time_us").alias("event_time"),
+        to_millis("time_us").alias("event_ms"),
+        window_ms.alias("window_ms"),
+        F.timestamp_millis(window_ms).alias("window_start"),
     )
 
 
 def mark_half(breakpoints: DataFrame) -> DataFrame:
     """Flag a repeatable pseudo-random half of each series' instants as ``kept``."""
-    return breakpoints.where(is_finite("data")).selectExpr(
-        "id", "event_time", "data", f"{fair_coin('id', 'event_time')} AS kept"
+    return breakpoints.where(is_finite("data")).select(
+        "id", "event_time", "data", fair_coin("id", "event_time").alias("kept")
     )
 
 
 def series_overview(breakpoints: DataFrame) -> DataFrame:
     """Each series' point count, first time and latest point; series without points included."""
-    point = "struct(event_time, double(data) AS value)"
-    readings = breakpoints.selectExpr("id", f"IF({is_finite('data')}, {point}, NULL) AS point")
-    return aggregate(
-        readings,
-        ["id"],
-        "count(point) AS point_count",
-        "min(point.event_time) AS first_time",
-        "max(point).event_time AS latest_time",
-        "max(point).value AS latest_value",
+    time_us = F.when(is_finite("data"), F.unix_micros("event_time"))
+    readings = breakpoints.select("id", time_us.alias("time_us"), col("data").alias("value"))
+    order = PointOrder(readings)
+    spans = readings.groupBy("id", window_of("time_us", order.span_ms)).agg(
+        F.count("time_us").alias("point_count"),
+        F.min("time_us").alias("first_us"),
+        F.max("time_us").alias("latest_us"),
+        F.max_by("value", order.by_time()).alias("latest_value"),
+    )
+    return spans.groupBy("id").agg(
+        F.sum("point_count").alias("point_count"),
+        F.timestamp_micros(F.min("first_us")).alias("first_time"),
+        F.timestamp_micros(F.max("latest_us")).alias("latest_time"),
+        F.max_by("latest_value", "latest_us").cast("double").alias("latest_value"),
     )

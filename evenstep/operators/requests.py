@@ -2,92 +2,102 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.functions.epoch import ceil_to, floor_to, window_of
+from evenstep.functions.epoch import ceil_to, floor_to, quotient, window_of
+from evenstep.functions.ordering import PointOrder
 from evenstep.functions.values import mean_with_carry
-from evenstep.operators.points import POINT, to_instants
-from evenstep.operators.relational import aggregate, repeat_rows
-from evenstep.operators.resample import BUCKET_MEASURES
-from evenstep.operators.slices import Slicing, as_of
-
-_SCALE = ["id", "window_size"]
+from evenstep.operators.buckets import bucket_measures, coarsen
+from evenstep.operators.joins import join_lookup, join_salted
+from evenstep.operators.lookup import attach_latest
+from evenstep.operators.repeat import expand_pieces, repeat_rows, split_counts
 
 
 def expand_ranges(requests: DataFrame) -> DataFrame:
     """Each request's instants from ``start_ms`` in steps of ``window_size``, the end excluded."""
-    usable = "window_size > 0 AND start_ms < end_ms"
-    count = f"IF({usable}, (end_ms - 1 - start_ms) div window_size + 1, 0L)"
-    steps = repeat_rows(requests, count, "step_no", spread_by=["request_id"])
-    instant = "start_ms + step_no * window_size"
-    return steps.selectExpr(
-        "request_id", "step_no", f"{instant} AS grid_ms", f"timestamp_millis({instant}) AS grid_time"
+    start_ms, end_ms, step_ms = col("start_ms"), col("end_ms"), col("window_size")
+    usable = (step_ms > 0) & (start_ms < end_ms)
+    count = F.when(usable, quotient(end_ms - 1 - start_ms, step_ms) + 1)
+    grid_ms = start_ms + col("step_no") * step_ms
+    return repeat_rows(requests, count, "step_no", spread_by=["request_id"]).select(
+        "request_id",
+        "step_no",
+        grid_ms.alias("grid_ms"),
+        F.timestamp_millis(grid_ms).alias("grid_time"),
     )
 
 
 def look_up_values(points: DataFrame, requests: DataFrame) -> DataFrame:
     """The latest point of each request's series at or before its ``start_ms``."""
-    asked = requests.selectExpr("request_id", "id", "try_multiply(start_ms, 1000) AS time_us")
-    probes = asked.select("id", "time_us").dropna()
-    slicing = Slicing.measure(probes.unionByName(points.select("id", "time_us")))
-    facts = to_instants(points).selectExpr("id", "time_us", f"{POINT} AS point")
-    answers = as_of(probes.distinct(), facts, slicing)
-    return asked.join(answers.hint("merge"), ["id", "time_us"], "left").selectExpr(
+    probes = requests.select("request_id", "id", col("start_ms").alias("at_ms"))
+    return attach_latest(probes, points).select(
         "request_id",
         "id",
-        "timestamp_micros(time_us) AS as_of",
-        "timestamp_micros(point.time_us) AS point_time",
-        "point.value AS value",
+        F.timestamp_micros(F.try_multiply("at_ms", F.lit(1000))).alias("as_of"),
+        F.timestamp_micros("point.time_us").alias("point_time"),
+        "point.value",
     )
 
 
 def resample_on_request(points: DataFrame, requests: DataFrame) -> DataFrame:
     """The resampled windows that start in each request's range, both ends included.
 
-    A window's value depends on its series and size, not on who asks. So points are bucketed once
-    per size that their series is wanted in, and each distinct window is evaluated once.
+    Points are bucketed once per size that their series is wanted in, however many ask for it.
+    Long requests are cut into pieces, and each piece looks up the value that it is entered with,
+    so pieces are filled independently.
     """
-    ranges = _aligned_ranges(requests)
-    count = "((last_ms - first_ms) div window_size + 1)"
-    wanted = repeat_rows(ranges, count, "step_no", spread_by=["request_id"]).selectExpr(
-        "request_id", *_SCALE, "(first_ms + step_no * window_size) * 1000 AS time_us"
-    )
-    slicing = Slicing.measure(
-        wanted.select("id", "time_us").unionByName(points.select("id", "time_us"))
+    ranges, first_ms, size = _aligned_ranges(requests), col("first_ms"), col("window_size")
+    pieces = split_counts(ranges, quotient(col("last_ms") - first_ms, size) + 1)
+    entries = pieces.withColumn("at_ms", first_ms + col("piece_first") * size)
+    entered = attach_latest(entries, points, strictly_before=True)
+    wanted = expand_pieces(entered, "step_no", spread_by=["request_id"]).withColumns(
+        {"bucket_ms": first_ms + col("step_no") * size, "entry_value": col("point.value")}
     )
-    facts = _bucket_facts(points, ranges, slicing)
-    found = as_of(wanted.drop("request_id").distinct(), facts, slicing, _SCALE)
-    mean = mean_with_carry("bucket.total", "bucket.point_count", "carry.value")
-    values = found.selectExpr(
-        *_SCALE, "time_us", f"IF(bucket.start_us = time_us, {mean}, carry.value) AS value"
-    ).where("value IS NOT NULL")
-    return wanted.join(values.hint("merge"), [*_SCALE, "time_us"]).selectExpr(
-        "request_id", "id", "value", "timestamp_micros(time_us) AS window_start", "window_size"
+    buckets = _wanted_buckets(points, ranges)
+    windows = join_salted(wanted, buckets, ["bucket_ms", "id", "window_size"], "left")
+
+    in_piece = Window.partitionBy("request_id", "piece_first").orderBy("bucket_ms")
+    earlier = in_piece.rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.coalesce(F.last("latest_value", ignorenulls=True).over(earlier), "entry_value")
+    return (
+        windows.withColumn("carry_value", carry)
+        .select(
+            "request_id",
+            "id",
+            mean_with_carry(col("total"), col("point_count"), col("carry_value")).alias("value"),
+            F.timestamp_millis("bucket_ms").alias("window_start"),
+            "window_size",
+        )
+        .where(col("value").isNotNull())
     )
 
 
 def _aligned_ranges(requests: DataFrame) -> DataFrame:
     """The first and last window start of the requests that have any."""
-    size = "IF(window_size > 0, window_size, NULL)"
-    return requests.selectExpr(
+    size = F.when(col("window_size") > 0, col("window_size"))
+    return requests.select(
         "request_id",
-        *_SCALE,
-        f"{ceil_to('start_ms', size)} AS first_ms",
-        f"{floor_to('end_ms', size)} AS last_ms",
-    ).where("id IS NOT NULL AND first_ms <= last_ms")
+        "id",
+        "window_size",
+        ceil_to(col("start_ms"), size).alias("first_ms"),
+        floor_to(col("end_ms"), size).alias("last_ms"),
+    ).where(col("id").isNotNull() & (col("first_ms") <= col("last_ms")))
 
 
-def _bucket_facts(points: DataFrame, ranges: DataFrame, slicing: Slicing) -> DataFrame:
-    """Each bucket twice: as content at its own start, and as carry for anything after that."""
-    scales = aggregate(ranges, _SCALE, "min(first_ms) AS first_ms", "max(last_ms) AS last_ms")
-    last_slice = f"IF({slicing.is_hot}, {len(slicing.cuts_us)}, 0)"
-    scales = scales.selectExpr("*", f"explode(sequence(0, {last_slice})) AS slice")
-    window_ms = window_of("time_us", "window_size")
-    matched = slicing.assign(points).join(scales, ["id", "slice"]).where(f"{window_ms} <= last_ms")
-    bucket_ms = f"greatest({window_ms}, first_ms - 1)"
-    buckets = aggregate(matched, [f"{bucket_ms} * 1000 AS start_us", *_SCALE], *BUCKET_MEASURES)
-    return buckets.selectExpr(
-        *_SCALE,
-        """stack(2, start_us, struct(start_us, point_count, total), NULL,
-                    start_us + 1, NULL, latest) AS (time_us, bucket, carry)""",
+def _wanted_buckets(points: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each series' buckets in each requested size, over the time that its requests span."""
+    scales = ranges.groupBy("id", "window_size").agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
+    )
+    order, window_ms = PointOrder(points), window_of("time_us", col("window_size"))
+    # Windows of any length are summed in parts that each lie within one span of the order.
+    part_ms = F.greatest(window_ms, window_of("time_us", order.span_ms))
+    parts = (
+        join_lookup(points, scales, ["id"])
+        .where(window_ms.between(col("first_ms"), col("last_ms")))
+        .groupBy(part_ms.alias("bucket_ms"), "id", "window_size")
+        .agg(*bucket_measures(order))
     )
+    return coarsen(parts, col("window_size"), "window_size")

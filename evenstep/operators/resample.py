@@ -3,8 +3,7 @@
 A window's value is the plain mean of its points and its *carry*, the series' latest earlier
 point. It is computed in three steps, without a join and without ever listing a window's points:
 
-1. A *bucket* sums up the points of one populated window. Partial aggregation shrinks a dense
-   series to one row per window before anything is shuffled.
+1. The points of each populated window are summed up in a *bucket*.
 2. A *run* is a bucket together with the empty windows after it. Its carry and its end come from
    the neighbouring buckets.
 3. Runs are expanded to windows last, so the filled rows are never shuffled.
@@ -16,16 +15,16 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.functions.epoch import floor_to, window_of
 from evenstep.functions.values import mean_with_carry
+from evenstep.operators.buckets import buckets_on_grid, coarsen, to_buckets
 from evenstep.operators.grid import Grid
-from evenstep.operators.points import POINT, to_points
-from evenstep.operators.relational import aggregate
-from evenstep.settings import BLOCK_WINDOWS, WINDOW_MS
-
-BUCKET_MEASURES = ("count(*) AS point_count", "sum(value) AS total", f"max({POINT}) AS latest")
+from evenstep.operators.points import to_points
+from evenstep.session import parallelism
+from evenstep.settings import WINDOW_MS
 
 
 def resample(
@@ -35,7 +34,7 @@ def resample(
     between_ms: tuple[int, int] | None = None,
     leading_nulls: bool = False,
 ) -> DataFrame:
-    """Resample a breakpoint table to ``(id, value, window_start, window_size)``.
+    """Resample a table ``(id, data, event_time)`` to ``(id, value, window_start, window_size)``.
 
     Each series gets every window from that of its first point through that of the table's last.
 
@@ -43,16 +42,16 @@ def resample(
         Earlier points, however old, still feed the carry.
     :param leading_nulls: also emit the windows before a series' first point, with a null value.
     """
-    points = to_points(breakpoints)
     if between_ms is None:
+        points = to_points(breakpoints)
         grid = Grid.covering(points, size_ms)
     else:
-        grid = Grid(size_ms, 0, 0, BLOCK_WINDOWS.get(points.sparkSession)).between(*between_ms)
-        points = to_points(breakpoints.where(f"event_time < timestamp_millis({grid.end_ms}L)"))
-    buckets = buckets_on_grid(points, grid)
-    if leading_nulls:
-        buckets = with_empty_openings(buckets, points, grid)
-    return as_window_table(window_values(to_runs(buckets, grid), size_ms), size_ms)
+        grid = Grid.empty(breakpoints.sparkSession, size_ms).between(*between_ms)
+        # A filter on the stored column reaches the file scan.
+        end = F.timestamp_millis(F.lit(grid.end_ms))
+        points = to_points(breakpoints.where(col("event_time") < end))
+    runs = to_runs(buckets_on_grid(points, grid), grid, from_grid_start=leading_nulls)
+    return as_window_table(window_values(runs, size_ms), size_ms)
 
 
 def resample_at_sizes(breakpoints: DataFrame, sizes_ms: Sequence[int]) -> DataFrame:
@@ -71,96 +70,92 @@ def resample_at_sizes(breakpoints: DataFrame, sizes_ms: Sequence[int]) -> DataFr
 
 def resample_points(points: DataFrame, grid: Grid) -> DataFrame:
     """``(id, block, window_ms, value, observed)``, left partitioned by ``grid.group_keys``."""
-    runs = to_runs(buckets_on_grid(points, grid), grid)
-    return window_values(runs, grid.size_ms, "block")
-
-
-def to_buckets(points: DataFrame, size_ms: int, *measures: str) -> DataFrame:
-    """``(bucket_ms, id, point_count, total, latest)`` and any further ``measures`` per window."""
-    return _summarise(points, window_of("time_us", size_ms), measures)
-
+    return window_values(to_runs(buckets_on_grid(points, grid), grid), grid.size_ms, "block")
 
-def buckets_on_grid(points: DataFrame, grid: Grid) -> DataFrame:
-    """The buckets that matter to a grid; all earlier history shares the bucket just before it."""
-    bucket = f"greatest({window_of('time_us', grid.size_ms)}, {grid.start_ms - grid.size_ms}L)"
-    return _summarise(points.where(f"time_us < {grid.end_ms * 1000}L"), bucket, ())
-
-
-def _summarise(points: DataFrame, bucket: str, measures: Sequence[str]) -> DataFrame:
-    # A struct maximum aggregates by sorting, which is faster with the number as first key.
-    return aggregate(points, [f"{bucket} AS bucket_ms", "id"], *BUCKET_MEASURES, *measures)
-
-
-def coarsen(buckets: DataFrame, size_ms: int) -> DataFrame:
-    """Merge buckets into those of a multiple of their size."""
-    return aggregate(
-        buckets,
-        [f"{floor_to('bucket_ms', size_ms)} AS bucket_ms", "id"],
-        "sum(point_count) AS point_count",
-        "sum(total) AS total",
-        "max(latest) AS latest",
-    )
 
+def to_runs(buckets: DataFrame, grid: Grid, from_grid_start: bool = False) -> DataFrame:
+    """Add each bucket's ``block``, its carry and the windows ``[run_start, run_end)`` it decides.
 
-def with_empty_openings(buckets: DataFrame, points: DataFrame, grid: Grid) -> DataFrame:
-    """Open every series with a bucket of nulls, so that its windows begin where the grid does."""
-    before_history = grid.start_ms - 2 * grid.size_ms
-    openings = points.select("id").distinct().selectExpr("id", f"{before_history}L AS bucket_ms")
-    return buckets.unionByName(openings, allowMissingColumns=True)
+    Buckets need ``id`` and ``bucket_ms``. Each column ``latest_<x>`` is carried to the next bucket
+    as ``carry_<x>``. A bucket from before its block decides only empty windows, or none at all.
 
-
-def to_runs(buckets: DataFrame, grid: Grid) -> DataFrame:
-    """Add each bucket's ``block``, ``carry`` and the windows ``[run_start, run_end)`` it decides.
-
-    Buckets need ``id``, ``bucket_ms`` and ``latest``; other columns pass through. A bucket from
-    before its block decides only empty windows, or none at all.
+    :param from_grid_start: let a series' first run reach back to the start of the grid.
     """
-    placed = buckets.selectExpr("*", f"{grid.block_of('bucket_ms')} AS block")
+    bucket_ms, block = col("bucket_ms"), col("block")
+    placed = buckets.withColumn("block", grid.block_of(bucket_ms))
     if grid.block_count > 1:
-        placed = placed.unionByName(_handed_over(placed, grid))
-    in_order = grid.in_order("bucket_ms")
-    return placed.selectExpr(
-        "*",
-        f"lag(latest) OVER ({in_order}) AS carry",
-        f"greatest(bucket_ms, {grid.block_start('block')}) AS run_start",
-        f"coalesce(lead(bucket_ms) OVER ({in_order}), {grid.block_start('block + 1')}) AS run_end",
+        lent = _handed_over(placed, grid, from_grid_start)
+        placed = placed.unionByName(lent, allowMissingColumns=True)
+    in_order, block_start = grid.in_order("bucket_ms"), grid.block_start(block)
+    carries = {
+        name.replace("latest_", "carry_"): F.lag(name).over(in_order)
+        for name in buckets.columns
+        if name.startswith("latest_")
+    }
+    run_start = F.greatest(bucket_ms, block_start)
+    if from_grid_start:
+        is_first = F.lag(bucket_ms).over(in_order).isNull()
+        run_start = F.when(is_first, block_start).otherwise(run_start)
+    run_end = F.coalesce(F.lead(bucket_ms).over(in_order), grid.block_start(block + 1))
+    # Adaptive execution would size the partitions by the buckets, not by the windows they become.
+    spread = placed.repartition(parallelism(buckets.sparkSession), *grid.group_keys)
+    return spread.withColumns({**carries, "run_start": run_start, "run_end": run_end})
+
+
+def _handed_over(placed: DataFrame, grid: Grid, from_grid_start: bool) -> DataFrame:
+    """Copy each block's last bucket into the blocks after it, up to the next populated one.
+
+    With ``from_grid_start``, the blocks before a series' first each get a bucket of nulls.
+    """
+    payload, block = [name for name in placed.columns if name not in ("id", "block")], col("block")
+    lasts = (F.max_by(name, "bucket_ms").alias(name) for name in payload)
+    in_series = Window.partitionBy("id").orderBy(block)
+    tails = (
+        placed.groupBy(block, "id")
+        .agg(*lasts)
+        .withColumn("reach", F.lead(block, 1, grid.block_count - 1).over(in_series))
     )
-
-
-def _handed_over(placed: DataFrame, grid: Grid) -> DataFrame:
-    """Copy each block's last bucket into the blocks after it, up to the next populated one."""
-    payload = [name for name in placed.columns if name not in ("id", "block")]
-    lasts = (f"max_by({name}, bucket_ms) AS {name}" for name in payload)
-    tails = aggregate(placed, ["block", "id"], *lasts)
-    reach = f"lead(block, 1, {grid.block_count - 1}L) OVER (PARTITION BY id ORDER BY block)"
-    return (
-        tails.selectExpr("*", f"{reach} AS reach")
-        .where("block < reach")
-        .selectExpr("id", *payload, "explode(sequence(block + 1, reach)) AS block")
+    copies = tails.where(block < col("reach")).select(
+        "id", *payload, F.explode(F.sequence(block + 1, "reach")).alias("block")
     )
+    if not from_grid_start:
+        return copies
+    blanks = (
+        tails.groupBy("id")
+        .agg(F.min(block).alias("block"))
+        .where(block > 0)
+        .select("id", F.explode(F.sequence(F.lit(0), block - 1)).alias("block"))
+        .withColumn("bucket_ms", grid.block_start(block))
+    )
+    return copies.unionByName(blanks, allowMissingColumns=True)
 
 
 def expand_runs(runs: DataFrame, size_ms: int) -> DataFrame:
     """One row per window of each run, with its ``window_ms`` and whether it is ``observed``."""
-    starts = f"IF(run_start < run_end, sequence(run_start, run_end - 1, {size_ms}L), NULL)"
-    windows = runs.selectExpr("*", f"explode({starts}) AS window_ms")
-    return windows.selectExpr("*", "window_ms = bucket_ms AS observed")
+    start, end = col("run_start"), col("run_end")
+    starts = F.when(start < end, F.sequence(start, end - 1, F.lit(size_ms)))
+    windows = runs.withColumn("window_ms", F.explode(starts))
+    return windows.withColumn("observed", col("window_ms") == col("bucket_ms"))
+
+
+def observed_or_filled(observed: Column, filled: Column) -> Column:
+    """Choose by whether an expanded window is its run's bucket or follows it; null before it."""
+    return F.when(col("observed"), observed).when(col("window_ms") > col("bucket_ms"), filled)
 
 
 def window_values(runs: DataFrame, size_ms: int, *keep: str) -> DataFrame:
     """Expand runs, batch or stream, to ``(id, window_ms, value, observed)`` plus ``keep``."""
-    mean = mean_with_carry("total", "point_count", "carry.value")
-    return expand_runs(runs, size_ms).selectExpr(
-        "id", "window_ms", f"IF(observed, {mean}, latest.value) AS value", "observed", *keep
-    )
+    mean = mean_with_carry(col("total"), col("point_count"), col("carry_value"))
+    value = observed_or_filled(mean, col("latest_value")).alias("value")
+    return expand_runs(runs, size_ms).select("id", "window_ms", value, "observed", *keep)
 
 
-def as_window_table(windows: DataFrame, size_ms: int, *extra: str) -> DataFrame:
-    """Shape windows as the rows of a window table, followed by the ``extra`` expressions."""
-    return windows.selectExpr(
+def as_window_table(windows: DataFrame, size_ms: int, *extra: Column | str) -> DataFrame:
+    """Shape windows as the rows of a window table, followed by the ``extra`` columns."""
+    return windows.select(
         "id",
         "value",
-        "timestamp_millis(window_ms) AS window_start",
-        f"{size_ms}L AS window_size",
+        F.timestamp_millis("window_ms").alias("window_start"),
+        F.lit(size_ms).cast("bigint").alias("window_size"),
         *extra,
     )

@@ -8,193 +8,207 @@ pass, wherever the cuts fall.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.operators.relational import aggregate
-from evenstep.session import parallelism
-from evenstep.settings import SLICE_ROWS
+from evenstep.functions.epoch import quotient
+from evenstep.operators.joins import FIELD_BYTES, find_hot_keys, share_count
+from evenstep.settings import BROADCAST_BYTES, SLICE_ROWS
 
-_SLICES_PER_TASK = 4
-_MOST_SLICES = 2_048
-_SAMPLED_ROWS_PER_SLICE = 250
+Fold = Callable[[Column], Column]
+
+# Of several points at one instant, the one with the greatest value counts.
+GREATEST_VALUE: Mapping[str, Fold] = {"value": F.max}
+
+_FIELDS_PER_SUMMARY = 16
+
+
+@dataclass(frozen=True, eq=False)
+class Running:
+    """A column that folds ``value`` over all rows before a row, or over all rows after it.
+
+    :param combine: joins the folds of two sets of rows, either of which may be null.
+    :param rising: the value rises with the order, so the neighbouring row alone decides.
+    """
+
+    value: Column
+    fold: Fold
+    combine: Callable[[Column, Column], Column]
+    backward: bool = False
+    rising: bool = False
+
+    def over(self, groups: Sequence[str], order: Sequence[str]) -> Column:
+        """This column within groups. With a single order column, equal rows skip each other."""
+        within = Window.partitionBy(*groups)
+        if self.rising:
+            return (F.lead if self.backward else F.lag)(self.value).over(within.orderBy(*order))
+        walk = within.orderBy(*map(F.desc if self.backward else F.asc, order))
+        frame = walk.rangeBetween if len(order) == 1 else walk.rowsBetween
+        return self.fold(self.value).over(frame(Window.unboundedPreceding, -1))
+
+
+def previous(rising: Column) -> Running:
+    """The row before's value of an expression that rises with the order, such as a point."""
+    return Running(rising, F.max, F.greatest, rising=True)
+
+
+def following(rising: Column) -> Running:
+    """The row after's value of an expression that rises with the order."""
+    return Running(rising, F.min, F.least, backward=True, rising=True)
+
+
+def sum_before(value: Column) -> Running:
+    """The sum over all earlier rows; null on the first."""
+    return Running(value, F.sum, lambda one, other: F.coalesce(one + other, one, other))
+
+
+def max_before(value: Column) -> Running:
+    """The greatest non-null value in any earlier row."""
+    return Running(value, F.max, F.greatest)
+
+
+def min_after(value: Column) -> Running:
+    """The least non-null value in any later row."""
+    return Running(value, F.min, F.least, backward=True)
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """Which series are cut, by the hash of their id, and at which values of ``time_us``.
+    """Which series are cut, and at which values of ``time_us``.
 
     The cuts are quantiles of the whole table's times. So a slice holds at most an even share of
     the table, even if one series has all the rows or sends them in one burst.
+
+    :param keys: the columns that name a series.
     """
 
-    hot_hashes: tuple[int, ...] = ()
+    hot_ids: tuple[str, ...] = ()
     cuts_us: tuple[int, ...] = ()
-
-    def __post_init__(self) -> None:
-        if (len(self.cuts_us) + 1).bit_count() != 1:
-            raise ValueError("the cuts must make a power of two of slices")
+    keys: tuple[str, ...] = ("id",)
 
     @classmethod
-    def measure(cls, rows: DataFrame) -> Slicing:
-        """Find the hot series and the cuts with two fixed-size sketches of ``id`` and ``time_us``."""
-        spark = rows.sparkSession
-        tasks, least_rows = parallelism(spark), SLICE_ROWS.get(spark)
-        slices = min(_MOST_SLICES, 1 << (_SLICES_PER_TASK * tasks - 1).bit_length())
-        fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / least_rows)
-        ranks = ", ".join(f"{rank / slices}D" for rank in range(1, slices))
-        sample = rows.select("id", "time_us").sample(fraction, seed=0).coalesce(tasks)
-        sampled, frequent, cuts_us = sample.selectExpr(
-            "count(*)",
-            f"approx_top_k(xxhash64(id), {slices}, {16 * slices})",
-            f"percentile_approx(time_us, array({ranks}), {4 * slices})",
-        ).first()
-        hot_above = max(sampled / slices, least_rows * fraction)
-        hot_hashes = tuple(sorted(key for key, count in frequent or () if count > hot_above))
-        return cls(hot_hashes, tuple(cuts_us)) if hot_hashes else cls()
+    def measure(cls, rows: DataFrame, *more_keys: str) -> Slicing:
+        """Find the hot series and the cuts with fixed-size sketches of ``id`` and ``time_us``."""
+        shares = share_count(rows)
+        ranks = [rank / shares for rank in range(1, shares)]
+        cuts = F.percentile_approx("time_us", ranks, 4 * shares).alias("cuts_us")
+        hot_ids, figures = find_hot_keys(rows.select("id", "time_us"), col("id"), cuts)
+        return cls(tuple(hot_ids), tuple(figures.cuts_us) if hot_ids else (), ("id", *more_keys))
 
     @property
-    def is_hot(self) -> str:
-        """SQL that is true on the rows of the series that are cut."""
-        if not self.hot_hashes:
-            return "false"
-        return f"xxhash64(id) IN ({', '.join(f'{key}L' for key in self.hot_hashes)})"
+    def has_flood(self) -> bool:
+        """Whether a single instant holds more rows than a slice should. No cut can divide those."""
+        return len(set(self.cuts_us)) < len(self.cuts_us)
+
+    @property
+    def group_keys(self) -> list[str]:
+        """The columns that name one slice of one series."""
+        return [*self.keys, "slice"] if self.hot_ids else [*self.keys]
+
+    def is_hot(self) -> Column:
+        """True on the rows of the series that are cut."""
+        return col("id").isin(*self.hot_ids)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``slice``, which never falls as a series' time rises, by binary search in the cuts."""
-        sliced = rows.selectExpr("*", "0 AS slice")
-        step = (len(self.cuts_us) + 1) // 2
-        while step:
-            pivots = ", ".join(f"{cut}L" for cut in self.cuts_us[step - 1 :: 2 * step])
-            half = f"int(time_us >= array({pivots})[slice])"
-            sliced = sliced.withColumn("slice", F.expr(f"2 * slice + {half}"))
-            step //= 2
-        return sliced.withColumn("slice", F.expr(f"IF({self.is_hot}, slice, 0)"))
+        """Add ``slice``, which never falls as a series' time rises."""
+        if not self.hot_ids:
+            return rows.withColumn("slice", F.lit(0))
+        splits = [-math.inf, *sorted(set(map(float, self.cuts_us))), math.inf]
+        placed = Bucketizer(splits=splits, inputCol="time_us", outputCol="slice").transform(rows)
+        number = F.when(self.is_hot(), col("slice").cast("int")).otherwise(0)
+        return placed.withColumn("slice", number)
+
+    def merge_instants(
+        self, rows: DataFrame, folds: Mapping[str, Fold] = GREATEST_VALUE
+    ) -> DataFrame:
+        """One row per series and instant, with its ``slice``, its ``copies`` and the ``folds``.
+
+        Few rows share an instant as a rule, so this uses the shuffle that the ordered pass needs
+        anyway. Only a flood is worth an aggregation of its own beforehand.
+        """
+        sliced = self.assign(rows)
+        if not self.has_flood:
+            sliced = sliced.repartition(*self.group_keys)
+        folded = (fold(col(name)).alias(name) for name, fold in folds.items())
+        instants = sliced.groupBy(*self.keys, "slice", "time_us")
+        return instants.agg(F.count("*").alias("copies"), *folded)
 
     def scan(
         self,
         rows: DataFrame,
+        columns: Mapping[str, Running],
         *,
-        keys: Sequence[str] = ("id",),
         ties: Sequence[str] = (),
-        **columns: Running,
+        arranged: DataFrame | None = None,
     ) -> DataFrame:
-        """Add running ``columns`` to each series, ordered by ``time_us`` and then by ``ties``."""
-        sliced, order = self.assign(rows), ["time_us", *ties]
-        cut_rows = sliced.where(self.is_hot) if self.hot_hashes else None
-        return scan_slices(sliced, cut_rows, keys, order, columns)
+        """Add running ``columns`` to each series, ordered by ``time_us`` and then by ``ties``.
 
+        :param arranged: walk this sliced form of the rows, such as their merged instants. Its
+            slices must fold to the same values, as the summaries come straight from the rows.
+        """
+        sliced, order = self.assign(rows), ["time_us", *ties]
+        walked = sliced if arranged is None else arranged
+        if not self.hot_ids:
+            return _run_within(walked, self.keys, order, columns)
+        outside = _other_slices(sliced.where(self.is_hot()), self.keys, columns)
+        strategy = "broadcast" if self._summaries_are_small(rows) else "shuffle_hash"
+        return _run_across(walked, outside.hint(strategy), self.keys, order, columns)
 
-@dataclass(frozen=True)
-class Running:
-    """A column that folds ``expression`` over all rows before a row, or all rows after it."""
+    def _summaries_are_small(self, rows: DataFrame) -> bool:
+        widths = (len(key.encode()) + _FIELDS_PER_SUMMARY * FIELD_BYTES for key in self.hot_ids)
+        most_bytes = (len(self.cuts_us) + 1) * sum(widths)
+        return self.keys == ("id",) and most_bytes <= BROADCAST_BYTES.get(rows.sparkSession)
 
-    expression: str
-    fold: str
-    backward: bool = False
-    neighbour: str | None = None
-
-    def over(self, groups: Sequence[str], order: Sequence[str]) -> str:
-        """SQL for this column within groups."""
-        partition = f"PARTITION BY {', '.join(groups)}" if groups else ""
-        if self.neighbour:
-            walk = f"{partition} ORDER BY {', '.join(order)}"
-            return f"{self.neighbour}({self.expression}) OVER ({walk})"
-        direction = "DESC" if self.backward else "ASC"
-        walk = f"{partition} ORDER BY {', '.join(f'{column} {direction}' for column in order)}"
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"{self.fold}({self.expression}) OVER ({walk} {frame})"
-
-    def combine(self, inside: str, outside: str) -> str:
-        """SQL that merges the fold inside a slice with the fold of the other slices."""
-        if self.fold == "sum":
-            return f"coalesce({inside} + {outside}, {inside}, {outside})"
-        return f"{'greatest' if self.fold == 'max' else 'least'}({inside}, {outside})"
-
-
-def previous(rising: str) -> Running:
-    """The row before's value of an expression that rises with the order, such as a point."""
-    return Running(rising, "max", neighbour="lag")
 
+def scan_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """Add running columns to rows that bring their own ``slice``, rising with ``order``."""
+    outside = _other_slices(sliced, keys, columns).hint("shuffle_hash")
+    return _run_across(sliced, outside, keys, order, columns)
 
-def following(rising: str) -> Running:
-    """The row after's value of an expression that rises with the order."""
-    return Running(rising, "min", backward=True, neighbour="lead")
 
+def scan_table(rows: DataFrame, position: str, columns: Mapping[str, Running]) -> DataFrame:
+    """Add running columns to a table with one row per integer ``position``, without a big sort."""
+    sliced = rows.withColumn("slice", quotient(col(position), SLICE_ROWS.get(rows.sparkSession)))
+    return scan_slices(sliced, [], [position], columns).drop("slice")
 
-def sum_before(expression: str) -> Running:
-    """The sum over all earlier rows; null on the first."""
-    return Running(expression, "sum")
 
-
-def max_before(expression: str) -> Running:
-    """The greatest non-null value in any earlier row."""
-    return Running(expression, "max")
+def _run_within(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    return rows.withColumns({name: column.over(groups, order) for name, column in columns.items()})
 
 
-def min_after(expression: str) -> Running:
-    """The least non-null value in any later row."""
-    return Running(expression, "min", backward=True)
+def _other_slices(
+    sliced: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """Per slice, each column's fold over the slices before or after it, as ``<name>_outside``."""
+    folds = (column.fold(column.value).alias(name) for name, column in columns.items())
+    outside = {
+        f"{name}_outside": replace(column, value=col(name)) for name, column in columns.items()
+    }
+    summaries = sliced.groupBy(*keys, "slice").agg(*folds)
+    return _run_within(summaries, keys, ["slice"], outside).drop(*columns)
 
 
-def scan_slices(
+def _run_across(
     sliced: DataFrame,
-    cut_rows: DataFrame | None,
+    outside: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    columns: dict[str, Running],
+    columns: Mapping[str, Running],
 ) -> DataFrame:
-    """Compute running columns slice by slice; ``cut_rows`` are the rows of keys with many slices."""
     groups = [*keys, "slice"]
-    inside = sliced.selectExpr(
-        "*", *(f"{column.over(groups, order)} AS {name}" for name, column in columns.items())
-    )
-    if cut_rows is None:
-        return inside
-    summaries = aggregate(
-        cut_rows,
-        groups,
-        *(f"{column.fold}({column.expression}) AS {name}" for name, column in columns.items()),
-    )
-    outside = summaries.selectExpr(
-        *groups,
-        *(
-            f"{Running(name, column.fold, column.backward).over(keys, ['slice'])} AS {name}_outside"
-            for name, column in columns.items()
-        ),
-    )
+    whole = {
+        name: column.combine(col(name), col(f"{name}_outside")) for name, column in columns.items()
+    }
     # The rows are already partitioned by the join key, so only the summaries move.
-    return inside.join(outside.hint("shuffle_hash"), groups, "left").selectExpr(
-        *sliced.columns,
-        *(f"{column.combine(name, f'{name}_outside')} AS {name}" for name, column in columns.items()),
-    )
-
-
-def scan_table(rows: DataFrame, position: str, **columns: Running) -> DataFrame:
-    """Add running columns to a table with one row per integer ``position``, without one big sort."""
-    slice_rows = SLICE_ROWS.get(rows.sparkSession)
-    sliced = rows.selectExpr("*", f"{position} div {slice_rows} AS slice")
-    return scan_slices(sliced, sliced, [], [position], columns).drop("slice")
-
-
-def as_of(
-    probes: DataFrame, facts: DataFrame, slicing: Slicing, keys: Sequence[str] = ("id",)
-) -> DataFrame:
-    """Give each probe the latest facts of its series at or before its ``time_us``.
-
-    Every other column of ``facts`` must rise with time, as a struct that starts with a time does.
-    Probes and facts are merged into one timeline, so no pairs of them are ever formed.
-    """
-    names = [name for name in facts.columns if name not in (*keys, "time_us")]
-    timeline = probes.selectExpr("*", "true AS is_probe").unionByName(
-        facts.selectExpr(
-            *keys, "time_us", "false AS is_probe", *(f"{name} AS fact_{name}" for name in names)
-        ),
-        allowMissingColumns=True,
-    )
-    latest = {name: max_before(f"fact_{name}") for name in names}
-    scanned = slicing.scan(timeline, keys=keys, ties=["is_probe"], **latest)
-    return scanned.where("is_probe").select(*probes.columns, *names)
+    joined = _run_within(sliced, groups, order, columns).join(outside, groups, "left")
+    return joined.withColumns(whole).select(*sliced.columns, *columns)

@@ -27,7 +27,9 @@ SPIKE_DEVIATIONS = 3.000001
 ANOMALY_SCORE = 4.000001
 
 
-def _on_grid(spark: SparkSession, data_dir: str, size_ms: int = SECOND_MS) -> tuple[DataFrame, Grid]:
+def _on_grid(
+    spark: SparkSession, data_dir: str, size_ms: int = SECOND_MS
+) -> tuple[DataFrame, Grid]:
     points = DataFolder(spark, data_dir).points()
     return points, Grid.covering(points, size_ms)
 
@@ -102,7 +104,8 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long points take to arrive, per delivery, to see whether the watermark delay fits."""
-    return sketches.delay_quantiles(DataFolder(spark, data_dir).breakpoints(), percents=(50, 90, 99))
+    breakpoints = DataFolder(spark, data_dir).breakpoints()
+    return sketches.delay_quantiles(breakpoints, percents=(50, 90, 99))
 
 
 def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:

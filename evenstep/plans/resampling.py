@@ -5,11 +5,14 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from evenstep import schemas
 from evenstep.operators import fill, requests
 from evenstep.operators import resample as resampling
 from evenstep.operators.binding import Binding
+from evenstep.operators.buckets import to_buckets
 from evenstep.operators.grid import Grid, union_with_grid
 from evenstep.operators.incremental import Increment
 from evenstep.plans.data import DataFolder
@@ -62,7 +65,8 @@ def resample_time_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_multi_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series at all ``ZOOM_LEVELS_MS``, in one table partitioned by window size."""
-    windows = resampling.resample_at_sizes(DataFolder(spark, data_dir).breakpoints(), ZOOM_LEVELS_MS)
+    breakpoints = DataFolder(spark, data_dir).breakpoints()
+    windows = resampling.resample_at_sizes(breakpoints, ZOOM_LEVELS_MS)
     return write_table(windows, work_folder(spark, "zoom-levels"), partition_by="window_size")
 
 
@@ -78,13 +82,13 @@ def window_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mergeable summary of each populated window; nothing is filled."""
-    return resampling.to_buckets(DataFolder(spark, data_dir).points(), WINDOW_MS).selectExpr(
+    return to_buckets(DataFolder(spark, data_dir).points(), WINDOW_MS).select(
         "id",
-        "timestamp_millis(bucket_ms) AS window_start",
+        F.timestamp_millis("bucket_ms").alias("window_start"),
         "point_count",
         "total",
-        "timestamp_micros(latest.time_us) AS latest_time",
-        "latest.value AS latest_value",
+        F.timestamp_micros("latest_us").alias("latest_time"),
+        "latest_value",
     )
 
 
@@ -117,12 +121,12 @@ def advance_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the state after that delivery, and sum up each series' boundary, carry and buffer."""
     data = DataFolder(spark, data_dir)
     state = materialize(Increment(data.saved_state(), data.breakpoints()).next_state(), "state")
-    return state.selectExpr(
+    return state.select(
         "id",
         "next_start",
-        "last_before.event_time AS carry_time",
-        "last_before.value AS carry_value",
-        "bigint(size(data_buffer)) AS buffered",
-        "array_max(data_buffer.value) AS buffered_max",
+        col("last_before.event_time").alias("carry_time"),
+        col("last_before.value").alias("carry_value"),
+        F.size("data_buffer").cast("bigint").alias("buffered"),
+        F.array_max("data_buffer.value").alias("buffered_max"),
         "call_id",
     )

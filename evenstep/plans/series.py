@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from evenstep.jobs.inspection import describe, inspect_series
 from evenstep.jobs.maintenance import import_table
@@ -26,7 +28,8 @@ def bind_input(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{folder}/quarantine",
         "event_id",
     )
-    return judged.selectExpr("event_id", "id", "data", "double(data) AS widened", "event_time", "verdict")
+    widened = col("data").cast("double").alias("widened")
+    return judged.select("event_id", "id", "data", widened, "event_time", "verdict")
 
 
 def tag_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +56,8 @@ def preview_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the schemas of the input and the window table, and return the first rows of each."""
     data = DataFolder(spark, data_dir)
     raw, resampled = describe(data.breakpoints(), data.stored_windows())
-    return raw.selectExpr("'breakpoints' AS table_name", "*").unionByName(
-        resampled.selectExpr("'stored_windows' AS table_name", "*")
+    return raw.select(F.lit("breakpoints").alias("table_name"), "*").unionByName(
+        resampled.select(F.lit("stored_windows").alias("table_name"), "*")
     )
 
 
@@ -67,8 +70,7 @@ def inspect_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored series as the vertices of a step curve."""
-    rows = curves.window_rows(DataFolder(spark, data_dir).stored_windows())
-    return curves.step_vertices(curves.number_rows(rows))
+    return curves.step_curves(DataFolder(spark, data_dir).stored_windows())
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +98,5 @@ def to_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def deadband_compress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that moved more than ``DEADBAND`` from the last one kept."""
     kept = deadband.compress(DataFolder(spark, data_dir).points(), DEADBAND)
-    return kept.selectExpr("id", "timestamp_micros(time_us) AS event_time", "float(value) AS data")
+    event_time = F.timestamp_micros("time_us").alias("event_time")
+    return kept.select("id", event_time, col("value").cast("float").alias("data"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
 
 from evenstep import schemas
@@ -22,7 +23,7 @@ from evenstep.sources.commits import AppendTable
 from evenstep.sources.files import work_folder
 from evenstep.sources.replay import Replay, by_time
 from evenstep.streaming.changes import ChangeFilter
-from evenstep.streaming.destination import Destination, drain, outlast_input, running
+from evenstep.streaming.destination import BatchHandler, Destination, drain, outlast_input, running
 from evenstep.streaming.latest import LatestValues
 from evenstep.streaming.layout import Outlook
 from evenstep.streaming.monitor import QualityMonitor
@@ -54,8 +55,16 @@ def writer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def processor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: idle series are filled, and late points still refresh the carried value."""
-    destination = _process(DataFolder(spark, data_dir), LENIENT, "info")
+    """The main job, stopped halfway and restarted.
+
+    Idle series are filled, and late points still refresh the carried value.
+    """
+    breakpoints = DataFolder(spark, data_dir).breakpoints()
+    destination = Destination.fresh(spark, "processor")
+    processor = Processor(destination, LENIENT, Outlook.of(breakpoints))
+    with Replay(breakpoints) as replay:
+        drain(processor.start(replay.release_half().stream(), "info"))
+        drain(processor.start(replay.release().stream(), "info"))
     return destination.read(spark, schemas.LABELLED_WINDOWS)
 
 
@@ -77,11 +86,11 @@ def processor_wall_clock_timeouts(spark: SparkSession, data_dir: str) -> DataFra
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run writer and processor side by side over the ticks, and check the window table."""
     ticks = DataFolder(spark, data_dir).ticks()
-    breakpoints, windows = _live_tables(spark)
+    breakpoints, processor = _new_system(spark)
     with Replay(ticks, by_time(ticks, "tick_time", DELIVERIES)) as replay:
-        with run_system(replay.release().stream(), breakpoints, Processor(windows, LENIENT)) as system:
+        with run_system(replay.release().stream(), breakpoints, processor) as system:
             system.catch_up()
-    written = windows.read(spark, schemas.WINDOWS)
+    written = processor.destination.read(spark, schemas.WINDOWS)
     require_sane(written)
     return written
 
@@ -89,15 +98,16 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of both tables, taken while each delivery passes through and once at the end."""
     ticks = DataFolder(spark, data_dir).ticks()
-    breakpoints, windows = _live_tables(spark)
+    breakpoints, processor = _new_system(spark)
     snapshots = AppendTable(spark, work_folder(spark, "snapshots"), SNAPSHOTS)
 
     def take_snapshot(number: int) -> None:
-        tables = breakpoints.read(spark, schemas.BREAKPOINTS), windows.read(spark, schemas.WINDOWS)
-        snapshots.append(health(*tables).selectExpr(f"{number} AS snapshot_no", "*"), number)
+        windows = processor.destination.read(spark, schemas.WINDOWS)
+        report = health(breakpoints.read(spark, schemas.BREAKPOINTS), windows)
+        snapshots.append(report.withColumn("snapshot_no", F.lit(number)), number)
 
     with Replay(ticks, by_time(ticks, "tick_time", DELIVERIES)) as replay:
-        with run_system(replay.stream(), breakpoints, Processor(windows, LENIENT)) as system:
+        with run_system(replay.stream(), breakpoints, processor) as system:
             for number in range(1, replay.delivery_count + 1):
                 replay.release(1)
                 take_snapshot(number)
@@ -108,7 +118,7 @@ def live_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict stream: only closed windows, and no late points."""
-    destination = _process(DataFolder(spark, data_dir), STRICT, "NOT observed AS filled")
+    destination = _process(DataFolder(spark, data_dir), STRICT, (~col("observed")).alias("filled"))
     return destination.read(spark, f"{schemas.WINDOWS}, filled boolean")
 
 
@@ -118,9 +128,9 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     destination = Destination.fresh(spark, "restart")
     processor = Processor(destination, STRICT, Outlook.of(breakpoints))
     with Replay(breakpoints) as replay:
-        drain(processor.start(replay.release_half().stream(), "1 AS run_no"))
-        drain(processor.start(replay.release().stream(), "2 AS run_no"))
-        drain(processor.start(replay.stream(), "3 AS run_no"))
+        drain(processor.start(replay.release_half().stream(), F.lit(1).alias("run_no")))
+        drain(processor.start(replay.release().stream(), F.lit(2).alias("run_no")))
+        drain(processor.start(replay.stream(), F.lit(3).alias("run_no")))
     return destination.read(spark, f"{schemas.WINDOWS}, run_no int")
 
 
@@ -166,42 +176,29 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the stream to a clean table and a quarantine, and count each delivery's routes."""
-    destination = Destination.fresh(spark, "routes")
-    router = Router(spark, destination.table)
-    _play(DataFolder(spark, data_dir).breakpoints(), partial(destination.each_batch, handler=router))
-    return router.counts.read()
+    return _handle(DataFolder(spark, data_dir).breakpoints(), Router).counts.read()
 
 
 def stream_latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' current value, kept up to date by upsert."""
-    destination = Destination.fresh(spark, "latest")
-    latest = LatestValues(spark, destination.table)
-    _play(DataFolder(spark, data_dir).breakpoints(), partial(destination.each_batch, handler=latest))
-    return latest.table.read()
+    return _handle(DataFolder(spark, data_dir).breakpoints(), LatestValues).table.read()
 
 
 def stream_change_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the stream that change their series' value, in event-time order."""
-    destination = Destination.fresh(spark, "changes")
-    sieve = ChangeFilter(spark, destination.table)
-    _play(DataFolder(spark, data_dir).breakpoints(), partial(destination.each_batch, handler=sieve))
+    sieve = _handle(DataFolder(spark, data_dir).breakpoints(), ChangeFilter)
     return sieve.changes.read().select("id", "event_time", "data", "previous_data")
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict per minute on the window table, which arrives call by call in a mixed order."""
-    destination = Destination.fresh(spark, "monitor")
-    monitor = QualityMonitor(spark, destination.table)
-    _play(
-        DataFolder(spark, data_dir).stored_windows(),
-        partial(destination.each_batch, handler=monitor),
-        delivery=f"pmod(xxhash64(id, info), {DELIVERIES})",
-    )
-    return monitor.report()
+    mixed_order = F.pmod(F.xxhash64("id", "info"), DELIVERIES)
+    windows = DataFolder(spark, data_dir).stored_windows()
+    return _handle(windows, QualityMonitor, mixed_order).report()
 
 
 def _play(
-    rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], delivery: str = "batch_no"
+    rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], delivery: Column | None = None
 ) -> None:
     """Play all of a table through the stream that ``start`` begins."""
     with Replay(rows, delivery) as replay:
@@ -209,7 +206,7 @@ def _play(
 
 
 def _process(
-    data: DataFolder, policy: Policy, *extra: str, saved_state: DataFrame | None = None
+    data: DataFolder, policy: Policy, *extra: Column, saved_state: DataFrame | None = None
 ) -> Destination:
     """Play the breakpoint table through a new processor."""
     breakpoints, destination = data.breakpoints(), Destination.fresh(data.spark, "processor")
@@ -218,8 +215,18 @@ def _process(
     return destination
 
 
-def _live_tables(spark: SparkSession) -> tuple[Destination, Destination]:
-    return (
-        Destination.fresh(spark, "breakpoints", live=True),
-        Destination.fresh(spark, "windows", live=True),
-    )
+def _handle[H: BatchHandler](
+    rows: DataFrame, kind: Callable[[SparkSession, str], H], delivery: Column | None = None
+) -> H:
+    """Play a table through a new micro-batch handler of the given kind, and return that."""
+    destination = Destination.fresh(rows.sparkSession, "handled")
+    handler = kind(rows.sparkSession, destination.table)
+    _play(rows, lambda stream: destination.each_batch(stream, handler), delivery)
+    return handler
+
+
+def _new_system(spark: SparkSession) -> tuple[Destination, Processor]:
+    """A live breakpoint table for the writer, and a live processor for its two series."""
+    windows = Destination.fresh(spark, "windows", live=True)
+    processor = Processor(windows, LENIENT, Outlook(series=2))
+    return Destination.fresh(spark, "breakpoints", live=True), processor

@@ -107,7 +107,7 @@ routed AS (
     SELECT batch_no, if(late, 'late', 'on_time') AS route, t FROM arrivals
     UNION ALL
     SELECT batch_no, if(data IS NULL, 'no_observation', 'not_finite'), epoch_us(event_time)
-    FROM breakpoints WHERE data IS NULL OR NOT isfinite(data))
+    FROM breakpoints WHERE NOT coalesce(isfinite(data), false))
 SELECT batch_no, route, count(*) AS row_count, make_timestamp(min(t)) AS first_time,
        make_timestamp(max(t)) AS last_time
 FROM routed GROUP BY ALL"""

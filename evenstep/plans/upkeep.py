@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from evenstep.functions.epoch import utc_date
 from evenstep.jobs import maintenance
 from evenstep.operators import lateness
 from evenstep.operators.grid import Grid
-from evenstep.operators.relational import aggregate
 from evenstep.operators.resample import as_window_table, resample_points
 from evenstep.plans.data import DataFolder
 from evenstep.quality import inputs, provenance, state, tuning, windows
@@ -67,13 +68,12 @@ def rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     working_copy = f"{work_folder(spark, 'rebuild')}/windows"
     data.stored_windows().write.parquet(working_copy)
-    return aggregate(
-        maintenance.rebuild(data.breakpoints(), working_copy),
-        ["id", f"{utc_date('window_start')} AS window_date"],
-        "count(*) AS window_count",
-        "min(window_start) AS first_start",
-        "max(window_start) AS last_start",
-        "avg(value) AS mean_value",
+    rebuilt = maintenance.rebuild(data.breakpoints(), working_copy)
+    return rebuilt.groupBy("id", utc_date("window_start").alias("window_date")).agg(
+        F.count("*").alias("window_count"),
+        F.min("window_start").alias("first_start"),
+        F.max("window_start").alias("last_start"),
+        F.avg("value").alias("mean_value"),
     )
 
 
@@ -98,9 +98,9 @@ def late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     path = f"{work_folder(spark, 'late-merge')}/windows"
     arrivals, grid = lateness.judge_arrivals(data.breakpoints()), Grid.covering(data.points())
-    on_time = resample_points(arrivals.where("NOT late"), grid)
-    table = write_table(as_window_table(on_time, grid.size_ms, "value AS old_value"), path)
-    return maintenance.merge_late(table, path, arrivals, grid)
+    on_time = resample_points(arrivals.where(~col("late")), grid)
+    table = as_window_table(on_time, grid.size_ms, col("value").alias("old_value"))
+    return maintenance.merge_late(write_table(table, path), path, arrivals, grid)
 
 
 def watermark_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

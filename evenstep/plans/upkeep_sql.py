@@ -13,9 +13,10 @@ from evenstep.plans.shared_sql import (
     windows,
 )
 
+# Parquet statistics leave NaN out, so a WHERE clause that looks for it can skip row groups.
 SANITY_CHECK_JOB = """
 WITH checks AS (
-    SELECT 'nan' AS check_name, count(*) AS violations FROM stored_windows WHERE isnan(value)
+    SELECT 'nan' AS check_name, count(*) FILTER (isnan(value)) AS violations FROM stored_windows
     UNION ALL SELECT 'null', count(*) FROM stored_windows WHERE value IS NULL
     UNION ALL SELECT 'duplicate', count(*)
     FROM (SELECT id FROM stored_windows GROUP BY id, window_start HAVING count(*) > 1))

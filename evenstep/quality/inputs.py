@@ -2,97 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.functions.epoch import floor_to
-from evenstep.functions.values import in_outage, is_finite
+from evenstep.functions.epoch import quotient, window_of
+from evenstep.functions.values import in_outage, is_finite, sum_or_zero
+from evenstep.operators.buckets import to_buckets
 from evenstep.operators.grid import Grid
-from evenstep.operators.points import POINT, to_points
-from evenstep.operators.relational import aggregate
-from evenstep.operators.resample import to_buckets, to_runs
-from evenstep.operators.slices import Slicing, as_of, min_after
+from evenstep.operators.joins import join_lookup
+from evenstep.operators.points import to_points
+from evenstep.operators.resample import expand_runs, observed_or_filled, to_runs
+from evenstep.operators.slices import Slicing, min_after
 from evenstep.settings import CYCLE_MS, OUTAGE_MS, WINDOW_MS
 
 
 def profile_series(recorded: DataFrame) -> DataFrame:
-    """Per series: missing and bad readings, repeats, conflicts and points that came out of order."""
-    counts = _reading_counts(recorded).join(_disorder(recorded), "id", "left")
-    return counts.fillna({"out_of_order": 0})
-
-
-def _reading_counts(recorded: DataFrame) -> DataFrame:
-    # Rows without a finite reading lose their time, and so collapse to a few rows per series.
-    instant = f"IF({is_finite('data')}, event_time, NULL) AS instant"
-    readings = aggregate(recorded, ["id", instant, "data"], "count(*) AS copies")
-    instants = aggregate(
-        readings,
-        ["id", "instant"],
-        "sum(copies) AS copies",
-        "sum(IF(data IS NULL, copies, 0)) AS nulls",
-        "count(*) AS versions",
-    )
-    return aggregate(
-        instants,
-        ["id"],
-        "sum(copies) AS row_count",
-        "sum(nulls) AS null_count",
-        "sum(IF(instant IS NULL, copies - nulls, 0)) AS not_finite_count",
-        "sum(IF(instant IS NULL, 0, copies)) AS point_count",
-        "sum(IF(instant IS NULL, 0, copies - versions)) AS repeated_points",
-        "count_if(instant IS NOT NULL AND versions > 1) AS conflicting_instants",
+    """Per series: missing and bad readings, repeats, conflicts and points out of order."""
+    readings = recorded.groupBy("id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("data")).alias("null_count"),
+        F.count_if(~is_finite("data")).alias("not_finite_count"),
+        F.count_if(is_finite("data")).alias("point_count"),
     )
+    faults = _point_faults(to_points(recorded, "ingest_time"))
+    return readings.join(faults.hint("merge"), "id", "left").fillna(0)
 
 
-def _disorder(recorded: DataFrame) -> DataFrame:
-    """Count the points overtaken by a later point that was ingested earlier."""
-    points = to_points(recorded, "ingest_time")
-    arrivals = aggregate(points, ["id", "time_us", "ingest_time"], "count(*) AS copies")
-    # Within one instant, ordering by ingest time keeps its own rows from overtaking each other.
-    scanned = Slicing.measure(points).scan(
-        arrivals, ties=["ingest_time"], overtaken_at=min_after("ingest_time")
+def _point_faults(points: DataFrame) -> DataFrame:
+    """Count repeats, conflicts and overtaken points in one walk from each series' end."""
+    slicing, copies = Slicing.measure(points), col("copies")
+    if slicing.has_flood:
+        counted = points.groupBy(points.columns).agg(F.count("*").alias("copies"))
+    else:
+        counted = points.withColumn("copies", F.lit(1))
+    backward = Window.partitionBy(*slicing.group_keys).orderBy(F.desc("time_us"), "value")
+    shares_instant = F.lag("time_us").over(backward).eqNullSafe(col("time_us"))
+    is_repeat = shares_instant & (F.lag("value").over(backward) == col("value"))
+    flagged = slicing.assign(counted).withColumns(
+        {"is_repeat": is_repeat, "conflicts": shares_instant & ~is_repeat}
+    )
+    walked = slicing.scan(points, {"overtaken_at": min_after(col("ingest_time"))}, arranged=flagged)
+    overtaken = col("overtaken_at") < col("ingest_time")
+    return walked.groupBy("id").agg(
+        F.sum(F.when(col("is_repeat"), copies).otherwise(copies - 1)).alias("repeated_points"),
+        F.count_distinct(F.when(col("conflicts"), col("time_us"))).alias("conflicting_instants"),
+        sum_or_zero(F.when(overtaken, copies)).alias("out_of_order"),
     )
-    return aggregate(scanned, ["id"], "sum(IF(overtaken_at < ingest_time, copies, 0)) AS out_of_order")
 
 
 def coverage(points: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Per series, how many windows are observed and how many only filled; none is generated."""
-    grid = Grid.covering(points, size_ms)
-    series = aggregate(
-        to_runs(to_buckets(points, size_ms), grid),
-        ["id"],
-        f"sum(run_end - run_start) div {size_ms} AS window_count",
-        "count_if(run_start = bucket_ms) AS observed_windows",
-        f"max(run_end - bucket_ms) div {size_ms} - 1 AS longest_fill",
-        f"(max(run_end) - max(bucket_ms)) div {size_ms} - 1 AS trailing_fill",
-    )
-    return series.selectExpr(
-        "id",
-        "window_count",
-        "observed_windows",
-        "(window_count - observed_windows) / window_count AS filled_share",
-        "longest_fill",
-        "trailing_fill",
+    runs = to_runs(to_buckets(points, size_ms), Grid.covering(points, size_ms))
+    bucket_ms, start, end = col("bucket_ms"), col("run_start"), col("run_end")
+    windows, observed = quotient(F.sum(end - start), size_ms), F.count_if(start == bucket_ms)
+    return runs.groupBy("id").agg(
+        windows.alias("window_count"),
+        observed.alias("observed_windows"),
+        ((windows - observed) / windows).alias("filled_share"),
+        (quotient(F.max(end - bucket_ms), size_ms) - 1).alias("longest_fill"),
+        (quotient(F.max(end) - F.max(bucket_ms), size_ms) - 1).alias("trailing_fill"),
     )
 
 
-def outage_error(points: DataFrame, cycle_ms: int = CYCLE_MS, outage_ms: int = OUTAGE_MS) -> DataFrame:
+def outage_error(
+    points: DataFrame, cycle_ms: int = CYCLE_MS, outage_ms: int = OUTAGE_MS
+) -> DataFrame:
     """Hide the points in a periodic outage and score the value carried across it against them."""
     masked = in_outage("time_us", cycle_ms, outage_ms)
-    cycle_start = floor_to("time_us", cycle_ms * 1000)
-    hidden = aggregate(points.where(masked), ["id", "time_us", "value"], "count(*) AS copies")
-    # Only the last point of a cycle is ever carried into an outage.
-    carried = aggregate(
-        points.where(f"NOT {masked}"), [f"{cycle_start} AS cycle", "id"], f"max({POINT}) AS estimate"
-    ).selectExpr("id", "estimate.time_us", "estimate")
-    errors = as_of(hidden, carried, Slicing.measure(points.where(masked))).selectExpr(
-        "id", "copies", "abs(value - estimate.value) AS error"
-    )
-    scored = "sum(IF(error IS NULL, 0, copies))"
-    return aggregate(
-        errors,
-        ["id"],
-        "sum(copies) AS masked_points",
-        f"{scored} AS scored_points",
-        f"try_divide(sum(error * copies), {scored}) AS mean_error",
-        "max(error) AS max_error",
+    # An outage opens its cycle, so all its points get the value that is carried into that cycle.
+    runs = to_runs(to_buckets(points.where(~masked), cycle_ms), Grid.covering(points, cycle_ms))
+    estimate = observed_or_filled(col("carry_value"), col("latest_value")).alias("estimate")
+    estimates = expand_runs(runs, cycle_ms).select("id", "window_ms", estimate)
+    hidden = points.where(masked).withColumn("window_ms", window_of("time_us", cycle_ms))
+    error = F.abs(col("value") - col("estimate"))
+    return (
+        join_lookup(hidden, estimates, ["id", "window_ms"], "left")
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("masked_points"),
+            F.count(error).alias("scored_points"),
+            F.avg(error).alias("mean_error"),
+            F.max(error).alias("max_error"),
+        )
     )

@@ -2,61 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.functions.epoch import utc_text
-from evenstep.operators.relational import aggregate
+from evenstep.functions.epoch import quotient, utc_text
 
 # A label reads like "7 data path 2025-03-14 23:43:05.000 -> 2025-03-14 23:43:08.999".
-_TIME = r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3})"
-_LABEL = rf"\A(\d{{1,9}}) (data|timeout) path {_TIME} -> {_TIME}\z"
+_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}"
+_LABEL = rf"\A\d{{1,9}} (data|timeout) path {_TIME} -> {_TIME}\z"
 
 
-def call_label(call_no: str, cause: str, first_ms: str, last_ms: str) -> str:
-    """SQL that writes the label of a call from its number, cause and span."""
-    return f"concat({call_no}, ' ', {cause}, ' path ', {utc_text(first_ms)}, ' -> ', {utc_text(last_ms)})"
+def call_label(call_no: Column, by_data: Column, first_ms: Column, last_ms: Column) -> Column:
+    """The label of a call, from its number, whether new data caused it, and its span."""
+    cause = F.when(by_data, "data path").otherwise("timeout path")
+    span = utc_text(first_ms), F.lit("->"), utc_text(last_ms)
+    return F.concat_ws(" ", call_no.cast("string"), cause, *span)
 
 
 def audit_calls(windows: DataFrame) -> DataFrame:
     """Per emitting call: the windows that its label promises, and whether each is there once."""
-    starts = aggregate(
-        windows,
-        ["id", "window_size", "coalesce(info, '') AS info", "window_start"],
-        "count(*) AS copies",
+    size, rows = col("window_size"), col("row_count")
+    calls = windows.groupBy("id", size, F.coalesce("info", F.lit("")).alias("info")).agg(
+        F.count("*").alias("row_count"), F.count_distinct("window_start").alias("distinct_starts")
     )
-    calls = aggregate(
-        starts,
-        ["id", "window_size", "info"],
-        "sum(copies) AS row_count",
-        "count(*) AS distinct_starts",
-    )
-    span_ms = "unix_millis(label.span_end) - unix_millis(label.span_start)"
-    expected = f"""CASE WHEN window_size <= 0 THEN NULL
-                        WHEN {span_ms} < 0 THEN 0L
-                        ELSE ({span_ms}) div window_size + 1 END"""
-    return (
-        _with_parsed_label(calls)
-        .selectExpr(
-            "id",
-            "window_size",
-            "info",
-            "label.*",
-            f"{expected} AS expected_windows",
-            "row_count",
-            "distinct_starts",
-        )
-        .selectExpr("*", "row_count <=> expected_windows AND distinct_starts = row_count AS complete")
+    span_ms = F.unix_millis("span_end") - F.unix_millis("span_start")
+    expected = F.when(size <= 0, None).when(span_ms < 0, 0).otherwise(quotient(span_ms, size) + 1)
+    return _with_parsed_label(calls).select(
+        "id",
+        size,
+        "info",
+        "call_no",
+        "cause",
+        "span_start",
+        "span_end",
+        expected.alias("expected_windows"),
+        rows,
+        "distinct_starts",
+        (rows.eqNullSafe(expected) & (rows == col("distinct_starts"))).alias("complete"),
     )
 
 
 def _with_parsed_label(calls: DataFrame) -> DataFrame:
-    """Add ``label``, the parts of ``info``; null unless it is well formed with real times."""
-    call_no, cause, first, last = (f"regexp_extract(info, r'{_LABEL}', {n})" for n in (1, 2, 3, 4))
-    parts = f"""struct(try_cast({call_no} AS int) AS call_no,
-                       {cause} AS cause,
-                       try_cast({first} || 'Z' AS timestamp_ltz) AS span_start,
-                       try_cast({last} || 'Z' AS timestamp_ltz) AS span_end)"""
-    valid = "parts.span_start IS NOT NULL AND parts.span_end IS NOT NULL"
-    return calls.selectExpr("*", f"{parts} AS parts").selectExpr(
-        "*", f"IF({valid}, parts, NULL) AS label"
+    """Add the parts of ``info``; all are null unless it is well formed and has real times."""
+    parts = col("parts")
+
+    def utc_time(text: Column) -> Column:
+        return F.concat(text, F.lit("Z")).try_cast("timestamp_ltz")
+
+    well_formed = F.when(col("info").rlike(_LABEL), F.split("info", " path | -> "))
+    timed = calls.withColumn("parts", well_formed).withColumns(
+        {"span_start": utc_time(parts[1]), "span_end": utc_time(parts[2])}
     )
+    fields = {
+        "call_no": F.substring_index(parts[0], " ", 1).cast("int"),
+        "cause": F.substring_index(parts[0], " ", -1),
+        "span_start": col("span_start"),
+        "span_end": col("span_end"),
+    }
+    is_real = F.isnotnull("span_start") & F.isnotnull("span_end")
+    return timed.withColumns({name: F.when(is_real, field) for name, field in fields.items()})

@@ -3,36 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
+from evenstep.functions.epoch import quotient
 from evenstep.functions.values import is_finite
 from evenstep.operators.curves import window_rows
-from evenstep.operators.relational import aggregate, repeat_rows
+from evenstep.operators.repeat import repeat_rows
 from evenstep.operators.slices import Slicing, following
-from evenstep.quality.windows import off_grid
+from evenstep.quality.windows import is_off_grid
 
 
 def diagnose(windows: DataFrame) -> DataFrame:
     """Add the ``reason`` why a row cannot be used, null for a usable one."""
-    return windows.selectExpr(
-        "*",
-        f"""CASE WHEN value IS NULL THEN 'no_value'
-                 WHEN NOT {is_finite('value')} THEN 'not_finite'
-                 WHEN window_size <= 0 THEN 'bad_size'
-                 WHEN {off_grid('unix_micros(window_start)')} THEN 'off_grid' END AS reason""",
+    reason = (
+        F.when(F.isnull("value"), "no_value")
+        .when(~is_finite("value"), "not_finite")
+        .when(col("window_size") <= 0, "bad_size")
+        .when(is_off_grid(F.unix_micros("window_start")), "off_grid")
     )
+    return windows.withColumn("reason", reason)
 
 
 def mend(windows: DataFrame) -> DataFrame:
     """Keep the usable rows, merge repeats to their greatest value and fill holes forward."""
-    usable = window_rows(diagnose(windows).where("reason IS NULL"), "window_size")
-    keys = ["id", "window_size"]
-    merged = aggregate(usable, [*keys, "time_us"], "max(value) AS value", "count(*) AS copies")
-    linked = Slicing.measure(usable).scan(merged, keys=keys, next_us=following("time_us"))
-    covered = "coalesce((next_us - time_us) div 1000 div window_size, 1L)"
-    return repeat_rows(linked, covered, "step_no", spread_by=["id", "slice"]).selectExpr(
+    size, time_us, step_no = col("window_size"), col("time_us"), col("step_no")
+    usable = window_rows(diagnose(windows).where(F.isnull("reason")), "window_size")
+    slicing = Slicing.measure(usable, "window_size")
+    merged = slicing.merge_instants(usable)
+    linked = slicing.scan(usable, {"next_us": following(time_us)}, arranged=merged)
+    covered = F.coalesce(quotient(quotient(col("next_us") - time_us, 1000), size), F.lit(1))
+    repair = F.when(step_no > 0, "filled").when(col("copies") > 1, "merged").otherwise("kept")
+    return repeat_rows(linked, covered, "step_no", spread_by=["id", "slice"]).select(
         "id",
         "value",
-        "timestamp_micros(time_us + step_no * window_size * 1000) AS window_start",
-        "window_size",
-        "CASE WHEN step_no > 0 THEN 'filled' WHEN copies > 1 THEN 'merged' ELSE 'kept' END AS repair",
+        F.timestamp_micros(time_us + step_no * size * 1000).alias("window_start"),
+        size,
+        repair.alias("repair"),
     )

@@ -3,38 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.operators.relational import aggregate
-
-_RULES = {
-    "state_missing": "next_start IS NULL",
-    "carry_lost": "last_start_ms IS NOT NULL AND NOT has_carry",
-    "carry_ahead": "carry_ms >= next_start",
-    "buffer_behind": "oldest_buffered_ms < next_start",
-    "would_repeat": "last_start_ms >= next_start",
-    "would_skip": "last_end_ms < next_start",
-}
+from evenstep.functions.rows import stack_rows
 
 
 def broken_rules(state: DataFrame, windows: DataFrame) -> DataFrame:
     """``(id, rule_name)`` for each way in which resuming would lose, repeat or spoil a window."""
-    written = aggregate(
-        windows,
-        ["id"],
-        "max(unix_millis(window_start)) AS last_start_ms",
-        "max(unix_millis(window_start) + CAST(window_size AS DECIMAL(20))) AS last_end_ms",
+    start_ms, boundary = F.unix_millis("window_start"), col("next_start")
+    written = windows.groupBy("id").agg(
+        F.max(start_ms).alias("last_start_ms"),
+        F.max(start_ms + col("window_size").cast("decimal(20)")).alias("last_end_ms"),
     )
-    saved = state.selectExpr(
+    saved = state.select(
         "id",
-        "next_start",
-        "last_before.event_time IS NOT NULL AND last_before.value IS NOT NULL AS has_carry",
-        "unix_millis(last_before.event_time) AS carry_ms",
-        "unix_millis(array_min(data_buffer.event_time)) AS oldest_buffered_ms",
+        boundary,
+        F.unix_millis("last_before.event_time").alias("carry_ms"),
+        col("last_before.value").alias("carry_value"),
+        F.unix_millis(F.array_min("data_buffer.event_time")).alias("oldest_buffered_ms"),
     )
-    verdicts = ", ".join(f"'{name}', {condition}" for name, condition in _RULES.items())
+    has_emitted = boundary.isNotNull() & F.isnotnull("last_start_ms")
+    rules = {
+        "state_missing": boundary.isNull(),
+        "carry_lost": has_emitted & (F.isnull("carry_ms") | F.isnull("carry_value")),
+        "carry_ahead": col("carry_ms") >= boundary,
+        "buffer_behind": col("oldest_buffered_ms") < boundary,
+        "would_repeat": col("last_start_ms") >= boundary,
+        "would_skip": col("last_end_ms") < boundary,
+    }
     return (
         saved.join(written, "id", "full")
-        .selectExpr("id", f"stack({len(_RULES)}, {verdicts}) AS (rule_name, broken)")
+        .select("id", stack_rows(["rule_name", "broken"], rules.items()))
         .where("broken")
         .drop("broken")
     )

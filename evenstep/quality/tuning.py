@@ -6,48 +6,52 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.functions.epoch import floor_to, window_of
-from evenstep.functions.values import mean_with_carry
+from evenstep.functions.epoch import floor_to, quotient, window_of
+from evenstep.functions.values import mean_with_carry, sum_or_zero
+from evenstep.operators.buckets import to_buckets
 from evenstep.operators.grid import Grid
+from evenstep.operators.joins import join_salted
 from evenstep.operators.lateness import judge_arrivals
-from evenstep.operators.relational import aggregate
-from evenstep.operators.resample import to_buckets, to_runs
+from evenstep.operators.resample import to_runs
 from evenstep.settings import WINDOW_MS
 
 
-def weigh_delays(recorded: DataFrame, delays_s: Sequence[int], size_ms: int = WINDOW_MS) -> DataFrame:
+def weigh_delays(
+    recorded: DataFrame, delays_s: Sequence[int], size_ms: int = WINDOW_MS
+) -> DataFrame:
     """For each watermark delay: the points it would find late, and their series and windows."""
-    slots = range(len(delays_s))
+    late, behind_us = col("late"), col("watermark_us") - col("time_us")
     # Points that no delay finds late only count toward the total, so they share one group.
-    behind = judge_arrivals(recorded, delay_ms=0).selectExpr(
-        "IF(late, id, NULL) AS id",
-        f"IF(late, {window_of('time_us', size_ms)}, NULL) AS window_ms",
-        "watermark_us - time_us AS behind_us",
-    )
-    per_window = aggregate(
-        behind,
-        ["id", "window_ms"],
-        "count(*) AS total",
-        *(f"count_if(behind_us >= {delays_s[n] * 1_000_000}L) AS points_{n}" for n in slots),
-    )
-    per_series = aggregate(
-        per_window,
-        ["id"],
-        "sum(total) AS total",
-        *(f"sum(points_{n}) AS points_{n}" for n in slots),
-        *(f"count_if(points_{n} > 0) AS windows_{n}" for n in slots),
+    per_window = (
+        judge_arrivals(recorded, delay_ms=0)
+        .groupBy(F.when(late, col("id")).alias("id"), F.when(late, window_of("time_us", size_ms)))
+        .agg(
+            F.count("*").alias("total"),
+            *(F.count_if(behind_us >= s * 1_000_000).alias(f"points_{s}") for s in delays_s),
+        )
     )
-    verdicts = ", ".join(
-        f"""struct({delays_s[n]} AS delay_seconds,
-                   coalesce(sum(points_{n}), 0L) AS late_points,
-                   count_if(points_{n} > 0) AS affected_series,
-                   coalesce(sum(windows_{n}), 0L) AS affected_windows,
-                   sum(points_{n}) / sum(total) AS late_share)"""
-        for n in slots
+    per_series = per_window.groupBy("id").agg(
+        F.sum("total").alias("total"),
+        *(F.sum(f"points_{s}").alias(f"points_{s}") for s in delays_s),
+        *(F.count_if(col(f"points_{s}") > 0).alias(f"windows_{s}") for s in delays_s),
     )
-    return per_series.selectExpr(f"array({verdicts}) AS verdicts").selectExpr("inline(verdicts)")
+
+    def verdict(delay_s: int) -> Column:
+        points = col(f"points_{delay_s}")
+        return F.struct(
+            F.lit(delay_s).alias("delay_seconds"),
+            sum_or_zero(points).alias("late_points"),
+            F.count_if(points > 0).alias("affected_series"),
+            sum_or_zero(f"windows_{delay_s}").alias("affected_windows"),
+            (F.sum(points) / F.sum("total")).alias("late_share"),
+        )
+
+    verdicts = per_series.agg(F.array(*map(verdict, delays_s)).alias("verdicts"))
+    return verdicts.select(F.inline("verdicts"))
 
 
 def weigh_window_sizes(points: DataFrame, sizes_ms: Sequence[int]) -> DataFrame:
@@ -56,33 +60,35 @@ def weigh_window_sizes(points: DataFrame, sizes_ms: Sequence[int]) -> DataFrame:
     No window is generated, and the points are joined once, to buckets that nest in all sizes.
     """
     finest = Grid.covering(points, math.gcd(*sizes_ms))
-    buckets = _values_at_sizes(points, finest, sizes_ms)
-    readings = points.selectExpr("id", f"{window_of('time_us', finest.size_ms)} AS bucket_ms", "value")
-    per_bucket = aggregate(
-        readings.join(buckets.hint("merge"), ["bucket_ms", "id"]),
-        ["bucket_ms", "id"],
-        "max(previous_us) AS previous_us",
-        "count(*) AS point_count",
-        *(f"sum(abs(value - value_{size})) AS error_{size}" for size in sizes_ms),
-        *(f"max(abs(value - value_{size})) AS worst_{size}" for size in sizes_ms),
+    readings = points.select("id", window_of("time_us", finest.size_ms).alias("bucket_ms"), "value")
+    buckets, keys = _values_at_sizes(points, finest, sizes_ms), ["bucket_ms", "id"]
+    errors = {size: F.abs(col("value") - col(f"value_{size}")) for size in sizes_ms}
+    per_bucket = (
+        join_salted(readings, buckets, keys)
+        .groupBy(keys)
+        .agg(
+            F.max("carry_us").alias("carry_us"),
+            F.count("*").alias("point_count"),
+            *(F.sum(error).alias(f"error_{size}") for size, error in errors.items()),
+            *(F.max(error).alias(f"worst_{size}") for size, error in errors.items()),
+        )
     )
 
-    def verdict(size: int) -> str:
-        start = floor_to("bucket_ms", size)
-        ahead = f"({finest.coarsened(size).end_ms}L - {start}) div {size}"
-        windows = f"sum(IF(previous_us IS NULL, {ahead}, 0))"
-        observed = f"count_if(NOT {window_of('previous_us', size)} <=> {start})"
-        return f"""struct({size}L AS window_size,
-                          {windows} AS window_count,
-                          {windows} - {observed} AS filled_windows,
-                          sum(error_{size}) / sum(point_count) AS mean_error,
-                          max(worst_{size}) AS max_error)"""
+    def verdict(size: int) -> Column:
+        start = floor_to(col("bucket_ms"), size)
+        windows_ahead = quotient(finest.coarsened(size).end_ms - start, size)
+        windows = F.sum(F.when(F.isnull("carry_us"), windows_ahead))
+        observed = F.count_if(~window_of("carry_us", size).eqNullSafe(start))
+        return F.struct(
+            F.lit(size).cast("bigint").alias("window_size"),
+            windows.alias("window_count"),
+            (windows - observed).alias("filled_windows"),
+            (F.sum(f"error_{size}") / F.sum("point_count")).alias("mean_error"),
+            F.max(f"worst_{size}").alias("max_error"),
+        )
 
-    return (
-        per_bucket.selectExpr(f"array({', '.join(map(verdict, sizes_ms))}) AS verdicts")
-        .selectExpr("inline(verdicts)")
-        .where("window_count IS NOT NULL")
-    )
+    verdicts = per_bucket.agg(F.array(*map(verdict, sizes_ms)).alias("verdicts"))
+    return verdicts.select(F.inline("verdicts")).where(F.isnotnull("window_count"))
 
 
 def _values_at_sizes(points: DataFrame, finest: Grid, sizes_ms: Sequence[int]) -> DataFrame:
@@ -95,14 +101,18 @@ def _values_at_sizes(points: DataFrame, finest: Grid, sizes_ms: Sequence[int]) -
         start_ms=finest.start_ms - finest.start_ms % common_ms,
         block_windows=block_ms // finest.size_ms,
     )
-    buckets = to_runs(to_buckets(points, grid.size_ms), grid).where("run_start = bucket_ms")
-
-    def value(size: int) -> str:
-        groups = ", ".join([*grid.group_keys, floor_to("bucket_ms", size)])
-        total, count, carry = (
-            f"{measure} OVER (PARTITION BY {groups})"
-            for measure in ("sum(total)", "sum(point_count)", "min_by(carry.value, bucket_ms)")
-        )
-        return f"{mean_with_carry(total, count, carry)} AS value_{size}"
-
-    return buckets.selectExpr("id", "bucket_ms", "carry.time_us AS previous_us", *map(value, sizes_ms))
+    buckets = (
+        to_runs(to_buckets(points, grid.size_ms), grid)
+        .where(col("run_start") == col("bucket_ms"))
+        .withColumns({f"start_{size}": floor_to(col("bucket_ms"), size) for size in sizes_ms})
+    )
+    # Going from fine to coarse, each partitioning is a prefix of the last, so one sort serves all.
+    for size in sorted(sizes_ms):
+        starts = (f"start_{other}" for other in sorted(sizes_ms, reverse=True) if other % size == 0)
+        in_window = Window.partitionBy(*grid.group_keys, *starts)
+        measures = F.sum("total"), F.sum("point_count"), F.min_by("carry_value", "bucket_ms")
+        value = mean_with_carry(*(measure.over(in_window) for measure in measures))
+        if size == grid.size_ms:
+            value = mean_with_carry(col("total"), col("point_count"), col("carry_value"))
+        buckets = buckets.withColumn(f"value_{size}", value)
+    return buckets.select("id", "bucket_ms", "carry_us", *(f"value_{size}" for size in sizes_ms))

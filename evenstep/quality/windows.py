@@ -2,29 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.functions.values import double_literal, is_finite
-from evenstep.operators.relational import aggregate
+from evenstep.functions.epoch import floor_div, quotient
+from evenstep.functions.rows import stack_rows
+from evenstep.functions.values import is_finite, sum_or_zero
 from evenstep.operators.slices import Slicing, previous
 
-# Totals over the rows that ``count_per_window`` returns.
-FAULT_TOTALS = (
-    "coalesce(sum(row_count), 0L) AS row_count",
-    "coalesce(sum(null_count), 0L) AS null_count",
-    "coalesce(sum(nan_count), 0L) AS nan_count",
-    "count_if(row_count > 1) AS duplicate_windows",
-)
-NO_FAULTS = "null_count + nan_count + duplicate_windows = 0"
-
-_VALUE_COUNTS = (
-    "count(*) AS row_count",
-    "count_if(value IS NULL) AS null_count",
-    "count_if(isnan(value)) AS nan_count",
-)
-
 
 class QualityError(ValueError):
     """A table failed a check that guards its use."""
@@ -32,96 +21,152 @@ class QualityError(ValueError):
 
 def count_per_window(windows: DataFrame, per: Sequence[str] = ("id",)) -> DataFrame:
     """How many rows, nulls and NaN each window has; the ``per`` columns tell series apart."""
-    return aggregate(windows, [*per, "window_start"], *_VALUE_COUNTS)
+    return windows.groupBy(*per, "window_start").agg(*_value_counts())
+
+
+def fault_totals() -> list[Column]:
+    """Aggregates over the rows of ``count_per_window``: the faults, and whether all ``passed``."""
+    nulls, nans = sum_or_zero("null_count"), sum_or_zero("nan_count")
+    duplicates = F.count_if(col("row_count") > 1)
+    return [
+        sum_or_zero("row_count").alias("row_count"),
+        nulls.alias("null_count"),
+        nans.alias("nan_count"),
+        duplicates.alias("duplicate_windows"),
+        (nulls + nans + duplicates == 0).alias("passed"),
+    ]
+
+
+def _value_counts() -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("value")).alias("null_count"),
+        F.count_if(F.isnan("value")).alias("nan_count"),
+    ]
 
 
 def sanity_report(windows: DataFrame, per: Sequence[str] = ("id",)) -> DataFrame:
     """Three checks in one pass: no NaN, no null, and no window twice in a series."""
+    checks = [
+        ("nan", col("nan_count")),
+        ("null", col("null_count")),
+        ("duplicate", col("duplicate_windows")),
+    ]
     return (
-        aggregate(count_per_window(windows, per), [], *FAULT_TOTALS)
-        .selectExpr(
-            """stack(3, 'nan', nan_count, 'null', null_count, 'duplicate', duplicate_windows)
-               AS (check_name, violations)""",
-            "row_count AS checked_rows",
-        )
-        .selectExpr("*", "violations = 0 AS passed")
+        count_per_window(windows, per)
+        .agg(*fault_totals())
+        .select(stack_rows(["check_name", "violations"], checks), "row_count")
+        .withColumnRenamed("row_count", "checked_rows")
+        .withColumn("passed", col("violations") == 0)
     )
 
 
 def require_sane(windows: DataFrame, per: Sequence[str] = ("id",)) -> None:
     """Raise ``QualityError`` unless the table passes every check of ``sanity_report``."""
-    failed = sanity_report(windows, per).where("NOT passed").collect()
+    if _is_plainly_sane(windows, per):
+        return
+    failed = sanity_report(windows, per).where(~col("passed")).collect()
     if failed:
         counts = ", ".join(f"{check.violations} {check.check_name}" for check in failed)
         raise QualityError(f"the window table failed its checks: {counts}")
 
 
+def _is_plainly_sane(windows: DataFrame, per: Sequence[str]) -> bool:
+    """A proof of sanity that shuffles one row per 64 windows; False means only "look closer".
+
+    Each row with a proper value sets its window's bit. A series with a single window size is sane
+    if it has as many bits as rows.
+    """
+    size = F.greatest("window_size", F.lit(1))
+    slot = floor_div(F.unix_millis("window_start"), size)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(slot, 64).cast("int"))
+    bits = F.bit_count(F.bit_or(F.when(F.isnotnull("value") & ~F.isnan("value"), bit)))
+    words = windows.groupBy(*per, size.alias("size"), F.shiftright(slot, 6)).agg(
+        bits.eqNullSafe(F.count("*")).alias("sound")
+    )
+    sound = F.bool_and("sound") & (F.min("size") == F.max("size"))
+    return words.groupBy(*per).agg(sound.alias("sound")).where(~col("sound")).isEmpty()
+
+
 def bad_values(windows: DataFrame) -> DataFrame:
     """Per series, how many values are null, NaN or infinite, and when they first and last occur."""
-    bad = f"value IS NULL OR NOT {is_finite('value')}"
-    return aggregate(
-        windows,
-        ["id"],
-        *_VALUE_COUNTS,
-        "count_if(abs(value) = double('inf')) AS infinite_count",
-        f"min(window_start) FILTER (WHERE {bad}) AS first_bad",
-        f"max(window_start) FILTER (WHERE {bad}) AS last_bad",
+    bad_start = F.when(is_finite("value"), None).otherwise(col("window_start"))
+    return windows.groupBy("id").agg(
+        *_value_counts(),
+        F.count_if(F.abs("value") == math.inf).alias("infinite_count"),
+        F.min(bad_start).alias("first_bad"),
+        F.max(bad_start).alias("last_bad"),
     )
 
 
 def repeated_windows(windows: DataFrame) -> DataFrame:
     """The windows written more than once; ``distinct_values`` above 1 means the copies disagree."""
-    versions = aggregate(windows, ["id", "window_start", "value"], "count(*) AS copies")
-    return aggregate(
-        versions, ["id", "window_start"], "sum(copies) AS row_count", "count(*) AS distinct_values"
-    ).where("row_count > 1")
+    return (
+        windows.groupBy("id", "window_start", "value")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("id", "window_start")
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_values"))
+        .where(col("row_count") > 1)
+    )
 
 
 def spacing_faults(windows: DataFrame) -> DataFrame:
     """The windows that are off the grid, follow a hole, or overlap the one before."""
-    starts = windows.where("window_size > 0").selectExpr(
-        "id", "window_size", "unix_micros(window_start) AS time_us"
+    size, time_us = col("window_size"), col("time_us")
+    starts = windows.where(size > 0).select(
+        "id", size, F.unix_micros("window_start").alias("time_us")
     )
-    spaced = Slicing.measure(starts).scan(
-        starts.distinct(), keys=["id", "window_size"], previous_us=previous("time_us")
+    slicing = Slicing.measure(starts, "window_size")
+    linked = slicing.scan(
+        starts, {"previous_us": previous(time_us)}, arranged=slicing.merge_instants(starts, {})
     )
-    return spaced.selectExpr(
+    gap_us = time_us - col("previous_us")
+    spacing = (
+        F.when(gap_us.isNull(), "first")
+        .when(quotient(gap_us, 1000) < size, "overlap")
+        .when(gap_us > size * 1000, "hole")
+        .otherwise("even")
+    )
+    return linked.select(
         "id",
-        "window_size",
-        "timestamp_micros(time_us) AS window_start",
-        "timestamp_micros(previous_us) AS previous_start",
-        """CASE WHEN previous_us IS NULL THEN 'first'
-                WHEN (time_us - previous_us) div 1000 < window_size THEN 'overlap'
-                WHEN time_us - previous_us > window_size * 1000 THEN 'hole'
-                ELSE 'even' END AS spacing""",
-        f"{off_grid('time_us')} AS off_grid",
-    ).where("off_grid OR spacing IN ('hole', 'overlap')")
+        size,
+        F.timestamp_micros(time_us).alias("window_start"),
+        F.timestamp_micros("previous_us").alias("previous_start"),
+        spacing.alias("spacing"),
+        is_off_grid(time_us).alias("off_grid"),
+    ).where(col("off_grid") | col("spacing").isin("hole", "overlap"))
 
 
 def require_even(windows: DataFrame) -> None:
-    """Raise ``QualityError`` unless every series is equally sampled on its grid."""
-    faults = spacing_faults(windows).count()
-    if faults:
-        raise QualityError(f"{faults} windows are unevenly spaced or off the grid")
+    """Raise ``QualityError`` unless each series and size is sane, on its grid and without holes."""
+    series, start_ms = ["id", "window_size"], F.unix_millis("window_start")
+    require_sane(windows, per=series)
+    # Distinct windows on a grid have no hole exactly if they are as many as their span holds.
+    gapless = quotient(F.max(start_ms) - F.min(start_ms), col("window_size")) + 1 == F.count("*")
+    even = gapless & ~F.bool_or(is_off_grid(F.unix_micros("window_start")))
+    verdicts = windows.where(col("window_size") > 0).groupBy(series).agg(even.alias("even"))
+    uneven = verdicts.where(~col("even")).count()
+    if uneven:
+        raise QualityError(f"{uneven} series have holes or windows off the grid")
 
 
-def off_grid(start_us: str) -> str:
-    """SQL that is true where a start is no whole multiple of the row's ``window_size``."""
-    return f"({start_us} % 1000 != 0 OR ({start_us} div 1000) % window_size != 0)"
+def is_off_grid(start_us: Column) -> Column:
+    """True where a start is no whole multiple of the row's ``window_size``."""
+    return (start_us % 1000 != 0) | (quotient(start_us, 1000) % col("window_size") != 0)
 
 
 def compare_tables(expected: DataFrame, actual: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """Per series of ``expected``: its windows, and those that ``actual`` lacks or values otherwise."""
-    others = actual.selectExpr("id", "window_start", "value AS actual_value").hint("merge")
-    differences = expected.join(others, ["window_start", "id"], "left").selectExpr(
-        "id", "abs(value - actual_value) AS difference"
-    )
-    changed = f"difference > {double_literal(tolerance)}"
-    return aggregate(
-        differences,
-        ["id"],
-        "count(*) AS expected_windows",
-        "count_if(difference IS NULL) AS missing_windows",
-        f"count_if({changed}) AS changed_windows",
-        f"max(difference) FILTER (WHERE {changed}) AS max_difference",
+    """Per series of ``expected``: its windows, and those that ``actual`` lacks or has otherwise."""
+    others = actual.select("id", "window_start", col("value").alias("actual_value"))
+    difference = F.abs(col("value") - col("actual_value"))
+    change = F.when(difference > tolerance, difference)
+    return (
+        expected.join(others.hint("merge"), ["window_start", "id"], "left")
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("expected_windows"),
+            F.count_if(difference.isNull()).alias("missing_windows"),
+            F.count(change).alias("changed_windows"),
+            F.max(change).alias("max_difference"),
+        )
     )

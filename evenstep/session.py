@@ -15,6 +15,7 @@ def build_session(app_name: str = "evenstep") -> SparkSession:
     spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -31,7 +32,8 @@ def parallelism(spark: SparkSession) -> int:
     cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
         return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(cores, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 SECOND_MS = 1_000
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
 
 # Timing of the writer and the processor.
 WINDOW_MS = SECOND_MS
@@ -43,8 +44,8 @@ BLOCK_WINDOWS = Limit("spark.evenstep.blockWindows", 4_096)
 # Series with fewer rows than this are not worth cutting into slices.
 SLICE_ROWS = Limit("spark.evenstep.sliceRows", 25_000)
 
-# Most rows of a lookup table that is broadcast; a larger one is joined by shuffle.
-BROADCAST_ROWS = Limit("spark.evenstep.broadcastRows", 100_000)
+# Most bytes, uncompressed, of a table that is broadcast; a larger one is joined by shuffle.
+BROADCAST_BYTES = Limit("spark.evenstep.broadcastBytes", 32 * 2**20)
 
 # Number of series that share one state entry of a stream.
-SHARD_SERIES = Limit("spark.evenstep.shardSeries", 500)
+SHARD_SERIES = Limit("spark.evenstep.shardSeries", 250)

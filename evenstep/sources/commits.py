@@ -7,7 +7,7 @@ this needs a file system whose renames are atomic.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,7 +61,7 @@ class AppendTable(_NumberedFolders):
         """Add the rows and return True, unless an append of this number is already there."""
         return self._commit(rows, number)
 
-    def read(self, appends: range | None = None) -> DataFrame:
+    def read(self, appends: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given appends, by default of all."""
         return self._scan(self.numbers() if appends is None else list(appends))
 

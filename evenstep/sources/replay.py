@@ -5,8 +5,10 @@ from __future__ import annotations
 import time
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from evenstep.functions.epoch import quotient
 from evenstep.session import parallelism
 from evenstep.sources.files import FileSystem, work_folder
 
@@ -15,7 +17,7 @@ _FILES_PER_TASK = 8
 
 
 class Replay:
-    """A file stream of ``rows``, cut into deliveries by the integer SQL expression ``delivery``.
+    """A file stream of ``rows``, cut into deliveries by an integer column, ``batch_no`` by default.
 
     Spark's file source takes a fixed number of files per micro-batch, oldest first. So deliveries
     are stamped with rising times and padded with empty files to one size. Each still has as many
@@ -24,14 +26,14 @@ class Replay:
     Use it in a ``with`` block, at whose end the copy of the rows is removed.
     """
 
-    def __init__(self, rows: DataFrame, delivery: str = "batch_no") -> None:
+    def __init__(self, rows: DataFrame, delivery: Column | None = None) -> None:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._folder = work_folder(self._spark, "replay")
         self._files = FileSystem(self._spark, self._folder)
         self._files.make_folder(self._folder)
         self._files.make_folder(f"{self._folder}/inbox")
-        self._waiting = self._record(rows, delivery)
+        self._waiting = self._record(rows, F.col("batch_no") if delivery is None else delivery)
         self._files_per_delivery = max(map(len, self._waiting.values()), default=1)
         self._stamp_ms = int(time.time() * 1000)
         self.delivery_count = len(self._waiting)
@@ -69,12 +71,12 @@ class Replay:
         """Release the first half of all deliveries, the middle one included."""
         return self.release((self.delivery_count + 1) // 2)
 
-    def _record(self, rows: DataFrame, delivery: str) -> dict[str, list[str]]:
+    def _record(self, rows: DataFrame, delivery: Column) -> dict[str, list[str]]:
         """Write one folder per delivery, and return the files of each, lowest delivery first."""
         waiting = f"{self._folder}/waiting"
         even_share = rows.count() // (_FILES_PER_TASK * parallelism(self._spark))
         (
-            rows.selectExpr("*", f"bigint({delivery}) AS delivery")
+            rows.withColumn("delivery", delivery.cast("bigint"))
             .write.option("maxRecordsPerFile", max(_LEAST_ROWS_PER_FILE, even_share))
             .parquet(waiting, partitionBy="delivery")
         )
@@ -82,8 +84,8 @@ class Replay:
         return {folder: self._files.names(f"{waiting}/{folder}") for folder in folders}
 
 
-def by_time(rows: DataFrame, timestamp: str, deliveries: int) -> str:
-    """SQL that cuts a table into ``deliveries`` equal spans of a timestamp column."""
-    millis = f"unix_millis({timestamp})"
-    first_ms, last_ms = (bound or 0 for bound in rows.selectExpr(f"min({millis})", f"max({millis})").first())
-    return f"({millis} - {first_ms}L) div {(last_ms - first_ms) // deliveries + 1}L"
+def by_time(rows: DataFrame, timestamp: str, deliveries: int) -> Column:
+    """Delivery numbers that cut a table into ``deliveries`` equal spans of a timestamp column."""
+    millis = F.unix_millis(timestamp)
+    first_ms, last_ms = (bound or 0 for bound in rows.agg(F.min(millis), F.max(millis)).first())
+    return quotient(millis - first_ms, (last_ms - first_ms) // deliveries + 1)

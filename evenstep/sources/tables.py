@@ -37,7 +37,7 @@ def _load(
 def clock_ticks(spark: SparkSession, per_second: int = TICKS_PER_SECOND) -> DataFrame:
     """An endless tick feed paced by the wall clock."""
     rate = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
-    return rate.selectExpr("value AS counter", "timestamp AS tick_time")
+    return rate.select(rate["value"].alias("counter"), rate["timestamp"].alias("tick_time"))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

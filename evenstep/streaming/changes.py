@@ -3,57 +3,60 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from evenstep import schemas
+from evenstep.functions.epoch import to_millis
 from evenstep.operators.changes import value_changes
-from evenstep.operators.points import POINT, time_extent, to_points
-from evenstep.operators.relational import aggregate
-from evenstep.operators.slices import Slicing
+from evenstep.operators.points import to_points
 from evenstep.settings import WATERMARK_DELAY_MS
 from evenstep.sources.commits import AppendTable, VersionedTable
 
 CHANGES = f"{schemas.BREAKPOINTS}, previous_data float"
 
-_NO_WATERMARK_US = -(2**63) + 1
+_HELD = "id string, time_us bigint, value float, watermark_us bigint"
+_NO_WATERMARK_US = -(2**62)
 
 
 class ChangeFilter:
     """A micro-batch handler that appends to ``changes`` the readings that alter a series' value.
 
-    A reading can be judged only once the watermark has passed it, so every newer instant must be
-    held. For a hot series that is too much for one state key; the held instants are a table, and
-    are judged by the sliced batch operator. The newest point is always among them, so the table
-    also yields the watermark.
+    A reading can be judged only once the watermark has passed it, so every newer point must be
+    held. For a hot series that is too much for one state key. So the held points are a table,
+    along with each series' last change and the watermark, and the sliced batch operator judges
+    them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, delay_ms: int = WATERMARK_DELAY_MS) -> None:
-        self.changes = AppendTable(spark, f"{folder}/changes", CHANGES)
-        self._held = VersionedTable(spark, f"{folder}/held", "id string, time_us bigint, value double")
+    def __init__(self, spark: SparkSession, path: str, delay_ms: int = WATERMARK_DELAY_MS) -> None:
+        self.changes = AppendTable(spark, f"{path}/changes", CHANGES)
+        self._held = VersionedTable(spark, f"{path}/held", _HELD)
         self._delay_ms = delay_ms
-        self._watermark_for: dict[int, int] = {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        held = self._held.read(before=batch_id)
-        judged_us = self._watermark_for.pop(batch_id, None) or self._watermark_us(held)
-        points = to_points(batch).where(f"time_us > {judged_us}L").unionByName(held)
-        # Of the instants judged earlier, only the last of each series is still needed.
-        instants = aggregate(
-            points, [f"greatest(time_us, {judged_us}L)", "id"], f"max({POINT}) AS point"
+        known = self._held.read(before=batch_id).unionByName(
+            to_points(batch), allowMissingColumns=True
         )
-        held = self._held.publish(instants.selectExpr("id", "point.*"), batch_id)
-        watermark_us = self._watermark_for[batch_id + 1] = self._watermark_us(held)
-        if watermark_us == judged_us:
-            return
-        ripe = held.where(f"time_us <= {watermark_us}L")
-        changes = value_changes(ripe, Slicing.measure(ripe)).where(f"time_us > {judged_us}L")
-        rows = changes.selectExpr(
-            "id",
-            "float(value) AS data",
-            "timestamp_micros(time_us) AS event_time",
-            "float(previous_value) AS previous_data",
+        judged_us, watermark_us = self._watermarks(known)
+        is_new, is_ripe = col("time_us") > judged_us, col("time_us") <= watermark_us
+        points = known.where(is_new | F.isnotnull("watermark_us")).drop("watermark_us")
+
+        changes = value_changes(points.where(is_ripe)).where(is_new)
+        rows = changes.select("id", "value", F.timestamp_micros("time_us"), "previous_value")
+        self.changes.append(rows.toDF("id", "data", "event_time", "previous_data"), batch_id)
+
+        last_changes = (
+            to_points(self.changes.read([batch_id]))
+            .union(points.where(~is_new))
+            .groupBy("id")
+            .agg(F.max("time_us"), F.max_by("value", "time_us"))
         )
-        self.changes.append(rows, batch_id)
-
-    def _watermark_us(self, held: DataFrame) -> int:
-        extent = time_extent(held)
-        return _NO_WATERMARK_US if extent is None else (extent[1] // 1000 - self._delay_ms) * 1000
+        held = points.where(~is_ripe).union(last_changes)
+        marked = held.withColumn("watermark_us", F.lit(watermark_us).cast("bigint"))
+        self._held.publish(marked, batch_id)
+
+    def _watermarks(self, known: DataFrame) -> tuple[int, int]:
+        """The watermark that earlier batches left, and the one after this batch."""
+        before = F.coalesce(F.max("watermark_us"), F.lit(_NO_WATERMARK_US))
+        reached = (to_millis(F.max("time_us")) - self._delay_ms) * 1000
+        return tuple(known.agg(before, F.greatest(before, reached)).first())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,7 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from evenstep.session import configured, parallelism
 from evenstep.settings import TRIGGER_INTERVAL
 from evenstep.sources.files import FileSystem, work_folder
-from evenstep.sources.tables import read_table
+from evenstep.sources.tables import read_table, stream_table
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.1
 
@@ -59,23 +62,34 @@ class Destination:
         """A new table and checkpoint in the shared folder."""
         return cls.beside(f"{work_folder(spark, purpose)}/table", live)
 
-    def append(self, stream: DataFrame) -> StreamingQuery:
-        """Start appending a stream's rows to the table, each exactly once."""
+    def append(self, stream: DataFrame, most_tasks: int | None = None) -> StreamingQuery:
+        """Start appending a stream's rows to the table, each exactly once.
+
+        :param most_tasks: bounds the state partitions of a new stream; each costs in every batch.
+        """
         writer = stream.writeStream.format(self.table_format).option("path", self.table)
-        return self._start(stream.sparkSession, writer)
+        return self._start(stream.sparkSession, writer, most_tasks)
 
     def each_batch(
-        self, stream: DataFrame, handler: Callable[[DataFrame, int], None]
+        self, stream: DataFrame, handler: BatchHandler, most_tasks: int | None = None
     ) -> StreamingQuery:
         """Start handing micro-batches to ``handler``, which must bear seeing the last one again."""
-        return self._start(stream.sparkSession, stream.writeStream.foreachBatch(handler))
+        writer = stream.writeStream.foreachBatch(handler)
+        return self._start(stream.sparkSession, writer, most_tasks)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows committed to the table so far."""
         return read_table(spark, self.table, schema, self.table_format)
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        options = {**_STATE_OPTIONS, "spark.sql.shuffle.partitions": parallelism(spark)}
+    def follow(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The table as a stream of its committed appends."""
+        return stream_table(spark, self.table, schema, self.table_format)
+
+    def _start(
+        self, spark: SparkSession, writer: DataStreamWriter, most_tasks: int | None
+    ) -> StreamingQuery:
+        tasks = min(parallelism(spark), most_tasks or math.inf)
+        options = {**_STATE_OPTIONS, "spark.sql.shuffle.partitions": tasks}
         if FileSystem(spark, self.checkpoint).is_local:
             options |= _LOCAL_DISK_OPTIONS
         trigger = {"processingTime": TRIGGER_INTERVAL} if self.live else {"availableNow": True}

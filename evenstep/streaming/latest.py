@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from evenstep.operators.buckets import to_buckets
 from evenstep.operators.points import to_points
-from evenstep.operators.relational import aggregate
+from evenstep.settings import MINUTE_MS
 from evenstep.sources.commits import VersionedTable
 
 LATEST_VALUES = "id string, latest_time timestamp, latest_value double, point_count bigint"
 
+# A batch is first shrunk to buckets of this length, by a hash aggregate.
+_BUCKET_MS = 8 * MINUTE_MS
+
 
 class LatestValues:
     """A micro-batch handler that upserts into ``table``; an older point never replaces a newer.
@@ -21,13 +26,14 @@ class LatestValues:
         self.table = VersionedTable(spark, path, LATEST_VALUES)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = to_points(batch, "event_time").selectExpr(
-            "id", "event_time AS latest_time", "value AS latest_value", "1L AS point_count"
+        arrived = to_buckets(to_points(batch), _BUCKET_MS).select(
+            "id", F.timestamp_micros("latest_us"), "latest_value", "point_count"
         )
-        merged = aggregate(
-            arrived.unionByName(self.table.read(before=batch_id)),
-            ["id"],
-            "max(struct(latest_time, latest_value)) AS latest",
-            "sum(point_count) AS point_count",
+        latest = F.max(F.struct("latest_time", "latest_value"))
+        merged = (
+            self.table.read(before=batch_id)
+            .union(arrived)
+            .groupBy("id")
+            .agg(latest.alias("latest"), F.sum("point_count").alias("point_count"))
         )
-        self.table.publish(merged.selectExpr("id", "latest.*", "point_count"), batch_id)
+        self.table.publish(merged.select("id", "latest.*", "point_count"), batch_id)

@@ -6,7 +6,8 @@ import json
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenstep.session import parallelism, ship_with_tasks
 from evenstep.settings import SHARD_SERIES
@@ -14,24 +15,24 @@ from evenstep.sources.files import FileSystem
 
 ship_with_tasks(__name__)
 
-_LEAST_SHARDS_PER_TASK = 4
+_SHARDS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class Outlook:
     """What a new stream is expected to carry. Rough figures will do.
 
-    :param series: how many series there will be.
+    :param series: how many series there will be; without it, all cores get a share of the state.
     :param earliest_ms: a bound on the event times; only needed if they reach back to 1970.
     """
 
-    series: int = 0
+    series: int | None = None
     earliest_ms: int | None = None
 
     @classmethod
     def of(cls, breakpoints: DataFrame) -> Outlook:
         """The outlook for a stream like this table."""
-        figures = breakpoints.selectExpr("approx_count_distinct(id)", "unix_millis(min(event_time))")
+        figures = breakpoints.agg(F.approx_count_distinct("id"), F.unix_millis(F.min("event_time")))
         return cls(*figures.first())
 
 
@@ -47,8 +48,13 @@ class Layout:
     clock_shift_ms: int = 0
 
     @property
-    def shard_column(self) -> str:
-        return f"pmod(xxhash64(id), {self.shards}) AS shard"
+    def tasks(self) -> int:
+        """The most state partitions that the shards can fill evenly."""
+        return -(-self.shards // _SHARDS_PER_TASK)
+
+    def shard(self) -> Column:
+        """The shard of a row's series."""
+        return F.pmod(F.xxhash64("id"), self.shards).alias("shard")
 
 
 def pin_layout(
@@ -61,8 +67,10 @@ def pin_layout(
     """
     files, note = FileSystem(spark, checkpoint), f"{checkpoint}/evenstep-layout.json"
     if not files.exists(note):
-        needed = -(-outlook.series // SHARD_SERIES.get(spark))
-        shards = max(needed, _LEAST_SHARDS_PER_TASK * parallelism(spark))
+        if outlook.series is None:
+            shards = _SHARDS_PER_TASK * parallelism(spark)
+        else:
+            shards = outlook.series // SHARD_SERIES.get(spark) + 1
         shift_ms = 0 if outlook.earliest_ms is None else max(0, delay_ms + 1 - outlook.earliest_ms)
         draft = f"{note}.{uuid.uuid4().hex}"
         files.write_text(draft, json.dumps(asdict(Layout(shards, cell_ms, shift_ms))))

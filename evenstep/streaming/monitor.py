@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-from evenstep.functions.epoch import window_of
-from evenstep.operators.relational import aggregate
-from evenstep.quality.windows import FAULT_TOTALS, NO_FAULTS, count_per_window
+from evenstep.functions.epoch import floor_to
+from evenstep.quality.windows import count_per_window, fault_totals
 from evenstep.settings import MINUTE_MS
 from evenstep.sources.commits import AppendTable, VersionedTable
 
 _COUNTS = "minute_ms bigint, row_count bigint, null_count bigint, nan_count bigint"
+_LEDGER = f"id string, window_start timestamp, {_COUNTS}, batch_id bigint"
+_REPORT = f"{_COUNTS}, duplicate_windows bigint, passed boolean, first_batch bigint"
 
 
 class QualityMonitor:
@@ -20,44 +23,32 @@ class QualityMonitor:
     the minutes that it spans are judged anew, from the part of the ledger that concerns them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._ledger = AppendTable(
-            spark, f"{folder}/ledger", f"id string, window_start timestamp, {_COUNTS}, batch_id bigint"
-        )
-        self._report = VersionedTable(
-            spark,
-            f"{folder}/report",
-            f"{_COUNTS}, duplicate_windows bigint, passed boolean, first_batch bigint",
-        )
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._ledger = AppendTable(spark, f"{path}/ledger", _LEDGER)
+        self._report = VersionedTable(spark, f"{path}/report", _REPORT)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        minute_ms = window_of("unix_micros(window_start)", MINUTE_MS)
-        counts = count_per_window(batch).selectExpr(
-            "*", f"{minute_ms} AS minute_ms", f"{batch_id}L AS batch_id"
-        )
-        self._ledger.append(counts, batch_id)
-        first_ms, last_ms = batch.selectExpr(f"min({minute_ms})", f"max({minute_ms})").first()
+        minute_ms = floor_to(F.unix_millis("window_start"), MINUTE_MS)
+        entry = {"minute_ms": minute_ms, "batch_id": F.lit(batch_id).cast("bigint")}
+        self._ledger.append(count_per_window(batch).withColumns(entry), batch_id)
+        first_ms, last_ms = batch.agg(F.min(minute_ms), F.max(minute_ms)).first()
         if first_ms is None:
             return
-        spanned = f"minute_ms BETWEEN {first_ms}L AND {last_ms}L"
+        spanned = col("minute_ms").between(first_ms, last_ms)
         report = self._report.read(before=batch_id)
-        (since,) = report.where(spanned).selectExpr(f"coalesce(min(first_batch), {batch_id})").first()
+        (since,) = report.where(spanned).agg(F.least(F.min("first_batch"), F.lit(batch_id))).first()
         verdicts = _judge(self._ledger.read(range(since, batch_id + 1)).where(spanned))
-        self._report.publish(report.where(f"NOT {spanned}").unionByName(verdicts), batch_id)
+        self._report.publish(report.where(~spanned).unionByName(verdicts), batch_id)
 
     def report(self) -> DataFrame:
         """The current verdicts."""
-        return self._report.read().selectExpr(
-            "timestamp_millis(minute_ms) AS minute_start", "* EXCEPT (minute_ms, first_batch)"
-        )
+        minute_start = F.timestamp_millis("minute_ms").alias("minute_start")
+        return self._report.read().select(minute_start, "*").drop("minute_ms", "first_batch")
 
 
 def _judge(ledger: DataFrame) -> DataFrame:
-    windows = aggregate(
-        ledger,
-        ["minute_ms", "id", "window_start"],
-        *(f"sum({name}) AS {name}" for name in ("row_count", "null_count", "nan_count")),
-        "min(batch_id) AS first_batch",
+    windows = ledger.groupBy("minute_ms", "id", "window_start").agg(
+        *(F.sum(name).alias(name) for name in ("row_count", "null_count", "nan_count")),
+        F.min("batch_id").alias("batch_id"),
     )
-    minutes = aggregate(windows, ["minute_ms"], *FAULT_TOTALS, "min(first_batch) AS first_batch")
-    return minutes.selectExpr("*", f"{NO_FAULTS} AS passed")
+    return windows.groupBy("minute_ms").agg(*fault_totals(), F.min("batch_id").alias("first_batch"))

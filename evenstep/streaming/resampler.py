@@ -14,10 +14,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 from pyspark.sql.streaming.stateful_processor import TimerValues
 
+from evenstep.operators.buckets import to_buckets
 from evenstep.operators.incremental import saved_boundaries, saved_points
-from evenstep.operators.resample import to_buckets, window_values
+from evenstep.operators.resample import window_values
 from evenstep.quality.provenance import call_label
 from evenstep.session import ship_with_tasks
 from evenstep.settings import WATERMARK_DELAY_MS, WINDOW_MS
@@ -31,7 +34,7 @@ _SERIES = pa.schema(
 )
 
 _RUNS = (
-    "id string, bucket_ms bigint, point_count bigint, total double, last_value double, "
+    "id string, bucket_ms bigint, point_count bigint, total double, latest_value double, "
     "carry_value double, run_start bigint, run_end bigint, "
     "call_no bigint, by_data boolean, span_start bigint, span_end bigint"
 )
@@ -93,25 +96,17 @@ def resample_stream(
         timeMode="ProcessingTime" if policy.wall_clock_timeout_ms else "EventTime",
         initialState=None if saved_state is None else _seeds(saved_state, layout),
     )
-    label = call_label("call_no", "IF(by_data, 'data', 'timeout')", "span_start", "span_end - 1")
-    runs = runs.selectExpr(
-        "*",
-        "struct(last_value AS value) AS latest",
-        "struct(carry_value AS value) AS carry",
-        f"{label} AS info",
-    )
-    return window_values(runs, policy.size_ms, "info")
+    label = call_label(col("call_no"), col("by_data"), col("span_start"), col("span_end") - 1)
+    return window_values(runs.withColumn("info", label), policy.size_ms, "info")
 
 
 def _seeds(saved_state: DataFrame, layout: Layout) -> GroupedData:
     """The saved readings as cells, and one row without points per series for its boundary."""
-    buckets = to_buckets(saved_points(saved_state), layout.cell_ms, "min(time_us) AS first_us")
-    cells = buckets.selectExpr(
-        "* EXCEPT (bucket_ms, latest)", "latest.time_us AS last_us", "latest.value AS last_value"
-    )
+    first_us = F.min("time_us").alias("first_us")
+    cells = to_buckets(saved_points(saved_state), layout.cell_ms, first_us).drop("bucket_ms")
     boundaries = saved_boundaries(saved_state, layout.cell_ms)
     seeds = cells.unionByName(boundaries, allowMissingColumns=True).fillna(0)
-    return seeds.selectExpr(layout.shard_column, "*").groupBy("shard")
+    return seeds.select(layout.shard(), "*").groupBy("shard")
 
 
 class Resampler(ShardProcessor):
@@ -171,15 +166,15 @@ class Resampler(ShardProcessor):
         size_ms, max_idle_ms = self._policy.size_ms, self._policy.max_idle_ms
         calls = calls.take(owner)
         start_ms, end_ms = calls["span_start"].to_numpy(), calls["span_end"].to_numpy()
-        last_us = buckets["last_us"].to_numpy()
-        bucket_ms = last_us // (size_ms * 1000) * size_ms
+        latest_us = buckets["latest_us"].to_numpy()
+        bucket_ms = latest_us // (size_ms * 1000) * size_ms
         is_first, is_last = np.diff(owner, prepend=-1) != 0, np.diff(owner, append=-1) != 0
 
         # A bucket is in force until the next one, whose carry it is, or until it expires.
         until_ms = np.where(is_last, -_DAWN_MS, np.roll(bucket_ms, -1))
         needed, has_carry = until_ms >= end_ms, ~is_first
         if max_idle_ms is not None:
-            expiry_ms = ((last_us // 1000 + max_idle_ms) // size_ms + 1) * size_ms
+            expiry_ms = ((latest_us // 1000 + max_idle_ms) // size_ms + 1) * size_ms
             until_ms = np.minimum(until_ms, expiry_ms)
             needed &= expiry_ms > end_ms
             has_carry &= bucket_ms < np.roll(expiry_ms, 1)
@@ -187,11 +182,11 @@ class Resampler(ShardProcessor):
         run_start, run_end = np.maximum(bucket_ms, start_ms), np.minimum(until_ms, end_ms)
         runs = pa.table(
             {
-                **{name: buckets[name] for name in ("id", "point_count", "total", "last_value")},
+                **{name: buckets[name] for name in ("id", "point_count", "total", "latest_value")},
                 **{name: calls[name] for name in ("call_no", "by_data", "span_end")},
                 "span_start": run_start[is_first][np.cumsum(is_first) - 1],
                 "bucket_ms": bucket_ms,
-                "carry_value": pa.array(np.roll(buckets["last_value"], 1), mask=~has_carry),
+                "carry_value": pa.array(np.roll(buckets["latest_value"], 1), mask=~has_carry),
                 "run_start": run_start,
                 "run_end": run_end,
             }
@@ -208,4 +203,5 @@ def _enrol(series: pa.Table, arrived: pa.Table) -> pa.Table:
     ids = pc.unique(arrived["id"])
     ids = ids.filter(pc.invert(pc.is_in(ids, series["id"])))
     zeros = np.zeros(len(ids), np.int64)
-    return pa.concat_tables([series, pa.table([ids, zeros + _DAWN_MS, zeros, zeros], schema=_SERIES)])
+    newcomers = pa.table([ids, zeros + _DAWN_MS, zeros, zeros], schema=_SERIES)
+    return pa.concat_tables([series, newcomers])

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from evenstep import schemas
 from evenstep.functions.values import is_finite
-from evenstep.operators.relational import aggregate
 from evenstep.settings import WATERMARK_DELAY_MS
 from evenstep.sources.commits import AppendTable
 
@@ -14,48 +15,48 @@ ROUTE_COUNTS = (
     "batch_no bigint, route string, row_count bigint, first_time timestamp, last_time timestamp"
 )
 
+_ROUTED = f"{schemas.BREAKPOINTS}, batch_no bigint"
+
 
 class Router:
     """A micro-batch handler that fills the tables ``clean``, ``quarantine`` and ``counts``.
 
     The watermark follows from the counts of earlier batches. So rows are judged where they are
     read, without a shuffle, and a repeated batch is judged exactly as it was the first time.
+    Rows that bring no ``batch_no`` get the number of their micro-batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, delay_ms: int = WATERMARK_DELAY_MS) -> None:
-        recorded = schemas.RECORDED_BREAKPOINTS
-        self.clean = AppendTable(spark, f"{folder}/clean", recorded)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{recorded}, route string")
-        self.counts = AppendTable(spark, f"{folder}/counts", ROUTE_COUNTS)
+    def __init__(self, spark: SparkSession, path: str, delay_ms: int = WATERMARK_DELAY_MS) -> None:
+        self.clean = AppendTable(spark, f"{path}/clean", _ROUTED)
+        self.quarantine = AppendTable(spark, f"{path}/quarantine", f"{_ROUTED}, route string")
+        self.counts = AppendTable(spark, f"{path}/counts", ROUTE_COUNTS)
         self._delay_ms = delay_ms
         self._counted_batches = 0
         self._newest_ms: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        routed = batch.selectExpr(
-            "*",
-            f"""CASE WHEN data IS NULL THEN 'no_observation'
-                     WHEN NOT {is_finite('data')} THEN 'not_finite'
-                     WHEN {self._is_late(batch_id)} THEN 'late'
-                     ELSE 'on_time' END AS route""",
+        if "batch_no" not in batch.columns:
+            batch = batch.withColumn("batch_no", F.lit(batch_id).cast("bigint"))
+        route = (
+            F.when(F.isnull("data"), "no_observation")
+            .when(~is_finite("data"), "not_finite")
+            .when(col("event_time") <= self._watermark(batch_id), "late")
+            .otherwise("on_time")
         )
-        counts = aggregate(
-            routed,
-            ["batch_no", "route"],
-            "count(*) AS row_count",
-            "min(event_time) AS first_time",
-            "max(event_time) AS last_time",
+        routed = batch.withColumn("route", route)
+        counts = routed.groupBy("batch_no", "route").agg(
+            F.count("*").alias("row_count"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
         )
-        self.clean.append(routed.where("route = 'on_time'").drop("route"), batch_id)
-        self.quarantine.append(routed.where("route IN ('late', 'not_finite')"), batch_id)
+        self.clean.append(batch.where(route == "on_time"), batch_id)
+        self.quarantine.append(routed.where(col("route").isin("late", "not_finite")), batch_id)
         self.counts.append(counts, batch_id)
 
-    def _is_late(self, batch_id: int) -> str:
-        """SQL for the late rule of a batch, after catching up with the counts before it."""
-        unseen = self.counts.read(range(self._counted_batches, batch_id)).where("route = 'on_time'")
-        (newest_ms,) = unseen.selectExpr("unix_millis(max(last_time))").first()
-        known = [time_ms for time_ms in (self._newest_ms, newest_ms) if time_ms is not None]
-        self._newest_ms, self._counted_batches = max(known, default=None), batch_id
-        if self._newest_ms is None:
-            return "false"
-        return f"event_time <= timestamp_millis({self._newest_ms - self._delay_ms}L)"
+    def _watermark(self, batch_id: int) -> Column:
+        """The watermark before a batch, null if there is none, from the counts not yet seen."""
+        unseen = self.counts.read(range(self._counted_batches, batch_id))
+        newest_ms = F.greatest(F.unix_millis(F.max("last_time")), F.lit(self._newest_ms))
+        (self._newest_ms,) = unseen.where(col("route") == "on_time").agg(newest_ms).first()
+        self._counted_batches = batch_id
+        return F.timestamp_millis(F.lit(self._newest_ms).cast("bigint") - self._delay_ms)

@@ -20,11 +20,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from evenstep.operators.points import to_points
+from evenstep.operators.points import to_points, widen
 from evenstep.session import ship_with_tasks
 from evenstep.streaming.layout import Layout
 
@@ -34,8 +35,8 @@ CELLS = pa.schema(
     {
         "id": pa.string(),
         "first_us": pa.int64(),
-        "last_us": pa.int64(),
-        "last_value": pa.float64(),
+        "latest_us": pa.int64(),
+        "latest_value": pa.float64(),
         "point_count": pa.int64(),
         "total": pa.float64(),
     }
@@ -51,12 +52,12 @@ def cells_by_shard(breakpoints: DataFrame, processor: ShardProcessor, delay_ms:
     row by it: its own filter lags by a batch, and would decide otherwise after a restart.
     """
     layout = processor.layout
-    clock = f"timestamp_micros(unix_micros(event_time) + {layout.clock_shift_ms * 1000}L) AS clock"
+    clock = F.timestamp_micros(F.unix_micros("event_time") + layout.clock_shift_ms * 1000)
     cell_ms = None if processor.drops_late else layout.cell_ms
     return (
-        to_points(breakpoints, clock)
+        widen(to_points(breakpoints, clock.alias("clock")))
         .withWatermark("clock", f"{delay_ms} milliseconds")
-        .selectExpr(layout.shard_column, "id", "time_us", "value")
+        .select(layout.shard(), "id", "time_us", "value")
         .mapInArrow(partial(_combine, cell_ms=cell_ms), "shard bigint, cells binary")
         .groupBy("shard")
     )
@@ -76,9 +77,9 @@ def merge_cells(parts: Iterable[pa.Table], cell_ms: int | None) -> pa.Table:
     cells = pa.concat_tables(parts).combine_chunks()
     if not cells.num_rows:
         return cells
-    series, last_us = series_codes(cells), cells["last_us"].to_numpy()
-    order = np.lexsort((cells["last_value"].to_numpy(), last_us, series))
-    slots = last_us // (cell_ms * 1000) if cell_ms else last_us // 1000 - -last_us // 1000
+    series, latest_us = series_codes(cells), cells["latest_us"].to_numpy()
+    order = np.lexsort((cells["latest_value"].to_numpy(), latest_us, series))
+    slots = latest_us // (cell_ms * 1000) if cell_ms else latest_us // 1000 - -latest_us // 1000
     breaks = np.flatnonzero(np.diff(series[order]) | np.diff(slots[order]))
     starts = np.append(0, breaks + 1)
     merged = cells.take(order[np.append(breaks, len(order) - 1)])
@@ -92,7 +93,8 @@ def _combine(batches: Iterator[pa.RecordBatch], cell_ms: int | None) -> Iterator
     for points in _gather(batches, _POINTS_COMBINED_AT_ONCE):
         time_us, value, ones = points["time_us"], points["value"], np.ones(len(points), np.int64)
         singles = pa.table([points["id"], time_us, time_us, value, ones, value], schema=CELLS)
-        cells = merge_cells([singles.append_column("shard", points["shard"])], cell_ms).sort_by("shard")
+        sharded = singles.append_column("shard", points["shard"])
+        cells = merge_cells([sharded], cell_ms).sort_by("shard")
         shards, starts, sizes = np.unique(cells["shard"], return_index=True, return_counts=True)
         cells = cells.drop_columns("shard")
         packed = [_pack(cells.slice(start, size)) for start, size in zip(starts, sizes)]
@@ -161,7 +163,7 @@ class ShardProcessor(StatefulProcessor):
         for chunk in rows:
             cells = pa.concat_tables(map(_unpack, chunk["cells"]))
             if self.drops_late and watermark_ms is not None:
-                cells = cells.filter(cells["last_us"].to_numpy() > watermark_ms * 1000)
+                cells = cells.filter(cells["latest_us"].to_numpy() > watermark_ms * 1000)
             arrived = merge_cells([arrived, cells], self.layout.cell_ms)
         return self._call(self.load(cancel_timer=True), arrived, timerValues)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
 
 from evenstep.session import ship_with_tasks
@@ -36,15 +38,15 @@ def start_silence_alerts(
     layout = pin_layout(spark, destination.checkpoint, silence_ms, delay_ms, outlook)
     watcher = SilenceWatcher(layout)
     silences = cells_by_shard(breakpoints, watcher, delay_ms).transformWithStateInPandas(
-        watcher, "id string, last_us bigint, last_value double", "Append", "EventTime"
+        watcher, "id string, latest_us bigint, latest_value double", "Append", "EventTime"
     )
-    alerts = silences.selectExpr(
+    alerts = silences.select(
         "id",
-        "timestamp_micros(last_us) AS silent_since",
-        f"timestamp_micros(last_us + {silence_ms * 1000}L) AS alert_time",
-        "last_value AS held_value",
+        F.timestamp_micros("latest_us").alias("silent_since"),
+        F.timestamp_micros(col("latest_us") + silence_ms * 1000).alias("alert_time"),
+        col("latest_value").alias("held_value"),
     )
-    return destination.append(alerts)
+    return destination.append(alerts, layout.tasks)
 
 
 class SilenceWatcher(ShardProcessor):
@@ -57,9 +59,9 @@ class SilenceWatcher(ShardProcessor):
         self, state: list[pa.Table], arrived: pa.Table, watermark_ms: int | None, now_ms: int
     ) -> Step:
         cells = merge_cells([*state, arrived], self.layout.cell_ms)
-        deadline_us = cells["last_us"].to_numpy() + self.layout.cell_ms * 1000
+        deadline_us = cells["latest_us"].to_numpy() + self.layout.cell_ms * 1000
         has_next = np.diff(series_codes(cells), append=-1) == 0
         answered = has_next & (np.roll(cells["first_us"], -1) <= deadline_us)
         due = deadline_us <= (-np.inf if watermark_ms is None else watermark_ms * 1000)
-        silences = cells.filter(due & ~answered).select(["id", "last_us", "last_value"])
+        silences = cells.filter(due & ~answered).select(["id", "latest_us", "latest_value"])
         return Step(silences, [] if due.all() else [cells.filter(~due)])

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from evenstep.settings import BLOCK_WINDOWS, BROADCAST_ROWS, SLICE_ROWS
+from evenstep.settings import BLOCK_WINDOWS, BROADCAST_BYTES, SLICE_ROWS
 
-TINY_LIMITS = {BLOCK_WINDOWS.key: 37, SLICE_ROWS.key: 5, BROADCAST_ROWS.key: 1}
+TINY_LIMITS = {BLOCK_WINDOWS.key: 37, SLICE_ROWS.key: 5, BROADCAST_BYTES.key: 1}
 
 # How DuckDB types what Spark calls a timestamp and a string, once they are Arrow.
 _SAME_AS = {pa.timestamp("us"): pa.timestamp("us", "UTC"), pa.large_string(): pa.string()}
