@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenstep import schemas
 from evenstep.jobs import maintenance
+from evenstep.jobs.drawing import draw_chart
 from evenstep.jobs.inspection import inspect_series
 from evenstep.jobs.processor import Processor
 from evenstep.jobs.system import run_system
@@ -20,12 +21,19 @@ from evenstep.operators.binding import Binding
 from evenstep.plans import analysis, resampling, series, streams, upkeep
 from evenstep.quality.windows import QualityError, require_sane
 from evenstep.session import build_session
-from evenstep.settings import WATERMARK_DELAY_MS, WINDOW_MS
+from evenstep.settings import SILENCE_MS, WATERMARK_DELAY_MS, WINDOW_MS
 from evenstep.sources.commits import AppendTable, VersionedTable
-from evenstep.sources.tables import clock_ticks, read_table, stream_table
-from evenstep.streaming.destination import Destination, drain, wait_until
+from evenstep.sources.files import FileSystem
+from evenstep.sources.tables import FILE_FORMATS, clock_ticks, read_table, stream_table
+from evenstep.streaming.changes import ChangeFilter
+from evenstep.streaming.checkpoints import held_state
+from evenstep.streaming.destination import BatchHandler, Destination, drain, wait_until
+from evenstep.streaming.latest import LatestValues
 from evenstep.streaming.layout import Outlook
+from evenstep.streaming.monitor import QualityMonitor
 from evenstep.streaming.resampler import Policy
+from evenstep.streaming.routing import Router
+from evenstep.streaming.silence import start_silence_alerts
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -67,8 +75,7 @@ def _process(spark: SparkSession, args: Namespace) -> None:
     )
     saved = read_table(spark, args.saved_state, schemas.SAVED_STATE) if args.saved_state else None
     processor = Processor(_destination(args, args.windows), policy, Outlook(args.series), saved)
-    breakpoints = stream_table(spark, args.breakpoints, schemas.BREAKPOINTS, args.format)
-    drain(processor.start(breakpoints, "info"))
+    drain(processor.start(_breakpoints(spark, args, stream_table), "info"))
 
 
 def _system(spark: SparkSession, args: Namespace) -> None:
@@ -77,8 +84,8 @@ def _system(spark: SparkSession, args: Namespace) -> None:
         Destination.beside(table, live=True, table_format=args.format)
         for table in (args.breakpoints, args.windows)
     )
-    processor = Processor(windows, Policy(args.window_ms, args.delay_ms, strict=False))
-    with run_system(_ticks(spark, args), breakpoints, processor) as system:
+    policy = Policy(args.window_ms, args.delay_ms, strict=False)
+    with run_system(_ticks(spark, args), breakpoints, windows, policy) as system:
         deadline = time.monotonic() + args.seconds
         wait_until(lambda: time.monotonic() >= deadline, system.writer, system.processor)
         if args.ticks:
@@ -86,9 +93,52 @@ def _system(spark: SparkSession, args: Namespace) -> None:
     _check(spark, args)
 
 
+def _rollup(spark: SparkSession, args: Namespace) -> None:
+    """Resample a stream and append a summary of each series per finished minute."""
+    policy = Policy(args.window_ms, args.delay_ms)
+    processor = Processor(_destination(args, args.into), policy, Outlook(args.series))
+    drain(processor.start_minute_rollup(_breakpoints(spark, args, stream_table)))
+
+
+def _alerts(spark: SparkSession, args: Namespace) -> None:
+    """Append an alert whenever a series of a stream falls silent."""
+    stream, destination = _breakpoints(spark, args, stream_table), _destination(args, args.into)
+    outlook = Outlook(args.series)
+    drain(start_silence_alerts(stream, destination, args.silence_ms, args.delay_ms, outlook))
+
+
+def _route(spark: SparkSession, args: Namespace) -> None:
+    """Split a stream into a clean table and a quarantine, with counts per batch."""
+    _handle(args, _breakpoints(spark, args, stream_table), Router(spark, args.into, args.delay_ms))
+
+
+def _latest(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of every series' current value up to date from a stream."""
+    _handle(args, _breakpoints(spark, args, stream_table), LatestValues(spark, args.into))
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Pass on only those readings of a stream that change their series' value."""
+    sieve = ChangeFilter(spark, args.into, args.delay_ms)
+    _handle(args, _breakpoints(spark, args, stream_table), sieve)
+
+
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Check a growing window table continuously, with a verdict per minute."""
+    windows = stream_table(spark, args.windows, schemas.WINDOWS, args.format)
+    _handle(args, windows, QualityMonitor(spark, args.into))
+
+
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Show both tables and write the chart data of one series."""
-    inspect_series(_breakpoints(spark, args), _windows(spark, args), args.id, args.chart)
+    marks = inspect_series(_breakpoints(spark, args), _windows(spark, args), args.id, args.chart)
+    if args.html:
+        FileSystem(spark, args.html).write_text(args.html, draw_chart(marks, args.id))
+
+
+def _state(spark: SparkSession, args: Namespace) -> None:
+    """Report what the processor that writes a window table holds for each series."""
+    _deliver(args, held_state(spark, Destination.beside(args.windows).checkpoint))
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -104,7 +154,7 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Mend a damaged window table whose readings are gone."""
-    maintenance.repair(_windows(spark, args), args.repaired, args.quarantine)
+    maintenance.repair(_windows(spark, args), args.into, args.quarantine)
 
 
 def _increment(spark: SparkSession, args: Namespace) -> None:
@@ -122,20 +172,25 @@ def _increment(spark: SparkSession, args: Namespace) -> None:
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Bring a foreign table into the breakpoint schema and quarantine what cannot be used."""
     foreign = spark.read.load(args.source, format=args.format)
-    maintenance.import_table(foreign, Binding(*args.columns), args.breakpoints, args.quarantine)
+    binding = Binding(*args.columns or ("id", "data", "event_time"))
+    maintenance.import_table(foreign, binding, args.breakpoints, args.quarantine)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy a stream's many small files into a sorted table with a folder per day."""
+    maintenance.compact(spark.read.load(args.source, format=args.format), args.time, args.into)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a data folder, and show or write its result."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.save(args.output, format=args.format)
-    else:
-        result.show(truncate=60)
+    """Run a ready-made query over a data folder."""
+    _deliver(args, ready_made_queries()[args.name](spark, args.data))
 
 
-def _breakpoints(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_table(spark, args.breakpoints, schemas.BREAKPOINTS, args.format)
+def _breakpoints(spark: SparkSession, args: Namespace, scan: Callable = read_table) -> DataFrame:
+    if not args.columns:
+        return scan(spark, args.breakpoints, schemas.BREAKPOINTS, args.format)
+    found = spark.read.load(args.breakpoints, format=args.format).schema.toDDL()
+    return Binding(*args.columns).breakpoints(scan(spark, args.breakpoints, found, args.format))
 
 
 def _windows(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -150,21 +205,35 @@ def _destination(args: Namespace, table: str) -> Destination:
     return Destination.beside(table, live=not args.once, table_format=args.format)
 
 
+def _handle(args: Namespace, stream: DataFrame, handler: BatchHandler) -> None:
+    drain(_destination(args, args.into).each_batch(stream, handler))
+
+
+def _deliver(args: Namespace, result: DataFrame) -> None:
+    if args.output:
+        result.write.save(args.output, format=args.format, **FILE_FORMATS.get(args.format, {}))
+    else:
+        result.show(truncate=60)
+
+
 _OPTIONS = {
     "ticks": {"help": "Parquet folder of ticks; by default three a second from the clock"},
     "once": {"action": "store_true", "help": "work through the input that is there, then end"},
     "window-ms": {"type": int, "default": WINDOW_MS, "help": "length of a window"},
     "delay-ms": {"type": int, "default": WATERMARK_DELAY_MS, "help": "lag of the watermark"},
+    "silence-ms": {"type": int, "default": SILENCE_MS, "help": "event time that raises an alert"},
     "strict": {"action": "store_true", "help": "emit only closed windows and drop late points"},
     "max-idle-ms": {"type": int, "help": "forget series silent for this much event time"},
     "timeout-ms": {"type": int, "help": "let silent series emit after this much wall-clock time"},
     "saved-state": {"help": "state table to begin from if there is no checkpoint"},
-    "series": {"type": int, "default": 0, "help": "expected number of series, to size the state"},
+    "series": {"type": int, "help": "expected number of series, to size the state"},
     "seconds": {"type": float, "default": 0.0, "help": "run for at least this long"},
     "id": {"default": "A", "help": "the series to chart"},
+    "html": {"help": "new file to draw the chart in"},
     "number": {"type": int, "required": True, "help": "the delivery's number; it must rise"},
-    "columns": {"nargs": 3, "required": True, "metavar": ("ID", "DATA", "TIME")},
-    "output": {"help": "new table to write the result to"},
+    "columns": {"nargs": 3, "metavar": ("ID", "DATA", "TIME"), "help": "the input's own names"},
+    "time": {"default": "window_start", "help": "the table's time column"},
+    "output": {"help": "new table to write the result to, instead of showing it"},
 }
 
 
@@ -174,7 +243,7 @@ def _parser() -> ArgumentParser:
 
     def add(name: str, run: Command, paths: str, options: str = "") -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, columns=None)
         for path in paths.split():
             command.add_argument(f"--{path}", required=True, metavar="PATH")
         for option in options.split():
@@ -187,15 +256,23 @@ def _parser() -> ArgumentParser:
         "process",
         _process,
         "breakpoints windows",
-        "once window-ms delay-ms strict max-idle-ms timeout-ms saved-state series",
+        "once columns window-ms delay-ms strict max-idle-ms timeout-ms saved-state series",
     )
     add("system", _system, "breakpoints windows", "ticks seconds window-ms delay-ms")
-    add("inspect", _inspect, "breakpoints windows chart", "id")
+    add("rollup", _rollup, "breakpoints into", "once columns window-ms delay-ms series")
+    add("alerts", _alerts, "breakpoints into", "once columns silence-ms delay-ms series")
+    add("route", _route, "breakpoints into", "once delay-ms")
+    add("latest", _latest, "breakpoints into", "once columns")
+    add("changes", _changes, "breakpoints into", "once delay-ms")
+    add("monitor", _monitor, "windows into", "once")
+    add("inspect", _inspect, "breakpoints windows chart", "id html columns")
+    add("state", _state, "windows", "output")
     add("check", _check, "windows")
-    add("rebuild", _rebuild, "breakpoints windows", "window-ms")
-    add("repair", _repair, "windows repaired quarantine")
-    add("increment", _increment, "breakpoints windows state", "number window-ms delay-ms")
+    add("rebuild", _rebuild, "breakpoints windows", "columns window-ms")
+    add("repair", _repair, "windows into quarantine")
+    add("increment", _increment, "breakpoints windows state", "number columns window-ms delay-ms")
     add("import", _import, "source breakpoints quarantine", "columns")
+    add("compact", _compact, "source into", "time")
     query = add("query", _query, "data", "output")
     query.add_argument("name", choices=sorted(ready_made_queries()))
     return parser

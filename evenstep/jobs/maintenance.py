@@ -1,10 +1,12 @@
-"""Batch jobs that load, continue, correct and recover tables."""
+"""Batch jobs that load, continue, correct, recover and compact tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from evenstep.functions.epoch import utc_date
 from evenstep.operators.binding import ACCEPTED_VERDICTS, Binding
 from evenstep.operators.grid import Grid
 from evenstep.operators.incremental import Increment
@@ -15,6 +17,7 @@ from evenstep.quality.repair import diagnose, mend
 from evenstep.quality.windows import require_even, require_sane
 from evenstep.settings import WATERMARK_DELAY_MS, WINDOW_MS
 from evenstep.sources.commits import AppendTable, VersionedTable, replace_table
+from evenstep.sources.tables import write_table
 
 
 def import_table(
@@ -66,3 +69,16 @@ def repair(damaged: DataFrame, repaired_path: str, quarantine_path: str) -> Data
     """Quarantine a window table's unusable rows, and write a mended one that passes all checks."""
     diagnose(damaged).where(col("reason").isNotNull()).write.parquet(quarantine_path)
     return replace_table(mend(damaged), repaired_path, require_even)
+
+
+def compact(table: DataFrame, time_column: str, path: str) -> DataFrame:
+    """Copy the many small files that a stream has appended into a table made for reading.
+
+    It has a folder per UTC ``date``, and its files are sorted by series and time, so that a filter
+    on any of these skips most of it.
+    """
+    order = ["date", "id", time_column]
+    # The source partition is the last key, so that even copies of one row can be divided.
+    dated = table.withColumns({"date": utc_date(time_column), "source": F.spark_partition_id()})
+    ranged = dated.repartitionByRange(*order, "source").drop("source")
+    return write_table(ranged.sortWithinPartitions(order), path, partition_by="date")

@@ -37,6 +37,10 @@ class Processor:
     outlook: Outlook = Outlook()
     saved_state: DataFrame | None = None
 
+    def __post_init__(self) -> None:
+        if self.policy.wall_clock_timeout_ms and not self.destination.live:
+            raise ValueError("a stream with wall-clock timeouts never ends, so it must be live")
+
     def start(self, breakpoints: DataFrame, *extra: Column | str) -> StreamingQuery:
         """Append each window once. The ``extra`` columns may use ``info`` and ``observed``."""
         layout = self._prepare(breakpoints)

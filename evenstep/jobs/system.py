@@ -12,8 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from evenstep import schemas
 from evenstep.jobs.processor import Processor
 from evenstep.jobs.writer import start_writer
+from evenstep.settings import WRITER_SERIES
 from evenstep.sources.files import FileSystem
 from evenstep.streaming.destination import Destination, running, wait_until
+from evenstep.streaming.layout import Outlook
+from evenstep.streaming.resampler import Policy
 
 
 @dataclass(frozen=True)
@@ -31,18 +34,23 @@ class System:
 
 @contextmanager
 def run_system(
-    ticks: DataFrame, breakpoints: Destination, processor: Processor
+    ticks: DataFrame,
+    breakpoints: Destination,
+    windows: Destination,
+    policy: Policy,
+    outlook: Outlook = Outlook(series=len(WRITER_SERIES)),
 ) -> Iterator[System]:
     """Run both streams for the length of a ``with`` block.
 
     The processor starts only once the writer has created the breakpoint table.
     """
-    if not (breakpoints.live and processor.destination.live):
+    if not (breakpoints.live and windows.live):
         raise ValueError("streams that run side by side need live destinations")
-    if breakpoints.checkpoint == processor.destination.checkpoint:
+    if breakpoints.checkpoint == windows.checkpoint:
         raise ValueError("each stream needs a checkpoint of its own")
     spark = ticks.sparkSession
     files = FileSystem(spark, breakpoints.table)
+    processor = Processor(windows, policy, outlook)
     with running(start_writer(ticks, breakpoints)) as writer:
         wait_until(lambda: files.exists(breakpoints.table), writer)
         written = breakpoints.follow(spark, schemas.BREAKPOINTS)

@@ -27,8 +27,9 @@ class Binding:
     event_time: str
 
     def breakpoints(self, table: DataFrame) -> DataFrame:
-        """The rows, batch or stream, that have a key and a time, at full double precision."""
-        bound = table.select(self._columns(table, "double"))
+        """The rows, batch or stream, that have a key and a time; no reading loses precision."""
+        is_float = (self.data, "float") in table.dtypes
+        bound = table.select(self._columns(table, "float" if is_float else "double"))
         return bound.where(col("id").isNotNull() & col("event_time").isNotNull())
 
     def validate(self, table: DataFrame, *keep: str) -> DataFrame:

@@ -86,6 +86,12 @@ def step_curves(windows: DataFrame) -> DataFrame:
     )
 
 
+def with_midpoints(windows: DataFrame) -> DataFrame:
+    """Add each window's ``midpoint``, the instant that its mean stands for best."""
+    midpoint_us = midpoint_of(F.unix_micros("window_start"), col("window_size"))
+    return windows.withColumn("midpoint", F.timestamp_micros(midpoint_us))
+
+
 def comparison_chart(breakpoints: DataFrame, windows: DataFrame) -> DataFrame:
     """Chart marks ``(id, layer, seq_no, x, y)``: raw points, windows, midpoints and step curve."""
     mark, seq_no, time_us = ["layer", "mark_no", "x_us"], col("seq_no"), col("time_us")

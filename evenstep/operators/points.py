@@ -9,7 +9,7 @@ from pyspark.sql.functions import col
 from evenstep.functions.epoch import to_millis, window_of
 from evenstep.functions.ordering import PointOrder
 from evenstep.functions.values import fair_coin, in_outage, is_finite
-from evenstep.settings import CYCLE_MS, OUTAGE_MS, SAW_TOOTH_HEIGHT, WINDOW_MS
+from evenstep.settings import CYCLE_MS, OUTAGE_MS, SAW_TOOTH_HEIGHT, WINDOW_MS, WRITER_SERIES
 
 
 def to_points(breakpoints: DataFrame, *keep: Column | str) -> DataFrame:
@@ -49,9 +49,10 @@ def ticks_to_breakpoints(ticks: DataFrame) -> DataFrame:
     Ticks go to ``A`` and ``B`` in turn. Every second reading of a series is missing, and so are
     all readings in the periodic outage. A tick always gives the same row, so retries are safe.
     """
+    even, odd = WRITER_SERIES
     reading = F.pmod("counter", SAW_TOOTH_HEIGHT).cast("float")
     thinned = ticks.select(
-        F.when(F.pmod("counter", 2) == 0, "A").otherwise("B").alias("id"),
+        F.when(F.pmod("counter", 2) == 0, even).otherwise(odd).alias("id"),
         F.when(F.pmod("counter", 4) < 2, reading).alias("data"),
         col("tick_time").alias("event_time"),
     )

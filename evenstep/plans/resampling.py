@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from evenstep import schemas
-from evenstep.operators import fill, requests
+from evenstep.operators import fill, grid, requests
 from evenstep.operators import resample as resampling
 from evenstep.operators.binding import Binding
 from evenstep.operators.buckets import to_buckets
-from evenstep.operators.grid import Grid, union_with_grid
 from evenstep.operators.incremental import Increment
 from evenstep.plans.data import DataFolder
 from evenstep.settings import HOUR_MS, MINUTE_MS, SECOND_MS, WINDOW_MS
@@ -97,10 +96,16 @@ def range_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.expand_ranges(DataFolder(spark, data_dir).range_requests())
 
 
+def series_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows that each series should have, to join other data to or to find missing ones."""
+    points = DataFolder(spark, data_dir).points()
+    return grid.series_grid(points, grid.Grid.covering(points))
+
+
 def points_union_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' points merged with an empty grid into one timeline."""
     points = DataFolder(spark, data_dir).points()
-    return union_with_grid(points, Grid.covering(points))
+    return grid.union_with_grid(points, grid.Grid.covering(points))
 
 
 def value_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,12 @@ SELECT {window_columns(size)} FROM windows"""
 
 RESAMPLE = f"WITH {RESAMPLED} SELECT {window_columns()} FROM windows"
 
-RESAMPLE_RANGE = f"""
-WITH {POINTS}, {windows(last="epoch_us(TIMESTAMP '2025-03-15 00:03:00')")}
-SELECT {window_columns()} FROM windows WHERE w >= epoch_us(TIMESTAMP '2025-03-14 23:58:00')"""
+_BACKFILL = windows(
+    first="epoch_us(TIMESTAMP '2025-03-14 23:58:00')",
+    last="epoch_us(TIMESTAMP '2025-03-15 00:03:00')",
+)
+
+RESAMPLE_RANGE = f"WITH {POINTS}, {_BACKFILL} SELECT {window_columns()} FROM windows"
 
 RESAMPLE_REQUESTS = f"""
 WITH {INSTANTS},
@@ -101,6 +104,8 @@ SELECT request_id, (grid_ms - start_ms) // window_size AS step_no, grid_ms,
 FROM (SELECT *, unnest(range(start_ms, end_ms, window_size)) AS grid_ms
       FROM range_requests WHERE window_size > 0)"""
 
+SERIES_GRID = f"WITH {RESAMPLED} SELECT id, make_timestamp(w) AS window_start FROM windows"
+
 POINTS_UNION_GRID = f"""
 WITH {RESAMPLED}
 SELECT id, make_timestamp({floor('t')}) AS window_start, make_timestamp(t) AS point_time,

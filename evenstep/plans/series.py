@@ -32,6 +32,17 @@ def bind_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("event_id", "id", "data", widened, "event_time", "verdict")
 
 
+def prep_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The writer's rows computed in batch, to backfill ticks that no stream has seen."""
+    return points.ticks_to_breakpoints(DataFolder(spark, data_dir).ticks())
+
+
+def periodic_gap_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breakpoint table with its readings blanked during the periodic outage."""
+    blanked = points.blank_outages(DataFolder(spark, data_dir).breakpoints())
+    return blanked.select("id", "data", "event_time")
+
+
 def tag_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point with its window, for joining with window tables."""
     return points.tag_with_windows(DataFolder(spark, data_dir).points())
@@ -73,6 +84,11 @@ def step_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.step_curves(DataFolder(spark, data_dir).stored_windows())
 
 
+def window_midpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored window with its middle, where a chart should place its value."""
+    return curves.with_midpoints(DataFolder(spark, data_dir).stored_windows()).drop("info")
+
+
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four points per series and minute that keep its outline."""
     outline = curves.outline(DataFolder(spark, data_dir).points())

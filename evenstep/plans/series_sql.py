@@ -1,6 +1,6 @@
 """The results of ``series``, restated in DuckDB SQL."""
 
-from evenstep.plans.shared_sql import INSTANTS, MINUTE, POINTS, floor
+from evenstep.plans.shared_sql import INSTANTS, MINUTE, POINTS, floor, in_outage
 
 
 def _stretches(label: str) -> str:
@@ -27,6 +27,18 @@ SELECT event_id, id, data, data::DOUBLE AS widened, event_time,
             ELSE 'point' END AS verdict
 FROM bound"""
 
+PREP_SERIES = f"""
+SELECT if(counter % 2 = 0, 'A', 'B') AS id,
+       if(counter - {floor('counter', 4)} >= 2 OR {in_outage('epoch_us(tick_time)')},
+          NULL, counter - {floor('counter', 240)})::FLOAT AS data,
+       make_timestamp(epoch_us(tick_time)) AS event_time
+FROM ticks"""
+
+PERIODIC_GAP_MASK = f"""
+SELECT id, if({in_outage('epoch_us(event_time)')}, NULL, data) AS data,
+       make_timestamp(epoch_us(event_time)) AS event_time
+FROM breakpoints"""
+
 TAG_POINTS = f"""
 WITH {POINTS}
 SELECT id, v AS value, make_timestamp(t) AS event_time, {floor('t', 1000)} // 1000 AS event_ms,
@@ -66,6 +78,11 @@ steps AS (
 
 STEP_CURVE = f"WITH {_STEPS} SELECT * FROM steps"
 
+WINDOW_MIDPOINT = """
+SELECT id, value, make_timestamp(epoch_us(window_start)) AS window_start, window_size,
+       make_timestamp(epoch_us(window_start) + window_size * 500) AS midpoint
+FROM stored_windows"""
+
 INSPECT_SERIES_JOB = f"""
 WITH {_STEPS}
 SELECT 'breakpoint' AS layer, seq_no, event_time AS x, data::DOUBLE AS y

@@ -18,14 +18,19 @@ def windows(
     *,
     name: str = "windows",
     size: int = SECOND,
+    first: str = "NULL",
     last: str = "SELECT max(t) FROM points",
 ) -> str:
-    """``name(id, w, n, total, carry_t, carry_v, value)``, through the window that holds ``last``."""
+    """``name(id, w, n, total, carry_t, carry_v, value)``.
+
+    It runs from a series' first window, or from ``first``, through the one that holds ``last``.
+    """
     return f"""
 {name}_own AS (
     SELECT id, {floor('t', size)} AS w, count(*) AS n, sum(v) AS total FROM {points} GROUP BY ALL),
 {name}_grid AS (
-    SELECT id, unnest(generate_series(min(w), ({last}), {size})) AS w FROM {name}_own GROUP BY id),
+    SELECT id, unnest(generate_series(greatest(min(w), {first}), ({last}), {size})) AS w
+    FROM {name}_own GROUP BY id),
 {name} AS (
     SELECT g.id, g.w, coalesce(o.n, 0) AS n, o.total, c.t AS carry_t, c.v AS carry_v,
            (coalesce(o.total, 0) + coalesce(c.v, 0))

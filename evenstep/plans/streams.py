@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from evenstep.jobs.processor import MINUTES, Processor
 from evenstep.jobs.system import run_system
 from evenstep.jobs.writer import start_writer
 from evenstep.operators.grid import Grid
+from evenstep.operators.points import ticks_to_breakpoints
 from evenstep.operators.resample import as_window_table, resample_points
 from evenstep.plans.data import DataFolder
 from evenstep.quality.windows import compare_tables, require_sane
@@ -23,6 +25,7 @@ from evenstep.sources.commits import AppendTable
 from evenstep.sources.files import work_folder
 from evenstep.sources.replay import Replay, by_time
 from evenstep.streaming.changes import ChangeFilter
+from evenstep.streaming.checkpoints import held_state
 from evenstep.streaming.destination import BatchHandler, Destination, drain, outlast_input, running
 from evenstep.streaming.latest import LatestValues
 from evenstep.streaming.layout import Outlook
@@ -31,6 +34,8 @@ from evenstep.streaming.resampler import Policy
 from evenstep.streaming.routing import Router
 from evenstep.streaming.silence import ALERTS, start_silence_alerts
 
+H = TypeVar("H", bound=BatchHandler)
+
 # Tables that record no deliveries of their own are played back in this many.
 DELIVERIES = 4
 MAX_IDLE_MS = 2 * MINUTE_MS
@@ -86,11 +91,13 @@ def processor_wall_clock_timeouts(spark: SparkSession, data_dir: str) -> DataFra
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run writer and processor side by side over the ticks, and check the window table."""
     ticks = DataFolder(spark, data_dir).ticks()
-    breakpoints, processor = _new_system(spark)
+    breakpoints, windows = _live_tables(spark)
+    outlook = Outlook.of(ticks_to_breakpoints(ticks))
     with Replay(ticks, by_time(ticks, "tick_time", DELIVERIES)) as replay:
-        with run_system(replay.release().stream(), breakpoints, processor) as system:
+        feed = replay.release().stream()
+        with run_system(feed, breakpoints, windows, LENIENT, outlook) as system:
             system.catch_up()
-    written = processor.destination.read(spark, schemas.WINDOWS)
+    written = windows.read(spark, schemas.WINDOWS)
     require_sane(written)
     return written
 
@@ -98,16 +105,16 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of both tables, taken while each delivery passes through and once at the end."""
     ticks = DataFolder(spark, data_dir).ticks()
-    breakpoints, processor = _new_system(spark)
+    breakpoints, windows = _live_tables(spark)
+    outlook = Outlook.of(ticks_to_breakpoints(ticks))
     snapshots = AppendTable(spark, work_folder(spark, "snapshots"), SNAPSHOTS)
 
     def take_snapshot(number: int) -> None:
-        windows = processor.destination.read(spark, schemas.WINDOWS)
-        report = health(breakpoints.read(spark, schemas.BREAKPOINTS), windows)
-        snapshots.append(report.withColumn("snapshot_no", F.lit(number)), number)
+        tables = breakpoints.read(spark, schemas.BREAKPOINTS), windows.read(spark, schemas.WINDOWS)
+        snapshots.append(health(*tables).withColumn("snapshot_no", F.lit(number)), number)
 
     with Replay(ticks, by_time(ticks, "tick_time", DELIVERIES)) as replay:
-        with run_system(replay.stream(), breakpoints, processor) as system:
+        with run_system(replay.stream(), breakpoints, windows, LENIENT, outlook) as system:
             for number in range(1, replay.delivery_count + 1):
                 replay.release(1)
                 take_snapshot(number)
@@ -146,6 +153,11 @@ def stream_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     return destination.read(spark, schemas.WINDOWS)
 
 
+def stream_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stopped main job holds per series in its checkpoint: boundary, carry and backlog."""
+    return held_state(spark, _process(DataFolder(spark, data_dir), LENIENT).checkpoint)
+
+
 def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, what dropping late points cost the strict stream against batch resampling."""
     data = DataFolder(spark, data_dir)
@@ -215,7 +227,7 @@ def _process(
     return destination
 
 
-def _handle[H: BatchHandler](
+def _handle(
     rows: DataFrame, kind: Callable[[SparkSession, str], H], delivery: Column | None = None
 ) -> H:
     """Play a table through a new micro-batch handler of the given kind, and return that."""
@@ -225,8 +237,8 @@ def _handle[H: BatchHandler](
     return handler
 
 
-def _new_system(spark: SparkSession) -> tuple[Destination, Processor]:
-    """A live breakpoint table for the writer, and a live processor for its two series."""
-    windows = Destination.fresh(spark, "windows", live=True)
-    processor = Processor(windows, LENIENT, Outlook(series=2))
-    return Destination.fresh(spark, "breakpoints", live=True), processor
+def _live_tables(spark: SparkSession) -> tuple[Destination, Destination]:
+    return (
+        Destination.fresh(spark, "breakpoints", live=True),
+        Destination.fresh(spark, "windows", live=True),
+    )

@@ -1,5 +1,6 @@
 """What the queries of ``streams`` write, restated in DuckDB SQL over the recorded tables."""
 
+from evenstep.plans.series_sql import PREP_SERIES
 from evenstep.plans.shared_sql import (
     ARRIVALS,
     FINAL_WATERMARK,
@@ -9,7 +10,6 @@ from evenstep.plans.shared_sql import (
     SAVED_POINTS,
     SECOND,
     floor,
-    in_outage,
     window_columns,
     windows,
 )
@@ -18,12 +18,7 @@ _LAST_CLOSED = f"{FINAL_WATERMARK} - {SECOND}"
 _STRICT = f"{ARRIVALS}, {windows('kept', last=_LAST_CLOSED)}"
 _KEPT_INSTANTS = f"{ARRIVALS}, instants AS (SELECT id, t, max(v) AS v FROM kept GROUP BY ALL)"
 
-WRITER_JOB = f"""
-SELECT if(counter % 2 = 0, 'A', 'B') AS id,
-       if(counter - {floor('counter', 4)} >= 2 OR {in_outage('epoch_us(tick_time)')},
-          NULL, counter - {floor('counter', 240)})::FLOAT AS data,
-       make_timestamp(epoch_us(tick_time)) AS event_time
-FROM ticks"""
+WRITER_JOB = PREP_SERIES
 
 END_TO_END_JOB = f"""
 WITH points AS (
@@ -78,6 +73,15 @@ aged AS (SELECT *, coalesce(w - carry_t <= {2 * MINUTE}, false) AS carried FROM
 SELECT {window_columns()}
 FROM (SELECT id, w, if(carried, value, total / n) AS value FROM aged WHERE carried OR n > 0)"""
 
+STREAM_STATE_AUDIT = f"""
+WITH {ARRIVALS}, judged AS (SELECT *, {floor(FINAL_WATERMARK)} + {SECOND} AS edge FROM points)
+SELECT id, make_timestamp(edge) AS next_start,
+       make_timestamp(max(t) FILTER (t < edge)) AS carry_time,
+       last(v ORDER BY t, v) FILTER (t < edge) AS carry_value,
+       count(DISTINCT {floor('t')}) FILTER (t >= edge) AS open_windows,
+       count(*) FILTER (t >= edge) AS open_points
+FROM judged GROUP BY id, edge"""
+
 STREAM_BATCH_RECONCILE = f"""
 WITH {_STRICT}, {windows(name="complete", last=_LAST_CLOSED)},
 compared AS (

@@ -77,6 +77,12 @@ def rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breakpoint table rewritten for reading: a folder per UTC day, sorted by series."""
+    breakpoints = DataFolder(spark, data_dir).breakpoints()
+    return maintenance.compact(breakpoints, "event_time", work_folder(spark, "compacted"))
+
+
 def closed_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermark after each delivery, and how far windows could then be emitted."""
     return lateness.watermark_progress(DataFolder(spark, data_dir).breakpoints())

@@ -124,6 +124,12 @@ SELECT id, make_timestamp(w)::DATE AS window_date, count(*) AS window_count,
        avg(value) AS mean_value
 FROM windows GROUP BY ALL"""
 
+COMPACT_BREAKPOINTS = """
+SELECT id, data, make_timestamp(epoch_us(event_time)) AS event_time,
+       make_timestamp(epoch_us(ingest_time)) AS ingest_time, batch_no,
+       make_timestamp(epoch_us(event_time))::DATE AS date
+FROM breakpoints"""
+
 CLOSED_BOUNDARY = f"""
 WITH batches AS (
     SELECT batch_no, count(*) AS row_count, count(*) FILTER (isfinite(data)) AS point_count,

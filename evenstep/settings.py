@@ -18,7 +18,8 @@ SILENCE_MS = 10 * SECOND_MS
 TRIGGER_INTERVAL = "200 milliseconds"
 TICKS_PER_SECOND = 3
 
-# Shape of the writer's signal: a saw-tooth with an outage at the start of every cycle.
+# Shape of the writer's signal: two saw-teeth with an outage at the start of every cycle.
+WRITER_SERIES = ("A", "B")
 SAW_TOOTH_HEIGHT = 240
 CYCLE_MS = 240 * SECOND_MS
 OUTAGE_MS = 35 * SECOND_MS

@@ -8,8 +8,17 @@ from pyspark.sql.types import StructType
 
 from evenstep.settings import TICKS_PER_SECOND
 
-# Formats that take a schema from the reader. Table formats such as Delta bring their own.
-_FILE_FORMATS = ("parquet", "orc", "json", "csv")
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]", "timeZone": "UTC"}
+_EXACT_TEXT = {
+    "multiLine": "true",
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# The formats that take a schema from the reader, with the options that make them lossless.
+# Table formats such as Delta bring their own schema.
+FILE_FORMATS = {"parquet": {}, "orc": {}, "json": _EXACT_TIMES, "csv": _EXACT_TIMES | _EXACT_TEXT}
 
 
 def read_table(
@@ -29,8 +38,8 @@ def stream_table(
 def _load(
     reader: DataFrameReader | DataStreamReader, path: str, schema: str, table_format: str
 ) -> DataFrame:
-    if table_format in _FILE_FORMATS:
-        return reader.load(path, format=table_format, schema=schema)
+    if table_format in FILE_FORMATS:
+        return reader.load(path, format=table_format, schema=schema, **FILE_FORMATS[table_format])
     return reader.load(path, format=table_format).to(StructType.fromDDL(schema))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from evenstep.session import configured, parallelism
 from evenstep.settings import TRIGGER_INTERVAL
 from evenstep.sources.files import FileSystem, work_folder
-from evenstep.sources.tables import read_table, stream_table
+from evenstep.sources.tables import FILE_FORMATS, read_table, stream_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -67,7 +67,8 @@ class Destination:
 
         :param most_tasks: bounds the state partitions of a new stream; each costs in every batch.
         """
-        writer = stream.writeStream.format(self.table_format).option("path", self.table)
+        options = FILE_FORMATS.get(self.table_format, {})
+        writer = stream.writeStream.format(self.table_format).options(path=self.table, **options)
         return self._start(stream.sparkSession, writer, most_tasks)
 
     def each_batch(

@@ -40,7 +40,7 @@ _RUNS = (
 )
 
 # A boundary before every timestamp.
-_DAWN_MS = -(2**62)
+DAWN_MS = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ class Policy:
     def boundary_ms(self, watermark_ms: int | None) -> int:
         """The windows that start before this are final."""
         if watermark_ms is None:
-            return _DAWN_MS
+            return DAWN_MS
         closed_ms = watermark_ms - watermark_ms % self.step_ms
         return closed_ms if self.strict else closed_ms + self.step_ms
 
@@ -171,7 +171,7 @@ class Resampler(ShardProcessor):
         is_first, is_last = np.diff(owner, prepend=-1) != 0, np.diff(owner, append=-1) != 0
 
         # A bucket is in force until the next one, whose carry it is, or until it expires.
-        until_ms = np.where(is_last, -_DAWN_MS, np.roll(bucket_ms, -1))
+        until_ms = np.where(is_last, -DAWN_MS, np.roll(bucket_ms, -1))
         needed, has_carry = until_ms >= end_ms, ~is_first
         if max_idle_ms is not None:
             expiry_ms = ((latest_us // 1000 + max_idle_ms) // size_ms + 1) * size_ms
@@ -203,5 +203,5 @@ def _enrol(series: pa.Table, arrived: pa.Table) -> pa.Table:
     ids = pc.unique(arrived["id"])
     ids = ids.filter(pc.invert(pc.is_in(ids, series["id"])))
     zeros = np.zeros(len(ids), np.int64)
-    newcomers = pa.table([ids, zeros + _DAWN_MS, zeros, zeros], schema=_SERIES)
+    newcomers = pa.table([ids, zeros + DAWN_MS, zeros, zeros], schema=_SERIES)
     return pa.concat_tables([series, newcomers])

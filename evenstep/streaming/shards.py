@@ -42,6 +42,8 @@ CELLS = pa.schema(
     }
 )
 
+STATE_NAME = "shard"
+
 _POINTS_COMBINED_AT_ONCE = 500_000
 
 
@@ -97,7 +99,7 @@ def _combine(batches: Iterator[pa.RecordBatch], cell_ms: int | None) -> Iterator
         cells = merge_cells([sharded], cell_ms).sort_by("shard")
         shards, starts, sizes = np.unique(cells["shard"], return_index=True, return_counts=True)
         cells = cells.drop_columns("shard")
-        packed = [_pack(cells.slice(start, size)) for start, size in zip(starts, sizes)]
+        packed = [pack(cells.slice(start, size)) for start, size in zip(starts, sizes)]
         yield pa.record_batch({"shard": shards, "cells": packed})
 
 
@@ -113,7 +115,8 @@ def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(gathered)
 
 
-def _pack(table: pa.Table) -> bytes:
+def pack(table: pa.Table) -> bytes:
+    """A table in Arrow's compressed stream format."""
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
@@ -121,7 +124,8 @@ def _pack(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(packed: bytes) -> pa.Table:
+def unpack(packed: bytes) -> pa.Table:
+    """The table that ``pack`` was given."""
     return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
@@ -153,7 +157,7 @@ class ShardProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
         schema = StructType().add("tables", ArrayType(BinaryType())).add("timer_ms", LongType())
-        self._state = handle.getValueState("shard", schema)
+        self._state = handle.getValueState(STATE_NAME, schema)
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
@@ -161,7 +165,7 @@ class ShardProcessor(StatefulProcessor):
         watermark_ms = self._watermark(timerValues)
         arrived = CELLS.empty_table()
         for chunk in rows:
-            cells = pa.concat_tables(map(_unpack, chunk["cells"]))
+            cells = pa.concat_tables(map(unpack, chunk["cells"]))
             if self.drops_late and watermark_ms is not None:
                 cells = cells.filter(cells["latest_us"].to_numpy() > watermark_ms * 1000)
             arrived = merge_cells([arrived, cells], self.layout.cell_ms)
@@ -180,12 +184,12 @@ class ShardProcessor(StatefulProcessor):
         packed, timer_ms = saved
         if cancel_timer:
             self._handle.deleteTimer(timer_ms)
-        return [_unpack(table) for table in packed]
+        return [unpack(table) for table in packed]
 
     def save(self, state: list[pa.Table], timer_ms: int) -> None:
         """Replace the current shard's tables and set its timer, or release both."""
         if state:
-            self._state.update(([_pack(table) for table in state], timer_ms))
+            self._state.update(([pack(table) for table in state], timer_ms))
             self._handle.registerTimer(timer_ms)
         else:
             self._state.clear()

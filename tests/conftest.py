@@ -7,18 +7,25 @@ import pytest
 from pyspark.sql import SparkSession
 
 from evenstep.session import configured
+from evenstep.sources.files import SHARED_FOLDER_SETTING
 from tests.support import TINY_LIMITS
 from tests.tables import BEFORE_1970, RECENT, awkward_tables, write_folder
 
+# The tests run many tiny jobs, for which the optimising compiler costs more than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with an odd offset and summer time: no result may depend on it."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from evenstep.settings import BLOCK_WINDOWS, BROADCAST_BYTES, SLICE_ROWS
+from evenstep.settings import BLOCK_WINDOWS, BROADCAST_BYTES, SHARD_SERIES, SLICE_ROWS
 
-TINY_LIMITS = {BLOCK_WINDOWS.key: 37, SLICE_ROWS.key: 5, BROADCAST_BYTES.key: 1}
+TINY_LIMITS = {BLOCK_WINDOWS.key: 37, SLICE_ROWS.key: 5, BROADCAST_BYTES.key: 1, SHARD_SERIES.key: 3}
 
 # How DuckDB types what Spark calls a timestamp and a string, once they are Arrow.
 _SAME_AS = {pa.timestamp("us"): pa.timestamp("us", "UTC"), pa.large_string(): pa.string()}
@@ -31,7 +31,7 @@ def queries_with_sql(*module_names):
 
 def run_sql(sql, data_dir):
     """Run a statement in DuckDB, with a view for each table of the folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
