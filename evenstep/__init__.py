@@ -1,5 +1,9 @@
 """Turn time series that record only changes into equally sampled ones, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from evenstep.jobs.processor import Processor
 from evenstep.operators.binding import Binding
 from evenstep.operators.grid import Grid
@@ -8,13 +12,18 @@ from evenstep.operators.points import to_points
 from evenstep.operators.resample import resample
 from evenstep.quality.windows import QualityError, require_sane, sanity_report
 from evenstep.streaming.destination import Destination
-from evenstep.streaming.resampler import Policy
+from evenstep.streaming.layout import Outlook
+from evenstep.streaming.policy import Policy
+
+# The package's code travels with the tasks that use it, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
     "Binding",
     "Destination",
     "Grid",
     "Increment",
+    "Outlook",
     "Policy",
     "Processor",
     "QualityError",

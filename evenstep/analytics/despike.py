@@ -18,12 +18,9 @@ from pyspark.sql.functions import col
 
 from evenstep.operators.joins import join_lookup
 from evenstep.operators.points import widen
-from evenstep.session import ship_with_tasks
 from evenstep.settings import SLICE_ROWS
 from evenstep.sources.files import materialize
 
-ship_with_tasks(__name__)
-
 _PROGRESS = (
     "id string, rounds bigint, point_count bigint, kept_points bigint, "
     "mean_value double, min_value double, max_value double, finished boolean"
@@ -32,6 +29,8 @@ _PROGRESS = (
 
 def clip_spikes(points: DataFrame, deviations: float) -> DataFrame:
     """Per series: how often clipping at ``deviations`` removed something, and what it kept."""
+    if not deviations > 1:
+        raise ValueError(f"clipping at {deviations} deviations could remove a whole series")
     points, bins = widen(points), SLICE_ROWS.get(points.sparkSession)
     series = points.groupBy("id").agg(
         F.lit(0).cast("bigint").alias("rounds"),
@@ -42,8 +41,9 @@ def clip_spikes(points: DataFrame, deviations: float) -> DataFrame:
     remaining = join_lookup(points, series.where(col("point_count") > bins), ["id"], "left")
     results = []
     while True:
-        cells = _to_cells(remaining, bins).groupBy("id")
-        clipped = cells.applyInArrow(lambda table: _clip(table, deviations), _PROGRESS)
+        clipped = _to_cells(remaining, bins).mapInArrow(
+            lambda batches: (_clip(batch, deviations) for batch in batches), _PROGRESS
+        )
         progress = materialize(clipped, "despike")
         results.append(progress.where("finished"))
         unfinished = progress.where(~col("finished"))
@@ -63,48 +63,59 @@ def clip_spikes(points: DataFrame, deviations: float) -> DataFrame:
 
 
 def _to_cells(remaining: DataFrame, bins: int) -> DataFrame:
-    """Bins for the series that come with a range of values, single values for the others."""
+    """Each series' ``cells``: bins if it comes with a range of values, else its few values."""
     bin_no = F.width_bucket("value", "min_value", "max_value", bins).cast("double")
-    return remaining.groupBy("id", F.coalesce(bin_no, "value").alias("cell")).agg(
+    measures = F.struct(
         F.count("*").alias("size"),
         F.avg("value").alias("mean"),
         F.var_pop("value").alias("variance"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
-        F.max("rounds").alias("rounds"),
-        F.max("point_count").alias("point_count"),
+    )
+    return (
+        remaining.groupBy("id", "rounds", "point_count", F.coalesce(bin_no, "value"))
+        .agg(measures.alias("cell"))
+        .groupBy("id")
+        .agg(
+            F.zeroifnull(F.max("rounds")).alias("rounds"),
+            F.coalesce(F.max("point_count"), F.sum("cell.size")).alias("point_count"),
+            F.collect_list("cell").alias("cells"),
+        )
     )
 
 
-def _clip(cells: pa.Table, deviations: float) -> pa.Table:
-    """Clip one series' cells until nothing is removed or a limit divides a cell."""
-    names = ("size", "mean", "variance", "low", "high")
-    measures = np.array([cells[name].to_numpy() for name in names])
-    rounds = cells["rounds"][0].as_py() or 0
-    point_count = cells["point_count"][0].as_py() or int(measures[0].sum())
-    while True:
-        size, mean, variance, low, high = measures
-        floor, ceiling = low.min(), high.max()
-        centre = floor if floor == ceiling else size @ mean / size.sum()
-        radius = deviations * np.sqrt(size @ (variance + (mean - centre) ** 2) / size.sum())
-        finished = bool(centre - radius <= floor and ceiling <= centre + radius)
-        if finished:
-            break
-        rounds += 1
-        floor, ceiling = max(floor, centre - radius), min(ceiling, centre + radius)
-        inside = (floor <= low) & (high <= ceiling)
-        if np.any(~inside & (floor <= high) & (low <= ceiling)):
-            break
-        measures = measures[:, inside]
-    return pa.table(
+def _clip(series: pa.RecordBatch, deviations: float) -> pa.RecordBatch:
+    """Clip a batch of series together, each until nothing is removed or a limit divides a cell."""
+    size, mean, variance, low, high = map(np.asarray, series["cells"].flatten().flatten())
+    owner = series["cells"].value_parent_indices().to_numpy()
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    rounds, is_active = np.array(series["rounds"]), np.full(len(series), True)
+    is_kept = np.full(len(size), True)
+    while is_active.any():
+        weight = size * is_kept
+        count = np.add.reduceat(weight, starts)
+        least = np.minimum.reduceat(np.where(is_kept, low, np.inf), starts)
+        greatest = np.maximum.reduceat(np.where(is_kept, high, -np.inf), starts)
+        centre = np.clip(np.add.reduceat(weight * mean, starts) / count, least, greatest)
+        squares = np.add.reduceat(weight * (variance + (mean - centre[owner]) ** 2), starts)
+        radius = deviations * np.sqrt(squares / count)
+        floor, ceiling = np.maximum(least, centre - radius), np.minimum(greatest, centre + radius)
+        finished = (floor == least) & (ceiling == greatest)
+
+        inside = (floor[owner] <= low) & (high <= ceiling[owner])
+        divided = ~inside & (floor[owner] <= high) & (low <= ceiling[owner])
+        rounds += is_active & ~finished
+        is_active &= ~finished & ~np.logical_or.reduceat(divided, starts)
+        is_kept &= inside | ~is_active[owner]
+    return pa.record_batch(
         {
-            "id": cells["id"][:1],
-            "rounds": [rounds],
-            "point_count": [point_count],
-            "kept_points": [int(size.sum())],
-            "mean_value": [centre],
-            "min_value": [floor],
-            "max_value": [ceiling],
-            "finished": [finished],
+            "id": series["id"],
+            "rounds": rounds,
+            "point_count": series["point_count"],
+            "kept_points": count,
+            "mean_value": centre,
+            "min_value": floor,
+            "max_value": ceiling,
+            "finished": finished,
         }
     )

@@ -16,9 +16,6 @@ from pyspark.sql.functions import col
 
 from evenstep.operators.grid import Grid
 from evenstep.operators.resample import resample_points
-from evenstep.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 Model = Callable[[np.ndarray, np.ndarray], np.ndarray]
 

@@ -17,33 +17,48 @@ from evenstep.operators.resample import resample_points
 _VANISHED = 1e-100
 
 
-def look_back(points: DataFrame, grid: Grid, reach: int, columns: dict[str, Column]) -> DataFrame:
-    """Resample, and add ``columns`` over ``grid.in_order()`` that see ``reach`` windows back.
+def look_back(points: DataFrame, grid: Grid, reach: int, *steps: dict[str, Column]) -> DataFrame:
+    """Resample, then add columns over ``grid.in_order()`` that see up to ``reach`` windows back.
 
-    Each block is lent the windows just before it, so blocks are evaluated independently.
+    Each block is lent the windows just before it, so blocks are evaluated independently. The
+    columns of each of the ``steps`` may use those of the steps before.
     """
-    windows = resample_points(points, grid)
-    if grid.block_count == 1:
-        return windows.withColumns(columns)
-    last_reader = F.least(col("window_ms") + reach * grid.size_ms, F.lit(grid.end_ms - 1))
-    return (
-        windows.withColumnRenamed("block", "home")
-        .withColumn("block", F.explode(F.sequence("home", grid.block_of(last_reader))))
-        .withColumns(columns)
-        .where(col("block") == col("home"))
-    )
+    windows = resample_points(points, grid).withColumn("home", col("block"))
+    if grid.block_count > 1:
+        last_reader = F.least(col("window_ms") + reach * grid.size_ms, F.lit(grid.end_ms - 1))
+        readers = F.sequence("home", grid.block_of(last_reader))
+        windows = windows.withColumn("block", F.explode(readers))
+    for columns in steps:
+        windows = windows.withColumns(columns)
+    return windows.where(col("block").eqNullSafe(col("home")))
 
 
 def trailing_stats(points: DataFrame, grid: Grid, length: int) -> DataFrame:
-    """Each window's change, and the mean and range of the last ``length`` windows up to it."""
-    trailing = grid.in_order().rowsBetween(1 - length, Window.currentRow)
+    """Each window's change, and the mean and range of the last ``length`` windows up to it.
+
+    Spark aggregates a sliding frame anew for every row. So only short stretches are aggregated
+    that way, and a few of them, looked up end to end, make the whole length.
+    """
+    in_order, stretch = grid.in_order(), math.isqrt(2 * length)
+    rest = length % stretch
+    folds = {"total": F.sum, "low": F.min, "high": F.max}
+
+    def over_last(count: int, name: str) -> Column:
+        return folds[name]("value").over(in_order.rowsBetween(1 - count, Window.currentRow))
+
+    def parts(name: str) -> list[Column]:
+        stretches = [F.lag(name, offset).over(in_order) for offset in range(rest, length, stretch)]
+        return [*stretches, over_last(rest, name)] if rest else stretches
+
+    count = F.least(F.row_number().over(in_order), F.lit(length))
     stats = {
-        "delta": col("value") - F.lag("value").over(grid.in_order()),
-        "rolling_mean": F.avg("value").over(trailing),
-        "rolling_min": F.min("value").over(trailing),
-        "rolling_max": F.max("value").over(trailing),
+        "delta": col("value") - F.lag("value").over(in_order),
+        "rolling_mean": sum(map(F.zeroifnull, parts("total"))) / count,
+        "rolling_min": F.least("value", *parts("low")),
+        "rolling_max": F.greatest("value", *parts("high")),
     }
-    return look_back(points, grid, length, stats).select(
+    stretches = {name: over_last(stretch, name) for name in folds}
+    return look_back(points, grid, length, stretches, stats).select(
         "id", F.timestamp_millis("window_ms").alias("window_start"), "value", *stats
     )
 

@@ -22,11 +22,8 @@ from evenstep.functions.epoch import quotient
 from evenstep.operators.grid import Grid
 from evenstep.operators.resample import resample_points
 from evenstep.operators.slices import scan_slices, sum_before
-from evenstep.session import ship_with_tasks
 from evenstep.sources.files import materialize
 
-ship_with_tasks(__name__)
-
 # Savings this close to the best one, relatively, count as equal, and the earliest cut wins.
 _TIE = 1e-9
 

@@ -15,11 +15,8 @@ from evenstep.functions.ordering import PointOrder
 from evenstep.operators.buckets import to_buckets
 from evenstep.operators.grid import Grid
 from evenstep.operators.resample import expand_runs, to_runs
-from evenstep.session import ship_with_tasks
 from evenstep.sources.files import materialize
 
-ship_with_tasks(__name__)
-
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -74,7 +71,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int, restless_share: float =
 def _refine(
     profiles: DataFrame, centres: np.ndarray, before: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """The means of the clusters around ``centres``, and the share of series that changed cluster."""
+    """The means of the clusters around ``centres``, and the share of series that moved."""
     partial_sums = profiles.select("profile").mapInArrow(
         partial(_sum_clusters, centres=centres, before=before),
         "cluster_no bigint, members bigint, moved bigint, sums array<double>",

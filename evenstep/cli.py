@@ -31,7 +31,7 @@ from evenstep.streaming.destination import BatchHandler, Destination, drain, wai
 from evenstep.streaming.latest import LatestValues
 from evenstep.streaming.layout import Outlook
 from evenstep.streaming.monitor import QualityMonitor
-from evenstep.streaming.resampler import Policy
+from evenstep.streaming.policy import Policy
 from evenstep.streaming.routing import Router
 from evenstep.streaming.silence import start_silence_alerts
 
@@ -74,7 +74,7 @@ def _process(spark: SparkSession, args: Namespace) -> None:
         wall_clock_timeout_ms=args.timeout_ms,
     )
     saved = read_table(spark, args.saved_state, schemas.SAVED_STATE) if args.saved_state else None
-    processor = Processor(_destination(args, args.windows), policy, Outlook(args.series), saved)
+    processor = Processor(_destination(args, args.windows), policy, _outlook(args), saved)
     drain(processor.start(_breakpoints(spark, args, stream_table), "info"))
 
 
@@ -96,14 +96,14 @@ def _system(spark: SparkSession, args: Namespace) -> None:
 def _rollup(spark: SparkSession, args: Namespace) -> None:
     """Resample a stream and append a summary of each series per finished minute."""
     policy = Policy(args.window_ms, args.delay_ms)
-    processor = Processor(_destination(args, args.into), policy, Outlook(args.series))
+    processor = Processor(_destination(args, args.into), policy, _outlook(args))
     drain(processor.start_minute_rollup(_breakpoints(spark, args, stream_table)))
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
     """Append an alert whenever a series of a stream falls silent."""
     stream, destination = _breakpoints(spark, args, stream_table), _destination(args, args.into)
-    outlook = Outlook(args.series)
+    outlook = _outlook(args)
     drain(start_silence_alerts(stream, destination, args.silence_ms, args.delay_ms, outlook))
 
 
@@ -205,6 +205,10 @@ def _destination(args: Namespace, table: str) -> Destination:
     return Destination.beside(table, live=not args.once, table_format=args.format)
 
 
+def _outlook(args: Namespace) -> Outlook:
+    return Outlook(args.series, args.batch_rows)
+
+
 def _handle(args: Namespace, stream: DataFrame, handler: BatchHandler) -> None:
     drain(_destination(args, args.into).each_batch(stream, handler))
 
@@ -227,6 +231,7 @@ _OPTIONS = {
     "timeout-ms": {"type": int, "help": "let silent series emit after this much wall-clock time"},
     "saved-state": {"help": "state table to begin from if there is no checkpoint"},
     "series": {"type": int, "help": "expected number of series, to size the state"},
+    "batch-rows": {"type": int, "help": "most rows expected in one micro-batch"},
     "seconds": {"type": float, "default": 0.0, "help": "run for at least this long"},
     "id": {"default": "A", "help": "the series to chart"},
     "html": {"help": "new file to draw the chart in"},
@@ -251,16 +256,17 @@ def _parser() -> ArgumentParser:
         command.add_argument("--format", default="parquet", help="Spark data source of the tables")
         return command
 
+    stateful = "once columns delay-ms series batch-rows"
     add("write", _write, "breakpoints", "ticks once")
     add(
         "process",
         _process,
         "breakpoints windows",
-        "once columns window-ms delay-ms strict max-idle-ms timeout-ms saved-state series",
+        f"{stateful} window-ms strict max-idle-ms timeout-ms saved-state",
     )
     add("system", _system, "breakpoints windows", "ticks seconds window-ms delay-ms")
-    add("rollup", _rollup, "breakpoints into", "once columns window-ms delay-ms series")
-    add("alerts", _alerts, "breakpoints into", "once columns silence-ms delay-ms series")
+    add("rollup", _rollup, "breakpoints into", f"{stateful} window-ms")
+    add("alerts", _alerts, "breakpoints into", f"{stateful} silence-ms")
     add("route", _route, "breakpoints into", "once delay-ms")
     add("latest", _latest, "breakpoints into", "once columns")
     add("changes", _changes, "breakpoints into", "once delay-ms")

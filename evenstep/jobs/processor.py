@@ -15,7 +15,7 @@ from evenstep.settings import MINUTE_MS
 from evenstep.sources.commits import AppendTable
 from evenstep.sources.tables import report_schema
 from evenstep.streaming.destination import Destination
-from evenstep.streaming.layout import Layout, Outlook, pin_layout
+from evenstep.streaming.layout import Layout, Outlook
 from evenstep.streaming.resampler import Policy, resample_stream
 
 MINUTES = (
@@ -68,8 +68,14 @@ class Processor:
     def _prepare(self, breakpoints: DataFrame) -> Layout:
         report_schema("the processor's input", breakpoints)
         spark, policy = breakpoints.sparkSession, self.policy
-        checkpoint = self.destination.checkpoint
-        return pin_layout(spark, checkpoint, policy.size_ms, policy.delay_ms, self.outlook)
+        chosen = Layout.choose(
+            spark,
+            self.outlook,
+            cell_ms=policy.size_ms,
+            delay_ms=policy.delay_ms,
+            drops_late=policy.strict,
+        )
+        return chosen.pinned(spark, self.destination.checkpoint)
 
 
 def _per_minute(windows: DataFrame) -> DataFrame:

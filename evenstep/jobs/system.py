@@ -16,7 +16,7 @@ from evenstep.settings import WRITER_SERIES
 from evenstep.sources.files import FileSystem
 from evenstep.streaming.destination import Destination, running, wait_until
 from evenstep.streaming.layout import Outlook
-from evenstep.streaming.resampler import Policy
+from evenstep.streaming.policy import Policy
 
 
 @dataclass(frozen=True)

@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 
 from evenstep.operators.points import widen
 from evenstep.operators.slices import Slicing
-from evenstep.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -103,7 +100,7 @@ def _summarise_slices(batches: Batches, band: float) -> Batches:
         )
 
 
-def _outcomes(points: Iterable[tuple[int, float]], band: float) -> list[tuple[int, float, float]]:
+def _outcomes(points: Iterator[tuple[int, float]], band: float) -> list[tuple[int, float, float]]:
     """``(time, value, final anchor)`` for each point that could be the first one kept.
 
     Only a new extreme can be the first to leave a band, and only while one band could still hold
@@ -125,9 +122,19 @@ def _outcomes(points: Iterable[tuple[int, float]], band: float) -> list[tuple[in
                 movers.extend(fewer)
         if movers:
             insort(anchors, (value, movers), key=itemgetter(0))
+        if len(anchors) == 1 and high - low > 3 * band:
+            anchor = _last_anchor(points, anchors[0][0], band)
+            return [(*candidate, anchor) for candidate in candidates]
     return [(*candidates[index], anchor) for anchor, sharers in anchors for index in sharers]
 
 
+def _last_anchor(points: Iterable[tuple[int, float]], anchor: float, band: float) -> float:
+    for _, value in points:
+        if abs(value - anchor) > band:
+            anchor = value
+    return anchor
+
+
 def _chain_slices(batches: Batches, band: float) -> Batches:
     rows = _tuples(batches, "id", "slice", "value", "leaves")
     for series, outcomes in groupby(rows, itemgetter(0)):

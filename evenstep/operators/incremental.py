@@ -1,6 +1,8 @@
 """Resample delivery by delivery in batch, with a state table standing in for all history.
 
 The state holds, per series, the readings not yet emitted, the carry and the next window to emit.
+A series has one row, unless its buffer is too long for that: it then has several, which share out
+its readings and agree on the rest.
 """
 
 from __future__ import annotations
@@ -14,10 +16,12 @@ from pyspark.sql.functions import col
 from evenstep.functions.epoch import floor_to, to_millis
 from evenstep.operators.buckets import buckets_on_grid
 from evenstep.operators.grid import Grid
+from evenstep.operators.joins import join_lookup
 from evenstep.operators.lateness import settled_boundary
 from evenstep.operators.points import series_overview, to_points
 from evenstep.operators.resample import as_window_table, to_runs, window_values
-from evenstep.settings import WATERMARK_DELAY_MS, WINDOW_MS
+from evenstep.settings import BUFFER_READINGS, WATERMARK_DELAY_MS, WINDOW_MS
+from evenstep.sources.files import materialize
 
 
 def saved_points(state: DataFrame) -> DataFrame:
@@ -29,7 +33,7 @@ def saved_points(state: DataFrame) -> DataFrame:
 
 def saved_boundaries(state: DataFrame, size_ms: int) -> DataFrame:
     """``(id, next_start_ms)``: the first window that each saved series may still emit."""
-    return state.select("id", floor_to(col("next_start"), size_ms).alias("next_start_ms"))
+    return state.groupBy("id").agg(floor_to(F.max("next_start"), size_ms).alias("next_start_ms"))
 
 
 class Increment:
@@ -68,36 +72,44 @@ class Increment:
 
     def next_state(self) -> DataFrame:
         """The state after those windows. Only readings past the boundary stay in the buffers."""
-        boundary_ms = F.lit(self._boundary_ms).cast("bigint")
-        reading = F.struct(F.timestamp_micros("time_us").alias("event_time"), "value")
-        series = (
-            self._still_needed(F.timestamp_millis(boundary_ms))
-            .groupBy("id")
-            .agg(F.collect_list(reading).alias("readings"))
-            .join(self._state.select("id", "next_start", "call_id"), "id", "full")
-            .withColumn("next_start", F.greatest("next_start", boundary_ms))
+        boundary_ms, time_us = F.lit(self._boundary_ms).cast("bigint"), col("time_us")
+        entries = self._still_needed(F.timestamp_millis(boundary_ms))
+        row_count = F.ceil(F.count("*") / BUFFER_READINGS.get(entries.sparkSession))
+        series = entries.groupBy("id").agg(
+            F.greatest(F.max("next_start"), boundary_ms).alias("next_start"),
+            F.zeroifnull(F.max("call_id") + 1).alias("call_id"),
+            row_count.alias("row_count"),
         )
-
-        def consumed(entry: Column) -> Column:
-            return F.unix_millis(entry["event_time"]) < col("next_start")
-
-        readings = F.coalesce("readings", F.array())
-        return series.select(
-            "id",
-            F.sort_array(F.filter(readings, lambda entry: ~consumed(entry))).alias("data_buffer"),
-            F.array_max(F.filter(readings, consumed)).alias("last_before"),
-            "next_start",
-            F.zeroifnull(col("call_id") + 1).alias("call_id"),
+        reading = F.struct(F.timestamp_micros(time_us).alias("event_time"), "value")
+        is_pending = to_millis(time_us) >= col("next_start")
+        row_no = F.when(is_pending, col("entry_no") % col("row_count")).otherwise(0)
+        return (
+            join_lookup(entries.drop("next_start", "call_id"), series, ["id"])
+            .groupBy("id", "next_start", "call_id", row_no)
+            .agg(
+                F.sort_array(F.collect_list(F.when(is_pending, reading))).alias("data_buffer"),
+                F.max(F.when(~is_pending, reading)).alias("last_before"),
+            )
+            .select("id", "data_buffer", "last_before", "next_start", "call_id")
         )
 
     def _still_needed(self, boundary: Column) -> DataFrame:
-        """The saved points, the new ones from the boundary on, and each series' last before it."""
+        """Numbered entries: the points that can matter later, and each saved series' counters.
+
+        Of the new points before the boundary, only the last of each series is among them.
+        """
         is_settled = col("event_time") < boundary
         settled = series_overview(self._delivery.where(is_settled)).withColumnsRenamed(
             {"latest_time": "event_time", "latest_value": "data"}
         )
-        pending = self._delivery.where(~is_settled)
-        return self._saved_points.union(to_points(settled)).union(to_points(pending))
+        counters = self._state.select("id", "next_start", "call_id")
+        entries = (
+            self._saved_points.union(to_points(settled))
+            .union(to_points(self._delivery.where(~is_settled)))
+            .unionByName(counters, allowMissingColumns=True)
+            .withColumn("entry_no", F.monotonically_increasing_id())
+        )
+        return materialize(entries, "state-entries")
 
     @cached_property
     def _extent(self) -> Row:

@@ -20,6 +20,7 @@ from evenstep.operators.points import time_extent, to_points
 from evenstep.operators.resample import as_window_table, to_runs, window_values
 from evenstep.operators.slices import max_before, scan_slices, scan_table
 from evenstep.settings import MINUTE_MS, WATERMARK_DELAY_MS, WINDOW_MS
+from evenstep.sources.files import materialize
 
 
 def settled_boundary(
@@ -34,8 +35,9 @@ def watermark_progress(
     recorded: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = WATERMARK_DELAY_MS
 ) -> DataFrame:
     """Per delivery: its size, the watermark after it, and how far windows can be emitted."""
+    deliveries = materialize(_deliveries(recorded, delay_ms), "deliveries")
     closed_us = floor_to(col("next_watermark_us"), size_ms * 1000)
-    return _deliveries(recorded, delay_ms).select(
+    return _with_watermarks(deliveries).select(
         "batch_no",
         "row_count",
         "point_count",
@@ -46,21 +48,25 @@ def watermark_progress(
 
 
 def _deliveries(recorded: DataFrame, delay_ms: int) -> DataFrame:
-    """One row per ``batch_no`` with its counts and the watermarks before and after it."""
+    """One row per ``batch_no`` with its counts, and the watermark that it alone would give."""
     is_point = is_finite("data")
     newest_ms = F.max(F.when(is_point, F.unix_millis("event_time")))
-    batches = recorded.groupBy("batch_no").agg(
+    return recorded.groupBy("batch_no").agg(
         F.count("*").alias("row_count"),
         F.count_if(is_point).alias("point_count"),
         ((newest_ms - delay_ms) * 1000).alias("reached_us"),
     )
-    scanned = scan_table(batches, "batch_no", {"watermark_us": max_before(col("reached_us"))})
+
+
+def _with_watermarks(deliveries: DataFrame) -> DataFrame:
+    """Add the watermark before each delivery, ``watermark_us``, and the one after it."""
+    scanned = scan_table(deliveries, "batch_no", {"watermark_us": max_before(col("reached_us"))})
     return scanned.withColumn("next_watermark_us", F.greatest("watermark_us", "reached_us"))
 
 
 def judge_arrivals(recorded: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """The points with ``batch_no``, the watermarks before and after it, and whether ``late``."""
-    watermarks = _deliveries(recorded, delay_ms).select(
+    watermarks = _with_watermarks(_deliveries(recorded, delay_ms)).select(
         "batch_no", "watermark_us", "next_watermark_us"
     )
     late = F.coalesce(col("time_us") <= col("watermark_us"), F.lit(False))

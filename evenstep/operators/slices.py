@@ -170,6 +170,10 @@ def scan_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
     """Add running columns to rows that bring their own ``slice``, rising with ``order``."""
+    # The join implies these filters for the summaries. Stated for both sides, they leave the two
+    # plans equal, so that Spark runs any shuffle beneath them only once.
+    for key in (*keys, "slice"):
+        sliced = sliced.where(F.isnotnull(key))
     outside = _other_slices(sliced, keys, columns).hint("shuffle_hash")
     return _run_across(sliced, outside, keys, order, columns)
 

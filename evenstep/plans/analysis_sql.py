@@ -39,7 +39,7 @@ FROM windows WINDOW recent AS (PARTITION BY id ORDER BY w ROWS 59 PRECEDING)"""
 
 AUTOCORRELATION = _correlations([1, 10, 60, 80, 120, 240], series="true", partner="a.id")
 
-LAGGED_CORRELATION = _correlations([-30, -20, -10, 0, 10, 20, 30], series="id != 'A'", partner="'A'")
+LAGGED_CORRELATION = _correlations([*range(-30, 31, 10)], series="id != 'A'", partner="'A'")
 
 AUTOREGRESSION_FIT = f"""
 WITH {RESAMPLED},

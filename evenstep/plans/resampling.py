@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import col
 
 from evenstep import schemas
 from evenstep.operators import fill, grid, requests
@@ -126,12 +125,10 @@ def advance_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the state after that delivery, and sum up each series' boundary, carry and buffer."""
     data = DataFolder(spark, data_dir)
     state = materialize(Increment(data.saved_state(), data.breakpoints()).next_state(), "state")
-    return state.select(
-        "id",
-        "next_start",
-        col("last_before.event_time").alias("carry_time"),
-        col("last_before.value").alias("carry_value"),
-        F.size("data_buffer").cast("bigint").alias("buffered"),
-        F.array_max("data_buffer.value").alias("buffered_max"),
-        "call_id",
+    return state.groupBy("id", "next_start").agg(
+        F.max("last_before.event_time").alias("carry_time"),
+        F.max("last_before.value").alias("carry_value"),
+        F.sum(F.size("data_buffer")).alias("buffered"),
+        F.max(F.array_max("data_buffer.value")).alias("buffered_max"),
+        F.max("call_id").alias("call_id"),
     )

@@ -36,7 +36,8 @@ RESAMPLE_REQUESTS = f"""
 WITH {INSTANTS},
 wanted AS (
     SELECT request_id, id, window_size,
-           1000 * unnest(generate_series(-{floor('-start_ms', 'window_size')}, end_ms, window_size)) AS w
+           1000 * unnest(generate_series(-{floor('-start_ms', 'window_size')}, end_ms,
+                                         window_size)) AS w
     FROM range_requests WHERE window_size > 0 AND start_ms <= end_ms),
 own AS (
     SELECT id, window_size, {floor('t', 'window_size * 1000')} AS w, count(*) AS n, sum(v) AS total

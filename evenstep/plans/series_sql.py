@@ -11,7 +11,8 @@ flagged AS (
     FROM instants),
 numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY id ORDER BY t) AS stretch FROM flagged),
 stretches AS (
-    SELECT id, label, min(t) AS since, lead(min(t)) OVER (PARTITION BY id ORDER BY stretch) AS until,
+    SELECT id, label, min(t) AS since,
+           lead(min(t)) OVER (PARTITION BY id ORDER BY stretch) AS until,
            count(*) AS instants, max(v) AS peak
     FROM numbered GROUP BY id, stretch, label)"""
 
@@ -74,7 +75,8 @@ stored AS (
     WINDOW walk AS (PARTITION BY id ORDER BY window_start, value NULLS FIRST, window_size)),
 steps AS (
     SELECT id, 2 * n - 1 AS seq_no, make_timestamp(t) AS x, value AS y FROM stored
-    UNION ALL SELECT id, 2 * n, make_timestamp(next_t), value FROM stored WHERE next_t IS NOT NULL)"""
+    UNION ALL
+    SELECT id, 2 * n, make_timestamp(next_t), value FROM stored WHERE next_t IS NOT NULL)"""
 
 STEP_CURVE = f"WITH {_STEPS} SELECT * FROM steps"
 
@@ -88,7 +90,8 @@ WITH {_STEPS}
 SELECT 'breakpoint' AS layer, seq_no, event_time AS x, data::DOUBLE AS y
 FROM ({SORTED_SERIES}) WHERE id = 'A'
 UNION ALL SELECT 'window', n, make_timestamp(t), value FROM stored WHERE id = 'A'
-UNION ALL SELECT 'midpoint', n, make_timestamp(t + window_size * 500), value FROM stored WHERE id = 'A'
+UNION ALL SELECT 'midpoint', n, make_timestamp(t + window_size * 500), value
+          FROM stored WHERE id = 'A'
 UNION ALL SELECT 'step', seq_no, x, y FROM steps WHERE id = 'A'"""
 
 CHART_DOWNSAMPLE = f"WITH {POINTS} " + " UNION ALL ".join(

@@ -30,7 +30,7 @@ from evenstep.streaming.destination import BatchHandler, Destination, drain, out
 from evenstep.streaming.latest import LatestValues
 from evenstep.streaming.layout import Outlook
 from evenstep.streaming.monitor import QualityMonitor
-from evenstep.streaming.resampler import Policy
+from evenstep.streaming.policy import Policy
 from evenstep.streaming.routing import Router
 from evenstep.streaming.silence import ALERTS, start_silence_alerts
 

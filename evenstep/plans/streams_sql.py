@@ -34,7 +34,8 @@ received AS (
     SELECT id, t, v, b.batch_no, b.watermark, b.next_watermark
     FROM points p JOIN watermarks b ON p.batch_no <= b.batch_no),
 own AS (
-    SELECT batch_no, id, {floor('t')} AS w, count(*) AS n, sum(v) AS total FROM received GROUP BY ALL),
+    SELECT batch_no, id, {floor('t')} AS w, count(*) AS n, sum(v) AS total
+    FROM received GROUP BY ALL),
 grid AS (
     SELECT batch_no, id,
            unnest(generate_series({floor(f'greatest(min(t), watermark + {SECOND})')},
@@ -42,7 +43,8 @@ grid AS (
     FROM received GROUP BY batch_no, id, watermark, next_watermark),
 settled AS (
     SELECT g.id, g.w,
-           (coalesce(total, 0) + coalesce(c.v, 0)) / (coalesce(n, 0) + (c.v IS NOT NULL)::INT) AS value
+           (coalesce(total, 0) + coalesce(c.v, 0))
+               / (coalesce(n, 0) + (c.v IS NOT NULL)::INT) AS value
     FROM grid g
     LEFT JOIN own o ON g.batch_no = o.batch_no AND g.id = o.id AND g.w = o.w
     ASOF LEFT JOIN (SELECT batch_no, id, t, max(v) AS v FROM received GROUP BY ALL) c
@@ -57,8 +59,8 @@ first_half AS (
     SELECT batch_no FROM (SELECT DISTINCT batch_no FROM breakpoints)
     QUALIFY ntile(2) OVER (ORDER BY batch_no) = 1)
 SELECT {window_columns()},
-       if(w + {SECOND} <= (SELECT max(next_watermark) FROM watermarks JOIN first_half USING (batch_no)),
-          1, 2) AS run_no
+       if(w + {SECOND} <= (SELECT max(next_watermark)
+                           FROM watermarks JOIN first_half USING (batch_no)), 1, 2) AS run_no
 FROM windows"""
 
 STREAM_WARM_START = f"""
@@ -85,7 +87,8 @@ FROM judged GROUP BY id, edge"""
 STREAM_BATCH_RECONCILE = f"""
 WITH {_STRICT}, {windows(name="complete", last=_LAST_CLOSED)},
 compared AS (
-    SELECT id, abs(complete.value - windows.value) AS gap FROM complete LEFT JOIN windows USING (id, w))
+    SELECT id, abs(complete.value - windows.value) AS gap
+    FROM complete LEFT JOIN windows USING (id, w))
 SELECT id, count(*) AS batch_windows, count(*) - count(gap) AS missing_windows,
        count(*) FILTER (gap > 0.000001) AS changed_windows,
        max(gap) FILTER (gap > 0.000001) AS max_difference
@@ -131,7 +134,8 @@ FROM instants WHERE t <= {FINAL_WATERMARK} QUALIFY data IS DISTINCT FROM previou
 STREAM_DQ_MONITOR = f"""
 SELECT make_timestamp({floor('epoch_us(window_start)', MINUTE)}) AS minute_start,
        count(*) AS row_count, count(*) - count(value) AS null_count,
-       count(*) FILTER (isnan(value)) AS nan_count, count(*) FILTER (copy_no = 2) AS duplicate_windows,
+       count(*) FILTER (isnan(value)) AS nan_count,
+       count(*) FILTER (copy_no = 2) AS duplicate_windows,
        null_count + nan_count + duplicate_windows = 0 AS passed
 FROM (SELECT *, row_number() OVER (PARTITION BY id, window_start) AS copy_no FROM stored_windows)
 GROUP BY 1"""

@@ -25,7 +25,8 @@ FROM checks"""
 
 DQ_NAN_NULL = """
 SELECT id, count(*) AS row_count, count(*) - count(value) AS null_count,
-       count(*) FILTER (isnan(value)) AS nan_count, count(*) FILTER (isinf(value)) AS infinite_count,
+       count(*) FILTER (isnan(value)) AS nan_count,
+       count(*) FILTER (isinf(value)) AS infinite_count,
        make_timestamp(min(bad_t)) AS first_bad, make_timestamp(max(bad_t)) AS last_bad
 FROM (SELECT *, if(isfinite(value), NULL, epoch_us(window_start)) AS bad_t FROM stored_windows)
 GROUP BY id"""
@@ -100,7 +101,8 @@ SELECT id, window_size, label AS info, if(sound, try_cast(word[1] AS INT), NULL)
        CASE WHEN NOT sound OR window_size <= 0 THEN NULL WHEN until < since THEN 0
             ELSE (epoch_ms(until) - epoch_ms(since)) // window_size + 1 END AS expected_windows,
        row_count, distinct_starts,
-       coalesce(row_count = expected_windows AND distinct_starts = expected_windows, false) AS complete
+       coalesce(row_count = expected_windows AND distinct_starts = expected_windows, false)
+           AS complete
 FROM split"""
 
 REPAIR_STORED_WINDOWS = """

@@ -16,12 +16,11 @@ def broken_rules(state: DataFrame, windows: DataFrame) -> DataFrame:
         F.max(start_ms).alias("last_start_ms"),
         F.max(start_ms + col("window_size").cast("decimal(20)")).alias("last_end_ms"),
     )
-    saved = state.select(
-        "id",
-        boundary,
-        F.unix_millis("last_before.event_time").alias("carry_ms"),
-        col("last_before.value").alias("carry_value"),
-        F.unix_millis(F.array_min("data_buffer.event_time")).alias("oldest_buffered_ms"),
+    saved = state.groupBy("id").agg(
+        F.max(boundary).alias("next_start"),
+        F.unix_millis(F.max("last_before.event_time")).alias("carry_ms"),
+        F.max("last_before.value").alias("carry_value"),
+        F.unix_millis(F.min(F.array_min("data_buffer.event_time"))).alias("oldest_buffered_ms"),
     )
     has_emitted = boundary.isNotNull() & F.isnotnull("last_start_ms")
     rules = {

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -50,8 +48,3 @@ def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[N
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so executors need no install."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -48,5 +48,11 @@ SLICE_ROWS = Limit("spark.evenstep.sliceRows", 25_000)
 # Most bytes, uncompressed, of a table that is broadcast; a larger one is joined by shuffle.
 BROADCAST_BYTES = Limit("spark.evenstep.broadcastBytes", 32 * 2**20)
 
+# Most readings in one row of a saved state; a longer buffer continues in further rows.
+BUFFER_READINGS = Limit("spark.evenstep.bufferReadings", 2_000_000)
+
 # Number of series that share one state entry of a stream.
 SHARD_SERIES = Limit("spark.evenstep.shardSeries", 250)
+
+# Most rows of a micro-batch that one task of a stream may have to check for lateness.
+SHARD_ROWS = Limit("spark.evenstep.shardRows", 20_000_000)

@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from evenstep.session import ship_with_tasks
 from evenstep.sources.files import FileSystem
-from evenstep.streaming.resampler import DAWN_MS
-from evenstep.streaming.shards import STATE_NAME, unpack
-
-ship_with_tasks(__name__)
+from evenstep.streaming.cells import unpack
+from evenstep.streaming.policy import DAWN_MS
+from evenstep.streaming.shards import STATE_NAME
 
 _HELD = {
     "id": "string",

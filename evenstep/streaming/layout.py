@@ -1,4 +1,4 @@
-"""How a stateful stream lays out its state. Like its state partitions, this is fixed for life."""
+"""How a stateful stream lays out its work. Like its state partitions, this is fixed for life."""
 
 from __future__ import annotations
 
@@ -8,13 +8,12 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
-from evenstep.session import parallelism, ship_with_tasks
-from evenstep.settings import SHARD_SERIES
+from evenstep.session import parallelism
+from evenstep.settings import SHARD_ROWS, SHARD_SERIES
 from evenstep.sources.files import FileSystem
 
-ship_with_tasks(__name__)
-
 _SHARDS_PER_TASK = 4
 
 
@@ -23,59 +22,78 @@ class Outlook:
     """What a new stream is expected to carry. Rough figures will do.
 
     :param series: how many series there will be; without it, all cores get a share of the state.
+    :param batch_rows: the most rows in one micro-batch; without it, they may be any number.
     :param earliest_ms: a bound on the event times; only needed if they reach back to 1970.
     """
 
     series: int | None = None
+    batch_rows: int | None = None
     earliest_ms: int | None = None
 
     @classmethod
     def of(cls, breakpoints: DataFrame) -> Outlook:
-        """The outlook for a stream like this table."""
-        figures = breakpoints.agg(F.approx_count_distinct("id"), F.unix_millis(F.min("event_time")))
-        return cls(*figures.first())
+        """The outlook for a stream of this table."""
+        figures = F.approx_count_distinct("id"), F.count("*"), F.unix_millis(F.min("event_time"))
+        return cls(*breakpoints.agg(*figures).first())
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The number of shards, the span of a cell, and how far the watermark's clock runs ahead.
-
-    Spark's watermark cannot lie before 1970, so a stream that needs one there shifts its clock.
+    """How points find their state.
+
+    :param shards: the number of state keys.
+    :param cell_ms: the span of a cell in the state.
+    :param drops_late: whether points at or before the watermark are kept out of the state.
+    :param salts: into how many parts a hot shard's input is divided for sieving.
+    :param clock_shift_ms: how far the watermark's clock runs ahead, as Spark's watermark cannot lie
+        before 1970.
     """
 
     shards: int
     cell_ms: int
+    drops_late: bool
+    salts: int = 1
     clock_shift_ms: int = 0
 
+    @classmethod
+    def choose(
+        cls, spark: SparkSession, outlook: Outlook, *, cell_ms: int, delay_ms: int, drops_late: bool
+    ) -> Layout:
+        """The layout that suits a new stream in this session."""
+        shards = salts = _SHARDS_PER_TASK * parallelism(spark)
+        if outlook.series is not None:
+            shards = outlook.series // SHARD_SERIES.get(spark) + 1
+        if outlook.batch_rows is not None:
+            salts = min(salts, outlook.batch_rows // SHARD_ROWS.get(spark) + 1)
+        shift_ms = 0 if outlook.earliest_ms is None else max(0, delay_ms + 1 - outlook.earliest_ms)
+        return cls(shards, cell_ms, drops_late, salts if drops_late else 1, shift_ms)
+
+    def pinned(self, spark: SparkSession, checkpoint: str) -> Layout:
+        """The layout of the stream that owns ``checkpoint``; for a new stream, this one.
+
+        A restart gets the layout of the first start, since another shard count would part series
+        from their state. If that one means something else by its state, the restart is refused.
+        """
+        files, note = FileSystem(spark, checkpoint), f"{checkpoint}/evenstep-layout.json"
+        if not files.exists(note):
+            draft = f"{note}.{uuid.uuid4().hex}"
+            files.write_text(draft, json.dumps(asdict(self)))
+            files.rename(draft, note)
+        first = Layout(**json.loads(files.read_text(note)))
+        if (first.cell_ms, first.drops_late) != (self.cell_ms, self.drops_late):
+            raise ValueError(f"{checkpoint} was made for {first}, which does not suit {self}")
+        return first
+
     @property
     def tasks(self) -> int:
-        """The most state partitions that the shards can fill evenly."""
-        return -(-self.shards // _SHARDS_PER_TASK)
+        """The most state partitions that the stream can fill evenly."""
+        return max(self.salts, -(-self.shards // _SHARDS_PER_TASK))
 
     def shard(self) -> Column:
         """The shard of a row's series."""
         return F.pmod(F.xxhash64("id"), self.shards).alias("shard")
 
-
-def pin_layout(
-    spark: SparkSession, checkpoint: str, cell_ms: int, delay_ms: int, outlook: Outlook
-) -> Layout:
-    """The layout of the stream that owns ``checkpoint``.
-
-    The first start chooses it and notes it there. A restart reads it back, since another shard
-    count would part series from their state; for a like reason another cell size is refused.
-    """
-    files, note = FileSystem(spark, checkpoint), f"{checkpoint}/evenstep-layout.json"
-    if not files.exists(note):
-        if outlook.series is None:
-            shards = _SHARDS_PER_TASK * parallelism(spark)
-        else:
-            shards = outlook.series // SHARD_SERIES.get(spark) + 1
-        shift_ms = 0 if outlook.earliest_ms is None else max(0, delay_ms + 1 - outlook.earliest_ms)
-        draft = f"{note}.{uuid.uuid4().hex}"
-        files.write_text(draft, json.dumps(asdict(Layout(shards, cell_ms, shift_ms))))
-        files.rename(draft, note)
-    layout = Layout(**json.loads(files.read_text(note)))
-    if layout.cell_ms != cell_ms:
-        raise ValueError(f"{checkpoint} holds spans of {layout.cell_ms} ms, not {cell_ms} ms")
-    return layout
+    def watermark_ms(self, clock: TimerValues) -> int | None:
+        """The watermark in event time. Spark reports zero until there is one."""
+        shifted_ms = clock.getCurrentWatermarkInMs()
+        return shifted_ms - self.clock_shift_ms if shifted_ms > 0 else None

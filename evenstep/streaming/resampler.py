@@ -7,8 +7,6 @@ expressions then value and expand them outside Python.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,12 +20,11 @@ from evenstep.operators.buckets import to_buckets
 from evenstep.operators.incremental import saved_boundaries, saved_points
 from evenstep.operators.resample import window_values
 from evenstep.quality.provenance import call_label
-from evenstep.session import ship_with_tasks
-from evenstep.settings import WATERMARK_DELAY_MS, WINDOW_MS
+from evenstep.settings import BLOCK_WINDOWS
+from evenstep.streaming.cells import CELLS, merge_cells
 from evenstep.streaming.layout import Layout
-from evenstep.streaming.shards import CELLS, ShardProcessor, Step, cells_by_shard, merge_cells
-
-ship_with_tasks(__name__)
+from evenstep.streaming.policy import DAWN_MS, Policy
+from evenstep.streaming.shards import ShardProcessor, Step, cells_by_shard
 
 _SERIES = pa.schema(
     {"id": pa.string(), "next_start_ms": pa.int64(), "call_no": pa.int64(), "called_ms": pa.int64()}
@@ -39,53 +36,13 @@ _RUNS = (
     "call_no bigint, by_data boolean, span_start bigint, span_end bigint"
 )
 
-# A boundary before every timestamp.
-DAWN_MS = -(2**62)
-
-
-@dataclass(frozen=True)
-class Policy:
-    """When windows are emitted, and what becomes of late points and idle series.
-
-    :param strict: emit a window once the watermark reaches its end, and drop late points; the
-        output then equals batch resampling of the kept points. Otherwise a window is settled once
-        the watermark reaches its start, and a late point can still be carried into later ones.
-    :param max_idle_ms: carry a point at most this far, then forget its series.
-    :param emit_every_ms: emit only whole spans of this length, a multiple of ``size_ms``.
-    :param wall_clock_timeout_ms: let a series without new points wait this long by the wall clock
-        before it emits, instead of emitting whenever the watermark moves.
-    """
-
-    size_ms: int = WINDOW_MS
-    delay_ms: int = WATERMARK_DELAY_MS
-    strict: bool = True
-    max_idle_ms: int | None = None
-    emit_every_ms: int | None = None
-    wall_clock_timeout_ms: int | None = None
-
-    def __post_init__(self) -> None:
-        if self.size_ms < 1 or self.delay_ms < 0 or self.step_ms % self.size_ms:
-            raise ValueError(f"sizes must be positive and nest, and the delay not negative: {self}")
-
-    @property
-    def step_ms(self) -> int:
-        """The distance between the boundaries at which windows are emitted."""
-        return self.emit_every_ms or self.size_ms
-
-    def boundary_ms(self, watermark_ms: int | None) -> int:
-        """The windows that start before this are final."""
-        if watermark_ms is None:
-            return DAWN_MS
-        closed_ms = watermark_ms - watermark_ms % self.step_ms
-        return closed_ms if self.strict else closed_ms + self.step_ms
-
 
 def resample_stream(
     breakpoints: DataFrame, policy: Policy, layout: Layout, saved_state: DataFrame | None = None
 ) -> DataFrame:
     """The stream ``(id, window_ms, value, observed, info)``, in which each window appears once.
 
-    :param layout: must stay the same for a checkpoint; see ``pin_layout``.
+    :param layout: must stay the same for a checkpoint; see ``Layout.pinned``.
     :param saved_state: a state table that a stream without a checkpoint starts from.
     """
     processor = Resampler(policy, layout)
@@ -97,7 +54,17 @@ def resample_stream(
         initialState=None if saved_state is None else _seeds(saved_state, layout),
     )
     label = call_label(col("call_no"), col("by_data"), col("span_start"), col("span_end") - 1)
-    return window_values(runs.withColumn("info", label), policy.size_ms, "info")
+    pieces = _in_pieces(runs.withColumn("info", label), policy.size_ms)
+    return window_values(pieces, policy.size_ms, "info")
+
+
+def _in_pieces(runs: DataFrame, size_ms: int) -> DataFrame:
+    """Cut runs to a bounded length; a leap of the watermark makes them as long as the leap."""
+    piece_ms = BLOCK_WINDOWS.get(runs.sparkSession) * size_ms
+    starts = F.sequence("run_start", col("run_end") - 1, F.lit(piece_ms))
+    return runs.withColumn("run_start", F.explode(starts)).withColumn(
+        "run_end", F.least("run_end", col("run_start") + piece_ms)
+    )
 
 
 def _seeds(saved_state: DataFrame, layout: Layout) -> GroupedData:
@@ -113,7 +80,7 @@ class Resampler(ShardProcessor):
     """Holds a shard's buckets and, per series, the next window to emit and its last call."""
 
     def __init__(self, policy: Policy, layout: Layout) -> None:
-        super().__init__(layout, drops_late=policy.strict)
+        super().__init__(layout)
         self._policy = policy
 
     def handleInitialState(
@@ -130,40 +97,42 @@ class Resampler(ShardProcessor):
     def advance(
         self, state: list[pa.Table], arrived: pa.Table, watermark_ms: int | None, now_ms: int
     ) -> Step:
-        policy = self._policy
         buckets, series = state or _blank_state()
-        series = _enrol(series, arrived)
-        start_ms, call_no, called_ms = (series[name].to_numpy() for name in _SERIES.names[1:])
-        by_data = np.asarray(pc.is_in(series["id"], arrived["id"]))
-        timeout_ms = policy.wall_clock_timeout_ms
-        called = by_data | (called_ms + timeout_ms <= now_ms if timeout_ms else True)
-        end_ms = np.where(called, np.maximum(start_ms, policy.boundary_ms(watermark_ms)), start_ms)
-
+        boundary_ms = self._policy.boundary_ms(watermark_ms)
+        calls, series = self._call_series(_enrol(series, arrived), arrived, boundary_ms, now_ms)
         # The watermark comes from earlier batches, so windows are settled before the new cells
         # are merged in. The output is then the same whether or not an empty batch ran in between.
+        runs, buckets = self._settle(buckets, calls)
+        buckets = merge_cells([buckets, arrived], self._policy.size_ms)
+        if self._policy.max_idle_ms is not None:
+            starts_later = pc.greater(series["next_start_ms"], boundary_ms)
+            series = series.filter(pc.or_(starts_later, pc.is_in(series["id"], buckets["id"])))
+        if not series.num_rows:
+            return Step(runs, [])
+        timeout_ms = self._policy.wall_clock_timeout_ms
+        wake_ms = pc.min(series["called_ms"]).as_py() + timeout_ms if timeout_ms else None
+        return Step(runs, [buckets, series], wake_ms)
+
+    def _call_series(
+        self, series: pa.Table, arrived: pa.Table, boundary_ms: int, now_ms: int
+    ) -> tuple[pa.Table, pa.Table]:
+        """The span that each series emits now, empty if it is not called, and the series after."""
+        ids, timeout_ms = series["id"], self._policy.wall_clock_timeout_ms
+        start_ms, call_no, called_ms = (series[name].to_numpy() for name in _SERIES.names[1:])
+        by_data = np.asarray(pc.is_in(ids, arrived["id"]))
+        called = by_data | (called_ms + timeout_ms <= now_ms if timeout_ms else True)
+        end_ms = np.where(called, np.maximum(start_ms, boundary_ms), start_ms)
         calls = pa.table(
-            {"call_no": call_no, "by_data": by_data, "span_start": start_ms, "span_end": end_ms}
+            [ids, call_no, by_data, start_ms, end_ms],
+            names=["id", "call_no", "by_data", "span_start", "span_end"],
         )
-        owner = pc.index_in(buckets["id"], series["id"]).to_numpy()
-        runs, buckets = self._settle(buckets, owner, calls)
-        buckets = merge_cells([buckets, arrived], policy.size_ms)
-
-        called_ms = np.where(called, now_ms, called_ms)
-        series = pa.table([series["id"], end_ms, call_no + called, called_ms], schema=_SERIES)
-        if policy.max_idle_ms is not None:
-            waiting = end_ms > policy.boundary_ms(watermark_ms)
-            series = series.filter(waiting | np.asarray(pc.is_in(series["id"], buckets["id"])))
-        wake_ms = int(called_ms.min(initial=now_ms)) + timeout_ms if timeout_ms else None
-        return Step(runs, [buckets, series] if series.num_rows else [], wake_ms)
-
-    def _settle(
-        self, buckets: pa.Table, owner: np.ndarray, calls: pa.Table
-    ) -> tuple[pa.Table, pa.Table]:
-        """The runs inside each series' span, and the buckets that later spans still need.
+        after = [ids, end_ms, call_no + called, np.where(called, now_ms, called_ms)]
+        return calls, pa.table(after, schema=_SERIES)
 
-        ``owner`` holds, for each bucket, the row of ``calls`` that belongs to its series.
-        """
+    def _settle(self, buckets: pa.Table, calls: pa.Table) -> tuple[pa.Table, pa.Table]:
+        """The runs inside each series' span, and the buckets that later spans still need."""
         size_ms, max_idle_ms = self._policy.size_ms, self._policy.max_idle_ms
+        owner = pc.index_in(buckets["id"], calls["id"]).to_numpy()
         calls = calls.take(owner)
         start_ms, end_ms = calls["span_start"].to_numpy(), calls["span_end"].to_numpy()
         latest_us = buckets["latest_us"].to_numpy()

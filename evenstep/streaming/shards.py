@@ -1,18 +1,17 @@
-"""The common ground of the stateful streams: pre-aggregated cells, and state kept per shard.
+"""The common ground of the stateful streams: state kept per shard, safe from hot series.
 
-Two choices keep arbitrary state fast and safe from hot series:
-
-* Points are summed into *cells* before the shuffle, as a partial aggregation would do. What one
-  task sends for a series is bounded by the time covered, not by the number of points, and the
-  state holds one cell per open window.
 * Series are hashed into *shards* of a few hundred. A shard is the state key, so one vectorized
   call and one state access serve all its series.
+* Points are summed into cells before the shuffle, and travel as one *parcel* per task and shard.
+* A stream that drops late points must keep its cells fine until it knows the watermark, which only
+  a stateful operator does. If the stream is heavy, its large parcels are therefore salted and go
+  through a *sieve* first, so that a hot series reaches its shard as one cell per window and salt.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -26,25 +25,14 @@ from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValu
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from evenstep.operators.points import to_points, widen
-from evenstep.session import ship_with_tasks
+from evenstep.streaming.cells import CELLS, admit, merge_cells, pack, to_cells, unpack
 from evenstep.streaming.layout import Layout
 
-ship_with_tasks(__name__)
-
-CELLS = pa.schema(
-    {
-        "id": pa.string(),
-        "first_us": pa.int64(),
-        "latest_us": pa.int64(),
-        "latest_value": pa.float64(),
-        "point_count": pa.int64(),
-        "total": pa.float64(),
-    }
-)
-
 STATE_NAME = "shard"
 
+_PARCELS = "shard bigint, cells binary"
 _POINTS_COMBINED_AT_ONCE = 500_000
+_LEAST_SALTED_BYTES = 8_192
 
 
 def cells_by_shard(breakpoints: DataFrame, processor: ShardProcessor, delay_ms: int) -> GroupedData:
@@ -55,48 +43,25 @@ def cells_by_shard(breakpoints: DataFrame, processor: ShardProcessor, delay_ms:
     """
     layout = processor.layout
     clock = F.timestamp_micros(F.unix_micros("event_time") + layout.clock_shift_ms * 1000)
-    cell_ms = None if processor.drops_late else layout.cell_ms
-    return (
+    cell_ms = None if layout.drops_late else layout.cell_ms
+    parcels = (
         widen(to_points(breakpoints, clock.alias("clock")))
         .withWatermark("clock", f"{delay_ms} milliseconds")
         .select(layout.shard(), "id", "time_us", "value")
-        .mapInArrow(partial(_combine, cell_ms=cell_ms), "shard bigint, cells binary")
-        .groupBy("shard")
+        .mapInArrow(partial(_to_parcels, cell_ms=cell_ms), _PARCELS)
     )
+    if layout.salts > 1:
+        is_large = F.length("cells") >= _LEAST_SALTED_BYTES
+        salt = F.when(is_large, F.pmod(F.xxhash64("cells"), layout.salts)).otherwise(0)
+        salted = parcels.withColumn("salt", salt).groupBy("shard", "salt")
+        parcels = salted.transformWithStateInPandas(_Sieve(layout), _PARCELS, "Append", "EventTime")
+    return parcels.groupBy("shard")
 
 
-def series_codes(cells: pa.Table) -> np.ndarray:
-    """A small integer per row that is equal exactly where the ids are."""
-    return cells["id"].combine_chunks().dictionary_encode().indices.to_numpy()
-
-
-def merge_cells(parts: Iterable[pa.Table], cell_ms: int | None) -> pa.Table:
-    """One cell per series and span of ``cell_ms``, each series together and in time order.
-
-    Without ``cell_ms``, cells are the widest that no watermark can divide: watermarks are whole
-    milliseconds, so each whole millisecond is a cell, and so is the time between two of them.
-    """
-    cells = pa.concat_tables(parts).combine_chunks()
-    if not cells.num_rows:
-        return cells
-    series, latest_us = series_codes(cells), cells["latest_us"].to_numpy()
-    order = np.lexsort((cells["latest_value"].to_numpy(), latest_us, series))
-    slots = latest_us // (cell_ms * 1000) if cell_ms else latest_us // 1000 - -latest_us // 1000
-    breaks = np.flatnonzero(np.diff(series[order]) | np.diff(slots[order]))
-    starts = np.append(0, breaks + 1)
-    merged = cells.take(order[np.append(breaks, len(order) - 1)])
-    for name, fold in (("first_us", np.minimum), ("point_count", np.add), ("total", np.add)):
-        folded = fold.reduceat(cells[name].to_numpy()[order], starts)
-        merged = merged.set_column(merged.schema.get_field_index(name), name, pa.array(folded))
-    return merged
-
-
-def _combine(batches: Iterator[pa.RecordBatch], cell_ms: int | None) -> Iterator[pa.RecordBatch]:
+def _to_parcels(batches: Iterator[pa.RecordBatch], cell_ms: int | None) -> Iterator[pa.RecordBatch]:
     for points in _gather(batches, _POINTS_COMBINED_AT_ONCE):
-        time_us, value, ones = points["time_us"], points["value"], np.ones(len(points), np.int64)
-        singles = pa.table([points["id"], time_us, time_us, value, ones, value], schema=CELLS)
-        sharded = singles.append_column("shard", points["shard"])
-        cells = merge_cells([sharded], cell_ms).sort_by("shard")
+        singles = to_cells(points).append_column("shard", points["shard"])
+        cells = merge_cells([singles], cell_ms).sort_by("shard")
         shards, starts, sizes = np.unique(cells["shard"], return_index=True, return_counts=True)
         cells = cells.drop_columns("shard")
         packed = [pack(cells.slice(start, size)) for start, size in zip(starts, sizes)]
@@ -115,18 +80,30 @@ def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(gathered)
 
 
-def pack(table: pa.Table) -> bytes:
-    """A table in Arrow's compressed stream format."""
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+def _open(parcels: Iterator[pd.DataFrame], layout: Layout, clock: TimerValues) -> pa.Table:
+    """The cells of a group's parcels, merged as they come so that they need not fit in memory."""
+    late_until_ms = layout.watermark_ms(clock) if layout.drops_late else None
+    cells = CELLS.empty_table()
+    for chunk in parcels:
+        admitted = admit(chunk["cells"], layout.cell_ms, late_until_ms)
+        cells = merge_cells([cells, admitted], layout.cell_ms) if cells.num_rows else admitted
+    return cells
 
 
-def unpack(packed: bytes) -> pa.Table:
-    """The table that ``pack`` was given."""
-    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+class _Sieve(StatefulProcessor):
+    """Drops late cells and coarsens the rest. It keeps no state; it only needs the watermark."""
+
+    def __init__(self, layout: Layout) -> None:
+        self._layout = layout
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        pass
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        cells = _open(rows, self._layout, timerValues)
+        return iter([pd.DataFrame({"shard": [key[0]], "cells": [pack(cells)]})])
 
 
 class Step(NamedTuple):
@@ -144,9 +121,8 @@ class Step(NamedTuple):
 class ShardProcessor(StatefulProcessor):
     """Keeps a shard's tables and its one timer, and calls ``advance`` on data and on timeout."""
 
-    def __init__(self, layout: Layout, drops_late: bool) -> None:
+    def __init__(self, layout: Layout) -> None:
         self.layout = layout
-        self.drops_late = drops_late
 
     @abstractmethod
     def advance(
@@ -162,13 +138,7 @@ class ShardProcessor(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        watermark_ms = self._watermark(timerValues)
-        arrived = CELLS.empty_table()
-        for chunk in rows:
-            cells = pa.concat_tables(map(unpack, chunk["cells"]))
-            if self.drops_late and watermark_ms is not None:
-                cells = cells.filter(cells["latest_us"].to_numpy() > watermark_ms * 1000)
-            arrived = merge_cells([arrived, cells], self.layout.cell_ms)
+        arrived = _open(rows, self.layout, timerValues)
         return self._call(self.load(cancel_timer=True), arrived, timerValues)
 
     def handleExpiredTimer(
@@ -198,11 +168,6 @@ class ShardProcessor(StatefulProcessor):
         self, state: list[pa.Table], arrived: pa.Table, clock: TimerValues
     ) -> Iterator[pd.DataFrame]:
         now_ms = clock.getCurrentProcessingTimeInMs()
-        step = self.advance(state, arrived, self._watermark(clock), now_ms)
+        step = self.advance(state, arrived, self.layout.watermark_ms(clock), now_ms)
         self.save(step.state, step.wake_ms or clock.getCurrentWatermarkInMs() + 1)
         return iter([step.output.to_pandas(use_threads=False)] if step.output.num_rows else [])
-
-    def _watermark(self, clock: TimerValues) -> int | None:
-        """Spark reports zero until there is a watermark."""
-        shifted_ms = clock.getCurrentWatermarkInMs()
-        return shifted_ms - self.layout.clock_shift_ms if shifted_ms > 0 else None

@@ -9,19 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
 
-from evenstep.session import ship_with_tasks
 from evenstep.settings import SILENCE_MS, WATERMARK_DELAY_MS
+from evenstep.streaming.cells import merge_cells, series_codes
 from evenstep.streaming.destination import Destination
-from evenstep.streaming.layout import Layout, Outlook, pin_layout
-from evenstep.streaming.shards import (
-    ShardProcessor,
-    Step,
-    cells_by_shard,
-    merge_cells,
-    series_codes,
-)
-
-ship_with_tasks(__name__)
+from evenstep.streaming.layout import Layout, Outlook
+from evenstep.streaming.shards import ShardProcessor, Step, cells_by_shard
 
 ALERTS = "id string, silent_since timestamp, alert_time timestamp, held_value double"
 
@@ -35,7 +27,8 @@ def start_silence_alerts(
 ) -> StreamingQuery:
     """Append one alert per silence, as soon as the watermark proves it. Late points are ignored."""
     spark = breakpoints.sparkSession
-    layout = pin_layout(spark, destination.checkpoint, silence_ms, delay_ms, outlook)
+    chosen = Layout.choose(spark, outlook, cell_ms=silence_ms, delay_ms=delay_ms, drops_late=True)
+    layout = chosen.pinned(spark, destination.checkpoint)
     watcher = SilenceWatcher(layout)
     silences = cells_by_shard(breakpoints, watcher, delay_ms).transformWithStateInPandas(
         watcher, "id string, latest_us bigint, latest_value double", "Append", "EventTime"
@@ -52,9 +45,6 @@ def start_silence_alerts(
 class SilenceWatcher(ShardProcessor):
     """Keeps cells as long as the silence itself, so that a silence can only lie between two."""
 
-    def __init__(self, layout: Layout) -> None:
-        super().__init__(layout, drops_late=True)
-
     def advance(
         self, state: list[pa.Table], arrived: pa.Table, watermark_ms: int | None, now_ms: int
     ) -> Step:

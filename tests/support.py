@@ -9,9 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from evenstep.settings import BLOCK_WINDOWS, BROADCAST_BYTES, SHARD_SERIES, SLICE_ROWS
+from evenstep import settings
 
-TINY_LIMITS = {BLOCK_WINDOWS.key: 37, SLICE_ROWS.key: 5, BROADCAST_BYTES.key: 1, SHARD_SERIES.key: 3}
+TINY_LIMITS = {
+    settings.BLOCK_WINDOWS.key: 37,
+    settings.SLICE_ROWS.key: 5,
+    settings.BROADCAST_BYTES.key: 1,
+    settings.BUFFER_READINGS.key: 10,
+    settings.SHARD_SERIES.key: 3,
+    settings.SHARD_ROWS.key: 600,
+}
 
 # How DuckDB types what Spark calls a timestamp and a string, once they are Arrow.
 _SAME_AS = {pa.timestamp("us"): pa.timestamp("us", "UTC"), pa.large_string(): pa.string()}
@@ -67,13 +74,14 @@ def assert_same(actual, expected, absolute=1e-9):
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         found, wanted = actual[name], expected[name]
-        if pa.types.is_floating(found.type):
-            tolerance = {"rtol": 1e-9, "atol": absolute} if name in inexact else {"rtol": 0, "atol": 0}
-            equal = np.isclose(found, wanted, equal_nan=True, **tolerance)
+        if name in inexact:
+            equal = np.isclose(found, wanted, rtol=1e-9, atol=absolute, equal_nan=True)
+        elif pa.types.is_floating(found.type):
+            equal = np.isclose(found, wanted, rtol=0, atol=0, equal_nan=True)
         else:
             equal = np.asarray(pc.equal(found, wanted).fill_null(True))
-        wrong = np.flatnonzero(~equal | (np.asarray(found.is_null()) != np.asarray(wanted.is_null())))
+        wrong = np.flatnonzero(~equal | np.not_equal(found.is_null(), wanted.is_null()))
         assert not wrong.size, (
-            f"{wrong.size} rows differ in {name}: "
-            f"{actual.take(wrong[:2]).to_pylist()} instead of {expected.take(wrong[:2]).to_pylist()}"
+            f"{wrong.size} rows differ in {name}: {actual.take(wrong[:2]).to_pylist()} "
+            f"instead of {expected.take(wrong[:2]).to_pylist()}"
         )

@@ -176,8 +176,9 @@ def _awkward_state(rng, origin):
         return [(time_us, _any_value(rng)) for time_us in times]
 
     boundary = origin // 1000 - 180_000
+    long_buffer = some(60, -185, -120) + [None, (None, 1.0)]
     return [
-        ("A", some(60, -185, -120) + [None, (None, 1.0)], (origin - 181 * SECOND, 0.1), boundary, 9),
+        ("A", long_buffer, (origin - 181 * SECOND, 0.1), boundary, 9),
         ("B", [], (origin - 9_000 * SECOND, 4.0), boundary - 2_500, 3),
         ("a", some(5, -180, -170), None, boundary + 7_250, 0),
         ("", some(5, -180, -170), (origin - 180 * SECOND, None), boundary, 1),
@@ -195,8 +196,10 @@ def _awkward_requests(rng, origin_ms):
         start = origin_ms + rng.randrange(-200, 500) * rng.choice([1000, 997])
         end = start + rng.randrange(-2, 60) * (size or 1000) + rng.choice([0, 0, 3])
         series = rng.choice(["A", "A", "unknown", None, *IDS])
-        rows.append((series, rng.choice([start] * 9 + [None]), rng.choice([end] * 9 + [None]), size))
-    rows += [("A", -5_500, 1_000, 1000), *[("flood", origin_ms + 3000, origin_ms + 3000, 1000)] * 20]
+        bounds = [rng.choice([bound] * 9 + [None]) for bound in (start, end)]
+        rows.append((series, *bounds, size))
+    rows += [("A", -5_500, 1_000, 1000)]
+    rows += [("flood", origin_ms + 3000, origin_ms + 3000, 1000)] * 20
     return [(request_id, *row) for request_id, row in enumerate(rows)]
 
 

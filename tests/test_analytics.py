@@ -90,6 +90,19 @@ def test_thinning_is_a_fair_and_repeatable_coin(spark, data_root):
         assert abs(sum(coins) - len(coins) / 2) <= 3 * math.sqrt(len(coins))
 
 
+@pytest.mark.parametrize("length", [1, 7])
+def test_trailing_stats_cover_exactly_their_length(spark, awkward_dir, awkward_windows, length):
+    expected = []
+    for name, windows in awkward_windows.items():
+        values = list(windows.values())
+        for place, start_us in enumerate(windows):
+            recent = values[: place + 1][-length:]
+            expected.append((name, start_us, fmean(recent), min(recent), max(recent)))
+    rows = DataFolder(spark, awkward_dir).points()
+    stats = moving.trailing_stats(rows, Grid.covering(rows), length)
+    assert_rows(stats.drop("value", "delta"), expected)
+
+
 @pytest.mark.parametrize("alpha", [0.1, 0.9])
 def test_smoothing_follows_its_recurrence(spark, awkward_dir, awkward_windows, any_limits, alpha):
     expected = []

@@ -7,6 +7,8 @@ from evenstep import cli
 from evenstep.plans.streams_sql import END_TO_END_JOB
 from tests.support import assert_same, run_sql, tuples
 
+EVENTS = "~/events --columns user_id value ts"
+
 
 @pytest.fixture
 def run(spark, tmp_path, awkward_dir):
@@ -57,7 +59,7 @@ def test_a_damaged_table_fails_the_check_until_it_is_mended(run):
 
 
 def test_a_foreign_table_is_resampled_alike_as_a_stream_and_in_increments(run, read):
-    source = "--breakpoints ~/events --columns user_id value ts --window-ms 600000"
+    source = f"--breakpoints {EVENTS} --window-ms 600000"
     run(f"process {source} --windows ~/streamed --once --series 9")
     run(f"increment {source} --windows ~/batched --state ~/state --number 1")
     assert not read("streamed").isEmpty()
@@ -67,9 +69,9 @@ def test_a_foreign_table_is_resampled_alike_as_a_stream_and_in_increments(run, r
 @pytest.mark.parametrize(
     ("command", "written"),
     [
-        ("import --source ~/events --columns user_id value ts --breakpoints ~/t --quarantine ~/q", "t"),
-        ("rollup --breakpoints ~/breakpoints --into ~/t --once --series 20", "t"),
-        ("alerts --breakpoints ~/breakpoints --into ~/t --once --series 20", "t"),
+        (f"import --source {EVENTS} --breakpoints ~/t --quarantine ~/q", "t"),
+        ("rollup --breakpoints ~/breakpoints --into ~/t --once --series 20 --batch-rows 999", "t"),
+        ("alerts --breakpoints ~/breakpoints --into ~/t --once --series 20 --batch-rows 999", "t"),
         ("route --breakpoints ~/breakpoints --into ~/t --once", "t/clean"),
         ("latest --breakpoints ~/breakpoints --into ~/t --once", "t"),
         ("changes --breakpoints ~/breakpoints --into ~/t --once", "t/changes"),

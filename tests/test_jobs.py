@@ -13,8 +13,10 @@ from evenstep.operators.lateness import judge_arrivals
 from evenstep.operators.resample import as_window_table, resample_points
 from evenstep.plans import resampling, series, upkeep
 from evenstep.plans.data import DataFolder
+from evenstep.quality.state import broken_rules
 from evenstep.quality.windows import require_even
 from evenstep.session import configured
+from evenstep.settings import BUFFER_READINGS
 from evenstep.sources.commits import AppendTable, VersionedTable
 from evenstep.sources.tables import write_table
 from tests.support import assert_same, tuples
@@ -28,6 +30,12 @@ def data(spark, awkward_dir):
     return DataFolder(spark, awkward_dir)
 
 
+@pytest.fixture
+def short_buffers(spark):
+    with configured(spark, {BUFFER_READINGS.key: 8}):
+        yield
+
+
 def windows(spark, rows):
     return spark.createDataFrame(table("stored_windows", rows))
 
@@ -68,7 +76,7 @@ def test_an_import_puts_each_row_in_exactly_one_table(spark, data, tmp_path):
     assert set(tuples(rejected.select("verdict"))) == {("no_id",), ("no_time",), ("not_finite",)}
 
 
-def test_increments_add_up_to_one_batch_run_even_if_repeated(spark, data, tmp_path):
+def test_increments_add_up_to_one_batch_run_even_if_repeated(spark, data, tmp_path, short_buffers):
     states = VersionedTable(spark, str(tmp_path / "state"), schemas.SAVED_STATE)
     written = AppendTable(spark, str(tmp_path / "windows"), schemas.WINDOWS)
     rows, delivery = data.breakpoints(), F.floor((F.unix_micros("event_time") - RECENT) / 2.2e8)
@@ -76,6 +84,9 @@ def test_increments_add_up_to_one_batch_run_even_if_repeated(spark, data, tmp_pa
         maintenance.run_increment(rows.where(delivery == number), number, states, written)
     (boundary_ms,) = states.read().agg(F.max("next_start")).first()
     assert_same(written.read(), resample(rows).where(F.unix_millis("window_start") < boundary_ms))
+    hot_rows = states.read().where("id = 'A'").collect()
+    assert len(hot_rows) > 1 and sum(row.last_before is not None for row in hot_rows) == 1
+    assert broken_rules(states.read(), written.read()).isEmpty()
     with pytest.raises(ValueError, match="too late"):
         maintenance.run_increment(rows, -2, states, written)
 

@@ -54,7 +54,8 @@ def test_a_series_starts_on_the_grid_even_if_its_first_point_does_not(spark):
 
 def test_windows_before_the_first_point_can_be_had_as_nulls(spark, any_limits):
     windows = resample(one_series(spark, [(301, 10)]), 3, between_ms=(0, 305), leading_nulls=True)
-    assert by_start(windows) == [(start, None) for start in range(0, 300, 3)] + [(300, 10), (303, 10)]
+    blanks = [(start, None) for start in range(0, 300, 3)]
+    assert by_start(windows) == [*blanks, (300, 10), (303, 10)]
 
 
 def test_repeats_count_and_the_greatest_value_of_an_instant_is_carried(spark):
@@ -81,7 +82,7 @@ def test_a_backward_range_is_empty(spark):
 
 
 def test_forward_fill_never_fills_backward(spark):
-    rows = [reading("A", 0, 1, origin=0), reading("B", 1.5, 2, origin=0), reading("A", 2, 3, origin=0)]
+    rows = [reading(*row, origin=0) for row in [("A", 0, 1), ("B", 1.5, 2), ("A", 2, 3)]]
     filled = forward_fill(to_points(breakpoints(spark, rows))).where("id = 'B'")
     assert by_start(filled, "carried_value", "closing_value") == [
         (0, None, None),

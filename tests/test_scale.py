@@ -119,7 +119,9 @@ def test_a_salted_join_spreads_a_hot_key(spark, unmerged, how):
     assert largest_share(joined.select("*", task()).where("id = 'hot'"), "task", "peak") < 0.5
 
 
-@pytest.mark.parametrize(("limit", "join"), [(2_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "join"), [(2_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")]
+)
 def test_a_lookup_is_broadcast_only_within_the_byte_limit(spark, plan_of, limit, join):
     lookup = spark.range(1).select("id", F.repeat(F.lit("x"), 1_500).alias("text"))
     with configured(spark, {BROADCAST_BYTES.key: limit}):

@@ -12,11 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
+from evenstep.streaming.cells import CELLS, admit, merge_cells, pack
 from evenstep.streaming.layout import Layout
-from evenstep.streaming.resampler import Policy, Resampler
-from evenstep.streaming.shards import CELLS
+from evenstep.streaming.policy import Policy
+from evenstep.streaming.resampler import Resampler
 from evenstep.streaming.silence import SilenceWatcher
 from tests import plain
+from tests.support import tuples
 
 SIZE_MS, DELAY_MS, SILENCE_MS = 3, 5, 4
 
@@ -39,6 +41,10 @@ POLICIES = st.builds(
 thorough = settings(max_examples=1_000, deadline=None, derandomize=True, database=None)
 
 
+def resampler(policy):
+    return Resampler(policy, Layout(1, policy.size_ms, drops_late=policy.strict))
+
+
 def as_cells(points):
     rows = ((name, time_us, time_us, value, 1, value) for name, time_us, value in points)
     return pa.Table.from_pylist([dict(zip(CELLS.names, row)) for row in rows], CELLS)
@@ -56,7 +62,7 @@ def calls(history, drops_late):
 
 def emitted(processor, history):
     state, rows = [], []
-    for points, watermark_ms in calls(history, processor.drops_late):
+    for points, watermark_ms in calls(history, processor.layout.drops_late):
         output, state, _ = processor.advance(state, as_cells(points), watermark_ms, now_ms=0)
         rows += output.to_pylist()
     return rows
@@ -83,7 +89,7 @@ def test_each_window_is_emitted_once_from_the_points_known_by_then(history, poli
                 values = plain.members(own, start_ms * 1000, SIZE_MS * 1000, max_idle_us)
                 expected += [(name, start_ms, approx(fmean(values)))] if values else []
         known += points
-    runs = emitted(Resampler(policy, Layout(1, SIZE_MS)), history)
+    runs = emitted(resampler(policy), history)
     assert sorted(windows_of(runs)) == sorted(expected)
 
 
@@ -92,16 +98,25 @@ def test_each_window_is_emitted_once_from_the_points_known_by_then(history, poli
 def test_each_silence_that_the_watermark_proves_is_reported_once(history):
     batches, watermarks = zip(*calls(history, drops_late=True))
     instants = {point[:2]: point[2] for point in sorted(sum(batches, []))}
-    expected = [
-        (name, time_us, value)
-        for (name, time_us), value in instants.items()
-        if time_us <= (watermarks[-1] - SILENCE_MS) * 1000
-        and not any(other == name and 0 < at - time_us <= SILENCE_MS * 1000 for other, at in instants)
-    ]
-    alerts = emitted(SilenceWatcher(Layout(1, SILENCE_MS)), history)
+
+    def opens_silence(name, time_us):
+        deadline_us = time_us + SILENCE_MS * 1000
+        answered = any(other == name and time_us < at <= deadline_us for other, at in instants)
+        return not answered and deadline_us <= watermarks[-1] * 1000
+
+    expected = [(*instant, value) for instant, value in instants.items() if opens_silence(*instant)]
+    alerts = emitted(SilenceWatcher(Layout(1, SILENCE_MS, drops_late=True)), history)
     assert sorted(tuple(alert.values()) for alert in alerts) == expected
 
 
+@thorough
+@given(st.lists(POINTS, max_size=30), st.integers(-15, 25))
+def test_summing_before_the_shuffle_never_mixes_late_points_with_others(points, watermark_ms):
+    parcels = [pack(merge_cells([as_cells(part)], None)) for part in (points[::2], points[1::2])]
+    on_time = as_cells([point for point in points if point[1] > watermark_ms * 1000])
+    assert tuples(admit(parcels, SIZE_MS, watermark_ms)) == tuples(merge_cells([on_time], SIZE_MS))
+
+
 def test_a_strict_window_waits_for_its_end_and_a_lenient_one_for_its_start():
     watermarks_ms = [-1, 0, 999, 1000]
     assert [Policy().boundary_ms(ms) for ms in watermarks_ms] == [-1000, 0, 0, 1000]
@@ -110,7 +125,7 @@ def test_a_strict_window_waits_for_its_end_and_a_lenient_one_for_its_start():
 
 def test_a_silent_series_waits_for_the_wall_clock():
     policy = Policy(SIZE_MS, DELAY_MS, strict=False, wall_clock_timeout_ms=10_000)
-    processor = Resampler(policy, Layout(1, SIZE_MS))
+    processor = resampler(policy)
     first = processor.advance([], as_cells([("A", 0, 1.0), ("B", 0, 2.0)]), None, now_ms=50_000)
     second = processor.advance(first.state, as_cells([("A", 9000, 3.0)]), 4, now_ms=59_999)
     third = processor.advance(second.state, as_cells([]), 4, now_ms=second.wake_ms)
@@ -120,7 +135,7 @@ def test_a_silent_series_waits_for_the_wall_clock():
 
 
 def test_a_shard_whose_series_have_all_expired_releases_its_state():
-    processor = Resampler(Policy(SIZE_MS, DELAY_MS, max_idle_ms=6), Layout(1, SIZE_MS))
+    processor = resampler(Policy(SIZE_MS, DELAY_MS, max_idle_ms=6))
     state = processor.advance([], as_cells([("A", 0, 1.0)]), None, now_ms=0).state
     assert processor.advance(state, as_cells([]), 8, now_ms=0).state
     assert not processor.advance(state, as_cells([]), 9, now_ms=0).state

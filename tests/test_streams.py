@@ -1,29 +1,34 @@
 """Real streams: late points, idle series, restarts, crashes and labels."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from evenstep import Destination, Policy, Processor, schemas
+from evenstep import Destination, Grid, Policy, Processor, schemas
 from evenstep.jobs.processor import MINUTES
+from evenstep.operators.lateness import judge_arrivals
+from evenstep.operators.resample import as_window_table, resample_points
 from evenstep.plans import streams
 from evenstep.plans.data import DataFolder
 from evenstep.quality.provenance import audit_calls
+from evenstep.session import configured
+from evenstep.settings import SHARD_ROWS
 from evenstep.sources.commits import AppendTable
 from evenstep.sources.replay import Replay
 from evenstep.streaming.changes import ChangeFilter
 from evenstep.streaming.checkpoints import held_state
 from evenstep.streaming.destination import drain, outlast_input, running
 from evenstep.streaming.latest import LatestValues
-from evenstep.streaming.layout import Outlook, pin_layout
+from evenstep.streaming.layout import Layout, Outlook
 from evenstep.streaming.monitor import QualityMonitor
 from evenstep.streaming.routing import Router
 from tests.support import assert_same, tuples
 from tests.tables import RECENT, SECOND, breakpoints, reading
 
 TWENTY_SECONDS = Policy(size_ms=20_000)
-FEW_SERIES = Outlook(series=3)
+FEW_SERIES = Outlook(series=3, batch_rows=4)
 
 # The watermarks after these deliveries are -59.5, 40, 41, 70 and 140 seconds.
 DELIVERIES = [
@@ -73,13 +78,28 @@ def test_the_strict_stream_drops_late_points_and_fills_idle_series(spark, replay
 
 
 @pytest.mark.parametrize(("strict", "expected"), [(True, STRICT_VALUES), (False, LENIENT_VALUES)])
-def test_stopping_after_every_delivery_changes_nothing(spark, replay, destination, strict, expected):
+def test_a_stop_after_every_delivery_changes_nothing(spark, replay, destination, strict, expected):
     processor = Processor(destination, Policy(size_ms=20_000, strict=strict), FEW_SERIES)
     for _ in DELIVERIES:
         drain(processor.start(replay.release(1).stream()))
     assert values_by_series(destination.read(spark, schemas.WINDOWS)) == expected
 
 
+def test_a_hot_series_is_sieved_in_parts_to_the_batch_result(spark, destination):
+    number = F.col("id")
+    rows = spark.range(0, 60_000, 1, 6).select(
+        F.when(number % 5 > 0, "hot").otherwise((number % 7).cast("string")).alias("id"),
+        (number % 11).cast("float").alias("data"),
+        F.timestamp_micros(RECENT + number * 2_500).alias("event_time"),
+        F.when((number % 2 == 0) & (number < 45_678), 0).otherwise(1).alias("batch_no"),
+    )
+    with configured(spark, {SHARD_ROWS.key: 20_000}), Replay(rows) as replay:
+        drain(Processor(destination, Policy(), Outlook.of(rows)).start(replay.release().stream()))
+    closed = Grid(1_000, RECENT // 1000, RECENT // 1000 + 89_000)
+    expected = resample_points(judge_arrivals(rows).where("NOT late"), closed)
+    assert_same(destination.read(spark, schemas.WINDOWS), as_window_table(expected, 1_000))
+
+
 def test_a_batch_that_runs_again_after_a_crash_adds_no_window(spark, replay, destination):
     processor = Processor(destination, TWENTY_SECONDS, FEW_SERIES)
     drain(processor.start(replay.release(2).stream()))
@@ -124,11 +144,12 @@ def test_live_timeouts_emit_silent_series_under_true_labels(spark, replay, tmp_p
     assert tuples(last_calls) == [(name, "timeout", settled_us, True) for name in "ABC"]
 
 
-def test_a_restart_keeps_its_shards_and_refuses_another_window_size(spark, tmp_path):
-    first = pin_layout(spark, str(tmp_path), 1_000, 60_000, Outlook(series=1_000_000))
-    assert pin_layout(spark, str(tmp_path), 1_000, 60_000, FEW_SERIES) == first
+@pytest.mark.parametrize("change", [{"cell_ms": 5_000}, {"drops_late": False}])
+def test_a_restart_keeps_its_shards_and_refuses_other_rules(spark, tmp_path, change):
+    first = Layout(4_000, 1_000, drops_late=True, salts=7).pinned(spark, str(tmp_path))
+    assert Layout(1, 1_000, drops_late=True).pinned(spark, str(tmp_path)) == first
     with pytest.raises(ValueError):
-        pin_layout(spark, str(tmp_path), 5_000, 60_000, FEW_SERIES)
+        replace(first, **change).pinned(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize(
