@@ -1,7 +1,7 @@
 """Forecast the held-out end of each series, to be judged against carrying forward.
 
-Each series picks, by backtests on its own history, between three kinds of forecast: stay level,
-continue the recent trend, or repeat its cycle.
+Each series picks, by backtests on its own history, between four kinds of forecast: stay level,
+return to its usual level, continue the recent trend, or repeat its cycle.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ Model = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # How far back the models look, in horizons; cycles of up to a third of this are found.
 _CONTEXT_HORIZONS = 60
 _BACKTESTS = 6
-_CYCLES_AVERAGED = 3
+_CYCLES_AVERAGED = 5
 
 # A model must beat staying level by this factor in the backtests, or it may have won by luck.
 _MARGIN = 0.9
@@ -76,22 +76,43 @@ def backtest_forecasts(
 def predict(history: np.ndarray, horizon: int) -> np.ndarray:
     """The next ``horizon`` values according to the model that did best on ``history``."""
     steps = np.arange(1, horizon + 1)
-    period = _dominant_period(history)
-    origins = range(len(history) - horizon, max(period, horizon) - 1, -horizon)[:_BACKTESTS]
+    if _has_stalled(history):
+        return _level(history, steps)
+    calm = _without_spikes(history)
+    period = _dominant_period(calm)
+    origins = range(len(calm) - horizon, max(period, horizon) - 1, -horizon)[:_BACKTESTS]
 
     def error(model: Model) -> float:
-        misses = (model(history[:at], steps) - history[at : at + horizon] for at in origins)
+        misses = (model(calm[:at], steps) - calm[at : at + horizon] for at in origins)
         return sum(np.abs(miss).sum() for miss in misses)
 
     scores = {_level: _MARGIN * error(_level)}
-    scores |= {model: error(model) for model in (_trend, _cycle(period))}
-    return min(scores, key=scores.get)(history, steps)
+    scores |= {model: error(model) for model in (_usual_level, _trend, _cycle(period))}
+    return min(scores, key=scores.get)(calm, steps)
+
+
+def _has_stalled(history: np.ndarray) -> bool:
+    """Whether the series has now stood still for longer than ever before, as a dead sensor does."""
+    changes = np.flatnonzero(np.diff(history))
+    pauses = np.diff(changes, prepend=-1, append=len(history) - 1)
+    return pauses.argmax() == len(pauses) - 1
+
+
+def _without_spikes(history: np.ndarray) -> np.ndarray:
+    """The history with its far outliers, which would decide every backtest, set to the median."""
+    low, median, high = np.quantile(history, [0.1, 0.5, 0.9])
+    is_spike = (high > low) & (np.abs(history - median) > 2 * (high - low))
+    return np.where(is_spike, median, history)
 
 
 def _level(history: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return np.full(len(steps), history[-1])
 
 
+def _usual_level(history: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    return np.full(len(steps), np.median(history[-4 * len(steps) :]))
+
+
 def _trend(history: np.ndarray, steps: np.ndarray) -> np.ndarray:
     span = min(len(history), 2 * len(steps))
     return history[-1] + steps * (history[-1] - history[-span]) / span
@@ -108,8 +129,7 @@ def _cycle(period: int) -> Model:
 
 def _dominant_period(history: np.ndarray) -> int:
     """The lag of the highest autocorrelation past its first dip below zero; 1 without one."""
-    calm = np.clip(history, *np.quantile(history, [0.02, 0.98]))
-    spectrum = np.fft.rfft(calm - calm.mean(), 1 << (2 * len(calm)).bit_length())
-    similarity = np.fft.irfft(np.abs(spectrum) ** 2)[: len(calm) // 3]
+    spectrum = np.fft.rfft(history - history.mean(), 1 << (2 * len(history)).bit_length())
+    similarity = np.fft.irfft(np.abs(spectrum) ** 2)[: len(history) // 3]
     dips = np.flatnonzero(similarity < 0)
     return int(dips[0] + similarity[dips[0] :].argmax()) if dips.size else 1

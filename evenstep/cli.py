@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import signal
 import sys
 import time
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from functools import partial
+from textwrap import indent
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +24,7 @@ from evenstep.operators.binding import Binding
 from evenstep.plans import analysis, resampling, series, streams, upkeep
 from evenstep.quality.windows import QualityError, require_sane
 from evenstep.session import build_session
-from evenstep.settings import SILENCE_MS, WATERMARK_DELAY_MS, WINDOW_MS
+from evenstep.settings import FILES_PER_BATCH, SILENCE_MS, WATERMARK_DELAY_MS, WINDOW_MS
 from evenstep.sources.commits import AppendTable, VersionedTable
 from evenstep.sources.files import FileSystem
 from evenstep.sources.tables import FILE_FORMATS, clock_ticks, read_table, stream_table
@@ -36,6 +39,7 @@ from evenstep.streaming.routing import Router
 from evenstep.streaming.silence import start_silence_alerts
 
 Command = Callable[[SparkSession, Namespace], None]
+Scan = Callable[[SparkSession, str, str, str], DataFrame]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,6 +50,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except QualityError as error:
         print(error, file=sys.stderr)
         return 1
+    except KeyboardInterrupt:
+        return 128 + signal.SIGINT
     return 0
 
 
@@ -75,7 +81,7 @@ def _process(spark: SparkSession, args: Namespace) -> None:
     )
     saved = read_table(spark, args.saved_state, schemas.SAVED_STATE) if args.saved_state else None
     processor = Processor(_destination(args, args.windows), policy, _outlook(args), saved)
-    drain(processor.start(_breakpoints(spark, args, stream_table), "info"))
+    drain(processor.start(_arrivals(spark, args), "info"))
 
 
 def _system(spark: SparkSession, args: Namespace) -> None:
@@ -97,35 +103,34 @@ def _rollup(spark: SparkSession, args: Namespace) -> None:
     """Resample a stream and append a summary of each series per finished minute."""
     policy = Policy(args.window_ms, args.delay_ms)
     processor = Processor(_destination(args, args.into), policy, _outlook(args))
-    drain(processor.start_minute_rollup(_breakpoints(spark, args, stream_table)))
+    drain(processor.start_minute_rollup(_arrivals(spark, args)))
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
     """Append an alert whenever a series of a stream falls silent."""
-    stream, destination = _breakpoints(spark, args, stream_table), _destination(args, args.into)
-    outlook = _outlook(args)
-    drain(start_silence_alerts(stream, destination, args.silence_ms, args.delay_ms, outlook))
+    stream, destination = _arrivals(spark, args), _destination(args, args.into)
+    drain(start_silence_alerts(stream, destination, args.silence_ms, args.delay_ms, _outlook(args)))
 
 
 def _route(spark: SparkSession, args: Namespace) -> None:
     """Split a stream into a clean table and a quarantine, with counts per batch."""
-    _handle(args, _breakpoints(spark, args, stream_table), Router(spark, args.into, args.delay_ms))
+    _handle(args, _arrivals(spark, args), Router(spark, args.into, args.delay_ms))
 
 
 def _latest(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of every series' current value up to date from a stream."""
-    _handle(args, _breakpoints(spark, args, stream_table), LatestValues(spark, args.into))
+    _handle(args, _arrivals(spark, args), LatestValues(spark, args.into))
 
 
 def _changes(spark: SparkSession, args: Namespace) -> None:
     """Pass on only those readings of a stream that change their series' value."""
     sieve = ChangeFilter(spark, args.into, args.delay_ms)
-    _handle(args, _breakpoints(spark, args, stream_table), sieve)
+    _handle(args, _arrivals(spark, args), sieve)
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check a growing window table continuously, with a verdict per minute."""
-    windows = stream_table(spark, args.windows, schemas.WINDOWS, args.format)
+    windows = _follower(args)(spark, args.windows, schemas.WINDOWS, args.format)
     _handle(args, windows, QualityMonitor(spark, args.into))
 
 
@@ -186,17 +191,25 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(args, ready_made_queries()[args.name](spark, args.data))
 
 
-def _breakpoints(spark: SparkSession, args: Namespace, scan: Callable = read_table) -> DataFrame:
+def _breakpoints(spark: SparkSession, args: Namespace, scan: Scan = read_table) -> DataFrame:
     if not args.columns:
         return scan(spark, args.breakpoints, schemas.BREAKPOINTS, args.format)
     found = spark.read.load(args.breakpoints, format=args.format).schema.toDDL()
     return Binding(*args.columns).breakpoints(scan(spark, args.breakpoints, found, args.format))
 
 
+def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _breakpoints(spark, args, _follower(args))
+
+
 def _windows(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.windows, schemas.WINDOWS, args.format)
 
 
+def _follower(args: Namespace) -> Scan:
+    return partial(stream_table, files_per_batch=args.batch_files)
+
+
 def _ticks(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_table(spark, args.ticks, schemas.TICKS) if args.ticks else clock_ticks(spark)
 
@@ -231,6 +244,7 @@ _OPTIONS = {
     "timeout-ms": {"type": int, "help": "let silent series emit after this much wall-clock time"},
     "saved-state": {"help": "state table to begin from if there is no checkpoint"},
     "series": {"type": int, "help": "expected number of series, to size the state"},
+    "batch-files": {"type": int, "default": FILES_PER_BATCH, "help": "most files per micro-batch"},
     "batch-rows": {"type": int, "help": "most rows expected in one micro-batch"},
     "seconds": {"type": float, "default": 0.0, "help": "run for at least this long"},
     "id": {"default": "A", "help": "the series to chart"},
@@ -256,7 +270,7 @@ def _parser() -> ArgumentParser:
         command.add_argument("--format", default="parquet", help="Spark data source of the tables")
         return command
 
-    stateful = "once columns delay-ms series batch-rows"
+    stateful = "once batch-files columns delay-ms series batch-rows"
     add("write", _write, "breakpoints", "ticks once")
     add(
         "process",
@@ -267,10 +281,10 @@ def _parser() -> ArgumentParser:
     add("system", _system, "breakpoints windows", "ticks seconds window-ms delay-ms")
     add("rollup", _rollup, "breakpoints into", f"{stateful} window-ms")
     add("alerts", _alerts, "breakpoints into", f"{stateful} silence-ms")
-    add("route", _route, "breakpoints into", "once delay-ms")
-    add("latest", _latest, "breakpoints into", "once columns")
-    add("changes", _changes, "breakpoints into", "once delay-ms")
-    add("monitor", _monitor, "windows into", "once")
+    add("route", _route, "breakpoints into", "once batch-files delay-ms")
+    add("latest", _latest, "breakpoints into", "once batch-files columns")
+    add("changes", _changes, "breakpoints into", "once batch-files delay-ms")
+    add("monitor", _monitor, "windows into", "once batch-files")
     add("inspect", _inspect, "breakpoints windows chart", "id html columns")
     add("state", _state, "windows", "output")
     add("check", _check, "windows")
@@ -280,5 +294,10 @@ def _parser() -> ArgumentParser:
     add("import", _import, "source breakpoints quarantine", "columns")
     add("compact", _compact, "source into", "time")
     query = add("query", _query, "data", "output")
-    query.add_argument("name", choices=sorted(ready_made_queries()))
+    query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n\n".join(
+        f"{name}\n{indent(inspect.getdoc(function), '    ')}"
+        for name, function in ready_made_queries().items()
+    )
     return parser

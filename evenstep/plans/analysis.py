@@ -35,12 +35,15 @@ def _on_grid(
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series ``A`` and ``B`` side by side on one time axis."""
+    """The series ``A`` and ``B`` side by side, as the wide table of multivariate methods."""
     return across.side_by_side(*_on_grid(spark, data_dir), {"a": "A", "b": "B"})
 
 
 def cross_series_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum, mean and range over all series for each second."""
+    """The sum, mean and range over all series for each second.
+
+    Every series weighs the same, and a silent one counts at its carried value.
+    """
     return across.totals_per_window(*_on_grid(spark, data_dir))
 
 
@@ -55,13 +58,16 @@ def exponential_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' correlation with its own past, to find repeating patterns."""
+    """Each series' correlation with its own past at ``OWN_LAGS_S``, to find repeating patterns.
+
+    It is null where either side never varies.
+    """
     correlations = correlation.correlate_with_past(*_on_grid(spark, data_dir), OWN_LAGS_S)
     return correlations.withColumnRenamed("lag", "lag_seconds")
 
 
 def lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which series move with ``A``, and whether they lead or follow it."""
+    """Which series move with ``A``: at a positive lag they follow it, at a negative they lead."""
     correlations = correlation.correlate_with_series(*_on_grid(spark, data_dir), "A", LEADER_LAGS_S)
     return correlations.withColumnRenamed("lag", "lag_seconds")
 
@@ -72,27 +78,43 @@ def autoregression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seconds that depart from their series' usual course over the cycle."""
+    """The seconds that depart from their series' usual course over the cycle.
+
+    The usual course is the mean of each ten-second slot. A second is reported if it is further from
+    that than ``ANOMALY_SCORE`` times the series' typical residual.
+    """
     return seasonal.departures(*_on_grid(spark, data_dir), CYCLE_MS, 10 * SECOND_MS, ANOMALY_SCORE)
 
 
 def level_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series cut at its level shifts into steady segments."""
+    """Each series cut at its level shifts into steady segments, with their length and mean.
+
+    A cut must leave 30 seconds on each side and explain over 5 percent of the series' variation.
+    """
     return segments.steady_segments(*_on_grid(spark, data_dir))
 
 
 def despike_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' normal range, with its spikes removed."""
+    """Each series' normal range, since a carried spike would spoil many windows.
+
+    Points beyond ``SPIKE_DEVIATIONS`` from the mean are removed, again and again until none is.
+    """
     return despike.clip_spikes(DataFolder(spark, data_dir).points(), SPIKE_DEVIATIONS)
 
 
 def forecast_last_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts of the held-out last minute, beside the truth and the carried value."""
+    """Forecasts of the held-out last minute, beside the truth and the carried value.
+
+    Only series with five minutes of varying history take part.
+    """
     return forecast.backtest_forecasts(*_on_grid(spark, data_dir), horizon=60, least_history=300)
 
 
 def series_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series in six groups by the shape of their course, minute by minute."""
+    """The series in up to six groups by the shape of their course, whatever their level or unit.
+
+    ``distance`` says how far a series' minute-by-minute profile is from the mean of its group.
+    """
     profiles = shapes.shape_profiles(*_on_grid(spark, data_dir, MINUTE_MS))
     return shapes.cluster_profiles(profiles, clusters=6)
 

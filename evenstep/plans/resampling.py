@@ -27,19 +27,30 @@ ZOOM_LEVELS_MS = (SECOND_MS, 10 * SECOND_MS, MINUTE_MS)
 
 
 def resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series second by second, with gaps filled by the carried value."""
+    """Every series second by second, so that methods which need equal steps can use it.
+
+    A second's value is the plain mean of its points and the series' latest earlier point. Each
+    series runs from its first point to the table's last.
+    """
     return resampling.resample(DataFolder(spark, data_dir).breakpoints())
 
 
 def resample_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A backfill of ``BACKFILL_RANGE``, into which each series' last earlier value is carried."""
+    """A backfill of ``BACKFILL_RANGE``, both ends included, without recomputing the rest.
+
+    Each series' last earlier value is carried in, so the values are those of a full run.
+    """
     first_ms, last_ms = (int(bound.timestamp() * 1000) for bound in BACKFILL_RANGE)
     breakpoints = DataFolder(spark, data_dir).breakpoints()
     return resampling.resample(breakpoints, between_ms=(first_ms, last_ms))
 
 
 def resample_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that each request asks for, in its own series, range and size."""
+    """The windows that each request asks for, in its own series, range and size.
+
+    Requests with a missing field, a size below one or a backward range get none. Past its last
+    point, a series keeps its value for as long as is asked.
+    """
     data = DataFolder(spark, data_dir)
     return requests.resample_on_request(data.points(), data.range_requests())
 
@@ -57,29 +68,47 @@ def resample_long_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resample_time_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each second's mean by how long each value held, which bursts of points cannot bias."""
+    """Each second's mean by how long each value held, which bursts of points cannot bias.
+
+    It comes with the least and greatest value held, and the microseconds in which any value held.
+    """
     return fill.weight_by_time(DataFolder(spark, data_dir).points())
 
 
 def resample_multi_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series at all ``ZOOM_LEVELS_MS``, in one table partitioned by window size."""
+    """Every series at all ``ZOOM_LEVELS_MS``, for readers who zoom in and out.
+
+    Each level is computed from the points, not from a finer level's means, and is written to a
+    folder of its own.
+    """
     breakpoints = DataFolder(spark, data_dir).breakpoints()
     windows = resampling.resample_at_sizes(breakpoints, ZOOM_LEVELS_MS)
     return write_table(windows, work_folder(spark, "zoom-levels"), partition_by="window_size")
 
 
 def ffill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All series forward-filled onto one common grid, without averaging."""
+    """All series forward-filled onto one common grid, as a full matrix without averaging.
+
+    Each second has the point carried into it and the value that leaves it, null before the series
+    begins.
+    """
     return fill.forward_fill(DataFolder(spark, data_dir).points())
 
 
 def window_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points behind each resampled value, the carried one included."""
+    """The points behind each resampled value, to explain a surprising one.
+
+    There is a row for each point inside a window, and one flagged ``carried`` for the point carried
+    into it.
+    """
     return fill.list_members(DataFolder(spark, data_dir).points())
 
 
 def bucket_agg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mergeable summary of each populated window; nothing is filled."""
+    """The count, sum and latest point of each populated second; nothing is filled.
+
+    Windows of any multiple of a second can be computed from this without the points.
+    """
     return to_buckets(DataFolder(spark, data_dir).points(), WINDOW_MS).select(
         "id",
         F.timestamp_millis("bucket_ms").alias("window_start"),
@@ -91,7 +120,7 @@ def bucket_agg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested range as its evenly stepped instants."""
+    """Each requested range as its evenly stepped instants, from its start and without its end."""
     return requests.expand_ranges(DataFolder(spark, data_dir).range_requests())
 
 
@@ -102,19 +131,26 @@ def series_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_union_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' points merged with an empty grid into one timeline."""
+    """Each series' points plus one empty placeholder per second, for a fill rule of your own."""
     points = DataFolder(spark, data_dir).points()
     return grid.union_with_grid(points, grid.Grid.covering(points))
 
 
 def value_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value that each request's series held when its range starts."""
+    """The value that each request's series held when its range starts, without resampling.
+
+    Every request gets a row, with nulls if its series had no point by then.
+    """
     data = DataFolder(spark, data_dir)
     return requests.look_up_values(data.points(), data.range_requests())
 
 
 def incremental_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that continue the saved run, with the breakpoint table as its next delivery."""
+    """Continue the saved run in batch, with the breakpoint table as its next delivery.
+
+    Each series emits from its saved boundary through the second that holds the watermark. The
+    windows are appended under the delivery's number, so repeating it adds nothing.
+    """
     data = DataFolder(spark, data_dir)
     table = AppendTable(spark, work_folder(spark, "increments"), schemas.WINDOWS)
     table.append(Increment(data.saved_state(), data.breakpoints()).windows(), number=1)
@@ -122,7 +158,10 @@ def incremental_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advance_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the state after that delivery, and sum up each series' boundary, carry and buffer."""
+    """Write the state after that delivery, so that the next run need not read history.
+
+    The result sums up each series' new boundary, carry and buffer. No boundary ever moves back.
+    """
     data = DataFolder(spark, data_dir)
     state = materialize(Increment(data.saved_state(), data.breakpoints()).next_state(), "state")
     return state.groupBy("id", "next_start").agg(

@@ -19,7 +19,10 @@ DEADBAND = 2.0
 
 
 def bind_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the event table as breakpoints, and return every row with its verdict."""
+    """Import the event table as breakpoints, and return every row with its verdict.
+
+    Rows without a key or a time, and readings that are not finite as floats, go to a quarantine.
+    """
     folder = work_folder(spark, "import")
     judged = import_table(
         DataFolder(spark, data_dir).events(),
@@ -49,12 +52,18 @@ def tag_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def thin_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each point, flagged if it belongs to a repeatable half of its series' instants."""
+    """Each point, flagged if it belongs to a pseudo-random half of its series' instants.
+
+    The choice depends only on the series and the time, so it is the same in every run.
+    """
     return points.mark_half(DataFolder(spark, data_dir).breakpoints())
 
 
 def last_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series with its current value and the span of its observations."""
+    """Every series with its current value and the span of its observations.
+
+    Current means latest by event time, not by arrival. Series without a point are listed too.
+    """
     return points.series_overview(DataFolder(spark, data_dir).breakpoints())
 
 
@@ -73,14 +82,18 @@ def preview_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inspect_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart marks that compare one series' raw points with its stored windows."""
+    """The chart marks that compare one series' raw points with its stored windows.
+
+    There are four layers: breakpoints, windows, their midpoints and the step curve. Bad rows stay
+    in, as they are what one is looking for.
+    """
     data = DataFolder(spark, data_dir)
     chart_path = work_folder(spark, "chart")
     return inspect_series(data.breakpoints(), data.stored_windows(), INSPECTED_SERIES, chart_path)
 
 
 def step_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored series as the vertices of a step curve."""
+    """Every stored series as the corners of a curve that holds each value until the next."""
     return curves.step_curves(DataFolder(spark, data_dir).stored_windows())
 
 
@@ -90,29 +103,41 @@ def window_midpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four points per series and minute that keep its outline."""
+    """The first, last, lowest and highest point per series and minute, to chart huge series."""
     outline = curves.outline(DataFolder(spark, data_dir).points())
     return outline.withColumnRenamed("window_start", "minute_start")
 
 
 def valid_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A history table that says from when to when each value held."""
+    """A history table that says from when to when each value held.
+
+    Sending a value again does not start a new interval, and each series' last one is open.
+    """
     return changes.value_history(DataFolder(spark, data_dir).points())
 
 
 def threshold_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a series stayed above ``EPISODE_LIMIT``."""
+    """The stretches in which a series stayed above ``EPISODE_LIMIT``, with length and peak.
+
+    Only a point at or below the limit ends an episode; silence does not.
+    """
     return changes.episodes_above(DataFolder(spark, data_dir).points(), EPISODE_LIMIT)
 
 
 def to_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the window table as just the rows where a value changes."""
+    """Archive the window table as just the rows where a value changes.
+
+    Holding these forward gives back every finite window.
+    """
     windows = DataFolder(spark, data_dir).stored_windows()
     return materialize(changes.windows_to_breakpoints(windows), "archive")
 
 
 def deadband_compress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that moved more than ``DEADBAND`` from the last one kept."""
+    """Shrink noisy series to the readings that moved more than ``DEADBAND`` from the last kept.
+
+    Holding them forward is never further off than that.
+    """
     kept = deadband.compress(DataFolder(spark, data_dir).points(), DEADBAND)
     event_time = F.timestamp_micros("time_us").alias("event_time")
     return kept.select("id", event_time, col("value").cast("float").alias("data"))

@@ -50,7 +50,10 @@ SNAPSHOTS = (
 
 
 def writer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breakpoint table that the writer makes of the ticks, stopped halfway and restarted."""
+    """The breakpoint table that the writer makes of the ticks, one row for each.
+
+    The stream is stopped halfway and restarted, and neither loses nor repeats a tick.
+    """
     ticks = DataFolder(spark, data_dir).ticks()
     destination = Destination.fresh(spark, "writer")
     with Replay(ticks, by_time(ticks, "tick_time", DELIVERIES)) as replay:
@@ -60,9 +63,11 @@ def writer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def processor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job, stopped halfway and restarted.
+    """The main job: stream the breakpoints into an append-only table of seconds.
 
-    Idle series are filled, and late points still refresh the carried value.
+    A second is settled once the watermark reaches its start. Idle series are filled, and a late
+    point changes no settled window but may be carried into later ones. The stream is stopped
+    halfway and restarted, which shows only in the ``info`` labels.
     """
     breakpoints = DataFolder(spark, data_dir).breakpoints()
     destination = Destination.fresh(spark, "processor")
@@ -124,13 +129,20 @@ def live_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict stream: only closed windows, and no late points."""
+    """The strict stream, which emits only closed windows and drops late points.
+
+    Its output equals batch resampling of the points it kept. ``filled`` marks the windows that have
+    no point of their own.
+    """
     destination = _process(DataFolder(spark, data_dir), STRICT, (~col("observed")).alias("filled"))
     return destination.read(spark, f"{schemas.WINDOWS}, filled boolean")
 
 
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict stream in three runs on one checkpoint: half the input, the rest, and nothing."""
+    """The strict stream in three runs on one checkpoint: half the input, the rest, and nothing.
+
+    ``run_no`` names the run that wrote each window.
+    """
     breakpoints = DataFolder(spark, data_dir).breakpoints()
     destination = Destination.fresh(spark, "restart")
     processor = Processor(destination, STRICT, Outlook.of(breakpoints))
@@ -142,13 +154,20 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fresh strict stream that begins from the saved state, as after a lost checkpoint."""
+    """A fresh strict stream that begins from the saved state, as after a lost checkpoint.
+
+    Saved readings count as points but do not move the watermark, and no series emits before its
+    saved boundary.
+    """
     data = DataFolder(spark, data_dir)
     return _process(data, STRICT, saved_state=data.saved_state()).read(spark, schemas.WINDOWS)
 
 
 def stream_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict stream, forgetting series that have been silent for ``MAX_IDLE_MS``."""
+    """The strict stream, forgetting series that have been silent for ``MAX_IDLE_MS``.
+
+    A dead series then costs neither state nor output, and one that returns starts without a carry.
+    """
     destination = _process(DataFolder(spark, data_dir), Policy(max_idle_ms=MAX_IDLE_MS))
     return destination.read(spark, schemas.WINDOWS)
 
@@ -179,7 +198,10 @@ def stream_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert whenever a series has sent nothing for ten seconds of event time."""
+    """One alert whenever a series has sent nothing for ten seconds of event time.
+
+    It says since when, and what value the series was left at.
+    """
     breakpoints = DataFolder(spark, data_dir).breakpoints()
     destination, outlook = Destination.fresh(spark, "alerts"), Outlook.of(breakpoints)
     _play(breakpoints, lambda rows: start_silence_alerts(rows, destination, outlook=outlook))
@@ -192,12 +214,18 @@ def stream_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' current value, kept up to date by upsert."""
+    """Every series' current value and point count, kept up to date by upsert.
+
+    No point is too late to be counted, but an older one never replaces a newer.
+    """
     return _handle(DataFolder(spark, data_dir).breakpoints(), LatestValues).table.read()
 
 
 def stream_change_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings of the stream that change their series' value, in event-time order."""
+    """The readings of a chatty, disordered stream that change their series' value.
+
+    They are judged in event-time order, once the watermark has passed them.
+    """
     sieve = _handle(DataFolder(spark, data_dir).breakpoints(), ChangeFilter)
     return sieve.changes.read().select("id", "event_time", "data", "previous_data")
 

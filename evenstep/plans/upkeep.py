@@ -21,7 +21,10 @@ CANDIDATE_SIZES_MS = (100, 1_000, 5_000, 20_000, 60_000)
 
 
 def sanity_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gate of the window table: no NaN, no null and no window twice."""
+    """The gate of the window table: no NaN, no null and no window twice.
+
+    There is one row per check, with its violations. The ``check`` command fails on any.
+    """
     return windows.sanity_report(DataFolder(spark, data_dir).stored_windows())
 
 
@@ -36,35 +39,52 @@ def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes, overlaps and windows off the grid."""
+    """The windows that break equal sampling: after a hole, overlapping, or off the grid."""
     return windows.spacing_faults(DataFolder(spark, data_dir).stored_windows())
 
 
 def dq_input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What would distort each raw series' windows."""
+    """What would distort each raw series' windows.
+
+    It counts missing and bad readings, repeats, instants with conflicting values, and points that
+    were overtaken on their way in.
+    """
     return inputs.profile_series(DataFolder(spark, data_dir).breakpoints())
 
 
 def dq_state_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the saved state contradicts itself or the window table."""
+    """Where the saved state contradicts itself or the window table.
+
+    Run it before resuming: each row names a way in which a series would lose or repeat windows.
+    """
     data = DataFolder(spark, data_dir)
     return state.broken_rules(data.saved_state(), data.stored_windows())
 
 
 def provenance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls that emitted the stored windows, and whether their output is complete."""
+    """The calls that emitted the stored windows, and whether their output is complete.
+
+    A call is complete if it has exactly as many distinct windows as the span in its label holds.
+    """
     return provenance.audit_calls(DataFolder(spark, data_dir).stored_windows())
 
 
 def repair_stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window table without its bad rows, with repeats merged and holes filled."""
+    """The window table mended without its readings, so that it passes the checks.
+
+    Unusable rows go to a quarantine, repeats are merged to their greatest value, and holes are
+    filled forward. ``repair`` says which happened to each window.
+    """
     folder = work_folder(spark, "repair")
     damaged = DataFolder(spark, data_dir).stored_windows()
     return maintenance.repair(damaged, f"{folder}/windows", f"{folder}/quarantine")
 
 
 def rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild a working copy of the window table, and sum it up per series and UTC day."""
+    """Replace a working copy of the window table with windows computed afresh.
+
+    The new table must pass the checks first. The result sums it up per series and UTC day.
+    """
     data = DataFolder(spark, data_dir)
     working_copy = f"{work_folder(spark, 'rebuild')}/windows"
     data.stored_windows().write.parquet(working_copy)
@@ -89,7 +109,10 @@ def closed_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points that arrived behind the watermark, and whether they were useless as carry."""
+    """The points that arrived behind the watermark, and by how much.
+
+    One is ``superseded`` if a newer point was already consumed, which makes it useless as carry.
+    """
     return lateness.late_points(DataFolder(spark, data_dir).breakpoints())
 
 
@@ -100,7 +123,11 @@ def split_at_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the windows of the on-time points, then merge in the late ones; ``old_value`` stays."""
+    """Write the windows of the on-time points, then correct that table with the late ones.
+
+    A late point also changes the windows that it is carried into. ``old_value`` keeps the value
+    from before, and is null where the window is new.
+    """
     data = DataFolder(spark, data_dir)
     path = f"{work_folder(spark, 'late-merge')}/windows"
     arrivals, grid = lateness.judge_arrivals(data.breakpoints()), Grid.covering(data.points())
@@ -110,7 +137,7 @@ def late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each of the ``CANDIDATE_DELAYS_S`` would find late."""
+    """The points, series and windows that each of ``CANDIDATE_DELAYS_S`` would find late."""
     return tuning.weigh_delays(DataFolder(spark, data_dir).breakpoints(), CANDIDATE_DELAYS_S)
 
 
@@ -125,5 +152,8 @@ def fill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_mask_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well carrying forward would bridge the periodic outage in each series."""
+    """How well carrying forward would bridge an outage in each series.
+
+    The points in the periodic outage are hidden, and compared with the value carried across it.
+    """
     return inputs.outage_error(DataFolder(spark, data_dir).points())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from evenstep.settings import TICKS_PER_SECOND
+from evenstep.settings import FILES_PER_BATCH, TICKS_PER_SECOND
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]", "timeZone": "UTC"}
 _EXACT_TEXT = {
@@ -29,10 +29,15 @@ def read_table(
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: str, table_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    table_format: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Follow an append-only table as a stream."""
-    return _load(spark.readStream, path, schema, table_format)
+    """Follow an append-only table as a stream, oldest files first."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _load(reader, path, schema, table_format)
 
 
 def _load(

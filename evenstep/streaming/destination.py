@@ -20,6 +20,7 @@ from evenstep.sources.tables import FILE_FORMATS, read_table, stream_table
 BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.1
+_SINK_LOG = "_spark_metadata"
 
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 
@@ -67,6 +68,8 @@ class Destination:
 
         :param most_tasks: bounds the state partitions of a new stream; each costs in every batch.
         """
+        if self.table_format in FILE_FORMATS:
+            self._require_no_loss(stream.sparkSession, f"{self.table}/{_SINK_LOG}")
         options = FILE_FORMATS.get(self.table_format, {})
         writer = stream.writeStream.format(self.table_format).options(path=self.table, **options)
         return self._start(stream.sparkSession, writer, most_tasks)
@@ -75,6 +78,7 @@ class Destination:
         self, stream: DataFrame, handler: BatchHandler, most_tasks: int | None = None
     ) -> StreamingQuery:
         """Start handing micro-batches to ``handler``, which must bear seeing the last one again."""
+        self._require_no_loss(stream.sparkSession, self.table)
         writer = stream.writeStream.foreachBatch(handler)
         return self._start(stream.sparkSession, writer, most_tasks)
 
@@ -86,6 +90,18 @@ class Destination:
         """The table as a stream of its committed appends."""
         return stream_table(spark, self.table, schema, self.table_format)
 
+    def _require_no_loss(self, spark: SparkSession, commit_log: str) -> None:
+        """Refuse a table and a checkpoint that do not belong together.
+
+        Tables take each batch number once. A stream that lost its checkpoint counts from zero
+        again, so its first batches would be skipped without a word.
+        """
+        tables, progress = FileSystem(spark, self.table), FileSystem(spark, self.checkpoint)
+        if tables.names(self.table) and not progress.names(f"{self.checkpoint}/offsets"):
+            raise ValueError(f"{self.table} has rows but no checkpoint; write to a new table")
+        if progress.names(f"{self.checkpoint}/commits") and not tables.exists(commit_log):
+            raise ValueError(f"{self.table} was replaced since its stream ran; write to a new one")
+
     def _start(
         self, spark: SparkSession, writer: DataStreamWriter, most_tasks: int | None
     ) -> StreamingQuery:

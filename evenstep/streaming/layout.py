@@ -15,6 +15,7 @@ from evenstep.settings import SHARD_ROWS, SHARD_SERIES
 from evenstep.sources.files import FileSystem
 
 _SHARDS_PER_TASK = 4
+_CELLS_PER_SHARD = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,7 @@ class Layout:
         if outlook.series is not None:
             shards = outlook.series // SHARD_SERIES.get(spark) + 1
         if outlook.batch_rows is not None:
+            shards = max(shards, outlook.batch_rows // _CELLS_PER_SHARD)
             salts = min(salts, outlook.batch_rows // SHARD_ROWS.get(spark) + 1)
         shift_ms = 0 if outlook.earliest_ms is None else max(0, delay_ms + 1 - outlook.earliest_ms)
         return cls(shards, cell_ms, drops_late, salts if drops_late else 1, shift_ms)

@@ -185,6 +185,14 @@ def test_the_forecaster_continues_cycles_and_trends():
     assert forecast.predict(seconds[:-60], 60) == approx(seconds[-60:], rel=0.001)
 
 
+def test_the_forecaster_sees_through_a_spike_and_a_dead_sensor():
+    saw = np.arange(1_260.0) % 240
+    spiked, stalled = saw[:-60].copy(), np.append(saw[:-90], [7.0] * 30)
+    spiked[-1] = 1e6
+    assert forecast.predict(spiked, 60) == approx(saw[-60:])
+    assert forecast.predict(stalled, 60) == approx(7.0)
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "generated_dir"])
 def test_clusters_are_settled_and_better_than_their_seeds(spark, request, folder):
     folder = request.getfixturevalue(folder)

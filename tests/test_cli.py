@@ -86,3 +86,10 @@ def test_a_command_fills_its_table(run, read, command, written):
 def test_a_ready_made_query_is_shown(run, awkward_dir, capsys):
     run(f"query sanity_check_job --data {awkward_dir}")
     assert "duplicate" in capsys.readouterr().out
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    printed = capsys.readouterr().out
+    assert all(f"\n{name}\n    " in printed for name in cli.ready_made_queries())

@@ -94,6 +94,17 @@ def test_a_stream_round_trips_through_each_file_format(spark, tmp_path, table_fo
     assert_same(destination.read(spark, schemas.RECORDED_BREAKPOINTS), rows)
 
 
+def test_a_stream_refuses_a_table_that_its_checkpoint_did_not_write(spark, tmp_path):
+    destination = Destination.beside(str(tmp_path / "table"))
+    with Replay(breakpoints(spark, [reading("A", 0, 1)])) as replay:
+        drain(destination.append(replay.release().stream()))
+        with pytest.raises(ValueError, match="no checkpoint"):
+            Destination(destination.table, str(tmp_path / "new")).append(replay.stream())
+        replace_table(spark.range(1), destination.table)
+        with pytest.raises(ValueError, match="replaced"):
+            destination.append(replay.stream())
+
+
 def test_the_live_writer_follows_the_clock_until_it_is_stopped(spark, tmp_path):
     destination = Destination.beside(str(tmp_path / "table"), live=True)
 
