@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import inspect
+import math
 import signal
 import sys
 import time
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from textwrap import indent
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from evenstep import schemas
 from evenstep.jobs import maintenance
@@ -30,7 +34,7 @@ from evenstep.sources.files import FileSystem
 from evenstep.sources.tables import FILE_FORMATS, clock_ticks, read_table, stream_table
 from evenstep.streaming.changes import ChangeFilter
 from evenstep.streaming.checkpoints import held_state
-from evenstep.streaming.destination import BatchHandler, Destination, drain, wait_until
+from evenstep.streaming.destination import BatchHandler, Destination, running, wait_until
 from evenstep.streaming.latest import LatestValues
 from evenstep.streaming.layout import Outlook
 from evenstep.streaming.monitor import QualityMonitor
@@ -50,8 +54,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except QualityError as error:
         print(error, file=sys.stderr)
         return 1
-    except KeyboardInterrupt:
-        return 128 + signal.SIGINT
     return 0
 
 
@@ -67,7 +69,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _write(spark: SparkSession, args: Namespace) -> None:
     """Append a tick feed to a breakpoint table until stopped."""
-    drain(start_writer(_ticks(spark, args), _destination(args, args.breakpoints)))
+    _serve(start_writer(_ticks(spark, args), _destination(args, args.breakpoints)))
 
 
 def _process(spark: SparkSession, args: Namespace) -> None:
@@ -81,19 +83,20 @@ def _process(spark: SparkSession, args: Namespace) -> None:
     )
     saved = read_table(spark, args.saved_state, schemas.SAVED_STATE) if args.saved_state else None
     processor = Processor(_destination(args, args.windows), policy, _outlook(args), saved)
-    drain(processor.start(_arrivals(spark, args), "info"))
+    _serve(processor.start(_arrivals(spark, args), "info"))
 
 
 def _system(spark: SparkSession, args: Namespace) -> None:
-    """Run writer and processor side by side, then check the window table."""
+    """Run writer and processor side by side until stopped, then check the window table."""
     breakpoints, windows = (
         Destination.beside(table, live=True, table_format=args.format)
         for table in (args.breakpoints, args.windows)
     )
     policy = Policy(args.window_ms, args.delay_ms, strict=False)
-    with run_system(_ticks(spark, args), breakpoints, windows, policy) as system:
-        deadline = time.monotonic() + args.seconds
-        wait_until(lambda: time.monotonic() >= deadline, system.writer, system.processor)
+    ticks = _ticks(spark, args)
+    with _stop_request() as stop, run_system(ticks, breakpoints, windows, policy) as system:
+        queries, deadline = (system.writer, system.processor), time.monotonic() + args.seconds
+        wait_until(lambda: stop.is_set() or time.monotonic() >= deadline, *queries)
         if args.ticks:
             system.catch_up()
     _check(spark, args)
@@ -103,13 +106,14 @@ def _rollup(spark: SparkSession, args: Namespace) -> None:
     """Resample a stream and append a summary of each series per finished minute."""
     policy = Policy(args.window_ms, args.delay_ms)
     processor = Processor(_destination(args, args.into), policy, _outlook(args))
-    drain(processor.start_minute_rollup(_arrivals(spark, args)))
+    _serve(processor.start_minute_rollup(_arrivals(spark, args)))
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
     """Append an alert whenever a series of a stream falls silent."""
     stream, destination = _arrivals(spark, args), _destination(args, args.into)
-    drain(start_silence_alerts(stream, destination, args.silence_ms, args.delay_ms, _outlook(args)))
+    outlook = _outlook(args)
+    _serve(start_silence_alerts(stream, destination, args.silence_ms, args.delay_ms, outlook))
 
 
 def _route(spark: SparkSession, args: Namespace) -> None:
@@ -223,7 +227,26 @@ def _outlook(args: Namespace) -> Outlook:
 
 
 def _handle(args: Namespace, stream: DataFrame, handler: BatchHandler) -> None:
-    drain(_destination(args, args.into).each_batch(stream, handler))
+    _serve(_destination(args, args.into).each_batch(stream, handler))
+
+
+def _serve(query: StreamingQuery) -> None:
+    """Let a query run until it ends, fails, or the process is asked to stop."""
+    with _stop_request() as stop, running(query):
+        while not (stop.is_set() or query.awaitTermination(timeout=1)):
+            continue
+
+
+@contextmanager
+def _stop_request() -> Iterator[Event]:
+    """An event that interrupt and termination signals set, instead of ending the process."""
+    stop, signals = Event(), (signal.SIGINT, signal.SIGTERM)
+    before = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
+    try:
+        yield stop
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
 
 
 def _deliver(args: Namespace, result: DataFrame) -> None:
@@ -246,7 +269,7 @@ _OPTIONS = {
     "series": {"type": int, "help": "expected number of series, to size the state"},
     "batch-files": {"type": int, "default": FILES_PER_BATCH, "help": "most files per micro-batch"},
     "batch-rows": {"type": int, "help": "most rows expected in one micro-batch"},
-    "seconds": {"type": float, "default": 0.0, "help": "run for at least this long"},
+    "seconds": {"type": float, "default": math.inf, "help": "stop after this long"},
     "id": {"default": "A", "help": "the series to chart"},
     "html": {"help": "new file to draw the chart in"},
     "number": {"type": int, "required": True, "help": "the delivery's number; it must rise"},

@@ -1,5 +1,10 @@
 """The commands, run one after another as an operator would."""
 
+import os
+import signal
+import time
+from threading import Thread
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -46,10 +51,21 @@ def test_from_ticks_to_a_checked_and_charted_table(run, read, tmp_path, awkward_
 
 
 def test_the_whole_system_in_one_command(run, read, awkward_dir):
-    run("system --ticks ~/ticks --breakpoints ~/raw --windows ~/even")
+    run("system --ticks ~/ticks --breakpoints ~/raw --windows ~/even --seconds 0")
     assert_same(read("even").drop("info"), run_sql(END_TO_END_JOB, awkward_dir))
 
 
+def test_a_signal_stops_a_live_stream_cleanly(spark, run, read, tmp_path):
+    def terminate_once_caught_up():
+        while not (tmp_path / "raw.checkpoint/commits/0").exists():
+            time.sleep(0.1)
+        os.kill(os.getpid(), signal.SIGTERM)
+
+    Thread(target=terminate_once_caught_up, daemon=True).start()
+    run("write --ticks ~/ticks --breakpoints ~/raw")
+    assert not spark.streams.active and read("raw").count() == read("ticks").count()
+
+
 def test_a_damaged_table_fails_the_check_until_it_is_mended(run):
     run("check --windows ~/stored_windows", status=1)
     run("rebuild --breakpoints ~/breakpoints --windows ~/stored_windows")
