@@ -42,12 +42,17 @@ def buckets_on_grid(points: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def coarsen(buckets: DataFrame, size_ms: Column | int, *keys: str) -> DataFrame:
-    """Merge buckets into the larger windows that hold them, apart for any further ``keys``."""
-    fine = buckets.withColumnRenamed("bucket_ms", "fine_ms")
-    return fine.groupBy(floor_to(col("fine_ms"), size_ms).alias("bucket_ms"), "id", *keys).agg(
+def merged_measures(by: str) -> list[Column]:
+    """The aggregates that merge a group of buckets, which the column ``by`` puts in time order."""
+    return [
         F.sum("point_count").alias("point_count"),
         F.sum("total").alias("total"),
         F.max("latest_us").alias("latest_us"),
-        F.max_by("latest_value", "fine_ms").alias("latest_value"),
-    )
+        F.max_by("latest_value", by).alias("latest_value"),
+    ]
+
+
+def coarsen(buckets: DataFrame, size_ms: int) -> DataFrame:
+    """Merge buckets into those of a multiple of their size."""
+    coarse = buckets.groupBy(floor_to(col("bucket_ms"), size_ms).alias("bucket_ms"), "id")
+    return coarse.agg(*merged_measures(by="bucket_ms"))

@@ -58,14 +58,10 @@ class Increment:
         grid = Grid.empty(self._state.sparkSession, self._size_ms)
         if self._boundary_ms is not None:
             grid = grid.holding(self._extent.start_ms, self._boundary_ms - 1)
-        # One copy of a series' boundary for each block before it lets the runs stay where they are.
-        last_block = grid.block_of(F.least("next_start_ms", F.lit(grid.end_ms - 1)))
-        boundaries = saved_boundaries(self._state, self._size_ms).withColumn(
-            "block", F.explode(F.sequence(F.lit(0), last_block))
-        )
+        points = self._new_points.union(self._saved_points)
         runs = (
-            to_runs(buckets_on_grid(self._new_points.union(self._saved_points), grid), grid)
-            .join(boundaries.hint("merge"), grid.group_keys, "left")
+            to_runs(buckets_on_grid(points, grid), grid)
+            .join(self._boundaries(points, grid).hint("merge"), grid.group_keys, "left")
             .withColumn("run_start", F.greatest("run_start", "next_start_ms"))
         )
         return as_window_table(window_values(runs, self._size_ms), self._size_ms)
@@ -93,6 +89,21 @@ class Increment:
             .select("id", "data_buffer", "last_before", "next_start", "call_id")
         )
 
+    def _boundaries(self, points: DataFrame, grid: Grid) -> DataFrame:
+        """The saved boundaries, copied to each block where they cut runs, so the runs can stay."""
+        boundaries = saved_boundaries(self._state, self._size_ms)
+        if grid.block_count == 1:
+            return boundaries
+        first_ms, until_ms = col("first_ms"), F.least("next_start_ms", F.lit(grid.end_ms))
+        blocks = F.sequence(grid.block_of(first_ms), grid.block_of(until_ms - 1))
+        return (
+            points.groupBy("id")
+            .agg(to_millis(F.min("time_us")).alias("first_ms"))
+            .join(boundaries.hint("merge"), "id")
+            .where(first_ms < until_ms)
+            .select("id", "next_start_ms", F.explode(blocks).alias("block"))
+        )
+
     def _still_needed(self, boundary: Column) -> DataFrame:
         """Numbered entries: the points that can matter later, and each saved series' counters.
 

@@ -40,7 +40,8 @@ def find_hot_keys(rows: DataFrame, key: Column, *sketches: Column) -> tuple[list
         .first()
     )
     hot_above = max(figures.sampled / shares, least_rows * fraction)
-    return sorted(value for value, count in figures.frequent or () if count > hot_above), figures
+    hot = (value for value, count in figures.frequent or () if count > hot_above)
+    return sorted(value for value in hot if value is not None), figures
 
 
 def join_lookup(
@@ -61,6 +62,8 @@ def join_salted(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left shuffle join that spreads each hot key of ``rows`` over many tasks."""
+    if rows.select(keys).dtypes != lookup.select(keys).dtypes:
+        raise TypeError(f"the keys {keys} need the same types on both sides, to hash alike")
     hot_hashes, _ = find_hot_keys(rows.select(*keys), F.xxhash64(*keys))
     if not hot_hashes:
         return rows.join(lookup.hint("merge"), keys, how)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from evenstep.functions.epoch import floor_to, to_millis, window_of
+from evenstep.functions.epoch import ceil_to, floor_to, to_millis, window_of
 from evenstep.functions.ordering import PointOrder
 from evenstep.operators.joins import join_lookup
 from evenstep.operators.points import as_point
@@ -21,7 +21,7 @@ from evenstep.settings import SECOND_MS
 _CELL_MS = 30 * SECOND_MS
 
 
-def attach_latest(probes: DataFrame, points: DataFrame, strictly_before: bool = False) -> DataFrame:
+def attach_latest(probes: DataFrame, points: DataFrame) -> DataFrame:
     """Add ``point``, the latest of the series ``id`` at or before the epoch millisecond ``at_ms``.
 
     It is a struct of ``time_us`` and ``value``, and null if there is no such point.
@@ -29,7 +29,7 @@ def attach_latest(probes: DataFrame, points: DataFrame, strictly_before: bool =
     questions = (
         probes.select("id", "at_ms").dropna().withColumn("slice", floor_to(col("at_ms"), _CELL_MS))
     )
-    visible_from_ms = to_millis(col("time_us") + (1000 if strictly_before else 999))
+    visible_from_ms = to_millis(ceil_to(col("time_us"), 1000))
     facts = _possible_answers(points, questions, visible_from_ms).select(
         "id", "slice", visible_from_ms.alias("at_ms"), as_point().alias("fact")
     )

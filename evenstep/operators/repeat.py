@@ -13,27 +13,18 @@ from evenstep.settings import BLOCK_WINDOWS
 
 
 def repeat_rows(rows: DataFrame, count: Column, name: str, spread_by: Sequence[str]) -> DataFrame:
-    """Repeat each row ``count`` times, numbered from 0 in the column ``name``."""
-    return expand_pieces(split_counts(rows, count), name, spread_by).drop("piece_first")
+    """Repeat each row ``count`` times, numbered from 0 in the column ``name``.
 
-
-def split_counts(rows: DataFrame, count: Column) -> DataFrame:
-    """Cut each row's ``0 .. count - 1`` into pieces ``piece_first .. piece_last`` of bounded size.
-
-    Rows whose count is null or below one vanish.
+    A row whose count is null or below one vanishes. Counts are cut into pieces of bounded size,
+    and the pieces are shuffled before they are expanded.
     """
-    size, last = BLOCK_WINDOWS.get(rows.sparkSession), count.cast("bigint") - 1
+    spark, last = rows.sparkSession, count.cast("bigint") - 1
+    size, first = BLOCK_WINDOWS.get(spark), col("piece_first")
     firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(size)))
-    return rows.withColumn("piece_first", F.explode(firsts)).withColumn(
-        "piece_last", F.least(col("piece_first") + (size - 1), last)
+    # Adaptive execution would size the partitions by the pieces, not by the rows they become.
+    return (
+        rows.withColumn("piece_first", F.explode(firsts))
+        .repartition(parallelism(spark), *spread_by, first)
+        .withColumn(name, F.explode(F.sequence(first, F.least(first + (size - 1), last))))
+        .drop("piece_first")
     )
-
-
-def expand_pieces(pieces: DataFrame, name: str, spread_by: Sequence[str]) -> DataFrame:
-    """One row for each number of the pieces, partitioned by ``spread_by`` and ``piece_first``.
-
-    The partition count is explicit, as adaptive execution would go by the few bytes of the pieces.
-    """
-    spread = pieces.repartition(parallelism(pieces.sparkSession), *spread_by, "piece_first")
-    numbers = F.explode(F.sequence("piece_first", "piece_last"))
-    return spread.withColumn(name, numbers).drop("piece_last")

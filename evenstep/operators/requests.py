@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from evenstep.functions.epoch import ceil_to, floor_to, quotient, window_of
+from evenstep.functions.epoch import ceil_to, floor_div, floor_to, quotient, window_of
 from evenstep.functions.ordering import PointOrder
-from evenstep.functions.values import mean_with_carry
-from evenstep.operators.buckets import bucket_measures, coarsen
+from evenstep.operators.buckets import bucket_measures, merged_measures
 from evenstep.operators.joins import join_lookup, join_salted
 from evenstep.operators.lookup import attach_latest
-from evenstep.operators.repeat import expand_pieces, repeat_rows, split_counts
+from evenstep.operators.repeat import repeat_rows
+from evenstep.operators.resample import window_values
+from evenstep.operators.slices import max_before, scan_slices
+from evenstep.settings import BLOCK_WINDOWS
+from evenstep.sources.files import materialize
+
+_SCALE = ["id", "window_size"]
+_PAGE = [*_SCALE, "page"]
+_PAGE_WINDOWS = 64
 
 
 def expand_ranges(requests: DataFrame) -> DataFrame:
@@ -44,34 +51,18 @@ def look_up_values(points: DataFrame, requests: DataFrame) -> DataFrame:
 def resample_on_request(points: DataFrame, requests: DataFrame) -> DataFrame:
     """The resampled windows that start in each request's range, both ends included.
 
-    Points are bucketed once per size that their series is wanted in, however many ask for it.
-    Long requests are cut into pieces, and each piece looks up the value that it is entered with,
-    so pieces are filled independently.
+    A window's value depends on its series and size, not on who asks. So points are bucketed once
+    per size that their series is wanted in. The buckets are gathered in *pages* of a few dozen
+    windows, requests are joined to the pages they touch, and only then are windows generated.
     """
-    ranges, first_ms, size = _aligned_ranges(requests), col("first_ms"), col("window_size")
-    pieces = split_counts(ranges, quotient(col("last_ms") - first_ms, size) + 1)
-    entries = pieces.withColumn("at_ms", first_ms + col("piece_first") * size)
-    entered = attach_latest(entries, points, strictly_before=True)
-    wanted = expand_pieces(entered, "step_no", spread_by=["request_id"]).withColumns(
-        {"bucket_ms": first_ms + col("step_no") * size, "entry_value": col("point.value")}
-    )
-    buckets = _wanted_buckets(points, ranges)
-    windows = join_salted(wanted, buckets, ["bucket_ms", "id", "window_size"], "left")
-
-    in_piece = Window.partitionBy("request_id", "piece_first").orderBy("bucket_ms")
-    earlier = in_piece.rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.coalesce(F.last("latest_value", ignorenulls=True).over(earlier), "entry_value")
-    return (
-        windows.withColumn("carry_value", carry)
-        .select(
-            "request_id",
-            "id",
-            mean_with_carry(col("total"), col("point_count"), col("carry_value")).alias("value"),
-            F.timestamp_millis("bucket_ms").alias("window_start"),
-            "window_size",
-        )
-        .where(col("value").isNotNull())
-    )
+    ranges, first_page = _aligned_ranges(requests), _page_of("first_ms")
+    asks = repeat_rows(ranges, _page_of("last_ms") - first_page + 1, "step_no", ["request_id"])
+    asks = asks.withColumn("page", first_page + col("step_no"))
+    pages = _wanted_pages(_partial_buckets(points, ranges), asks)
+    runs = _runs_in_range(join_salted(asks, pages, _PAGE))
+    windows = window_values(runs, col("window_size"), "request_id", "window_size")
+    window_start = F.timestamp_millis("window_ms").alias("window_start")
+    return windows.select("request_id", "id", "value", window_start, "window_size")
 
 
 def _aligned_ranges(requests: DataFrame) -> DataFrame:
@@ -79,25 +70,78 @@ def _aligned_ranges(requests: DataFrame) -> DataFrame:
     size = F.when(col("window_size") > 0, col("window_size"))
     return requests.select(
         "request_id",
-        "id",
-        "window_size",
+        *_SCALE,
         ceil_to(col("start_ms"), size).alias("first_ms"),
         floor_to(col("end_ms"), size).alias("last_ms"),
     ).where(col("id").isNotNull() & (col("first_ms") <= col("last_ms")))
 
 
-def _wanted_buckets(points: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each series' buckets in each requested size, over the time that its requests span."""
-    scales = ranges.groupBy("id", "window_size").agg(
+def _page_of(window_ms: str) -> Column:
+    return floor_div(quotient(col(window_ms), col("window_size")), _PAGE_WINDOWS)
+
+
+def _partial_buckets(points: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each series' buckets in each requested size, up to its last request and coarse before them.
+
+    A long window has several, as points are summed within the spans of a ``PointOrder``.
+    """
+    scales = ranges.groupBy(_SCALE).agg(
         F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
     )
-    order, window_ms = PointOrder(points), window_of("time_us", col("window_size"))
-    # Windows of any length are summed in parts that each lie within one span of the order.
-    part_ms = F.greatest(window_ms, window_of("time_us", order.span_ms))
-    parts = (
+    order, size = PointOrder(points), col("window_size")
+    window_ms = window_of("time_us", size)
+    wanted_ms = F.when(window_ms >= col("first_ms"), window_ms)
+    part_ms = F.greatest(wanted_ms, window_of("time_us", order.span_ms))
+    return (
         join_lookup(points, scales, ["id"])
-        .where(window_ms.between(col("first_ms"), col("last_ms")))
-        .groupBy(part_ms.alias("bucket_ms"), "id", "window_size")
+        .where(window_ms <= col("last_ms"))
+        .groupBy(part_ms.alias("part_ms"), *_SCALE)
         .agg(*bucket_measures(order))
+        .withColumn("bucket_ms", floor_to(col("part_ms"), size))
+    )
+
+
+def _wanted_pages(parts: DataFrame, asks: DataFrame) -> DataFrame:
+    """The pages asked for, with their ``buckets`` in order and the value they are entered with.
+
+    The first bucket of such a page is a blank, which stands for the windows before the others.
+    """
+    blanks = asks.select(_PAGE).distinct()
+    bucket = F.struct("bucket_ms", "point_count", "total", "latest_value")
+    pages = (
+        parts.withColumn("page", _page_of("bucket_ms"))
+        .unionByName(blanks, allowMissingColumns=True)
+        .repartition(*_PAGE)
+        .groupBy(*_PAGE, "bucket_ms")
+        .agg(*merged_measures(by="latest_us"))
+        .groupBy(_PAGE)
+        .agg(F.sort_array(F.collect_list(bucket)).alias("buckets"))
+        .withColumn("slice", quotient(col("page"), BLOCK_WINDOWS.get(asks.sparkSession)))
+    )
+    entry = {"entry": max_before(F.element_at("buckets", -1))}
+    return (
+        scan_slices(materialize(pages, "pages"), _SCALE, ["page"], entry)
+        .where(col("buckets")[0]["bucket_ms"].isNull())
+        .select(*_PAGE, "buckets", col("entry.latest_value").alias("entry_value"))
+    )
+
+
+def _runs_in_range(asked_pages: DataFrame) -> DataFrame:
+    """Each bucket of a page as a run, cut to the page and to the request's range."""
+    size, place = col("window_size"), col("place")
+    page_first = col("page") * _PAGE_WINDOWS
+    first_ms = F.greatest(page_first, quotient(col("first_ms"), size)) * size
+    last_ms = F.least(page_first + (_PAGE_WINDOWS - 1), quotient(col("last_ms"), size)) * size
+    before, after = F.get("buckets", place - 1), F.get("buckets", place + 1)
+    runs = asked_pages.select("*", F.posexplode("buckets").alias("place", "bucket")).select(
+        "request_id",
+        *_SCALE,
+        F.coalesce("bucket.bucket_ms", first_ms - 1).alias("bucket_ms"),
+        "bucket.point_count",
+        "bucket.total",
+        F.coalesce("bucket.latest_value", "entry_value").alias("latest_value"),
+        F.coalesce(before["latest_value"], "entry_value").alias("carry_value"),
+        F.greatest("bucket.bucket_ms", first_ms).alias("run_start"),
+        F.least(after["bucket_ms"], last_ms + 1).alias("run_end"),
     )
-    return coarsen(parts, col("window_size"), "window_size")
+    return runs.where(F.isnotnull("latest_value"))

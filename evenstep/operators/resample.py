@@ -130,7 +130,7 @@ def _handed_over(placed: DataFrame, grid: Grid, from_grid_start: bool) -> DataFr
     return copies.unionByName(blanks, allowMissingColumns=True)
 
 
-def expand_runs(runs: DataFrame, size_ms: int) -> DataFrame:
+def expand_runs(runs: DataFrame, size_ms: Column | int) -> DataFrame:
     """One row per window of each run, with its ``window_ms`` and whether it is ``observed``."""
     start, end = col("run_start"), col("run_end")
     starts = F.when(start < end, F.sequence(start, end - 1, F.lit(size_ms)))
@@ -143,7 +143,7 @@ def observed_or_filled(observed: Column, filled: Column) -> Column:
     return F.when(col("observed"), observed).when(col("window_ms") > col("bucket_ms"), filled)
 
 
-def window_values(runs: DataFrame, size_ms: int, *keep: str) -> DataFrame:
+def window_values(runs: DataFrame, size_ms: Column | int, *keep: str) -> DataFrame:
     """Expand runs, batch or stream, to ``(id, window_ms, value, observed)`` plus ``keep``."""
     mean = mean_with_carry(col("total"), col("point_count"), col("carry_value"))
     value = observed_or_filled(mean, col("latest_value")).alias("value")

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from evenstep.functions.epoch import quotient, window_of
+from evenstep.functions.epoch import floor_div, quotient
+from evenstep.functions.ordering import PointOrder
 from evenstep.functions.values import in_outage, is_finite, sum_or_zero
-from evenstep.operators.buckets import to_buckets
+from evenstep.operators.buckets import bucket_measures, to_buckets
 from evenstep.operators.grid import Grid
 from evenstep.operators.joins import join_lookup
 from evenstep.operators.points import to_points
-from evenstep.operators.resample import expand_runs, observed_or_filled, to_runs
-from evenstep.operators.slices import Slicing, min_after
-from evenstep.settings import CYCLE_MS, OUTAGE_MS, WINDOW_MS
+from evenstep.operators.resample import to_runs
+from evenstep.operators.slices import Slicing, max_before, min_after, scan_slices
+from evenstep.settings import BLOCK_WINDOWS, CYCLE_MS, OUTAGE_MS, WINDOW_MS
 
 
 def profile_series(recorded: DataFrame) -> DataFrame:
@@ -70,14 +71,11 @@ def outage_error(
 ) -> DataFrame:
     """Hide the points in a periodic outage and score the value carried across it against them."""
     masked = in_outage("time_us", cycle_ms, outage_ms)
-    # An outage opens its cycle, so all its points get the value that is carried into that cycle.
-    runs = to_runs(to_buckets(points.where(~masked), cycle_ms), Grid.covering(points, cycle_ms))
-    estimate = observed_or_filled(col("carry_value"), col("latest_value")).alias("estimate")
-    estimates = expand_runs(runs, cycle_ms).select("id", "window_ms", estimate)
-    hidden = points.where(masked).withColumn("window_ms", window_of("time_us", cycle_ms))
+    points = points.withColumn("cycle", floor_div(col("time_us"), cycle_ms * 1000))
     error = F.abs(col("value") - col("estimate"))
+    estimates = _carried_into_outages(points, masked, cycle_ms)
     return (
-        join_lookup(hidden, estimates, ["id", "window_ms"], "left")
+        join_lookup(points.where(masked), estimates, ["id", "cycle"], "left")
         .groupBy("id")
         .agg(
             F.count("*").alias("masked_points"),
@@ -86,3 +84,16 @@ def outage_error(
             F.max(error).alias("max_error"),
         )
     )
+
+
+def _carried_into_outages(points: DataFrame, masked: Column, cycle_ms: int) -> DataFrame:
+    """``(id, cycle, estimate)``: an outage opens its cycle, so it sees only the cycles before."""
+    cycles = (
+        points.withColumn("time_us", F.when(~masked, col("time_us")))
+        .groupBy("id", "cycle")
+        .agg(*bucket_measures(PointOrder(points, cycle_ms)))
+        .withColumn("slice", quotient(col("cycle"), BLOCK_WINDOWS.get(points.sparkSession)))
+    )
+    latest = F.when(F.isnotnull("latest_us"), F.struct("latest_us", "latest_value"))
+    scanned = scan_slices(cycles, ["id"], ["cycle"], {"carry": max_before(latest)})
+    return scanned.select("id", "cycle", col("carry.latest_value").alias("estimate"))

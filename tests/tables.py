@@ -185,6 +185,7 @@ def _awkward_state(rng, origin):
         ("A ", [], None, origin // 1000 + 50_300, 2),
         ("far ahead", some(12, 350, 410), (None, 2.0), origin // 1000 + 380_500, 5),
         ("saved only", some(4, -180, -170), (origin - 200 * SECOND, -1.0), boundary, 4),
+        ("boundary reset", some(3, -180, -170), None, -(10**12), 2),
         ("nothing usable", [(origin, math.nan)], None, boundary, 0),
     ]
 

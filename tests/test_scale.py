@@ -119,6 +119,11 @@ def test_a_salted_join_spreads_a_hot_key(spark, unmerged, how):
     assert largest_share(joined.select("*", task()).where("id = 'hot'"), "task", "peak") < 0.5
 
 
+def test_a_salted_join_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError):
+        join_salted(spark.range(3), spark.range(3).select(col("id").cast("int")), ["id"])
+
+
 @pytest.mark.parametrize(
     ("limit", "join"), [(2_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")]
 )
