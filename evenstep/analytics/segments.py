@@ -4,13 +4,13 @@ A segment's cost is the sum of its squared deviations from its mean. Cutting ``n
 the first ``k`` saves ``d**2 * n / (k * (n - k))``, where ``d`` sums the deviations of those ``k``.
 So running sums are all that is needed to score every cut.
 
-Series that fit in one block are segmented in one task each. Longer ones are cut level by level
+On a short grid, each series is segmented in one task. On a long one, all are cut level by level
 with joins; as every cut saves a fixed share of the starting cost, there are few levels.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from evenstep.functions.epoch import quotient
 from evenstep.operators.grid import Grid
 from evenstep.operators.resample import resample_points
 from evenstep.operators.slices import scan_slices, sum_before
+from evenstep.settings import SLICE_ROWS
 from evenstep.sources.files import materialize
 
 # Savings this close to the best one, relatively, count as equal, and the earliest cut wins.
@@ -38,10 +39,10 @@ class CutRule:
 
 def steady_segments(points: DataFrame, grid: Grid, rule: CutRule = CutRule()) -> DataFrame:
     """``(id, segment_start, window_count, mean_value)`` for the segments that no cut improves."""
-    windows = resample_points(points, grid)
-    if grid.block_count == 1:
+    if grid.window_count <= SLICE_ROWS.get(points.sparkSession):
         segments = (
-            windows.select("id", "window_ms", "value")
+            resample_points(points, replace(grid, block_windows=grid.window_count or 1))
+            .select("id", "window_ms", "value")
             .groupBy("id")
             .applyInArrow(
                 lambda series: _segment_in_task(series, rule),
@@ -49,7 +50,7 @@ def steady_segments(points: DataFrame, grid: Grid, rule: CutRule = CutRule()) ->
             )
         )
     else:
-        segments = _segment_with_joins(windows, grid, rule)
+        segments = _segment_with_joins(resample_points(points, grid), grid, rule)
     return segments.select(
         "id",
         F.timestamp_millis("start_ms").alias("segment_start"),

@@ -58,7 +58,9 @@ class Increment:
         grid = Grid.empty(self._state.sparkSession, self._size_ms)
         if self._boundary_ms is not None:
             grid = grid.holding(self._extent.start_ms, self._boundary_ms - 1)
-        points = self._new_points.union(self._saved_points)
+        # Saved readings are doubles, but mostly came from floats, which are faster to bucket.
+        saved_value = col("value").cast("double" if self._extent.needs_doubles else "float")
+        points = self._new_points.union(self._saved_points.withColumn("value", saved_value))
         runs = (
             to_runs(buckets_on_grid(points, grid), grid)
             .join(self._boundaries(points, grid).hint("merge"), grid.group_keys, "left")
@@ -124,14 +126,22 @@ class Increment:
 
     @cached_property
     def _extent(self) -> Row:
-        """Where emission can start, and the newest point. An old carry does not widen the span."""
+        """Where emission can start, the newest point, and whether any saved value needs a double.
+
+        An old carry does not widen the span.
+        """
+        needs_double = col("value") != col("value").cast("float").cast("double")
         marks = (
-            self._new_points.select(to_millis("time_us").alias("start_ms"), "time_us")
-            .union(self._saved_points.select(F.lit(None), "time_us"))
-            .union(self._state.select("next_start", F.lit(None)))
+            self._new_points.select(to_millis("time_us"), "time_us", F.lit(False))
+            .union(self._saved_points.select(F.lit(None), "time_us", needs_double))
+            .union(self._state.select("next_start", F.lit(None), F.lit(False)))
+            .toDF("start_ms", "time_us", "needs_double")
         )
-        bounds = F.min("start_ms").alias("start_ms"), F.max("time_us").alias("last_us")
-        return marks.agg(*bounds).first()
+        return marks.agg(
+            F.min("start_ms").alias("start_ms"),
+            F.max("time_us").alias("last_us"),
+            F.bool_or("needs_double").alias("needs_doubles"),
+        ).first()
 
     @property
     def _boundary_ms(self) -> int | None:

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from evenstep.session import configured, parallelism
+from evenstep.session import configured, is_local, parallelism
 from evenstep.settings import TRIGGER_INTERVAL
 from evenstep.sources.files import FileSystem, work_folder
 from evenstep.sources.tables import FILE_FORMATS, read_table, stream_table
@@ -107,7 +107,7 @@ class Destination:
     ) -> StreamingQuery:
         tasks = min(parallelism(spark), most_tasks or math.inf)
         options = {**_STATE_OPTIONS, "spark.sql.shuffle.partitions": tasks}
-        if FileSystem(spark, self.checkpoint).is_local:
+        if is_local(spark) and FileSystem(spark, self.checkpoint).is_local:
             options |= _LOCAL_DISK_OPTIONS
         trigger = {"processingTime": TRIGGER_INTERVAL} if self.live else {"availableNow": True}
         # A query copies the session's options as it starts, so the session can have its own back.

@@ -8,6 +8,7 @@ from pyspark.sql.functions import col
 
 from evenstep import schemas
 from evenstep.functions.values import is_finite
+from evenstep.session import run_together
 from evenstep.settings import WATERMARK_DELAY_MS
 from evenstep.sources.commits import AppendTable
 
@@ -49,9 +50,13 @@ class Router:
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
         )
-        self.clean.append(batch.where(route == "on_time"), batch_id)
-        self.quarantine.append(routed.where(col("route").isin("late", "not_finite")), batch_id)
-        self.counts.append(counts, batch_id)
+        rejected = routed.where(col("route").isin("late", "not_finite"))
+        run_together(
+            batch.sparkSession,
+            lambda: self.clean.append(batch.where(route == "on_time"), batch_id),
+            lambda: self.quarantine.append(rejected, batch_id),
+            lambda: self.counts.append(counts, batch_id),
+        )
 
     def _watermark(self, batch_id: int) -> Column:
         """The watermark before a batch, null if there is none, from the counts not yet seen."""
