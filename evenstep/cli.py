@@ -28,7 +28,7 @@ from evenstep.operators.binding import Binding
 from evenstep.plans import analysis, resampling, series, streams, upkeep
 from evenstep.quality.windows import QualityError, require_sane
 from evenstep.session import build_session
-from evenstep.settings import FILES_PER_BATCH, SILENCE_MS, WATERMARK_DELAY_MS, WINDOW_MS
+from evenstep.settings import SILENCE_MS, WATERMARK_DELAY_MS, WINDOW_MS
 from evenstep.sources.commits import AppendTable, VersionedTable
 from evenstep.sources.files import FileSystem
 from evenstep.sources.tables import FILE_FORMATS, clock_ticks, read_table, stream_table
@@ -267,7 +267,7 @@ _OPTIONS = {
     "timeout-ms": {"type": int, "help": "let silent series emit after this much wall-clock time"},
     "saved-state": {"help": "state table to begin from if there is no checkpoint"},
     "series": {"type": int, "help": "expected number of series, to size the state"},
-    "batch-files": {"type": int, "default": FILES_PER_BATCH, "help": "most files per micro-batch"},
+    "batch-files": {"type": int, "help": "work through a backlog this many files at a time"},
     "batch-rows": {"type": int, "help": "most rows expected in one micro-batch"},
     "seconds": {"type": float, "default": math.inf, "help": "stop after this long"},
     "id": {"default": "A", "help": "the series to chart"},

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
-from pyspark.sql.streaming import StreamingQuery
 
 from evenstep import schemas
 from evenstep.jobs.inspection import health
@@ -69,10 +69,9 @@ def processor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     point changes no settled window but may be carried into later ones. The stream is stopped
     halfway and restarted, which shows only in the ``info`` labels.
     """
-    breakpoints = DataFolder(spark, data_dir).breakpoints()
     destination = Destination.fresh(spark, "processor")
-    processor = Processor(destination, LENIENT, Outlook.of(breakpoints))
-    with Replay(breakpoints) as replay:
+    with _replayed(DataFolder(spark, data_dir)) as (replay, outlook):
+        processor = Processor(destination, LENIENT, outlook)
         drain(processor.start(replay.release_half().stream(), "info"))
         drain(processor.start(replay.release().stream(), "info"))
     return destination.read(spark, schemas.LABELLED_WINDOWS)
@@ -83,11 +82,10 @@ def processor_wall_clock_timeouts(spark: SparkSession, data_dir: str) -> DataFra
 
     It is stopped once every series has timed out after the last delivery.
     """
-    breakpoints = DataFolder(spark, data_dir).breakpoints()
     destination = Destination.fresh(spark, "live-processor", live=True)
     policy = Policy(strict=False, wall_clock_timeout_ms=SILENCE_MS)
-    processor = Processor(destination, policy, Outlook.of(breakpoints))
-    with Replay(breakpoints) as replay:
+    with _replayed(DataFolder(spark, data_dir)) as (replay, outlook):
+        processor = Processor(destination, policy, outlook)
         with running(processor.start(replay.release().stream(), "info")) as query:
             outlast_input(query, replay.delivery_count, SILENCE_MS)
     return destination.read(spark, schemas.LABELLED_WINDOWS)
@@ -143,10 +141,9 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``run_no`` names the run that wrote each window.
     """
-    breakpoints = DataFolder(spark, data_dir).breakpoints()
     destination = Destination.fresh(spark, "restart")
-    processor = Processor(destination, STRICT, Outlook.of(breakpoints))
-    with Replay(breakpoints) as replay:
+    with _replayed(DataFolder(spark, data_dir)) as (replay, outlook):
+        processor = Processor(destination, STRICT, outlook)
         drain(processor.start(replay.release_half().stream(), F.lit(1).alias("run_no")))
         drain(processor.start(replay.release().stream(), F.lit(2).alias("run_no")))
         drain(processor.start(replay.stream(), F.lit(3).alias("run_no")))
@@ -190,10 +187,10 @@ def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict stream's seconds, rolled up to finished minutes as it runs."""
-    breakpoints = DataFolder(spark, data_dir).breakpoints()
     destination = Destination.fresh(spark, "minutes")
-    processor = Processor(destination, STRICT, Outlook.of(breakpoints))
-    _play(breakpoints, processor.start_minute_rollup)
+    with _replayed(DataFolder(spark, data_dir)) as (replay, outlook):
+        processor = Processor(destination, STRICT, outlook)
+        drain(processor.start_minute_rollup(replay.release().stream()))
     return AppendTable(spark, destination.table, MINUTES).read()
 
 
@@ -202,9 +199,9 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It says since when, and what value the series was left at.
     """
-    breakpoints = DataFolder(spark, data_dir).breakpoints()
-    destination, outlook = Destination.fresh(spark, "alerts"), Outlook.of(breakpoints)
-    _play(breakpoints, lambda rows: start_silence_alerts(rows, destination, outlook=outlook))
+    destination = Destination.fresh(spark, "alerts")
+    with _replayed(DataFolder(spark, data_dir)) as (replay, outlook):
+        drain(start_silence_alerts(replay.release().stream(), destination, outlook=outlook))
     return destination.read(spark, ALERTS)
 
 
@@ -237,21 +234,21 @@ def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _handle(windows, QualityMonitor, mixed_order).report()
 
 
-def _play(
-    rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], delivery: Column | None = None
-) -> None:
-    """Play all of a table through the stream that ``start`` begins."""
-    with Replay(rows, delivery) as replay:
-        drain(start(replay.release().stream()))
+@contextmanager
+def _replayed(data: DataFolder) -> Iterator[tuple[Replay, Outlook]]:
+    """A replay of the breakpoint table, and what a stateful stream must expect of it."""
+    with Replay(data.breakpoints()) as replay:
+        yield replay, Outlook.of(data.breakpoints(), replay.largest_delivery)
 
 
 def _process(
     data: DataFolder, policy: Policy, *extra: Column, saved_state: DataFrame | None = None
 ) -> Destination:
     """Play the breakpoint table through a new processor."""
-    breakpoints, destination = data.breakpoints(), Destination.fresh(data.spark, "processor")
-    processor = Processor(destination, policy, Outlook.of(breakpoints), saved_state)
-    _play(breakpoints, lambda stream: processor.start(stream, *extra))
+    destination = Destination.fresh(data.spark, "processor")
+    with _replayed(data) as (replay, outlook):
+        processor = Processor(destination, policy, outlook, saved_state)
+        drain(processor.start(replay.release().stream(), *extra))
     return destination
 
 
@@ -261,7 +258,8 @@ def _handle(
     """Play a table through a new micro-batch handler of the given kind, and return that."""
     destination = Destination.fresh(rows.sparkSession, "handled")
     handler = kind(rows.sparkSession, destination.table)
-    _play(rows, lambda stream: destination.each_batch(stream, handler), delivery)
+    with Replay(rows, delivery) as replay:
+        drain(destination.each_batch(replay.release().stream(), handler))
     return handler
 
 

@@ -18,9 +18,6 @@ SILENCE_MS = 10 * SECOND_MS
 TRIGGER_INTERVAL = "200 milliseconds"
 TICKS_PER_SECOND = 3
 
-# A stream works through a backlog in micro-batches of at most this many files.
-FILES_PER_BATCH = 1_000
-
 # Shape of the writer's signal: two saw-teeth with an outage at the start of every cycle.
 WRITER_SERIES = ("A", "B")
 SAW_TOOTH_HEIGHT = 240

@@ -13,7 +13,6 @@ from evenstep.session import parallelism
 from evenstep.sources.files import FileSystem, work_folder
 
 _LEAST_ROWS_PER_FILE = 50_000
-_FILES_PER_TASK = 8
 
 
 class Replay:
@@ -33,7 +32,11 @@ class Replay:
         self._files = FileSystem(self._spark, self._folder)
         self._files.make_folder(self._folder)
         self._files.make_folder(f"{self._folder}/inbox")
-        self._waiting = self._record(rows, F.col("batch_no") if delivery is None else delivery)
+        number = F.col("batch_no") if delivery is None else delivery
+        numbered = rows.withColumn("delivery", number.cast("bigint"))
+        sizes = numbered.groupBy("delivery").count()
+        self.largest_delivery = sizes.agg(F.max("count")).first()[0] or 0
+        self._waiting = self._record(numbered)
         self._files_per_delivery = max(map(len, self._waiting.values()), default=1)
         self._stamp_ms = int(time.time() * 1000)
         self.delivery_count = len(self._waiting)
@@ -71,15 +74,12 @@ class Replay:
         """Release the first half of all deliveries, the middle one included."""
         return self.release((self.delivery_count + 1) // 2)
 
-    def _record(self, rows: DataFrame, delivery: Column) -> dict[str, list[str]]:
+    def _record(self, numbered: DataFrame) -> dict[str, list[str]]:
         """Write one folder per delivery, and return the files of each, lowest delivery first."""
         waiting = f"{self._folder}/waiting"
-        even_share = rows.count() // (_FILES_PER_TASK * parallelism(self._spark))
-        (
-            rows.withColumn("delivery", delivery.cast("bigint"))
-            .write.option("maxRecordsPerFile", max(_LEAST_ROWS_PER_FILE, even_share))
-            .parquet(waiting, partitionBy="delivery")
-        )
+        file_rows = max(_LEAST_ROWS_PER_FILE, self.largest_delivery // parallelism(self._spark))
+        writer = numbered.write.option("maxRecordsPerFile", file_rows)
+        writer.parquet(waiting, partitionBy="delivery")
         folders = sorted(self._files.names(waiting), key=lambda name: int(name.partition("=")[2]))
         return {folder: self._files.names(f"{waiting}/{folder}") for folder in folders}
 

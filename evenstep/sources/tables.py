@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from evenstep.settings import FILES_PER_BATCH, TICKS_PER_SECOND
+from evenstep.settings import TICKS_PER_SECOND
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]", "timeZone": "UTC"}
 _EXACT_TEXT = {
@@ -33,10 +33,16 @@ def stream_table(
     path: str,
     schema: str,
     table_format: str = "parquet",
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow an append-only table as a stream, oldest files first."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    """Follow an append-only table as a stream, oldest files first.
+
+    :param files_per_batch: work through a long backlog in steps. A step can end inside an append,
+        so this suits only tables whose appends each span less time than the watermark delay.
+    """
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _load(reader, path, schema, table_format)
 
 

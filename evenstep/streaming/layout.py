@@ -32,10 +32,11 @@ class Outlook:
     earliest_ms: int | None = None
 
     @classmethod
-    def of(cls, breakpoints: DataFrame) -> Outlook:
-        """The outlook for a stream of this table."""
-        figures = F.approx_count_distinct("id"), F.count("*"), F.unix_millis(F.min("event_time"))
-        return cls(*breakpoints.agg(*figures).first())
+    def of(cls, breakpoints: DataFrame, batch_rows: int | None = None) -> Outlook:
+        """The outlook for a stream of this table, in batches of at most ``batch_rows``."""
+        figures = breakpoints.agg(F.approx_count_distinct("id"), F.unix_millis(F.min("event_time")))
+        series, earliest_ms = figures.first()
+        return cls(series, batch_rows, earliest_ms)
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ TINY_LIMITS = {
     settings.BROADCAST_BYTES.key: 1,
     settings.BUFFER_READINGS.key: 10,
     settings.SHARD_SERIES.key: 3,
-    settings.SHARD_ROWS.key: 600,
+    settings.SHARD_ROWS.key: 200,
 }
 
 # How DuckDB types what Spark calls a timestamp and a string, once they are Arrow.

@@ -9,7 +9,7 @@ from evenstep.jobs.writer import start_writer
 from evenstep.sources import files
 from evenstep.sources.commits import AppendTable, VersionedTable, replace_table
 from evenstep.sources.replay import Replay
-from evenstep.sources.tables import clock_ticks
+from evenstep.sources.tables import clock_ticks, stream_table
 from evenstep.streaming.destination import drain, running, wait_until
 from tests.support import assert_same, tuples
 from tests.tables import breakpoints, reading
@@ -94,6 +94,16 @@ def test_a_stream_round_trips_through_each_file_format(spark, tmp_path, table_fo
     assert_same(destination.read(spark, schemas.RECORDED_BREAKPOINTS), rows)
 
 
+@pytest.mark.parametrize(("files_per_batch", "sizes"), [(None, [6]), (4, [4, 2])])
+def test_a_backlog_is_divided_only_on_request(spark, tmp_path, files_per_batch, sizes):
+    source, seen = str(tmp_path / "source"), []
+    spark.range(0, 6, 1, 6).write.parquet(source)
+    stream = stream_table(spark, source, NUMBERS, files_per_batch=files_per_batch)
+    destination = Destination.beside(str(tmp_path / "table"))
+    drain(destination.each_batch(stream, lambda batch, _: seen.append(batch.count())))
+    assert seen == sizes
+
+
 def test_a_stream_refuses_a_table_that_its_checkpoint_did_not_write(spark, tmp_path):
     destination = Destination.beside(str(tmp_path / "table"))
     with Replay(breakpoints(spark, [reading("A", 0, 1)])) as replay:

@@ -93,8 +93,9 @@ def test_a_hot_series_is_sieved_in_parts_to_the_batch_result(spark, destination)
         F.timestamp_micros(RECENT + number * 2_500).alias("event_time"),
         F.when((number % 2 == 0) & (number < 45_678), 0).otherwise(1).alias("batch_no"),
     )
-    with configured(spark, {SHARD_ROWS.key: 20_000}), Replay(rows) as replay:
-        drain(Processor(destination, Policy(), Outlook.of(rows)).start(replay.release().stream()))
+    with configured(spark, {SHARD_ROWS.key: 10_000}), Replay(rows) as replay:
+        outlook = Outlook.of(rows, replay.largest_delivery)
+        drain(Processor(destination, Policy(), outlook).start(replay.release().stream()))
     closed = Grid(1_000, RECENT // 1000, RECENT // 1000 + 89_000)
     expected = resample_points(judge_arrivals(rows).where("NOT late"), closed)
     assert_same(destination.read(spark, schemas.WINDOWS), as_window_table(expected, 1_000))
