@@ -19,6 +19,9 @@ from evenstep.sources.files import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
+# A smaller gain is no move, or copies of one series could swap between equal centres for ever.
+_ROUNDING = 1e-12
+
 
 def shape_profiles(points: DataFrame, grid: Grid) -> DataFrame:
     """``(id, profile)``: each window's closing value, scaled to mean 0 and deviation 1.
@@ -51,6 +54,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int, restless_share: float =
 
     It starts from the first profiles by id, so runs are repeatable, and stops once at most
     ``restless_share`` of the series are nearer to another cluster's mean than to their own.
+    MLlib's k-means offers neither that start nor that stopping rule.
     """
     profiles = materialize(profiles, "profiles")
     seeds = profiles.orderBy("id").limit(clusters).collect()
@@ -96,15 +100,20 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch["profile"].flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
+def _distances(profiles: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return ((profiles - others) ** 2).sum(axis=1)
+
+
 def _nearest(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmin([((profiles - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+    return np.argmin([_distances(profiles, centre) for centre in centres], axis=0)
 
 
 def _sum_clusters(batches: Batches, centres: np.ndarray, before: np.ndarray) -> Batches:
     for batch in batches:
         profiles = _matrix(batch)
         labels = _nearest(profiles, centres)
-        moved = labels != _nearest(profiles, before)
+        staying = _distances(profiles, centres[_nearest(profiles, before)])
+        moved = _distances(profiles, centres[labels]) < staying - _ROUNDING
         yield pa.RecordBatch.from_pylist(
             [
                 {
@@ -126,6 +135,6 @@ def _label(batches: Batches, assigned_by: np.ndarray, means: np.ndarray) -> Batc
             {
                 "id": batch["id"],
                 "cluster_no": labels.astype(np.int32),
-                "distance": ((profiles - means[labels]) ** 2).sum(axis=1),
+                "distance": _distances(profiles, means[labels]),
             }
         )

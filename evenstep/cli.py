@@ -31,7 +31,14 @@ from evenstep.session import build_session
 from evenstep.settings import SILENCE_MS, WATERMARK_DELAY_MS, WINDOW_MS
 from evenstep.sources.commits import AppendTable, VersionedTable
 from evenstep.sources.files import FileSystem
-from evenstep.sources.tables import FILE_FORMATS, clock_ticks, read_table, stream_table
+from evenstep.sources.tables import (
+    FILE_FORMATS,
+    Scan,
+    clock_ticks,
+    open_table,
+    read_table,
+    stream_table,
+)
 from evenstep.streaming.changes import ChangeFilter
 from evenstep.streaming.checkpoints import held_state
 from evenstep.streaming.destination import BatchHandler, Destination, running, wait_until
@@ -43,7 +50,6 @@ from evenstep.streaming.routing import Router
 from evenstep.streaming.silence import start_silence_alerts
 
 Command = Callable[[SparkSession, Namespace], None]
-Scan = Callable[[SparkSession, str, str, str], DataFrame]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -81,7 +87,7 @@ def _process(spark: SparkSession, args: Namespace) -> None:
         max_idle_ms=args.max_idle_ms,
         wall_clock_timeout_ms=args.timeout_ms,
     )
-    saved = read_table(spark, args.saved_state, schemas.SAVED_STATE) if args.saved_state else None
+    saved = open_table(spark, args.saved_state, schemas.SAVED_STATE) if args.saved_state else None
     processor = Processor(_destination(args, args.windows), policy, _outlook(args), saved)
     _serve(processor.start(_arrivals(spark, args), "info"))
 
@@ -134,8 +140,7 @@ def _changes(spark: SparkSession, args: Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check a growing window table continuously, with a verdict per minute."""
-    windows = _follower(args)(spark, args.windows, schemas.WINDOWS, args.format)
-    _handle(args, windows, QualityMonitor(spark, args.into))
+    _handle(args, _windows(spark, args, _follower(args)), QualityMonitor(spark, args.into))
 
 
 def _inspect(spark: SparkSession, args: Namespace) -> None:
@@ -197,7 +202,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _breakpoints(spark: SparkSession, args: Namespace, scan: Scan = read_table) -> DataFrame:
     if not args.columns:
-        return scan(spark, args.breakpoints, schemas.BREAKPOINTS, args.format)
+        return open_table(spark, args.breakpoints, schemas.BREAKPOINTS, args.format, scan)
     found = spark.read.load(args.breakpoints, format=args.format).schema.toDDL()
     return Binding(*args.columns).breakpoints(scan(spark, args.breakpoints, found, args.format))
 
@@ -206,8 +211,8 @@ def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
     return _breakpoints(spark, args, _follower(args))
 
 
-def _windows(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_table(spark, args.windows, schemas.WINDOWS, args.format)
+def _windows(spark: SparkSession, args: Namespace, scan: Scan = read_table) -> DataFrame:
+    return open_table(spark, args.windows, schemas.WINDOWS, args.format, scan)
 
 
 def _follower(args: Namespace) -> Scan:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -13,6 +14,9 @@ from evenstep.operators.points import time_extent, widen
 from evenstep.operators.repeat import repeat_rows
 from evenstep.settings import BLOCK_WINDOWS, WINDOW_MS
 
+# Over three years of seconds. One stray timestamp is enough to stretch a grid that far.
+_SUSPICIOUS_WINDOWS = 100_000_000
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -43,7 +47,12 @@ class Grid:
     def covering(cls, points: DataFrame, size_ms: int = WINDOW_MS) -> Grid:
         """The windows from that of the first point through that of the last. Scans the points."""
         grid, extent = cls.empty(points.sparkSession, size_ms), time_extent(points)
-        return grid if extent is None else grid.holding(extent[0] // 1000, extent[1] // 1000)
+        if extent is not None:
+            grid = grid.holding(extent[0] // 1000, extent[1] // 1000)
+        if grid.window_count > _SUSPICIOUS_WINDOWS:
+            message = f"a series may get {grid.window_count:,} windows; is a clock wrong?"
+            warnings.warn(message, stacklevel=2)
+        return grid
 
     def between(self, first_ms: int, last_ms: int) -> Grid:
         """The windows of this size that start from ``first_ms`` through ``last_ms``."""

@@ -27,8 +27,7 @@ from evenstep.sources.files import materialize
 def saved_points(state: DataFrame) -> DataFrame:
     """The usable buffered and carried readings of a state table, as points."""
     entries = F.inline(F.array_append("data_buffer", col("last_before")))
-    readings = state.select("id", entries.alias("event_time", "data"))
-    return to_points(readings.where(col("event_time").isNotNull()))
+    return to_points(state.select("id", entries.alias("event_time", "data")))
 
 
 def saved_boundaries(state: DataFrame, size_ms: int) -> DataFrame:

@@ -13,8 +13,9 @@ from evenstep.settings import CYCLE_MS, OUTAGE_MS, SAW_TOOTH_HEIGHT, WINDOW_MS,
 
 
 def to_points(breakpoints: DataFrame, *keep: Column | str) -> DataFrame:
-    """The rows with a finite reading, as ``(id, time_us, value)`` plus the ``keep`` columns."""
-    return breakpoints.where(is_finite("data")).select(
+    """The rows with a series, a time and a finite reading: ``(id, time_us, value, *keep)``."""
+    is_point = F.isnotnull("id") & F.isnotnull("event_time") & is_finite("data")
+    return breakpoints.where(is_point).select(
         "id", F.unix_micros("event_time").alias("time_us"), col("data").alias("value"), *keep
     )
 

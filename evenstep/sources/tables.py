@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from evenstep.settings import TICKS_PER_SECOND
 
+Scan = Callable[[SparkSession, str, str, str], DataFrame]
+
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]", "timeZone": "UTC"}
 _EXACT_TEXT = {
     "multiLine": "true",
@@ -54,6 +58,39 @@ def _load(
     return reader.load(path, format=table_format).to(StructType.fromDDL(schema))
 
 
+def open_table(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    table_format: str = "parquet",
+    scan: Scan = read_table,
+) -> DataFrame:
+    """Scan a table that someone else may have written, after checking it against ``schema``.
+
+    Spark would read a missing column as nulls; here it is refused. Case and underscores do not
+    matter, so ``eventTime`` is read as ``event_time``. Text files and empty folders have no schema
+    of their own to check.
+    """
+    if table_format in ("json", "csv") or _has_no_rows(spark, path, schema, table_format):
+        return scan(spark, path, schema, table_format)
+    stored = {_plain(field.name): field for field in spark.read.load(path, table_format).schema}
+    wanted, found = StructType.fromDDL(schema), StructType()
+    for field in wanted:
+        match = stored.get(_plain(field.name))
+        if match is None or match.dataType.simpleString() != field.dataType.simpleString():
+            raise ValueError(f"{path} has no column {field.simpleString()}")
+        found.add(match)
+    return scan(spark, path, found.toDDL(), table_format).select(found.names).toDF(*wanted.names)
+
+
+def _has_no_rows(spark: SparkSession, path: str, schema: str, table_format: str) -> bool:
+    return table_format in FILE_FORMATS and read_table(spark, path, schema, table_format).isEmpty()
+
+
+def _plain(name: str) -> str:
+    return name.replace("_", "").lower()
+
+
 def clock_ticks(spark: SparkSession, per_second: int = TICKS_PER_SECOND) -> DataFrame:
     """An endless tick feed paced by the wall clock."""
     rate = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()

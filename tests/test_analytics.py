@@ -15,6 +15,7 @@ from pytest import approx
 from evenstep import Grid
 from evenstep.analytics import forecast, moving, sketches
 from evenstep.analytics.despike import clip_spikes
+from evenstep.analytics.shapes import cluster_profiles
 from evenstep.cli import ready_made_queries
 from evenstep.operators import deadband
 from evenstep.operators.points import mark_half
@@ -210,6 +211,13 @@ def test_clusters_are_settled_and_better_than_their_seeds(spark, request, folder
     assert sum(distances) <= to_nearest(profiles[:6]).sum()
 
 
+def test_copies_of_one_shape_settle_in_one_cluster(spark):
+    profiles = spark.range(999).select("id", F.lit([0.1, -0.7, 0.6]).alias("profile"))
+    clustered = cluster_profiles(profiles.withColumn("id", F.col("id").cast("string")), clusters=6)
+    outcome = clustered.agg(F.count_distinct("cluster_no"), F.max("distance"))
+    assert outcome.first() == (1, approx(0))
+
+
 def test_value_quantiles_are_within_their_rank_error(spark, awkward_dir, awkward_windows):
     rows = tuples(analysis.approx_value_quantiles(spark, awkward_dir))
     assert len(rows) == 3 * len(awkward_windows)

@@ -77,6 +77,16 @@ def test_history_of_any_age_is_carried_into_a_range(spark):
     assert [value for _, value in by_start(windows)] == [7, 5, 3]
 
 
+def test_a_stray_timestamp_draws_a_warning(spark):
+    with pytest.warns(UserWarning, match="is a clock wrong"):
+        resample(one_series(spark, [(0, 1), (RECENT // 1000, 2)]))
+
+
+def test_rows_without_a_series_or_a_time_are_no_points(spark):
+    rows = [(None, 1.0, 0, 0, 0), ("A", 2.0, None, 0, 0), ("A", 3.0, 0, 0, 0)]
+    assert by_start(resample(breakpoints(spark, rows)), "id", "value") == [(0, "A", 3)]
+
+
 def test_a_backward_range_is_empty(spark):
     assert resample(one_series(spark, [(0, 1)]), between_ms=(5000, 2000)).isEmpty()
 

@@ -9,7 +9,7 @@ from evenstep.jobs.writer import start_writer
 from evenstep.sources import files
 from evenstep.sources.commits import AppendTable, VersionedTable, replace_table
 from evenstep.sources.replay import Replay
-from evenstep.sources.tables import clock_ticks, stream_table
+from evenstep.sources.tables import clock_ticks, open_table, stream_table
 from evenstep.streaming.destination import drain, running, wait_until
 from tests.support import assert_same, tuples
 from tests.tables import breakpoints, reading
@@ -72,6 +72,20 @@ def test_a_table_is_replaced_only_by_one_that_passes_and_is_then_kept_aside(spar
     assert tuples(spark.read.parquet(str(aside))) == [(0,)]
 
 
+def test_columns_are_found_in_other_spellings_and_never_made_up(spark, tmp_path):
+    path, rows = str(tmp_path / "table"), breakpoints(spark, [reading("A", 0, 1)])
+    rows.select("event_time", "data", "id").toDF("eventTime", "data", "ID").write.parquet(path)
+    assert_same(open_table(spark, path, schemas.BREAKPOINTS), rows.drop("ingest_time", "batch_no"))
+    for schema in (schemas.WINDOWS, "data double"):
+        with pytest.raises(ValueError, match="has no column"):
+            open_table(spark, path, schema)
+
+
+def test_a_table_can_be_followed_before_its_first_append(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    assert open_table(spark, str(tmp_path), NUMBERS, scan=stream_table).columns == ["id"]
+
+
 def test_each_delivery_is_one_micro_batch_however_many_files_it_has(spark, tmp_path):
     sizes, seen = {-3: 1, 2: 500, 10: 3}, []
     rows = spark.createDataFrame([(n,) for n in sizes for _ in range(sizes[n])], "batch_no bigint")
