@@ -61,7 +61,7 @@ def rebuild(breakpoints: DataFrame, windows_path: str, size_ms: int = WINDOW_MS)
 
 def merge_late(windows: DataFrame, windows_path: str, arrivals: DataFrame, grid: Grid) -> DataFrame:
     """Merge the effect of the late points among ``arrivals`` into the table at ``windows_path``."""
-    merged = upsert(windows, late_corrections(arrivals, grid), ["window_start", "id"])
+    merged = upsert(windows, late_corrections(arrivals, grid), ["id", "window_start"])
     return replace_table(merged, windows_path)
 
 

@@ -207,7 +207,8 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the stream to a clean table and a quarantine, and count each delivery's routes."""
-    return _handle(DataFolder(spark, data_dir).breakpoints(), Router).counts.read()
+    router = _handle(DataFolder(spark, data_dir).breakpoints(), Router)
+    return router.counts.read().drop("watermark")
 
 
 def stream_latest_value(spark: SparkSession, data_dir: str) -> DataFrame:

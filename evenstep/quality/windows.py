@@ -161,7 +161,7 @@ def compare_tables(expected: DataFrame, actual: DataFrame, tolerance: float = 1e
     difference = F.abs(col("value") - col("actual_value"))
     change = F.when(difference > tolerance, difference)
     return (
-        expected.join(others.hint("merge"), ["window_start", "id"], "left")
+        expected.join(others.hint("merge"), ["id", "window_start"], "left")
         .groupBy("id")
         .agg(
             F.count("*").alias("expected_windows"),

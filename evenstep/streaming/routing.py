@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -13,7 +13,8 @@ from evenstep.settings import WATERMARK_DELAY_MS
 from evenstep.sources.commits import AppendTable
 
 ROUTE_COUNTS = (
-    "batch_no bigint, route string, row_count bigint, first_time timestamp, last_time timestamp"
+    "batch_no bigint, route string, row_count bigint, "
+    "first_time timestamp, last_time timestamp, watermark timestamp"
 )
 
 _ROUTED = f"{schemas.BREAKPOINTS}, batch_no bigint"
@@ -22,7 +23,7 @@ _ROUTED = f"{schemas.BREAKPOINTS}, batch_no bigint"
 class Router:
     """A micro-batch handler that fills the tables ``clean``, ``quarantine`` and ``counts``.
 
-    The watermark follows from the counts of earlier batches. So rows are judged where they are
+    The watermark follows from the counts of the batch before. So rows are judged where they are
     read, without a shuffle, and a repeated batch is judged exactly as it was the first time.
     Rows that bring no ``batch_no`` get the number of their micro-batch.
     """
@@ -32,25 +33,25 @@ class Router:
         self.quarantine = AppendTable(spark, f"{path}/quarantine", f"{_ROUTED}, route string")
         self.counts = AppendTable(spark, f"{path}/counts", ROUTE_COUNTS)
         self._delay_ms = delay_ms
-        self._counted_batches = 0
-        self._newest_ms: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if "batch_no" not in batch.columns:
             batch = batch.withColumn("batch_no", F.lit(batch_id).cast("bigint"))
+        watermark = F.timestamp_millis(F.lit(self._watermark_ms(batch_id)).cast("bigint"))
         route = (
             F.when(F.isnull("data"), "no_observation")
             .when(~is_finite("data"), "not_finite")
-            .when(col("event_time") <= self._watermark(batch_id), "late")
+            .when(col("event_time") <= watermark, "late")
             .otherwise("on_time")
         )
         routed = batch.withColumn("route", route)
+        rejected = routed.where(col("route").isin("late", "not_finite"))
         counts = routed.groupBy("batch_no", "route").agg(
             F.count("*").alias("row_count"),
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
+            watermark.alias("watermark"),
         )
-        rejected = routed.where(col("route").isin("late", "not_finite"))
         run_together(
             batch.sparkSession,
             lambda: self.clean.append(batch.where(route == "on_time"), batch_id),
@@ -58,10 +59,12 @@ class Router:
             lambda: self.counts.append(counts, batch_id),
         )
 
-    def _watermark(self, batch_id: int) -> Column:
-        """The watermark before a batch, null if there is none, from the counts not yet seen."""
-        unseen = self.counts.read(range(self._counted_batches, batch_id))
-        newest_ms = F.greatest(F.unix_millis(F.max("last_time")), F.lit(self._newest_ms))
-        (self._newest_ms,) = unseen.where(col("route") == "on_time").agg(newest_ms).first()
-        self._counted_batches = batch_id
-        return F.timestamp_millis(F.lit(self._newest_ms).cast("bigint") - self._delay_ms)
+    def _watermark_ms(self, batch_id: int) -> int | None:
+        """The watermark that the last earlier batch with any rows left behind."""
+        newest = F.max(F.when(col("route") == "on_time", col("last_time")))
+        left = F.greatest(F.unix_millis(F.max("watermark")), F.unix_millis(newest) - self._delay_ms)
+        for earlier in reversed(range(batch_id)):
+            routes, watermark_ms = self.counts.read([earlier]).agg(F.count("*"), left).first()
+            if routes:
+                return watermark_ms
+        return None

@@ -56,8 +56,10 @@ def test_the_whole_system_in_one_command(run, read, awkward_dir):
 
 
 def test_a_signal_stops_a_live_stream_cleanly(spark, run, read, tmp_path):
+    unprepared, commit = signal.getsignal(signal.SIGTERM), tmp_path / "raw.checkpoint/commits/0"
+
     def terminate_once_caught_up():
-        while not (tmp_path / "raw.checkpoint/commits/0").exists():
+        while signal.getsignal(signal.SIGTERM) == unprepared or not commit.exists():
             time.sleep(0.1)
         os.kill(os.getpid(), signal.SIGTERM)
 

@@ -170,6 +170,14 @@ def test_a_handler_bears_each_batch_twice(spark, recorded, tmp_path, kind, resul
     assert [value for (value,) in tuples(result(handler))] == expected
 
 
+def test_the_routers_watermark_outlasts_batches_without_points(spark, tmp_path):
+    router = Router(spark, str(tmp_path))
+    batches = [[("A", 100, 1)], [("A", 50, 2)], [], [("A", 900, None)], [("A", 40, 3)]]
+    for number, rows in enumerate(batches):
+        router(breakpoints(spark, [reading(*row) for row in rows]).drop("batch_no"), number)
+    assert tuples(router.quarantine.read().select("batch_no", "route")) == [(4, "late")]
+
+
 def test_the_monitor_bears_any_cut_and_each_batch_twice(spark, awkward_dir, tmp_path):
     windows = DataFolder(spark, awkward_dir).stored_windows()
     at_once = QualityMonitor(spark, str(tmp_path / "at_once"))
