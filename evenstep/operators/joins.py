@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from evenstep.session import parallelism
 from evenstep.settings import BROADCAST_BYTES, SLICE_ROWS
@@ -52,7 +52,13 @@ def join_lookup(
     The lookup is computed once and measured. It is broadcast if it is small enough, so that the
     rows do not move at all, and otherwise joined by a salted shuffle.
     """
-    stored = materialize(lookup, "lookup")
+    return join_stored(rows, materialize(lookup, "lookup"), keys, how)
+
+
+def join_stored(
+    rows: DataFrame, stored: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """``join_lookup`` for a lookup that is a stored table already."""
     if _size_in_bytes(stored) <= BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(stored), keys, how)
     return join_salted(rows, stored, keys, how)
@@ -87,7 +93,7 @@ def upsert(table: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    texts = [f.name for f in table.schema if isinstance(f.dataType, StringType | BinaryType)]
     fixed = F.lit(FIELD_BYTES * (1 + len(table.columns)))
     width = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
     return table.agg(F.sum(width)).first()[0] or 0

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenstep.session import is_local
+from evenstep.session import configured, is_local
 from evenstep.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class FileSystem:
     """The Hadoop file system on which ``location`` lies."""
@@ -94,3 +97,46 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage with a table in the shared folder, which outlives any executor."""
     return write_table(rows, work_folder(rows.sparkSession, purpose))
+
+
+class WorkTables:
+    """The intermediate tables of one job, in the shared folder.
+
+    Used in a ``with`` block, it removes those that are left when the block ends. The shuffle files
+    behind a table are freed as soon as it is written, so a job's steps do not add up on disk.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._purpose = purpose
+        self._files = FileSystem(spark, work_folder(spark, purpose))
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write a table and return a scan of it."""
+        path = work_folder(self._spark, self._purpose)
+        self._files.make_folder(path)
+        try:
+            with configured(self._spark, _FREE_SHUFFLE_FILES):
+                table = write_table(rows, f"{path}/rows")
+        except Exception:
+            self._files.discard(path)
+            raise
+        self._paths[table] = path
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the block, because the job's result reads it."""
+        del self._paths[table]
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a stored table that nothing will read again."""
+        self._files.discard(self._paths.pop(table))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for table in list(self._paths):
+            self.release(table)
