@@ -1,135 +1,160 @@
 """Forecast the held-out end of each series, to be judged against carrying forward.
 
-Each series picks, by backtests on its own history, between four kinds of forecast: stay level,
-return to its usual level, continue the recent trend, or repeat its cycle.
+Each series picks between four kinds of forecast: stay level, return to its usual level, follow its
+trend, or repeat its cycle. All are fitted by aggregates over its whole history, which is then cut
+into rounds as long as the horizon; the kind with the least error over all rounds wins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from evenstep.functions.epoch import quotient
 from evenstep.operators.grid import Grid
+from evenstep.operators.joins import join_stored
 from evenstep.operators.resample import resample_points
+from evenstep.sources.files import WorkTables
 
-Model = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-# How far back the models look, in horizons; cycles of up to a third of this are found.
-_CONTEXT_HORIZONS = 60
-_BACKTESTS = 6
-_CYCLES_AVERAGED = 5
-
-# A model must beat staying level by this factor in the backtests, or it may have won by luck.
+# A model must beat staying level by this factor, or it may have won by luck.
 _MARGIN = 0.9
 
 
 def backtest_forecasts(
-    points: DataFrame, grid: Grid, horizon: int, least_history: int
+    points: DataFrame, grid: Grid, horizon: int, least_history: int, longest_cycle: int = 90_000
 ) -> DataFrame:
     """``actual``, ``baseline`` and ``forecast`` for the last ``horizon`` windows of each series.
 
     Series with fewer than ``least_history`` earlier windows, or with constant ones, are left out.
+
+    :param longest_cycle: the longest period, in windows, to look for; by default just over a day of
+        seconds. A task sees three times as many windows of a series at once, however long it is.
     """
+    grid = replace(grid, block_windows=3 * longest_cycle)
     split_ms = grid.end_ms - horizon * grid.size_ms
-    context_ms = split_ms - _CONTEXT_HORIZONS * horizon * grid.size_ms
-    window_ms = col("window_ms")
-    earlier = F.when(window_ms < split_ms, col("value"))
-
-    def values_where(condition: Column) -> Column:
-        windows = F.collect_list(F.when(condition, F.struct(window_ms, "value")))
-        return F.sort_array(windows)["value"]
-
-    @F.pandas_udf("array<double>")
-    def forecasts(histories: pd.Series) -> pd.Series:
-        return histories.map(lambda history: predict(history, horizon))
-
-    qualifies = (F.count(earlier) >= least_history) & (F.min(earlier) < F.max(earlier))
-    series = (
-        resample_points(points, grid)
-        .groupBy("id")
-        .agg(
-            qualifies.alias("qualifies"),
-            values_where(window_ms.between(context_ms, split_ms - 1)).alias("history"),
-            values_where(window_ms >= split_ms).alias("actual"),
-        )
-    )
-    return (
-        series.where("qualifies")
-        .withColumns({"baseline": F.element_at("history", -1), "forecast": forecasts("history")})
-        .select("*", F.posexplode(F.arrays_zip("actual", "forecast")).alias("step", "pair"))
-        .select(
-            "id",
-            F.timestamp_millis(col("step").cast("bigint") * grid.size_ms + split_ms),
-            "pair.actual",
-            "baseline",
-            "pair.forecast",
-        )
-        .toDF("id", "window_start", "actual", "baseline", "forecast")
+    step = quotient(col("window_ms") - split_ms, grid.size_ms)
+    numbered = resample_points(points, grid).select("id", "block", step.alias("step"), "value")
+    with WorkTables(points.sparkSession, "forecast") as work:
+        windows = work.keep(work.store(_with_pauses(numbered, grid)))
+        history = windows.where(col("step") < 0)
+        series = work.store(_profiles(history, least_history))
+        cycles = _cycles_and_trends(_calmed(history, series), longest_cycle)
+        series = work.store(series.join(cycles, "id", "left"))
+        phased = _calmed(history, series).withColumn("phase", _phase())
+        courses = work.keep(work.store(_courses(phased)))
+        choices = _choices(join_stored(phased, courses, ["id", "phase"], "left"), grid, horizon)
+        series = work.keep(work.store(series.join(choices, "id", "left")))
+
+    held_out = join_stored(windows.where(col("step") >= 0), series, ["id"])
+    known = join_stored(held_out.withColumn("phase", _phase()), courses, ["id", "phase"], "left")
+    models = _models(col("level"), col("step") + 1, col("phase_median"))
+    forecast = F.when(col("stalled"), col("baseline")).otherwise(F.array(*models)[col("choice")])
+    return known.select(
+        "id",
+        F.timestamp_millis(col("step") * grid.size_ms + split_ms).alias("window_start"),
+        col("value").alias("actual"),
+        "baseline",
+        F.coalesce(forecast, "baseline").alias("forecast"),
     )
 
 
-def predict(history: np.ndarray, horizon: int) -> np.ndarray:
-    """The next ``horizon`` values according to the model that did best on ``history``."""
-    steps = np.arange(1, horizon + 1)
-    if _has_stalled(history):
-        return _level(history, steps)
-    calm = _without_spikes(history)
-    period = _dominant_period(calm)
-    origins = range(len(calm) - horizon, max(period, horizon) - 1, -horizon)[:_BACKTESTS]
+def _models(level: Column, ahead: Column, cyclic: Column) -> list[Column]:
+    """The four forecasts for a window that lies ``ahead`` steps after one at ``level``."""
+    return [level, col("median"), level + ahead * F.zeroifnull("slope"), F.coalesce(cyclic, level)]
 
-    def error(model: Model) -> float:
-        misses = (model(calm[:at], steps) - calm[at : at + horizon] for at in origins)
-        return sum(np.abs(miss).sum() for miss in misses)
 
-    scores = {_level: _MARGIN * error(_level)}
-    scores |= {model: error(model) for model in (_usual_level, _trend, _cycle(period))}
-    return min(scores, key=scores.get)(calm, steps)
+def _phase() -> Column:
+    return F.pmod("step", "period")
 
 
-def _has_stalled(history: np.ndarray) -> bool:
-    """Whether the series has now stood still for longer than ever before, as a dead sensor does."""
-    changes = np.flatnonzero(np.diff(history))
-    pauses = np.diff(changes, prepend=-1, append=len(history) - 1)
-    return pauses.argmax() == len(pauses) - 1
+def _with_pauses(windows: DataFrame, grid: Grid) -> DataFrame:
+    """Add for how many windows of its block each value has stood still."""
+    in_order = grid.in_order("step")
+    moved = ~F.lag("value").over(in_order).eqNullSafe(col("value"))
+    marked = windows.withColumn("pause", F.when(moved, col("step")))
+    return marked.withColumn("pause", col("step") - F.max("pause").over(in_order))
 
 
-def _without_spikes(history: np.ndarray) -> np.ndarray:
-    """The history with its far outliers, which would decide every backtest, set to the median."""
-    low, median, high = np.quantile(history, [0.1, 0.5, 0.9])
-    is_spike = (high > low) & (np.abs(history - median) > 2 * (high - low))
-    return np.where(is_spike, median, history)
+def _profiles(history: DataFrame, least_history: int) -> DataFrame:
+    """The series that take part. One has ``stalled`` if it never stood still for longer than now."""
+    profiles = history.groupBy("id").agg(
+        F.count("*").alias("length"),
+        (F.min("value") < F.max("value")).alias("varies"),
+        F.max_by("value", "step").alias("baseline"),
+        (F.max_by("pause", "step") >= F.greatest(F.max("pause"), F.lit(1))).alias("stalled"),
+        F.percentile_approx("value", [0.1, 0.5, 0.9]).alias("deciles"),
+    )
+    low, median, high = (col("deciles")[place] for place in range(3))
+    taking_part = profiles.where(col("varies") & (col("length") >= least_history))
+    return taking_part.withColumns({"median": median, "spread": high - low}).drop("deciles")
 
 
-def _level(history: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    return np.full(len(steps), history[-1])
+def _calmed(history: DataFrame, series: DataFrame) -> DataFrame:
+    """Add the series' figures and ``calm``, the value unless it is a spike that would sway the fit."""
+    is_spike = (col("spread") > 0) & (F.abs(col("value") - col("median")) > 2 * col("spread"))
+    return join_stored(history, series, ["id"]).withColumn("calm", F.when(~is_spike, col("value")))
 
 
-def _usual_level(history: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    return np.full(len(steps), np.median(history[-4 * len(steps) :]))
+def _cycles_and_trends(calmed: DataFrame, longest_cycle: int) -> DataFrame:
+    """Each series' last calm ``level``, its ``slope``, and its ``period`` if it has one.
 
+    The period is the lag of the greatest autocovariance after its first dip below zero, and must fit
+    into the history three times. Autocovariances are summed over blocks.
+    """
 
-def _trend(history: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    span = min(len(history), 2 * len(steps))
-    return history[-1] + steps * (history[-1] - history[-span]) / span
+    def lagged_sums(block: pa.Table) -> pa.Table:
+        deviations = block.sort_by("step")["deviation"].to_numpy()
+        spectrum = np.fft.rfft(deviations, 1 << (2 * len(block)).bit_length())
+        lags = np.arange(min(len(block), block["length"][0].as_py() // 3, longest_cycle + 1))
+        sums = np.fft.irfft(np.abs(spectrum) ** 2)[lags]
+        return pa.table({"id": pa.repeat(block["id"][0], len(lags)), "lag": lags, "sum": sums})
 
+    trends = calmed.groupBy("id").agg(
+        F.max_by("calm", F.when(F.isnotnull("calm"), col("step"))).alias("level"),
+        F.regr_slope("calm", "step").alias("slope"),
+    )
+    deviation = F.zeroifnull(col("calm") - F.avg("calm").over(Window.partitionBy("id", "block")))
+    first_dip = F.min(F.when(col("sum") < 0, col("lag"))).over(Window.partitionBy("id"))
+    periods = (
+        calmed.select("id", "block", "step", "length", deviation.alias("deviation"))
+        .groupBy("id", "block")
+        .applyInArrow(lagged_sums, "id string, lag bigint, sum double")
+        .groupBy("id", "lag")
+        .agg(F.sum("sum").alias("sum"))
+        .withColumn("first_dip", first_dip)
+        .where(col("lag") >= col("first_dip"))
+        .groupBy("id")
+        .agg(F.max_by("lag", F.struct("sum", -col("lag"))).alias("period"))
+    )
+    return trends.join(periods, "id", "left")
 
-def _cycle(period: int) -> Model:
-    def model(history: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        cycles = min(_CYCLES_AVERAGED, len(history) // period)
-        course = np.median(history[-cycles * period :].reshape(cycles, period), axis=0)
-        return course[(steps - 1) % period]
 
-    return model
+def _courses(phased: DataFrame) -> DataFrame:
+    """What each series with a period does in each phase of it."""
+    return (
+        phased.dropna(subset="phase")
+        .groupBy("id", "phase")
+        .agg(
+            F.sum("calm").alias("phase_sum"),
+            F.count("calm").alias("phase_count"),
+            F.percentile_approx("calm", 0.5).alias("phase_median"),
+        )
+    )
 
 
-def _dominant_period(history: np.ndarray) -> int:
-    """The lag of the highest autocorrelation past its first dip below zero; 1 without one."""
-    spectrum = np.fft.rfft(history - history.mean(), 1 << (2 * len(history)).bit_length())
-    similarity = np.fft.irfft(np.abs(spectrum) ** 2)[: len(history) // 3]
-    dips = np.flatnonzero(similarity < 0)
-    return int(dips[0] + similarity[dips[0] :].argmax()) if dips.size else 1
+def _choices(fitted: DataFrame, grid: Grid, horizon: int) -> DataFrame:
+    """The number of the model that errs least when each round is forecast from the one before."""
+    ahead = F.pmod("step", F.lit(horizon)) + 1
+    earlier = grid.in_order("step").rowsBetween(Window.unboundedPreceding, -1)
+    origin = F.last(F.when(ahead == horizon, col("calm")), ignorenulls=True).over(earlier)
+    other_cycles = F.try_divide(col("phase_sum") - col("calm"), col("phase_count") - 1)
+    models = _models(col("origin"), ahead, other_cycles)
+    level_error, *others = (F.sum(F.abs(model - col("calm"))) for model in models)
+    errors = F.array(_MARGIN * level_error, *others)
+    choice = (F.array_position(errors, F.array_min(errors)) - 1).alias("choice")
+    return fitted.withColumn("origin", origin).dropna(subset="origin").groupBy("id").agg(choice)
