@@ -7,18 +7,19 @@ is still compressed in parallel, and exactly:
 2. These summaries are chained in time order, which gives every slice its true entry anchor.
 3. Each slice is compressed from that anchor.
 
-Every step streams over sorted partitions, so no series has to fit in memory.
+Every step streams over sorted partitions, so no series has to fit in memory. Within a batch, NumPy
+finds for all points at once which one would be kept next, and follows these links by doubling.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import insort
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import groupby
+from collections.abc import Iterator
+from functools import cached_property, partial
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,91 +61,118 @@ def _entry_anchors(instants: DataFrame, slicing: Slicing, band: float) -> DataFr
 
 
 def _in_order(instants: DataFrame, slicing: Slicing) -> DataFrame:
-    """Each slice's rows together and in time order, the first flagged as ``opens``."""
-    in_slice = Window.partitionBy(*slicing.group_keys).orderBy("time_us")
-    flagged = instants.withColumn("opens", F.row_number().over(in_slice) == 1)
-    return flagged.sortWithinPartitions(*slicing.group_keys, "time_us")
+    """Each slice's rows together and in time order, the first flagged as ``opens``.
 
+    A repeat of the value before it is never kept, so it goes no further.
+    """
+    before = F.lag("value").over(Window.partitionBy(*slicing.group_keys).orderBy("time_us"))
+    flags = {"opens": before.isNull(), "repeats": before.eqNullSafe(F.col("value"))}
+    moves = instants.withColumns(flags).where(~F.col("repeats"))
+    return moves.sortWithinPartitions(*slicing.group_keys, "time_us")
 
-def _tuples(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
+
+class _Walk:
+    """The rule on one batch, which its slices cut into *stretches* that begin at ``firsts``.
+
+    The position ``end``, one past the batch, stands for "nothing more is kept in this stretch".
+    """
+
+    def __init__(self, batch: pa.RecordBatch, band: float) -> None:
+        self.values, self.end, self._band = batch["value"].to_numpy(), batch.num_rows, band
+        opens = batch["opens"].to_numpy(zero_copy_only=False)
+        self.continues, self.firsts = not opens[0], np.union1d(0, np.flatnonzero(opens))
+        edges = np.append(self.firsts, self.end)
+        self._stretch_ends = np.repeat(edges[1:], np.diff(edges))
+
+        # The least and greatest of the 1, 2, 4, ... values from each position on.
+        self._ranges = [(np.append(self.values, math.nan),) * 2]
+        while (span := 2 ** (len(self._ranges) - 1)) < np.diff(edges).max():
+            (lows, highs), beyond = self._ranges[-1], np.full(span, math.nan)
+            lows = np.minimum(lows, np.append(lows[span:], beyond))
+            self._ranges.append((lows, np.maximum(highs, np.append(highs[span:], beyond))))
+        self._next = np.append(self.first_kept(np.arange(self.end), self.values), self.end)
+
+    def first_kept(self, starts: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """The first position from each start that leaves its anchor's band. All leave NaN's."""
+        places = starts
+        for level, (lows, highs) in reversed(list(enumerate(self._ranges))):
+            stays = np.maximum(highs[places] - anchors, anchors - lows[places]) <= self._band
+            places = places + stays * 2**level
+        return np.where(places < self._stretch_ends[starts], places, self.end)
+
+    def all_kept(self, entries: np.ndarray) -> np.ndarray:
+        """The positions that are kept if each stretch is entered with its anchor."""
+        kept, leap = self.first_kept(self.firsts, entries), self._next
+        while (reached := leap[kept]).min() < self.end:
+            kept, leap = np.append(kept, reached[reached < self.end]), leap[leap]
+        return np.sort(kept[kept < self.end])
+
+    def final_anchors(self, first: int, anchors: np.ndarray) -> np.ndarray:
+        """The anchors with which a stretch ends, if it is entered at ``first`` with these."""
+        kept = self.first_kept(np.full(len(anchors), first), anchors)
+        return np.where(kept < self.end, self.leaves[np.minimum(kept, self.end - 1)], anchors)
+
+    @cached_property
+    def leaves(self) -> np.ndarray:
+        """For each position, the anchor with which its stretch ends if it is kept."""
+        leap = np.where(self._next < self.end, self._next, np.arange(self.end + 1))[:-1]
+        for _ in self._ranges:
+            leap = leap[leap]
+        return self.values[leap]
 
 
 def _keep_moves(batches: Batches, band: float) -> Batches:
     anchor = math.nan
     for batch in batches:
-        kept = []
-        for row, (value, opens, entry) in enumerate(_tuples([batch], "value", "opens", "entry")):
-            if opens:
-                anchor = entry
-            # A slice without an entry anchor starts from NaN, to which no value is near.
-            if not abs(value - anchor) <= band:
-                anchor = value
-                kept.append(row)
-        yield batch.select(["id", "time_us", "value"]).take(pa.array(kept, pa.int32()))
+        walk = _Walk(batch, band)
+        entries = batch["entry"].to_numpy(zero_copy_only=False)[walk.firsts]
+        if walk.continues:
+            entries[0] = anchor
+        kept = walk.all_kept(entries)
+        anchor = walk.values[kept[-1]] if (kept >= walk.firsts[-1]).any() else entries[-1]
+        yield batch.select(["id", "time_us", "value"]).take(kept)
 
 
 def _summarise_slices(batches: Batches, band: float) -> Batches:
-    rows = _tuples(batches, "id", "slice", "time_us", "value")
-    for (series, slice_no), group in groupby(rows, itemgetter(0, 1)):
-        times, values, leaves = zip(*_outcomes(map(itemgetter(2, 3), group), band))
-        yield pa.record_batch(
-            {
-                "id": [series] * len(times),
-                "slice": pa.array([slice_no] * len(times), pa.int32()),
-                "time_us": times,
-                "value": values,
-                "leaves": leaves,
-            }
-        )
-
-
-def _outcomes(points: Iterator[tuple[int, float]], band: float) -> list[tuple[int, float, float]]:
-    """``(time, value, final anchor)`` for each point that could be the first one kept.
+    """The points that could be the first one kept in their slice, and the anchor each ``leaves``.
 
     Only a new extreme can be the first to leave a band, and only while one band could still hold
-    all earlier points. The candidates are followed together: those that keep the same point share
-    their anchor from then on.
+    all earlier points.
     """
-    candidates: list[tuple[int, float]] = []
-    anchors: list[tuple[float, list[int]]] = []
-    low, high = math.inf, -math.inf
-    for time_us, value in points:
-        movers: list[int] = []
-        if not low <= value <= high and high - low <= 3 * band:
-            low, high = min(low, value), max(high, value)
-            movers.append(len(candidates))
-            candidates.append((time_us, value))
-        for end in (0, -1):
-            while anchors and abs(value - anchors[end][0]) > band:
-                fewer, movers = sorted((movers, anchors.pop(end)[1]), key=len)
-                movers.extend(fewer)
-        if movers:
-            insort(anchors, (value, movers), key=itemgetter(0))
-        if len(anchors) == 1 and high - low > 3 * band:
-            anchor = _last_anchor(points, anchors[0][0], band)
-            return [(*candidate, anchor) for candidate in candidates]
-    return [(*candidates[index], anchor) for anchor, sharers in anchors for index in sharers]
-
-
-def _last_anchor(points: Iterable[tuple[int, float]], anchor: float, band: float) -> float:
-    for _, value in points:
-        if abs(value - anchor) > band:
-            anchor = value
-    return anchor
+    candidates, anchors, low, high = [], np.empty(0), math.inf, -math.inf
+    for batch in batches:
+        walk = _Walk(batch, band)
+        for first, end in pairwise([*walk.firsts, walk.end]):
+            if candidates and (first or not walk.continues):
+                yield _with_leaves(candidates, anchors)
+                candidates, anchors, low, high = [], np.empty(0), math.inf, -math.inf
+            values = walk.values[first:end]
+            lows = np.minimum.accumulate(np.append(low, values))
+            highs = np.maximum.accumulate(np.append(high, values))
+            is_extreme = (values < lows[:-1]) | (values > highs[:-1])
+            new = first + np.flatnonzero(is_extreme & (highs - lows <= 3 * band)[:-1])
+            candidates.append(batch.select(["id", "slice", "time_us", "value"]).take(new))
+            anchors = np.append(walk.final_anchors(first, anchors), walk.leaves[new])
+            low, high = lows[-1], highs[-1]
+    if candidates:
+        yield _with_leaves(candidates, anchors)
+
+
+def _with_leaves(candidates: list[pa.RecordBatch], anchors: np.ndarray) -> pa.RecordBatch:
+    return pa.concat_batches(candidates).append_column("leaves", pa.array(anchors))
 
 
 def _chain_slices(batches: Batches, band: float) -> Batches:
-    rows = _tuples(batches, "id", "slice", "value", "leaves")
-    for series, outcomes in groupby(rows, itemgetter(0)):
+    """Follow the true anchor through the summaries of each hot series' slices."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for series, outcomes in groupby(rows, itemgetter("id")):
         anchor, entries = None, {}
-        for slice_no, candidates in groupby(outcomes, itemgetter(1)):
+        for slice_no, candidates in groupby(outcomes, itemgetter("slice")):
             if anchor is not None:
                 entries[slice_no] = anchor
-            for _, _, value, leaves in candidates:
-                if anchor is None or abs(value - anchor) > band:
-                    anchor = leaves
+            for candidate in candidates:
+                if anchor is None or abs(candidate["value"] - anchor) > band:
+                    anchor = candidate["leaves"]
                     break
         yield pa.record_batch(
             {
