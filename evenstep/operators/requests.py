@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from evenstep.functions.epoch import ceil_to, floor_div, floor_to, quotient, window_of
 from evenstep.functions.ordering import PointOrder
-from evenstep.operators.buckets import bucket_measures, merged_measures
-from evenstep.operators.joins import join_lookup, join_salted
+from evenstep.operators.buckets import bucket_measures, merged_measures, to_buckets
+from evenstep.operators.joins import join_lookup, join_salted, join_stored
 from evenstep.operators.lookup import attach_latest
 from evenstep.operators.repeat import repeat_rows
 from evenstep.operators.resample import window_values
 from evenstep.operators.slices import max_before, scan_slices
-from evenstep.settings import BLOCK_WINDOWS
+from evenstep.settings import BLOCK_WINDOWS, MINUTE_MS
 from evenstep.sources.files import materialize
 
 _SCALE = ["id", "window_size"]
 _PAGE = [*_SCALE, "page"]
 _PAGE_WINDOWS = 64
 
+# Up to this many sizes, bucketing a series once for each is cheaper than cutting it into pieces.
+_FEW_SIZES = 10
+
 
 def expand_ranges(requests: DataFrame) -> DataFrame:
     """Each request's instants from ``start_ms`` in steps of ``window_size``, the end excluded."""
@@ -51,9 +54,9 @@ def look_up_values(points: DataFrame, requests: DataFrame) -> DataFrame:
 def resample_on_request(points: DataFrame, requests: DataFrame) -> DataFrame:
     """The resampled windows that start in each request's range, both ends included.
 
-    A window's value depends on its series and size, not on who asks. So points are bucketed once
-    per size that their series is wanted in. The buckets are gathered in *pages* of a few dozen
-    windows, requests are joined to the pages they touch, and only then are windows generated.
+    A window's value depends on its series and size, not on who asks, so buckets are made once per
+    size that a series is wanted in. They are gathered in *pages* of a few dozen windows, requests
+    are joined to the pages they touch, and only then are windows generated.
     """
     ranges, first_page = _aligned_ranges(requests), _page_of("first_ms")
     asks = repeat_rows(ranges, _page_of("last_ms") - first_page + 1, "step_no", ["request_id"])
@@ -83,21 +86,56 @@ def _page_of(window_ms: str) -> Column:
 def _partial_buckets(points: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each series' buckets in each requested size, up to its last request and coarse before them.
 
-    A long window has several, as points are summed within the spans of a ``PointOrder``.
+    A long window has several, as points are summed within the spans of a ``PointOrder``. A series
+    that is wanted in many sizes is cut into pieces once, and its buckets are made from those.
     """
     scales = ranges.groupBy(_SCALE).agg(
         F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
     )
+    has_many = F.count("*").over(Window.partitionBy("id")) > _FEW_SIZES
+    scales = materialize(scales.withColumn("has_many", has_many), "scales")
     order, size = PointOrder(points), col("window_size")
-    window_ms = window_of("time_us", size)
-    wanted_ms = F.when(window_ms >= col("first_ms"), window_ms)
-    part_ms = F.greatest(wanted_ms, window_of("time_us", order.span_ms))
+
+    def per_size(rows: DataFrame, time_us: str, many: bool, measures: list[Column]) -> DataFrame:
+        window_ms = window_of(time_us, size)
+        wanted_ms = F.when(window_ms >= col("first_ms"), window_ms)
+        part_ms = F.greatest(wanted_ms, window_of(time_us, order.span_ms))
+        return (
+            join_stored(rows, scales.where(col("has_many") == many), ["id"])
+            .where(window_ms <= col("last_ms"))
+            .groupBy(part_ms.alias("part_ms"), *_SCALE)
+            .agg(*measures)
+            .withColumn("bucket_ms", floor_to(col("part_ms"), size))
+        )
+
+    buckets = per_size(points, "time_us", False, bucket_measures(order))
+    popular = scales.where("has_many").select("id")
+    if popular.isEmpty():
+        return buckets
+    pieces = cut_at_edges(*(join_lookup(rows, popular.distinct(), ["id"]) for rows in (points, ranges)))
+    return buckets.unionByName(per_size(pieces, "latest_us", True, merged_measures("latest_us")))
+
+
+def cut_at_edges(points: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Buckets of the points between neighbouring edges of any requested windows.
+
+    Their number follows the requests and the time span, not the points. They are also cut at every
+    minute, so that a task orders at most a minute's milliseconds of a series.
+    """
+    size = col("window_size")
+    count = quotient(col("last_ms") - col("first_ms"), size) + 2
+    edges = repeat_rows(ranges, count, "step_no", ["request_id"]).select(
+        "id", (col("first_ms") + col("step_no") * size).alias("bucket_ms")
+    )
+    timeline = to_buckets(points, 1).unionByName(edges.distinct(), allowMissingColumns=True)
+    in_minute = Window.partitionBy("id", "minute_ms").orderBy("bucket_ms")
+    last_edge = F.max(F.when(F.isnull("point_count"), col("bucket_ms"))).over(in_minute)
     return (
-        join_lookup(points, scales, ["id"])
-        .where(window_ms <= col("last_ms"))
-        .groupBy(part_ms.alias("part_ms"), *_SCALE)
-        .agg(*bucket_measures(order))
-        .withColumn("bucket_ms", floor_to(col("part_ms"), size))
+        timeline.withColumn("minute_ms", floor_to(col("bucket_ms"), MINUTE_MS))
+        .withColumn("edge_ms", last_edge)
+        .where(F.isnotnull("point_count"))
+        .groupBy("id", "minute_ms", "edge_ms")
+        .agg(*merged_measures(by="bucket_ms"))
     )
 
 
