@@ -1,8 +1,8 @@
 """Resample delivery by delivery in batch, with a state table standing in for all history.
 
 The state holds, per series, the readings not yet emitted, the carry and the next window to emit.
-A series has one row, unless its buffer is too long for that: it then has several, which share out
-its readings and agree on the rest.
+It is worked on as ``schemas.FLAT_STATE``, with a row per reading, so a hot series' buffer is spread
+like any other rows. ``nest_state`` and ``flatten_state`` convert to and from ``schemas.SAVED_STATE``.
 """
 
 from __future__ import annotations
@@ -20,14 +20,36 @@ from evenstep.operators.joins import join_lookup
 from evenstep.operators.lateness import settled_boundary
 from evenstep.operators.points import series_overview, to_points
 from evenstep.operators.resample import as_window_table, to_runs, window_values
-from evenstep.settings import BUFFER_READINGS, WATERMARK_DELAY_MS, WINDOW_MS
+from evenstep.settings import WATERMARK_DELAY_MS, WINDOW_MS
 from evenstep.sources.files import materialize
 
+# A Spark row must stay under 2 GB, and a buffered reading takes 32 bytes of it.
+MOST_NESTED_READINGS = 60_000_000
+
+
+def flatten_state(saved: DataFrame) -> DataFrame:
+    """A state with one row per series, as one with a row per reading."""
+    readings = F.inline(F.array_append("data_buffer", col("last_before")))
+    return saved.select("id", "next_start", "call_id", readings)
+
+
+def nest_state(state: DataFrame) -> DataFrame:
+    """A flat state with exactly one row per series. A buffer too long for a row is refused."""
+    overfull = state.groupBy("id").count().where(col("count") > MOST_NESTED_READINGS).first()
+    if overfull:
+        raise ValueError(f"{overfull.id!r} has too many readings for one row; keep the state flat")
+    reading = F.struct("event_time", "value")
+    is_pending = F.unix_millis("event_time") >= col("next_start")
+    series = state.groupBy("id", "next_start", "call_id").agg(
+        F.sort_array(F.collect_list(F.when(is_pending, reading))).alias("data_buffer"),
+        F.max(F.when(~is_pending, reading)).alias("last_before"),
+    )
+    return series.select("id", "data_buffer", "last_before", "next_start", "call_id")
+
 
 def saved_points(state: DataFrame) -> DataFrame:
-    """The usable buffered and carried readings of a state table, as points."""
-    entries = F.inline(F.array_append("data_buffer", col("last_before")))
-    return to_points(state.select("id", entries.alias("event_time", "data")))
+    """The usable buffered and carried readings of a flat state, as points."""
+    return to_points(state.withColumnRenamed("value", "data"))
 
 
 def saved_boundaries(state: DataFrame, size_ms: int) -> DataFrame:
@@ -36,7 +58,7 @@ def saved_boundaries(state: DataFrame, size_ms: int) -> DataFrame:
 
 
 class Increment:
-    """One step of an incremental run: the windows it emits and the state it leaves."""
+    """One step of an incremental run: the windows it emits and the flat state it leaves."""
 
     def __init__(
         self,
@@ -71,24 +93,17 @@ class Increment:
         """The state after those windows. Only readings past the boundary stay in the buffers."""
         boundary_ms, time_us = F.lit(self._boundary_ms).cast("bigint"), col("time_us")
         entries = self._still_needed(F.timestamp_millis(boundary_ms))
-        row_count = F.ceil(F.count("*") / BUFFER_READINGS.get(entries.sparkSession))
         series = entries.groupBy("id").agg(
             F.greatest(F.max("next_start"), boundary_ms).alias("next_start"),
             F.zeroifnull(F.max("call_id") + 1).alias("call_id"),
-            row_count.alias("row_count"),
         )
+        placed = join_lookup(entries.drop("next_start", "call_id"), series, ["id"])
         reading = F.struct(F.timestamp_micros(time_us).alias("event_time"), "value")
         is_pending = to_millis(time_us) >= col("next_start")
-        row_no = F.when(is_pending, col("entry_no") % col("row_count")).otherwise(0)
-        return (
-            join_lookup(entries.drop("next_start", "call_id"), series, ["id"])
-            .groupBy("id", "next_start", "call_id", row_no)
-            .agg(
-                F.sort_array(F.collect_list(F.when(is_pending, reading))).alias("data_buffer"),
-                F.max(F.when(~is_pending, reading)).alias("last_before"),
-            )
-            .select("id", "data_buffer", "last_before", "next_start", "call_id")
-        )
+        carry = F.max(F.when(~is_pending, reading)).alias("reading")
+        pending = placed.where(is_pending).select(*series.columns, reading)
+        readings = placed.groupBy(series.columns).agg(carry).union(pending)
+        return readings.select(*series.columns, "reading.*")
 
     def _boundaries(self, points: DataFrame, grid: Grid) -> DataFrame:
         """The saved boundaries, copied to each block where they cut runs, so the runs can stay."""
@@ -106,7 +121,7 @@ class Increment:
         )
 
     def _still_needed(self, boundary: Column) -> DataFrame:
-        """Numbered entries: the points that can matter later, and each saved series' counters.
+        """The points that can matter later, and each saved series' counters.
 
         Of the new points before the boundary, only the last of each series is among them.
         """
@@ -119,7 +134,6 @@ class Increment:
             self._saved_points.union(to_points(settled))
             .union(to_points(self._delivery.where(~is_settled)))
             .unionByName(counters, allowMissingColumns=True)
-            .withColumn("entry_no", F.monotonically_increasing_id())
         )
         return materialize(entries, "state-entries")
 

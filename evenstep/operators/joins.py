@@ -2,46 +2,63 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.types import BinaryType, StringType
 
 from evenstep.session import parallelism
-from evenstep.settings import BROADCAST_BYTES, SLICE_ROWS
+from evenstep.settings import BROADCAST_BYTES, SLICE_ROWS, TASK_ROWS
 from evenstep.sources.files import materialize
 
 FIELD_BYTES = 8
 
 _SHARES_PER_TASK = 4
-_MOST_SHARES = 2_048
+_MOST_SKETCHED_KEYS = 2_048
 _SAMPLED_ROWS_PER_SHARE = 250
 
 
+class Skew(NamedTuple):
+    """The ``hot`` keys, each with the number of shares that it fills, and any further figures."""
+
+    hot: dict
+    figures: Row
+
+
 def share_count(rows: DataFrame) -> int:
-    """The number of even shares into which work on a table is divided."""
-    return min(_MOST_SHARES, _SHARES_PER_TASK * parallelism(rows.sparkSession))
+    """The least number of even shares into which work on a table is divided."""
+    return min(_MOST_SKETCHED_KEYS, _SHARES_PER_TASK * parallelism(rows.sparkSession))
+
 
+def measure_skew(
+    rows: DataFrame, key: Column, sketches: Callable[[int], list[Column]] = lambda shares: []
+) -> Skew:
+    """Find the values of ``key`` that fill more than one share of the rows.
 
-def find_hot_keys(rows: DataFrame, key: Column, *sketches: Column) -> tuple[list, Row]:
-    """The values of ``key`` with more than an even share of the rows, and further ``sketches``.
+    A share is an even part of the table, but never more than ``TASK_ROWS``, so a table of any size
+    is divided finely enough. All is estimated from a sample and only steers how work is divided: an
+    error costs balance, but never changes a result.
 
-    Both are estimated from a sample. They only steer how work is divided, so an error costs
-    balance but never changes a result. At most ``share_count`` keys can be hot.
+    :param sketches: further aggregates of the sample, given the number of shares.
     """
     spark, shares = rows.sparkSession, share_count(rows)
-    least_rows = SLICE_ROWS.get(spark)
+    least_rows = min(SLICE_ROWS.get(spark), TASK_ROWS.get(spark))
     fraction = min(1.0, _SAMPLED_ROWS_PER_SHARE / least_rows)
-    frequent = F.call_function("approx_top_k", key, F.lit(shares), F.lit(16 * shares))
-    figures = (
-        rows.sample(fraction, seed=0)
-        .coalesce(parallelism(spark))
-        .agg(F.count("*").alias("sampled"), frequent.alias("frequent"), *sketches)
-        .first()
-    )
-    hot_above = max(figures.sampled / shares, least_rows * fraction)
-    hot = (value for value, count in figures.frequent or () if count > hot_above)
-    return sorted(value for value in hot if value is not None), figures
+    sample = rows.sample(fraction, seed=0).coalesce(parallelism(spark))
+    sampled = F.count("*").alias("sampled")
+    top = F.call_function("approx_top_k", key, F.lit(shares), F.lit(16 * shares)).alias("top")
+    figures = sample.agg(sampled, top, *sketches(shares)).first()
+    share, frequent = max(figures.sampled / shares, least_rows * fraction), figures.top or ()
+    if share > TASK_ROWS.get(spark) * fraction:
+        share = TASK_ROWS.get(spark) * fraction
+        frequent = sample.groupBy(key).count().where(col("count") > share).collect()
+        figures = sample.agg(sampled, *sketches(math.ceil(figures.sampled / share))).first()
+    hot = sorted((value, count) for value, count in frequent if count > share and value is not None)
+    return Skew({value: math.ceil(count / share) for value, count in hot}, figures)
 
 
 def join_lookup(
@@ -70,10 +87,14 @@ def join_salted(
     """An inner or left shuffle join that spreads each hot key of ``rows`` over many tasks."""
     if rows.select(keys).dtypes != lookup.select(keys).dtypes:
         raise TypeError(f"the keys {keys} need the same types on both sides, to hash alike")
-    hot_hashes, _ = find_hot_keys(rows.select(*keys), F.xxhash64(*keys))
-    if not hot_hashes:
+    hot = measure_skew(rows.select(*keys), F.xxhash64(*keys)).hot
+    if not hot:
         return rows.join(lookup.hint("merge"), keys, how)
-    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), share_count(rows)).otherwise(1)
+    # Salts come in powers of two, so that a few set lookups find a key's number.
+    salts = F.lit(1)
+    for bits in {shares.bit_length() for shares in hot.values()}:
+        alike = [value for value, shares in hot.items() if shares.bit_length() == bits]
+        salts = F.when(F.xxhash64(*keys).isin(alike), 2**bits).otherwise(salts)
     # A row's partition parts even exact copies, and unlike a random salt it is the same on a retry.
     salted = rows.withColumn("salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

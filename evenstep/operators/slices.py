@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from evenstep.functions.epoch import quotient
-from evenstep.operators.joins import FIELD_BYTES, find_hot_keys, share_count
+from evenstep.operators.joins import FIELD_BYTES, measure_skew
 from evenstep.settings import BROADCAST_BYTES, SLICE_ROWS
 
 Fold = Callable[[Column], Column]
@@ -83,7 +83,7 @@ class Slicing:
     """Which series are cut, and at which values of ``time_us``.
 
     The cuts are quantiles of the whole table's times. So a slice holds at most an even share of
-    the table, even if one series has all the rows or sends them in one burst.
+    the table, and at most ``TASK_ROWS``, even if one series sends all the rows in one burst.
 
     :param keys: the columns that name a series.
     """
@@ -95,11 +95,13 @@ class Slicing:
     @classmethod
     def measure(cls, rows: DataFrame, *more_keys: str) -> Slicing:
         """Find the hot series and the cuts with fixed-size sketches of ``id`` and ``time_us``."""
-        shares = share_count(rows)
-        ranks = [rank / shares for rank in range(1, shares)]
-        cuts = F.percentile_approx("time_us", ranks, 4 * shares).alias("cuts_us")
-        hot_ids, figures = find_hot_keys(rows.select("id", "time_us"), col("id"), cuts)
-        return cls(tuple(hot_ids), tuple(figures.cuts_us) if hot_ids else (), ("id", *more_keys))
+
+        def cuts(shares: int) -> list[Column]:
+            ranks = [rank / shares for rank in range(1, shares)]
+            return [F.percentile_approx("time_us", ranks, 4 * shares).alias("cuts_us")]
+
+        hot, figures = measure_skew(rows.select("id", "time_us"), col("id"), cuts)
+        return cls(tuple(hot), tuple(figures.cuts_us) if hot else (), ("id", *more_keys))
 
     @property
     def has_flood(self) -> bool:

@@ -12,7 +12,7 @@ from evenstep.operators import fill, grid, requests
 from evenstep.operators import resample as resampling
 from evenstep.operators.binding import Binding
 from evenstep.operators.buckets import to_buckets
-from evenstep.operators.incremental import Increment
+from evenstep.operators.incremental import Increment, flatten_state, nest_state
 from evenstep.plans.data import DataFolder
 from evenstep.settings import HOUR_MS, MINUTE_MS, SECOND_MS, WINDOW_MS
 from evenstep.sources.commits import AppendTable
@@ -153,7 +153,8 @@ def incremental_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = DataFolder(spark, data_dir)
     table = AppendTable(spark, work_folder(spark, "increments"), schemas.WINDOWS)
-    table.append(Increment(data.saved_state(), data.breakpoints()).windows(), number=1)
+    step = Increment(flatten_state(data.saved_state()), data.breakpoints())
+    table.append(step.windows(), number=1)
     return table.read()
 
 
@@ -163,11 +164,13 @@ def advance_state(spark: SparkSession, data_dir: str) -> DataFrame:
     The result sums up each series' new boundary, carry and buffer. No boundary ever moves back.
     """
     data = DataFolder(spark, data_dir)
-    state = materialize(Increment(data.saved_state(), data.breakpoints()).next_state(), "state")
-    return state.groupBy("id", "next_start").agg(
-        F.max("last_before.event_time").alias("carry_time"),
-        F.max("last_before.value").alias("carry_value"),
-        F.sum(F.size("data_buffer")).alias("buffered"),
-        F.max(F.array_max("data_buffer.value")).alias("buffered_max"),
-        F.max("call_id").alias("call_id"),
+    step = Increment(flatten_state(data.saved_state()), data.breakpoints())
+    return materialize(nest_state(step.next_state()), "state").select(
+        "id",
+        "next_start",
+        F.col("last_before.event_time").alias("carry_time"),
+        F.col("last_before.value").alias("carry_value"),
+        F.size("data_buffer").cast("bigint").alias("buffered"),
+        F.array_max("data_buffer.value").alias("buffered_max"),
+        "call_id",
     )

@@ -45,14 +45,20 @@ BLOCK_WINDOWS = Limit("spark.evenstep.blockWindows", 4_096)
 # Series with fewer rows than this are not worth cutting into slices.
 SLICE_ROWS = Limit("spark.evenstep.sliceRows", 25_000)
 
+# Most rows of one series that one task should get, however large the table is.
+TASK_ROWS = Limit("spark.evenstep.taskRows", 20_000_000)
+
 # Most bytes, uncompressed, of a table that is broadcast; a larger one is joined by shuffle.
 BROADCAST_BYTES = Limit("spark.evenstep.broadcastBytes", 32 * 2**20)
 
-# Most readings in one row of a saved state; a longer buffer continues in further rows.
-BUFFER_READINGS = Limit("spark.evenstep.bufferReadings", 2_000_000)
-
 # Number of series that share one state entry of a stream.
 SHARD_SERIES = Limit("spark.evenstep.shardSeries", 250)
 
-# Most rows of a micro-batch that one task of a stream may have to check for lateness.
-SHARD_ROWS = Limit("spark.evenstep.shardRows", 20_000_000)
+# Most rows of one series in a micro-batch that one task should have to check for lateness.
+SHARD_ROWS = Limit("spark.evenstep.shardRows", 500_000)
+
+# Most cells of a micro-batch that a shard takes in at once; the rest wait in blocks of time.
+SHARD_CELLS = Limit("spark.evenstep.shardCells", 250_000)
+
+# Most appends to an upserted table that wait to be folded into its snapshot.
+UNMERGED_CHANGES = Limit("spark.evenstep.unmergedChanges", 100)

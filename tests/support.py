@@ -15,9 +15,10 @@ TINY_LIMITS = {
     settings.BLOCK_WINDOWS.key: 37,
     settings.SLICE_ROWS.key: 5,
     settings.BROADCAST_BYTES.key: 1,
-    settings.BUFFER_READINGS.key: 10,
     settings.SHARD_SERIES.key: 3,
-    settings.SHARD_ROWS.key: 200,
+    settings.SHARD_ROWS.key: 100,
+    settings.SHARD_CELLS.key: 5,
+    settings.UNMERGED_CHANGES.key: 2,
 }
 
 # How DuckDB types what Spark calls a timestamp and a string, once they are Arrow.
