@@ -23,7 +23,7 @@ from evenstep.operators.grid import Grid
 from evenstep.operators.resample import resample_points
 from evenstep.operators.slices import scan_slices, sum_before
 from evenstep.settings import SLICE_ROWS
-from evenstep.sources.files import materialize
+from evenstep.sources.files import WorkTables
 
 # Savings this close to the best one, relatively, count as equal, and the earliest cut wins.
 _TIE = 1e-9
@@ -92,13 +92,15 @@ def _segment_with_joins(windows: DataFrame, grid: Grid, rule: CutRule) -> DataFr
         F.lit(0.0).alias("sum_at_end"),
         (F.min("value") < F.max("value")).alias("open"),
     )
-    segments = materialize(whole_series, "segments")
-    running = materialize(_running_sums(windows, segments, grid), "running-sums")
     cuttable = col("open") & (col("size") >= 2 * rule.least_windows)
-    while not segments.where(cuttable).isEmpty():
-        cuts = _best_cuts(running, segments.where(cuttable), grid, rule)
-        segments = materialize(segments.where(~cuttable).unionByName(_make(cuts, grid)), "segments")
-    return segments.withColumn("mean_value", col("centre") + _mean_deviation())
+    with WorkTables(windows.sparkSession, "segments") as work:
+        segments = work.store(whole_series)
+        running = work.store(_running_sums(windows, segments, grid))
+        while not segments.where(cuttable).isEmpty():
+            halves = _make(_best_cuts(running, segments.where(cuttable), grid, rule), grid)
+            earlier, segments = segments, work.store(segments.where(~cuttable).unionByName(halves))
+            work.release(earlier)
+        return work.keep(segments).withColumn("mean_value", col("centre") + _mean_deviation())
 
 
 def _mean_deviation() -> Column:

@@ -7,21 +7,28 @@ this needs a file system whose renames are atomic.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenstep.settings import UNMERGED_CHANGES
 from evenstep.sources.files import FileSystem
-from evenstep.sources.tables import write_table
+from evenstep.sources.tables import FILE_FORMATS, read_table, require_format, write_table
 
 
 class _NumberedFolders:
-    """A folder of Parquet folders named ``<label>=<number>``."""
+    """A folder of folders named ``<label>=<number>``."""
 
     label: str
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, table_format: str = "parquet"
+    ) -> None:
+        if table_format not in FILE_FORMATS:
+            raise ValueError(f"{path} is kept as folders of files, so it cannot be {table_format}")
         self._spark = spark
+        self._format = table_format
         self._path = path.rstrip("/")
         self._schema = schema
         self._files = FileSystem(spark, path)
@@ -31,11 +38,18 @@ class _NumberedFolders:
         parts = (name.partition("=") for name in self._files.names(self._path))
         return sorted(int(number) for label, _, number in parts if label == self.label)
 
+    def prune(self, below: int) -> None:
+        """Remove the lower numbers that this object wrote. Those of other runs are never touched."""
+        for number in self.numbers():
+            if number < below and self._files.made(self._folder(number)):
+                self._files.discard(self._folder(number))
+
     def _folder(self, number: int) -> str:
         return f"{self._path}/{self.label}={number}"
 
     def _scan(self, numbers: list[int]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder, numbers))
+        folders, options = list(map(self._folder, numbers)), FILE_FORMATS[self._format]
+        return self._spark.read.load(folders, self._format, self._schema, **options)
 
     def _commit(self, rows: DataFrame, number: int) -> bool:
         """Write the folder unless it exists already, and say whether it was written."""
@@ -44,7 +58,7 @@ class _NumberedFolders:
         staging = f"{self._path}/_staging-{uuid.uuid4().hex}"
         self._files.make_folder(staging)
         try:
-            rows.write.parquet(staging, mode="append")
+            rows.write.save(staging, self._format, "append", **FILE_FORMATS[self._format])
         except Exception:
             self._files.discard(staging)
             raise
@@ -74,19 +88,23 @@ class VersionedTable(_NumberedFolders):
 
     label = "version"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, retained: int = 10) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        table_format: str = "parquet",
+        retained: int = 10,
+    ) -> None:
         if retained < 2:
             raise ValueError("a repeated step needs the version before its own")
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, table_format)
         self._retained = retained
-        self._published: list[int] = []
 
     def publish(self, rows: DataFrame, number: int) -> DataFrame:
         """Write a version unless it is already there, and return a scan of it."""
         if self._commit(rows, number):
-            self._published.append(number)
-            if len(self._published) > self._retained:
-                self._files.discard(self._folder(self._published.pop(0)))
+            self.prune(below=min(number, *self.numbers()[-self._retained :]))
         return self._scan([number])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -94,20 +112,97 @@ class VersionedTable(_NumberedFolders):
         return self._scan([n for n in self.numbers() if before is None or n < before][-1:])
 
 
-def replace_table(
-    rows: DataFrame, path: str, check: Callable[[DataFrame], None] | None = None
-) -> DataFrame:
-    """Swap in a new Parquet table, once it is written and has passed ``check``; return its scan.
+class MergedTable:
+    """A table that takes small changes at their own cost, and merges them when it is read.
 
-    ``rows`` may read the old table. That is not deleted, but kept as ``<path>.before-<token>``.
+    Each change is an append. After ``UNMERGED_CHANGES`` of them they are folded into a snapshot, so
+    a reader never opens more folders than that.
+
+    :param merge: turns any rows of the schema into one row per key, and must be associative.
     """
-    spark, path, token = rows.sparkSession, path.rstrip("/"), uuid.uuid4().hex
-    staging = f"{path}.staging-{token}"
-    written = write_table(rows, staging)
-    if check:
-        check(written)
-    files = FileSystem(spark, path)
-    if files.exists(path):
-        files.rename(path, f"{path}.before-{token}")
-    files.rename(staging, path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        table_format: str = "parquet",
+    ) -> None:
+        self._changes = AppendTable(spark, f"{path}/changes", schema, table_format)
+        self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema, table_format, 2)
+        self._merge = merge
+        self._compact_every = UNMERGED_CHANGES.get(spark)
+
+    def add(self, rows: DataFrame, number: int) -> bool:
+        """Merge in the rows and return True, unless this number is in already. Numbers must rise."""
+        folded = self._folded_through()
+        if number <= folded or not self._changes.append(self._merge(rows), number):
+            return False
+        if number - folded >= self._compact_every:
+            self._snapshots.publish(self.read(), number)
+            self._changes.prune(below=folded + 1)
+        return True
+
+    def read(self) -> DataFrame:
+        """The table with all changes so far."""
+        folded = self._folded_through()
+        recent = self._changes.read([n for n in self._changes.numbers() if n > folded])
+        return self._merge(self._snapshots.read(before=folded + 1).unionByName(recent))
+
+    def _folded_through(self) -> int:
+        return max(self._snapshots.numbers(), default=-1)
+
+
+@contextmanager
+def staged(
+    rows: DataFrame, path: str, table_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> Iterator[DataFrame]:
+    """Write rows beside a table and yield their scan; swap them in if the block ends well.
+
+    With ``partition_by``, only the partitions that have new rows are replaced, one after another.
+    ``rows`` may read the old table. What is replaced is not deleted, but kept under
+    ``<path>.before-<token>``. A swap is two renames, and a failed second one is undone; only if the
+    process dies between them must the old folder be moved back by hand.
+    """
+    require_format(rows, table_format)
+    path, token = path.rstrip("/"), uuid.uuid4().hex
+    files, staging = FileSystem(rows.sparkSession, path), f"{path}.staging-{token}"
+    new, aside = f"{staging}/table", f"{path}.before-{token}"
+    files.make_folder(staging)
+    try:
+        yield write_table(rows, new, list(partition_by), table_format)
+        parts = [""]
+        for _ in partition_by:
+            parts = [f"{part}/{name}" for part in parts for name in files.names(new + part)]
+        for part in parts:
+            _swap(files, new + part, path + part, aside + part)
+    finally:
+        files.discard(staging)
+
+
+def replace_table(
+    rows: DataFrame,
+    path: str,
+    check: Callable[[DataFrame], None] | None = None,
+    table_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Swap in ``staged`` rows once they have passed ``check``, and return a scan of the table."""
+    with staged(rows, path, table_format, partition_by) as written:
+        if check:
+            check(written)
+    return read_table(rows.sparkSession, path, rows.schema.toDDL(), table_format)
+
+
+def _swap(files: FileSystem, new: str, target: str, aside: str) -> None:
+    has_old = files.exists(target)
+    files.make_parents(aside if has_old else target)
+    if has_old:
+        files.rename(target, aside)
+    try:
+        files.rename(new, target)
+    except Exception:
+        if has_old:
+            files.rename(aside, target)
+        raise

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from evenstep.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WORK_FOLDER_SETTING = "spark.evenstep.workFolder"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -49,6 +52,13 @@ class FileSystem:
         self._fs.mkdirs(self._path(path))
         self._own_folders.add(path)
 
+    def made(self, path: str) -> bool:
+        """Whether this object made the folder, and so may discard it."""
+        return path in self._own_folders
+
+    def make_parents(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path).getParent())
+
     def discard(self, path: str) -> None:
         """Remove a folder that this object made. Anything else is refused."""
         if path not in self._own_folders:
@@ -89,13 +99,37 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(_WORK_FOLDER_SETTING, None) or _shared_folder(spark)
     if not root:
         if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="evenstep-")
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/evenstep/{purpose}-{uuid.uuid4().hex}"
+        spark.conf.set(_WORK_FOLDER_SETTING, root)
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str | None:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return shared and f"{shared.rstrip('/')}/evenstep"
+
+
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the work folders of a ``with`` block in a new one, and remove that at the end.
+
+    Results may read work tables, so they must be written out inside the block.
+    """
+    if not (_shared_folder(spark) or is_local(spark)):
+        yield
+        return
+    folder = work_folder(spark, "run")
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    try:
+        with configured(spark, {_WORK_FOLDER_SETTING: folder}):
+            yield
+    finally:
+        files.discard(folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from evenstep.settings import TICKS_PER_SECOND
 
@@ -20,6 +22,8 @@ _EXACT_TEXT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_TEXT_FORMATS = ("json", "csv")
+
 # The formats that take a schema from the reader, with the options that make them lossless.
 # Table formats such as Delta bring their own schema.
 FILE_FORMATS = {"parquet": {}, "orc": {}, "json": _EXACT_TIMES, "csv": _EXACT_TIMES | _EXACT_TEXT}
@@ -33,21 +37,14 @@ def read_table(
 
 
 def stream_table(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    table_format: str = "parquet",
-    files_per_batch: int | None = None,
+    spark: SparkSession, path: str, schema: str, table_format: str = "parquet"
 ) -> DataFrame:
-    """Follow an append-only table as a stream, oldest files first.
+    """Follow an append-only table as a stream.
 
-    :param files_per_batch: work through a long backlog in steps. A step can end inside an append,
-        so this suits only tables whose appends each span less time than the watermark delay.
+    Each micro-batch takes all files that are new. A cut between the files of one append would move
+    the watermark past that append's own rows.
     """
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _load(reader, path, schema, table_format)
+    return _load(spark.readStream, path, schema, table_format)
 
 
 def _load(
@@ -71,23 +68,37 @@ def open_table(
     matter, so ``eventTime`` is read as ``event_time``. Text files and empty folders have no schema
     of their own to check.
     """
-    if table_format in ("json", "csv") or _has_no_rows(spark, path, schema, table_format):
+    if table_format in _TEXT_FORMATS or _has_no_rows(spark, path, schema, table_format):
         return scan(spark, path, schema, table_format)
-    stored = {_plain(field.name): field for field in spark.read.load(path, table_format).schema}
+    stored = {plain_name(field.name): field for field in spark.read.load(path, table_format).schema}
     wanted, found = StructType.fromDDL(schema), StructType()
     for field in wanted:
-        match = stored.get(_plain(field.name))
+        match = stored.get(plain_name(field.name))
         if match is None or match.dataType.simpleString() != field.dataType.simpleString():
             raise ValueError(f"{path} has no column {field.simpleString()}")
         found.add(match)
     return scan(spark, path, found.toDDL(), table_format).select(found.names).toDF(*wanted.names)
 
 
+def as_stored(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
+    """Scan a table with all its columns as they are. Text files do not say what those are."""
+    if table_format in _TEXT_FORMATS:
+        raise ValueError(f"{path} needs a format that stores its schema, not {table_format}")
+    return spark.read.load(path, table_format)
+
+
 def _has_no_rows(spark: SparkSession, path: str, schema: str, table_format: str) -> bool:
     return table_format in FILE_FORMATS and read_table(spark, path, schema, table_format).isEmpty()
 
 
-def _plain(name: str) -> str:
+def in_camel_case(rows: DataFrame) -> DataFrame:
+    """The rows with names such as ``windowStart`` for ``window_start``."""
+    parted = (name.partition("_") for name in rows.columns)
+    return rows.toDF(*(first + rest.title().replace("_", "") for first, _, rest in parted))
+
+
+def plain_name(name: str) -> str:
+    """A column's name without case and underscores, in which its spellings are equal."""
     return name.replace("_", "").lower()
 
 
@@ -97,10 +108,31 @@ def clock_ticks(spark: SparkSession, per_second: int = TICKS_PER_SECOND) -> Data
     return rate.select(rate["value"].alias("counter"), rate["timestamp"].alias("tick_time"))
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a new Parquet table and return a scan of it. An existing path is refused."""
-    rows.write.parquet(path, partitionBy=partition_by)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+def require_format(rows: DataFrame, table_format: str) -> None:
+    """Refuse a format that is not installed, or that cannot hold these rows' columns."""
+    is_flat = all(isinstance(field.dataType, AtomicType) for field in rows.schema)
+    if table_format == "csv" and not is_flat:
+        raise ValueError("the format csv cannot hold nested columns")
+    if table_format not in FILE_FORMATS:
+        spark = rows.sparkSession
+        sources = spark._jvm.org.apache.spark.sql.execution.datasources.DataSource
+        try:
+            sources.lookupDataSource(table_format, spark._jsparkSession.sessionState().conf())
+        except (Py4JJavaError, PySparkException) as error:
+            raise ValueError(f"the format {table_format} is not installed") from error
+
+
+def write_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | list[str] | None = None,
+    table_format: str = "parquet",
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """Write a table and return a scan of it. An existing path is refused, unless appended to."""
+    require_format(rows, table_format)
+    rows.write.save(path, table_format, mode, partition_by, **FILE_FORMATS.get(table_format, {}))
+    written = read_table(rows.sparkSession, path, rows.schema.toDDL(), table_format)
     return written.select(*rows.columns) if partition_by else written
 
 

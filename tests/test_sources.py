@@ -23,6 +23,17 @@ def test_work_goes_to_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_work_tables_are_removed_unless_a_result_keeps_them(spark):
+    def exists(table):
+        return files.FileSystem(spark, "/").exists(table.inputFiles()[0])
+
+    with files.work_scope(spark):
+        with files.WorkTables(spark, "numbers") as work:
+            passing, kept = work.store(spark.range(1)), work.keep(work.store(spark.range(2)))
+        assert exists(kept) and not exists(passing)
+    assert not exists(kept)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -72,6 +83,22 @@ def test_a_table_is_replaced_only_by_one_that_passes_and_is_then_kept_aside(spar
     assert tuples(spark.read.parquet(str(aside))) == [(0,)]
 
 
+def test_a_swap_that_fails_halfway_puts_the_old_table_back(spark, tmp_path, monkeypatch):
+    path, rename = str(tmp_path / "table"), files.FileSystem.rename
+
+    def failing_rename(self, source, target):
+        if "staging" in source:
+            raise OSError("refused")
+        rename(self, source, target)
+
+    replace_table(spark.range(1), path)
+    monkeypatch.setattr(files.FileSystem, "rename", failing_rename)
+    with pytest.raises(OSError, match="refused"):
+        replace_table(spark.range(7), path)
+    assert tuples(spark.read.parquet(path)) == [(0,)]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
+
+
 def test_columns_are_found_in_other_spellings_and_never_made_up(spark, tmp_path):
     path, rows = str(tmp_path / "table"), breakpoints(spark, [reading("A", 0, 1)])
     rows.select("event_time", "data", "id").toDF("eventTime", "data", "ID").write.parquet(path)
@@ -108,14 +135,13 @@ def test_a_stream_round_trips_through_each_file_format(spark, tmp_path, table_fo
     assert_same(destination.read(spark, schemas.RECORDED_BREAKPOINTS), rows)
 
 
-@pytest.mark.parametrize(("files_per_batch", "sizes"), [(None, [6]), (4, [4, 2])])
-def test_a_backlog_is_divided_only_on_request(spark, tmp_path, files_per_batch, sizes):
+def test_a_backlog_is_never_cut_between_files(spark, tmp_path):
     source, seen = str(tmp_path / "source"), []
     spark.range(0, 6, 1, 6).write.parquet(source)
-    stream = stream_table(spark, source, NUMBERS, files_per_batch=files_per_batch)
+    stream = stream_table(spark, source, NUMBERS)
     destination = Destination.beside(str(tmp_path / "table"))
     drain(destination.each_batch(stream, lambda batch, _: seen.append(batch.count())))
-    assert seen == sizes
+    assert seen == [6]
 
 
 def test_a_stream_refuses_a_table_that_its_checkpoint_did_not_write(spark, tmp_path):
