@@ -13,7 +13,7 @@ from evenstep.functions.epoch import floor_to
 from evenstep.operators.resample import as_window_table
 from evenstep.settings import MINUTE_MS
 from evenstep.sources.commits import AppendTable
-from evenstep.sources.tables import report_schema
+from evenstep.sources.tables import in_camel_case, report_schema
 from evenstep.streaming.destination import Destination
 from evenstep.streaming.layout import Layout, Outlook
 from evenstep.streaming.resampler import Policy, resample_stream
@@ -30,12 +30,14 @@ class Processor:
 
     :param outlook: sizes the state at the first start.
     :param saved_state: a state table to begin from; ignored once there is a checkpoint.
+    :param camel_case: write ``windowStart`` and ``windowSize``, for readers that expect those.
     """
 
     destination: Destination
     policy: Policy = Policy()
     outlook: Outlook = Outlook()
     saved_state: DataFrame | None = None
+    camel_case: bool = False
 
     def __post_init__(self) -> None:
         if self.policy.wall_clock_timeout_ms and not self.destination.live:
@@ -46,14 +48,16 @@ class Processor:
         layout = self._prepare(breakpoints)
         windows = resample_stream(breakpoints, self.policy, layout, self.saved_state)
         rows = as_window_table(windows, self.policy.size_ms, *extra)
-        return self.destination.append(rows, layout.tasks)
+        named = in_camel_case(rows) if self.camel_case else rows
+        return self.destination.append(named, layout.tasks)
 
     def start_minute_rollup(self, breakpoints: DataFrame) -> StreamingQuery:
         """Append a summary of each series' windows per finished minute to an ``AppendTable``.
 
         Windows are held back until their minute is complete, so the rollup needs no state itself.
         """
-        table = AppendTable(breakpoints.sparkSession, self.destination.table, MINUTES)
+        spark, destination = breakpoints.sparkSession, self.destination
+        table = AppendTable(spark, destination.table, MINUTES, destination.table_format)
 
         def append(batch: DataFrame, batch_id: int) -> None:
             if not table.append(_per_minute(batch), batch_id):

@@ -24,7 +24,7 @@ from evenstep.settings import MINUTE_MS, SILENCE_MS, WATERMARK_DELAY_MS
 from evenstep.sources.commits import AppendTable
 from evenstep.sources.files import work_folder
 from evenstep.sources.replay import Replay, by_time
-from evenstep.streaming.changes import ChangeFilter
+from evenstep.streaming.changes import CHANGES, start_change_filter
 from evenstep.streaming.checkpoints import held_state
 from evenstep.streaming.destination import BatchHandler, Destination, drain, outlast_input, running
 from evenstep.streaming.latest import LatestValues
@@ -224,15 +224,21 @@ def stream_change_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are judged in event-time order, once the watermark has passed them.
     """
-    sieve = _handle(DataFolder(spark, data_dir).breakpoints(), ChangeFilter)
-    return sieve.changes.read().select("id", "event_time", "data", "previous_data")
+    destination = Destination.fresh(spark, "changes")
+    with _replayed(DataFolder(spark, data_dir)) as (replay, outlook):
+        drain(start_change_filter(replay.release().stream(), destination, outlook=outlook))
+    return destination.read(spark, CHANGES).select("id", "event_time", "data", "previous_data")
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict per minute on the window table, which arrives call by call in a mixed order."""
     mixed_order = F.pmod(F.xxhash64("id", "info"), DELIVERIES)
     windows = DataFolder(spark, data_dir).stored_windows()
-    return _handle(windows, QualityMonitor, mixed_order).report()
+    monitor = QualityMonitor(spark, Destination.fresh(spark, "monitor"))
+    (series,) = windows.agg(F.approx_count_distinct("id")).first()
+    with Replay(windows, mixed_order) as replay:
+        drain(monitor.start(replay.release().stream(), Outlook(series)))
+    return monitor.report()
 
 
 @contextmanager
@@ -253,13 +259,11 @@ def _process(
     return destination
 
 
-def _handle(
-    rows: DataFrame, kind: Callable[[SparkSession, str], H], delivery: Column | None = None
-) -> H:
+def _handle(rows: DataFrame, kind: Callable[[SparkSession, str], H]) -> H:
     """Play a table through a new micro-batch handler of the given kind, and return that."""
     destination = Destination.fresh(rows.sparkSession, "handled")
     handler = kind(rows.sparkSession, destination.table)
-    with Replay(rows, delivery) as replay:
+    with Replay(rows) as replay:
         drain(destination.each_batch(replay.release().stream(), handler))
     return handler
 

@@ -1,62 +1,167 @@
-"""Turn a chatty, disordered stream into true breakpoints."""
+"""Turn a chatty, disordered stream into true breakpoints.
+
+A reading can be judged only once the watermark has passed it, so every newer point must be held,
+and a hot series has too many for one state key. So time is cut into thin *stripes*, and the stripes
+of all series are hashed into *lanes*:
+
+1. A lane holds its points until the watermark passes them. It then finds the changes inside each
+   stripe, which are final.
+2. Only the ends of the stripes go on to their series' shard. That knows the series' last value, and
+   decides whether a stripe begins with a change.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
+from pyspark.sql.types import StructType
 
 from evenstep import schemas
-from evenstep.functions.epoch import to_millis
-from evenstep.operators.changes import value_changes
-from evenstep.operators.points import to_points
-from evenstep.settings import WATERMARK_DELAY_MS
-from evenstep.sources.commits import AppendTable, VersionedTable
+from evenstep.functions.epoch import floor_div
+from evenstep.settings import MINUTE_MS, SECOND_MS, WATERMARK_DELAY_MS
+from evenstep.streaming.cells import pack, series_codes, unpack
+from evenstep.streaming.destination import Destination
+from evenstep.streaming.layout import Layout, Outlook
+from evenstep.streaming.parcels import Backlog, as_frames, opened, parcels_of, to_parcels
 
 CHANGES = f"{schemas.BREAKPOINTS}, previous_data float"
 
-_HELD = "id string, time_us bigint, value float, watermark_us bigint"
-_NO_WATERMARK_US = -(2**62)
-
-
-class ChangeFilter:
-    """A micro-batch handler that appends to ``changes`` the readings that alter a series' value.
-
-    A reading can be judged only once the watermark has passed it, so every newer point must be
-    held. For a hot series that is too much for one state key. So the held points are a table,
-    along with each series' last change and the watermark, and the sliced batch operator judges
-    them.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, delay_ms: int = WATERMARK_DELAY_MS) -> None:
-        self.changes = AppendTable(spark, f"{path}/changes", CHANGES)
-        self._held = VersionedTable(spark, f"{path}/held", _HELD)
-        self._delay_ms = delay_ms
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._held.read(before=batch_id).unionByName(
-            to_points(batch), allowMissingColumns=True
-        )
-        judged_us, watermark_us = self._watermarks(known)
-        is_new, is_ripe = col("time_us") > judged_us, col("time_us") <= watermark_us
-        points = known.where(is_new | F.isnotnull("watermark_us")).drop("watermark_us")
-
-        changes = value_changes(points.where(is_ripe)).where(is_new)
-        rows = changes.select("id", "value", F.timestamp_micros("time_us"), "previous_value")
-        self.changes.append(rows.toDF("id", "data", "event_time", "previous_data"), batch_id)
-
-        last_changes = (
-            to_points(self.changes.read([batch_id]))
-            .union(points.where(~is_new))
-            .groupBy("id")
-            .agg(F.max("time_us"), F.max_by("value", "time_us"))
-        )
-        held = points.where(~is_ripe).union(last_changes)
-        marked = held.withColumn("watermark_us", F.lit(watermark_us).cast("bigint"))
-        self._held.publish(marked, batch_id)
-
-    def _watermarks(self, known: DataFrame) -> tuple[int, int]:
-        """The watermark that earlier batches left, and the one after this batch."""
-        before = F.coalesce(F.max("watermark_us"), F.lit(_NO_WATERMARK_US))
-        reached = (to_millis(F.max("time_us")) - self._delay_ms) * 1000
-        return tuple(known.agg(before, F.greatest(before, reached)).first())
+_STRIPE_US = 20_000
+_HELD_BLOCK_MS = 10 * SECOND_MS
+_JUDGED = "shard bigint, parcel binary, is_final boolean"
+_FOUND = "id string, time_us bigint, value double, previous double"
+
+
+def start_change_filter(
+    breakpoints: DataFrame,
+    destination: Destination,
+    delay_ms: int = WATERMARK_DELAY_MS,
+    outlook: Outlook = Outlook(),
+) -> StreamingQuery:
+    """Append, as ``CHANGES``, each reading that alters its series' value. Late points are ignored."""
+    spark = breakpoints.sparkSession
+    chosen = Layout.choose(spark, outlook, cell_ms=_HELD_BLOCK_MS, delay_ms=delay_ms, drops_late=True)
+    layout = chosen.pinned(spark, destination.checkpoint)
+    changes = (
+        to_parcels(in_lanes(layout.watermarked(breakpoints, delay_ms), layout), ["lane"], _instants)
+        .groupBy("lane")
+        .transformWithStateInPandas(_Lane(layout), _JUDGED, "Append", "EventTime")
+        .groupBy("shard", "is_final")
+        .transformWithStateInPandas(_Stitcher(), _FOUND, "Append", "None")
+    )
+    rows = changes.select(
+        "id",
+        col("value").cast("float").alias("data"),
+        F.timestamp_micros("time_us").alias("event_time"),
+        col("previous").cast("float").alias("previous_data"),
+    )
+    return destination.append(rows, layout.tasks)
+
+
+def in_lanes(points: DataFrame, layout: Layout) -> DataFrame:
+    """Add the ``lane`` of each point's stripe."""
+    stripe = F.xxhash64("id", floor_div(col("time_us"), _STRIPE_US))
+    return points.withColumn("lane", F.pmod(stripe, layout.shards + layout.salts))
+
+
+def _instants(points: pa.Table) -> pa.Table:
+    """The greatest point of each series and instant, each series together and in time order."""
+    if not points.num_rows:
+        return points
+    series, time_us = series_codes(points), points["time_us"].to_numpy()
+    order = np.lexsort((points["value"].to_numpy(), time_us, series))
+    is_last = np.append((np.diff(series[order]) != 0) | (np.diff(time_us[order]) != 0), True)
+    return points.take(order[is_last])
+
+
+class _Lane(StatefulProcessor):
+    """Holds points until they are ripe, then emits the changes within stripes and their ends."""
+
+    def __init__(self, layout: Layout) -> None:
+        self._layout = layout
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._held = Backlog(handle, "time_us", _HELD_BLOCK_MS)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        for chunk in rows:
+            points = opened(chunk["parcel"])
+            on_time = points["time_us"].to_numpy() > self._watermark_ms(timerValues) * 1000
+            self._held.put(points.filter(on_time), _instants)
+        self._handle.registerTimer(timerValues.getCurrentWatermarkInMs() + 1)
+        return iter([])
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[pd.DataFrame]:
+        watermark_ms = self._watermark_ms(timerValues)
+        for _, points in self._held.take(watermark_ms):
+            is_ripe = points["time_us"].to_numpy() <= watermark_ms * 1000
+            self._held.put(points.filter(~is_ripe))
+            if is_ripe.any():
+                yield from as_frames(_judge_stripes(_instants(points.filter(is_ripe)), lane=key[0]))
+        if self._held.exists():
+            self._handle.registerTimer(timerValues.getCurrentWatermarkInMs() + 1)
+
+    def _watermark_ms(self, clock: TimerValues) -> float:
+        watermark_ms = self._layout.watermark_ms(clock)
+        return -math.inf if watermark_ms is None else watermark_ms
+
+
+def _judge_stripes(instants: pa.Table, lane: int) -> pa.Table:
+    """Parcels of each stripe's first point and last value by shard, and of the changes inside."""
+    values, stripes = instants["value"].to_numpy(), instants["time_us"].to_numpy() // _STRIPE_US
+    opens = np.append(True, (np.diff(series_codes(instants)) != 0) | (np.diff(stripes) != 0))
+    ends = instants.filter(opens).append_column("last", [values[np.roll(opens, -1)]])
+    previous = np.roll(values, 1)
+    inside = instants.append_column("previous", [previous]).filter(~opens & (values != previous))
+    # Final changes only pass through the next step, so they stay as evenly spread as the lanes are.
+    spread = inside.drop_columns("shard").append_column("shard", [np.full(len(inside), lane)])
+    parts = {False: parcels_of(ends, ["shard"]), True: parcels_of(spread, ["shard"])}
+    return pa.concat_tables(
+        part.append_column("is_final", pa.repeat(is_final, len(part)))
+        for is_final, part in parts.items()
+    )
+
+
+class _Stitcher(StatefulProcessor):
+    """Keeps the last stripe of each series of a shard, and compares new stripes' beginnings."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._lasts = handle.getValueState("lasts", StructType().add("rows", "binary"))
+        self._in_order = Backlog(handle, "time_us", MINUTE_MS)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        _, is_final = key
+        for chunk in rows:
+            if is_final:
+                yield from as_frames(opened(chunk["parcel"]))
+            else:
+                self._in_order.put(opened(chunk["parcel"]))
+        for _, stripes in self._in_order.take(math.inf):
+            yield from as_frames(self._stitch(stripes))
+
+    def _stitch(self, stripes: pa.Table) -> pa.Table:
+        known = pa.concat_tables([stripes, *map(unpack, self._lasts.get() or ())])
+        series = series_codes(known)
+        order = np.lexsort((known["time_us"].to_numpy(), series))
+        known, is_first = known.take(order), np.diff(series[order], prepend=-1) != 0
+        self._lasts.update((pack(known.filter(np.roll(is_first, -1))),))
+        previous = np.roll(known["last"], 1)
+        is_change = (order < len(stripes)) & (is_first | (known["value"].to_numpy() != previous))
+        found = known.drop_columns("last").append_column("previous", pa.array(previous, mask=is_first))
+        return found.filter(is_change)

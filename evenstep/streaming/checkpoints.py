@@ -11,6 +11,7 @@ from pyspark.sql.functions import col
 
 from evenstep.sources.files import FileSystem
 from evenstep.streaming.cells import unpack
+from evenstep.streaming.parcels import BACKLOG_NAME
 from evenstep.streaming.policy import DAWN_MS
 from evenstep.streaming.shards import STATE_NAME
 
@@ -46,8 +47,13 @@ def _held_buckets(spark: SparkSession, checkpoint: str) -> DataFrame:
     schema, files = ", ".join(map(" ".join, _HELD.items())), FileSystem(spark, checkpoint)
     if files.exists(checkpoint) and not files.names(f"{checkpoint}/commits"):
         return spark.createDataFrame([], schema)
-    shards = spark.read.format("statestore").option("stateVarName", STATE_NAME).load(checkpoint)
-    return shards.select("value.tables").mapInArrow(_buckets_with_boundaries, schema)
+    shards, backlogs = (
+        spark.read.load(checkpoint, "statestore", stateVarName=name)
+        for name in (STATE_NAME, BACKLOG_NAME)
+    )
+    buckets = shards.select("value.tables").where(F.size("tables") > 0)
+    waiting = backlogs.select("user_map_value.rows").mapInArrow(_waiting_cells, schema)
+    return buckets.mapInArrow(_buckets_with_boundaries, schema).union(waiting)
 
 
 def _buckets_with_boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,3 +61,11 @@ def _buckets_with_boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for shard in batch["tables"]:
             buckets, series = map(unpack, shard.as_py())
             yield from series.join(buckets, "id", use_threads=False).select([*_HELD]).to_batches()
+
+
+def _waiting_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch["rows"]:
+            cells = unpack(block.as_py())
+            unbounded = cells.append_column("next_start_ms", pa.repeat(DAWN_MS, len(cells)))
+            yield from unbounded.select([*_HELD]).to_batches()

@@ -20,7 +20,7 @@ from evenstep.sources.tables import FILE_FORMATS, read_table, stream_table
 BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.1
-_SINK_LOG = "_spark_metadata"
+SINK_LOG = "_spark_metadata"
 
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 
@@ -69,7 +69,7 @@ class Destination:
         :param most_tasks: bounds the state partitions of a new stream; each costs in every batch.
         """
         if self.table_format in FILE_FORMATS:
-            self._require_no_loss(stream.sparkSession, f"{self.table}/{_SINK_LOG}")
+            self._require_no_loss(stream.sparkSession, f"{self.table}/{SINK_LOG}")
         options = FILE_FORMATS.get(self.table_format, {})
         writer = stream.writeStream.format(self.table_format).options(path=self.table, **options)
         return self._start(stream.sparkSession, writer, most_tasks)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenstep.operators.buckets import to_buckets
 from evenstep.operators.points import to_points
 from evenstep.settings import MINUTE_MS
-from evenstep.sources.commits import VersionedTable
+from evenstep.sources.commits import MergedTable
 
 LATEST_VALUES = "id string, latest_time timestamp, latest_value double, point_count bigint"
 
@@ -19,21 +19,18 @@ _BUCKET_MS = 8 * MINUTE_MS
 class LatestValues:
     """A micro-batch handler that upserts into ``table``; an older point never replaces a newer.
 
-    Each batch is merged into the version before its own, so repeating it counts nothing twice.
+    A batch writes one row for each series that it has points of, and only the first time it runs.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, LATEST_VALUES)
+    def __init__(self, spark: SparkSession, path: str, table_format: str = "parquet") -> None:
+        self.table = MergedTable(spark, path, LATEST_VALUES, _per_series, table_format)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = to_buckets(to_points(batch), _BUCKET_MS).select(
-            "id", F.timestamp_micros("latest_us"), "latest_value", "point_count"
-        )
-        latest = F.max(F.struct("latest_time", "latest_value"))
-        merged = (
-            self.table.read(before=batch_id)
-            .union(arrived)
-            .groupBy("id")
-            .agg(latest.alias("latest"), F.sum("point_count").alias("point_count"))
-        )
-        self.table.publish(merged.select("id", "latest.*", "point_count"), batch_id)
+        buckets = to_buckets(to_points(batch), _BUCKET_MS)
+        self.table.add(buckets.withColumn("latest_time", F.timestamp_micros("latest_us")), batch_id)
+
+
+def _per_series(rows: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("latest_time", "latest_value")).alias("latest")
+    merged = rows.groupBy("id").agg(latest, F.sum("point_count").alias("point_count"))
+    return merged.select("id", "latest.*", "point_count")

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import TimerValues
 
+from evenstep.operators.points import to_points, widen
 from evenstep.session import parallelism
-from evenstep.settings import SHARD_ROWS, SHARD_SERIES
+from evenstep.settings import SHARD_CELLS, SHARD_ROWS, SHARD_SERIES
 from evenstep.sources.files import FileSystem
 
 _SHARDS_PER_TASK = 4
@@ -25,18 +26,24 @@ class Outlook:
     :param series: how many series there will be; without it, all cores get a share of the state.
     :param batch_rows: the most rows in one micro-batch; without it, they may be any number.
     :param earliest_ms: a bound on the event times; only needed if they reach back to 1970.
+    :param hot_share: the share of the rows that the largest series has.
     """
 
     series: int | None = None
     batch_rows: int | None = None
     earliest_ms: int | None = None
+    hot_share: float = 1.0
 
     @classmethod
     def of(cls, breakpoints: DataFrame, batch_rows: int | None = None) -> Outlook:
         """The outlook for a stream of this table, in batches of at most ``batch_rows``."""
-        figures = breakpoints.agg(F.approx_count_distinct("id"), F.unix_millis(F.min("event_time")))
-        series, earliest_ms = figures.first()
-        return cls(series, batch_rows, earliest_ms)
+        series, earliest_ms, rows, top = breakpoints.agg(
+            F.approx_count_distinct("id"),
+            F.unix_millis(F.min("event_time")),
+            F.count("*"),
+            F.call_function("approx_top_k", F.col("id"), F.lit(1)),
+        ).first()
+        return cls(series, batch_rows, earliest_ms, top[0]["count"] / rows if top else 0.0)
 
 
 @dataclass(frozen=True)
@@ -49,6 +56,7 @@ class Layout:
     :param salts: into how many parts a hot shard's input is divided for sieving.
     :param clock_shift_ms: how far the watermark's clock runs ahead, as Spark's watermark cannot lie
         before 1970.
+    :param shard_cells: how many new cells a shard holds before the rest go to its backlog.
     """
 
     shards: int
@@ -56,6 +64,7 @@ class Layout:
     drops_late: bool
     salts: int = 1
     clock_shift_ms: int = 0
+    shard_cells: int = SHARD_CELLS.default
 
     @classmethod
     def choose(
@@ -67,9 +76,10 @@ class Layout:
             shards = outlook.series // SHARD_SERIES.get(spark) + 1
         if outlook.batch_rows is not None:
             shards = max(shards, outlook.batch_rows // _CELLS_PER_SHARD)
-            salts = min(salts, outlook.batch_rows // SHARD_ROWS.get(spark) + 1)
+            salts = int(outlook.batch_rows * outlook.hot_share) // SHARD_ROWS.get(spark) + 1
         shift_ms = 0 if outlook.earliest_ms is None else max(0, delay_ms + 1 - outlook.earliest_ms)
-        return cls(shards, cell_ms, drops_late, salts if drops_late else 1, shift_ms)
+        salts = salts if drops_late else 1
+        return cls(shards, cell_ms, drops_late, salts, shift_ms, SHARD_CELLS.get(spark))
 
     def pinned(self, spark: SparkSession, checkpoint: str) -> Layout:
         """The layout of the stream that owns ``checkpoint``; for a new stream, this one.
@@ -96,6 +106,19 @@ class Layout:
         """The shard of a row's series."""
         return F.pmod(F.xxhash64("id"), self.shards).alias("shard")
 
+    def watermarked(self, breakpoints: DataFrame, delay_ms: int) -> DataFrame:
+        """The points of a stream, with their shard, under a watermark.
+
+        The watermarked column goes no further than here. So Spark tracks the watermark but drops no
+        row by it: its own filter lags by a batch, and would decide otherwise after a restart.
+        """
+        clock = F.timestamp_micros(F.unix_micros("event_time") + self.clock_shift_ms * 1000)
+        return (
+            widen(to_points(breakpoints, clock.alias("clock")))
+            .withWatermark("clock", f"{delay_ms} milliseconds")
+            .select(self.shard(), "id", "time_us", "value")
+        )
+
     def watermark_ms(self, clock: TimerValues) -> int | None:
         """The watermark in event time. Spark reports zero until there is one."""
         shifted_ms = clock.getCurrentWatermarkInMs()

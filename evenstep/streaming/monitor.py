@@ -2,53 +2,104 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.types import StructType
 
 from evenstep.functions.epoch import floor_to
-from evenstep.quality.windows import count_per_window, fault_totals
 from evenstep.settings import MINUTE_MS
-from evenstep.sources.commits import AppendTable, VersionedTable
+from evenstep.sources.commits import MergedTable
+from evenstep.streaming.cells import pack, unpack
+from evenstep.streaming.destination import Destination
+from evenstep.streaming.layout import Layout, Outlook
+from evenstep.streaming.parcels import opened, to_parcels
 
-_COUNTS = "minute_ms bigint, row_count bigint, null_count bigint, nan_count bigint"
-_LEDGER = f"id string, window_start timestamp, {_COUNTS}, batch_id bigint"
-_REPORT = f"{_COUNTS}, duplicate_windows bigint, passed boolean, first_batch bigint"
+_ROW_COUNTS = ["row_count", "null_count", "nan_count"]
+_COUNTS = [*_ROW_COUNTS, "duplicate_windows"]
+_REPORT = ", ".join(f"{name} bigint" for name in ("minute_ms", *_COUNTS))
 
 
 class QualityMonitor:
-    """A micro-batch handler that keeps a verdict for each minute of a window table.
+    """A stream that keeps a verdict for each minute of a window table.
 
-    No row is too late, so the counts of every window ever seen go to a ledger. After each batch
-    the minutes that it spans are judged anew, from the part of the ledger that concerns them.
+    No row is too late, so the stream's state remembers every window, with one entry per minute and
+    shard. A batch opens only the entries that it has rows for, and adds to the report only what it
+    changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._ledger = AppendTable(spark, f"{path}/ledger", _LEDGER)
-        self._report = VersionedTable(spark, f"{path}/report", _REPORT)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        minute_ms = floor_to(F.unix_millis("window_start"), MINUTE_MS)
-        entry = {"minute_ms": minute_ms, "batch_id": F.lit(batch_id).cast("bigint")}
-        self._ledger.append(count_per_window(batch).withColumns(entry), batch_id)
-        first_ms, last_ms = batch.agg(F.min(minute_ms), F.max(minute_ms)).first()
-        if first_ms is None:
-            return
-        spanned = col("minute_ms").between(first_ms, last_ms)
-        report = self._report.read(before=batch_id)
-        (since,) = report.where(spanned).agg(F.least(F.min("first_batch"), F.lit(batch_id))).first()
-        verdicts = _judge(self._ledger.read(range(since, batch_id + 1)).where(spanned))
-        self._report.publish(report.where(~spanned).unionByName(verdicts), batch_id)
+    def __init__(self, spark: SparkSession, destination: Destination) -> None:
+        self._destination = destination
+        self._counts = MergedTable(
+            spark, destination.table, _REPORT, _per_minute, destination.table_format
+        )
+
+    def start(self, windows: DataFrame, outlook: Outlook = Outlook()) -> StreamingQuery:
+        """Follow a stream of windows. A row without a start is in no minute, and is ignored."""
+        spark = windows.sparkSession
+        chosen = Layout.choose(spark, outlook, cell_ms=MINUTE_MS, delay_ms=0, drops_late=False)
+        layout = chosen.pinned(spark, self._destination.checkpoint)
+        rows = windows.dropna(subset="window_start").select(
+            floor_to(F.unix_millis("window_start"), MINUTE_MS).alias("minute_ms"),
+            layout.shard(),
+            "id",
+            F.unix_micros("window_start").alias("start_us"),
+            F.lit(True).alias("row_count"),
+            F.isnull("value").alias("null_count"),
+            F.isnan("value").alias("nan_count"),
+        )
+        keys = ["minute_ms", "shard"]
+        parcels = to_parcels(rows, keys, _per_window).groupBy(*keys)
+        growth = parcels.transformWithStateInPandas(_Ledger(), _REPORT, "Append", "None")
+        return self._destination.each_batch(growth, self._add, layout.tasks)
 
     def report(self) -> DataFrame:
         """The current verdicts."""
+        faults = col("null_count") + col("nan_count") + col("duplicate_windows")
         minute_start = F.timestamp_millis("minute_ms").alias("minute_start")
-        return self._report.read().select(minute_start, "*").drop("minute_ms", "first_batch")
+        return self._counts.read().select(minute_start, *_COUNTS, (faults == 0).alias("passed"))
+
+    def _add(self, growth: DataFrame, batch_id: int) -> None:
+        if not self._counts.add(growth, batch_id):
+            # A repeated batch adds nothing, but must run for its state to be committed.
+            growth.count()
+
+
+class _Ledger(StatefulProcessor):
+    """Counts the rows of each window of one minute and shard, and emits how its totals grow."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._windows = handle.getValueState("windows", StructType().add("rows", "binary"))
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        known = [unpack(packed) for packed in self._windows.get() or ()]
+        before = sum(map(_totals, known))
+        for chunk in rows:
+            known = [_per_window(pa.concat_tables([*known, opened(chunk["parcel"])]))]
+        self._windows.update((pack(known[0]),))
+        growth = _totals(known[0]) - before
+        yield pd.DataFrame([[key[0], *growth]], columns=["minute_ms", *_COUNTS])
+
+
+def _per_window(rows: pa.Table) -> pa.Table:
+    keys = [name for name in rows.column_names if name not in _ROW_COUNTS]
+    sums = rows.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in _ROW_COUNTS])
+    return pa.table(sums.columns, names=[*keys, *_ROW_COUNTS])
+
+
+def _totals(windows: pa.Table) -> np.ndarray:
+    counts = np.array([windows[name].to_numpy() for name in _ROW_COUNTS], np.int64)
+    return np.append(counts.sum(axis=1), (counts[0] > 1).sum())
 
 
-def _judge(ledger: DataFrame) -> DataFrame:
-    windows = ledger.groupBy("minute_ms", "id", "window_start").agg(
-        *(F.sum(name).alias(name) for name in ("row_count", "null_count", "nan_count")),
-        F.min("batch_id").alias("batch_id"),
-    )
-    return windows.groupBy("minute_ms").agg(*fault_totals(), F.min("batch_id").alias("first_batch"))
+def _per_minute(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("minute_ms").agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -17,7 +17,7 @@ from pyspark.sql.functions import col
 from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from evenstep.operators.buckets import to_buckets
-from evenstep.operators.incremental import saved_boundaries, saved_points
+from evenstep.operators.incremental import flatten_state, saved_boundaries, saved_points
 from evenstep.operators.resample import window_values
 from evenstep.quality.provenance import call_label
 from evenstep.settings import BLOCK_WINDOWS
@@ -51,7 +51,7 @@ def resample_stream(
         _RUNS,
         outputMode="Append",
         timeMode="ProcessingTime" if policy.wall_clock_timeout_ms else "EventTime",
-        initialState=None if saved_state is None else _seeds(saved_state, layout),
+        initialState=None if saved_state is None else _seeds(flatten_state(saved_state), layout),
     )
     label = call_label(col("call_no"), col("by_data"), col("span_start"), col("span_end") - 1)
     pieces = _in_pieces(runs.withColumn("info", label), policy.size_ms)
@@ -80,7 +80,7 @@ class Resampler(ShardProcessor):
     """Holds a shard's buckets and, per series, the next window to emit and its last call."""
 
     def __init__(self, policy: Policy, layout: Layout) -> None:
-        super().__init__(layout)
+        super().__init__(layout, reach_ms=policy.step_ms)
         self._policy = policy
 
     def handleInitialState(

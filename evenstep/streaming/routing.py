@@ -18,6 +18,7 @@ ROUTE_COUNTS = (
 )
 
 _ROUTED = f"{schemas.BREAKPOINTS}, batch_no bigint"
+_REJECTED = f"{_ROUTED}, route string"
 
 
 class Router:
@@ -28,10 +29,16 @@ class Router:
     Rows that bring no ``batch_no`` get the number of their micro-batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, delay_ms: int = WATERMARK_DELAY_MS) -> None:
-        self.clean = AppendTable(spark, f"{path}/clean", _ROUTED)
-        self.quarantine = AppendTable(spark, f"{path}/quarantine", f"{_ROUTED}, route string")
-        self.counts = AppendTable(spark, f"{path}/counts", ROUTE_COUNTS)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        delay_ms: int = WATERMARK_DELAY_MS,
+        table_format: str = "parquet",
+    ) -> None:
+        self.clean = AppendTable(spark, f"{path}/clean", _ROUTED, table_format)
+        self.quarantine = AppendTable(spark, f"{path}/quarantine", _REJECTED, table_format)
+        self.counts = AppendTable(spark, f"{path}/counts", ROUTE_COUNTS, table_format)
         self._delay_ms = delay_ms
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,16 +6,17 @@
 * A stream that drops late points must keep its cells fine until it knows the watermark, which only
   a stateful operator does. If the stream is heavy, its large parcels are therefore salted and go
   through a *sieve* first, so that a hot series reaches its shard as one cell per window and salt.
+* A micro-batch may bring days of points. What is too much to hold waits in a ``Backlog``, and is fed
+  to the processor one block of time after another, as if it had come in small batches.
 """
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -24,69 +25,53 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from evenstep.operators.points import to_points, widen
 from evenstep.streaming.cells import CELLS, admit, merge_cells, pack, to_cells, unpack
 from evenstep.streaming.layout import Layout
+from evenstep.streaming.parcels import Backlog, as_frames, to_parcels
 
 STATE_NAME = "shard"
 
-_PARCELS = "shard bigint, cells binary"
-_POINTS_COMBINED_AT_ONCE = 500_000
+_PARCELS = "shard bigint, parcel binary"
 _LEAST_SALTED_BYTES = 8_192
+_CELLS_PER_BLOCK = 1_024
 
 
 def cells_by_shard(breakpoints: DataFrame, processor: ShardProcessor, delay_ms: int) -> GroupedData:
-    """Watermark a breakpoint stream, sum its points into cells and group these for ``processor``.
-
-    The watermarked column goes no further than here. So Spark tracks the watermark but drops no
-    row by it: its own filter lags by a batch, and would decide otherwise after a restart.
-    """
+    """Watermark a breakpoint stream, sum its points into cells and group these for ``processor``."""
     layout = processor.layout
-    clock = F.timestamp_micros(F.unix_micros("event_time") + layout.clock_shift_ms * 1000)
-    cell_ms = None if layout.drops_late else layout.cell_ms
-    parcels = (
-        widen(to_points(breakpoints, clock.alias("clock")))
-        .withWatermark("clock", f"{delay_ms} milliseconds")
-        .select(layout.shard(), "id", "time_us", "value")
-        .mapInArrow(partial(_to_parcels, cell_ms=cell_ms), _PARCELS)
-    )
+    parcels = salted_cells(layout.watermarked(breakpoints, delay_ms), layout)
     if layout.salts > 1:
-        is_large = F.length("cells") >= _LEAST_SALTED_BYTES
-        salt = F.when(is_large, F.pmod(F.xxhash64("cells"), layout.salts)).otherwise(0)
-        salted = parcels.withColumn("salt", salt).groupBy("shard", "salt")
+        salted = parcels.groupBy("shard", "salt")
         parcels = salted.transformWithStateInPandas(_Sieve(layout), _PARCELS, "Append", "EventTime")
-    return parcels.groupBy("shard")
+    return parcels.select("shard", "parcel").groupBy("shard")
 
 
-def _to_parcels(batches: Iterator[pa.RecordBatch], cell_ms: int | None) -> Iterator[pa.RecordBatch]:
-    for points in _gather(batches, _POINTS_COMBINED_AT_ONCE):
-        singles = to_cells(points).append_column("shard", points["shard"])
-        cells = merge_cells([singles], cell_ms).sort_by("shard")
-        shards, starts, sizes = np.unique(cells["shard"], return_index=True, return_counts=True)
-        cells = cells.drop_columns("shard")
-        packed = [pack(cells.slice(start, size)) for start, size in zip(starts, sizes)]
-        yield pa.record_batch({"shard": shards, "cells": packed})
+def salted_cells(points: DataFrame, layout: Layout) -> DataFrame:
+    """The points as ``(shard, parcel, salt)``. Only large parcels get a salt other than zero."""
+    cell_ms = None if layout.drops_late else layout.cell_ms
 
+    def summed(rows: pa.Table) -> pa.Table:
+        return merge_cells([to_cells(rows).append_column("shard", rows["shard"])], cell_ms)
 
-def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    gathered, count = [], 0
-    for batch in batches:
-        gathered.append(batch)
-        count += batch.num_rows
-        if count >= rows:
-            yield pa.Table.from_batches(gathered)
-            gathered, count = [], 0
-    if count:
-        yield pa.Table.from_batches(gathered)
+    is_large = F.length("parcel") >= _LEAST_SALTED_BYTES
+    salt = F.when(is_large, F.pmod(F.xxhash64("parcel"), layout.salts)).otherwise(0)
+    return to_parcels(points, ["shard"], summed).withColumn("salt", salt)
 
 
-def _open(parcels: Iterator[pd.DataFrame], layout: Layout, clock: TimerValues) -> pa.Table:
-    """The cells of a group's parcels, merged as they come so that they need not fit in memory."""
+def _open(
+    parcels: Iterator[pd.DataFrame],
+    layout: Layout,
+    clock: TimerValues,
+    shed: Callable[[pa.Table], pa.Table] = lambda cells: cells,
+) -> pa.Table:
+    """The cells of a group's parcels, merged as they come, and ``shed`` when they are too many."""
     late_until_ms = layout.watermark_ms(clock) if layout.drops_late else None
     cells = CELLS.empty_table()
     for chunk in parcels:
-        admitted = admit(chunk["cells"], layout.cell_ms, late_until_ms)
+        admitted = admit(chunk["parcel"], layout.cell_ms, late_until_ms)
         cells = merge_cells([cells, admitted], layout.cell_ms) if cells.num_rows else admitted
+        if cells.num_rows > layout.shard_cells:
+            cells = shed(cells)
     return cells
 
 
@@ -103,7 +88,7 @@ class _Sieve(StatefulProcessor):
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
         cells = _open(rows, self._layout, timerValues)
-        return iter([pd.DataFrame({"shard": [key[0]], "cells": [pack(cells)]})])
+        return iter([pd.DataFrame({"shard": [key[0]], "parcel": [pack(cells)]})])
 
 
 class Step(NamedTuple):
@@ -119,10 +104,14 @@ class Step(NamedTuple):
 
 
 class ShardProcessor(StatefulProcessor):
-    """Keeps a shard's tables and its one timer, and calls ``advance`` on data and on timeout."""
+    """Keeps a shard's tables and its one timer, and calls ``advance`` on data and on timeout.
 
-    def __init__(self, layout: Layout) -> None:
+    :param reach_ms: how far beyond the watermark the cells lie that ``advance`` may emit.
+    """
+
+    def __init__(self, layout: Layout, reach_ms: int = 0) -> None:
         self.layout = layout
+        self._reach_ms = reach_ms
 
     @abstractmethod
     def advance(
@@ -134,11 +123,17 @@ class ShardProcessor(StatefulProcessor):
         self._handle = handle
         schema = StructType().add("tables", ArrayType(BinaryType())).add("timer_ms", LongType())
         self._state = handle.getValueState(STATE_NAME, schema)
+        self._backlog = Backlog(handle, "latest_us", _CELLS_PER_BLOCK * self.layout.cell_ms)
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        arrived = _open(rows, self.layout, timerValues)
+        def shed(cells: pa.Table) -> pa.Table:
+            can_wait = self._backlog.block_starts(cells) > self._due_until_ms(timerValues)
+            self._backlog.put(cells.filter(can_wait), self._merged)
+            return cells.filter(~can_wait)
+
+        arrived = _open(rows, self.layout, timerValues, shed)
         return self._call(self.load(cancel_timer=True), arrived, timerValues)
 
     def handleExpiredTimer(
@@ -158,7 +153,7 @@ class ShardProcessor(StatefulProcessor):
 
     def save(self, state: list[pa.Table], timer_ms: int) -> None:
         """Replace the current shard's tables and set its timer, or release both."""
-        if state:
+        if state or self._backlog.exists():
             self._state.update(([pack(table) for table in state], timer_ms))
             self._handle.registerTimer(timer_ms)
         else:
@@ -167,7 +162,19 @@ class ShardProcessor(StatefulProcessor):
     def _call(
         self, state: list[pa.Table], arrived: pa.Table, clock: TimerValues
     ) -> Iterator[pd.DataFrame]:
+        # A waiting block is fed in as of the moment before the watermark reached it, and as of long
+        # ago by the wall clock, so that it does not put off its series' timeouts.
+        for start_ms, cells in self._backlog.take(self._due_until_ms(clock)):
+            output, state, _ = self.advance(state, cells, start_ms - self._reach_ms - 1, now_ms=0)
+            yield from as_frames(output)
         now_ms = clock.getCurrentProcessingTimeInMs()
         step = self.advance(state, arrived, self.layout.watermark_ms(clock), now_ms)
         self.save(step.state, step.wake_ms or clock.getCurrentWatermarkInMs() + 1)
-        return iter([step.output.to_pandas(use_threads=False)] if step.output.num_rows else [])
+        yield from as_frames(step.output)
+
+    def _due_until_ms(self, clock: TimerValues) -> float:
+        watermark_ms = self.layout.watermark_ms(clock)
+        return -math.inf if watermark_ms is None else watermark_ms + self._reach_ms
+
+    def _merged(self, cells: pa.Table) -> pa.Table:
+        return merge_cells([cells], self.layout.cell_ms)

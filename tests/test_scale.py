@@ -1,20 +1,27 @@
 """What lets the operators scale: the shape of their plans, and their balance under skew."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from evenstep.operators import requests
 from evenstep.operators.curves import number_rows
 from evenstep.operators.joins import join_lookup, join_salted, share_count
 from evenstep.operators.repeat import repeat_rows
 from evenstep.operators.slices import Slicing, following, min_after, previous, sum_before
-from evenstep.plans import resampling
+from evenstep.plans import resampling, resampling_sql
 from evenstep.session import configured, parallelism
-from evenstep.settings import BROADCAST_BYTES, SLICE_ROWS
-from tests.support import assert_same
+from evenstep.settings import BROADCAST_BYTES, SHARD_ROWS, SLICE_ROWS, TASK_ROWS
+from evenstep.streaming.cells import unpack
+from evenstep.streaming.changes import in_lanes
+from evenstep.streaming.layout import Layout, Outlook
+from evenstep.streaming.shards import salted_cells
+from tests.support import assert_same, run_sql
+from tests.tables import RECENT, reading, write_folder
 
 ROWS = 60_000
 
@@ -82,6 +89,45 @@ def test_a_hot_series_is_cut_into_even_slices(spark, unmerged, hot_time):
     assert largest_share(slicing.assign(rows), "id", "slice") < 2 / share_count(rows)
 
 
+def test_slices_are_bounded_in_rows_however_few_the_tasks(spark):
+    rows = skewed(spark, col("n") * 1000)
+    with configured(spark, {TASK_ROWS.key: 200}):
+        sliced = Slicing.measure(rows).assign(rows)
+    assert largest_share(sliced, "id", "slice") * ROWS <= 200 < ROWS / 3 / share_count(rows)
+
+
+def test_a_strict_stream_divides_a_hot_series_by_its_own_volume(spark):
+    with configured(spark, {SHARD_ROWS.key: 2_000}):
+        outlook = Outlook(series=1_000, batch_rows=ROWS, hot_share=1 / 3)
+        layout = Layout.choose(spark, outlook, cell_ms=1_000, delay_ms=0, drops_late=True)
+    points = skewed(spark, col("n") * 1000).select(layout.shard(), "*").where("id = 'hot'")
+    sieved = Counter()
+    for parcel in salted_cells(points, layout).collect():
+        sieved[parcel.salt] += len(unpack(parcel.parcel))
+    assert layout.salts == 11 and max(sieved.values()) <= 3 * 2_000
+    assert largest_share(in_lanes(points, layout), "lane") * ROWS / 3 <= 2_000
+
+
+def test_many_sizes_of_one_series_do_not_multiply_its_points(spark, tmp_path, monkeypatch):
+    rows = [reading("A", n * 0.0037 - 30, n % 13) for n in range(40_000)] + [reading("B", 1, 5)]
+    start_ms = RECENT // 1000 + 59_000
+    asked = [(size, "A", start_ms, start_ms + 3 * size, size) for size in range(1, 501)]
+    asked += [(0, "A", start_ms - 10**6, start_ms, 700_000), (-1, "B", start_ms, start_ms, 1_000)]
+    folder = write_folder(tmp_path, breakpoints=rows, range_requests=asked)
+
+    joined_rows, join = [], requests.join_stored
+
+    def counting_join(*arguments):
+        joined_rows.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(requests, "join_stored", counting_join)
+    served = resampling.resample_requests(spark, folder)
+    assert_same(served, run_sql(resampling_sql.RESAMPLE_REQUESTS, folder))
+    points_by_size, pieces_by_size = joined_rows
+    assert points_by_size == 1 and pieces_by_size < 501 * len(rows) / 30
+
+
 def test_a_flood_of_copies_is_numbered_by_many_tasks(spark, tiny_limits, unmerged):
     rows = skewed(spark, F.lit(5))
     assert Slicing.measure(rows).has_flood

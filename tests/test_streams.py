@@ -3,29 +3,33 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from evenstep import Destination, Grid, Policy, Processor, schemas
+from evenstep import Destination, Grid, Policy, Processor, resample, schemas
 from evenstep.jobs.processor import MINUTES
+from evenstep.operators.changes import value_changes
 from evenstep.operators.lateness import judge_arrivals
 from evenstep.operators.resample import as_window_table, resample_points
-from evenstep.plans import streams
+from evenstep.plans import streams, streams_sql
 from evenstep.plans.data import DataFolder
 from evenstep.quality.provenance import audit_calls
 from evenstep.session import configured
-from evenstep.settings import SHARD_ROWS
+from evenstep.settings import SHARD_CELLS, SHARD_ROWS, UNMERGED_CHANGES
 from evenstep.sources.commits import AppendTable
 from evenstep.sources.replay import Replay
-from evenstep.streaming.changes import ChangeFilter
+from evenstep.streaming.cells import unpack
+from evenstep.streaming.changes import CHANGES, start_change_filter
 from evenstep.streaming.checkpoints import held_state
 from evenstep.streaming.destination import drain, outlast_input, running
 from evenstep.streaming.latest import LatestValues
 from evenstep.streaming.layout import Layout, Outlook
 from evenstep.streaming.monitor import QualityMonitor
+from evenstep.streaming.parcels import BACKLOG_NAME
 from evenstep.streaming.routing import Router
-from tests.support import assert_same, tuples
-from tests.tables import RECENT, SECOND, breakpoints, reading
+from tests.support import assert_same, run_sql, tuples
+from tests.tables import RECENT, SECOND, breakpoints, reading, write_folder
 
 TWENTY_SECONDS = Policy(size_ms=20_000)
 FEW_SERIES = Outlook(series=3, batch_rows=4)
@@ -101,6 +105,50 @@ def test_a_hot_series_is_sieved_in_parts_to_the_batch_result(spark, destination)
     assert_same(destination.read(spark, schemas.WINDOWS), as_window_table(expected, 1_000))
 
 
+@pytest.mark.parametrize("strict", [True, False])
+def test_a_backlog_of_hours_waits_in_bounded_blocks_and_equals_batch(spark, destination, strict):
+    rows = spark.range(0, 6 * 3_600 * 3, 1, 4).selectExpr(
+        "IF(id % 9000 = 5, 'rare', string(id % 2)) id",
+        "float(id % 11) data",
+        f"timestamp_micros({RECENT} + id * 333333) event_time",
+        "0 batch_no",
+    )
+    policy = Policy(strict=strict)
+    with configured(spark, {SHARD_CELLS.key: 1_000}), Replay(rows) as replay:
+        drain(Processor(destination, policy, FEW_SERIES).start(replay.release().stream()))
+    (last_ms,) = rows.agg(F.unix_millis(F.max("event_time"))).first()
+    is_final = F.unix_millis("window_start") < policy.boundary_ms(last_ms - policy.delay_ms)
+    assert_same(destination.read(spark, schemas.WINDOWS), resample(rows).where(is_final))
+
+    state = spark.read.load(destination.checkpoint, "statestore", stateVarName=BACKLOG_NAME, batchId=0)
+    sizes = [len(unpack(block)) for (block,) in state.select("user_map_value.rows").collect()]
+    assert sum(sizes) > 43_000 and max(sizes) < 2_100
+
+
+def test_changes_of_a_dense_series_survive_a_restart_and_a_crash(spark, destination):
+    rows = spark.range(0, 60_000, 1, 6).selectExpr(
+        "IF(id % 5 > 0, 'hot', string(id % 7)) id",
+        "float(id DIV 3 % 4 DIV 2 + id DIV 999) data",
+        f"timestamp_micros({RECENT} + id DIV 2 * 5001) event_time",
+        "id DIV 27000 + IF(id % 97 = 0, 2, 0) batch_no",
+    )
+    with configured(spark, {SHARD_ROWS.key: 10_000}), Replay(rows) as replay:
+        outlook = Outlook.of(rows, replay.largest_delivery)
+        drain(start_change_filter(replay.release(2).stream(), destination, outlook=outlook))
+        crash_before_last_commit(destination)
+        drain(start_change_filter(replay.release().stream(), destination))
+    watermark_us = RECENT + (29_999 * 5_001 // 1000 - 60_000) * 1000
+    judged = judge_arrivals(rows).where(f"NOT late AND time_us <= {watermark_us}")
+    found = destination.read(spark, CHANGES).select("id", "event_time", "data", "previous_data")
+    assert tuples(found) == tuples(value_changes(judged))
+
+
+def test_wall_clock_timeouts_emit_the_windows_of_the_main_job(spark, tmp_path):
+    rows = [reading("A", 0.5, 2), reading("B", 1.5, 7), reading("A", 2.5, 4), reading("A", 63, 1, 1)]
+    windows = streams.processor_wall_clock_timeouts(spark, write_folder(tmp_path, breakpoints=rows))
+    assert values_by_series(windows) == {"A": [2, 2, 3, 4], "B": [7, 7, 7]}
+
+
 def test_a_batch_that_runs_again_after_a_crash_adds_no_window(spark, replay, destination):
     processor = Processor(destination, TWENTY_SECONDS, FEW_SERIES)
     drain(processor.start(replay.release(2).stream()))
@@ -159,9 +207,8 @@ def test_a_restart_keeps_its_shards_and_refuses_other_rules(spark, tmp_path, cha
         (Router, lambda router: router.clean.read().select("data"), [1, 2, 2, 3, 5, 6]),
         (Router, lambda router: router.quarantine.read().select("data"), [1, 7, 8.5, 9]),
         (LatestValues, lambda latest: latest.table.read().select("point_count"), [1, 2, 7]),
-        (ChangeFilter, lambda sieve: sieve.changes.read().select("data"), [1, 2, 3, 5]),
     ],
-    ids=["clean", "quarantine", "latest", "changes"],
+    ids=["clean", "quarantine", "latest"],
 )
 def test_a_handler_bears_each_batch_twice(spark, recorded, tmp_path, kind, result, expected):
     for number in sorted(2 * [*range(len(DELIVERIES))]):
@@ -178,14 +225,37 @@ def test_the_routers_watermark_outlasts_batches_without_points(spark, tmp_path):
     assert tuples(router.quarantine.read().select("batch_no", "route")) == [(4, "late")]
 
 
-def test_the_monitor_bears_any_cut_and_each_batch_twice(spark, awkward_dir, tmp_path):
-    windows = DataFolder(spark, awkward_dir).stored_windows()
-    at_once = QualityMonitor(spark, str(tmp_path / "at_once"))
-    at_once(windows, 0)
-    for number in (0, 0, 1, 2, 2):
-        in_parts = QualityMonitor(spark, str(tmp_path / "in_parts"))
-        in_parts(windows.where(2 * F.pmod(F.xxhash64("value"), 2) == number), number)
-    assert_same(in_parts.report(), at_once.report())
+def test_the_monitor_bears_any_cut_and_a_crash_at_the_cost_of_each_batch(
+    spark, awkward_dir, destination
+):
+    windows, parts = DataFolder(spark, awkward_dir).stored_windows(), 30
+    minute = F.floor(F.unix_seconds("window_start") / 60)
+    unordered = F.pmod(F.xxhash64("value", "info"), parts // 2) * 2 + F.pmod(minute, 2)
+    monitor = QualityMonitor(spark, destination)
+    with Replay(windows, unordered) as replay:
+        drain(monitor.start(replay.release(9).stream(), FEW_SERIES))
+        crash_before_last_commit(destination)
+        drain(query := monitor.start(replay.release().stream()))
+    assert_same(monitor.report(), run_sql(streams_sql.STREAM_DQ_MONITOR, awkward_dir))
+
+    touched = [count for _, count in tuples(windows.groupBy(unordered).agg(F.count_distinct(minute)))]
+    written = spark.read.parquet(f"{destination.table}/changes").groupBy("append").count()
+    assert len(touched) == parts and [count for _, count in tuples(written)] == touched
+    assert [step.stateOperators[0].numRowsUpdated for step in query.recentProgress] == touched[8:]
+
+
+def test_latest_values_write_only_changed_series_and_read_few_folders(spark, tmp_path):
+    with configured(spark, {UNMERGED_CHANGES.key: 8}):
+        latest = LatestValues(spark, str(tmp_path))
+    latest(breakpoints(spark, [reading(str(name), 0, -1) for name in range(500)]), 0)
+    for number in range(1, 31):
+        latest(breakpoints(spark, [reading("7", number * 13 % 31, number)]), number)
+        assert pq.read_table(tmp_path / f"changes/append={number}").num_rows == 1
+        assert len({Path(file).parent for file in latest.table.read().inputFiles()}) <= 8
+    assert len(list(tmp_path.glob("*/*=*"))) <= 2 * 8 + 2
+    assert tuples(latest.table.read().where("point_count > 1")) == [
+        ("7", RECENT + 30 * SECOND, 19, 31)
+    ]
 
 
 def test_a_reader_of_growing_tables_sees_only_whole_appends(spark, awkward_dir):
