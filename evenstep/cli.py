@@ -10,7 +10,7 @@ import time
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from datetime import UTC, datetime
 from textwrap import indent
 from threading import Event
 
@@ -18,28 +18,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from evenstep import schemas
-from evenstep.jobs import maintenance
+from evenstep.jobs import maintenance, migration
 from evenstep.jobs.drawing import draw_chart
 from evenstep.jobs.inspection import inspect_series
 from evenstep.jobs.processor import Processor
 from evenstep.jobs.system import run_system
 from evenstep.jobs.writer import start_writer
 from evenstep.operators.binding import Binding
+from evenstep.operators.incremental import nest_state
 from evenstep.plans import analysis, resampling, series, streams, upkeep
 from evenstep.quality.windows import QualityError, require_sane
 from evenstep.session import build_session
 from evenstep.settings import SILENCE_MS, WATERMARK_DELAY_MS, WINDOW_MS
 from evenstep.sources.commits import AppendTable, VersionedTable
-from evenstep.sources.files import FileSystem
+from evenstep.sources.files import FileSystem, work_scope
 from evenstep.sources.tables import (
-    FILE_FORMATS,
     Scan,
+    as_stored,
     clock_ticks,
     open_table,
     read_table,
     stream_table,
+    write_table,
 )
-from evenstep.streaming.changes import ChangeFilter
+from evenstep.streaming.changes import start_change_filter
 from evenstep.streaming.checkpoints import held_state
 from evenstep.streaming.destination import BatchHandler, Destination, running, wait_until
 from evenstep.streaming.latest import LatestValues
@@ -55,8 +57,10 @@ Command = Callable[[SparkSession, Namespace], None]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status, which is 1 if a table fails its checks."""
     args = _parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        with work_scope(spark):
+            args.run(spark, args)
     except QualityError as error:
         print(error, file=sys.stderr)
         return 1
@@ -87,8 +91,8 @@ def _process(spark: SparkSession, args: Namespace) -> None:
         max_idle_ms=args.max_idle_ms,
         wall_clock_timeout_ms=args.timeout_ms,
     )
-    saved = open_table(spark, args.saved_state, schemas.SAVED_STATE) if args.saved_state else None
-    processor = Processor(_destination(args, args.windows), policy, _outlook(args), saved)
+    destination, saved = _destination(args, args.windows), _saved_state(spark, args)
+    processor = Processor(destination, policy, _outlook(args), saved, args.camel_case)
     _serve(processor.start(_arrivals(spark, args), "info"))
 
 
@@ -124,23 +128,35 @@ def _alerts(spark: SparkSession, args: Namespace) -> None:
 
 def _route(spark: SparkSession, args: Namespace) -> None:
     """Split a stream into a clean table and a quarantine, with counts per batch."""
-    _handle(args, _arrivals(spark, args), Router(spark, args.into, args.delay_ms))
+    _handle(args, _arrivals(spark, args), Router(spark, args.into, args.delay_ms, args.format))
 
 
 def _latest(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of every series' current value up to date from a stream."""
-    _handle(args, _arrivals(spark, args), LatestValues(spark, args.into))
+    _handle(args, _arrivals(spark, args), LatestValues(spark, args.into, args.format))
+
+
+def _current(spark: SparkSession, args: Namespace) -> None:
+    """Report every series' current value from the table that the command latest keeps."""
+    _deliver(args, LatestValues(spark, args.source, args.format).table.read())
 
 
 def _changes(spark: SparkSession, args: Namespace) -> None:
     """Pass on only those readings of a stream that change their series' value."""
-    sieve = ChangeFilter(spark, args.into, args.delay_ms)
-    _handle(args, _arrivals(spark, args), sieve)
+    stream, destination = _arrivals(spark, args), _destination(args, args.into)
+    _serve(start_change_filter(stream, destination, args.delay_ms, _outlook(args)))
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check a growing window table continuously, with a verdict per minute."""
-    _handle(args, _windows(spark, args, _follower(args)), QualityMonitor(spark, args.into))
+    monitor = QualityMonitor(spark, _destination(args, args.into))
+    _serve(monitor.start(_windows(spark, args, stream_table), Outlook(args.series)))
+
+
+def _verdicts(spark: SparkSession, args: Namespace) -> None:
+    """Report each minute's verdict from the table that the command monitor keeps."""
+    destination = Destination.beside(args.source, table_format=args.format)
+    _deliver(args, QualityMonitor(spark, destination).report())
 
 
 def _inspect(spark: SparkSession, args: Namespace) -> None:
@@ -162,13 +178,14 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Resample in batch into a Parquet window table; an existing one is set aside."""
-    maintenance.rebuild(_breakpoints(spark, args), args.windows, args.window_ms)
+    """Resample in batch into a window table; an existing one is set aside."""
+    breakpoints = _breakpoints(spark, args)
+    maintenance.rebuild(breakpoints, args.windows, args.window_ms, args.format, args.camel_case)
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Mend a damaged window table whose readings are gone."""
-    maintenance.repair(_windows(spark, args), args.into, args.quarantine)
+    maintenance.repair(_windows(spark, args), args.into, args.quarantine, args.format)
 
 
 def _increment(spark: SparkSession, args: Namespace) -> None:
@@ -176,8 +193,8 @@ def _increment(spark: SparkSession, args: Namespace) -> None:
     maintenance.run_increment(
         _breakpoints(spark, args),
         args.number,
-        VersionedTable(spark, args.state, schemas.SAVED_STATE),
-        AppendTable(spark, args.windows, schemas.WINDOWS),
+        VersionedTable(spark, args.state, schemas.FLAT_STATE, args.format),
+        AppendTable(spark, args.windows, schemas.WINDOWS, args.format),
         args.window_ms,
         args.delay_ms,
     )
@@ -185,14 +202,40 @@ def _increment(spark: SparkSession, args: Namespace) -> None:
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Bring a foreign table into the breakpoint schema and quarantine what cannot be used."""
-    foreign = spark.read.load(args.source, format=args.format)
+    foreign = spark.read.load(args.source, format=args.source_format or args.format)
     binding = Binding(*args.columns or ("id", "data", "event_time"))
-    maintenance.import_table(foreign, binding, args.breakpoints, args.quarantine)
+    paths = args.breakpoints, args.quarantine
+    maintenance.import_table(foreign, binding, *paths, table_format=args.format)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Copy a stream's many small files into a sorted table with a folder per day."""
-    maintenance.compact(spark.read.load(args.source, format=args.format), args.time, args.into)
+    maintenance.compact(as_stored(spark, args.source, args.format), args.time, args.into, args.format)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Take the rows before a cutoff out of a breakpoint table, but for each series' carry."""
+    cutoff = args.before if args.before.tzinfo else args.before.replace(tzinfo=UTC)
+    breakpoints = as_stored(spark, args.breakpoints, args.format)
+    maintenance.expire(breakpoints, args.breakpoints, round(cutoff.timestamp() * 1000), args.format)
+
+
+def _takeover(spark: SparkSession, args: Namespace) -> None:
+    """Extend another installation's window table from its breakpoints, repeating no window."""
+    paths = args.breakpoints, args.windows
+    migration.take_over(spark, *paths, args.window_ms, args.delay_ms, args.format)
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Copy the breakpoint, window and state tables into a folder, in the format given."""
+    paths = {
+        "breakpoints": args.breakpoints,
+        "stored_windows": args.windows,
+        "saved_state": args.state,
+    }
+    source_format = args.source_format or "parquet"
+    tables = {name: as_stored(spark, path, source_format) for name, path in paths.items()}
+    migration.migrate(tables, args.into, args.format)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -208,15 +251,21 @@ def _breakpoints(spark: SparkSession, args: Namespace, scan: Scan = read_table)
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _breakpoints(spark, args, _follower(args))
+    return _breakpoints(spark, args, stream_table)
 
 
 def _windows(spark: SparkSession, args: Namespace, scan: Scan = read_table) -> DataFrame:
     return open_table(spark, args.windows, schemas.WINDOWS, args.format, scan)
 
 
-def _follower(args: Namespace) -> Scan:
-    return partial(stream_table, files_per_batch=args.batch_files)
+def _saved_state(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    if not args.saved_state:
+        return None
+    entries = FileSystem(spark, args.saved_state).names(args.saved_state)
+    if any(name.startswith(VersionedTable.label) for name in entries):
+        states = VersionedTable(spark, args.saved_state, schemas.FLAT_STATE, args.format)
+        return nest_state(states.read())
+    return open_table(spark, args.saved_state, schemas.SAVED_STATE, args.format)
 
 
 def _ticks(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -228,7 +277,7 @@ def _destination(args: Namespace, table: str) -> Destination:
 
 
 def _outlook(args: Namespace) -> Outlook:
-    return Outlook(args.series, args.batch_rows)
+    return Outlook(args.series, args.batch_rows, hot_share=args.hot_share)
 
 
 def _handle(args: Namespace, stream: DataFrame, handler: BatchHandler) -> None:
@@ -256,7 +305,7 @@ def _stop_request() -> Iterator[Event]:
 
 def _deliver(args: Namespace, result: DataFrame) -> None:
     if args.output:
-        result.write.save(args.output, format=args.format, **FILE_FORMATS.get(args.format, {}))
+        write_table(result, args.output, table_format=args.format)
     else:
         result.show(truncate=60)
 
@@ -270,9 +319,9 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "emit only closed windows and drop late points"},
     "max-idle-ms": {"type": int, "help": "forget series silent for this much event time"},
     "timeout-ms": {"type": int, "help": "let silent series emit after this much wall-clock time"},
-    "saved-state": {"help": "state table to begin from if there is no checkpoint"},
+    "saved-state": {"help": "state table, or the state of increment, for a new stream to begin from"},
     "series": {"type": int, "help": "expected number of series, to size the state"},
-    "batch-files": {"type": int, "help": "work through a backlog this many files at a time"},
+    "hot-share": {"type": float, "default": 1.0, "help": "the largest series' share of the rows"},
     "batch-rows": {"type": int, "help": "most rows expected in one micro-batch"},
     "seconds": {"type": float, "default": math.inf, "help": "stop after this long"},
     "id": {"default": "A", "help": "the series to chart"},
@@ -280,6 +329,9 @@ _OPTIONS = {
     "number": {"type": int, "required": True, "help": "the delivery's number; it must rise"},
     "columns": {"nargs": 3, "metavar": ("ID", "DATA", "TIME"), "help": "the input's own names"},
     "time": {"default": "window_start", "help": "the table's time column"},
+    "camel-case": {"action": "store_true", "help": "name the columns windowStart and windowSize"},
+    "source-format": {"help": "Spark data source of the input, if it is not that of the output"},
+    "before": {"type": datetime.fromisoformat, "required": True, "help": "cutoff, by default UTC"},
     "output": {"help": "new table to write the result to, instead of showing it"},
 }
 
@@ -298,29 +350,34 @@ def _parser() -> ArgumentParser:
         command.add_argument("--format", default="parquet", help="Spark data source of the tables")
         return command
 
-    stateful = "once batch-files columns delay-ms series batch-rows"
+    stateful = "once columns delay-ms series batch-rows hot-share"
     add("write", _write, "breakpoints", "ticks once")
     add(
         "process",
         _process,
         "breakpoints windows",
-        f"{stateful} window-ms strict max-idle-ms timeout-ms saved-state",
+        f"{stateful} window-ms strict max-idle-ms timeout-ms saved-state camel-case",
     )
     add("system", _system, "breakpoints windows", "ticks seconds window-ms delay-ms")
     add("rollup", _rollup, "breakpoints into", f"{stateful} window-ms")
     add("alerts", _alerts, "breakpoints into", f"{stateful} silence-ms")
-    add("route", _route, "breakpoints into", "once batch-files delay-ms")
-    add("latest", _latest, "breakpoints into", "once batch-files columns")
-    add("changes", _changes, "breakpoints into", "once batch-files delay-ms")
-    add("monitor", _monitor, "windows into", "once batch-files")
+    add("route", _route, "breakpoints into", "once delay-ms")
+    add("latest", _latest, "breakpoints into", "once columns")
+    add("current", _current, "source", "output")
+    add("changes", _changes, "breakpoints into", stateful)
+    add("monitor", _monitor, "windows into", "once series")
+    add("verdicts", _verdicts, "source", "output")
     add("inspect", _inspect, "breakpoints windows chart", "id html columns")
     add("state", _state, "windows", "output")
     add("check", _check, "windows")
-    add("rebuild", _rebuild, "breakpoints windows", "columns window-ms")
+    add("rebuild", _rebuild, "breakpoints windows", "columns window-ms camel-case")
     add("repair", _repair, "windows into quarantine")
     add("increment", _increment, "breakpoints windows state", "number columns window-ms delay-ms")
-    add("import", _import, "source breakpoints quarantine", "columns")
+    add("import", _import, "source breakpoints quarantine", "columns source-format")
     add("compact", _compact, "source into", "time")
+    add("expire", _expire, "breakpoints", "before")
+    add("takeover", _takeover, "breakpoints windows", "window-ms delay-ms")
+    add("migrate", _migrate, "breakpoints windows state into", "source-format")
     query = add("query", _query, "data", "output")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     query.formatter_class = RawDescriptionHelpFormatter

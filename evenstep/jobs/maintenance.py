@@ -1,4 +1,4 @@
-"""Batch jobs that load, continue, correct, recover and compact tables."""
+"""Batch jobs that load, continue, correct, recover, expire and compact tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from evenstep.functions.epoch import utc_date
+from evenstep.functions.values import is_finite
 from evenstep.operators.binding import ACCEPTED_VERDICTS, Binding
 from evenstep.operators.grid import Grid
 from evenstep.operators.incremental import Increment
@@ -17,11 +18,19 @@ from evenstep.quality.repair import diagnose, mend
 from evenstep.quality.windows import require_even, require_sane
 from evenstep.settings import WATERMARK_DELAY_MS, WINDOW_MS
 from evenstep.sources.commits import AppendTable, VersionedTable, replace_table
-from evenstep.sources.tables import write_table
+from evenstep.sources.files import WorkTables
+from evenstep.sources.tables import in_camel_case, plain_name, write_table
+
+PARTITIONS = ["date", "id_bucket"]
 
 
 def import_table(
-    foreign: DataFrame, binding: Binding, breakpoints_path: str, quarantine_path: str, *keep: str
+    foreign: DataFrame,
+    binding: Binding,
+    breakpoints_path: str,
+    quarantine_path: str,
+    *keep: str,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Write a foreign table's usable rows as breakpoints and the rest to a quarantine.
 
@@ -29,8 +38,9 @@ def import_table(
     """
     judged = binding.validate(foreign, *keep)
     accepted = col("verdict").isin(*ACCEPTED_VERDICTS)
-    judged.where(accepted).select("id", "data", "event_time").write.parquet(breakpoints_path)
-    judged.where(~accepted).write.parquet(quarantine_path)
+    usable = judged.where(accepted).select("id", "data", "event_time")
+    write_table(usable, breakpoints_path, table_format=table_format)
+    write_table(judged.where(~accepted), quarantine_path, table_format=table_format)
     return judged
 
 
@@ -44,7 +54,7 @@ def run_increment(
 ) -> None:
     """Append the windows of the delivery with this ``number``, then publish the state after it.
 
-    A step reads the state before its own, so it can be repeated after a failure at any point.
+    A step reads the flat state before its own, so it can be repeated after a failure at any point.
     """
     done = states.numbers()
     if number not in done and number < max(done, default=number):
@@ -54,24 +64,84 @@ def run_increment(
     states.publish(step.next_state(), number)
 
 
-def rebuild(breakpoints: DataFrame, windows_path: str, size_ms: int = WINDOW_MS) -> DataFrame:
+def rebuild(
+    breakpoints: DataFrame,
+    windows_path: str,
+    size_ms: int = WINDOW_MS,
+    table_format: str = "parquet",
+    camel_case: bool = False,
+) -> DataFrame:
     """Replace a window table with windows computed afresh, provided they pass the checks."""
-    return replace_table(resample(breakpoints, size_ms), windows_path, require_sane)
+    windows = resample(breakpoints, size_ms)
+
+    def check(written: DataFrame) -> None:
+        require_sane(written.toDF(*windows.columns))
+
+    named = in_camel_case(windows) if camel_case else windows
+    return replace_table(named, windows_path, check, table_format)
 
 
-def merge_late(windows: DataFrame, windows_path: str, arrivals: DataFrame, grid: Grid) -> DataFrame:
-    """Merge the effect of the late points among ``arrivals`` into the table at ``windows_path``."""
-    merged = upsert(windows, late_corrections(arrivals, grid), ["id", "window_start"])
-    return replace_table(merged, windows_path)
+def partitioned(windows: DataFrame, id_buckets: int) -> DataFrame:
+    """Windows with their ``PARTITIONS``, the UTC day and a hash of the series, ready to write."""
+    places = {"date": utc_date("window_start"), "id_bucket": F.pmod(F.xxhash64("id"), id_buckets)}
+    return windows.withColumns(places).hint("rebalance", *PARTITIONS)
+
+
+def merge_late(
+    windows: DataFrame, windows_path: str, arrivals: DataFrame, grid: Grid, id_buckets: int
+) -> DataFrame:
+    """Merge the effect of the late points among ``arrivals`` into a ``partitioned`` Parquet table.
+
+    Only the partitions with an affected window are read and replaced. A merge that fails midway is
+    completed by running it again.
+    """
+    partition = F.concat_ws("/", *PARTITIONS)
+    with WorkTables(windows.sparkSession, "corrections") as work:
+        corrections = work.store(partitioned(late_corrections(arrivals, grid), id_buckets))
+        touched = [name for (name,) in corrections.select(partition).distinct().collect()]
+        merged = upsert(windows.where(partition.isin(touched)), corrections, ["id", "window_start"])
+        return replace_table(partitioned(merged, id_buckets), windows_path, partition_by=PARTITIONS)
 
 
-def repair(damaged: DataFrame, repaired_path: str, quarantine_path: str) -> DataFrame:
+def repair(
+    damaged: DataFrame, repaired_path: str, quarantine_path: str, table_format: str = "parquet"
+) -> DataFrame:
     """Quarantine a window table's unusable rows, and write a mended one that passes all checks."""
-    diagnose(damaged).where(col("reason").isNotNull()).write.parquet(quarantine_path)
-    return replace_table(mend(damaged), repaired_path, require_even)
+    unusable = diagnose(damaged).where(col("reason").isNotNull())
+    write_table(unusable, quarantine_path, table_format=table_format)
+    return replace_table(mend(damaged), repaired_path, require_even, table_format)
+
+
+def unexpired(breakpoints: DataFrame, cutoff_ms: int) -> DataFrame:
+    """The rows from ``cutoff_ms`` on, and each series' latest earlier point, which later ones carry.
 
+    Of several such points the greatest stays, and of equal ones that whose other columns are least.
+    """
+    time = next(name for name in breakpoints.columns if plain_name(name) == "eventtime")
+    is_expired = col(time) < F.timestamp_millis(F.lit(cutoff_ms))
+    others = [name for name in breakpoints.columns if name not in ("id", "data", time)]
+    rank = F.struct(-F.unix_micros(time), -col("data"), *others)
+    carries = (
+        breakpoints.where(is_expired & is_finite("data"))
+        .groupBy("id")
+        .agg(F.min_by(F.struct("*"), rank).alias("row"))
+    )
+    return breakpoints.where(~is_expired | F.isnull(time)).unionByName(carries.select("row.*"))
+
+
+def expire(
+    breakpoints: DataFrame, path: str, cutoff_ms: int, table_format: str = "parquet"
+) -> DataFrame:
+    """Replace the breakpoint table at ``path`` with its ``unexpired`` rows.
 
-def compact(table: DataFrame, time_column: str, path: str) -> DataFrame:
+    No window from the cutoff on changes its value. Nothing may append to the table meanwhile.
+    """
+    return replace_table(unexpired(breakpoints, cutoff_ms), path, table_format=table_format)
+
+
+def compact(
+    table: DataFrame, time_column: str, path: str, table_format: str = "parquet"
+) -> DataFrame:
     """Copy the many small files that a stream has appended into a table made for reading.
 
     It has a folder per UTC ``date``, and its files are sorted by series and time, so that a filter
@@ -81,4 +151,4 @@ def compact(table: DataFrame, time_column: str, path: str) -> DataFrame:
     # The source partition is the last key, so that even copies of one row can be divided.
     dated = table.withColumns({"date": utc_date(time_column), "source": F.spark_partition_id()})
     ranged = dated.repartitionByRange(*order, "source").drop("source")
-    return write_table(ranged.sortWithinPartitions(order), path, partition_by="date")
+    return write_table(ranged.sortWithinPartitions(order), path, "date", table_format)

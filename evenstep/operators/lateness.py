@@ -115,11 +115,15 @@ def _consumed_before(arrivals: DataFrame) -> DataFrame:
 def late_corrections(arrivals: DataFrame, grid: Grid) -> DataFrame:
     """The windows that late points can change or add, valued with all points.
 
-    These are the runs of the buckets with a late point, and of the buckets that carry from them.
+    These are the runs of the buckets with a late point, and the windows that carry from them.
+    Series without a late point are not even bucketed.
     """
-    buckets = to_buckets(arrivals, grid.size_ms, F.bool_or("late").alias("latest_touched"))
+    affected = join_lookup(arrivals, arrivals.where("late").select("id").distinct(), ["id"])
+    buckets = to_buckets(affected, grid.size_ms, F.bool_or("late").alias("latest_touched"))
     runs = to_runs(buckets, grid).where(col("latest_touched") | col("carry_touched"))
-    return as_window_table(window_values(runs, grid.size_ms), grid.size_ms)
+    own_window_end = F.when(~col("latest_touched"), col("bucket_ms") + grid.size_ms)
+    changed = runs.withColumn("run_end", F.least("run_end", own_window_end))
+    return as_window_table(window_values(changed, grid.size_ms), grid.size_ms)
 
 
 def mark_settled(

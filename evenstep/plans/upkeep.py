@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from evenstep.functions.epoch import utc_date
-from evenstep.jobs import maintenance
+from evenstep.jobs import maintenance, migration
 from evenstep.operators import lateness
 from evenstep.operators.grid import Grid
 from evenstep.operators.resample import as_window_table, resample_points
 from evenstep.plans.data import DataFolder
 from evenstep.quality import inputs, provenance, state, tuning, windows
 from evenstep.sources.files import work_folder
-from evenstep.sources.tables import write_table
+from evenstep.sources.tables import in_camel_case, write_table
 
 CANDIDATE_DELAYS_S = (0, 5, 30, 60, 120, 300)
 CANDIDATE_SIZES_MS = (100, 1_000, 5_000, 20_000, 60_000)
+ID_BUCKETS = 8
+RETENTION_CUTOFF_MS = int(datetime(2025, 3, 15, tzinfo=UTC).timestamp()) * 1000
 
 
 def sanity_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +107,41 @@ def compact_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact(breakpoints, "event_time", work_folder(spark, "compacted"))
 
 
+def retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A working copy of the breakpoint table without the rows before ``RETENTION_CUTOFF_MS``.
+
+    Each series keeps its last earlier point, so no later window changes and no quiet series vanishes.
+    """
+    path = f"{work_folder(spark, 'retention')}/breakpoints"
+    working_copy = write_table(DataFolder(spark, data_dir).breakpoints(), path)
+    return maintenance.expire(working_copy, path, RETENTION_CUTOFF_MS)
+
+
+def takeover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over camel-case working copies of both tables, and return the extended window table.
+
+    There is no state to continue from, so each series resumes where its stored windows end.
+    """
+    data, folder = DataFolder(spark, data_dir), work_folder(spark, "takeover")
+    paths = f"{folder}/breakpoints", f"{folder}/windows"
+    tables = data.breakpoints().select("id", "data", "event_time"), data.stored_windows()
+    for table, path in zip(tables, paths):
+        write_table(in_camel_case(table), path)
+    return migration.take_over(spark, *paths)
+
+
+def migrate_format_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the breakpoint, window and state tables to ORC, and sum up the copies per series."""
+    data, table_format = DataFolder(spark, data_dir), "orc"
+    tables = {
+        "breakpoints": data.breakpoints(),
+        "stored_windows": data.stored_windows(),
+        "saved_state": data.saved_state(),
+    }
+    copies = migration.migrate(tables, work_folder(spark, "migrated"), table_format)
+    return migration.inventory(**copies, table_format=table_format)
+
+
 def closed_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermark after each delivery, and how far windows could then be emitted."""
     return lateness.watermark_progress(DataFolder(spark, data_dir).breakpoints())
@@ -133,7 +172,9 @@ def late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals, grid = lateness.judge_arrivals(data.breakpoints()), Grid.covering(data.points())
     on_time = resample_points(arrivals.where(~col("late")), grid)
     table = as_window_table(on_time, grid.size_ms, col("value").alias("old_value"))
-    return maintenance.merge_late(write_table(table, path), path, arrivals, grid)
+    written = write_table(maintenance.partitioned(table, ID_BUCKETS), path, maintenance.PARTITIONS)
+    merged = maintenance.merge_late(written, path, arrivals, grid, ID_BUCKETS)
+    return merged.drop(*maintenance.PARTITIONS)
 
 
 def watermark_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,43 @@ SELECT id, data, make_timestamp(epoch_us(event_time)) AS event_time,
        make_timestamp(epoch_us(event_time))::DATE AS date
 FROM breakpoints"""
 
+RETENTION_JOB = """
+WITH marked AS (
+    SELECT *, event_time < TIMESTAMPTZ '2025-03-15 00:00:00+00' AS expired FROM breakpoints)
+SELECT id, data, make_timestamp(epoch_us(event_time)) AS event_time,
+       make_timestamp(epoch_us(ingest_time)) AS ingest_time, batch_no
+FROM marked WHERE NOT expired OR isfinite(data)
+QUALIFY NOT expired OR 1 = row_number() OVER (
+    PARTITION BY id, expired ORDER BY event_time DESC, data DESC, ingest_time, batch_no)"""
+
+TAKEOVER_JOB = f"""
+WITH {POINTS}, {windows(last=f'SELECT max(t) - {MINUTE} FROM points')},
+ends AS (
+    SELECT id, max(epoch_us(window_start) + window_size * 1000) AS t FROM stored_windows GROUP BY id)
+SELECT id, value, make_timestamp(epoch_us(window_start)) AS windowStart, window_size AS windowSize,
+       info
+FROM stored_windows
+UNION ALL
+SELECT {window_columns()}, 'takeover' FROM windows LEFT JOIN ends USING (id)
+WHERE t IS NULL OR w >= t"""
+
+MIGRATE_FORMAT_JOB = """
+WITH entries AS (
+    SELECT 'breakpoints' AS table_name, id, 1 AS n_rows, true AS present, event_time AS t,
+           data::DOUBLE AS v
+    FROM breakpoints
+    UNION ALL SELECT 'stored_windows', id, 1, true, window_start, value FROM stored_windows
+    UNION ALL SELECT 'saved_state', id, n_rows, r IS NOT NULL, r.event_time, r.value
+    FROM (SELECT id, 1 AS n_rows, last_before AS r FROM saved_state
+          UNION ALL SELECT id, 0, unnest(data_buffer) FROM saved_state))
+SELECT table_name, id, 'orc' AS table_format, sum(n_rows)::BIGINT AS row_count,
+       count(*) FILTER (present) AS reading_count,
+       count(*) FILTER (present AND v IS NULL) AS null_count,
+       count(*) FILTER (NOT isfinite(v)) AS not_finite_count,
+       min(v) FILTER (isfinite(v)) AS min_value, max(v) FILTER (isfinite(v)) AS max_value,
+       make_timestamp(min(epoch_us(t))) AS first_time, make_timestamp(max(epoch_us(t))) AS last_time
+FROM entries GROUP BY table_name, id"""
+
 CLOSED_BOUNDARY = f"""
 WITH batches AS (
     SELECT batch_no, count(*) AS row_count, count(*) FILTER (isfinite(data)) AS point_count,

@@ -8,9 +8,10 @@ from threading import Thread
 import pyarrow.parquet as pq
 import pytest
 
-from evenstep import cli
-from evenstep.plans.streams_sql import END_TO_END_JOB
+from evenstep import cli, resample
+from evenstep.plans.streams_sql import END_TO_END_JOB, STREAM_DQ_MONITOR, STREAM_LATEST_VALUE
 from tests.support import assert_same, run_sql, tuples
+from tests.tables import RECENT, SECOND, breakpoints, reading
 
 EVENTS = "~/events --columns user_id value ts"
 
@@ -18,7 +19,7 @@ EVENTS = "~/events --columns user_id value ts"
 @pytest.fixture
 def run(spark, tmp_path, awkward_dir):
     """Run a command line in which ``~`` is a fresh folder that starts with the awkward tables."""
-    for name in ("ticks", "breakpoints", "stored_windows", "events"):
+    for name in ("ticks", "breakpoints", "stored_windows", "saved_state", "events"):
         (tmp_path / name).mkdir()
         rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
         pq.write_table(rows, tmp_path / name / "rows.parquet")
@@ -91,9 +92,7 @@ def test_a_foreign_table_is_resampled_alike_as_a_stream_and_in_increments(run, r
         ("rollup --breakpoints ~/breakpoints --into ~/t --once --series 20 --batch-rows 999", "t"),
         ("alerts --breakpoints ~/breakpoints --into ~/t --once --series 20 --batch-rows 999", "t"),
         ("route --breakpoints ~/breakpoints --into ~/t --once", "t/clean"),
-        ("latest --breakpoints ~/breakpoints --into ~/t --once", "t"),
-        ("changes --breakpoints ~/breakpoints --into ~/t --once", "t/changes"),
-        ("monitor --windows ~/stored_windows --into ~/t --once", "t/report"),
+        ("changes --breakpoints ~/breakpoints --into ~/t --once --series 20 --batch-rows 999", "t"),
     ],
 )
 def test_a_command_fills_its_table(run, read, command, written):
@@ -101,6 +100,50 @@ def test_a_command_fills_its_table(run, read, command, written):
     assert not read(written).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("keeping", "reporting", "sql"),
+    [
+        ("latest --breakpoints ~/breakpoints", "current", STREAM_LATEST_VALUE),
+        ("monitor --windows ~/stored_windows --series 20", "verdicts", STREAM_DQ_MONITOR),
+    ],
+    ids=["latest", "monitor"],
+)
+def test_an_upserted_table_is_kept_and_reported(run, read, awkward_dir, keeping, reporting, sql):
+    run(f"{keeping} --into ~/kept --once")
+    run(f"{reporting} --source ~/kept --output ~/report")
+    assert_same(read("report"), run_sql(sql, awkward_dir))
+
+
+def test_after_a_migration_the_batch_jobs_stay_in_the_new_format(spark, run, tmp_path):
+    lines = [
+        "migrate --breakpoints ~/breakpoints --windows ~/stored_windows --state ~/saved_state --into @",
+        f"import --source {EVENTS} --source-format parquet --breakpoints @/new --quarantine @/odd",
+        "takeover --breakpoints @/breakpoints --windows @/stored_windows",
+        "repair --windows @/stored_windows --into @/mended --quarantine @/rejected",
+        "expire --breakpoints @/breakpoints --before 2024-03-10",
+        "increment --breakpoints @/breakpoints --windows @/steps --state @/state --number 1",
+        "compact --source @/mended --into @/compacted",
+        "rebuild --breakpoints @/breakpoints --windows @/stored_windows --camel-case",
+        "check --windows @/stored_windows",
+    ]
+    for line in lines:
+        run(f"{line.replace('@', '~/orc')} --format orc")
+    assert {path.suffix for path in (tmp_path / "orc").rglob("part-*")} == {".orc"}
+    assert "windowStart" in spark.read.orc(f"{tmp_path}/orc/stored_windows").columns
+
+
+def test_a_stream_continues_from_increments_under_camel_case_names(spark, run, read, tmp_path):
+    later = breakpoints(spark, [reading("A", 900, 1)])
+    later.write.parquet(f"{tmp_path}/later")
+    run("increment --breakpoints ~/breakpoints --windows ~/first --state ~/state --number 1")
+    options = "--once --series 20 --saved-state ~/state --camel-case"
+    run(f"process --breakpoints ~/later --windows ~/rest {options}")
+    assert read("rest").columns == ["id", "value", "windowStart", "windowSize", "info"]
+    expected = resample(read("breakpoints").union(later))
+    settled = expected.where(f"unix_micros(window_start) <= {RECENT + 840 * SECOND}")
+    assert_same(read("first").drop("append").union(read("rest").drop("info")), settled)
+
+
 def test_a_ready_made_query_is_shown(run, awkward_dir, capsys):
     run(f"query sanity_check_job --data {awkward_dir}")
     assert "duplicate" in capsys.readouterr().out

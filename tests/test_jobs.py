@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenstep import Binding, Grid, QualityError, require_sane, resample, schemas
-from evenstep.jobs import drawing, maintenance
+from evenstep.jobs import drawing, maintenance, migration
+from evenstep.operators import incremental
+from evenstep.operators.incremental import Increment, flatten_state, nest_state
 from evenstep.operators.lateness import judge_arrivals
 from evenstep.operators.resample import as_window_table, resample_points
 from evenstep.plans import resampling, series, upkeep
@@ -16,11 +18,10 @@ from evenstep.plans.data import DataFolder
 from evenstep.quality.state import broken_rules
 from evenstep.quality.windows import require_even
 from evenstep.session import configured
-from evenstep.settings import BUFFER_READINGS
 from evenstep.sources.commits import AppendTable, VersionedTable
-from evenstep.sources.tables import write_table
+from evenstep.sources.tables import in_camel_case, write_table
 from tests.support import assert_same, tuples
-from tests.tables import RECENT, SECOND, table
+from tests.tables import RECENT, SECOND, breakpoints, reading, table
 
 SOUND_WINDOWS = [("A", math.inf, n * SECOND, 1000, None) for n in range(-70, 70)]
 
@@ -30,12 +31,6 @@ def data(spark, awkward_dir):
     return DataFolder(spark, awkward_dir)
 
 
-@pytest.fixture
-def short_buffers(spark):
-    with configured(spark, {BUFFER_READINGS.key: 8}):
-        yield
-
-
 def windows(spark, rows):
     return spark.createDataFrame(table("stored_windows", rows))
 
@@ -76,21 +71,84 @@ def test_an_import_puts_each_row_in_exactly_one_table(spark, data, tmp_path):
     assert set(tuples(rejected.select("verdict"))) == {("no_id",), ("no_time",), ("not_finite",)}
 
 
-def test_increments_add_up_to_one_batch_run_even_if_repeated(spark, data, tmp_path, short_buffers):
-    states = VersionedTable(spark, str(tmp_path / "state"), schemas.SAVED_STATE)
+def test_increments_add_up_to_one_batch_run_even_if_repeated(spark, data, tmp_path):
+    states = VersionedTable(spark, str(tmp_path / "state"), schemas.FLAT_STATE)
     written = AppendTable(spark, str(tmp_path / "windows"), schemas.WINDOWS)
     rows, delivery = data.breakpoints(), F.floor((F.unix_micros("event_time") - RECENT) / 2.2e8)
     for number in (-1, 0, 0, 1):
         maintenance.run_increment(rows.where(delivery == number), number, states, written)
     (boundary_ms,) = states.read().agg(F.max("next_start")).first()
     assert_same(written.read(), resample(rows).where(F.unix_millis("window_start") < boundary_ms))
-    hot_rows = states.read().where("id = 'A'").collect()
-    assert len(hot_rows) > 1 and sum(row.last_before is not None for row in hot_rows) == 1
-    assert broken_rules(states.read(), written.read()).isEmpty()
+    nested = nest_state(states.read())
+    (hot,) = nested.where("id = 'A'").collect()
+    assert hot.last_before and states.read().where("id = 'A'").count() == len(hot.data_buffer) + 1
+    assert_same(flatten_state(nested), states.read())
+    assert broken_rules(nested, written.read()).isEmpty()
     with pytest.raises(ValueError, match="too late"):
         maintenance.run_increment(rows, -2, states, written)
 
 
+def test_a_state_with_millions_of_pending_readings_has_one_row_per_series(spark, data, tmp_path):
+    flood = spark.range(2_100_000).selectExpr(
+        "IF(id < 10, 'B', 'A') id", "float(id % 7) data", f"timestamp_micros({RECENT} + id) event_time"
+    )
+    step = Increment(flatten_state(data.saved_state().limit(0)), flood)
+    written = write_table(nest_state(step.next_state()), str(tmp_path / "state"))
+    assert written.dtypes == data.saved_state().dtypes
+    assert tuples(written.select("id", F.size("data_buffer"))) == [("A", 2_099_990), ("B", 10)]
+
+
+def test_a_buffer_that_no_row_can_hold_is_refused(data, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_NESTED_READINGS", 2)
+    with pytest.raises(ValueError, match="too many readings"):
+        nest_state(flatten_state(data.saved_state()))
+
+
+def test_expiry_changes_no_later_window_and_can_be_repeated(data, tmp_path):
+    path, cutoff_ms = str(tmp_path / "breakpoints"), RECENT // 1000 + 200_000
+    kept = write_table(data.breakpoints(), path)
+    for at_ms in (cutoff_ms - 90_000, cutoff_ms, cutoff_ms):
+        kept = maintenance.expire(kept, path, at_ms)
+    assert_same(kept, maintenance.unexpired(data.breakpoints(), cutoff_ms))
+    assert kept.count() < data.breakpoints().count()
+    later = F.unix_millis("window_start") >= cutoff_ms
+    assert_same(resample(kept).where(later), resample(data.breakpoints()).where(later))
+
+
+def test_a_takeover_keeps_the_tables_layout_and_adds_nothing_twice(spark, tmp_path):
+    paths = str(tmp_path / "breakpoints"), str(tmp_path / "windows")
+    rows = breakpoints(spark, [reading("A", 0.5, 2), reading("A", 2.5, 4), reading("B", 63.2, 1)])
+    write_table(in_camel_case(rows), paths[0], table_format="orc")
+    old = in_camel_case(windows(spark, [("A", None, RECENT + 1, 1000, "old")]))
+    write_table(old.select("windowStart", "id", "info", "value", "windowSize"), paths[1], "id", "orc")
+    for _ in range(2):
+        extended = migration.take_over(spark, *paths, table_format="orc")
+        assert extended.columns == ["windowStart", "info", "value", "windowSize", "id"]
+        assert [row[:3] for row in tuples(extended)] == [
+            (RECENT + 1, "old", None),
+            (RECENT + 2 * SECOND, "takeover", 3),
+            (RECENT + 3 * SECOND, "takeover", 4),
+        ]
+
+
+def test_a_migration_replaces_its_copies_only_if_all_are_sound(spark, tmp_path):
+    for size in (1, 2):
+        migration.migrate({"a": spark.range(size), "b": spark.range(size)}, str(tmp_path), "orc")
+    unstable = spark.range(1).select(F.current_timestamp().alias("now"))
+    with pytest.raises(QualityError):
+        migration.migrate({"a": spark.range(3), "b": unstable}, str(tmp_path), "orc")
+    assert [spark.read.orc(f"{tmp_path}/{name}").count() for name in "ab"] == [2, 2]
+    assert not list(tmp_path.glob("*.staging-*"))
+
+
+@pytest.mark.parametrize("table_format", ["csv", "no_such_format"])
+def test_an_unfit_format_is_refused_before_anything_is_written(data, tmp_path, table_format):
+    tables = {"breakpoints": data.breakpoints(), "state": data.saved_state()}
+    with pytest.raises(ValueError, match=table_format):
+        migration.migrate(tables, str(tmp_path), table_format)
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_rebuild_leaves_no_old_row_and_can_be_repeated(data, tmp_path):
     path = str(tmp_path / "windows")
     data.stored_windows().write.parquet(path)
@@ -102,10 +160,21 @@ def test_merging_late_points_gives_the_batch_result_and_can_be_repeated(data, tm
     path, grid = str(tmp_path / "windows"), Grid.covering(data.points())
     arrivals = judge_arrivals(data.breakpoints())
     on_time = as_window_table(resample_points(arrivals.where("NOT late"), grid), grid.size_ms)
-    merged = write_table(on_time, path)
+    merged = write_table(maintenance.partitioned(on_time, 4), path, maintenance.PARTITIONS)
     for _ in range(2):
-        merged = maintenance.merge_late(merged, path, arrivals, grid)
-        assert_same(merged, resample(data.breakpoints()))
+        merged = maintenance.merge_late(merged, path, arrivals, grid, id_buckets=4)
+        assert_same(merged.drop(*maintenance.PARTITIONS), resample(data.breakpoints()))
+
+
+def test_one_late_point_rewrites_one_partition(spark, tmp_path):
+    on_time = [reading(name, at, 1) for name in "ABCDEFGH" for at in (0, 50, 300)]
+    rows, path = breakpoints(spark, [*on_time, reading("C", 20, 9, batch_no=1)]), str(tmp_path / "t")
+    stale = maintenance.partitioned(resample(rows.where("batch_no = 0")), 4)
+    before = write_table(stale, path, maintenance.PARTITIONS)
+    old_files, arrivals = set(before.inputFiles()), judge_arrivals(rows)
+    after = maintenance.merge_late(before, path, arrivals, Grid.covering(arrivals), id_buckets=4)
+    assert len(old_files) > 4 and len(old_files - set(after.inputFiles())) == 1
+    assert_same(after.drop(*maintenance.PARTITIONS), resample(rows))
 
 
 def test_a_repair_gives_reasons_and_a_second_one_changes_no_value(spark, data, tmp_path):
