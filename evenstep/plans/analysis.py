@@ -13,7 +13,9 @@ from evenstep.analytics import (
     seasonal,
     segments,
     shapes,
+    similarity,
     sketches,
+    spectrum,
 )
 from evenstep.operators.grid import Grid
 from evenstep.plans.data import DataFolder
@@ -72,6 +74,16 @@ def lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations.withColumnRenamed("lag", "lag_seconds")
 
 
+def dominant_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three strongest cycles in each series' spectrum, with their share of its power."""
+    return spectrum.strongest_cycles(*_on_grid(spark, data_dir), count=3)
+
+
+def similar_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every varying series, the five that move most like it: redundant sensors or stand-ins."""
+    return similarity.nearest_series(*_on_grid(spark, data_dir), count=5)
+
+
 def autoregression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first-order autoregressive model of each series, and its next second."""
     return correlation.fit_autoregression(*_on_grid(spark, data_dir))

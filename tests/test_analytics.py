@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from evenstep import Grid
-from evenstep.analytics import forecast, moving, sketches
+from evenstep import Grid, resample, to_points
+from evenstep.analytics import forecast, moving, similarity, sketches
 from evenstep.analytics.despike import clip_spikes
 from evenstep.analytics.shapes import cluster_profiles
 from evenstep.cli import ready_made_queries
@@ -21,9 +21,10 @@ from evenstep.operators import deadband
 from evenstep.operators.points import mark_half
 from evenstep.plans import analysis, series
 from evenstep.plans.data import DataFolder
+from evenstep.session import configured
 from tests import plain
 from tests.support import assert_same, tuples
-from tests.tables import SECOND, points
+from tests.tables import SECOND, breakpoints, points, reading, write_folder
 
 MINUTE = 60 * SECOND
 
@@ -62,7 +63,14 @@ def test_deadband_keeps_what_a_single_walk_keeps(spark, awkward_dir, any_limits)
     )
 
 
+@pytest.fixture(params=[7, 10_000])
+def any_batch_size(request, spark):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": request.param}):
+        yield
+
+
 @pytest.mark.parametrize("band", [0.0, 2.0])
+@pytest.mark.usefixtures("any_batch_size")
 def test_deadband_is_exact_where_slices_depend_on_their_entry(spark, tiny_limits, band):
     rng, steps = random.Random(3), range(1_500)
     signals = {
@@ -79,8 +87,9 @@ def test_deadband_is_exact_where_slices_depend_on_their_entry(spark, tiny_limits
 
 
 def test_thinning_is_a_fair_and_repeatable_coin(spark, data_root):
-    rows = DataFolder(spark, str(data_root / "sf0.01")).breakpoints()
-    assert_same(mark_half(rows.repartition(3)), mark_half(rows))
+    folder = str(data_root / "sf0.01")
+    rows = DataFolder(spark, folder).breakpoints()
+    assert_same(mark_half(rows.repartition(3)), series.thin_points(spark, folder))
     choices = set(tuples(mark_half(rows).drop("data")))
     assert len(choices) == len({choice[:2] for choice in choices})
     groups = defaultdict(list)
@@ -114,6 +123,55 @@ def test_smoothing_follows_its_recurrence(spark, awkward_dir, awkward_windows, a
     assert_rows(moving.smooth_exponentially(rows, Grid.covering(rows), alpha), expected)
 
 
+def test_the_smoothing_query_weighs_the_newest_second_by_a_tenth(spark, tmp_path):
+    rows = [reading("A", 0, 0), reading("A", 1, 200), reading("A", 2, 200)]
+    smoothed = analysis.exponential_smoothing(spark, write_folder(tmp_path, breakpoints=rows))
+    assert [row[2:] for row in tuples(smoothed)] == [(0, 0), (100, approx(10)), (200, approx(29))]
+
+
+def test_dominant_periods_are_those_of_the_plain_transform(spark, awkward_dir, awkward_windows):
+    expected = []
+    for name, windows in awkward_windows.items():
+        values, size = np.array(list(windows.values())), len(windows)
+        if size >= 6 and np.ptp(values):
+            turns = np.outer(range(1, size // 2 + 1), range(size)) / size
+            powers = abs(np.exp(-2j * np.pi * turns) @ (values - values.mean())) ** 2
+            shares = dict(enumerate(powers / powers.sum(), start=1))
+            for rank in (1, 2, 3):
+                k = min(k for k in shares if shares[k] >= max(shares.values()) - 1e-9)
+                expected.append((name, rank, k, size / k, shares.pop(k)))
+    assert_rows(analysis.dominant_periods(spark, awkward_dir), expected)
+
+
+def assert_near_neighbours(found, windows):
+    """Similarities are exact, and 95% are within 0.02 of the best possible at their rank."""
+    courses = windows.toPandas().pivot(index="id", columns="window_start", values="value")
+    courses = courses[courses.min(axis=1) < courses.max(axis=1)]
+    centred = courses.sub(courses.mean(axis=1), axis=0).fillna(0)
+    units = centred.div(np.linalg.norm(centred, axis=1), axis=0)
+    products, rows = units @ units.T, tuples(found)
+    assert [row[:2] for row in rows] == [(name, n + 1) for name in sorted(units.index) for n in range(5)]
+    assert len({(name, other) for name, _, other, _ in rows if name != other}) == len(rows)
+    assert [row[3] for row in rows] == approx([products[a][b] for a, _, b, _ in rows], abs=1e-6)
+    best = {name: np.sort(products[name].drop(name)) for name in products}
+    assert fmean(value >= best[name][-rank] - 0.02 for name, rank, _, value in rows) >= 0.95
+
+
+def test_similar_series_are_the_nearest(spark, awkward_dir):
+    windows = resample(DataFolder(spark, awkward_dir).breakpoints())
+    assert_near_neighbours(analysis.similar_series(spark, awkward_dir), windows)
+
+
+def test_a_search_of_some_lists_finds_near_series_even_among_many_copies(spark):
+    rng = np.random.default_rng(0)
+    walks = rng.normal(size=(1_000, 30)).cumsum(axis=1)[np.arange(1_500).clip(max=999)]
+    rows = [reading(str(n), at, value) for n, walk in enumerate(walks) for at, value in enumerate(walk)]
+    table = breakpoints(spark, rows)
+    grid = Grid.covering(to_points(table))
+    found = similarity.nearest_series(to_points(table), grid, count=5, list_series=15)
+    assert_near_neighbours(found, resample(table))
+
+
 def test_segments_are_those_of_exhaustive_cutting(spark, awkward_dir, awkward_windows, any_limits):
     expected = []
     for name, windows in awkward_windows.items():
@@ -180,18 +238,28 @@ def test_forecasts_do_not_see_the_held_out_points(spark, awkward_dir):
     assert_same(informed, blind)
 
 
-def test_the_forecaster_continues_cycles_and_trends():
+def forecasts_of(spark, signals, **options):
+    """Per signal, read once a second, the ``(actual, baseline, forecast)`` of its last minute."""
+    rows = [reading(name, *point) for name in signals for point in enumerate(signals[name])]
+    given = to_points(breakpoints(spark, rows))
+    found = tuples(forecast.backtest_forecasts(given, Grid.covering(given), 60, 300, **options))
+    return {name: np.array([row[2:] for row in found if row[0] == name]).T for name in signals}
+
+
+def test_the_forecaster_continues_cycles_and_trends_past_spikes_but_not_dead_sensors(spark):
     seconds = np.arange(1_260.0)
-    assert forecast.predict(seconds[:-60] % 240, 60) == approx(seconds[-60:] % 240)
-    assert forecast.predict(seconds[:-60], 60) == approx(seconds[-60:], rel=0.001)
+    saw = seconds % 240
+    spiked, stalled = np.where(seconds == 1_198, 1e6, saw), np.where(seconds < 1_170, saw, 7)
+    found = forecasts_of(spark, {"saw": saw, "spiked": spiked, "stalled": stalled, "trend": seconds})
+    for name, (actual, _, predicted) in found.items():
+        assert predicted == approx(actual, rel=0.001 if name == "trend" else 1e-6)
 
 
-def test_the_forecaster_sees_through_a_spike_and_a_dead_sensor():
-    saw = np.arange(1_260.0) % 240
-    spiked, stalled = saw[:-60].copy(), np.append(saw[:-90], [7.0] * 30)
-    spiked[-1] = 1e6
-    assert forecast.predict(spiked, 60) == approx(saw[-60:])
-    assert forecast.predict(stalled, 60) == approx(7.0)
+@pytest.mark.parametrize("options", [{}, {"longest_cycle": 2_000}], ids=["whole", "in blocks"])
+def test_the_forecaster_learns_a_slow_cycle_from_hours_of_history(spark, options):
+    found = forecasts_of(spark, {"slow": np.arange(6 * 3_600.0) % 1_800}, **options)
+    actual, baseline, predicted = found["slow"]
+    assert abs(predicted - actual).sum() < 0.05 * abs(baseline - actual).sum()
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "generated_dir"])
@@ -271,6 +339,8 @@ def test_few_series_are_counted_exactly(spark, awkward_dir):
         "deadband_compress",
         "exponential_smoothing",
         "level_segments",
+        "dominant_periods",
+        "similar_series",
         "despike_baseline",
         "forecast_last_minute",
         "series_shape_clusters",
