@@ -1,6 +1,7 @@
 """Every ready-made query that SQL can restate returns what DuckDB computes from that SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -17,9 +18,9 @@ QUERIES = queries_with_sql("resampling", "series", "upkeep", "analysis", "stream
 ON_GENERATED = QUERIES.keys() - queries_with_sql("streams").keys()
 CASES = [
     (tables, name)
-    for tables in ("awkward", "divided_around_1970", "empty", "generated")
+    for tables in ("awkward", "divided_around_1970", "empty", "generated", "odd")
     for name in QUERIES
-    if tables != "generated" or name in ON_GENERATED
+    if tables not in ("generated", "odd") or name in ON_GENERATED
 ]
 
 # These subtract nearly equal numbers, so their error is small only in absolute terms.
@@ -33,6 +34,7 @@ def folders(awkward_dir, epoch_dir, empty_dir, data_root):
         "divided_around_1970": epoch_dir,
         "empty": empty_dir,
         "generated": str(data_root / "sf0.001"),
+        "odd": str(data_root / "odd"),
     }
 
 
@@ -53,5 +55,7 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
 def test_query_agrees_with_its_sql(results, folders, tables, name):
+    if tables == "odd" and not Path(folders[tables]).exists():
+        pytest.skip("the test data has no tables with nulls and repeated keys")
     expected = run_sql(QUERIES[name][1], folders[tables])
     assert_same(results[tables, name].result(), expected, 1e-6 if name in DIFFERENCES else 1e-9)
