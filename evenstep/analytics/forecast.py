@@ -81,7 +81,7 @@ def _with_pauses(windows: DataFrame, grid: Grid) -> DataFrame:
 
 
 def _profiles(history: DataFrame, least_history: int) -> DataFrame:
-    """The series that take part. One has ``stalled`` if it never stood still for longer than now."""
+    """The series that take part. One has ``stalled`` if it never paused for longer than now."""
     profiles = history.groupBy("id").agg(
         F.count("*").alias("length"),
         (F.min("value") < F.max("value")).alias("varies"),
@@ -95,7 +95,7 @@ def _profiles(history: DataFrame, least_history: int) -> DataFrame:
 
 
 def _calmed(history: DataFrame, series: DataFrame) -> DataFrame:
-    """Add the series' figures and ``calm``, the value unless it is a spike that would sway the fit."""
+    """Add the series' figures and ``calm``, the value unless it is a spike."""
     is_spike = (col("spread") > 0) & (F.abs(col("value") - col("median")) > 2 * col("spread"))
     return join_stored(history, series, ["id"]).withColumn("calm", F.when(~is_spike, col("value")))
 
@@ -103,8 +103,8 @@ def _calmed(history: DataFrame, series: DataFrame) -> DataFrame:
 def _cycles_and_trends(calmed: DataFrame, longest_cycle: int) -> DataFrame:
     """Each series' last calm ``level``, its ``slope``, and its ``period`` if it has one.
 
-    The period is the lag of the greatest autocovariance after its first dip below zero, and must fit
-    into the history three times. Autocovariances are summed over blocks.
+    The period is the lag of the greatest autocovariance after its first dip below zero, and must
+    fit into the history three times. Autocovariances are summed over blocks.
     """
 
     def lagged_sums(block: pa.Table) -> pa.Table:

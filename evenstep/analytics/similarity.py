@@ -29,7 +29,7 @@ _TIE_NOISE = 1e-5
 def nearest_series(
     points: DataFrame, grid: Grid, count: int, list_series: int = 512, probes: int = 16
 ) -> DataFrame:
-    """``(id, rank_no, neighbour_id, similarity)`` for up to ``count`` others of each varying series.
+    """``(id, rank_no, neighbour_id, similarity)`` for ``count`` others of each varying series.
 
     Every similarity is exact, but a neighbour in a list that is not searched is missed.
 
@@ -55,9 +55,10 @@ def nearest_series(
         search, "id string, neighbour_id string, similarity double"
     )
     best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour_id")
+    rank_no = F.row_number().over(best_first).alias("rank_no")
     return (
         found.where(col("id") != col("neighbour_id"))
-        .select("id", F.row_number().over(best_first).alias("rank_no"), "neighbour_id", "similarity")
+        .select("id", rank_no, "neighbour_id", "similarity")
         .where(col("rank_no") <= count)
     )
 

@@ -210,7 +210,8 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Copy a stream's many small files into a sorted table with a folder per day."""
-    maintenance.compact(as_stored(spark, args.source, args.format), args.time, args.into, args.format)
+    source = as_stored(spark, args.source, args.format)
+    maintenance.compact(source, args.time, args.into, args.format)
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
@@ -319,7 +320,7 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "emit only closed windows and drop late points"},
     "max-idle-ms": {"type": int, "help": "forget series silent for this much event time"},
     "timeout-ms": {"type": int, "help": "let silent series emit after this much wall-clock time"},
-    "saved-state": {"help": "state table, or the state of increment, for a new stream to begin from"},
+    "saved-state": {"help": "state table, or that of increment, for a new stream to begin from"},
     "series": {"type": int, "help": "expected number of series, to size the state"},
     "hot-share": {"type": float, "default": 1.0, "help": "the largest series' share of the rows"},
     "batch-rows": {"type": int, "help": "most rows expected in one micro-batch"},

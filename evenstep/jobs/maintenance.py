@@ -113,7 +113,7 @@ def repair(
 
 
 def unexpired(breakpoints: DataFrame, cutoff_ms: int) -> DataFrame:
-    """The rows from ``cutoff_ms`` on, and each series' latest earlier point, which later ones carry.
+    """The rows from ``cutoff_ms`` on, and each series' latest earlier point, its carry.
 
     Of several such points the greatest stays, and of equal ones that whose other columns are least.
     """

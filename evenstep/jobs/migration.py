@@ -107,7 +107,8 @@ def inventory(
         return F.struct(col(time).alias("event_time"), col(value).cast("double").alias("value"))
 
     def summary(name: str, table: DataFrame, readings: Column) -> DataFrame:
-        present, time, value = F.isnotnull("reading"), col("reading.event_time"), col("reading.value")
+        present = F.isnotnull("reading")
+        time, value = col("reading.event_time"), col("reading.value")
         entries = table.select("id", F.posexplode(readings).alias("place", "reading"))
         labels = F.lit(name).alias("table_name"), "id", F.lit(table_format).alias("table_format")
         return entries.groupBy(*labels).agg(

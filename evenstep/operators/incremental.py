@@ -2,7 +2,8 @@
 
 The state holds, per series, the readings not yet emitted, the carry and the next window to emit.
 It is worked on as ``schemas.FLAT_STATE``, with a row per reading, so a hot series' buffer is spread
-like any other rows. ``nest_state`` and ``flatten_state`` convert to and from ``schemas.SAVED_STATE``.
+like any other rows. ``nest_state`` and ``flatten_state`` convert to and from
+``schemas.SAVED_STATE``.
 """
 
 from __future__ import annotations

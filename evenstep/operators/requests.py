@@ -109,10 +109,10 @@ def _partial_buckets(points: DataFrame, ranges: DataFrame) -> DataFrame:
         )
 
     buckets = per_size(points, "time_us", False, bucket_measures(order))
-    popular = scales.where("has_many").select("id")
+    popular = scales.where("has_many").select("id").distinct()
     if popular.isEmpty():
         return buckets
-    pieces = cut_at_edges(*(join_lookup(rows, popular.distinct(), ["id"]) for rows in (points, ranges)))
+    pieces = cut_at_edges(*(join_lookup(rows, popular, ["id"]) for rows in (points, ranges)))
     return buckets.unionByName(per_size(pieces, "latest_us", True, merged_measures("latest_us")))
 
 

@@ -110,7 +110,8 @@ def compact_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A working copy of the breakpoint table without the rows before ``RETENTION_CUTOFF_MS``.
 
-    Each series keeps its last earlier point, so no later window changes and no quiet series vanishes.
+    Each series keeps its last earlier point, so no later window changes and no quiet series
+    vanishes.
     """
     path = f"{work_folder(spark, 'retention')}/breakpoints"
     working_copy = write_table(DataFolder(spark, data_dir).breakpoints(), path)

@@ -144,7 +144,8 @@ QUALIFY NOT expired OR 1 = row_number() OVER (
 TAKEOVER_JOB = f"""
 WITH {POINTS}, {windows(last=f'SELECT max(t) - {MINUTE} FROM points')},
 ends AS (
-    SELECT id, max(epoch_us(window_start) + window_size * 1000) AS t FROM stored_windows GROUP BY id)
+    SELECT id, max(epoch_us(window_start) + window_size * 1000) AS t
+    FROM stored_windows GROUP BY id)
 SELECT id, value, make_timestamp(epoch_us(window_start)) AS windowStart, window_size AS windowSize,
        info
 FROM stored_windows

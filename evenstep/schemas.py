@@ -19,7 +19,7 @@ SAVED_STATE = (
     "next_start bigint, call_id int"
 )
 
-# The same state with a row per pending reading, and one per series for its carry, which may be null.
+# The same state with a row per pending reading, and one per series for its carry or null.
 FLAT_STATE = "id string, next_start bigint, call_id int, event_time timestamp, value double"
 
 RANGE_REQUESTS = "request_id bigint, id string, start_ms bigint, end_ms bigint, window_size bigint"

@@ -39,7 +39,7 @@ class _NumberedFolders:
         return sorted(int(number) for label, _, number in parts if label == self.label)
 
     def prune(self, below: int) -> None:
-        """Remove the lower numbers that this object wrote. Those of other runs are never touched."""
+        """Remove the lower numbers that this object wrote. Those of other runs stay."""
         for number in self.numbers():
             if number < below and self._files.made(self._folder(number)):
                 self._files.discard(self._folder(number))
@@ -135,7 +135,7 @@ class MergedTable:
         self._compact_every = UNMERGED_CHANGES.get(spark)
 
     def add(self, rows: DataFrame, number: int) -> bool:
-        """Merge in the rows and return True, unless this number is in already. Numbers must rise."""
+        """Merge in the rows and return True, unless the rising ``number`` is in already."""
         folded = self._folded_through()
         if number <= folded or not self._changes.append(self._merge(rows), number):
             return False

@@ -47,9 +47,11 @@ def start_change_filter(
     delay_ms: int = WATERMARK_DELAY_MS,
     outlook: Outlook = Outlook(),
 ) -> StreamingQuery:
-    """Append, as ``CHANGES``, each reading that alters its series' value. Late points are ignored."""
+    """Append, as ``CHANGES``, each reading that alters its series' value and is not late."""
     spark = breakpoints.sparkSession
-    chosen = Layout.choose(spark, outlook, cell_ms=_HELD_BLOCK_MS, delay_ms=delay_ms, drops_late=True)
+    chosen = Layout.choose(
+        spark, outlook, cell_ms=_HELD_BLOCK_MS, delay_ms=delay_ms, drops_late=True
+    )
     layout = chosen.pinned(spark, destination.checkpoint)
     changes = (
         to_parcels(in_lanes(layout.watermarked(breakpoints, delay_ms), layout), ["lane"], _instants)
@@ -163,5 +165,5 @@ class _Stitcher(StatefulProcessor):
         self._lasts.update((pack(known.filter(np.roll(is_first, -1))),))
         previous = np.roll(known["last"], 1)
         is_change = (order < len(stripes)) & (is_first | (known["value"].to_numpy() != previous))
-        found = known.drop_columns("last").append_column("previous", pa.array(previous, mask=is_first))
-        return found.filter(is_change)
+        compared = known.append_column("previous", pa.array(previous, mask=is_first))
+        return compared.drop_columns("last").filter(is_change)

@@ -1,7 +1,7 @@
 """Rows as packed Arrow tables: on their way to a stateful operator, and while they wait in it.
 
-Spark hands rows to a Python state processor one by one, and reads state one value at a time. Packing
-many rows into each keeps both costs per table rather than per row.
+Spark hands rows to a Python state processor one by one, and reads state one value at a time.
+Packing many rows into each keeps both costs per table rather than per row.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _PARCEL_ROWS = 10_000
 
 
 def to_parcels(rows: DataFrame, keys: Sequence[str], combine: Combine) -> DataFrame:
-    """Shrink each task's rows with ``combine``, and pack them by the ``bigint`` columns ``keys``."""
+    """Shrink each task's rows with ``combine``, and pack them by the integer ``keys``."""
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for gathered in _gather(batches):
@@ -81,7 +81,8 @@ class Backlog:
         """Add rows; ``combine`` shrinks a block that had some already."""
         ordered, edges = _groups(rows.append_column("block", [self.block_starts(rows)]), ["block"])
         for first, end in pairwise(edges):
-            key, added = (ordered["block"][first].as_py(),), ordered[first:end].drop_columns("block")
+            key = (ordered["block"][first].as_py(),)
+            added = ordered[first:end].drop_columns("block")
             if held := self._blocks.getValue(key):
                 added = combine(pa.concat_tables([unpack(held[0]), added]))
             self._blocks.updateValue(key, (pack(added),))

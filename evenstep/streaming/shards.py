@@ -6,8 +6,8 @@
 * A stream that drops late points must keep its cells fine until it knows the watermark, which only
   a stateful operator does. If the stream is heavy, its large parcels are therefore salted and go
   through a *sieve* first, so that a hot series reaches its shard as one cell per window and salt.
-* A micro-batch may bring days of points. What is too much to hold waits in a ``Backlog``, and is fed
-  to the processor one block of time after another, as if it had come in small batches.
+* A micro-batch may bring days of points. What is too much to hold waits in a ``Backlog``, and is
+  fed to the processor one block of time after another, as if it had come in small batches.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ _CELLS_PER_BLOCK = 1_024
 
 
 def cells_by_shard(breakpoints: DataFrame, processor: ShardProcessor, delay_ms: int) -> GroupedData:
-    """Watermark a breakpoint stream, sum its points into cells and group these for ``processor``."""
+    """Watermark a breakpoint stream, sum its points into cells, and group for ``processor``."""
     layout = processor.layout
     parcels = salted_cells(layout.watermarked(breakpoints, delay_ms), layout)
     if layout.salts > 1:

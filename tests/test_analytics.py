@@ -4,7 +4,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
 from statistics import fmean
 
 import numpy as np
@@ -150,7 +150,7 @@ def assert_near_neighbours(found, windows):
     centred = courses.sub(courses.mean(axis=1), axis=0).fillna(0)
     units = centred.div(np.linalg.norm(centred, axis=1), axis=0)
     products, rows = units @ units.T, tuples(found)
-    assert [row[:2] for row in rows] == [(name, n + 1) for name in sorted(units.index) for n in range(5)]
+    assert [row[:2] for row in rows] == list(product(sorted(units.index), range(1, 6)))
     assert len({(name, other) for name, _, other, _ in rows if name != other}) == len(rows)
     assert [row[3] for row in rows] == approx([products[a][b] for a, _, b, _ in rows], abs=1e-6)
     best = {name: np.sort(products[name].drop(name)) for name in products}
@@ -165,7 +165,7 @@ def test_similar_series_are_the_nearest(spark, awkward_dir):
 def test_a_search_of_some_lists_finds_near_series_even_among_many_copies(spark):
     rng = np.random.default_rng(0)
     walks = rng.normal(size=(1_000, 30)).cumsum(axis=1)[np.arange(1_500).clip(max=999)]
-    rows = [reading(str(n), at, value) for n, walk in enumerate(walks) for at, value in enumerate(walk)]
+    rows = [reading(str(name), at, value) for (name, at), value in np.ndenumerate(walks)]
     table = breakpoints(spark, rows)
     grid = Grid.covering(to_points(table))
     found = similarity.nearest_series(to_points(table), grid, count=5, list_series=15)
@@ -250,8 +250,8 @@ def test_the_forecaster_continues_cycles_and_trends_past_spikes_but_not_dead_sen
     seconds = np.arange(1_260.0)
     saw = seconds % 240
     spiked, stalled = np.where(seconds == 1_198, 1e6, saw), np.where(seconds < 1_170, saw, 7)
-    found = forecasts_of(spark, {"saw": saw, "spiked": spiked, "stalled": stalled, "trend": seconds})
-    for name, (actual, _, predicted) in found.items():
+    signals = {"saw": saw, "spiked": spiked, "stalled": stalled, "trend": seconds}
+    for name, (actual, _, predicted) in forecasts_of(spark, signals).items():
         assert predicted == approx(actual, rel=0.001 if name == "trend" else 1e-6)
 
 

@@ -115,8 +115,9 @@ def test_an_upserted_table_is_kept_and_reported(run, read, awkward_dir, keeping,
 
 
 def test_after_a_migration_the_batch_jobs_stay_in_the_new_format(spark, run, tmp_path):
+    tables = "--breakpoints ~/breakpoints --windows ~/stored_windows --state ~/saved_state"
     lines = [
-        "migrate --breakpoints ~/breakpoints --windows ~/stored_windows --state ~/saved_state --into @",
+        f"migrate {tables} --into @",
         f"import --source {EVENTS} --source-format parquet --breakpoints @/new --quarantine @/odd",
         "takeover --breakpoints @/breakpoints --windows @/stored_windows",
         "repair --windows @/stored_windows --into @/mended --quarantine @/rejected",

@@ -90,7 +90,9 @@ def test_increments_add_up_to_one_batch_run_even_if_repeated(spark, data, tmp_pa
 
 def test_a_state_with_millions_of_pending_readings_has_one_row_per_series(spark, data, tmp_path):
     flood = spark.range(2_100_000).selectExpr(
-        "IF(id < 10, 'B', 'A') id", "float(id % 7) data", f"timestamp_micros({RECENT} + id) event_time"
+        "IF(id < 10, 'B', 'A') id",
+        "float(id % 7) data",
+        f"timestamp_micros({RECENT} + id) event_time",
     )
     step = Increment(flatten_state(data.saved_state().limit(0)), flood)
     written = write_table(nest_state(step.next_state()), str(tmp_path / "state"))
@@ -120,7 +122,8 @@ def test_a_takeover_keeps_the_tables_layout_and_adds_nothing_twice(spark, tmp_pa
     rows = breakpoints(spark, [reading("A", 0.5, 2), reading("A", 2.5, 4), reading("B", 63.2, 1)])
     write_table(in_camel_case(rows), paths[0], table_format="orc")
     old = in_camel_case(windows(spark, [("A", None, RECENT + 1, 1000, "old")]))
-    write_table(old.select("windowStart", "id", "info", "value", "windowSize"), paths[1], "id", "orc")
+    reordered = old.select("windowStart", "id", "info", "value", "windowSize")
+    write_table(reordered, paths[1], "id", "orc")
     for _ in range(2):
         extended = migration.take_over(spark, *paths, table_format="orc")
         assert extended.columns == ["windowStart", "info", "value", "windowSize", "id"]
@@ -168,7 +171,8 @@ def test_merging_late_points_gives_the_batch_result_and_can_be_repeated(data, tm
 
 def test_one_late_point_rewrites_one_partition(spark, tmp_path):
     on_time = [reading(name, at, 1) for name in "ABCDEFGH" for at in (0, 50, 300)]
-    rows, path = breakpoints(spark, [*on_time, reading("C", 20, 9, batch_no=1)]), str(tmp_path / "t")
+    rows = breakpoints(spark, [*on_time, reading("C", 20, 9, batch_no=1)])
+    path = str(tmp_path / "windows")
     stale = maintenance.partitioned(resample(rows.where("batch_no = 0")), 4)
     before = write_table(stale, path, maintenance.PARTITIONS)
     old_files, arrivals = set(before.inputFiles()), judge_arrivals(rows)

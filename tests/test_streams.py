@@ -120,7 +120,8 @@ def test_a_backlog_of_hours_waits_in_bounded_blocks_and_equals_batch(spark, dest
     is_final = F.unix_millis("window_start") < policy.boundary_ms(last_ms - policy.delay_ms)
     assert_same(destination.read(spark, schemas.WINDOWS), resample(rows).where(is_final))
 
-    state = spark.read.load(destination.checkpoint, "statestore", stateVarName=BACKLOG_NAME, batchId=0)
+    first_backlog = {"stateVarName": BACKLOG_NAME, "batchId": 0}
+    state = spark.read.load(destination.checkpoint, "statestore", **first_backlog)
     sizes = [len(unpack(block)) for (block,) in state.select("user_map_value.rows").collect()]
     assert sum(sizes) > 43_000 and max(sizes) < 2_100
 
@@ -144,7 +145,7 @@ def test_changes_of_a_dense_series_survive_a_restart_and_a_crash(spark, destinat
 
 
 def test_wall_clock_timeouts_emit_the_windows_of_the_main_job(spark, tmp_path):
-    rows = [reading("A", 0.5, 2), reading("B", 1.5, 7), reading("A", 2.5, 4), reading("A", 63, 1, 1)]
+    rows = [reading(*row) for row in [("A", 0.5, 2), ("B", 1.5, 7), ("A", 2.5, 4), ("A", 63, 1, 1)]]
     windows = streams.processor_wall_clock_timeouts(spark, write_folder(tmp_path, breakpoints=rows))
     assert values_by_series(windows) == {"A": [2, 2, 3, 4], "B": [7, 7, 7]}
 
@@ -238,7 +239,8 @@ def test_the_monitor_bears_any_cut_and_a_crash_at_the_cost_of_each_batch(
         drain(query := monitor.start(replay.release().stream()))
     assert_same(monitor.report(), run_sql(streams_sql.STREAM_DQ_MONITOR, awkward_dir))
 
-    touched = [count for _, count in tuples(windows.groupBy(unordered).agg(F.count_distinct(minute)))]
+    minutes = windows.groupBy(unordered).agg(F.count_distinct(minute))
+    touched = [count for _, count in tuples(minutes)]
     written = spark.read.parquet(f"{destination.table}/changes").groupBy("append").count()
     assert len(touched) == parts and [count for _, count in tuples(written)] == touched
     assert [step.stateOperators[0].numRowsUpdated for step in query.recentProgress] == touched[8:]
