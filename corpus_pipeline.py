@@ -1,7 +1,9 @@
 """From raw documents to a training mix: five stages, each reading what the one before wrote.
 
 Every stage takes ``(spark, docs, sf_dir)`` and returns all the columns that it was given; the last
-adds ``epoch``. An empty table stays empty. Run it with ``spark-submit corpus_pipeline.py DATA OUT``.
+adds ``epoch``. An empty table stays empty.
+
+Run it with ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
 from __future__ import annotations
