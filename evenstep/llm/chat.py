@@ -1,9 +1,9 @@
 """Format conversations as training transcripts with a loss mask, in Spark expressions alone.
 
 A transcript has a line ``<turn>ROLE<say>TEXT</turn>`` per message. Adjacent turns of one role are
-merged into one message, in which each keeps its own ``<say>``. A marker inside a role or a text gets
-a backslash after its ``<``, and so does one that has backslashes there already. So no content can
-pose as a marker, and the turns can be read back exactly.
+merged into one message, in which each keeps its own ``<say>``. A marker inside a role or a text
+gets a backslash after its ``<``, and so does one that has backslashes there already. So no content
+can pose as a marker, and the turns can be read back exactly.
 """
 
 from __future__ import annotations

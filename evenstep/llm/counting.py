@@ -122,7 +122,8 @@ class Corpus:
             ordered = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             return function(ordered, own_facts)
 
-        return self._grouped(*carried).cogroup(facts.groupBy("block")).applyInArrow(in_order, schema)
+        met = self._grouped(*carried).cogroup(facts.groupBy("block"))
+        return met.applyInArrow(in_order, schema)
 
     def _grouped(self, *carried: Column) -> GroupedData:
         rows = self._documents.select(

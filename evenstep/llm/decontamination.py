@@ -72,7 +72,7 @@ class Benchmark:
         return (n_hit > 0) & (100 * n_hit >= self.percent * col("hits.n_words"))
 
     def _scan(self, documents: DataFrame, row: Column) -> DataFrame:
-        """``(row, text, hits)``. Windows that are too many for one broadcast take several passes."""
+        """``(row, text, hits)``. Too many windows for one broadcast take several passes."""
         spark = documents.sparkSession
         rows = documents.select(row.alias("row"), col("text").cast("string"))
         with WorkTables(spark, "benchmark") as work:

@@ -90,7 +90,8 @@ def _contexts(bigrams: DataFrame, n_words: int) -> DataFrame:
         .repartition(parallelism(bigrams.sparkSession), "word")
         .groupBy("word")
         .agg(F.collect_list(F.struct("neighbour", "count")).alias("seen"))
-        .select("word", col("seen.neighbour").alias("neighbours"), col("seen.count").alias("counts"))
+        .select("word", "seen.neighbour", "seen.count")
+        .toDF("word", "neighbours", "counts")
     )
 
 

@@ -56,7 +56,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, documents: DataFrame, sample_size: int = 10_000) -> LanguageModel:
-        """Learn from ``(text, lang)``. Rows in which either is null, or lang is ``und``, are ignored.
+        """Learn from ``(text, lang)``. Rows with a null, or with the lang ``und``, are ignored.
 
         :param sample_size: a language with more documents learns from about this many, chosen by
             a hash of the text. Copies of a text count once.
@@ -100,7 +100,7 @@ class LanguageModel:
         return text_function(predict, PREDICTION)(F.make_valid_utf8(text.cast("string")))
 
     def filter(self, documents: DataFrame, least_score: float = 0.3) -> DataFrame:
-        """The rows whose ``text`` is in a learned language with ``least_score``, with all columns."""
+        """The rows whose ``text`` reaches ``least_score`` in a language, with all columns."""
         return documents.where(self.identify(col("text"))["score"] >= least_score)
 
 

@@ -54,9 +54,9 @@ class LetterWords:
     """The lower-cased words of some valid UTF-8 texts, with each distinct word analysed once.
 
     Per word there are ``starts`` and ``ends`` in code points of its text, and ``kinds``, its number
-    among the distinct words; ``offsets`` cuts these by text. Per distinct word there are ``scripts``
-    and ``features``, cut by ``feature_offsets``: the word itself, and each letter with both
-    neighbours.
+    among the distinct words; ``offsets`` cuts these by text. Per distinct word there are
+    ``scripts`` and ``features``, cut by ``feature_offsets``: the word itself, and each letter with
+    both neighbours.
     """
 
     def __init__(self, texts: Texts, script_of: np.ndarray) -> None:
@@ -71,7 +71,8 @@ class LetterWords:
         self.starts, self.ends = starts - origins, ends - origins
 
         buffers = [None, *map(pa.py_buffer, (4 * offsets_of(ends - starts), points[scripts > 0]))]
-        distinct = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        spellings = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+        distinct = spellings.dictionary_encode()
         self.kinds = distinct.indices.to_numpy()
         examples = np.zeros(len(distinct.dictionary), np.int64)
         examples[self.kinds] = np.arange(len(starts))

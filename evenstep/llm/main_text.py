@@ -61,9 +61,16 @@ class BlockRules:
         regions = (block.context.region for block, verdict in judged if verdict != Verdict.BAD)
         region = max(regions, default=Region.PAGE)
         if region > Region.PAGE:
-            judged = [(b, v) for b, v in judged if b.context.region == region and not b.is_furniture]
+            judged = [
+                (block, verdict)
+                for block, verdict in judged
+                if block.context.region == region and not block.is_furniture
+            ]
         if all(verdict != Verdict.GOOD for _, verdict in judged):
-            judged = [(b, Verdict.GOOD if v == Verdict.LIKELY else v) for b, v in judged]
+            judged = [
+                (block, Verdict.GOOD if verdict == Verdict.LIKELY else verdict)
+                for block, verdict in judged
+            ]
         befores, afters = _last_decided(judged), reversed(list(_last_decided(reversed(judged))))
         neighboured = zip(judged, befores, afters)
         return "\n\n".join(own[0].text for own, *around in neighboured if _is_text(own, *around))
@@ -109,8 +116,8 @@ def _last_decided(judged: Iterable[_Judged]) -> Iterator[_Judged | None]:
 def _is_text(own: _Judged, before: _Judged | None, after: _Judged | None) -> bool:
     """The second pass. The edge of a marked article counts as good, that of a page as bad.
 
-    Between a good and a bad neighbour, a block stays if it is likely, lies in the article, heads the
-    good one or has the same parent element.
+    Between a good and a bad neighbour, a block stays if it is likely, lies in the article, heads
+    the good one or has the same parent element.
     """
     block, verdict = own
     if verdict in (Verdict.GOOD, Verdict.BAD):

@@ -154,5 +154,6 @@ def _boundary_buckets(candidates: DataFrame, shift: int) -> DataFrame:
         F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high")
     )
     below = F.sum("words").over(Window.partitionBy("origin").orderBy("low")) - col("words")
-    rest = histogram.select("origin", (col("wanted") - below).alias("wanted"), "low", "high", "words")
+    still_wanted = (col("wanted") - below).alias("wanted")
+    rest = histogram.select("origin", still_wanted, "low", "high", "words")
     return rest.where((col("wanted") >= 0) & (col("wanted") < col("words")))

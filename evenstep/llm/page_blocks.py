@@ -9,7 +9,7 @@ from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Elements that start a block, that have no content, and whose content a reader does not see as text.
+# Elements that start a block, that have no content, and whose content is not seen as text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -162,15 +162,17 @@ class _BlockParser(HTMLParser):
         is_main = "main" in (tag, role)
         is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
         names = _names(attributes) if attributes and tag not in ("html", "body") else frozenset()
-        is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or names & _FURNITURE_NAMES
+        is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
+        is_furniture |= not names.isdisjoint(_FURNITURE_NAMES)
         style = (attributes.get("style") or "").replace(" ", "")
+        is_hidden = "hidden" in attributes or "display:none" in style
         self._elements += 1
         is_block = tag in _BLOCKS
         return Context(
             tag,
             Region.ARTICLE if is_article else max(outer.region, Region(is_main)),
-            unseen=outer.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style,
-            furniture=bool(outer.furniture or is_furniture) and not is_main,
+            unseen=outer.unseen or tag in _UNSEEN or is_hidden,
+            furniture=(outer.furniture or is_furniture) and not is_main,
             header=(outer.header or tag == "header" or "header" in names) and not is_main,
             heading=outer.heading or tag in _HEADINGS,
             link=outer.link or (tag == "a" and "href" in attributes),

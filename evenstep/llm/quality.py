@@ -140,7 +140,7 @@ class Cascade:
         return reported | {"kept": np.equal(rejected_by, None), "rejected_by": rejected_by}
 
     def _try_rules(self, texts: Texts) -> dict[str, list]:
-        """Run each rule alone on all texts. Reported measures are needed anyway, so they are free."""
+        """Run each rule alone on all texts. Reported measures are needed anyway, and so free."""
         measures = Measures(texts)
         free = {name: measures[name] for name in self.reported}
         rejected, seconds = np.zeros((len(texts), len(self.rules)), bool), []

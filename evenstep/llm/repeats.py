@@ -6,8 +6,8 @@ share an anchor, and together they form a *segment*.
 
 1. Anchors are counted over the corpus. A segment whose anchor occurs once holds no repeat.
 2. The other segments are dealt out by anchor. Each task sorts the suffixes that start at its
-   anchors, and the reversed prefixes that end there (``suffix_sort``). Two windows are equal exactly
-   if they agree far enough in both arrays. Hashes only route; bytes decide.
+   anchors, and the reversed prefixes that end there (``suffix_sort``). Two windows are equal
+   exactly if they agree far enough in both arrays. Hashes only route; bytes decide.
 3. The windows that matched nothing go back to their documents, where the rest are removed.
 """
 

@@ -50,7 +50,7 @@ def with_group_totals(
 
 
 def other_columns() -> Column:
-    """All columns as a struct ``row`` with a null text, safe from any name that an operator adds."""
+    """All columns as a struct ``row`` with a null text, safe from the names operators add."""
     return F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
 
 

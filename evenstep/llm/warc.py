@@ -133,7 +133,7 @@ def _with_revisits(rows: DataFrame, least_bytes: int) -> DataFrame:
 
 
 def _train_dictionary(sample: DataFrame, date: str, size: int) -> bytes:
-    """A dictionary helps most at the start of a record, so it learns from the starts of long ones."""
+    """A dictionary helps most at a record's start, so it learns from the starts of long ones."""
     starts = sample.withColumn("payload", F.substring("payload", 1, _TRAINING_PAYLOAD_BYTES))
     records = [_record(date=date, **page.asDict()) for page in starts.collect()]
     try:

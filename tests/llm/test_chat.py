@@ -11,7 +11,7 @@ from evenstep.llm.chat import audit_chats, format_chats, read_turns
 from tests.llm.corpus import by_id, table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-PIECES = ["<turn>", "</turn>", "<say>", "<\\say>", "<\\\\/turn>", "\\", "<", "\n", "é😀", "say>", "$1"]
+PIECES = ["\n", *r"<turn> </turn> <say> <\say> <\\/turn> \ < é😀 say> $1".split()]
 
 
 def digest(text):

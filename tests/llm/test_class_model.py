@@ -62,8 +62,8 @@ def test_the_model_learns_word_classes_and_is_a_distribution(spark):
     assert fluent.perplexity < 9 and shuffled.perplexity > 24
 
     keys, counts = (column.to_numpy() for column in model.vocabulary.toArrow().columns)
-    size = len(model.class_masses())
-    seen = np.bincount(model.classes[model.units.of(keys.view(np.uint64))], counts + SMOOTHING, size)
+    size, units = len(model.class_masses()), model.units.of(keys.view(np.uint64))
+    seen = np.bincount(model.classes[units], counts + SMOOTHING, size)
     unseen = SMOOTHING * np.bincount(model.classes[len(model.units.frequent) :], minlength=size)
     assert model.transitions() @ ((seen + unseen) / model.class_masses()) == pytest.approx(1)
 

@@ -63,8 +63,8 @@ def test_without_training_rows_nothing_is_determined(spark):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir, sample):
-    right = []
-    for row, document in zip(by_id(language_id(spark, sample_dir)), sample("documents"), strict=True):
+    predictions, right = by_id(language_id(spark, sample_dir)), []
+    for row, document in zip(predictions, sample("documents"), strict=True):
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2)
         assert 0 <= row.score <= 1
         right += [row.lang_pred == document["lang"]] * row.held_out

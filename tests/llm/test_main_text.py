@@ -16,6 +16,7 @@ PROSE = ("The river rose in the night, and by dawn it was over the lower road. "
 OTHER = PROSE.replace("river", "flood")
 KEYWORDS = "cheap flights hotels cars deals offers tickets bargains cruises tours insurance visas"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>All the news of the day</a></ul>"
+FRAGMENTS = "<p> </p> <![x <!-- <a </div> <article> &#x & < > a <br> </".split()
 
 CASES = {
     "references and white space": (
@@ -54,7 +55,7 @@ def test_only_the_article_stays(page, blocks):
     assert BlockRules().main_text(page) == "\n\n".join(blocks)
 
 
-@given(st.lists(st.sampled_from("<p> </p> <![x <!-- <a </div> <article> &#x & < > a <br> </".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_raises(pieces):
     text = BlockRules().main_text("".join(pieces))
     assert text == text.strip()

@@ -45,13 +45,15 @@ def test_the_query_meets_each_target_to_half_a_document(spark, folder_of):
     for source, target in plain_targets(sizes).items():
         own = groups[source]
         assert all(row[2:4] == (sizes[source], pytest.approx(target)) for row in own)
-        assert abs(sum(row.taken for row in own) - target) <= max(row["size"] for row in own) / 2 + 1
+        largest = max(row["size"] for row in own)
+        assert abs(sum(row.taken for row in own) - target) <= largest / 2 + 1
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("budget", [0.3, 0.7])
 def test_thresholds_take_what_sorting_by_the_draw_would(spark, budget):
-    texts = spark.range(6_000).selectExpr("id doc_id", "'s' source", "repeat('w ', 1 + id % 7) text")
+    columns = "id doc_id", "'s' source", "repeat('w ', 1 + id % 7) text"
+    texts = spark.range(6_000).selectExpr(*columns)
     mix = Mix.plan(texts, repeating_weights(1), budget)
     ordered = mix.sizes.orderBy("draw").collect()
     totals = [0, *accumulate(row["size"] for row in ordered)]

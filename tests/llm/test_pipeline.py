@@ -24,7 +24,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, folder_of):
     assert mix.columns == [*given.columns, "epoch"]
     taken = mix.where("source = 'small'").select("doc_id", "text", "n_chars", "epoch").collect()
     survivors = enumerate([*clean, f"{before}:", f";{after}"])
-    assert sorted(taken) == [(i, text, len(text), epoch) for i, text in survivors for epoch in (0, 1)]
+    assert sorted(taken) == [(i, text, len(text), n) for i, text in survivors for n in (0, 1)]
 
 
 def test_an_empty_corpus_passes_every_stage(spark, folder_of):

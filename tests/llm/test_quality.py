@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 from pyspark.sql.functions import col
@@ -17,7 +18,7 @@ def plain_measures(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     phrases = [tuple(words[first : first + 5]) for first in range(len(words) - 4)]
     counts = Counter(phrases)
-    repeats = {i + step for i, phrase in enumerate(phrases) if counts[phrase] > 1 for step in range(5)}
+    repeats = {i + j for i, phrase in enumerate(phrases) if counts[phrase] > 1 for j in range(5)}
     return (
         len(words),
         sum(map(len, words)),
@@ -47,7 +48,7 @@ def test_each_rule_rejects_its_kind_of_junk_in_any_order(spark):
         "symbols": "### ".join(words),
         "capitals": " ".join(words).upper(),
         "digits": " ".join(str(1_000 + number) for number in range(30)),
-        "duplicate_lines": "".join(f"menu\nhome\n{a} {b}\n" for a, b in zip(words[::2], words[1::2])),
+        "duplicate_lines": "".join(f"menu\nhome\n{a} {b}\n" for a, b in batched(words, 2)),
     }
     junk = documents(spark, list(texts.values()))
     for rules in (RULES, RULES[::-1]):
@@ -61,7 +62,7 @@ def test_rules_are_ordered_by_what_they_still_reject_per_second():
 
 
 def test_tuning_puts_the_useful_rule_first_and_later_rules_see_only_survivors(spark):
-    crowded = Rule("sees_short_texts", lambda of: np.full(len(of.texts), (of["n_words"] < 10).any()))
+    crowded = Rule("sees_short", lambda of: np.full(len(of.texts), (of["n_words"] < 10).any()))
     idle = Rule("idle", lambda of: of["n_repeat_words"] < 0)
     rows = [(None, prose(random.Random(0), 40))] * 3 + [(1, "short"), (1, None)]
     texts = table(spark, "doc_id bigint, text string", rows).coalesce(1)

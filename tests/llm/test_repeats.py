@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -37,7 +38,7 @@ def test_suffixes_with_long_common_prefixes_are_sorted(count, width):
     order, common = sort_suffixes(suffixes.astype(np.uint8))
     expected = sorted(suffixes.tolist())
     assert sorted(order) == list(range(count)) and suffixes[order].tolist() == expected
-    assert common[1:].tolist() == [len(os.path.commonprefix(p)) for p in zip(expected, expected[1:])]
+    assert common[1:].tolist() == [len(os.path.commonprefix(p)) for p in pairwise(expected)]
 
 
 def test_the_query_removes_exactly_the_repeated_windows(spark, folder_of):

@@ -28,7 +28,8 @@ def local(archive):
 
 def test_the_query_reports_responses_and_revisits(spark, folder_of, any_limits):
     htmls = ["same", None, "é\r\n\r\nWARC/1.1\r\n", "same", "", "x" * 3_000_000, "same"]
-    rows = [(i, [None, "http://a/é b\r\nWARC-Type: x"][i % 2], html) for i, html in enumerate(htmls)]
+    urls = [None, "http://a/é b\r\nWARC-Type: x"]
+    rows = [(i, urls[i % 2], html) for i, html in enumerate(htmls)]
     expected = []
     for page_id, refers_to in enumerate([6, 4, None, 6, None, None, None]):
         payload = (htmls[page_id] or "").encode()
