@@ -2,11 +2,13 @@
 
 A corpus has about as many keys (words, shingles, anchors) as words, too many to shuffle one row
 for each. So tasks first count the keys of a block of documents, and send one row of arrays to each
-hash bucket. However common a key is, it reaches its bucket once per block.
+hash bucket. However common a key is, it leaves each block once. Where the blocks themselves are too
+many for one task, *relays* merge the rows of a bounded number of them on the way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
 
-from evenstep.llm.arrays import from_lists, row_sums, run_offsets, to_lists
+from evenstep.llm.arrays import from_lists, offsets_of, run_offsets, to_lists
 from evenstep.llm.tables import group_count
 from evenstep.llm.words import Texts, chunks
 from evenstep.settings import Limit
@@ -29,6 +31,9 @@ BLOCK_BYTES = Limit("spark.evenstep.llm.blockBytes", 4 * 2**20)
 # Keys that one task adds up at a time.
 BUCKET_KEYS = Limit("spark.evenstep.llm.bucketKeys", 2_000_000)
 
+# Blocks whose rows may meet in one task; by default those of nearly a terabyte.
+RELAY_BLOCKS = Limit("spark.evenstep.llm.relayBlocks", 200_000)
+
 # Typical bytes of a word with its space; it only steers how work is divided.
 WORD_BYTES = 6
 
@@ -59,6 +64,7 @@ class Corpus:
         size = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
         self._bytes = documents.agg(F.sum(size)).first()[0] or 0
         self._blocks = group_count(self._spark, self._bytes, BLOCK_BYTES.get(self._spark))
+        self._relays = math.ceil(self._blocks / RELAY_BLOCKS.get(self._spark))
 
     def count(self, keys_of: Callable[[Texts], np.ndarray]) -> DataFrame:
         """How often each key occurs, as ``(key, count)``."""
@@ -70,14 +76,18 @@ class Corpus:
                     yield _deal(*np.unique(keys_of(texts), return_counts=True), buckets, np.int64)
 
         def add_up(bucket: pa.Table) -> pa.Table:
-            keys, counts = from_lists(bucket["keys"])[0], from_lists(bucket["counts"])[0]
-            order = np.argsort(keys)
-            runs = run_offsets(keys[order])
-            return pa.table({"key": keys[order[runs[:-1]]], "count": row_sums(counts[order], runs)})
-
-        texts = self._documents.select(col("text").cast("string"))
-        dealt = texts.mapInArrow(count_blocks, _dealt("bigint"))
-        return dealt.groupBy("bucket").applyInArrow(add_up, "key bigint, count bigint")
+            return pa.table(_added_up(bucket)[:2], names=["key", "count"])
+
+        counts = (
+            self._documents.select(col("text").cast("string"))
+            .mapInArrow(count_blocks, _dealt("bigint"))
+            .withColumn("relay", F.spark_partition_id() % self._relays)
+            .groupBy("bucket", "relay")
+            .applyInArrow(add_up, "key bigint, count bigint")
+        )
+        if self._relays == 1:
+            return counts
+        return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
     def with_counts[T: Keyed](
         self, counts: DataFrame, parse: Parse[T], finish: Finish[T], schema: str
@@ -95,8 +105,11 @@ class Corpus:
                 yield _deal(keys[order], batch["count"].to_numpy()[order], buckets, np.int64)
 
         known = counts.mapInArrow(deal_counts, _dealt("bigint")).groupBy("bucket")
-        asked = self._ask(parse, buckets, "bigint").cogroup(known)
-        return self._finish(asked.applyInArrow(_look_up, _ANSWERS), parse, finish, schema)
+        answers = self._answer(
+            self._ask(parse, buckets, "bigint"),
+            lambda asked: asked.cogroup(known).applyInArrow(_look_up, _ANSWERS),
+        )
+        return self._finish(answers, parse, finish, schema)
 
     def with_own_counts[T: Keyed](
         self, parse: Parse[T], finish: Finish[T], schema: str, bytes_per_key: int = WORD_BYTES
@@ -106,8 +119,11 @@ class Corpus:
         To halve the shuffle, a bucket tells its keys apart by 32 bits, so about one in 2,000 shares
         its count with another. No count is too low, and all blocks get the same count for a key.
         """
-        asked = self._ask(parse, self._buckets(self._bytes / bytes_per_key), "int")
-        return self._finish(asked.applyInArrow(_total, _ANSWERS), parse, finish, schema)
+        answers = self._answer(
+            self._ask(parse, self._buckets(self._bytes / bytes_per_key), "int"),
+            lambda asked: asked.applyInArrow(_total, _ANSWERS),
+        )
+        return self._finish(answers, parse, finish, schema)
 
     def meet(
         self,
@@ -135,7 +151,7 @@ class Corpus:
     def _buckets(self, keys: float) -> int:
         return group_count(self._spark, keys, BUCKET_KEYS.get(self._spark))
 
-    def _ask(self, parse: Parse, buckets: int, key_type: str) -> GroupedData:
+    def _ask(self, parse: Parse, buckets: int, key_type: str) -> DataFrame:
         sent_as = {"int": np.int32, "bigint": np.int64}[key_type]
 
         def ask(block: pa.Table) -> pa.Table:
@@ -143,8 +159,17 @@ class Corpus:
             dealt = pa.table(_deal(*np.unique(keys, return_counts=True), buckets, sent_as))
             return dealt.append_column("block", pa.repeat(block["block"][0], len(dealt)))
 
-        asked = self._grouped().applyInArrow(ask, f"{_dealt(key_type)}, block bigint")
-        return asked.groupBy("bucket")
+        return self._grouped().applyInArrow(ask, f"{_dealt(key_type)}, block bigint")
+
+    def _answer(
+        self, asked: DataFrame, per_bucket: Callable[[GroupedData], DataFrame]
+    ) -> DataFrame:
+        """The answer to each row. A relay asks once for its blocks, as if it were a block."""
+        if self._relays == 1:
+            return per_bucket(asked.groupBy("bucket"))
+        relayed = asked.withColumn("relay", col("block") % self._relays).groupBy("bucket", "relay")
+        answers = per_bucket(relayed.applyInArrow(_ask_once, asked.schema).groupBy("bucket"))
+        return relayed.cogroup(answers.groupBy("bucket", "block")).applyInArrow(_pass_on, _ANSWERS)
 
     def _finish(self, answers: DataFrame, parse: Parse, finish: Finish, schema: str) -> DataFrame:
         def answered(block: pa.Table, own_answers: pa.Table) -> pa.Table:
@@ -173,19 +198,33 @@ def _deal(keys: np.ndarray, counts: np.ndarray, buckets: int, sent_as: type) ->
     )
 
 
+def _added_up(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows' distinct keys, their total counts, and each given key's place among them."""
+    keys, places = np.unique(from_lists(rows["keys"])[0], return_inverse=True)
+    return keys, np.bincount(places, from_lists(rows["counts"])[0]).astype(np.int64), places
+
+
 def _total(asked: pa.Table) -> pa.Table:
-    keys, offsets = from_lists(asked["keys"])
-    distinct = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(distinct, from_lists(asked["counts"])[0]).astype(np.int64)
-    return _answers(asked, totals[distinct], offsets)
+    _, totals, places = _added_up(asked)
+    return _answers(asked, totals[places])
 
 
 def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-    keys, offsets = from_lists(asked["keys"])
-    known_keys, counts = from_lists(known["keys"])[0], from_lists(known["counts"])[0]
-    places = pc.index_in(keys, pa.array(known_keys))
-    return _answers(asked, pa.array(counts).take(places).fill_null(0), offsets)
+    places = pc.index_in(pc.list_flatten(asked["keys"]), pc.list_flatten(known["keys"]))
+    counts = pc.list_flatten(known["counts"]).take(places).fill_null(0)
+    return _answers(asked, counts.to_numpy())
+
+
+def _ask_once(asked: pa.Table) -> pa.Table:
+    keys, totals, _ = _added_up(asked)
+    bucket, relay = asked["bucket"][:1], asked["relay"][:1]
+    return pa.table({"bucket": bucket, "keys": [keys], "counts": [totals], "block": relay})
+
+
+def _pass_on(asked: pa.Table, answer: pa.Table) -> pa.Table:
+    return _answers(asked, from_lists(answer["counts"])[0][_added_up(asked)[2]])
 
 
-def _answers(asked: pa.Table, counts: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Table:
+def _answers(asked: pa.Table, counts: np.ndarray) -> pa.Table:
+    offsets = offsets_of(pc.list_value_length(asked["keys"]).to_numpy())
     return asked.select(["block", "bucket"]).append_column("counts", to_lists(counts, offsets))

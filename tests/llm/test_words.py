@@ -1,17 +1,20 @@
 """Array-wise words against regular expressions, and block-wise counts against a counter."""
 
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from evenstep.llm.counting import BLOCK_BYTES, BUCKET_KEYS, Corpus
+from evenstep.llm.counting import BLOCK_BYTES, BUCKET_KEYS, RELAY_BLOCKS, Corpus
 from evenstep.llm.tables import with_group_totals
 from evenstep.llm.words import Texts, Words, chunks
 from evenstep.session import configured
+from evenstep.sources.files import materialize
 from tests.llm.corpus import WORD, documents, mixed_texts
 
 TEXTS = st.lists(st.none() | st.text("ab é\n\x00", max_size=60), max_size=8)
@@ -38,12 +41,24 @@ def test_chunks_keep_all_texts_whole_and_in_order(texts, size):
     assert [text.decode() for piece in pieces for text in piece] == [text or "" for text in texts]
 
 
-def test_counts_do_not_depend_on_blocks_and_buckets(spark):
-    texts = mixed_texts()
-    with configured(spark, {BLOCK_BYTES.key: 5_000, BUCKET_KEYS.key: 3_000}):
-        counts = Corpus(documents(spark, texts)).count(lambda own: Words(own).hashes).collect()
-    keys = Words(Texts.of(pa.array(texts))).hashes.view(np.int64)
-    assert sorted(map(tuple, counts)) == sorted(Counter(keys.tolist()).items())
+@pytest.mark.parametrize("relay_blocks", [4, 100])
+def test_counts_do_not_depend_on_blocks_buckets_and_relays(spark, relay_blocks):
+    def parse(texts):
+        return SimpleNamespace(keys=Words(texts).hashes)
+
+    def listed(block, parsed, counts):
+        return pa.table({"key": parsed.keys.view(np.int64), "count": counts})
+
+    texts, schema = mixed_texts(), "key bigint, count bigint"
+    expected = Counter(parse(Texts.of(pa.array(texts))).keys.view(np.int64).tolist())
+    limits = {BLOCK_BYTES.key: 20_000, BUCKET_KEYS.key: 9_000, RELAY_BLOCKS.key: relay_blocks}
+    with configured(spark, limits):
+        corpus = Corpus(documents(spark, texts))
+        counts = materialize(corpus.count(lambda own: parse(own).keys), "counts")
+        looked_up = corpus.with_counts(counts, parse, listed, schema).distinct()
+        own = corpus.with_own_counts(parse, listed, schema).distinct()
+    for found in (counts, looked_up, own):
+        assert sorted(map(tuple, found.collect())) == sorted(expected.items())
 
 
 def test_a_hot_group_gets_its_total_without_meeting_in_one_task(spark):
