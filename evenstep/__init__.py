@@ -11,6 +11,7 @@ from evenstep.operators.incremental import Increment
 from evenstep.operators.points import to_points
 from evenstep.operators.resample import resample
 from evenstep.quality.windows import QualityError, require_sane, sanity_report
+from evenstep.sources.files import work_scope
 from evenstep.streaming.destination import Destination
 from evenstep.streaming.layout import Outlook
 from evenstep.streaming.policy import Policy
@@ -31,4 +32,5 @@ __all__ = [
     "resample",
     "sanity_report",
     "to_points",
+    "work_scope",
 ]
