@@ -22,13 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from evenstep.llm.arrays import from_lists, offsets_of, to_lists
+from evenstep.llm.arrays import from_lists, offsets_of, owners, to_lists
 from evenstep.llm.components import connect
 from evenstep.llm.counting import Corpus
 from evenstep.llm.set_trie import SetTrie
 from evenstep.llm.tables import with_group_totals
 from evenstep.llm.words import Texts, Words
-from evenstep.operators.joins import join_stored
+from evenstep.operators.joins import join_salted, join_stored
 from evenstep.settings import Limit
 from evenstep.sources.files import WorkTables
 
@@ -49,7 +49,7 @@ _SETS = """doc_id bigint, n_shingles bigint, fingerprint binary, n_items bigint,
 
 
 def near_duplicate_classes(
-    documents: DataFrame, shingle_words: int = 5, percent: int = 80
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = False
 ) -> DataFrame:
     """For each row, ``doc_id``, ``n_shingles`` and ``component_id``, the least id it can reach.
 
@@ -60,6 +60,10 @@ def near_duplicate_classes(
 
     A null or wordless text has an empty set and links with nothing. Rows that share an id are one
     document, with the links of all its texts. A null id links with nothing and has no component.
+
+    :param count_links: add ``n_links``, the number of other documents that each links with; of
+        different texts under one id, only one counts. No pairs are listed, but unlike the classes
+        this takes time in the square of the number of distinct near copies in a group.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent between 1 and 100")
@@ -68,8 +72,12 @@ def near_duplicate_classes(
             partial(_Shingles, size=shingle_words), partial(_order_sets, percent=percent), _SETS
         )
         sets = work.store(ordered)
-        roots = _roots(sets.dropna(subset=["doc_id", "fingerprint"]), percent, work)
+        linkable = sets.dropna(subset=["doc_id", "fingerprint"])
+        roots = _roots(linkable, percent, work)
         classes = _with_component(sets.select("doc_id", "n_shingles"), roots)
+        if count_links:
+            counts = _link_counts(linkable, percent, work)
+            classes = classes.join(counts, "doc_id", "left").fillna({"n_links": 0})
         return work.keep(work.store(classes))
 
 
@@ -134,16 +142,20 @@ def _order_sets(block: pa.Table, shingles: _Shingles, counts: np.ndarray, percen
     )
 
 
-def _roots(sets: DataFrame, percent: int, work: WorkTables) -> DataFrame:
-    """``(node, root)`` for each document that can reach a smaller one."""
+def _grouped(sets: DataFrame, work: WorkTables) -> tuple[DataFrame, DataFrame]:
+    """Each set's ``root``, the least id with an equal one, and the roots' places under leaders."""
     # Sets with the same shared items are equal only if neither has an item of its own.
     private = F.when(col("n_items") < col("n_shingles"), col("doc_id"))
     named = sets.select("doc_id", F.struct("fingerprint", private.alias("private")).alias("set"))
     equal = work.store(with_group_totals(named, "set", "doc_id", root=(F.min, "doc_id")))
-    copies = equal.where(col("doc_id") != col("root")).select(col("doc_id").alias("node"), "root")
     originals = sets.join(equal.where(col("doc_id") == col("root")), "doc_id", "left_semi")
+    return equal, work.store(_sliced(_members(originals), "slice"))
 
-    members = work.store(_sliced(_members(originals), "slice"))
+
+def _roots(sets: DataFrame, percent: int, work: WorkTables) -> DataFrame:
+    """``(node, root)`` for each document that can reach a smaller one."""
+    equal, members = _grouped(sets, work)
+    copies = equal.where(col("doc_id") != col("root")).select(col("doc_id").alias("node"), "root")
     visitor = F.pmod(F.xxhash64("doc_id", F.lit("visitor")), F.lit(_VISITOR_EVERY)) == 0
     visited = F.when(visitor, _slice_of("visited", col("slices"))).otherwise(col("slice"))
     places = F.explode(F.array_distinct(F.array("slice", visited))).alias("cell")
@@ -180,6 +192,10 @@ def _slice_of(seed: str, count: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(seed)), count)
 
 
+def _every(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), col(count) - 1))
+
+
 def _cells_of_outsiders(members: DataFrame, work: WorkTables) -> DataFrame:
     """Cells in which each member outside its group's main class meets all the group's members."""
     classes = members.groupBy("leader", "component_id").count()
@@ -188,12 +204,8 @@ def _cells_of_outsiders(members: DataFrame, work: WorkTables) -> DataFrame:
     outside = join_stored(members, mains, ["leader"]).where(col("component_id") != col("main"))
     outsiders = work.store(_sliced(outside, "band"))
     bands = work.store(outsiders.select("leader", "bands").distinct())
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), col(count) - 1))
-
-    hosts = join_stored(members, bands, ["leader"]).withColumn("band", every("bands"))
-    guests = outsiders.withColumn("slice", every("slices"))
+    hosts = join_stored(members, bands, ["leader"]).withColumn("band", _every("bands"))
+    guests = outsiders.withColumn("slice", _every("slices"))
     cell = (col("slice") * col("bands") + col("band")).alias("cell")
     placed = hosts.unionByName(guests, allowMissingColumns=True)
     return placed.select("leader", cell, "doc_id", "component_id").distinct()
@@ -204,14 +216,59 @@ def _join_cells(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def link(cell: pa.Table) -> pa.Table:
         before = cell["component_id"].to_numpy()
-        trie = SetTrie(*from_lists(cell["items"]), cell["n_shingles"].to_numpy())
-        after = trie.classes(before, percent)
+        after = _trie(cell).classes(before, percent)
         return pa.table({"node": before[after != before], "root": after[after != before]})
 
     filled = cells.join(sets.select("doc_id", "n_shingles", "items"), "doc_id")
     return filled.groupBy("leader", "cell").applyInArrow(link, "node bigint, root bigint")
 
 
+def _link_counts(sets: DataFrame, percent: int, work: WorkTables) -> DataFrame:
+    """``(doc_id, n_links)``, from cells in which each two slices of a group meet."""
+    one_set = F.min_by(F.struct("*"), F.struct("fingerprint", "n_shingles")).alias("set")
+    sets = work.store(sets.groupBy("doc_id").agg(one_set).select("set.*"))
+    equal, members = _grouped(sets, work)
+    sizes = work.store(equal.groupBy("root").agg(F.count("*").alias("copies")))
+    leaders = members.groupBy("doc_id").agg(F.collect_list("leader").alias("leaders"))
+    described = sets.join(leaders, "doc_id").join(sizes, col("doc_id") == col("root"))
+    cells = members.withColumn("other", _every("slices")).join(described, "doc_id")
+    partners = (
+        cells.withColumn("cell", F.sort_array(F.array("slice", "other")))
+        .groupBy("leader", "cell")
+        .applyInArrow(lambda cell: _count_partners(cell, percent), "root bigint, partners bigint")
+        .groupBy("root")
+        .agg(F.sum("partners").alias("partners"))
+    )
+    n_links = (col("copies") - 1 + F.zeroifnull("partners")).alias("n_links")
+    per_root = work.store(sizes.join(partners, "root", "left").select("root", n_links))
+    return join_salted(equal, per_root, ["root"]).select("doc_id", "n_links")
+
+
+def _count_partners(cell: pa.Table, percent: int) -> pa.Table:
+    """The documents that each set links with, leaving out the pairs that another cell counts.
+
+    Those are the pairs that also share a lesser leader, and in a cell of two slices, those of one.
+    """
+    (leaders, offsets), slices = from_lists(cell["leaders"]), cell["slice"].to_numpy()
+    lesser = leaders < cell["leader"][0].as_py()
+    distinct, places = np.unique(leaders[lesser], return_inverse=True)
+    follows = np.zeros((len(distinct), len(cell)), bool)
+    follows[places, owners(offsets)[lesser]] = True
+
+    copies, partners = cell["copies"].to_numpy(), np.zeros(len(cell), np.int64)
+    for one, others in _trie(cell).links(percent):
+        elsewhere = follows[follows[:, one]].any(axis=0)
+        elsewhere |= (slices == slices[one]) & (np.ptp(slices) > 0)
+        counted = others[~elsewhere[others]]
+        partners[one] += copies[counted].sum()
+        partners[counted] += copies[one]
+    return pa.table({"root": cell["root"], "partners": partners})
+
+
+def _trie(cell: pa.Table) -> SetTrie:
+    return SetTrie(*from_lists(cell["items"]), cell["n_shingles"].to_numpy())
+
+
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -34,7 +35,8 @@ class SetTrie:
         shared = (holders > 1)[distinct]
         ranks = (np.cumsum(holders > 1) - 1)[distinct[shared]]
         paths = np.split(ranks, np.cumsum(row_sums(shared, offsets))[:-1])
-        self._order = sorted(range(len(paths)), key=lambda i: paths[i].astype(">u4").tobytes())
+        spellings = [path.astype(">u4").tobytes() for path in paths]
+        self._order = np.array(sorted(range(len(paths)), key=spellings.__getitem__))
         self._paths = [paths[i] for i in self._order]
         self._sizes = sizes[self._order]
         self._lengths = np.array([len(path) for path in self._paths])
@@ -49,28 +51,46 @@ class SetTrie:
     def classes(self, labels: np.ndarray, percent: int) -> np.ndarray:
         """Merge the labels of all sets whose Jaccard similarity is ``percent`` or more.
 
+        A merged class takes its least label. A set skips every subtree that has its label already,
+        so a group of near copies costs little more than one walk.
+        """
+        labels = labels[self._order]
+
+        def is_news(node: _Node, probes: np.ndarray) -> np.ndarray:
+            below = labels[node.first : node.end]
+            return (labels[probes] != below[0]) | (below != below[0]).any()
+
+        for leaf, probes in self._matches(percent, is_news):
+            linked = np.append(labels[probes], labels[leaf])
+            labels[np.isin(labels, linked)] = linked.min()
+        return labels[np.argsort(self._order)]
+
+    def links(self, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Every pair of that similarity exactly once, as a set's number and those of partners."""
+        for leaf, probes in self._matches(percent, lambda node, probes: True):
+            yield self._order[leaf], self._order[probes]
+
+    def _matches(
+        self, percent: int, is_wanted: Callable[[_Node, np.ndarray], np.ndarray | bool]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the earlier sets, the *probes*, that are similar to it.
+
         All sets walk down the trie together, each with its overlap so far, which serves the whole
         subtree. A set stops where the rest of it, or of the longest set below, is too short to
-        reach the threshold, and where everything below has its label already. A merged class takes
-        its least label.
+        reach the threshold.
         """
-        labels = labels[self._order]
-        pending = [(self._root, np.arange(len(labels)), np.zeros(len(labels), np.int64))]
+        count = len(self._paths)
+        pending = [(self._root, np.arange(count), np.zeros(count, np.int64))]
         while pending:
             node, probes, overlaps = pending.pop()
-            below = labels[node.first : node.end]
-            useful = probes < node.end - 1
-            if (below == below[0]).all():
-                useful &= labels[probes] != below[0]
+            useful = (probes < node.end - 1) & is_wanted(node, probes)
             if not useful.any():
                 continue
             probes, overlaps = self._descend(node, probes[useful], overlaps[useful], percent)
             if len(probes) and node.children:
                 pending += [(child, probes, overlaps) for child in node.children]
             elif len(probes):
-                linked = np.append(labels[probes], below[0])
-                labels[np.isin(labels, linked)] = linked.min()
-        return labels[np.argsort(self._order)]
+                yield node.first, probes
 
     def _descend(
         self, node: _Node, probes: np.ndarray, overlaps: np.ndarray, percent: int

@@ -1,6 +1,7 @@
 """The prefix-tree join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -18,23 +19,33 @@ from evenstep.sources.files import WorkTables
 from tests.llm.corpus import WORD, by_id, documents, edited, lower_ascii, mixed_texts, prose, table
 
 
-def plain_classes(sets, percent):
-    labels = list(range(len(sets)))
+def plain_links(sets, percent):
     for (i, one), (j, other) in combinations(enumerate(sets), 2):
         sizes = sorted((len(one), len(other)))
-        if labels[i] != labels[j] and sizes[0] and 100 * sizes[0] >= percent * sizes[1]:
+        if sizes[0] and 100 * sizes[0] >= percent * sizes[1]:
             common = len(one & other)
             if 100 * common >= percent * (sum(sizes) - common):
-                merged = {labels[i], labels[j]}
-                labels = [min(merged) if label in merged else label for label in labels]
+                yield i, j
+
+
+def plain_classes(sets, percent):
+    labels = list(range(len(sets)))
+    for i, j in plain_links(sets, percent):
+        merged = {labels[i], labels[j]}
+        labels = [min(merged) if label in merged else label for label in labels]
     return labels
 
 
-def plain_result(texts, size, percent):
+def plain_sets(texts, size):
     sets = []
     for words in (WORD.findall(lower_ascii(text)) for text in texts):
         starts = range(max(1, len(words) - size + 1) if words else 0)
         sets.append({tuple(words[first : first + size]) for first in starts})
+    return sets
+
+
+def plain_result(texts, size, percent):
+    sets = plain_sets(texts, size)
     return list(zip(range(len(sets)), map(len, sets), plain_classes(sets, percent)))
 
 
@@ -49,6 +60,8 @@ def test_the_trie_finds_the_classes_that_all_pairs_give(seeds, stretch, percent)
     sizes = np.array([len(own) for own in sets])
     trie = SetTrie(np.concatenate([sorted(own) for own in sets]), offsets_of(sizes), sizes)
     assert trie.classes(np.arange(len(sets)), percent).tolist() == plain_classes(sets, percent)
+    links = [(min(i, j), max(i, j)) for i, others in trie.links(percent) for j in others]
+    assert sorted(links) == list(plain_links(sets, percent))
 
 
 def test_the_query_matches_all_pairs_even_on_the_threshold(spark, folder_of, sample):
@@ -66,8 +79,10 @@ def test_a_hot_group_joined_in_slices_loses_no_link(spark):
     texts = [edited(rng, base, rng.randint(1, 4)) for _ in range(120)]
     texts += [edited(rng, rng.choice(texts), 2) for _ in range(40)] + [texts[5]] * 50
     with configured(spark, {SLICE_SHINGLES.key: 12_000, BLOCK_BYTES.key: 20_000}):
-        found = by_id(near_duplicate_classes(documents(spark, texts)))
-    assert list(map(tuple, found)) == plain_result(texts, 5, 80)
+        found = by_id(near_duplicate_classes(documents(spark, texts), count_links=True))
+    assert [row[:3] for row in found] == plain_result(texts, 5, 80)
+    degrees = Counter(end for link in plain_links(plain_sets(texts, 5), 80) for end in link)
+    assert [row.n_links for row in found] == [degrees[row.doc_id] for row in found]
 
 
 def test_a_shuffled_chain_becomes_one_component(spark):
