@@ -57,7 +57,11 @@ class BlockRules:
 
     def main_text(self, html: str) -> str:
         """The good blocks of a page in order, parted by blank lines."""
-        judged = [(block, self.judge(block)) for block in split_blocks(html)]
+        text = self._text_of(split_blocks(html))
+        return text or self._text_of(split_blocks(html, trust_titles=True))
+
+    def _text_of(self, blocks: list[Block]) -> str:
+        judged = [(block, self._judge(block)) for block in blocks]
         regions = (block.context.region for block, verdict in judged if verdict != Verdict.BAD)
         region = max(regions, default=Region.PAGE)
         if region > Region.PAGE:
@@ -75,7 +79,7 @@ class BlockRules:
         neighboured = zip(judged, befores, afters)
         return "\n\n".join(own[0].text for own, *around in neighboured if _is_text(own, *around))
 
-    def judge(self, block: Block) -> Verdict:
+    def _judge(self, block: Block) -> Verdict:
         """The first pass. In a marked article, a table or a listing is unsure rather than bad."""
         size = len(block.text)
         if block.is_furniture or block.link_chars > self.most_links * size:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Set
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 # Elements that start a block, that have no content, and whose content is not seen as text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -82,18 +83,21 @@ class Block:
         return context.furniture or (context.header and not is_title)
 
 
-def split_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order. Any markup is accepted, however broken."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+def split_blocks(html: str, trust_titles: bool = False) -> list[Block]:
+    """The blocks of a page in order. Any markup is accepted, however broken.
+
+    :param trust_titles: no element around the first ``<h1>`` is furniture. That suits a page
+        wrapped whole in a form, or in an element with a class such as ``content-sidebar``.
+    """
+    parser = _BlockParser(frozenset()).read(html)
+    return (_BlockParser(parser.around_titles).read(html) if trust_titles else parser).blocks
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, never_furniture: Set[int]) -> None:
         super().__init__(convert_charrefs=True)
+        self.around_titles: set[int] = set()
+        self._never_furniture = never_furniture
         self.blocks: list[Block] = []
         self._open = [Context()]
         self._depths: dict[str, list[int]] = defaultdict(list)
@@ -102,14 +106,22 @@ class _BlockParser(HTMLParser):
         self._link_chars = 0
         self._after_break = False
 
+    def read(self, html: str) -> Self:
+        self.feed(html)
+        self.close()
+        self._end_block()
+        return self
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._line_break()
         if tag in _BLOCKS:
-            self.end_block()
+            self._end_block()
             self.handle_endtag("p")
         if tag in _SIBLINGS:
             self._close_within_block(tag)
+        if tag == "h1" and not self.around_titles:
+            self.around_titles = {context.element for context in self._open}
         if tag not in _VOID:
             self._depths[tag].append(len(self._open))
             self._open.append(self._context_of(tag, dict(attrs)))
@@ -119,7 +131,7 @@ class _BlockParser(HTMLParser):
             self._close_within_block(tag)
         elif self._depths[tag]:
             if tag in _BLOCKS:
-                self.end_block()
+                self._end_block()
             self._close_from(self._depths[tag][-1])
 
     def handle_data(self, data: str) -> None:
@@ -136,7 +148,7 @@ class _BlockParser(HTMLParser):
         """Read ``<![`` as a comment, as browsers do; the base class refuses unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(text, self._link_chars, self._open[self._open[-1].depth]))
         self._pieces, self._link_chars, self._after_break = [], 0, False
@@ -144,7 +156,7 @@ class _BlockParser(HTMLParser):
     def _line_break(self) -> None:
         """One break is white space; two in a row part paragraphs."""
         if self._after_break:
-            self.end_block()
+            self._end_block()
         else:
             self._pieces.append(" ")
             self._after_break = True
@@ -167,6 +179,7 @@ class _BlockParser(HTMLParser):
         style = (attributes.get("style") or "").replace(" ", "")
         is_hidden = "hidden" in attributes or "display:none" in style
         self._elements += 1
+        is_furniture &= self._elements not in self._never_furniture
         is_block = tag in _BLOCKS
         return Context(
             tag,

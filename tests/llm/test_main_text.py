@@ -46,6 +46,10 @@ CASES = {
         [f"{PROSE} See here."],
     ),
     "a form around the whole page": (f"<form><main><p>{PROSE}</main></form>", [PROSE]),
+    "a wrapper that is named like furniture": (
+        f"<div class=content-sidebar><h1>Title</h1><p>{PROSE}<div class=sidebar>{OTHER}",
+        ["Title", PROSE],
+    ),
     "nothing but furniture": (f"<nav>{LINKS}</nav><article></article><footer>{PROSE}", []),
 }
 
