@@ -11,7 +11,6 @@ That also gives a class to a word that was never seen.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from evenstep.llm.arrays import GOLDEN_RATIO, row_sums
+from evenstep.llm.arrays import row_sums, scramble
 from evenstep.llm.counting import Corpus
 from evenstep.llm.exchange import cluster
 from evenstep.llm.words import Texts, Words, hash_ranges
@@ -36,7 +35,7 @@ SCORES = """doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double
 _END_MARK = 0
 _ENDING_BYTES = 3
 _ENDINGS = 1_024
-_INVERSE_GOLDEN_RATIO = np.uint64(pow(int(GOLDEN_RATIO), -1, 2**64))
+_UNIT_BITS = 20
 
 
 class _Tokens:
@@ -115,8 +114,8 @@ class ClassModel:
         :param frequent_words: the most words that are clustered on their own.
         :param least_count: the fewest occurrences from which a word's own class is trusted.
         """
-        if n_classes < 2:
-            raise ValueError("the end mark and the words need a class each")
+        if n_classes < 2 or frequent_words + _ENDINGS >= 2**_UNIT_BITS:
+            raise ValueError("there must be two classes or more, and at most a million units")
         corpus = Corpus(documents)
         with WorkTables(documents.sparkSession, "vocabulary") as work:
             vocabulary = work.keep(work.store(corpus.count(lambda texts: _Tokens(texts).keys)))
@@ -171,16 +170,15 @@ class ClassModel:
 
 
 def _bigrams(corpus: Corpus, units: _Units) -> DataFrame:
-    """``(left, right, count)`` for adjacent units, counted under a key that can be inverted."""
+    """``(left, right, count)`` for adjacent units. A pair's key holds both below their hash."""
 
     def pair_keys(texts: Texts) -> np.ndarray:
         own = units.of(_Tokens(texts).keys).astype(np.uint64)
-        return (np.roll(own, 1) << 32 | own) * GOLDEN_RATIO
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = batch["key"].to_numpy().view(np.uint64) * _INVERSE_GOLDEN_RATIO
-            left, right = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-            yield pa.record_batch({"left": left, "right": right, "count": batch["count"]})
-
-    return corpus.count(pair_keys).mapInArrow(unpack, "left int, right int, count bigint")
+        pairs = np.roll(own, 1) << _UNIT_BITS | own
+        return scramble(pairs) << 2 * _UNIT_BITS | pairs
+
+    left, right = (
+        F.shiftright("key", shift).bitwiseAND(2**_UNIT_BITS - 1).cast("int")
+        for shift in (_UNIT_BITS, 0)
+    )
+    return corpus.count(pair_keys).select(left.alias("left"), right.alias("right"), "count")
