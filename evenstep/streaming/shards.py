@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from abc import abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from evenstep.streaming.cells import CELLS, admit, merge_cells, pack, to_cells, unpack
 from evenstep.streaming.layout import Layout
-from evenstep.streaming.parcels import Backlog, as_frames, to_parcels
+from evenstep.streaming.parcels import Backlog, as_frames, parcels_of, to_parcels
 
 STATE_NAME = "shard"
 
@@ -58,21 +58,9 @@ def salted_cells(points: DataFrame, layout: Layout) -> DataFrame:
     return to_parcels(points, ["shard"], summed).withColumn("salt", salt)
 
 
-def _open(
-    parcels: Iterator[pd.DataFrame],
-    layout: Layout,
-    clock: TimerValues,
-    shed: Callable[[pa.Table], pa.Table] = lambda cells: cells,
-) -> pa.Table:
-    """The cells of a group's parcels, merged as they come, and ``shed`` when they are too many."""
+def _admitted(parcels: pd.DataFrame, layout: Layout, clock: TimerValues) -> pa.Table:
     late_until_ms = layout.watermark_ms(clock) if layout.drops_late else None
-    cells = CELLS.empty_table()
-    for chunk in parcels:
-        admitted = admit(chunk["parcel"], layout.cell_ms, late_until_ms)
-        cells = merge_cells([cells, admitted], layout.cell_ms) if cells.num_rows else admitted
-        if cells.num_rows > layout.shard_cells:
-            cells = shed(cells)
-    return cells
+    return admit(parcels["parcel"], layout.cell_ms, late_until_ms)
 
 
 class _Sieve(StatefulProcessor):
@@ -87,8 +75,10 @@ class _Sieve(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        cells = _open(rows, self._layout, timerValues)
-        return iter([pd.DataFrame({"shard": [key[0]], "parcel": [pack(cells)]})])
+        for parcels in rows:
+            cells = _admitted(parcels, self._layout, timerValues)
+            keyed = cells.append_column("shard", pa.repeat(key[0], len(cells)))
+            yield from as_frames(parcels_of(keyed, ["shard"]))
 
 
 class Step(NamedTuple):
@@ -128,12 +118,14 @@ class ShardProcessor(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        def shed(cells: pa.Table) -> pa.Table:
-            can_wait = self._backlog.block_starts(cells) > self._due_until_ms(timerValues)
-            self._backlog.put(cells.filter(can_wait), self._merged)
-            return cells.filter(~can_wait)
-
-        arrived = _open(rows, self.layout, timerValues, shed)
+        arrived = CELLS.empty_table()
+        for parcels in rows:
+            cells = _admitted(parcels, self.layout, timerValues)
+            arrived = self._merged(pa.concat_tables([arrived, cells])) if len(arrived) else cells
+            if len(arrived) > self.layout.shard_cells:
+                can_wait = self._backlog.block_starts(arrived) > self._due_until_ms(timerValues)
+                self._backlog.put(arrived.filter(can_wait), self._merged)
+                arrived = arrived.filter(~can_wait)
         return self._call(self.load(cancel_timer=True), arrived, timerValues)
 
     def handleExpiredTimer(
