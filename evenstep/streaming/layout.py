@@ -99,8 +99,8 @@ class Layout:
 
     @property
     def tasks(self) -> int:
-        """The most state partitions that the stream can fill evenly."""
-        return max(self.salts, -(-self.shards // _SHARDS_PER_TASK))
+        """The most state partitions that the stream can put to use."""
+        return max(self.salts, self.shards)
 
     def shard(self) -> Column:
         """The shard of a row's series."""
