@@ -26,12 +26,12 @@ from evenstep.llm.words import Texts, chunks
 from evenstep.settings import Limit
 
 # Bytes of text in one block of documents.
-BLOCK_BYTES = Limit("spark.evenstep.llm.blockBytes", 4 * 2**20)
+BLOCK_BYTES = Limit("spark.evenstep.llm.blockBytes", 2 * 2**20)
 
 # Keys that one task adds up at a time.
-BUCKET_KEYS = Limit("spark.evenstep.llm.bucketKeys", 2_000_000)
+BUCKET_KEYS = Limit("spark.evenstep.llm.bucketKeys", 1_000_000)
 
-# Blocks whose rows may meet in one task; by default those of nearly a terabyte.
+# Blocks whose rows may meet in one task; by default those of 400 GB.
 RELAY_BLOCKS = Limit("spark.evenstep.llm.relayBlocks", 200_000)
 
 # Typical bytes of a word with its space; it only steers how work is divided.
@@ -116,7 +116,7 @@ class Corpus:
     ) -> DataFrame:
         """Call ``finish`` with each block, its parsed texts and each key's count in this corpus.
 
-        To halve the shuffle, a bucket tells its keys apart by 32 bits, so about one in 2,000 shares
+        To halve the shuffle, a bucket tells its keys apart by 32 bits, so about one in 4,000 shares
         its count with another. No count is too low, and all blocks get the same count for a key.
         """
         answers = self._answer(

@@ -45,7 +45,7 @@ from evenstep.settings import Limit
 from evenstep.sources.files import WorkTables
 
 # Segments that one task sorts at a time.
-SORT_SEGMENTS = Limit("spark.evenstep.llm.sortSegments", 40_000)
+SORT_SEGMENTS = Limit("spark.evenstep.llm.sortSegments", 20_000)
 
 _SHORTEST_WINDOW = 16
 _SCAN_BYTES = 2**15
