@@ -2,7 +2,7 @@
 
 Each series picks between four kinds of forecast: stay level, return to its usual level, follow its
 trend, or repeat its cycle. All are fitted by aggregates over its whole history, which is then cut
-into rounds as long as the horizon; the kind with the least error over all rounds wins.
+into trials as long as the horizon; the kind with the least error over all trials wins.
 """
 
 from __future__ import annotations
@@ -148,7 +148,7 @@ def _courses(phased: DataFrame) -> DataFrame:
 
 
 def _choices(fitted: DataFrame, grid: Grid, horizon: int) -> DataFrame:
-    """The number of the model that errs least when each round is forecast from the one before."""
+    """The number of the model that errs least when each trial is forecast from the one before."""
     ahead = F.pmod("step", F.lit(horizon)) + 1
     earlier = grid.in_order("step").rowsBetween(Window.unboundedPreceding, -1)
     origin = F.last(F.when(ahead == horizon, col("calm")), ignorenulls=True).over(earlier)

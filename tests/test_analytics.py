@@ -226,6 +226,17 @@ def test_forecasts_beat_carrying_forward_on_held_out_data(spark, generated_dir):
     assert np.sum(abs(predicted - actual) / spread) < 0.95 * np.sum(abs(baseline - actual) / spread)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecasts_beat_carrying_forward_among_many_series(spark, data_root, scale):
+    data = DataFolder(spark, str(data_root / scale))
+    rows = analysis.forecast_last_minute(spark, data.path)
+    split = rows.agg(F.min("window_start")).scalar()
+    history = resample(data.breakpoints()).where(F.col("window_start") < split)
+    scaled = rows.join(history.groupBy("id").agg(F.stddev_pop("value").alias("spread")), "id")
+    ratio = "sum(abs(forecast - actual) / spread) / sum(abs(baseline - actual) / spread)"
+    assert scaled.selectExpr(ratio).first()[0] < 0.95
+
+
 def test_forecasts_do_not_see_the_held_out_points(spark, awkward_dir):
     rows = DataFolder(spark, awkward_dir).points()
     grid = Grid.covering(rows)
