@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from evenstep.llm.arrays import from_lists, owners
-from evenstep.session import parallelism
 from evenstep.sources.files import WorkTables
 
 # Words that move together may undo each other's gain, so a sweep over them takes several steps.
@@ -87,7 +86,7 @@ def _contexts(bigrams: DataFrame, n_words: int) -> DataFrame:
     )
     return (
         bigrams.select(F.inline(sides), "count")
-        .repartition(parallelism(bigrams.sparkSession), "word")
+        .repartition("word")
         .groupBy("word")
         .agg(F.collect_list(F.struct("neighbour", "count")).alias("seen"))
         .select("word", "seen.neighbour", "seen.count")
