@@ -193,7 +193,7 @@ def _increment(spark: SparkSession, args: Namespace) -> None:
     maintenance.run_increment(
         _breakpoints(spark, args),
         args.number,
-        VersionedTable(spark, args.state, schemas.FLAT_STATE, args.format),
+        _flat_states(spark, args.state, args.format),
         AppendTable(spark, args.windows, schemas.WINDOWS, args.format),
         args.window_ms,
         args.delay_ms,
@@ -264,11 +264,18 @@ def _saved_state(spark: SparkSession, args: Namespace) -> DataFrame | None:
         return None
     entries = FileSystem(spark, args.saved_state).names(args.saved_state)
     if any(name.startswith(VersionedTable.label) for name in entries):
-        states = VersionedTable(spark, args.saved_state, schemas.FLAT_STATE, args.format)
-        return nest_state(states.read())
+        return nest_state(_flat_states(spark, args.saved_state, args.format).read())
     return open_table(spark, args.saved_state, schemas.SAVED_STATE, args.format)
 
 
+def _flat_states(spark: SparkSession, path: str, table_format: str) -> VersionedTable:
+    """The states of an incremental run. Other columns are refused, not read as nulls."""
+    states = VersionedTable(spark, path, schemas.FLAT_STATE, table_format)
+    for newest in states.numbers()[-1:]:
+        open_table(spark, f"{path}/{states.label}={newest}", schemas.FLAT_STATE, table_format)
+    return states
+
+
 def _ticks(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_table(spark, args.ticks, schemas.TICKS) if args.ticks else clock_ticks(spark)
 

@@ -130,7 +130,7 @@ class MergedTable:
         table_format: str = "parquet",
     ) -> None:
         self._changes = AppendTable(spark, f"{path}/changes", schema, table_format)
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema, table_format, 2)
+        self._snapshots = VersionedTable(spark, path, schema, table_format, retained=2)
         self._merge = merge
         self._compact_every = UNMERGED_CHANGES.get(spark)
 

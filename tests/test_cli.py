@@ -145,6 +145,12 @@ def test_a_stream_continues_from_increments_under_camel_case_names(spark, run, r
     assert_same(read("first").drop("append").union(read("rest").drop("info")), settled)
 
 
+def test_an_increment_refuses_a_state_that_is_not_flat(run, read, tmp_path):
+    read("saved_state").write.parquet(f"{tmp_path}/state/version=1")
+    with pytest.raises(ValueError, match="has no column"):
+        run("increment --breakpoints ~/breakpoints --windows ~/even --state ~/state --number 2")
+
+
 def test_a_ready_made_query_is_shown(run, awkward_dir, capsys):
     run(f"query sanity_check_job --data {awkward_dir}")
     assert "duplicate" in capsys.readouterr().out

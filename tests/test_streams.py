@@ -254,7 +254,7 @@ def test_latest_values_write_only_changed_series_and_read_few_folders(spark, tmp
         latest(breakpoints(spark, [reading("7", number * 13 % 31, number)]), number)
         assert pq.read_table(tmp_path / f"changes/append={number}").num_rows == 1
         assert len({Path(file).parent for file in latest.table.read().inputFiles()}) <= 8
-    assert len(list(tmp_path.glob("*/*=*"))) <= 2 * 8 + 2
+    assert len(list(tmp_path.rglob("*=*"))) <= 2 * 8 + 2
     assert tuples(latest.table.read().where("point_count > 1")) == [
         ("7", RECENT + 30 * SECOND, 19, 31)
     ]
