@@ -8,10 +8,13 @@ can pose as a marker, and the turns can be read back exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from evenstep.operators.joins import join_stored
+from evenstep.sources.files import WorkTables
+
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>\n"
 
 _REST_OF_MARKER = r"(?=\\*(?:turn|say|/turn)>)"
@@ -24,24 +27,26 @@ def format_chats(
     """Turn rows of ``(conv_id, turn, role, text)`` into ``(conv_id, part, text, loss_spans)``.
 
     ``loss_spans`` gives the ``start``, from zero, and the ``length``, in code points, of each text
-    of ``trained_role``. A conversation is cut every ``turns_per_part`` turn numbers into parts that
-    are transcripts of their own, so a huge one is spread over many tasks.
+    of ``trained_role``. A conversation is cut every ``turns_per_part`` turns into parts that are
+    transcripts of their own, so a huge one is spread over many tasks.
 
-    Turns are ordered by number, then role, then text; those without a number form a last part. A
-    null role or text is empty, repeated rows all stay, and null ids form one conversation.
+    Turns are ordered by number, then role, then text. Numbers may have gaps and ties, and turns
+    without one come last. A null role or text is empty, repeated rows all stay, and null ids form
+    one conversation.
     """
     if turns_per_part < 1:
         raise ValueError(f"turns_per_part must be positive, not {turns_per_part}")
     number = F.coalesce(col("turn").cast("bigint"), F.lit(2**63 - 1))
     role, text = (F.coalesce(col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    parts = turns.select(
+    keyed = turns.select(
         "conv_id",
-        F.call_function("div", number, F.lit(turns_per_part)).alias("part"),
+        F.xxhash64("conv_id").alias("key"),
         F.struct(number.alias("number"), role.alias("role"), text.alias("text")).alias("turn"),
     )
     ordered = F.sort_array(F.collect_list("turn")).alias("turns")
     return (
-        parts.groupBy("conv_id", "part")
+        _with_parts(keyed, turns_per_part)
+        .groupBy("conv_id", "part")
         .agg(ordered)
         .select("conv_id", "part", _messages(col("turns")).alias("messages"))
         .select(
@@ -109,6 +114,32 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _REST_OF_MARKER, "<")
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``. Only the conversations that have several are sorted for that.
+
+    The sort spreads a conversation over tasks that each number their own rows. One row per task
+    and conversation then says how far those numbers must be shifted.
+    """
+    with WorkTables(turns.sparkSession, "chats") as work:
+        lengths = turns.groupBy("key").count()
+        long = work.store(lengths.where(col("count") > turns_per_part).select("key"))
+        whole = turns.withColumn("part", F.lit(0).cast("bigint"))
+        if long.isEmpty():
+            return whole
+        ordered = join_stored(turns, work.keep(long), ["key"], "left_semi").orderBy("key", "turn")
+        places = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+        placed = work.keep(work.store(ordered.withColumns(places)))
+        runs = placed.groupBy("key", "task").agg(
+            F.count("*").alias("size"), F.min("place").alias("first")
+        )
+        earlier = F.sum("size").over(Window.partitionBy("key").orderBy("task")) - col("size")
+        shift = (earlier - col("first")).alias("shift")
+        shifts = work.keep(work.store(runs.select("key", "task", shift)))
+    part = F.call_function("div", col("place") + col("shift"), F.lit(turns_per_part))
+    cut = join_stored(placed, shifts, ["key", "task"]).select(*turns.columns, part.alias("part"))
+    return join_stored(whole, long, ["key"], "left_anti").unionByName(cut)
+
+
 def _messages(turns: Column) -> Column:
     """Fold ordered turns into escaped ``(role, texts)``, one for each run of a role."""
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql.functions import col
 
 from evenstep.llm.chat import audit_chats, format_chats, read_turns
+from evenstep.session import configured
 from tests.llm.corpus import by_id, table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -59,5 +60,21 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts_without_python(spark)
     assert "Python" not in chats._jdf.queryExecution().executedPlan().toString()
 
 
+def test_gaps_in_the_numbers_neither_cut_a_conversation_nor_keep_turns_apart(spark):
+    rows = [(1, -900, "user", "a"), (1, 10**12, "user", "b"), (1, None, "user", "c")]
+    (chat,) = format_chats(table(spark, TURNS, rows)).collect()
+    assert (chat.part, chat.text) == (0, "<turn>user<say>a<say>b<say>c</turn>\n")
+
+
+@pytest.mark.parametrize("number", ["bigint(NULL)", "id * id"])
+def test_parts_have_equal_sizes_however_the_turns_are_numbered(spark, number, tiny_limits):
+    columns = "IF(id < 900, NULL, 1) conv_id", f"{number} turn", "'user' role", "1000 + id text"
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chats = format_chats(spark.range(910).selectExpr(*columns), turns_per_part=100)
+    parts = chats.orderBy("conv_id", "part").select("part", read_turns(col("text"))["text"])
+    texts = [str(1000 + i) for i in range(910)]
+    assert parts.collect() == [(n % 9, texts[100 * n :][:100]) for n in range(10)]
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audit_chats(format_chats(table(spark, TURNS, []))).collect() == []
