@@ -5,6 +5,10 @@ and once more if their *draw*, a hash, is below the source's threshold. A histog
 draw's first bits shows in which bucket the threshold lies, and only that bucket is refined by
 further bits. So documents are never sorted or gathered by source, and the documents that a smaller
 target takes are among those of a larger one.
+
+A long document at the threshold can leave a small source far from its target. A *correction* then
+finds another threshold in the same way, among the documents that are no longer than the gap, and
+takes or gives back those below it.
 """
 
 from __future__ import annotations
@@ -46,6 +50,7 @@ class Mix:
     sizes: DataFrame
     sources: DataFrame
     seed: int
+    corrections: int
 
     @classmethod
     def plan(
@@ -55,6 +60,8 @@ class Mix:
         budget: float = 1.0,
         most_epochs: int = 1,
         seed: int = 0,
+        most_corrections: int = 0,
+        tolerance: float = 0.01,
     ) -> Mix:
         """Share ``budget`` times all words of ``(doc_id, source, text)`` among the sources.
 
@@ -63,19 +70,26 @@ class Mix:
 
         Null is a source of its own. A null or wordless text has size zero and is never taken. Rows
         with equal id and text, null ids included, have one draw and are taken alike.
+
+        :param most_corrections: how often to correct the sources that miss their target by more
+            than the share ``tolerance``. Each time halves a gap or better, as long as short
+            documents last. Mixes of different budgets are then nested but for those documents.
         """
         if budget < 0 or most_epochs < 1:
             raise ValueError("budget must not be negative, and most_epochs must be positive")
-        size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("bigint").alias("size")
         with WorkTables(documents.sparkSession, "mix") as work:
-            sizes = work.store(documents.select("doc_id", size, *_origin_and_draw(seed)))
+            sizes = work.store(documents.select("doc_id", _size(), *_origin_and_draw(seed)))
             targets = work.store(_targets(sizes, weights, budget, most_epochs))
             sources = work.store(targets.join(_thresholds(sizes, targets, work), "origin", "left"))
-            return cls(documents, work.keep(sizes), work.keep(sources), seed)
+            corrections, is_far = 0, F.abs("gap") > tolerance * col("target")
+            while corrections < most_corrections and not sources.where(is_far).isEmpty():
+                sources = work.store(_corrected(sizes, sources, is_far, corrections, work))
+                corrections += 1
+            return cls(documents, work.keep(sizes), work.keep(sources), seed, corrections)
 
     def accounts(self) -> DataFrame:
         """For each row, ``doc_id``, ``size``, ``source_size``, ``target`` and its ``copies``."""
-        copies = F.when(col("size") > 0, _copies()).otherwise(0).alias("copies")
+        copies = F.when(col("size") > 0, self._copies(col("size"))).otherwise(0).alias("copies")
         planned = join_stored(self.sizes, self.sources, ["origin"])
         return planned.select("doc_id", "size", "source_size", "target", copies)
 
@@ -86,12 +100,20 @@ class Mix:
         """
         worded = self.documents.where(col("text").rlike(_WORD))
         drawn = worded.select(F.struct("*").alias("row"), *_origin_and_draw(self.seed))
-        epochs = F.when(_copies() > 0, F.sequence(F.lit(0), _copies() - 1))
+        copies = self._copies(_size("row.text"))
+        epochs = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
         planned = join_stored(drawn, self.sources, ["origin"])
         repeated = planned.select("row", F.explode(epochs).alias("epoch"))
         numbered = col("row").withField("epoch", col("epoch"))
         return repeated.select(numbered.alias("row")).select("row.*")
 
+    def _copies(self, size: Column) -> Column:
+        return col("epochs") + _is_drawn(size, self.corrections).cast("int")
+
+
+def _size(text: str = "text") -> Column:
+    return F.zeroifnull(F.regexp_count(text, F.lit(_WORD))).cast("bigint").alias("size")
+
 
 def _origin_and_draw(seed: int) -> tuple[Column, Column]:
     """The source as a join key that is never null but sorts as it should, and the draw."""
@@ -100,8 +122,26 @@ def _origin_and_draw(seed: int) -> tuple[Column, Column]:
     return origin.alias("origin"), draw.alias("draw")
 
 
-def _copies() -> Column:
-    return col("epochs") + F.when(col("draw") < col("threshold"), 1).otherwise(0)
+def _is_drawn(size: Column, corrections: int) -> Column:
+    """Whether a document is taken once more than its source's whole epochs."""
+    drawn = col("draw") < F.zeroifnull("threshold")
+    for number in range(corrections):
+        gap, threshold = col(f"gap_{number}"), col(f"threshold_{number}")
+        drawn = F.when((col("draw") < threshold) & (size <= F.abs(gap)), gap > 0).otherwise(drawn)
+    return drawn
+
+
+def _corrected(
+    sizes: DataFrame, sources: DataFrame, is_far: Column, number: int, work: WorkTables
+) -> DataFrame:
+    """Add ``gap_<number>`` and the ``threshold_<number>`` that narrows it to the new ``gap``."""
+    far = sources.where(is_far).withColumn("wanted", F.abs("gap"))
+    helps = (col("size") <= col("wanted")) & (_is_drawn(col("size"), number) == (col("gap") < 0))
+    found = _thresholds(join_stored(sizes, far, ["origin"]).where(helps), far, work)
+    renamed = found.withColumnsRenamed({"threshold": f"threshold_{number}", "gap": "rest"})
+    rest = F.when(col("gap") < 0, -col("rest")).otherwise(col("rest"))
+    gaps = {f"gap_{number}": col("gap"), "gap": F.coalesce(rest, "gap")}
+    return sources.join(renamed, "origin", "left").withColumns(gaps).drop("rest")
 
 
 def _targets(sizes: DataFrame, weights: Weights, budget: float, most_epochs: int) -> DataFrame:
@@ -132,7 +172,7 @@ def _targets(sizes: DataFrame, weights: Weights, budget: float, most_epochs: int
 
 
 def _thresholds(sizes: DataFrame, targets: DataFrame, work: WorkTables) -> DataFrame:
-    """Per source that wants part of an epoch, the draw below which documents hold those words."""
+    """Per source, the draw below which documents hold the ``wanted`` words but for a ``gap``."""
     candidates = sizes.where(col("size") > 0).select("origin", "draw", "size")
     boundaries = targets.where(col("wanted") > 0).select(
         "origin", "wanted", F.lit(0).alias("low"), F.lit(2**_DRAW_BITS).alias("high")
@@ -145,15 +185,21 @@ def _thresholds(sizes: DataFrame, targets: DataFrame, work: WorkTables) -> DataF
         if boundaries.where(col("low") < col("high")).isEmpty():
             break
     is_nearer_with_last = (2 * col("wanted") > col("words")).cast("bigint")
-    return boundaries.select("origin", (col("low") + is_nearer_with_last).alias("threshold"))
+    return boundaries.select(
+        "origin",
+        (col("low") + is_nearer_with_last).alias("threshold"),
+        (col("wanted") - is_nearer_with_last * col("words")).alias("gap"),
+    )
 
 
 def _boundary_buckets(candidates: DataFrame, shift: int) -> DataFrame:
-    """Per source, the bucket in which the ``wanted`` words run out, and what is wanted of it."""
+    """Per source, the last bucket that the ``wanted`` words reach, and what is wanted of it."""
     histogram = candidates.groupBy("origin", "wanted", F.shiftright("draw", shift)).agg(
         F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high")
     )
-    below = F.sum("words").over(Window.partitionBy("origin").orderBy("low")) - col("words")
+    rising = Window.partitionBy("origin").orderBy("low")
+    below, is_last = F.sum("words").over(rising) - col("words"), F.lead("low").over(rising).isNull()
     still_wanted = (col("wanted") - below).alias("wanted")
-    rest = histogram.select("origin", still_wanted, "low", "high", "words")
-    return rest.where((col("wanted") >= 0) & (col("wanted") < col("words")))
+    rest = histogram.select("origin", still_wanted, "low", "high", "words", is_last.alias("last"))
+    runs_out = (col("wanted") < col("words")) | col("last")
+    return rest.where((col("wanted") >= 0) & runs_out).drop("last")

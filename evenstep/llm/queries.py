@@ -25,7 +25,8 @@ def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def standard_mix(documents: DataFrame) -> Mix:
     """One and a half times the corpus, by weights 3, 1, 2 in turn, with at most two epochs."""
-    return Mix.plan(documents, repeating_weights(3, 1, 2), budget=1.5, most_epochs=2)
+    weights = repeating_weights(3, 1, 2)
+    return Mix.plan(documents, weights, budget=1.5, most_epochs=2, most_corrections=3)
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import accumulate, cycle
+from itertools import accumulate, cycle, product
 
 import pytest
 
@@ -61,6 +61,34 @@ def test_thresholds_take_what_sorting_by_the_draw_would(spark, budget):
     assert {row.doc_id for row in mix.rows().collect()} == {row.doc_id for row in ordered[:count]}
 
 
+def test_a_smaller_budget_takes_part_of_what_a_larger_one_does(spark):
+    given = table(spark, DOCUMENTS, some_rows())
+    small, large = (
+        {row.doc_id for row in Mix.plan(given, repeating_weights(1), budget).rows().collect()}
+        for budget in (0.1, 0.2)
+    )
+    assert small < large
+
+
+def test_corrections_close_the_gaps_that_long_documents_leave(spark):
+    sources, sizes = "abcdefghijkl", [1_000] * 4 + [1 + i % 40 for i in range(150)]
+    places = enumerate(product(sources, sizes))
+    rows = [(i, source, "w " * size) for i, (source, size) in places] + [(-1, "lone", "w " * 5_000)]
+    given = table(spark, DOCUMENTS, rows)
+
+    def misses(most_corrections):
+        mix = Mix.plan(given, repeating_weights(1), 0.5, most_corrections=most_corrections)
+        accounts, mixed, taken = mix.accounts().collect(), mix.rows().collect(), Counter()
+        assert {row.doc_id for row in mixed} == {row.doc_id for row in accounts if row.copies}
+        for row in mixed:
+            taken[row.source] += len(row.text) // 2
+        return [taken[source] / accounts[0].target - 1 for source in [*sources, "lone"]]
+
+    (*before, lone_before), (*after, lone_after) = misses(0), misses(3)
+    assert min(before) < -0.03 and max(before) > 0.03
+    assert max(map(abs, after)) <= 0.01 and lone_after == lone_before
+
+
 def test_the_mixed_rows_are_those_of_the_accounts(spark, tiny_limits):
     rows = some_rows()[:200]
     given = table(spark, DOCUMENTS, [*rows, rows[50], (None, "a", "no id")])
