@@ -4,11 +4,14 @@ The method is that of Pomikálek, "Removing Boilerplate and Duplicate Content fr
 (2011). The first pass judges each block by its length, its share of link text and its share of stop
 words. The second lets the blocks that are too short to judge follow their nearest decided
 neighbours. Markup helps where a page has it: furniture such as ``<nav>`` is never text, and where
-``<article>`` or ``<main>`` holds text, nothing outside it is.
+``<article>`` or ``<main>`` holds text, nothing outside it is. Elsewhere the largest run of sibling
+paragraphs stands in for that markup.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -33,9 +36,17 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# The wording of legal notices, and of the headings above readers' comments.
+_NOTICE = re.compile(r"©|all rights reserved|(?:we use|site uses) cookies")
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader |leave a )?"
+    r"(?:comments?|reply|replies|responses?|commentaires?|kommentare?|comentarios?)(?: \(\d+\))?:?"
+)
+
 
 class Verdict(Enum):
     BAD = auto()
+    DOUBTFUL = auto()
     UNSURE = auto()
     LIKELY = auto()
     GOOD = auto()
@@ -66,10 +77,12 @@ class BlockRules:
         region = max(regions, default=Region.PAGE)
         if region > Region.PAGE:
             judged = [
-                (block, verdict)
+                (block, Verdict.UNSURE if verdict == Verdict.DOUBTFUL else verdict)
                 for block, verdict in judged
                 if block.context.region == region and not block.is_furniture
             ]
+        else:
+            judged = list(_settled_by_layout(judged))
         if all(verdict != Verdict.GOOD for _, verdict in judged):
             judged = [
                 (block, Verdict.GOOD if verdict == Verdict.LIKELY else verdict)
@@ -80,16 +93,19 @@ class BlockRules:
         return "\n\n".join(own[0].text for own, *around in neighboured if _is_text(own, *around))
 
     def _judge(self, block: Block) -> Verdict:
-        """The first pass. In a marked article, a table or a listing is unsure rather than bad."""
+        """The first pass. A listing or a notice is doubtful: it is text only inside the article."""
         size = len(block.text)
         if block.is_furniture or block.link_chars > self.most_links * size:
             return Verdict.BAD
+        text = block.text.lower()
+        if block.context.region == Region.PAGE and _NOTICE.search(text):
+            return Verdict.DOUBTFUL
         if size < self.short_chars:
             return Verdict.UNSURE
-        words = block.text.lower().split()
+        words = text.split()
         density = sum(map(self.stop_words.__contains__, words)) / len(words)
         if density < self.few_stop_words:
-            return Verdict.UNSURE if block.context.region > Region.PAGE else Verdict.BAD
+            return Verdict.DOUBTFUL
         is_prose = density >= self.many_stop_words and size >= self.long_chars
         return Verdict.GOOD if is_prose else Verdict.LIKELY
 
@@ -108,6 +124,50 @@ def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFram
     return pages.select("page_id", "url", extracted["text"].alias("text"))
 
 
+def _body(judged: list[_Judged]) -> list[int]:
+    """The places of the sibling blocks of one tag that hold most prose.
+
+    Any paragraph beside a title counts as prose. That finds short articles, and those in a language
+    whose stop words are not known.
+    """
+    usable = [(place, *own) for place, own in enumerate(judged) if own[1] != Verdict.BAD]
+    titled = {block.context.container for _, block, _ in usable if block.context.tag == "h1"}
+    prose = Counter()
+    for _, block, verdict in usable:
+        is_under_title = block.context.tag == "p" and block.context.container in titled
+        if is_under_title or verdict in (Verdict.LIKELY, Verdict.GOOD):
+            prose[block.run] += len(block.text)
+    largest = max(prose, key=prose.get, default=None)
+    return [place for place, block, _ in usable if block.run == largest]
+
+
+def _settled_by_layout(judged: list[_Judged]) -> Iterator[_Judged]:
+    """The verdicts on a page that does not mark its article, none of them doubtful.
+
+    The ``_body`` and the last title before it are likely at least. Only good blocks count before
+    that title, and none from a heading of comments after the body.
+    """
+    body = _body(judged)
+    first, last = (body[0], body[-1]) if body else (0, len(judged))
+    titles = [
+        place
+        for place, (block, verdict) in enumerate(judged[:first])
+        if block.context.tag == "h1" and verdict != Verdict.BAD
+    ]
+    start, article, in_comments = max(titles, default=0), {*titles[-1:], *body}, False
+    for place, (block, verdict) in enumerate(judged):
+        if place > last and block.context.heading:
+            in_comments |= bool(_COMMENTS_HEADING.fullmatch(block.text.lower()))
+        if in_comments:
+            yield block, Verdict.BAD
+        elif verdict == Verdict.GOOD:
+            yield block, verdict
+        elif place in article:
+            yield block, Verdict.LIKELY
+        else:
+            yield block, Verdict.BAD if place < start or verdict == Verdict.DOUBTFUL else verdict
+
+
 def _last_decided(judged: Iterable[_Judged]) -> Iterator[_Judged | None]:
     """For each block, the nearest good or bad one before it."""
     last = None

@@ -75,6 +75,11 @@ class Block:
     link_chars: int
     context: Context
 
+    @property
+    def run(self) -> tuple[int, str]:
+        """What the blocks of sibling elements with one tag have in common."""
+        return self.context.container, self.context.tag
+
     @property
     def is_furniture(self) -> bool:
         """A header is furniture too, but for the headings in an article's own header."""

@@ -50,6 +50,20 @@ CASES = {
         f"<div class=content-sidebar><h1>Title</h1><p>{PROSE}<div class=sidebar>{OTHER}",
         ["Title", PROSE],
     ),
+    "a listing stays among unmarked paragraphs, and notices around them go": (
+        f"""<div>We use cookies. {OTHER}</div><div>{OTHER[:90]}</div><div><h1>Title</h1><p>{PROSE}
+        <p>{KEYWORDS}</div><div>© {OTHER}</div>""",
+        ["Title", PROSE, KEYWORDS],
+    ),
+    "a heading starts the unmarked comments, but not inside the article": (
+        f"<div><p>{PROSE}<h2>Comments</h2><p>{PROSE}</div><h2>2 Comments</h2><div><p>{OTHER}",
+        [PROSE, "Comments", PROSE],
+    ),
+    "a language without known stop words": (
+        f"{LINKS}<div><h1>川</h1><p>{'夜に川の水が増えた。' * 9}<p>終わり。</div><div>{KEYWORDS}",
+        ["川", "夜に川の水が増えた。" * 9, "終わり。"],
+    ),
+    "unmarked scraps": (f"<div>Welcome</div>{LINKS}<p>{KEYWORDS}<p>© Us", []),
     "nothing but furniture": (f"<nav>{LINKS}</nav><article></article><footer>{PROSE}", []),
 }
 
@@ -73,6 +87,12 @@ def test_null_huge_and_repeated_pages(spark):
     assert extract_text(table(spark, PAGES, [])).collect() == []
 
 
+def test_the_rules_find_the_generated_articles_without_their_markup(sample):
+    pages, extract = [page["html"] for page in sample("pages")], BlockRules().main_text
+    exact = sum(extract(page.replace("article>", "div>")) == extract(page) for page in pages)
+    assert exact >= 0.98 * len(pages)
+
+
 def test_the_query_returns_the_whole_article_of_every_generated_page(spark, sample_dir, sample):
     for found, page in zip(by_id(page_texts(spark, sample_dir)), sample("pages"), strict=True):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
