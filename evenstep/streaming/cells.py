@@ -63,6 +63,13 @@ def admit(parcels: Iterable[bytes], cell_ms: int, late_until_ms: int | None) ->
     return merge_cells([cells], cell_ms)
 
 
+def latest_before(cells: pa.Table, boundary_ms: int) -> pa.Table:
+    """Merged cells, but of those before a boundary only each series' last."""
+    is_early = cells["latest_us"].to_numpy() // 1000 < boundary_ms
+    has_next = np.diff(series_codes(cells), append=-1) == 0
+    return cells.filter(~(has_next & np.roll(is_early, -1)))
+
+
 def pack(table: pa.Table) -> bytes:
     """A table in Arrow's compressed stream format."""
     sink = pa.BufferOutputStream()

@@ -21,7 +21,7 @@ from evenstep.operators.incremental import flatten_state, saved_boundaries, save
 from evenstep.operators.resample import window_values
 from evenstep.quality.provenance import call_label
 from evenstep.settings import BLOCK_WINDOWS
-from evenstep.streaming.cells import CELLS, merge_cells
+from evenstep.streaming.cells import CELLS, latest_before, merge_cells
 from evenstep.streaming.layout import Layout
 from evenstep.streaming.policy import DAWN_MS, Policy
 from evenstep.streaming.shards import ShardProcessor, Step, cells_by_shard
@@ -94,6 +94,10 @@ class Resampler(ShardProcessor):
         series = pa.concat_tables([series, seeds.filter(~has_points).select(_SERIES.names)])
         self.save([buckets, series], timer_ms=1)
 
+    def needed(self, arrived: pa.Table, watermark_ms: int | None) -> pa.Table:
+        """A cell of a settled window can only be a carry, so a flood of them shrinks to one."""
+        return latest_before(arrived, self._policy.boundary_ms(watermark_ms))
+
     def advance(
         self, state: list[pa.Table], arrived: pa.Table, watermark_ms: int | None, now_ms: int
     ) -> Step:

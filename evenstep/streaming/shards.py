@@ -109,6 +109,10 @@ class ShardProcessor(StatefulProcessor):
     ) -> Step:
         """Take in the ``arrived`` cells, which may be none, and emit what has become final."""
 
+    def needed(self, arrived: pa.Table, watermark_ms: int | None) -> pa.Table:
+        """Those of the merged cells that can still change what ``advance`` emits."""
+        return arrived
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
         schema = StructType().add("tables", ArrayType(BinaryType())).add("timer_ms", LongType())
@@ -125,7 +129,8 @@ class ShardProcessor(StatefulProcessor):
             if len(arrived) > self.layout.shard_cells:
                 can_wait = self._backlog.block_starts(arrived) > self._due_until_ms(timerValues)
                 self._backlog.put(arrived.filter(can_wait), self._merged)
-                arrived = arrived.filter(~can_wait)
+                watermark_ms = self.layout.watermark_ms(timerValues)
+                arrived = self.needed(arrived.filter(~can_wait), watermark_ms)
         return self._call(self.load(cancel_timer=True), arrived, timerValues)
 
     def handleExpiredTimer(

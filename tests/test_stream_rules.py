@@ -93,6 +93,20 @@ def test_each_window_is_emitted_once_from_the_points_known_by_then(history, poli
     assert sorted(windows_of(runs)) == sorted(expected)
 
 
+@thorough
+@given(HISTORIES, POLICIES)
+def test_the_cells_that_are_not_needed_change_no_window(history, policy):
+    processor, state, runs = resampler(policy), [], []
+    for points, watermark_ms in calls(history, policy.strict):
+        cells = processor.needed(merge_cells([as_cells(points)], SIZE_MS), watermark_ms)
+        boundary_us = policy.boundary_ms(watermark_ms) * 1000
+        settled = [cell["id"] for cell in cells.to_pylist() if cell["latest_us"] < boundary_us]
+        assert len(settled) == len(set(settled))
+        output, state, _ = processor.advance(state, cells, watermark_ms, now_ms=0)
+        runs += output.to_pylist()
+    assert sorted(windows_of(runs)) == sorted(windows_of(emitted(processor, history)))
+
+
 @thorough
 @given(HISTORIES)
 def test_each_silence_that_the_watermark_proves_is_reported_once(history):

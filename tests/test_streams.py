@@ -126,6 +126,15 @@ def test_a_backlog_of_hours_waits_in_bounded_blocks_and_equals_batch(spark, dest
     assert sum(sizes) > 43_000 and max(sizes) < 2_100
 
 
+def test_a_flood_of_late_points_leaves_its_latest_as_the_carry(spark, destination):
+    flood = [reading("A", -second, second, 1) for second in range(7, 3_000)]
+    rows = [reading("B", 100, 0, 0), *flood, reading("B", 103, 0, 2)]
+    with configured(spark, {SHARD_CELLS.key: 10}), Replay(breakpoints(spark, rows)) as replay:
+        processor = Processor(destination, Policy(strict=False), FEW_SERIES)
+        drain(processor.start(replay.release().stream()))
+    assert values_by_series(destination.read(spark, schemas.WINDOWS)) == {"A": [7, 7, 7]}
+
+
 def test_changes_of_a_dense_series_survive_a_restart_and_a_crash(spark, destination):
     rows = spark.range(0, 60_000, 1, 6).selectExpr(
         "IF(id % 5 > 0, 'hot', string(id % 7)) id",
