@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +16,11 @@ from evenstep.functions.epoch import floor_to, quotient, window_of
 from evenstep.functions.values import mean_with_carry, sum_or_zero
 from evenstep.operators.buckets import to_buckets
 from evenstep.operators.grid import Grid
-from evenstep.operators.joins import join_salted
+from evenstep.operators.joins import join_stored
 from evenstep.operators.lateness import judge_arrivals
 from evenstep.operators.resample import to_runs
 from evenstep.settings import WINDOW_MS
+from evenstep.sources.files import materialize
 
 
 def weigh_delays(
@@ -57,25 +60,29 @@ def weigh_delays(
 def weigh_window_sizes(points: DataFrame, sizes_ms: Sequence[int]) -> DataFrame:
     """For each size: the windows it would produce, and how far their values lie from the points.
 
-    No window is generated, and the points are joined once, to buckets that nest in all sizes.
+    No window is generated. Points are summed into buckets that nest in all sizes, and a bucket that
+    lies on one side of each window value gives its errors by its sum. Only the points of the other
+    buckets are joined to those values.
     """
     finest = Grid.covering(points, math.gcd(*sizes_ms))
     readings = points.select("id", window_of("time_us", finest.size_ms).alias("bucket_ms"), "value")
-    buckets, keys = _values_at_sizes(points, finest, sizes_ms), ["bucket_ms", "id"]
-    errors = {size: F.abs(col("value") - col(f"value_{size}")) for size in sizes_ms}
-    per_bucket = (
-        join_salted(readings, buckets, keys)
-        .groupBy(keys)
-        .agg(
-            F.max("carry_us").alias("carry_us"),
-            F.count("*").alias("point_count"),
-            *(F.sum(error).alias(f"error_{size}") for size, error in errors.items()),
-            *(F.max(error).alias(f"worst_{size}") for size, error in errors.items()),
-        )
+    buckets = materialize(_values_at_sizes(points, finest, sizes_ms), "buckets")
+    values = {size: col(f"value_{size}") for size in sizes_ms}
+    least, greatest, keys = col("least"), col("greatest"), ["bucket_ms", "id"]
+    straddles = reduce(or_, ((least < value) & (value < greatest) for value in values.values()))
+    summed = buckets.withColumns(
+        {
+            f"error_{size}": F.when(~straddles, F.abs(col("total") - col("point_count") * value))
+            for size, value in values.items()
+        }
+    )
+    straddling = buckets.where(straddles).select(*keys, *values.values())
+    singly = join_stored(readings, straddling, keys).select(
+        *(F.abs(col("value") - value).alias(f"error_{size}") for size, value in values.items())
     )
 
     def verdict(size: int) -> Column:
-        start = floor_to(col("bucket_ms"), size)
+        start, value = floor_to(col("bucket_ms"), size), values[size]
         windows_ahead = quotient(finest.coarsened(size).end_ms - start, size)
         windows = F.sum(F.when(F.isnull("carry_us"), windows_ahead))
         observed = F.count_if(~window_of("carry_us", size).eqNullSafe(start))
@@ -84,15 +91,16 @@ def weigh_window_sizes(points: DataFrame, sizes_ms: Sequence[int]) -> DataFrame:
             windows.alias("window_count"),
             (windows - observed).alias("filled_windows"),
             (F.sum(f"error_{size}") / F.sum("point_count")).alias("mean_error"),
-            F.max(f"worst_{size}").alias("max_error"),
+            F.max(F.greatest(greatest - value, value - least)).alias("max_error"),
         )
 
-    verdicts = per_bucket.agg(F.array(*map(verdict, sizes_ms)).alias("verdicts"))
+    errors = summed.unionByName(singly, allowMissingColumns=True)
+    verdicts = errors.agg(F.array(*map(verdict, sizes_ms)).alias("verdicts"))
     return verdicts.select(F.inline("verdicts")).where(F.isnotnull("window_count"))
 
 
 def _values_at_sizes(points: DataFrame, finest: Grid, sizes_ms: Sequence[int]) -> DataFrame:
-    """Each finest bucket with the time of its carry and its window's ``value_<size>`` per size."""
+    """Each finest bucket with its extremes, its carry's time and its windows' ``value_<size>``."""
     # Blocks are aligned to all sizes, so that no window is divided between two of them.
     common_ms = math.lcm(*sizes_ms)
     block_ms = max(common_ms, finest.block_ms - finest.block_ms % common_ms)
@@ -101,8 +109,9 @@ def _values_at_sizes(points: DataFrame, finest: Grid, sizes_ms: Sequence[int]) -
         start_ms=finest.start_ms - finest.start_ms % common_ms,
         block_windows=block_ms // finest.size_ms,
     )
+    extremes = F.min("value").alias("least"), F.max("value").alias("greatest")
     buckets = (
-        to_runs(to_buckets(points, grid.size_ms), grid)
+        to_runs(to_buckets(points, grid.size_ms, *extremes), grid)
         .where(col("run_start") == col("bucket_ms"))
         .withColumns({f"start_{size}": floor_to(col("bucket_ms"), size) for size in sizes_ms})
     )
@@ -115,4 +124,5 @@ def _values_at_sizes(points: DataFrame, finest: Grid, sizes_ms: Sequence[int]) -
         if size == grid.size_ms:
             value = mean_with_carry(col("total"), col("point_count"), col("carry_value"))
         buckets = buckets.withColumn(f"value_{size}", value)
-    return buckets.select("id", "bucket_ms", "carry_us", *(f"value_{size}" for size in sizes_ms))
+    summary = "id", "bucket_ms", "point_count", "total", "least", "greatest", "carry_us"
+    return buckets.select(*summary, *(f"value_{size}" for size in sizes_ms))
