@@ -28,7 +28,8 @@ def format_chats(
 
     ``loss_spans`` gives the ``start``, from zero, and the ``length``, in code points, of each text
     of ``trained_role``. A conversation is cut every ``turns_per_part`` turns into parts that are
-    transcripts of their own, so a huge one is spread over many tasks.
+    transcripts of their own, so a huge one is spread over many tasks. A last column, ``is_whole``,
+    marks the parts that are their conversation's only one.
 
     Turns are ordered by number, then role, then text. Numbers may have gaps and ties, and turns
     without one come last. A null role or text is empty, repeated rows all stay, and null ids form
@@ -46,14 +47,15 @@ def format_chats(
     ordered = F.sort_array(F.collect_list("turn")).alias("turns")
     return (
         _with_parts(keyed, turns_per_part)
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", "is_whole")
         .agg(ordered)
-        .select("conv_id", "part", _messages(col("turns")).alias("messages"))
+        .select("conv_id", "part", "is_whole", _messages(col("turns")).alias("messages"))
         .select(
             "conv_id",
             "part",
             F.array_join(F.transform("messages", _render), "").alias("text"),
             _loss_spans(col("messages"), trained_role).alias("loss_spans"),
+            "is_whole",
         )
     )
 
@@ -83,7 +85,8 @@ def audit_chats(transcripts: DataFrame) -> DataFrame:
     """Read transcripts back and digest each conversation, to compare it with its source.
 
     ``turns_sha256`` covers role, newline, text and newline of every turn, and ``loss_sha256`` the
-    ``masked_text``. A digest is sequential, so here a conversation's parts meet in one row.
+    ``masked_text``. A digest is sequential, so here a conversation's parts meet in one row. Whole
+    conversations are not shuffled again.
     """
     lines = F.transform(
         read_turns(col("text")),
@@ -91,10 +94,11 @@ def audit_chats(transcripts: DataFrame) -> DataFrame:
     )
     loss = masked_text(col("text"), col("loss_spans"))
     part = F.struct("part", lines.alias("lines"), loss.alias("loss"))
-    conversations = transcripts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
+    chars = F.length("text").cast("bigint")
+    whole = transcripts.where("is_whole").select("conv_id", F.array(part), chars)
+    divided = transcripts.where(~col("is_whole")).groupBy("conv_id")
+    gathered = divided.agg(F.sort_array(F.collect_list(part)), F.sum(chars))
+    conversations = whole.union(gathered).toDF("conv_id", "parts", "formatted_chars")
     all_lines, all_loss = F.flatten("parts.lines"), F.array_join("parts.loss", "")
     return conversations.select(
         "conv_id",
@@ -115,7 +119,7 @@ def unescape(text: Column) -> Column:
 
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each turn's ``part``. Only the conversations that have several are sorted for that.
+    """Add each turn's ``part`` and ``is_whole``. Only conversations of several parts are sorted.
 
     The sort spreads a conversation over tasks that each number their own rows. One row per task
     and conversation then says how far those numbers must be shifted.
@@ -123,7 +127,7 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     with WorkTables(turns.sparkSession, "chats") as work:
         lengths = turns.groupBy("key").count()
         long = work.store(lengths.where(col("count") > turns_per_part).select("key"))
-        whole = turns.withColumn("part", F.lit(0).cast("bigint"))
+        whole = turns.withColumns({"part": F.lit(0).cast("bigint"), "is_whole": F.lit(True)})
         if long.isEmpty():
             return whole
         ordered = join_stored(turns, work.keep(long), ["key"], "left_semi").orderBy("key", "turn")
@@ -136,8 +140,8 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         shift = (earlier - col("first")).alias("shift")
         shifts = work.keep(work.store(runs.select("key", "task", shift)))
     part = F.call_function("div", col("place") + col("shift"), F.lit(turns_per_part))
-    cut = join_stored(placed, shifts, ["key", "task"]).select(*turns.columns, part.alias("part"))
-    return join_stored(whole, long, ["key"], "left_anti").unionByName(cut)
+    cut = join_stored(placed, shifts, ["key", "task"]).select(*turns.columns, part, F.lit(False))
+    return join_stored(whole, long, ["key"], "left_anti").unionByName(cut.toDF(*whole.columns))
 
 
 def _messages(turns: Column) -> Column:
