@@ -19,6 +19,7 @@ OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>\n"
 
 _REST_OF_MARKER = r"(?=\\*(?:turn|say|/turn)>)"
 _SPANS = "array<struct<start: int, length: int>>"
+_NEIGHBOURS = ("role_before", "role_after")
 
 
 def format_chats(
@@ -27,9 +28,10 @@ def format_chats(
     """Turn rows of ``(conv_id, turn, role, text)`` into ``(conv_id, part, text, loss_spans)``.
 
     ``loss_spans`` gives the ``start``, from zero, and the ``length``, in code points, of each text
-    of ``trained_role``. A conversation is cut every ``turns_per_part`` turns into parts that are
-    transcripts of their own, so a huge one is spread over many tasks. A last column, ``is_whole``,
-    marks the parts that are their conversation's only one.
+    of ``trained_role``. A conversation is cut every ``turns_per_part`` turns, so a huge one is
+    spread over many tasks; joined in order, its parts are the same transcript wherever the cuts
+    fall. Two more columns describe a part: ``open_role`` is the role of the message inside which it
+    starts, if any, and ``is_whole`` says that it is its conversation's only one.
 
     Turns are ordered by number, then role, then text. Numbers may have gaps and ties, and turns
     without one come last. A null role or text is empty, repeated rows all stay, and null ids form
@@ -44,32 +46,45 @@ def format_chats(
         F.xxhash64("conv_id").alias("key"),
         F.struct(number.alias("number"), role.alias("role"), text.alias("text")).alias("turn"),
     )
-    ordered = F.sort_array(F.collect_list("turn")).alias("turns")
-    return (
+    parts = (
         _with_parts(keyed, turns_per_part)
         .groupBy("conv_id", "part", "is_whole")
-        .agg(ordered)
-        .select("conv_id", "part", "is_whole", _messages(col("turns")).alias("messages"))
-        .select(
-            "conv_id",
-            "part",
-            F.array_join(F.transform("messages", _render), "").alias("text"),
-            _loss_spans(col("messages"), trained_role).alias("loss_spans"),
-            "is_whole",
+        .agg(
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            *(F.max(name).alias(name) for name in _NEIGHBOURS),
         )
     )
+    first_role, last_role = (F.try_element_at("turns.role", F.lit(end)) for end in (1, -1))
+    merged = parts.select(
+        "conv_id",
+        "part",
+        "is_whole",
+        _messages(col("turns")).alias("messages"),
+        F.when(col("role_before") == first_role, first_role).alias("open_role"),
+        col("role_after").eqNullSafe(last_role).alias("ends_open"),
+    )
+    messages, starts_open = col("messages"), col("open_role").isNotNull()
+    return merged.select(
+        "conv_id",
+        "part",
+        _render(messages, starts_open, col("ends_open")).alias("text"),
+        _loss_spans(messages, starts_open, trained_role).alias("loss_spans"),
+        "open_role",
+        "is_whole",
+    )
 
 
-def read_turns(transcript: Column) -> Column:
-    """The array of ``(role, text)`` from which a transcript was made."""
+def read_turns(transcript: Column, open_role: Column | None = None) -> Column:
+    """The array of ``(role, text)`` from which a transcript, or a part of one, was made."""
 
     def turns_of(fields: Column) -> Column:
-        role = unescape(fields[0]).alias("role")
+        stated_role = unescape(F.substr(fields[0], F.lit(len(OPEN) + 1)))
+        role = F.when(fields[0] != "", stated_role).otherwise(open_role).alias("role")
         texts = F.slice(fields, 2, F.size(fields))
         return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
     lines = F.filter(F.split(transcript, CLOSE), lambda line: line != "")
-    fields = F.transform(lines, lambda line: F.split(F.substr(line, F.lit(len(OPEN) + 1)), SAY))
+    fields = F.transform(lines, lambda line: F.split(line, SAY))
     return F.flatten(F.transform(fields, turns_of))
 
 
@@ -89,7 +104,7 @@ def audit_chats(transcripts: DataFrame) -> DataFrame:
     conversations are not shuffled again.
     """
     lines = F.transform(
-        read_turns(col("text")),
+        read_turns(col("text"), col("open_role")),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
     loss = masked_text(col("text"), col("loss_spans"))
@@ -122,12 +137,14 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Add each turn's ``part`` and ``is_whole``. Only conversations of several parts are sorted.
 
     The sort spreads a conversation over tasks that each number their own rows. One row per task
-    and conversation then says how far those numbers must be shifted.
+    and conversation then says how far those numbers must be shifted. Rows without a turn tell a
+    part the roles just across its cuts.
     """
     with WorkTables(turns.sparkSession, "chats") as work:
         lengths = turns.groupBy("key").count()
         long = work.store(lengths.where(col("count") > turns_per_part).select("key"))
-        whole = turns.withColumns({"part": F.lit(0).cast("bigint"), "is_whole": F.lit(True)})
+        alone = dict.fromkeys(_NEIGHBOURS, F.lit(None).cast("string"))
+        whole = turns.withColumns({"part": F.lit(0).cast("long"), "is_whole": F.lit(True), **alone})
         if long.isEmpty():
             return whole
         ordered = join_stored(turns, work.keep(long), ["key"], "left_semi").orderBy("key", "turn")
@@ -136,12 +153,33 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         runs = placed.groupBy("key", "task").agg(
             F.count("*").alias("size"), F.min("place").alias("first")
         )
-        earlier = F.sum("size").over(Window.partitionBy("key").orderBy("task")) - col("size")
+        conversation = Window.partitionBy("key")
+        earlier = F.sum("size").over(conversation.orderBy("task")) - col("size")
         shift = (earlier - col("first")).alias("shift")
-        shifts = work.keep(work.store(runs.select("key", "task", shift)))
-    part = F.call_function("div", col("place") + col("shift"), F.lit(turns_per_part))
-    cut = join_stored(placed, shifts, ["key", "task"]).select(*turns.columns, part, F.lit(False))
-    return join_stored(whole, long, ["key"], "left_anti").unionByName(cut.toDF(*whole.columns))
+        total = F.sum("size").over(conversation).alias("total")
+        shifts = work.keep(work.store(runs.select("key", "task", shift, total)))
+    cut = _cut(join_stored(placed, shifts, ["key", "task"]), turns_per_part)
+    uncut = join_stored(whole, long, ["key"], "left_anti")
+    return uncut.select(cut.columns).unionByName(cut)
+
+
+def _cut(placed: DataFrame, turns_per_part: int) -> DataFrame:
+    """Send each turn to its part, and the role of one at a cut also to the part across it."""
+    number, role = col("place") + col("shift"), col("turn.role")
+    part = F.call_function("div", number, F.lit(turns_per_part))
+
+    def sent(step: int, **given: Column) -> Column:
+        fields = (given.get(name, F.lit(None)).alias(name) for name in ("turn", *_NEIGHBOURS))
+        return F.struct((part + step).alias("part"), *fields)
+
+    follows_cut = (number % turns_per_part == 0) & (number > 0)
+    precedes_cut = ((number + 1) % turns_per_part == 0) & (number + 1 < col("total"))
+    rows = F.array(
+        sent(0, turn=col("turn")),
+        F.when(follows_cut, sent(-1, role_after=role)),
+        F.when(precedes_cut, sent(1, role_before=role)),
+    )
+    return placed.select("conv_id", F.lit(False).alias("is_whole"), F.inline(F.array_compact(rows)))
 
 
 def _messages(turns: Column) -> Column:
@@ -163,11 +201,19 @@ def _messages(turns: Column) -> Column:
     return F.aggregate(F.transform(turns, alone), nothing, add)
 
 
-def _render(message: Column) -> Column:
-    return F.concat(F.lit(OPEN), F.concat_ws(SAY, message["role"], message["texts"]), F.lit(CLOSE))
+def _render(messages: Column, starts_open: Column, ends_open: Column) -> Column:
+    """Concatenate messages, without the markers that the neighbouring parts write."""
+
+    def line(message: Column, place: Column) -> Column:
+        head = F.concat(F.lit(OPEN), message["role"])
+        head = F.when(starts_open & (place == 0), "").otherwise(head)
+        tail = F.when(ends_open & (place == F.size(messages) - 1), "").otherwise(CLOSE)
+        return F.concat(F.concat_ws(SAY, head, message["texts"]), tail)
+
+    return F.array_join(F.transform(messages, line), "")
 
 
-def _loss_spans(messages: Column, trained_role: str) -> Column:
+def _loss_spans(messages: Column, starts_open: Column, trained_role: str) -> Column:
     """Walk through the rendered messages, and note where the trained role's texts lie."""
 
     def walked(position: Column, spans: Column) -> Column:
@@ -188,4 +234,5 @@ def _loss_spans(messages: Column, trained_role: str) -> Column:
             lambda end: walked(end["position"] + len(CLOSE), end["spans"]),
         )
 
-    return F.aggregate(messages, walked(F.lit(0), F.array().cast(_SPANS)), pass_message)["spans"]
+    unwritten = F.when(starts_open, len(OPEN) + F.length(messages[0]["role"])).otherwise(0)
+    return F.aggregate(messages, walked(-unwritten, F.array().cast(_SPANS)), pass_message)["spans"]

@@ -60,6 +60,20 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts_without_python(spark)
     assert "Python" not in chats._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 3, 20])
+def test_the_parts_join_to_the_same_transcript_and_mask_wherever_it_is_cut(spark, turns_per_part):
+    rng = random.Random(2)
+    roles = rng.choices(["assistant", "assistant", "<say>", None], k=60)
+    rows = [(1, turn, role, "".join(rng.choices(PIECES, k=3))) for turn, role in enumerate(roles)]
+    turns = table(spark, TURNS, rows)
+    (whole,) = format_chats(turns).collect()
+    text, spans = "", []
+    for part in format_chats(turns, turns_per_part=turns_per_part).orderBy("part").collect():
+        spans += [(len(text) + start, length) for start, length in part.loss_spans]
+        text += part.text
+    assert (text, spans) == (whole.text, whole.loss_spans)
+
+
 def test_gaps_in_the_numbers_neither_cut_a_conversation_nor_keep_turns_apart(spark):
     rows = [(1, -900, "user", "a"), (1, 10**12, "user", "b"), (1, None, "user", "c")]
     (chat,) = format_chats(table(spark, TURNS, rows)).collect()
