@@ -5,7 +5,8 @@ The method is that of Pomikálek, "Removing Boilerplate and Duplicate Content fr
 words. The second lets the blocks that are too short to judge follow their nearest decided
 neighbours. Markup helps where a page has it: furniture such as ``<nav>`` is never text, and where
 ``<article>`` or ``<main>`` holds text, nothing outside it is. Elsewhere the largest run of sibling
-paragraphs stands in for that markup.
+paragraphs stands in for that markup. Readers' comments and the teasers of other articles are told
+from the article by where they lie relative to that run and to the title.
 """
 
 from __future__ import annotations
@@ -39,10 +40,13 @@ STOP_WORDS = frozenset(
 # The wording of legal notices, and of the headings above readers' comments.
 _NOTICE = re.compile(r"©|all rights reserved|(?:we use|site uses) cookies")
 _COMMENTS_HEADING = re.compile(
-    r"(?:\d+ |reader |leave a )?"
-    r"(?:comments?|reply|replies|responses?|commentaires?|kommentare?|comentarios?)(?: \(\d+\))?:?"
+    r"(?:(?:\d+ |reader |leave a )?(?:comments?|replies|commentaires?|kommentare?|comentarios?)"
+    r"|(?:\d+ |reader |leave a )(?:reply|responses?)|responses(?= ))(?: \(\d+\))?:?"
 )
 
+# Elements in which an article holds what is not prose.
+_LISTING_TAGS = frozenset("blockquote dd li pre td".split())
+
 
 class Verdict(Enum):
     BAD = auto()
@@ -72,15 +76,12 @@ class BlockRules:
         return text or self._text_of(split_blocks(html, trust_titles=True))
 
     def _text_of(self, blocks: list[Block]) -> str:
-        judged = [(block, self._judge(block)) for block in blocks]
+        judged = _without_comments([(block, self._judge(block)) for block in blocks])
+        judged = _without_other_articles(judged)
         regions = (block.context.region for block, verdict in judged if verdict != Verdict.BAD)
         region = max(regions, default=Region.PAGE)
         if region > Region.PAGE:
-            judged = [
-                (block, Verdict.UNSURE if verdict == Verdict.DOUBTFUL else verdict)
-                for block, verdict in judged
-                if block.context.region == region and not block.is_furniture
-            ]
+            judged = list(_settled_by_markup(judged, region))
         else:
             judged = list(_settled_by_layout(judged))
         if all(verdict != Verdict.GOOD for _, verdict in judged):
@@ -94,11 +95,14 @@ class BlockRules:
 
     def _judge(self, block: Block) -> Verdict:
         """The first pass. A listing or a notice is doubtful: it is text only inside the article."""
-        size = len(block.text)
-        if block.is_furniture or block.link_chars > self.most_links * size:
+        size, in_article = len(block.text), block.context.region == Region.ARTICLE
+        if block.is_furniture:
             return Verdict.BAD
+        if block.link_chars > self.most_links * size:
+            is_own = in_article and (block.is_title or _is_sentence_around_link(block))
+            return Verdict.UNSURE if is_own else Verdict.BAD
         text = block.text.lower()
-        if block.context.region == Region.PAGE and _NOTICE.search(text):
+        if not in_article and _NOTICE.search(text):
             return Verdict.DOUBTFUL
         if size < self.short_chars:
             return Verdict.UNSURE
@@ -124,45 +128,128 @@ def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFram
     return pages.select("page_id", "url", extracted["text"].alias("text"))
 
 
-def _body(judged: list[_Judged]) -> list[int]:
-    """The places of the sibling blocks of one tag that hold most prose.
+def _is_sentence_around_link(block: Block) -> bool:
+    has_own_words = block.link_chars < len(block.text) - 1
+    return block.context.tag == "p" and has_own_words and block.text.endswith((".", "!", "?"))
+
+
+def _prose_sizes(judged: list[_Judged]) -> Iterator[int]:
+    """The length of each block that is prose, and zero for the others.
 
     Any paragraph beside a title counts as prose. That finds short articles, and those in a language
     whose stop words are not known.
     """
-    usable = [(place, *own) for place, own in enumerate(judged) if own[1] != Verdict.BAD]
-    titled = {block.context.container for _, block, _ in usable if block.context.tag == "h1"}
-    prose = Counter()
-    for _, block, verdict in usable:
+    titled = {judged[place][0].context.container for place in _titles(judged)}
+    for block, verdict in judged:
         is_under_title = block.context.tag == "p" and block.context.container in titled
-        if is_under_title or verdict in (Verdict.LIKELY, Verdict.GOOD):
-            prose[block.run] += len(block.text)
+        is_prose = is_under_title or verdict in (Verdict.LIKELY, Verdict.GOOD)
+        yield len(block.text) if is_prose and verdict != Verdict.BAD else 0
+
+
+def _titles(judged: list[_Judged]) -> list[int]:
+    return [
+        place
+        for place, (block, verdict) in enumerate(judged)
+        if block.is_title and verdict != Verdict.BAD and not _heads_comments(block)
+    ]
+
+
+def _heads_comments(block: Block) -> bool:
+    return block.context.heading and bool(_COMMENTS_HEADING.fullmatch(block.text.lower()))
+
+
+def _body(judged: list[_Judged]) -> list[int]:
+    """The places of the sibling blocks of one tag that hold most prose."""
+    prose = Counter()
+    for (block, _), size in zip(judged, _prose_sizes(judged)):
+        if size:
+            prose[block.run] += size
     largest = max(prose, key=prose.get, default=None)
-    return [place for place, block, _ in usable if block.run == largest]
+    return [
+        place
+        for place, (block, verdict) in enumerate(judged)
+        if verdict != Verdict.BAD and block.run == largest
+    ]
+
+
+def _without_comments(judged: list[_Judged]) -> list[_Judged]:
+    """The blocks before the first heading of comments that follows the title and the prose.
+
+    A heading after which the largest run of prose so far goes on is one of the article's own, and
+    one in furniture says nothing about what follows that furniture.
+    """
+    headings = {
+        place
+        for place, (block, _) in enumerate(judged)
+        if _heads_comments(block) and not block.is_furniture
+    }
+    if not headings:
+        return judged
+    last_title = max(_titles(judged), default=-1)
+    run_ends = {block.run: place for place, (block, _) in enumerate(judged)}
+    prose, largest = Counter(), None
+    for place, ((block, _), size) in enumerate(zip(judged, _prose_sizes(judged))):
+        if place in headings and largest and place > max(last_title, run_ends[largest]):
+            return judged[:place]
+        prose[block.run] += size
+        if prose[block.run] > prose[largest]:
+            largest = block.run
+    return judged
+
+
+def _without_other_articles(judged: list[_Judged]) -> list[_Judged]:
+    """Drop the article elements that are teasers or comments.
+
+    Beside an article with a title and prose, those are all that have no title. Beside an unmarked
+    text under a title, they are those headed by a link. The one that holds the ``_body`` stays.
+    """
+    scopes = {block.context.article for block, verdict in judged if verdict != Verdict.BAD}
+    if len(scopes) < 2 or not (body := _body(judged)):
+        return judged
+    own = judged[body[0]][0].context
+    titles = [judged[place][0].context for place in _titles(judged)]
+    titled = {title.article for title in titles} - {0}
+    sized = zip(judged, _prose_sizes(judged))
+    if any(size and block.context.article in titled for (block, _), size in sized):
+        others = scopes - titled
+    elif any(title.container == own.container for title in titles):
+        rejected = (block for block, verdict in judged if verdict == Verdict.BAD)
+        others = {b.context.article for b in rejected if b.context.heading and not b.is_furniture}
+    else:
+        return judged
+    others -= {0, own.article}
+    return [(block, verdict) for block, verdict in judged if block.context.article not in others]
+
+
+def _settled_by_markup(judged: list[_Judged], region: Region) -> Iterator[_Judged]:
+    """The verdicts within a marked region, none of them doubtful.
+
+    Furniture is left out. So are the notices around the ``_body``, unless the region is an article.
+    """
+    inside = [own for own in judged if own[0].context.region == region and not own[0].is_furniture]
+    body = _body(inside) if region == Region.MAIN else []
+    for place, (block, verdict) in enumerate(inside):
+        if verdict != Verdict.DOUBTFUL:
+            yield block, verdict
+        elif not body or body[0] <= place <= body[-1] or not _NOTICE.search(block.text.lower()):
+            yield block, Verdict.UNSURE
 
 
 def _settled_by_layout(judged: list[_Judged]) -> Iterator[_Judged]:
     """The verdicts on a page that does not mark its article, none of them doubtful.
 
-    The ``_body`` and the last title before it are likely at least. Only good blocks count before
-    that title, and none from a heading of comments after the body.
+    The ``_body``, the listings within it and the last title before it are likely at least. Only
+    good blocks count before that title.
     """
     body = _body(judged)
-    first, last = (body[0], body[-1]) if body else (0, len(judged))
-    titles = [
-        place
-        for place, (block, verdict) in enumerate(judged[:first])
-        if block.context.tag == "h1" and verdict != Verdict.BAD
-    ]
-    start, article, in_comments = max(titles, default=0), {*titles[-1:], *body}, False
+    first, last = (body[0], body[-1]) if body else (0, 0)
+    titles = _titles(judged[:first])
+    start, article = max(titles, default=0), {*titles[-1:], *body}
     for place, (block, verdict) in enumerate(judged):
-        if place > last and block.context.heading:
-            in_comments |= bool(_COMMENTS_HEADING.fullmatch(block.text.lower()))
-        if in_comments:
-            yield block, Verdict.BAD
-        elif verdict == Verdict.GOOD:
+        is_listing = verdict == Verdict.DOUBTFUL and block.context.tag in _LISTING_TAGS
+        if verdict == Verdict.GOOD:
             yield block, verdict
-        elif place in article:
+        elif place in article or (is_listing and first < place < last):
             yield block, Verdict.LIKELY
         else:
             yield block, Verdict.BAD if place < start or verdict == Verdict.DOUBTFUL else verdict

@@ -22,6 +22,7 @@ _UNSEEN = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
+_HIDING_STYLES = ("display:none", "visibility:hidden")
 
 # Elements that end without an end tag where the next of their kind starts.
 _SIBLINGS = frozenset("a dd dt li td th tr".split())
@@ -38,8 +39,14 @@ _FURNITURE_NAMES = frozenset(
     widget""".split()
 )
 
-# Classes that describe a layout or a topic, such as has-sidebar, and not the element itself.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+# Names that mark furniture even as part of a longer word, and the labels above adverts.
+_FURNITURE_STEM = re.compile("adsby|advert|breadcrumb|comment(?!ary)|disqus|footer|navbar|sidebar")
+_ADVERT_LABELS = frozenset("advertisement anzeige publicidad publicité sponsored werbung".split())
+
+# Classes that describe a layout, a topic or a state, such as has-sidebar, and not the element.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"^(?:category|has|no|tag|with)[-_]|[-_](?:closed|disabled|enabled|free|open)$"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -61,6 +68,9 @@ class Context(NamedTuple):
     header: bool = False
     heading: bool = False
     link: bool = False
+    code: bool = False
+    # The number in the page of the innermost article element.
+    article: int = 0
     # The innermost block element's number in the page and depth, and the number of its parent.
     element: int = 0
     depth: int = 0
@@ -80,12 +90,17 @@ class Block:
         """What the blocks of sibling elements with one tag have in common."""
         return self.context.container, self.context.tag
 
+    @property
+    def is_title(self) -> bool:
+        return self.context.tag == "h1"
+
     @property
     def is_furniture(self) -> bool:
-        """A header is furniture too, but for the headings in an article's own header."""
+        """Headers and advert labels are furniture too, but the headings of an article are not."""
         context = self.context
-        is_title = context.heading and context.region > Region.PAGE
-        return context.furniture or (context.header and not is_title)
+        if context.heading and context.region > Region.PAGE:
+            return context.furniture
+        return context.furniture or context.header or self.text.lower() in _ADVERT_LABELS
 
 
 def split_blocks(html: str, trust_titles: bool = False) -> list[Block]:
@@ -177,15 +192,19 @@ class _BlockParser(HTMLParser):
     def _context_of(self, tag: str, attributes: dict[str, str | None]) -> Context:
         outer, role = self._open[-1], attributes.get("role")
         is_main = "main" in (tag, role)
-        is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
-        names = _names(attributes) if attributes and tag not in ("html", "body") else frozenset()
+        is_article = "article" in (tag, role)
+        is_article |= attributes.get("itemprop") == "articleBody" and not outer.article
+        is_block = tag in _BLOCKS
+        is_in_code = outer.code and not is_block
+        is_named = attributes and tag not in ("html", "body") and not is_in_code
+        names = _names(tag, attributes) if is_named else frozenset()
         is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
-        is_furniture |= not names.isdisjoint(_FURNITURE_NAMES)
-        style = (attributes.get("style") or "").replace(" ", "")
-        is_hidden = "hidden" in attributes or "display:none" in style
+        is_furniture |= any(n in _FURNITURE_NAMES or _FURNITURE_STEM.search(n) for n in names)
+        style = (attributes.get("style") or "").replace(" ", "").lower()
+        is_hidden = "hidden" in attributes or any(rule in style for rule in _HIDING_STYLES)
+        is_own_anchor = outer.heading and (attributes.get("href") or "").startswith("#")
         self._elements += 1
         is_furniture &= self._elements not in self._never_furniture
-        is_block = tag in _BLOCKS
         return Context(
             tag,
             Region.ARTICLE if is_article else max(outer.region, Region(is_main)),
@@ -193,13 +212,18 @@ class _BlockParser(HTMLParser):
             furniture=(outer.furniture or is_furniture) and not is_main,
             header=(outer.header or tag == "header" or "header" in names) and not is_main,
             heading=outer.heading or tag in _HEADINGS,
-            link=outer.link or (tag == "a" and "href" in attributes),
+            link=outer.link or (tag == "a" and "href" in attributes and not is_own_anchor),
+            code=tag in ("pre", "code") or is_in_code,
+            article=self._elements if is_article else outer.article,
             element=self._elements if is_block else outer.element,
             depth=len(self._open) if is_block else outer.depth,
             container=outer.element if is_block else outer.container,
         )
 
 
-def _names(attributes: dict[str, str | None]) -> frozenset[str]:
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))
+def _names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    """The words of an element's classes and id. A heading's id only repeats its text."""
+    given = ("class",) if tag in _HEADINGS else ("class", "id")
+    names = (name for attribute in given for name in (attributes.get(attribute) or "").split())
+    telling = " ".join(name for name in names if not _DESCRIPTIVE_CLASS.search(name))
+    return frozenset(map(str.lower, _NAME_WORD.findall(telling)))

@@ -16,6 +16,8 @@ PROSE = ("The river rose in the night, and by dawn it was over the lower road. "
 OTHER = PROSE.replace("river", "flood")
 KEYWORDS = "cheap flights hotels cars deals offers tickets bargains cruises tours insurance visas"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>All the news of the day</a></ul>"
+STORY = f"<h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p>"
+TOLD = ["Title", PROSE, PROSE]
 FRAGMENTS = "<p> </p> <![x <!-- <a </div> <article> &#x & < > a <br> </".split()
 
 CASES = {
@@ -63,6 +65,61 @@ CASES = {
         f"{LINKS}<div><h1>川</h1><p>{'夜に川の水が増えた。' * 9}<p>終わり。</div><div>{KEYWORDS}",
         ["川", "夜に川の水が増えた。" * 9, "終わり。"],
     ),
+    "comments and teasers that are article elements": (
+        f"<article>{STORY}<article><p>{OTHER}</article></article><article><h3>Next</h3><p>{OTHER}",
+        TOLD,
+    ),
+    "a teaser is the only article element": (
+        f"<div>{STORY}</div><article><h3><a href=/n>Next</a></h3><p>{OTHER}</article>",
+        TOLD,
+    ),
+    "the body in an article element of its own": (
+        f"<article><h1>Title</h1><p>Lead.</p><article><p>{PROSE}<p>{OTHER}</article></article>",
+        ["Title", "Lead.", PROSE, OTHER],
+    ),
+    "articles of equal standing": (
+        f"<article><h2>One</h2><p>{PROSE}</article><article><h2>Two</h2><p>{OTHER}</article>",
+        ["One", PROSE, "Two", OTHER],
+    ),
+    "comments in the main element that outweigh the article": (
+        f"<main>{STORY}<div><h2>3 Comments</h2><p>{OTHER}<p>{OTHER}<p>{OTHER}</div></main>",
+        TOLD,
+    ),
+    "headings of comments before the title or in furniture": (
+        f"""<div><p>{OTHER[:90]}</p><h3>Comments</h3>{LINKS}</div><article><h1>Title</h1><p>Lead.
+        <aside><h3>Comments</h3></aside><div><p>{PROSE}</div></article>""",
+        ["Title", "Lead.", PROSE],
+    ),
+    "a section about responses": (
+        f"<article>{STORY}<section><h2 id=social-responses>Responses</h2><p>{OTHER}</article>",
+        [*TOLD, "Responses", OTHER],
+    ),
+    "highlighted code": (
+        f"<article>{STORY}<pre><code>x = 1 <span class=comment># one</span></code></pre></article>",
+        [*TOLD, "x = 1 # one"],
+    ),
+    "a listing of another tag among unmarked paragraphs": (
+        f"<div>{STORY}<pre>{KEYWORDS}</pre><div>{KEYWORDS}!</div><p>{OTHER}</div>",
+        [*TOLD, KEYWORDS, OTHER],
+    ),
+    "links that are the article's own words": (
+        f"""<article><h1><a href=/p>Title</a></h1><p>{PROSE}<h2><a href=#s>Part</a></h2>
+        <p>See <a href=/r>the annual report</a>.<p>More: <a href=/m>other stories</a><p>{OTHER}""",
+        ["Title", PROSE, "Part", "See the annual report.", OTHER],
+    ),
+    "a class that states a condition": (
+        f"<article class='commentary comments-open'>{STORY}</article><div><p>{OTHER}</div>",
+        TOLD,
+    ),
+    "furniture names within longer words": (
+        f"<div>{STORY}</div><ol class=commentlist><li>{OTHER}</ol><div id=leftsidebar>{OTHER}",
+        TOLD,
+    ),
+    "a notice, an advert label and hidden text in the main element": (
+        f"""<main><div>We use cookies.</div><div>{STORY}<div>Advertisement</div>
+        <p style="DISPLAY: none">{OTHER}<p style="visibility: hidden">{OTHER}</div></main>""",
+        TOLD,
+    ),
     "unmarked scraps": (f"<div>Welcome</div>{LINKS}<p>{KEYWORDS}<p>© Us", []),
     "nothing but furniture": (f"<nav>{LINKS}</nav><article></article><footer>{PROSE}", []),
 }
