@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import Protocol
 
 import numpy as np
@@ -21,9 +22,11 @@ from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
 
 from evenstep.llm.arrays import from_lists, offsets_of, run_offsets, to_lists
-from evenstep.llm.tables import group_count
+from evenstep.llm.tables import group_count, other_columns
 from evenstep.llm.words import Texts, chunks
+from evenstep.operators.joins import join_stored
 from evenstep.settings import Limit
+from evenstep.sources.files import materialize
 
 # Bytes of text in one block of documents.
 BLOCK_BYTES = Limit("spark.evenstep.llm.blockBytes", 2 * 2**20)
@@ -37,6 +40,9 @@ RELAY_BLOCKS = Limit("spark.evenstep.llm.relayBlocks", 200_000)
 # Typical bytes of a word with its space; it only steers how work is divided.
 WORD_BYTES = 6
 
+# Equal rows hash to one block, which can take this many of them.
+_MOST_ROWS_PER_ID = 16
+
 _ROW_BYTES = 32
 _ANSWERS = "block bigint, bucket bigint, counts array<bigint>"
 
@@ -55,7 +61,7 @@ class Corpus:
     """The ``doc_id`` and ``text`` of a table, dealt by hash into blocks of bounded size.
 
     A block reaches a function as an Arrow table of ``block``, ``doc_id`` and ``text``. Its rows and
-    their order depend on the data alone, so a task that is run again sees the same block.
+    their order are the same in every pass, and in a task that is run again.
     """
 
     def __init__(self, documents: DataFrame) -> None:
@@ -130,23 +136,47 @@ class Corpus:
         facts: DataFrame,
         function: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType | str,
-        *carried: Column,
+        whole_rows: bool = False,
     ) -> DataFrame:
-        """Call ``function`` with each block, ``carried`` columns included, and its ``facts``."""
+        """Call ``function`` with each block and its ``facts``.
+
+        :param whole_rows: the block also has the documents' ``other_columns``.
+        """
 
         def in_order(block: pa.Table, own_facts: pa.Table) -> pa.Table:
             ordered = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             return function(ordered, own_facts)
 
-        met = self._grouped(*carried).cogroup(facts.groupBy("block"))
+        met = self._grouped(whole_rows).cogroup(facts.groupBy("block"))
         return met.applyInArrow(in_order, schema)
 
-    def _grouped(self, *carried: Column) -> GroupedData:
+    def _grouped(self, whole_rows: bool = False) -> GroupedData:
+        rows = self._rows if whole_rows else self._rows.drop("row")
+        return rows.repartition("block").groupBy("block")
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """The documents with their ``block``.
+
+        No hash parts equal rows, so those of a frequent id, null included, are dealt by position.
+        Positions may differ from scan to scan, so these rows are stored with their blocks.
+        """
+
+        def dealt(rows: DataFrame, *by: Column | str) -> DataFrame:
+            block = F.pmod(F.xxhash64(*by), F.lit(self._blocks))
+            return rows.select("doc_id", "text", "row", block.alias("block"))
+
         rows = self._documents.select(
-            col("doc_id").cast("bigint"), col("text").cast("string"), *carried
-        )
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._blocks))
-        return rows.withColumn("block", block).repartition("block").groupBy("block")
+            col("doc_id").cast("bigint"), col("text").cast("string"), other_columns()
+        ).withColumn("key", F.xxhash64("doc_id"))
+        frequent = rows.groupBy("key").count().where(col("count") > _MOST_ROWS_PER_ID)
+        if frequent.isEmpty():
+            return dealt(rows, "doc_id", "text")
+        frequent = materialize(frequent.select("key"), "frequent-ids")
+        crowd = join_stored(rows, frequent, ["key"], "left_semi")
+        spread = materialize(dealt(crowd, F.monotonically_increasing_id()), "frequent-rows")
+        rest = join_stored(rows, frequent, ["key"], "left_anti")
+        return dealt(rest, "doc_id", "text").unionByName(spread)
 
     def _buckets(self, keys: float) -> int:
         return group_count(self._spark, keys, BUCKET_KEYS.get(self._spark))

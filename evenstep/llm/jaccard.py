@@ -72,7 +72,7 @@ def near_duplicate_classes(
             partial(_Shingles, size=shingle_words), partial(_order_sets, percent=percent), _SETS
         )
         sets = work.store(ordered)
-        linkable = sets.dropna(subset=["doc_id", "fingerprint"])
+        linkable = _without_repeats(sets.dropna(subset=["doc_id", "fingerprint"]), work)
         roots = _roots(linkable, percent, work)
         classes = _with_component(sets.select("doc_id", "n_shingles"), roots)
         if count_links:
@@ -142,6 +142,14 @@ def _order_sets(block: pa.Table, shingles: _Shingles, counts: np.ndarray, percen
     )
 
 
+def _without_repeats(sets: DataFrame, work: WorkTables) -> DataFrame:
+    """A repeated row's set once. The items are shuffled only if some row is repeated."""
+    identity = ["doc_id", "fingerprint", "n_shingles"]
+    if sets.groupBy(identity).count().where(col("count") > 1).isEmpty():
+        return sets
+    return work.store(sets.dropDuplicates(identity))
+
+
 def _grouped(sets: DataFrame, work: WorkTables) -> tuple[DataFrame, DataFrame]:
     """Each set's ``root``, the least id with an equal one, and the roots' places under leaders."""
     # Sets with the same shared items are equal only if neither has an item of its own.

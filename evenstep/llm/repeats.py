@@ -21,7 +21,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
@@ -99,7 +99,7 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
         return pa.table({"row": block["row"], "text": column}).filter(stays)
 
     schema = StructType([*documents.select(other_columns()).schema]).add("text", "string")
-    edited = _with_spans(documents, _Shape(length), cut, schema, other_columns())
+    edited = _with_spans(documents, _Shape(length), cut, schema, whole_rows=True)
     return recounted(unpacked(edited, col("text")))
 
 
@@ -128,7 +128,7 @@ def _with_spans(
     shape: _Shape,
     finish: Callable[[pa.Table, Texts, list[_Spans]], pa.Table],
     schema: StructType | str,
-    *carried: Column,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """Call ``finish`` with each block of documents, its texts and their repeated spans."""
     corpus = Corpus(documents)
@@ -148,7 +148,7 @@ def _with_spans(
         texts = Texts.of(block["text"])
         return finish(block, texts, _spans(texts, own_marks, shape))
 
-    return corpus.meet(marks, with_spans, schema, *carried)
+    return corpus.meet(marks, with_spans, schema, whole_rows)
 
 
 class _Segments:
