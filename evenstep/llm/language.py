@@ -7,6 +7,7 @@ every switch, labels the spans.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -44,7 +45,9 @@ _OVERLAP = 3
 # The most nats that one word can count against a language, as one in a foreign script does.
 _MOST_EVIDENCE = 12
 
+# Words for which wide figures are held in all languages at once.
 _VITERBI_WORDS = 1_024
+_SCORED_WORDS = 16_384
 
 
 @dataclass(frozen=True)
@@ -85,6 +88,7 @@ class LanguageModel:
         in it rather than in another candidate. A text that is null or has no letter is ``und`` with
         score zero, and so is every text if no language was learned. A text only in scripts that no
         language has gets the commonest language and score zero. Ties go to the commoner language.
+        Only learned languages compete: another one in their script passes for the nearest of them.
 
         :param switch_penalty: the evidence, in nats, that a change of language costs.
         """
@@ -104,32 +108,47 @@ class LanguageModel:
         return documents.where(self.identify(col("text"))["score"] >= least_score)
 
 
-def viterbi(scores: np.ndarray, penalty: int) -> list[tuple[int, int, int]]:
+def viterbi(stretches: Iterable[np.ndarray], penalty: int) -> list[tuple[int, int, int]]:
     """The spans ``(row, first, end)`` of the best path through whole scores of languages by words.
 
-    The best path that ends in a language has that language's running sum plus a *lead*, the most
-    that it gained before switching to it. Leads are running maxima, so NumPy finds them for many
-    words at once; each pass allows one more switch, until no lead grows.
+    The scores come a stretch of words at a time. A switch always leaves the path that is best so
+    far, so all that is kept of a word is that path's language and the word where it switched to it.
     """
-    sums = scores.cumsum(axis=1, dtype=np.int64)
-    leads = np.zeros_like(sums)
-    for first in range(0, scores.shape[1] - 1, _VITERBI_WORDS):
-        own_sums, own = (table[:, first : first + _VITERBI_WORDS + 1] for table in (sums, leads))
-        own[:] = own[:, :1]
-        while True:
-            offers = (own_sums + own).max(axis=0)[:-1] - penalty - own_sums[:, :-1]
-            if (offers <= own[:, 1:]).all():
-                break
-            np.maximum(own[:, 1:], np.maximum.accumulate(offers, axis=1), out=own[:, 1:])
-    spans, end = [], scores.shape[1]
+    rows, firsts, done, totals, switched = [], [], 0, 0, 0
+    for scores in stretches:
+        totals, switches = _extend_paths(totals, scores, penalty)
+        places, best = np.arange(scores.shape[1]), totals.argmax(axis=0)
+        switched = np.maximum.accumulate(np.where(switches, done + places, switched), axis=1)
+        rows.append(best)
+        firsts.append(switched[best, places])
+        done, totals, switched = done + len(places), totals[:, -1:], switched[:, -1:]
+    rows, firsts, spans, end = np.concatenate(rows), np.concatenate(firsts), [], done
     while end:
-        row = int((sums[:, end - 1] + leads[:, end - 1]).argmax())
-        first = int(leads[row, :end].searchsorted(leads[row, end - 1]))
-        spans.append((row, first, end))
-        end = first
+        spans.append((int(rows[end - 1]), int(firsts[end - 1]), end))
+        end = spans[-1][1]
     return spans[::-1]
 
 
+def _extend_paths(
+    totals: np.ndarray | int, scores: np.ndarray, penalty: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per language and word, the total of the best path to it, and whether that switches there.
+
+    Such a path has the language's running sum plus a *lead*, the most that it gained before
+    switching to it. Leads are running maxima, so NumPy finds them for many words at once; each pass
+    allows one more switch, until no lead grows.
+    """
+    sums = np.zeros((len(scores), scores.shape[1] + 1), np.int64)
+    scores.cumsum(axis=1, out=sums[:, 1:])
+    leads = np.full_like(sums, totals)
+    while True:
+        reached = sums + leads
+        offers = reached.max(axis=0)[:-1] - penalty - sums[:, :-1]
+        if (offers <= leads[:, 1:]).all():
+            return reached[:, 1:], leads[:, 1:] > leads[:, :-1]
+        np.maximum(leads[:, 1:], np.maximum.accumulate(offers, axis=1), out=leads[:, 1:])
+
+
 def _sample(labelled: DataFrame, sizes: dict[str, int], sample_size: int) -> DataFrame:
     """Distinct ``(lang, text)`` with a ``group`` that splits each language over several tasks."""
     size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[col("lang")]
@@ -185,6 +204,10 @@ def _predict(
         return [(UNDETERMINED, 0.0, [])] * len(texts)
     scores, is_known_script = _word_scores(words, weights, writes), writes.any(axis=0)
 
+    def stretches(kinds: np.ndarray, candidates: np.ndarray) -> Iterator[np.ndarray]:
+        for first in range(0, len(kinds), _VITERBI_WORDS):
+            yield scores.take(kinds[first : first + _VITERBI_WORDS], axis=1)[candidates]
+
     def predict(own: slice) -> tuple[str, float, list]:
         kinds, starts, ends = words.kinds[own], words.starts[own], words.ends[own]
         if not len(kinds):
@@ -193,12 +216,12 @@ def _predict(
         candidates = np.flatnonzero(writes @ np.bincount(scripts, minlength=N_SCRIPTS))
         if not len(candidates):
             return languages[0], 0.0, []
-        own_scores = scores.take(kinds, axis=1)[candidates]
-        spans = viterbi(own_scores, penalty)
+        spans = viterbi(stretches(kinds, candidates), penalty)
         path = np.repeat([row for row, _, _ in spans], [end - first for _, first, end in spans])
         letters = np.bincount(path, (ends - starts) * is_known_script[scripts])
         main = letters.argmax()
-        evidence = own_scores.sum(axis=1, where=path == main) / _UNITS_PER_NAT
+        in_main = stretches(kinds[path == main], candidates)
+        evidence = sum(stretch.sum(axis=1) for stretch in in_main) / _UNITS_PER_NAT
         odds = np.exp(evidence - evidence.max())
         score = letters[main] / (ends - starts).sum() * odds[main] / odds.sum()
         named = [(languages[candidates[row]], starts[a], ends[b - 1]) for row, a, b in spans]
@@ -209,10 +232,15 @@ def _predict(
 
 def _word_scores(words: LetterWords, weights: np.ndarray, writes: np.ndarray) -> np.ndarray:
     """How far each language falls behind the best for each distinct word."""
-    firsts = words.feature_offsets[:-1]
-    scores = np.stack(
-        [np.add.reduceat(own[words.features].astype(np.int64), firsts) for own in weights]
-    )
     least = -_MOST_EVIDENCE * _UNITS_PER_NAT
-    behind = np.maximum(scores - scores.max(axis=0), least).astype(np.int16)
-    return np.where(writes[:, words.scripts], behind, least)
+    behind = np.empty((len(weights), len(words.scripts)), np.int16)
+    for first in range(0, len(words.scripts), _SCORED_WORDS):
+        own = slice(first, first + _SCORED_WORDS)
+        offsets = words.feature_offsets[first : own.stop + 1]
+        features, starts = words.features[offsets[0] : offsets[-1]], offsets[:-1] - offsets[0]
+        scores = np.stack(
+            [np.add.reduceat(row[features].astype(np.int64), starts) for row in weights]
+        )
+        gaps = np.maximum(scores - scores.max(axis=0), least)
+        behind[:, own] = np.where(writes[:, words.scripts[own]], gaps, least)
+    return behind

@@ -27,13 +27,14 @@ def identified(spark, model, texts):
     return [prediction for _, prediction in by_id(rows)]
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 1_024])
 @pytest.mark.parametrize("n_words", [1, 2, 40, 1_025, 3_000])
-def test_viterbi_finds_the_best_path(n_words):
+def test_viterbi_finds_the_best_path(n_words, stretch):
     scores = np.random.default_rng(n_words).integers(-9, 1, size=(4, n_words))
     best = scores[:, 0]
     for column in scores.T[1:]:
         best = column + np.maximum(best, best.max() - 7)
-    spans = viterbi(scores, 7)
+    spans = viterbi(np.split(scores, range(stretch, n_words, stretch), axis=1), 7)
     assert [first for _, first, _ in spans] + [n_words] == [0] + [end for _, _, end in spans]
     assert sum(scores[row, a:b].sum() for row, a, b in spans) - 7 * (len(spans) - 1) == best.max()
 
