@@ -4,9 +4,9 @@ A token's probability is that of its class after the previous token's class, tim
 within its class. Tokens are the words between ASCII white space, with A to Z in lower case, and
 one end mark per text. Words are told apart by a 64-bit key.
 
-The counts of all words stay in a table. Only the classes are held in memory, so what is clustered
-is a bounded set of *units*: each frequent word is one, and the others are pooled by their ending.
-That also gives a class to a word that was never seen.
+The counts and the classes of all words stay in a table. Every word that occurs often enough is
+clustered on its own, however many there are. Rare words are pooled by their ending, which also
+gives a class to a word that was never seen.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from evenstep.llm.arrays import row_sums, scramble
 from evenstep.llm.counting import Corpus
-from evenstep.llm.exchange import cluster
+from evenstep.llm.exchange import TILES, Shards, cluster, shard_count
 from evenstep.llm.words import Texts, Words, hash_ranges
+from evenstep.operators.joins import join_stored
 from evenstep.sources.files import WorkTables
 
 # What is added to the count of every word, seen or not.
@@ -35,7 +35,9 @@ SCORES = """doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double
 _END_MARK = 0
 _ENDING_BYTES = 3
 _ENDINGS = 1_024
-_UNIT_BITS = 20
+
+# The end mark, the endings and the frequent words are numbered in that order.
+_FIRST_WORD = 1 + _ENDINGS
 
 
 class _Tokens:
@@ -49,89 +51,72 @@ class _Tokens:
         self.keys = np.insert(keys, words.offsets[1:], _END_MARK)
         self.offsets = words.offsets + np.arange(len(words.offsets))
 
-
-@dataclass(frozen=True)
-class _Units:
-    """The end mark, the frequent words and the endings, numbered in that order.
-
-    ``tokens`` counts each unit's occurrences and ``words`` its distinct words in training.
-    """
-
-    frequent: np.ndarray
-    tokens: np.ndarray
-    words: np.ndarray
-
-    @classmethod
-    def choose(cls, vocabulary: DataFrame, most_words: int, least_count: int) -> _Units:
-        is_end = col("key") == _END_MARK
-        candidates = vocabulary.where(is_end | (col("count") >= least_count))
-        top = candidates.orderBy(~is_end, F.desc("count"), "key").limit(most_words + 1)
-        counts = {_END_MARK: 0} | dict(top.collect())
-        frequent, seen = np.array(list(counts)), np.array(list(counts.values()))
-
-        pooled = np.zeros((2, _ENDINGS), np.int64)
-        by_ending = vocabulary.groupBy(F.pmod("key", F.lit(_ENDINGS)))
-        for ending, tokens, words in by_ending.agg(F.sum("count"), F.count("*")).collect():
-            pooled[:, ending] = tokens, words
-        own = np.stack((seen, seen > 0))
-        np.subtract.at(pooled, (slice(None), frequent % _ENDINGS), own)
-        return cls(frequent.view(np.uint64), *np.hstack((own, pooled)))
-
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        own = pc.index_in(keys, pa.array(self.frequent)).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, len(self.frequent) + (keys % _ENDINGS).astype(np.int64))
-
-    def masses(self) -> np.ndarray:
-        """Each unit's smoothed count. An ending also stands for one word that was not seen."""
-        entries = self.words + 1
-        entries[: len(self.frequent)] = 1
-        return self.tokens + SMOOTHING * entries
+    @property
+    def pools(self) -> np.ndarray:
+        """The number of each token's ending, or that of the end mark."""
+        return np.where(self.keys == _END_MARK, 0, 1 + (self.keys % _ENDINGS).astype(np.int64))
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model: the stored ``(key, count)`` of every word, and the classes of the units."""
+    """A fitted model: the stored ``(key, count, class)`` of every word, and figures per class.
+
+    ``pool_classes`` are the classes of the end mark and the endings. ``class_words`` counts each
+    class's distinct tokens in training, and ``class_pairs`` the adjacent tokens by their classes.
+    """
 
     vocabulary: DataFrame
-    units: _Units
-    classes: np.ndarray
+    pool_classes: np.ndarray
+    class_words: np.ndarray
     class_pairs: np.ndarray
 
     @classmethod
     def fit(
-        cls,
-        documents: DataFrame,
-        n_classes: int = 64,
-        frequent_words: int = 8_192,
-        least_count: int = 20,
-        sweeps: int = 3,
+        cls, documents: DataFrame, n_classes: int = 64, least_count: int = 20, sweeps: int = 3
     ) -> ClassModel:
-        """Count all tokens and token pairs of the column ``text``, and cluster the units.
+        """Count all tokens and token pairs of the column ``text``, and cluster the words.
 
         A null text is empty, and repeated rows count each time. A model of no documents spreads its
         probability evenly over the end mark and the endings.
 
-        :param frequent_words: the most words that are clustered on their own.
         :param least_count: the fewest occurrences from which a word's own class is trusted.
         """
-        if n_classes < 2 or frequent_words + _ENDINGS >= 2**_UNIT_BITS:
-            raise ValueError("there must be two classes or more, and at most a million units")
+        if n_classes < 2:
+            raise ValueError("there must be two classes or more")
         corpus = Corpus(documents)
         with WorkTables(documents.sparkSession, "vocabulary") as work:
-            vocabulary = work.keep(work.store(corpus.count(lambda texts: _Tokens(texts).keys)))
-        units = _Units.choose(vocabulary, frequent_words, least_count)
-        classes, pairs = cluster(_bigrams(corpus, units), units.tokens, n_classes, sweeps)
-        used, classes = np.unique(classes, return_inverse=True)
-        return cls(vocabulary, units, classes, pairs[np.ix_(used, used)])
+            counts = work.store(corpus.count(lambda texts: _Tokens(texts).keys))
+            is_frequent = (col("key") != _END_MARK) & (col("count") >= least_count)
+            frequent, shards = _numbered(counts.where(is_frequent), work)
+            tiles = _bigrams(corpus, frequent, shards, work)
+            classes, pairs = cluster(tiles, shards, n_classes, sweeps, work)
+
+            pools = classes.where(col("number") < _FIRST_WORD).toArrow().sort_by("number")
+            pool_classes = pools["class"].to_numpy()
+            used = np.union1d(pool_classes, np.flatnonzero(pairs.sum(axis=1)))
+            renumbered = used.searchsorted(np.arange(n_classes))
+            pool = F.when(col("key") == _END_MARK, 0).otherwise(1 + F.pmod("key", F.lit(_ENDINGS)))
+            words = frequent.unionByName(counts.where(~is_frequent).withColumn("number", pool))
+            own = F.lit(renumbered.tolist())[col("class")].alias("class")
+            vocabulary = join_stored(words, classes, ["number"]).select("key", "count", own)
+            vocabulary = work.keep(work.store(vocabulary))
+        sizes = dict(vocabulary.groupBy("class").count().collect())
+        class_words = np.array([sizes.get(number, 0) for number in range(len(used))])
+        return cls(vocabulary, renumbered[pool_classes], class_words, pairs[np.ix_(used, used)])
 
     @property
     def n_tokens(self) -> int:
         """The number of training tokens."""
-        return int(self.units.tokens.sum())
+        return int(self.class_pairs.sum())
 
     def class_masses(self) -> np.ndarray:
-        """What the smoothed counts of each class's words add up to."""
-        return np.bincount(self.classes, self.units.masses())
+        """What the smoothed counts of each class's words add up to.
+
+        An ending also stands for one word that was not seen. The end mark counts once, seen or not.
+        """
+        entries = self.class_words + np.bincount(self.pool_classes, minlength=len(self.class_words))
+        entries[0] = 1
+        return self.class_pairs.sum(axis=1) + SMOOTHING * entries
 
     def transitions(self) -> np.ndarray:
         """The probability of each class after each, drawn toward the classes' overall shares."""
@@ -146,12 +131,14 @@ class ClassModel:
         ``unigram_score`` is the same without classes or context, and ``n_known`` counts the tokens
         seen in training. Ids are only passed on, so they may be null or repeated.
         """
-        units, classes = self.units, self.classes
+        pool_classes, n_classes = self.pool_classes, len(self.class_pairs)
         log_steps = np.log10(self.transitions() / self.class_masses())
-        log_total = np.log10(self.n_tokens + SMOOTHING * (units.words.sum() + 1))
+        log_total = np.log10(self.n_tokens + SMOOTHING * (self.class_words.sum() + 1))
 
-        def score(block: pa.Table, tokens: _Tokens, counts: np.ndarray) -> pa.Table:
-            n_tokens, own = np.diff(tokens.offsets), classes[units.of(tokens.keys)]
+        def score(block: pa.Table, tokens: _Tokens, entries: np.ndarray) -> pa.Table:
+            counts, own = np.divmod(entries, n_classes)
+            own = np.where(counts > 0, own, pool_classes[tokens.pools])
+            n_tokens = np.diff(tokens.offsets)
             log_counts = row_sums(np.log10(counts + SMOOTHING), tokens.offsets)
             # Every text ends in the mark, so rolling puts one before each text's first token.
             scores = log_counts + row_sums(log_steps[np.roll(own, 1), own], tokens.offsets)
@@ -166,19 +153,38 @@ class ClassModel:
                 }
             )
 
-        return Corpus(documents).with_counts(self.vocabulary, _Tokens, score, SCORES)
-
-
-def _bigrams(corpus: Corpus, units: _Units) -> DataFrame:
-    """``(left, right, count)`` for adjacent units. A pair's key holds both below their hash."""
-
-    def pair_keys(texts: Texts) -> np.ndarray:
-        own = units.of(_Tokens(texts).keys).astype(np.uint64)
-        pairs = np.roll(own, 1) << _UNIT_BITS | own
-        return scramble(pairs) << 2 * _UNIT_BITS | pairs
-
-    left, right = (
-        F.shiftright("key", shift).bitwiseAND(2**_UNIT_BITS - 1).cast("int")
-        for shift in (_UNIT_BITS, 0)
-    )
-    return corpus.count(pair_keys).select(left.alias("left"), right.alias("right"), "count")
+        # A word's count and class travel as one number.
+        entry = (col("count") * n_classes + col("class")).alias("count")
+        entries = self.vocabulary.select("key", entry)
+        return Corpus(documents).with_counts(entries, _Tokens, score, SCORES)
+
+
+def _numbered(words: DataFrame, work: WorkTables) -> tuple[DataFrame, Shards]:
+    """Store the words with a ``number``: a hash chooses the shard, and frequency the place."""
+    count = shard_count(words.sparkSession, _FIRST_WORD + words.count())
+    shard = F.pmod(F.xxhash64("key"), F.lit(count))
+    place = F.row_number().over(Window.partitionBy(shard).orderBy(F.desc("count"), "key")) - 1
+    number = _FIRST_WORD + place.cast("bigint") * count + shard
+    numbered = work.store(words.withColumn("number", number))
+    last = numbered.agg(F.max("number")).first()[0] or _FIRST_WORD
+    return numbered, Shards(count, last // count + 1)
+
+
+def _bigrams(corpus: Corpus, frequent: DataFrame, shards: Shards, work: WorkTables) -> DataFrame:
+    """The stored ``TILES`` of all adjacent tokens. A rare word has the number of its ending."""
+
+    def encode(block: pa.Table, tokens: _Tokens, numbers: np.ndarray) -> pa.Table:
+        numbers = np.where(numbers > 0, numbers, tokens.pools).astype(np.uint32)
+        coded = Texts(numbers.tobytes(), tokens.offsets * numbers.itemsize)
+        return pa.table({"text": pa.array(list(coded), pa.binary())})
+
+    def pair_keys(coded: Texts) -> np.ndarray:
+        numbers = np.frombuffer(coded.data, np.uint32)
+        return shards.pair_keys(np.roll(numbers, 1), numbers)
+
+    numbers = frequent.select("key", col("number").alias("count"))
+    # Storing the coded texts frees the look-up's shuffle files before those of the pairs are made.
+    coded = work.store(corpus.with_counts(numbers, _Tokens, encode, "text binary"))
+    tiles = work.store(corpus.count_by_bucket(coded, pair_keys, shards.tiles, TILES))
+    work.release(coded)
+    return tiles

@@ -74,6 +74,27 @@ class Corpus:
 
     def count(self, keys_of: Callable[[Texts], np.ndarray]) -> DataFrame:
         """How often each key occurs, as ``(key, count)``."""
+        counts = self.count_by_bucket(
+            self._documents.select(col("text").cast("string")),
+            keys_of,
+            lambda keys, totals: pa.table({"key": keys, "count": totals}),
+            "key bigint, count bigint",
+        )
+        if self._relays == 1:
+            return counts
+        return counts.groupBy("key").agg(F.sum("count").alias("count"))
+
+    def count_by_bucket(
+        self,
+        rows: DataFrame,
+        keys_of: Callable[[Texts], np.ndarray],
+        finish: Callable[[np.ndarray, np.ndarray], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Call ``finish`` with the sorted keys of each bucket and their counts, once per relay.
+
+        :param rows: the ``text`` of this corpus, as it is or in a binary code.
+        """
         buckets, size = self._buckets(self._bytes / WORD_BYTES), BLOCK_BYTES.get(self._spark)
 
         def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,19 +102,12 @@ class Corpus:
                 for texts in chunks(batch["text"], size):
                     yield _deal(*np.unique(keys_of(texts), return_counts=True), buckets, np.int64)
 
-        def add_up(bucket: pa.Table) -> pa.Table:
-            return pa.table(_added_up(bucket)[:2], names=["key", "count"])
-
-        counts = (
-            self._documents.select(col("text").cast("string"))
-            .mapInArrow(count_blocks, _dealt("bigint"))
+        return (
+            rows.mapInArrow(count_blocks, _dealt("bigint"))
             .withColumn("relay", F.spark_partition_id() % self._relays)
             .groupBy("bucket", "relay")
-            .applyInArrow(add_up, "key bigint, count bigint")
+            .applyInArrow(lambda bucket: finish(*_added_up(bucket)[:2]), schema)
         )
-        if self._relays == 1:
-            return counts
-        return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
     def with_counts[T: Keyed](
         self, counts: DataFrame, parse: Parse[T], finish: Finish[T], schema: str

@@ -3,47 +3,105 @@
 The objective is that of Brown and others, "Class-Based n-gram Models of Natural Language" (1992).
 As in the distributed form of Uszkoreit and Brants (2008), tasks judge a share of the words at once
 against the classes of the step before, and the class counts are then made afresh.
+
+Words are dealt into *shards*, and their classes are a table with a row per shard. The bigrams that
+lead from one shard to another form a *tile*, to which each step joins the classes of both. No
+process needs the classes of all words, or all neighbours of one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from evenstep.llm.arrays import from_lists, owners
+from evenstep.llm.arrays import run_offsets
+from evenstep.llm.tables import group_count
+from evenstep.operators.joins import join_stored
+from evenstep.settings import Limit
 from evenstep.sources.files import WorkTables
 
+# Words whose moves one task judges at a time.
+SHARD_WORDS = Limit("spark.evenstep.llm.shardWords", 32_768)
+
+TILES = "left int, right int, size int, lefts binary, rights binary, counts binary"
+
 # Words that move together may undo each other's gain, so a sweep over them takes several steps.
 _STEPS_PER_SWEEP = 3
 
+_WORDS_AT_ONCE = 2_048
+_CLASSES = "shard bigint, classes binary"
+
+
+def shard_count(spark: SparkSession, n_words: int) -> int:
+    """The number of shards for so many words; each step of a sweep moves equally many."""
+    shards = group_count(spark, n_words, SHARD_WORDS.get(spark))
+    return _STEPS_PER_SWEEP * math.ceil(shards / _STEPS_PER_SWEEP)
+
+
+@dataclass(frozen=True)
+class Shards:
+    """``count`` shards of ``width`` places. A word's number is ``place * count + shard``."""
+
+    count: int
+    width: int
+
+    def __post_init__(self) -> None:
+        if self.count * self.width >= 2**32:
+            raise ValueError(f"the words' numbers must fit in 32 bits: {self}")
+
+    def pair_keys(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """A key of its own for each pair of numbers. Keys sort by tile and fill all 64 bits."""
+        (lefts, left), (rights, right) = np.divmod(lefts, self.count), np.divmod(rights, self.count)
+        tiles = left.astype(np.uint64) * self.count + right
+        return ((tiles * self.width + lefts) * self.width + rights) * self._spacing
+
+    def tiles(self, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Sorted ``pair_keys`` and their counts as rows of ``TILES``."""
+        tiles, cells = np.divmod(keys.view(np.uint64) // self._spacing, self.width**2)
+        runs = run_offsets(tiles)
+        numbers = *np.divmod(tiles[runs[:-1]], self.count), np.diff(runs)
+        columns = [pa.array(values, pa.int32()) for values in numbers] + [
+            pa.array([_pack(values[first:end]) for first, end in pairwise(runs)], pa.binary())
+            for values in (*np.divmod(cells, self.width), counts)
+        ]
+        return pa.table(columns, names=["left", "right", "size", "lefts", "rights", "counts"])
+
+    @property
+    def _spacing(self) -> np.uint64:
+        return np.uint64((2**64 - 1) // (self.count * self.width) ** 2)
+
 
 def cluster(
-    bigrams: DataFrame, frequencies: np.ndarray, n_classes: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's class, and the matrix of counts of adjacent classes, at the best step reached.
+    tiles: DataFrame, shards: Shards, n_classes: int, sweeps: int, work: WorkTables
+) -> tuple[DataFrame, np.ndarray]:
+    """The stored ``(number, class)``, and the counts of adjacent classes, at the best step reached.
 
-    :param bigrams: ``(left, right, count)`` for words numbered as in ``frequencies``. Word 0 marks
-        the boundary between texts, and has class 0 to itself.
+    :param tiles: the stored bigrams, of words that are numbered roughly by falling frequency.
+        Word 0 marks the boundary between texts, and has class 0 to itself.
     """
-    ranks = np.argsort(np.argsort(-frequencies, kind="stable"))
-    classes = 1 + ranks % (n_classes - 1)
-    classes[0] = 0
-    with WorkTables(bigrams.sparkSession, "contexts") as work:
-        contexts = work.store(_contexts(bigrams, len(classes)))
-        pairs = _class_pairs(contexts, classes, n_classes)
-        best = classes, pairs
-        for step in range(sweeps * _STEPS_PER_SWEEP):
-            movable = (col("word") > 0) & ((col("word") + step) % _STEPS_PER_SWEEP == 0)
-            classes = _exchange(contexts.where(movable), classes, pairs)
-            pairs = _class_pairs(contexts, classes, n_classes)
-            if likelihood(pairs) > likelihood(best[1]):
-                best = classes, pairs
-    return best
+    classes = work.store(_dealt_classes(tiles.sparkSession, shards, n_classes))
+    contexts = _with_classes(tiles, classes)
+    pairs = _class_pairs(contexts, shards, n_classes)
+    best = classes, pairs
+    for step in range(sweeps * _STEPS_PER_SWEEP):
+        movable = (col("shard") + step) % _STEPS_PER_SWEEP == 0
+        moved = _exchange(_from_both_sides(contexts).where(movable), shards, pairs)
+        versions = classes.withColumn("age", F.lit(1)).union(moved.withColumn("age", F.lit(0)))
+        latest = F.min_by("classes", "age").alias("classes")
+        classes = work.store(versions.groupBy("shard").agg(latest))
+        contexts = _with_classes(tiles, classes)
+        pairs = _class_pairs(contexts, shards, n_classes)
+        if likelihood(pairs) > likelihood(best[1]):
+            best = classes, pairs
+    return work.store(_by_word(best[0], shards)), best[1]
 
 
 def likelihood(pairs: np.ndarray) -> float:
@@ -52,57 +110,108 @@ def likelihood(pairs: np.ndarray) -> float:
 
 
 def best_class(
-    pairs: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, doubled: float
-) -> int:
+    pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
     """The class other than 0 in which a word of class ``own`` gives the greatest ``likelihood``.
 
+    It takes one word, or many with a row for each.
+
     :param after: how often another word follows it, by that word's class; ``before`` likewise.
     :param doubled: how often it follows itself.
     """
-    rest = pairs.astype(float)
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= doubled
-    base, sizes = _n_log_n(rest), rest.sum(axis=1) + before
-    changes = _n_log_n(rest + after) - base + _n_log_n(rest.T + before) - base.T
-    within = _n_log_n(rest.diagonal() + after + before + doubled) - base.diagonal()
-    np.fill_diagonal(changes, within)
-    gains = changes.sum(axis=1) - 2 * (_n_log_n(sizes + after.sum() + doubled) - _n_log_n(sizes))
-    return 1 + int(gains[1:].argmax())
+    shape, own, doubled = np.shape(own), np.ravel(own), np.reshape(doubled, (-1, 1))
+    after, before = np.atleast_2d(after, before)
+    is_own = own[:, None] == np.arange(len(pairs))
+    within, total = after + before + doubled, after.sum(axis=1, keepdims=True) + doubled
+    gains = _growth(pairs.diagonal() - is_own * within, within)
+    gains -= 2 * _growth(pairs.sum(axis=1) - is_own * total, total)
+    for counts, ahead, behind in ((pairs, after, before), (pairs.T, before, after)):
+        # Taking the word out changes only the row and the column of its own class.
+        others = ahead * ~is_own
+        moving = _growth(counts.T[own] - behind, ahead[is_own][:, None])
+        for other, column in enumerate(others.T):
+            words = np.flatnonzero(column)
+            amounts, places = np.unique(column[words], return_inverse=True)
+            growths = _growth(counts[:, other], amounts[:, None])
+            growths[:, other] = 0
+            moving[words] += growths[places]
+        staying = _growth(counts[own] - others, others).sum(axis=1, keepdims=True)
+        gains += np.where(is_own, staying, moving)
+    return (1 + gains[:, 1:].argmax(axis=1)).reshape(shape)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _contexts(bigrams: DataFrame, n_words: int) -> DataFrame:
-    """A row per word with its ``neighbours`` and their ``counts``, at most two per other word.
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Natural numbers in the narrowest type that holds them all."""
+    return values.astype(np.min_scalar_type(values.max())).tobytes()
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // size}").astype(np.int64)
 
-    A neighbour is the number of a word that follows, or ``n_words`` plus that of one that precedes.
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+
+
+def _dealt_classes(spark: SparkSession, shards: Shards, n_classes: int) -> DataFrame:
+    """The words of each step dealt to all classes in turn.
+
+    A class whose words all moved at once would be left empty, and draw every word of the next step.
     """
-    sides = F.array(
-        F.struct(col("left").alias("word"), col("right").alias("neighbour")),
-        F.struct(col("right").alias("word"), (col("left") + n_words).alias("neighbour")),
-    )
-    return (
-        bigrams.select(F.inline(sides), "count")
-        .repartition("word")
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("neighbour", "count")).alias("seen"))
-        .select("word", "seen.neighbour", "seen.count")
-        .toDF("word", "neighbours", "counts")
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            numbers = np.arange(shards.width) * shards.count + row["id"]
+            turns, steps = np.divmod(numbers, _STEPS_PER_SWEEP)
+            turns += steps * n_classes // _STEPS_PER_SWEEP
+            classes = np.where(numbers > 0, 1 + turns % (n_classes - 1), 0)
+            yield pa.record_batch({"shard": [row["id"]], "classes": [_pack(classes)]})
+
+    return spark.range(shards.count).mapInArrow(deal, _CLASSES)
+
+
+def _by_word(classes: DataFrame, shards: Shards) -> DataFrame:
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            numbers = np.arange(shards.width) * shards.count + row["shard"]
+            own = _unpack(row["classes"], shards.width)
+            yield pa.record_batch({"number": numbers, "class": own})
+
+    return classes.mapInArrow(spread, "number bigint, class bigint")
+
+
+def _with_classes(tiles: DataFrame, classes: DataFrame) -> DataFrame:
+    for side in ("left", "right"):
+        sided = classes.select(col("shard").cast("int"), "classes").toDF(side, f"{side}_classes")
+        tiles = join_stored(tiles, sided, [side])
+    return tiles
+
+
+def _from_both_sides(contexts: DataFrame) -> DataFrame:
+    """Each tile for its left ``shard``, which ``leads``, and for its right one."""
+    sides = (
+        F.struct(col(side).alias("shard"), F.lit(side == "left").alias("leads"))
+        for side in ("left", "right")
     )
+    return contexts.select("*", F.inline(F.array(*sides)))
 
 
-def _class_pairs(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def _class_pairs(contexts: DataFrame, shards: Shards, n_classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(n_classes**2, np.int64)
-        for batch in batches:
-            neighbours, offsets = from_lists(batch["neighbours"])
-            follows = neighbours < len(classes)
-            words = batch["word"].to_numpy()[owners(offsets)[follows]]
-            cells = classes[words] * n_classes + classes[neighbours[follows]]
-            np.add.at(totals, cells, from_lists(batch["counts"])[0][follows])
+        for tile in _rows(batches):
+            lefts, left_classes = _side(tile, "left", shards)
+            rights, right_classes = _side(tile, "right", shards)
+            cells = left_classes[lefts] * n_classes + right_classes[rights]
+            np.add.at(totals, cells, _unpack(tile["counts"], tile["size"]))
         yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
 
     partial = contexts.mapInArrow(count, "cell bigint, count bigint")
@@ -112,26 +221,34 @@ def _class_pairs(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np
     return pairs.reshape(n_classes, n_classes)
 
 
-def _exchange(contexts: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The classes after each word of ``contexts`` has made its best move."""
-    n_classes = len(pairs)
-    sided_classes = np.concatenate((classes, classes + n_classes))
+def _side(tile: dict, side: str, shards: Shards) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each bigram's word on one side, and the class at each place of that shard."""
+    return _unpack(tile[f"{side}s"], tile["size"]), _unpack(tile[f"{side}_classes"], shards.width)
 
-    def choose(word: int, neighbours: np.ndarray, counts: np.ndarray) -> int:
-        others = neighbours % len(classes) != word
-        around = np.bincount(sided_classes[neighbours], counts * others, 2 * n_classes)
-        doubled = counts[neighbours == word].sum()
-        return best_class(pairs, classes[word], around[:n_classes], around[n_classes:], doubled)
+
+def _exchange(contexts: DataFrame, shards: Shards, pairs: np.ndarray) -> DataFrame:
+    """The classes of each shard of ``contexts`` after its words have made their best moves."""
+    n_classes = len(pairs)
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            neighbours, offsets = from_lists(batch["neighbours"])
-            counts, cuts = from_lists(batch["counts"])[0], offsets[1:-1]
-            words = batch["word"].to_pylist()
-            chosen = map(choose, words, np.split(neighbours, cuts), np.split(counts, cuts))
-            yield pa.record_batch({"word": batch["word"], "class": pa.array(chosen, pa.int64())})
-
-    moves = contexts.mapInArrow(move, "word int, class bigint").toArrow()
-    moved = classes.copy()
-    moved[moves["word"].to_numpy()] = moves["class"].to_numpy()
-    return moved
+        after, before = np.zeros((2, shards.width, n_classes), np.int64)
+        doubled = np.zeros(shards.width, np.int64)
+        for tile in _rows(batches):
+            own, other = ("left", "right") if tile["leads"] else ("right", "left")
+            words, classes = _side(tile, own, shards)
+            neighbours, their_classes = _side(tile, other, shards)
+            counts = _unpack(tile["counts"], tile["size"])
+            if tile["left"] == tile["right"]:
+                same = words == neighbours
+                np.add.at(doubled, words[same], counts[same] * tile["leads"])
+                counts[same] = 0
+            around = after if tile["leads"] else before
+            np.add.at(around.ravel(), words * n_classes + their_classes[neighbours], counts)
+        seen = np.flatnonzero(after.any(axis=1))
+        for first in range(0, len(seen), _WORDS_AT_ONCE):
+            at = seen[first : first + _WORDS_AT_ONCE]
+            chosen = best_class(pairs, classes[at], after[at], before[at], doubled[at])
+            classes[at] = np.where(classes[at] > 0, chosen, 0)
+        yield pa.record_batch({"shard": [tile["shard"]], "classes": [_pack(classes)]})
+
+    return contexts.groupBy("shard").applyInArrow(move, _CLASSES)

@@ -8,9 +8,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from evenstep.llm.class_model import SMOOTHING, ClassModel
-from evenstep.llm.exchange import best_class, likelihood
+from evenstep.llm.class_model import SMOOTHING, ClassModel, _Tokens
+from evenstep.llm.counting import BLOCK_BYTES, BUCKET_KEYS, RELAY_BLOCKS
+from evenstep.llm.exchange import SHARD_WORDS, best_class, likelihood
 from evenstep.llm.queries import class_model_scores
+from evenstep.llm.words import Texts
+from evenstep.session import configured
+from evenstep.settings import BROADCAST_BYTES
 from tests.llm.corpus import WORD, by_id, documents, lower_ascii, mixed_texts, table
 
 
@@ -61,13 +65,44 @@ def test_the_model_learns_word_classes_and_is_a_distribution(spark):
     assert fluent == again and fluent.unigram_score == pytest.approx(shuffled.unigram_score)
     assert fluent.perplexity < 9 and shuffled.perplexity > 24
 
-    keys, counts = (column.to_numpy() for column in model.vocabulary.toArrow().columns)
-    size, units = len(model.class_masses()), model.units.of(keys.view(np.uint64))
-    seen = np.bincount(model.classes[units], counts + SMOOTHING, size)
-    unseen = SMOOTHING * np.bincount(model.classes[len(model.units.frequent) :], minlength=size)
+    _, counts, classes = (column.to_numpy() for column in model.vocabulary.toArrow().columns)
+    size = len(model.class_masses())
+    seen = np.bincount(classes, counts + SMOOTHING, size)
+    unseen = SMOOTHING * np.bincount(model.pool_classes[1:], minlength=size)
     assert model.transitions() @ ((seen + unseen) / model.class_masses()) == pytest.approx(1)
 
 
+def test_every_frequent_word_is_clustered_by_its_own_contexts(spark):
+    # All 10,000 words end alike, so only their contexts tell the two kinds apart.
+    def phrases(lead, kind):
+        return " ".join(f"{lead} {kind}{number}ing {lead}-end" for number in range(5_000))
+
+    right = [phrases("the", "noun"), phrases("to", "verb")]
+    model = ClassModel.fit(documents(spark, right * 20), n_classes=16)
+    probes = [
+        f"the noun0ing the-end {lead} {kind}{number}ing {lead}-end"
+        for kind, leads in (("noun", ("the", "to")), ("verb", ("to", "the")))
+        for number in range(5_000)
+        for lead in leads
+    ]
+    scores = np.array([row.score for row in by_id(model.score(documents(spark, probes)))])
+    assert (scores[::2] > scores[1::2] + 1).sum() == 10_000
+
+
+def test_classes_too_many_to_broadcast_give_the_pairs_of_a_plain_count(spark):
+    rng = random.Random(1)
+    texts = [f"{sentences(rng, 50)} a1 a1 rare{number}" for number in range(40)]
+    limits = {SHARD_WORDS: 200, BROADCAST_BYTES: 1, BLOCK_BYTES: 2_000}
+    limits |= {BUCKET_KEYS: 100, RELAY_BLOCKS: 4}
+    with configured(spark, {limit.key: value for limit, value in limits.items()}):
+        model = ClassModel.fit(documents(spark, texts), n_classes=8, sweeps=1)
+    classes = dict(model.vocabulary.select("key", "class").collect())
+    keys = _Tokens(Texts.joining([text.encode() for text in texts])).keys.view(np.int64)
+    own, expected = np.array([classes[key] for key in keys]), np.zeros_like(model.class_pairs)
+    np.add.at(expected, (np.roll(own, 1), own), 1)
+    assert model.class_pairs.tolist() == expected.tolist()
+
+
 def test_a_model_of_no_documents_still_scores(spark):
     model = ClassModel.fit(documents(spark, []), sweeps=1)
     (row,) = model.score(documents(spark, ["new words"])).collect()
