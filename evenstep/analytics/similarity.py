@@ -3,6 +3,7 @@
 Each course becomes a vector of length one around its mean, so similarity is a dot product. A random
 sample of the vectors serves as *pivots*: every series is filed in the list of its nearest pivot,
 and searches the lists of its several nearest. Crowded shapes draw more pivots, so lists stay even.
+Long vectors find their pivots by a short projection, and lists are searched in bounded blocks.
 """
 
 from __future__ import annotations
@@ -13,15 +14,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from evenstep.analytics.spectrum import map_courses
 from evenstep.operators.grid import Grid
-from evenstep.settings import BROADCAST_BYTES
+from evenstep.settings import BROADCAST_BYTES, Limit
 from evenstep.sources.files import WorkTables
 
+# Most bytes of vectors on either side of one comparison; a single longer vector stays whole.
+VECTOR_BYTES = Limit("spark.evenstep.vectorBytes", 32 * 2**20)
+
+_SKETCH_WIDTH = 2_048
 _PAIRS_AT_ONCE = 2**22
 _TIE_NOISE = 1e-5
 
@@ -33,24 +38,29 @@ def nearest_series(
 
     Every similarity is exact, but a neighbour in a list that is not searched is missed.
 
-    :param list_series: the mean size of a list. Lists grow once the pivots fill a broadcast.
+    :param list_series: the mean size of a list.
     :param probes: the least number of lists that a series searches; among very many it takes more.
     """
     spark, width = points.sparkSession, grid.window_count
     with WorkTables(spark, "similarity") as work:
-        vectors = work.store(_unit_vectors(points, grid))
-        most_lists = max(1, BROADCAST_BYTES.get(spark) // (4 * max(1, width)))
-        lists = min(math.ceil(vectors.count() / list_series), most_lists)
-        drawn = vectors.select("id").orderBy(F.xxhash64("id"), "id").limit(lists)
-        pivots = _matrix(vectors.join(drawn, "id", "left_semi").toArrow().sort_by("id"), width)
+        vectors = work.keep(work.store(_unit_vectors(points, grid)))
+        lists = math.ceil(vectors.count() / list_series)
         probes = max(probes, 2 * math.isqrt(lists))
-        placed = work.keep(work.store(_with_lists(vectors, pivots, probes)))
+        placed = _placed(vectors, min(width, _SKETCH_WIDTH), lists, probes, work)
+        visits = work.keep(work.store(_visits(placed, _fitting(VECTOR_BYTES.get(spark), width))))
 
     def search(members: pa.Table, seekers: pa.Table) -> pa.Table:
         return _best_members(members, seekers, width, count + 1)
 
-    members = placed.select("id", "vector", col("lists")[0].alias("list")).groupBy("list")
-    seekers = placed.select("id", "vector", F.explode("lists").alias("list")).groupBy("list")
+    def cells(rows: DataFrame, own: str, other: str) -> GroupedData:
+        partners = F.explode(F.sequence(F.lit(0), f"last_{other}")).alias(other)
+        blocks = rows.join(vectors.hint("merge"), "id").withColumnRenamed("block", own)
+        copies = blocks.select("id", "vector", "list", own, partners)
+        # Naming the columns anew lets Spark tell the two sides of the cogroup apart.
+        return copies.toDF(*copies.columns).groupBy("list", "seeker_block", "member_block")
+
+    members = cells(visits.where(col("probe") == 0), "member_block", "seeker_block")
+    seekers = cells(visits, "seeker_block", "member_block")
     found = members.cogroup(seekers).applyInArrow(
         search, "id string, neighbour_id string, similarity double"
     )
@@ -64,37 +74,91 @@ def nearest_series(
 
 
 def _unit_vectors(points: DataFrame, grid: Grid) -> DataFrame:
-    """Each varying course as packed 32-bit floats over the whole grid, zero before it begins."""
+    """Each varying course as packed 32-bit floats over the whole grid, zero before it begins.
+
+    A long one also gets a ``sketch``: it is folded with random signs, which roughly keeps angles.
+    """
     width = grid.window_count
 
+    def packed(vector: np.ndarray) -> bytes:
+        return (vector / (np.linalg.norm(vector) or 1)).astype(np.float32).tobytes()
+
+    def sketch(vector: np.ndarray) -> bytes | None:
+        if width <= _SKETCH_WIDTH:
+            return None
+        signs = np.random.default_rng(0).choice((-1, 1), width)
+        return packed(np.bincount(np.arange(width) % _SKETCH_WIDTH, signs * vector))
+
     def standardise(values: np.ndarray) -> pa.Table:
-        vectors = []
+        centred = []
         if np.ptp(values):
             scaled = (values - values[0]) / np.ptp(values)
-            centred = np.pad(scaled - scaled.mean(), (width - len(values), 0))
-            vectors.append((centred / np.linalg.norm(centred)).astype(np.float32).tobytes())
-        return pa.table({"vector": pa.array(vectors, pa.binary())})
+            centred.append(np.pad(scaled - scaled.mean(), (width - len(values), 0)))
+        columns = [pa.array(map(form, centred), pa.binary()) for form in (packed, sketch)]
+        return pa.table(columns, names=["vector", "sketch"])
+
+    return map_courses(points, grid, standardise, "vector binary, sketch binary")
 
-    return map_courses(points, grid, standardise, "vector binary")
+
+def _fitting(size: int, width: int) -> int:
+    """How many vectors fit in ``size`` bytes; at least one."""
+    return max(1, size // (4 * max(1, width)))
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float32).reshape(len(rows), width)
 
 
-def _with_lists(vectors: DataFrame, pivots: np.ndarray, probes: int) -> DataFrame:
-    """Add the numbers of the nearest pivots. Noise drawn from the id spreads copies over ties."""
-    shared, (count, width) = vectors.sparkSession.sparkContext.broadcast(pivots), pivots.shape
+def _placed(vectors: DataFrame, width: int, lists: int, probes: int, work: WorkTables) -> DataFrame:
+    """Each series' nearest ``lists``. Pivots that exceed a broadcast take several passes."""
+    sketches = vectors.select("id", F.coalesce("sketch", "vector").alias("vector"))
+    none = {"lists": F.array().cast("array<bigint>"), "nearness": F.array().cast("array<double>")}
+    placed = sketches.withColumns(none)
+    at_once = _fitting(BROADCAST_BYTES.get(vectors.sparkSession), width)
+    shuffled = vectors.select("id").orderBy(F.xxhash64("id"), "id")
+    for first in range(0, lists, at_once):
+        drawn = shuffled.limit(min(first + at_once, lists)).offset(first)
+        pivots = _matrix(sketches.join(drawn, "id", "left_semi").toArrow().sort_by("id"), width)
+        earlier, placed = placed, work.store(_with_lists(placed, pivots, first, probes))
+        if first:
+            work.release(earlier)
+    return placed
+
+
+def _with_lists(placed: DataFrame, pivots: np.ndarray, first: int, probes: int) -> DataFrame:
+    """Merge in the pivots numbered from ``first``. Noise from the id spreads copies over ties."""
+    shared, (count, width) = placed.sparkSession.sparkContext.broadcast(pivots), pivots.shape
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _pieces(batch, count):
-                seeds = (zlib.crc32(name.encode()) for name in rows["id"].to_pylist())
+            for rows in _pieces(batch, count + probes):
+                seeds = (zlib.crc32(name.encode(), first) for name in rows["id"].to_pylist())
                 noise = np.array([np.random.default_rng(seed).random(count) for seed in seeds])
                 nearness = _matrix(rows, width) @ shared.value.T + _TIE_NOISE * noise
-                yield rows.append_column("lists", list(np.argsort(-nearness)[:, :probes]))
-
-    return vectors.mapInArrow(place, "id string, vector binary, lists array<bigint>")
+                lists = np.broadcast_to(first + np.arange(count), nearness.shape)
+                lists = np.hstack((np.array(rows["lists"].to_pylist(), np.int64), lists))
+                nearness = np.hstack((rows["nearness"].to_pylist(), nearness))
+                nearest, merged = np.argsort(-nearness)[:, :probes], rows.select(["id", "vector"])
+                for name, values in (("lists", lists), ("nearness", nearness)):
+                    kept = np.take_along_axis(values, nearest, axis=1)
+                    merged = merged.append_column(name, pa.array(list(kept)))
+                yield merged
+
+    schema = "id string, vector binary, lists array<bigint>, nearness array<double>"
+    return placed.mapInArrow(place, schema)
+
+
+def _visits(placed: DataFrame, block_series: int) -> DataFrame:
+    """Each series' ``block`` in each list that it searches. It is a member where ``probe`` is 0."""
+    in_list = Window.partitionBy("list")
+    place = F.row_number().over(in_list.orderBy("probe", "id")) - 1
+    member_block = F.when(col("probe") == 0, col("block"))
+    return (
+        placed.select("id", F.posexplode("lists").alias("probe", "list"))
+        .withColumn("block", (place / block_series).cast("int"))
+        .withColumn("last_seeker_block", F.max("block").over(in_list))
+        .withColumn("last_member_block", F.max(member_block).over(in_list))
+    )
 
 
 def _best_members(members: pa.Table, seekers: pa.Table, width: int, count: int) -> pa.Table:

@@ -172,6 +172,26 @@ def test_a_search_of_some_lists_finds_near_series_even_among_many_copies(spark):
     assert_near_neighbours(found, resample(table))
 
 
+def test_long_courses_are_searched_in_many_lists_and_bounded_blocks(spark, monkeypatch):
+    walks = np.random.default_rng(0).normal(size=(40, 30)).cumsum(axis=1)
+    rows = [reading(str(name), 100 * at, value) for (name, at), value in np.ndenumerate(walks)]
+    table = breakpoints(spark, rows)
+    grid = Grid.covering(to_points(table))
+    best_members = similarity._best_members
+
+    def bounded(members, seekers, width, count):
+        if max(len(members), len(seekers)) > 4:
+            raise ValueError("a block holds more vectors than its limit")
+        return best_members(members, seekers, width, count)
+
+    monkeypatch.setattr(similarity, "_best_members", bounded)
+    size = 4 * grid.window_count
+    limits = {"spark.evenstep.broadcastBytes": 2 * size, "spark.evenstep.vectorBytes": 4 * size}
+    with configured(spark, limits):
+        found = similarity.nearest_series(to_points(table), grid, count=5, list_series=8, probes=4)
+    assert_near_neighbours(found, resample(table))
+
+
 def test_segments_are_those_of_exhaustive_cutting(spark, awkward_dir, awkward_windows, any_limits):
     expected = []
     for name, windows in awkward_windows.items():
