@@ -39,11 +39,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, and drop the texts that this empties.
+    """Cut out every passage of 200 bytes, or of over 50 words, that occurs twice.
 
-    Shorter texts, null and empty ones too, stay as they are. ``n_chars`` is counted anew.
+    Texts that this empties go; null and empty ones stay as they are. ``n_chars`` is counted anew.
     """
-    return remove_repeats(docs, length=200)
+    return remove_repeats(docs, length=200, words=51)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ share an anchor, and together they form a *segment*.
    anchors, and the reversed prefixes that end there (``suffix_sort``). Two windows are equal
    exactly if they agree far enough in both arrays. Hashes only route; bytes decide.
 3. The windows that matched nothing go back to their documents, where the rest are removed.
+
+Passages of many words that are shorter than a window are rare, and are grouped by their bytes.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ from evenstep.llm.arrays import (
 from evenstep.llm.counting import Corpus
 from evenstep.llm.suffix_sort import sort_suffixes
 from evenstep.llm.tables import group_count, other_columns, recounted, unpacked
-from evenstep.llm.words import Texts, hash_ranges
+from evenstep.llm.words import Texts, Words, hash_ranges
 from evenstep.operators.joins import join_stored
 from evenstep.settings import Limit
 from evenstep.sources.files import WorkTables
@@ -82,11 +84,13 @@ def find_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     return _with_spans(documents, _Shape(length), report, schema)
 
 
-def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 200, words: int | None = None) -> DataFrame:
     """Cut the spans of ``find_repeats`` out of the texts, and keep all columns.
 
     A character that a span cuts through goes with it. A document of which the cuts leave only white
     space is dropped; one without cuts stays as it is, even if its text is null or empty.
+
+    :param words: also cut each passage of so many whole words that occurs twice, however short.
     """
 
     def cut(block: pa.Table, texts: Texts, spans: list[_Spans]) -> pa.Table:
@@ -99,7 +103,7 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
         return pa.table({"row": block["row"], "text": column}).filter(stays)
 
     schema = StructType([*documents.select(other_columns()).schema]).add("text", "string")
-    edited = _with_spans(documents, _Shape(length), cut, schema, whole_rows=True)
+    edited = _with_spans(documents, _Shape(length), cut, schema, whole_rows=True, words=words)
     return recounted(unpacked(edited, col("text")))
 
 
@@ -129,16 +133,27 @@ def _with_spans(
     finish: Callable[[pa.Table, Texts, list[_Spans]], pa.Table],
     schema: StructType | str,
     whole_rows: bool = False,
+    words: int | None = None,
 ) -> DataFrame:
     """Call ``finish`` with each block of documents, its texts and their repeated spans."""
+
+    def suspects(block: pa.Table, segments: _Segments, counts: np.ndarray) -> pa.Table:
+        shared = _shared_segments(block, segments, counts)
+        return pa.concat_tables((shared, _short_passages(block, shape, words))) if words else shared
+
     corpus = Corpus(documents)
     with WorkTables(documents.sparkSession, "repeats") as work:
         shared = corpus.with_own_counts(
-            partial(_Segments, shape=shape), _shared_segments, _SEGMENTS, shape.offsets // 2
+            partial(_Segments, shape=shape), suspects, _SEGMENTS, shape.offsets // 2
         )
-        segments = work.store(shared)
+        segments = marked = work.store(shared)
+        if words:
+            segments, short = marked.where(col("lead") >= 0), marked.where(col("lead") < 0)
+            totals = short.groupBy("bytes").agg(F.sum(F.size("starts")).alias("count"))
+            repeated = work.store(totals.where(col("count") > 1).select("bytes"))
+            marked = segments.unionByName(join_stored(short, repeated, ["bytes"], "left_semi"))
         windows = (F.length("bytes") - (shape.window - 1)).cast("bigint").alias("windows")
-        suspected = segments.select("block", "starts", windows, F.lit(False).alias("cleared"))
+        suspected = marked.select("block", "starts", windows, F.lit(False).alias("cleared"))
         cleared = _unmatched_windows(segments, shape, work).select(
             "block", F.array("start").alias("starts"), "windows", F.lit(True).alias("cleared")
         )
@@ -195,6 +210,22 @@ def _shared_segments(block: pa.Table, segments: _Segments, counts: np.ndarray) -
     places: dict[tuple[int, int, bytes], list[int]] = {}
     for key, anchor, start, end in zip(*(column[counts > 1].data for column in columns)):
         places.setdefault((key, anchor - start, segments.data[start:end]), []).append(start)
+    return _segment_rows(block, places)
+
+
+def _short_passages(block: pa.Table, shape: _Shape, size: int) -> pa.Table:
+    """The distinct passages of ``size`` words that fill no window. They have a ``lead`` of -1."""
+    words = Words(Texts.of(block["text"]))
+    ends = words.ends[size - 1 :]
+    starts = words.starts[: len(ends)]
+    short = (ends - starts < shape.window) & (words.owners[: len(ends)] == words.owners[size - 1 :])
+    places: dict[tuple[int, int, bytes], list[int]] = {}
+    for start, end in zip(starts[short].tolist(), ends[short].tolist()):
+        places.setdefault((0, -1, words.texts.data[start:end]), []).append(start)
+    return _segment_rows(block, places)
+
+
+def _segment_rows(block: pa.Table, places: dict[tuple[int, int, bytes], list[int]]) -> pa.Table:
     keys, leads, contents = zip(*places) if places else ((), (), ())
     return pa.table(
         {
@@ -283,13 +314,18 @@ def _compare_windows(segments: pa.Table, shape: _Shape) -> pa.Table:
 
 
 def _spans(texts: Texts, marks: pa.Table, shape: _Shape) -> list[_Spans]:
-    """Each text's longest runs of bytes in windows that were suspected and not cleared."""
+    """Each text's longest runs of bytes in windows that were suspected and not cleared.
+
+    A mark of less than one window is a repeated passage that is shorter by as many bytes.
+    """
     size = len(texts.data)
     starts, offsets = from_lists(marks["starts"])
     mark = owners(offsets)
     ends, cleared = starts + marks["windows"].to_numpy()[mark], marks["cleared"].to_numpy()[mark]
-    repeated = covered(size, starts, ends) & ~covered(size, starts[cleared], ends[cleared])
-    starts, ends = true_runs(repeated, texts.offsets)
+    short = ends <= starts
+    repeated = covered(size, starts[~short], ends[~short])
+    repeated &= ~covered(size, starts[cleared], ends[cleared])
+    starts, ends = np.hstack((true_runs(repeated, texts.offsets), (starts[short], ends[short])))
     starts, ends = true_runs(covered(size, starts, ends + shape.window - 1), texts.offsets)
     owner = texts.offsets.searchsorted(starts, "right") - 1
     starts, ends = starts - texts.offsets[owner], ends - texts.offsets[owner]

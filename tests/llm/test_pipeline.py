@@ -27,6 +27,18 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, folder_of):
     assert sorted(taken) == [(i, text, len(text), n) for i, text in survivors for n in (0, 1)]
 
 
+def test_a_repeat_of_over_fifty_words_is_cut_however_few_its_bytes(spark):
+    # Made-up passages of one-letter words: 51 of them take 101 bytes.
+    rng = random.Random(1)
+    over, longer, fifty, once = (" ".join(rng.choices("abcdefgh", k=k)) for k in (51, 90, 50, 60))
+    texts = [f"one {over} two", f"three {over} four", longer, f"{longer} five"]
+    kept = [f"six {fifty}", f"seven {fifty}", once, None]
+    given = table(spark, "doc_id bigint, text string", list(enumerate(texts + kept)))
+    cut = corpus_pipeline.cut_repeated_passages(spark, given, "")
+    left = dict(cut.select("doc_id", "text").collect())
+    assert left == {0: "one  two", 1: "three  four", 3: " five"} | dict(enumerate(kept, start=4))
+
+
 def test_an_empty_corpus_passes_every_stage(spark, folder_of):
     folder = folder_of(documents=table(spark, DOCUMENTS, []), benchmark=table(spark, ITEMS, []))
     assert corpus_pipeline.run(spark, folder).collect() == []
