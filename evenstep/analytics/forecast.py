@@ -24,6 +24,9 @@ from evenstep.sources.files import WorkTables
 # A model must beat staying level by this factor, or it may have won by luck.
 _MARGIN = 0.9
 
+# Mismatches that differ by less than this are equal but for rounding.
+_TIE = 1e-12
+
 
 def backtest_forecasts(
     points: DataFrame, grid: Grid, horizon: int, least_history: int, longest_cycle: int = 90_000
@@ -32,8 +35,9 @@ def backtest_forecasts(
 
     Series with fewer than ``least_history`` earlier windows, or with constant ones, are left out.
 
-    :param longest_cycle: the longest period, in windows, to look for; by default just over a day of
-        seconds. A task sees three times as many windows of a series at once, however long it is.
+    :param longest_cycle: the longest period, in windows, that is sought within a block; by default
+        just over a day of seconds. Longer ones are sought on means over the whole history. A task
+        sees three times as many windows of a series at once, however long it is.
     """
     grid = replace(grid, block_windows=3 * longest_cycle)
     split_ms = grid.end_ms - horizon * grid.size_ms
@@ -45,6 +49,12 @@ def backtest_forecasts(
         series = work.store(_profiles(history, least_history))
         cycles = _cycles_and_trends(_calmed(history, series), longest_cycle)
         series = work.store(series.join(cycles, "id", "left"))
+        if grid.block_count > 1:
+            calmed = _calmed(history, series)
+            candidates = work.store(_long_lags(calmed, grid, longest_cycle))
+            periods = _best_lags(calmed, candidates, grid)
+            revised = series.join(periods, "id", "left")
+            series = work.store(revised.withColumn("period", F.nvl("lag", "period")).drop("lag"))
         phased = _calmed(history, series).withColumn("phase", _phase())
         courses = work.keep(work.store(_courses(phased)))
         choices = _choices(join_stored(phased, courses, ["id", "phase"], "left"), grid, horizon)
@@ -134,6 +144,104 @@ def _cycles_and_trends(calmed: DataFrame, longest_cycle: int) -> DataFrame:
     return trends.join(periods, "id", "left")
 
 
+def _deviation() -> Column:
+    return (col("calm") - col("median")).alias("deviation")
+
+
+def _laid_out(rows: pa.Table, start: int, size: int) -> np.ndarray:
+    """The deviations of ``size`` steps from ``start``, NaN where there is none."""
+    values = np.full(size, np.nan)
+    values[rows["step"].to_numpy() - start] = rows["deviation"].to_numpy()
+    return values
+
+
+def _lagged(early: np.ndarray, late: np.ndarray, lags: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per lag, the sums of the products and of the squares of the known pairs that far apart."""
+    size = 1 << (len(early) + max(len(late), lags)).bit_length()
+
+    def sums(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        first, second = (np.fft.rfft(np.nan_to_num(side), size) for side in (first, second))
+        return np.fft.irfft(first.conj() * second)[:lags]
+
+    return sums(early, late), sums(early**2, np.isfinite(late)) + sums(np.isfinite(early), late**2)
+
+
+def _long_lags(calmed: DataFrame, grid: Grid, longest_cycle: int) -> DataFrame:
+    """Ranges of lags, ``first`` through ``last``, that may hold a period above ``longest_cycle``.
+
+    Each series is averaged down to the size of one block. The ranges lie around the long lag at
+    which it differs least from itself, around the smallest fraction of that lag that does about as
+    well, and on the period found within blocks, which they have to beat.
+    """
+    stride = grid.block_count
+
+    def search(means: pa.Table) -> pa.Table:
+        steps, most = means["step"].to_numpy(), means["length"][0].as_py() // 3
+        values = _laid_out(means, steps.min(), np.ptp(steps) + 1)
+        values -= np.nanmean(values)
+        products, squares = _lagged(values, values, most // stride + 1)
+        lags, ranges = np.flatnonzero(np.logical_or.accumulate(products < 0)), set()
+        lags = lags[(lags + 1) * stride > longest_cycle]
+        if len(lags):
+            alike = np.divide(2 * products, squares, np.zeros(len(squares)), where=squares > 0)
+            mismatch, best = 1 - alike, lags[alike[lags].argmax()]
+            parts = np.rint(best / np.arange(1, best // lags[0] + 1)).astype(int)
+            least = parts[_MARGIN * mismatch[parts] <= mismatch[best] + mismatch[1]]
+            for lag in (best, least.min(initial=best)):
+                ranges.add((max(2, (lag - 2) * stride), min(most, (lag + 2) * stride)))
+            if period := means["period"][0].as_py():
+                ranges.add((period, period))
+        first, last = np.array(sorted(ranges), np.int64).reshape(-1, 2).T
+        return pa.table({"id": pa.repeat(means["id"][0], len(first)), "first": first, "last": last})
+
+    return (
+        calmed.dropna(subset="calm")
+        .groupBy("id", "length", "period", F.floor(col("step") / stride).alias("step"))
+        .agg(F.avg(_deviation()).alias("deviation"))
+        .groupBy("id")
+        .applyInArrow(search, "id string, first bigint, last bigint")
+    )
+
+
+def _best_lags(calmed: DataFrame, candidates: DataFrame, grid: Grid) -> DataFrame:
+    """The ``lag`` among the candidates at which a series differs least from itself, by windows.
+
+    Each piece of the history meets the windows that lie a range of lags later. The best lag of a
+    range must beat those of shorter ranges by the margin, as multiples of a period fit as well.
+    """
+    size = grid.block_windows
+
+    def compare(rows: pa.Table) -> pa.Table:
+        first, last, piece = (rows[name][0].as_py() for name in ("first", "last", "piece"))
+        lags, is_late = np.arange(first, last + 1), rows["is_late"].to_numpy()
+        early = _laid_out(rows.filter(~is_late), piece * size, size)
+        late = _laid_out(rows.filter(is_late), piece * size + first, size + last - first)
+        keys = [pa.repeat(rows[name][0], len(lags)) for name in ("id", "first")]
+        names = ["id", "first", "lag", "products", "squares"]
+        return pa.table([*keys, lags, *_lagged(early, late, len(lags))], names=names)
+
+    def piece_at(lag: str) -> Column:
+        return F.floor((col("step") - F.when(col("is_late"), col(lag)).otherwise(0)) / size)
+
+    deviations = calmed.dropna(subset="calm").select("id", "step", _deviation())
+    schema = "id string, first bigint, lag bigint, products double, squares double"
+    return (
+        join_stored(deviations, candidates, ["id"])
+        .withColumn("is_late", F.explode(F.lit([False, True])))
+        .withColumn("piece", F.explode(F.sequence(piece_at("last"), piece_at("first"))))
+        .groupBy("id", "first", "last", "piece")
+        .applyInArrow(compare, schema)
+        .groupBy("id", "first", "lag")
+        .agg((1 - F.try_divide(2 * F.sum("products"), F.sum("squares"))).alias("mismatch"))
+        .groupBy("id", "first")
+        .agg(F.min_by("lag", "mismatch").alias("lag"), F.min("mismatch").alias("mismatch"))
+        .withColumn("least", F.min("mismatch").over(Window.partitionBy("id")))
+        .where(_MARGIN * col("mismatch") <= col("least") + _TIE)
+        .groupBy("id")
+        .agg(F.min("lag").alias("lag"))
+    )
+
+
 def _courses(phased: DataFrame) -> DataFrame:
     """What each series with a period does in each phase of it."""
     return (

@@ -293,6 +293,14 @@ def test_the_forecaster_learns_a_slow_cycle_from_hours_of_history(spark, options
     assert abs(predicted - actual).sum() < 0.05 * abs(baseline - actual).sum()
 
 
+def test_the_forecaster_finds_the_exact_period_of_a_cycle_longer_than_its_blocks(spark):
+    seconds = np.arange(12_000.0)
+    wave = np.sin(2 * np.pi * (seconds % 3_001) / 3_001)
+    signals = {"saw": seconds % 1_801, "wave": wave, "short": seconds % 241}
+    for actual, _, predicted in forecasts_of(spark, signals, longest_cycle=500).values():
+        assert predicted == approx(actual, abs=1e-6)
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "generated_dir"])
 def test_clusters_are_settled_and_better_than_their_seeds(spark, request, folder):
     folder = request.getfixturevalue(folder)
