@@ -12,7 +12,7 @@ from pyspark.sql.functions import col
 from pyspark.sql.types import BinaryType, StringType
 
 from evenstep.session import parallelism
-from evenstep.settings import BROADCAST_BYTES, SLICE_ROWS, TASK_ROWS
+from evenstep.settings import BROADCAST_BYTES, PARTITION_ROWS, SLICE_ROWS, TASK_ROWS
 from evenstep.sources.files import materialize
 
 FIELD_BYTES = 8
@@ -27,6 +27,7 @@ class Skew(NamedTuple):
 
     hot: dict
     figures: Row
+    row_count: int
 
 
 def share_count(rows: DataFrame) -> int:
@@ -39,26 +40,28 @@ def measure_skew(
 ) -> Skew:
     """Find the values of ``key`` that fill more than one share of the rows.
 
-    A share is an even part of the table, but never more than ``TASK_ROWS``, so a table of any size
-    is divided finely enough. All is estimated from a sample and only steers how work is divided: an
-    error costs balance, but never changes a result.
+    A share is an even part of the table, but never more than ``PARTITION_ROWS`` or ``TASK_ROWS``,
+    so a table of any size is divided finely enough. All is estimated from a sample and only steers
+    how work is divided: an error costs balance, but never changes a result.
 
     :param sketches: further aggregates of the sample, given the number of shares.
     """
     spark, shares = rows.sparkSession, share_count(rows)
-    least_rows = min(SLICE_ROWS.get(spark), TASK_ROWS.get(spark))
+    most_rows = min(PARTITION_ROWS.get(spark), TASK_ROWS.get(spark))
+    least_rows = min(SLICE_ROWS.get(spark), most_rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SHARE / least_rows)
     sample = rows.sample(fraction, seed=0).coalesce(parallelism(spark))
     sampled = F.count("*").alias("sampled")
     top = F.call_function("approx_top_k", key, F.lit(shares), F.lit(16 * shares)).alias("top")
     figures = sample.agg(sampled, top, *sketches(shares)).first()
     share, frequent = max(figures.sampled / shares, least_rows * fraction), figures.top or ()
-    if share > TASK_ROWS.get(spark) * fraction:
-        share = TASK_ROWS.get(spark) * fraction
+    if share > most_rows * fraction:
+        share = most_rows * fraction
         frequent = sample.groupBy(key).count().where(col("count") > share).collect()
         figures = sample.agg(sampled, *sketches(math.ceil(figures.sampled / share))).first()
     hot = sorted((value, count) for value, count in frequent if count > share and value is not None)
-    return Skew({value: math.ceil(count / share) for value, count in hot}, figures)
+    filled = {value: math.ceil(count / share) for value, count in hot}
+    return Skew(filled, figures, round(figures.sampled / fraction))
 
 
 def join_lookup(

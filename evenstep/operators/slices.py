@@ -19,6 +19,7 @@ from pyspark.sql.functions import col
 
 from evenstep.functions.epoch import quotient
 from evenstep.operators.joins import FIELD_BYTES, measure_skew
+from evenstep.session import partitions_for
 from evenstep.settings import BROADCAST_BYTES, SLICE_ROWS
 
 Fold = Callable[[Column], Column]
@@ -83,14 +84,16 @@ class Slicing:
     """Which series are cut, and at which values of ``time_us``.
 
     The cuts are quantiles of the whole table's times. So a slice holds at most an even share of
-    the table, and at most ``TASK_ROWS``, even if one series sends all the rows in one burst.
+    the table, and at most ``PARTITION_ROWS``, even if one series sends all the rows in one burst.
 
     :param keys: the columns that name a series.
+    :param row_count: about how many rows the table has, which sets the number of tasks.
     """
 
     hot_ids: tuple[str, ...] = ()
     cuts_us: tuple[int, ...] = ()
     keys: tuple[str, ...] = ("id",)
+    row_count: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, *more_keys: str) -> Slicing:
@@ -100,8 +103,8 @@ class Slicing:
             ranks = [rank / shares for rank in range(1, shares)]
             return [F.percentile_approx("time_us", ranks, 4 * shares).alias("cuts_us")]
 
-        hot, figures = measure_skew(rows.select("id", "time_us"), col("id"), cuts)
-        return cls(tuple(hot), tuple(figures.cuts_us) if hot else (), ("id", *more_keys))
+        hot, figures, row_count = measure_skew(rows.select("id", "time_us"), col("id"), cuts)
+        return cls(tuple(hot), tuple(figures.cuts_us) if hot else (), ("id", *more_keys), row_count)
 
     @property
     def has_flood(self) -> bool:
@@ -126,6 +129,14 @@ class Slicing:
         number = F.when(self.is_hot(), col("slice").cast("int")).otherwise(0)
         return placed.withColumn("slice", number)
 
+    def spread(self, sliced: DataFrame) -> DataFrame:
+        """Bring each slice's rows together, in partitions that do not grow with the table.
+
+        Adaptive execution would size them by compressed bytes, far less than their sorts hold.
+        """
+        partitions = partitions_for(sliced.sparkSession, self.row_count)
+        return sliced.repartition(partitions, *self.group_keys)
+
     def merge_instants(
         self, rows: DataFrame, folds: Mapping[str, Fold] = GREATEST_VALUE
     ) -> DataFrame:
@@ -136,10 +147,11 @@ class Slicing:
         """
         sliced = self.assign(rows)
         if not self.has_flood:
-            sliced = sliced.repartition(*self.group_keys)
+            sliced = self.spread(sliced)
         folded = (fold(col(name)).alias(name) for name, fold in folds.items())
         instants = sliced.groupBy(*self.keys, "slice", "time_us")
-        return instants.agg(F.count("*").alias("copies"), *folded)
+        merged = instants.agg(F.count("*").alias("copies"), *folded)
+        return self.spread(merged) if self.has_flood else merged
 
     def scan(
         self,
@@ -155,7 +167,7 @@ class Slicing:
             slices must fold to the same values, as the summaries come straight from the rows.
         """
         sliced, order = self.assign(rows), ["time_us", *ties]
-        walked = sliced if arranged is None else arranged
+        walked = self.spread(sliced) if arranged is None else arranged
         if not self.hot_ids:
             return _run_within(walked, self.keys, order, columns)
         outside = _other_slices(sliced.where(self.is_hot()), self.keys, columns)

@@ -40,7 +40,7 @@ def _point_faults(points: DataFrame) -> DataFrame:
     backward = Window.partitionBy(*slicing.group_keys).orderBy(F.desc("time_us"), "value")
     shares_instant = F.lag("time_us").over(backward).eqNullSafe(col("time_us"))
     is_repeat = shares_instant & (F.lag("value").over(backward) == col("value"))
-    flagged = slicing.assign(counted).withColumns(
+    flagged = slicing.spread(slicing.assign(counted)).withColumns(
         {"is_repeat": is_repeat, "conflicts": shares_instant & ~is_repeat}
     )
     walked = slicing.scan(points, {"overtaken_at": min_after(col("ingest_time"))}, arranged=flagged)

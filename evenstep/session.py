@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from evenstep.settings import PARTITION_ROWS
+
 
 def build_session(app_name: str = "evenstep") -> SparkSession:
     """Return a session for the command line; master and resources come from ``spark-submit``."""
@@ -36,6 +39,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(cores, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """Number of partitions that gives every core one, and each about ``PARTITION_ROWS`` at most."""
+    needed = math.ceil(row_count / PARTITION_ROWS.get(spark))
+    return max(spark.sparkContext.defaultParallelism, needed)
+
+
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
     """Set session options for the length of a ``with`` block."""

@@ -48,6 +48,9 @@ SLICE_ROWS = Limit("spark.evenstep.sliceRows", 25_000)
 # Most rows of one series that one task should get, however large the table is.
 TASK_ROWS = Limit("spark.evenstep.taskRows", 20_000_000)
 
+# Rows that one task should sort or aggregate; a larger table gets more tasks, not larger ones.
+PARTITION_ROWS = Limit("spark.evenstep.partitionRows", 500_000)
+
 # Most bytes, uncompressed, of a table that is broadcast; a larger one is joined by shuffle.
 BROADCAST_BYTES = Limit("spark.evenstep.broadcastBytes", 32 * 2**20)
 

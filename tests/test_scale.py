@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from evenstep.operators import requests
+from evenstep.operators.changes import value_history
 from evenstep.operators.curves import number_rows
 from evenstep.operators.joins import join_lookup, join_salted, share_count
 from evenstep.operators.repeat import repeat_rows
 from evenstep.operators.slices import Slicing, following, min_after, previous, sum_before
 from evenstep.plans import resampling, resampling_sql
 from evenstep.session import configured, parallelism
-from evenstep.settings import BROADCAST_BYTES, SHARD_ROWS, SLICE_ROWS, TASK_ROWS
+from evenstep.settings import BROADCAST_BYTES, PARTITION_ROWS, SHARD_ROWS, SLICE_ROWS, TASK_ROWS
 from evenstep.streaming.cells import unpack
 from evenstep.streaming.changes import in_lanes
 from evenstep.streaming.layout import Layout, Outlook
@@ -67,6 +68,10 @@ def task():
     return F.spark_partition_id().alias("task")
 
 
+def largest_task(rows):
+    return rows.groupBy(task()).count().agg(F.max("count")).first()[0]
+
+
 def test_resampling_is_two_shuffles_of_partial_sums(spark, awkward_dir, plan_of):
     plan = plan_of(resampling.resample(spark, awkward_dir))
     steps = [name for name in operators(plan) if name not in ("Project", "Filter")]
@@ -183,3 +188,12 @@ def test_one_huge_count_is_shared_by_all_tasks(spark):
     repeated = repeat_rows(spark.range(1), F.lit(3_000_000), "n", spread_by=["id"])
     assert repeated.agg(F.count("*"), F.max("n")).first() == (3_000_000, 2_999_999)
     assert largest_share(repeated, task()) < 2 / parallelism(spark)
+
+
+@pytest.mark.parametrize("hot_time", ["n * 1000", "5L"], ids=["steady", "flood"])
+def test_a_larger_history_gets_more_tasks_not_larger_ones(spark, hot_time):
+    rows = skewed(spark, F.expr(hot_time))
+    with configured(spark, {PARTITION_ROWS.key: 2_000}):
+        history = value_history(rows)
+    assert largest_task(history) <= 2 * 2_000
+    assert_same(history, value_history(rows))
