@@ -57,6 +57,9 @@ BROADCAST_BYTES = Limit("spark.evenstep.broadcastBytes", 32 * 2**20)
 # Number of series that share one state entry of a stream.
 SHARD_SERIES = Limit("spark.evenstep.shardSeries", 250)
 
+# Number of state entries that share a partition, once a stream has one partition for each core.
+PARTITION_SHARDS = Limit("spark.evenstep.partitionShards", 100)
+
 # Most rows of one series in a micro-batch that one task should have to check for lateness.
 SHARD_ROWS = Limit("spark.evenstep.shardRows", 500_000)
 

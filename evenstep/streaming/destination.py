@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from evenstep.session import configured, is_local, parallelism
-from evenstep.settings import TRIGGER_INTERVAL
+from evenstep.settings import PARTITION_SHARDS, TRIGGER_INTERVAL
 from evenstep.sources.files import FileSystem, work_folder
 from evenstep.sources.tables import FILE_FORMATS, read_table, stream_table
 
@@ -105,7 +105,7 @@ class Destination:
     def _start(
         self, spark: SparkSession, writer: DataStreamWriter, most_tasks: int | None
     ) -> StreamingQuery:
-        tasks = min(parallelism(spark), most_tasks or math.inf)
+        tasks = _state_partitions(spark, most_tasks) if most_tasks else parallelism(spark)
         options = {**_STATE_OPTIONS, "spark.sql.shuffle.partitions": tasks}
         if is_local(spark) and FileSystem(spark, self.checkpoint).is_local:
             options |= _LOCAL_DISK_OPTIONS
@@ -117,6 +117,17 @@ class Destination:
             )
 
 
+def _state_partitions(spark: SparkSession, shards: int) -> int:
+    """One partition per core, or as many times that as the shards need.
+
+    In every batch each partition opens and commits a store, and each task reports a figure for all
+    partitions. So what the driver receives grows with the square of their number.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(shards / (cores * PARTITION_SHARDS.get(spark)))
+    return min(shards, waves * cores, parallelism(spark))
+
+
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop a query at the end of a ``with`` block, however the block ends."""
