@@ -30,6 +30,10 @@ _STATE_OPTIONS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }
 
+# A stateful stream's rows are whole packed tables. At Spark's own limits, one Arrow batch would
+# bring a Python worker its task's entire input.
+_PARCEL_OPTIONS = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 * 2**20}
+
 # On a local disk, the default manager starts shell commands for every checkpoint file,
 # and Hadoop already keeps a checksum beside each.
 _LOCAL_DISK_OPTIONS = {
@@ -107,6 +111,8 @@ class Destination:
     ) -> StreamingQuery:
         tasks = _state_partitions(spark, most_tasks) if most_tasks else parallelism(spark)
         options = {**_STATE_OPTIONS, "spark.sql.shuffle.partitions": tasks}
+        if most_tasks:
+            options |= _PARCEL_OPTIONS
         if is_local(spark) and FileSystem(spark, self.checkpoint).is_local:
             options |= _LOCAL_DISK_OPTIONS
         trigger = {"processingTime": TRIGGER_INTERVAL} if self.live else {"availableNow": True}

@@ -23,6 +23,7 @@ type Combine = Callable[[pa.Table], pa.Table]
 BACKLOG_NAME = "backlog"
 
 _ROWS_COMBINED_AT_ONCE = 500_000
+_BYTES_COMBINED_AT_ONCE = 12 * 2**20
 _PARCEL_ROWS = 10_000
 
 
@@ -32,6 +33,8 @@ def to_parcels(rows: DataFrame, keys: Sequence[str], combine: Combine) -> DataFr
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for gathered in _gather(batches):
             yield from parcels_of(combine(gathered), keys).to_batches()
+        # The worker outlives its task, and Arrow would keep the memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(pack_all, "".join(f"{key} bigint, " for key in keys) + "parcel binary")
 
@@ -104,12 +107,13 @@ def _groups(rows: pa.Table, keys: Sequence[str]) -> tuple[pa.Table, list[int]]:
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    gathered, count = [], 0
+    gathered, count, size = [], 0, 0
     for batch in batches:
         gathered.append(batch)
         count += batch.num_rows
-        if count >= _ROWS_COMBINED_AT_ONCE:
+        size += batch.nbytes
+        if count >= _ROWS_COMBINED_AT_ONCE or size >= _BYTES_COMBINED_AT_ONCE:
             yield pa.Table.from_batches(gathered)
-            gathered, count = [], 0
+            gathered, count, size = [], 0, 0
     if count:
         yield pa.Table.from_batches(gathered)

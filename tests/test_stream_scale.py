@@ -1,9 +1,13 @@
 """What keeps the tasks, the Python workers and the driver of a stream small."""
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
 from evenstep.session import configured
 from evenstep.streaming.destination import Destination, drain
+from evenstep.streaming.parcels import opened, to_parcels
 
 
 def numbers(spark, folder, count):
@@ -23,3 +27,33 @@ def test_state_partitions_follow_cores_and_shards(
         drain(query := destination.append(stream.distinct(), shards_per_core * cores))
     assert query.lastProgress.stateOperators[0].numShufflePartitions == waves * cores
     assert destination.read(spark, "id bigint").count() == 10
+
+
+def test_wide_rows_are_combined_a_few_megabytes_at_a_time(spark):
+    def measured(rows):
+        return rows[:1].append_column("size", [[rows.nbytes]]).append_column("n", [[len(rows)]])
+
+    name = F.repeat(F.lit("x"), 300).alias("id")
+    rows = spark.range(0, 150_000, 1, 1).select(F.lit(0).cast("bigint").alias("shard"), name)
+    steps = opened(row.parcel for row in to_parcels(rows, ["shard"], measured).collect())
+    assert max(steps["size"].to_pylist()) < 16 * 2**20
+    assert sum(steps["n"].to_pylist()) == 150_000
+
+
+def test_a_state_processor_gets_a_few_megabytes_at_a_time(spark, tmp_path):
+    class Scales(StatefulProcessor):
+        def init(self, handle):
+            pass
+
+        def handleInputRows(self, key, rows, timerValues):
+            return (pd.DataFrame({"size": [sum(map(len, chunk["parcel"]))]}) for chunk in rows)
+
+    parcel = F.repeat(F.lit("x"), 100_000).cast("binary").alias("parcel")
+    shards = numbers(spark, tmp_path, 200).select(F.pmod("id", 2).alias("shard"), parcel)
+    weighed = shards.groupBy("shard").transformWithStateInPandas(
+        Scales(), "size bigint", "Append", "None"
+    )
+    destination = Destination.beside(str(tmp_path / "table"))
+    drain(destination.append(weighed, most_tasks=1))
+    sizes = [row.size for row in destination.read(spark, "size bigint").collect()]
+    assert max(sizes) < 4 * 2**20 and sum(sizes) == 200 * 100_000
