@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import warnings
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from evenstep.functions.epoch import quotient, window_of
-from evenstep.operators.points import time_extent, widen
+from evenstep.operators.points import widen
 from evenstep.operators.repeat import repeat_rows
 from evenstep.settings import BLOCK_WINDOWS, WINDOW_MS
 
@@ -25,12 +25,15 @@ class Grid:
     The grid is cut into *blocks* of ``block_windows`` windows. Operators group by series and
     block, so no group grows with the length or the density of a series. A grid that fits in one
     block needs no hand-over between blocks, and gets a plan without it.
+
+    :param row_count: about how many rows are to be put on the grid; it only sets the task count.
     """
 
     size_ms: int
     start_ms: int
     end_ms: int
     block_windows: int = BLOCK_WINDOWS.default
+    row_count: int = field(default=0, compare=False)
 
     def __post_init__(self) -> None:
         if self.size_ms < 1 or self.block_windows < 1:
@@ -46,9 +49,11 @@ class Grid:
     @classmethod
     def covering(cls, points: DataFrame, size_ms: int = WINDOW_MS) -> Grid:
         """The windows from that of the first point through that of the last. Scans the points."""
-        grid, extent = cls.empty(points.sparkSession, size_ms), time_extent(points)
-        if extent is not None:
-            grid = grid.holding(extent[0] // 1000, extent[1] // 1000)
+        grid = cls.empty(points.sparkSession, size_ms)
+        extent = points.agg(F.min("time_us"), F.max("time_us"), F.count("*"))
+        first_us, last_us, rows = extent.first()
+        if first_us is not None:
+            grid = replace(grid, row_count=rows).holding(first_us // 1000, last_us // 1000)
         if grid.window_count > _SUSPICIOUS_WINDOWS:
             message = f"a series may get {grid.window_count:,} windows; is a clock wrong?"
             warnings.warn(message, stacklevel=2)
@@ -68,7 +73,8 @@ class Grid:
         """The windows of a multiple of this size that cover the same time."""
         if size_ms % self.size_ms:
             raise ValueError(f"{size_ms} ms is not a multiple of {self.size_ms} ms")
-        return Grid(size_ms, 0, 0, self.block_windows).holding(self.start_ms, self.end_ms - 1)
+        coarse = replace(self, size_ms=size_ms, start_ms=0, end_ms=0)
+        return coarse.holding(self.start_ms, self.end_ms - 1)
 
     @property
     def window_count(self) -> int:

@@ -23,7 +23,7 @@ from evenstep.functions.values import mean_with_carry
 from evenstep.operators.buckets import buckets_on_grid, coarsen, to_buckets
 from evenstep.operators.grid import Grid
 from evenstep.operators.points import to_points
-from evenstep.session import parallelism
+from evenstep.session import parallelism, partitions_for
 from evenstep.settings import WINDOW_MS
 
 
@@ -98,7 +98,9 @@ def to_runs(buckets: DataFrame, grid: Grid, from_grid_start: bool = False) -> Da
         run_start = F.when(is_first, block_start).otherwise(run_start)
     run_end = F.coalesce(F.lead(bucket_ms).over(in_order), grid.block_start(block + 1))
     # Adaptive execution would size the partitions by the buckets, not by the windows they become.
-    spread = placed.repartition(parallelism(buckets.sparkSession), *grid.group_keys)
+    spark = buckets.sparkSession
+    partitions = max(parallelism(spark), partitions_for(spark, grid.row_count))
+    spread = placed.repartition(partitions, *grid.group_keys)
     return spread.withColumns({**carries, "run_start": run_start, "run_end": run_end})
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.functions import col
 from evenstep.operators import requests
 from evenstep.operators.changes import value_history
 from evenstep.operators.curves import number_rows
+from evenstep.operators.fill import weight_by_time
 from evenstep.operators.joins import join_lookup, join_salted, share_count
 from evenstep.operators.repeat import repeat_rows
 from evenstep.operators.slices import Slicing, following, min_after, previous, sum_before
@@ -197,3 +198,11 @@ def test_a_larger_history_gets_more_tasks_not_larger_ones(spark, hot_time):
         history = value_history(rows)
     assert largest_task(history) <= 2 * 2_000
     assert_same(history, value_history(rows))
+
+
+def test_more_points_are_weighted_by_more_tasks(spark):
+    rows = skewed(spark, col("n") * 1000)
+    with configured(spark, {PARTITION_ROWS.key: 2_000}):
+        weighted = weight_by_time(rows)
+    assert largest_task(weighted) <= 2 * 2_000
+    assert_same(weighted, weight_by_time(rows))
