@@ -11,6 +11,7 @@ from pyspark.sql.functions import col
 from evenstep.operators import requests
 from evenstep.operators.changes import value_history
 from evenstep.operators.curves import number_rows
+from evenstep.operators.deadband import compress
 from evenstep.operators.fill import weight_by_time
 from evenstep.operators.joins import join_lookup, join_salted, share_count
 from evenstep.operators.repeat import repeat_rows
@@ -206,3 +207,11 @@ def test_more_points_are_weighted_by_more_tasks(spark):
         weighted = weight_by_time(rows)
     assert largest_task(weighted) <= 2 * 2_000
     assert_same(weighted, weight_by_time(rows))
+
+
+def test_more_points_are_compressed_by_more_tasks(spark):
+    rows = skewed(spark, col("n") * 1000)
+    with configured(spark, {PARTITION_ROWS.key: 2_000}):
+        kept = compress(rows, band=0.5)
+    assert largest_task(kept) <= 2 * 2_000
+    assert_same(kept, compress(rows, band=0.5))
