@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from evenstep.operators import requests
-from evenstep.operators.changes import value_history
+from evenstep.operators.changes import episodes_above, value_history
 from evenstep.operators.curves import number_rows
 from evenstep.operators.deadband import compress
 from evenstep.operators.fill import weight_by_time
@@ -215,3 +215,11 @@ def test_more_points_are_compressed_by_more_tasks(spark):
         kept = compress(rows, band=0.5)
     assert largest_task(kept) <= 2 * 2_000
     assert_same(kept, compress(rows, band=0.5))
+
+
+def test_more_points_are_searched_for_episodes_by_more_tasks(spark):
+    rows = skewed(spark, col("n") * 1000)
+    with configured(spark, {PARTITION_ROWS.key: 2_000}):
+        episodes = episodes_above(rows, limit=3)
+    assert largest_task(episodes) <= 2_000
+    assert_same(episodes, episodes_above(rows, limit=3))
