@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
@@ -16,13 +18,17 @@ from evenstep.operators.lateness import late_corrections
 from evenstep.operators.resample import resample
 from evenstep.quality.repair import diagnose, mend
 from evenstep.quality.windows import require_even, require_sane
-from evenstep.settings import WATERMARK_DELAY_MS, WINDOW_MS
+from evenstep.session import configured, partitions_for
+from evenstep.settings import PARTITION_ROWS, WATERMARK_DELAY_MS, WINDOW_MS
 from evenstep.sources.commits import AppendTable, VersionedTable, replace_table
 from evenstep.sources.files import WorkTables
 from evenstep.sources.tables import in_camel_case, plain_name, write_table
 
 PARTITIONS = ["date", "id_bucket"]
 
+# Lets a join use rows as they lie if they are partitioned by only some of its keys.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def import_table(
     foreign: DataFrame,
@@ -93,14 +99,25 @@ def merge_late(
     """Merge the effect of the late points among ``arrivals`` into a ``partitioned`` Parquet table.
 
     Only the partitions with an affected window are read and replaced. A merge that fails midway is
-    completed by running it again.
+    completed by running it again. Their windows move once: each partition is cut by series into
+    parts of bounded size, and a part is corrected and written by the same task.
     """
-    partition = F.concat_ws("/", *PARTITIONS)
-    with WorkTables(windows.sparkSession, "corrections") as work:
+    spark, partition = windows.sparkSession, F.concat_ws("/", *PARTITIONS)
+    with WorkTables(spark, "corrections") as work:
         corrections = work.store(partitioned(late_corrections(arrivals, grid), id_buckets))
         touched = [name for (name,) in corrections.select(partition).distinct().collect()]
-        merged = upsert(windows.where(partition.isin(touched)), corrections, ["id", "window_start"])
-        return replace_table(partitioned(merged, id_buckets), windows_path, partition_by=PARTITIONS)
+        stale = windows.where(partition.isin(touched))
+        sizes = stale.groupBy(*PARTITIONS).count().union(corrections.groupBy(*PARTITIONS).count())
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        part = F.pmod(F.hash("id"), math.ceil((largest or 1) / PARTITION_ROWS.get(spark)))
+        place, tasks = [*PARTITIONS, "series_part"], partitions_for(spark, total or 0)
+        stale, changes = (
+            rows.withColumn("series_part", part).repartition(tasks, *place)
+            for rows in (stale, corrections)
+        )
+        merged = upsert(stale, changes, ["id", "window_start", *place]).drop("series_part")
+        with configured(spark, _JOIN_IN_PLACE):
+            return replace_table(merged, windows_path, partition_by=PARTITIONS)
 
 
 def repair(

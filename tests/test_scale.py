@@ -8,23 +8,28 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from evenstep.jobs import maintenance
 from evenstep.operators import requests
 from evenstep.operators.changes import episodes_above, value_history
 from evenstep.operators.curves import number_rows
 from evenstep.operators.deadband import compress
 from evenstep.operators.fill import weight_by_time
+from evenstep.operators.grid import Grid
 from evenstep.operators.joins import join_lookup, join_salted, share_count
+from evenstep.operators.lateness import judge_arrivals
 from evenstep.operators.repeat import repeat_rows
+from evenstep.operators.resample import resample
 from evenstep.operators.slices import Slicing, following, min_after, previous, sum_before
 from evenstep.plans import resampling, resampling_sql
 from evenstep.session import configured, parallelism
 from evenstep.settings import BROADCAST_BYTES, PARTITION_ROWS, SHARD_ROWS, SLICE_ROWS, TASK_ROWS
+from evenstep.sources.tables import write_table
 from evenstep.streaming.cells import unpack
 from evenstep.streaming.changes import in_lanes
 from evenstep.streaming.layout import Layout, Outlook
 from evenstep.streaming.shards import salted_cells
 from tests.support import assert_same, run_sql
-from tests.tables import RECENT, reading, write_folder
+from tests.tables import RECENT, breakpoints, reading, write_folder
 
 ROWS = 60_000
 
@@ -223,3 +228,22 @@ def test_more_points_are_searched_for_episodes_by_more_tasks(spark):
         episodes = episodes_above(rows, limit=3)
     assert largest_task(episodes) <= 2_000
     assert_same(episodes, episodes_above(rows, limit=3))
+
+
+def test_a_late_merge_moves_the_stored_windows_once(spark, tmp_path, plan_of, monkeypatch):
+    on_time = [reading(name, at, 1) for name in "ABCDEFGH" for at in (0, 50, 300)]
+    rows = breakpoints(spark, [*on_time, *(reading(name, 20, 9, batch_no=1) for name in "CZ")])
+    path, arrivals = str(tmp_path / "windows"), judge_arrivals(rows)
+    stale = maintenance.partitioned(resample(rows.where("batch_no = 0")), 2)
+    before = write_table(stale, path, maintenance.PARTITIONS)
+    steps, replace_table = [], maintenance.replace_table
+
+    def watched(merged, *arguments, **options):
+        steps.extend(operators(plan_of(merged)))
+        return replace_table(merged, *arguments, **options)
+
+    monkeypatch.setattr(maintenance, "replace_table", watched)
+    with configured(spark, {PARTITION_ROWS.key: 300}):
+        after = maintenance.merge_late(before, path, arrivals, Grid.covering(arrivals), 2)
+    assert steps.count("Exchange") == steps.count("Scan") == 2
+    assert_same(after.drop(*maintenance.PARTITIONS), resample(rows))
