@@ -19,6 +19,7 @@ from evenstep.functions.epoch import quotient
 from evenstep.operators.grid import Grid
 from evenstep.operators.joins import join_stored
 from evenstep.operators.resample import resample_points
+from evenstep.session import sized_for
 from evenstep.sources.files import WorkTables
 
 # A model must beat staying level by this factor, or it may have won by luck.
@@ -39,11 +40,13 @@ def backtest_forecasts(
         just over a day of seconds. Longer ones are sought on means over the whole history. A task
         sees three times as many windows of a series at once, however long it is.
     """
-    grid = replace(grid, block_windows=3 * longest_cycle)
+    spark = points.sparkSession
+    window_count = _window_count(points, grid)
+    grid = replace(grid, block_windows=3 * longest_cycle, row_count=window_count)
     split_ms = grid.end_ms - horizon * grid.size_ms
     step = quotient(col("window_ms") - split_ms, grid.size_ms)
     numbered = resample_points(points, grid).select("id", "block", step.alias("step"), "value")
-    with WorkTables(points.sparkSession, "forecast") as work:
+    with sized_for(spark, window_count), WorkTables(spark, "forecast") as work:
         windows = work.keep(work.store(_with_pauses(numbered, grid)))
         history = windows.where(col("step") < 0)
         series = work.store(_profiles(history, least_history))
@@ -73,6 +76,13 @@ def backtest_forecasts(
     )
 
 
+def _window_count(points: DataFrame, grid: Grid) -> int:
+    """About how many windows all series have together."""
+    first_ms = F.greatest(F.min("time_us") / 1000, F.lit(grid.start_ms))
+    lengths = points.groupBy("id").agg(((grid.end_ms - first_ms) / grid.size_ms).alias("length"))
+    return round(lengths.where(col("length") > 0).agg(F.sum("length")).first()[0] or 0)
+
+
 def _models(level: Column, ahead: Column, cyclic: Column) -> list[Column]:
     """The four forecasts for a window that lies ``ahead`` steps after one at ``level``."""
     return [level, col("median"), level + ahead * F.zeroifnull("slope"), F.coalesce(cyclic, level)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -61,6 +61,21 @@ def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+def sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Divide the scans and shuffles of a ``with`` block finely enough for so many rows.
+
+    Spark goes by compressed bytes, of which rows that resemble each other have very few.
+    """
+    partitions = partitions_for(spark, row_count)
+    keys = (
+        "spark.sql.files.minPartitionNum",
+        "spark.sql.shuffle.partitions",
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum",
+    )
+    least = {key: max(partitions, int(spark.conf.get(key, None) or 1)) for key in keys}
+    return configured(spark, least)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions at the same time. Once all have ended, any error is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from evenstep.analytics import forecast
 from evenstep.jobs import maintenance
 from evenstep.operators import requests
 from evenstep.operators.changes import episodes_above, value_history
@@ -247,3 +248,17 @@ def test_a_late_merge_moves_the_stored_windows_once(spark, tmp_path, plan_of, mo
         after = maintenance.merge_late(before, path, arrivals, Grid.covering(arrivals), 2)
     assert steps.count("Exchange") == steps.count("Scan") == 2
     assert_same(after.drop(*maintenance.PARTITIONS), resample(rows))
+
+
+def test_a_forecast_divides_its_history_by_windows_not_by_bytes(spark, monkeypatch):
+    rows, largest, profiles = skewed(spark, col("n") * 1000), [], forecast._profiles
+
+    def watched(history, least_history):
+        largest.append(largest_task(history))
+        return profiles(history, least_history)
+
+    monkeypatch.setattr(forecast, "_profiles", watched)
+    with configured(spark, {PARTITION_ROWS.key: 2_000}):
+        forecasts = forecast.backtest_forecasts(rows, Grid.covering(rows), 5, least_history=20)
+    assert largest[0] <= 2 * 2_000
+    assert forecasts.count() == 5 * rows.select("id").distinct().count()
