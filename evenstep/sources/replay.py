@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenstep.functions.epoch import quotient
-from evenstep.session import parallelism
+from evenstep.session import parallelism, sized_for
 from evenstep.sources.files import FileSystem, work_folder
 
 _LEAST_ROWS_PER_FILE = 50_000
@@ -35,8 +35,11 @@ class Replay:
         number = F.col("batch_no") if delivery is None else delivery
         numbered = rows.withColumn("delivery", number.cast("bigint"))
         sizes = numbered.groupBy("delivery").count()
-        self.largest_delivery = sizes.agg(F.max("count")).first()[0] or 0
-        self._waiting = self._record(numbered)
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+        self.largest_delivery = largest or 0
+        # Each task sorts its rows by delivery before it writes them.
+        with sized_for(self._spark, total or 0):
+            self._waiting = self._record(numbered)
         self._files_per_delivery = max(map(len, self._waiting.values()), default=1)
         self._stamp_ms = int(time.time() * 1000)
         self.delivery_count = len(self._waiting)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
 from evenstep.session import configured
+from evenstep.settings import PARTITION_ROWS
+from evenstep.sources.replay import Replay
 from evenstep.streaming.destination import Destination, drain
 from evenstep.streaming.parcels import opened, to_parcels
 
@@ -57,3 +59,14 @@ def test_a_state_processor_gets_a_few_megabytes_at_a_time(spark, tmp_path):
     drain(destination.append(weighed, most_tasks=1))
     sizes = [row.size for row in destination.read(spark, "size bigint").collect()]
     assert max(sizes) < 4 * 2**20 and sum(sizes) == 200 * 100_000
+
+
+def test_a_larger_table_is_recorded_by_more_tasks(spark, tmp_path):
+    source, destination = str(tmp_path / "source"), Destination.beside(str(tmp_path / "table"))
+    spark.range(0, 64_000, 1, 64).withColumn("batch_no", F.pmod("id", 2)).write.parquet(source)
+    rows = spark.read.parquet(source).withColumn("task", F.spark_partition_id())
+    with configured(spark, {PARTITION_ROWS.key: 1_000}), Replay(rows) as replay:
+        drain(destination.append(replay.release().stream()))
+    sizes = destination.read(spark, "task int").groupBy("task").count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert largest <= 2 * 1_000 and total == 64_000
