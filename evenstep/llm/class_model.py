@@ -83,6 +83,9 @@ class ClassModel:
         """
         if n_classes < 2:
             raise ValueError("there must be two classes or more")
+        if "doc_id" not in documents.columns:
+            # In training, ids only deal the texts into blocks.
+            documents = documents.select(F.xxhash64("text").alias("doc_id"), "text")
         corpus = Corpus(documents)
         with WorkTables(documents.sparkSession, "vocabulary") as work:
             counts = work.store(corpus.count(lambda texts: _Tokens(texts).keys))
