@@ -134,7 +134,9 @@ class Slicing:
 
         Adaptive execution would size them by compressed bytes, far less than their sorts hold.
         """
-        partitions = partitions_for(sliced.sparkSession, self.row_count)
+        # A hash deals large slices unevenly, so partitions must have room for several.
+        room = 2 if self.hot_ids else 1
+        partitions = partitions_for(sliced.sparkSession, room * self.row_count)
         return sliced.repartition(partitions, *self.group_keys)
 
     def merge_instants(
