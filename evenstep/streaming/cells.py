@@ -6,7 +6,7 @@ what a series costs depends on the time it covers and not on the number of its p
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,10 @@ CELLS = pa.schema(
     }
 )
 
+# A step of work holds several copies of the rows that it is given.
+STEP_BYTES = 2 * 2**20
+_STEP_ROWS = 500_000
+
 
 def to_cells(points: pa.Table) -> pa.Table:
     """One cell for each point ``(id, time_us, value)``."""
@@ -70,6 +74,20 @@ def latest_before(cells: pa.Table, boundary_ms: int) -> pa.Table:
     return cells.filter(~(has_next & np.roll(is_early, -1)))
 
 
+def gathered(parts: Iterable[pa.Table], enough_bytes: int = STEP_BYTES) -> Iterator[pa.Table]:
+    """The rows of consecutive parts, joined until they are enough for one step of work."""
+    waiting, count, size = [], 0, 0
+    for part in parts:
+        waiting.append(part)
+        count += part.num_rows
+        size += part.nbytes
+        if count >= _STEP_ROWS or size >= enough_bytes:
+            yield pa.concat_tables(waiting)
+            waiting, count, size = [], 0, 0
+    if count:
+        yield pa.concat_tables(waiting)
+
+
 def pack(table: pa.Table) -> bytes:
     """A table in Arrow's compressed stream format."""
     sink = pa.BufferOutputStream()

@@ -17,6 +17,7 @@ from evenstep.sources.files import FileSystem
 
 _SHARDS_PER_TASK = 4
 _CELLS_PER_SHARD = 1_000_000
+_NAMED_SERIES = 1_000
 
 
 @dataclass(frozen=True)
@@ -27,12 +28,14 @@ class Outlook:
     :param batch_rows: the most rows in one micro-batch; without it, they may be any number.
     :param earliest_ms: a bound on the event times; only needed if they reach back to 1970.
     :param hot_share: the share of the rows that the largest series has.
+    :param largest: the ids of the largest series and their shares; without it, any may be hot.
     """
 
     series: int | None = None
     batch_rows: int | None = None
     earliest_ms: int | None = None
     hot_share: float = 1.0
+    largest: tuple[tuple[str, float], ...] | None = None
 
     @classmethod
     def of(cls, breakpoints: DataFrame, batch_rows: int | None = None) -> Outlook:
@@ -41,9 +44,17 @@ class Outlook:
             F.approx_count_distinct("id"),
             F.unix_millis(F.min("event_time")),
             F.count("*"),
-            F.call_function("approx_top_k", F.col("id"), F.lit(1)),
+            F.call_function("approx_top_k", F.col("id"), F.lit(_NAMED_SERIES)),
         ).first()
-        return cls(series, batch_rows, earliest_ms, top[0]["count"] / rows if top else 0.0)
+        largest = tuple((name, count / rows) for name, count in top or ())
+        return cls(series, batch_rows, earliest_ms, largest[0][1] if largest else 0.0, largest)
+
+    def series_above(self, rows: int) -> list[str] | None:
+        """The series that bring more than so many rows in a batch; None if they cannot be named."""
+        if self.largest is None or self.batch_rows is None:
+            return None
+        above = [name for name, share in self.largest if share * self.batch_rows > rows]
+        return above if len(above) < _NAMED_SERIES else None
 
 
 @dataclass(frozen=True)
@@ -57,6 +68,7 @@ class Layout:
     :param clock_shift_ms: how far the watermark's clock runs ahead, as Spark's watermark cannot lie
         before 1970.
     :param shard_cells: how many new cells a shard holds before the rest go to its backlog.
+    :param hot_ids: the series that are too large for one task; without it, any may be.
     """
 
     shards: int
@@ -65,6 +77,7 @@ class Layout:
     salts: int = 1
     clock_shift_ms: int = 0
     shard_cells: int = SHARD_CELLS.default
+    hot_ids: list[str] | None = None
 
     @classmethod
     def choose(
@@ -79,7 +92,8 @@ class Layout:
             salts = int(outlook.batch_rows * outlook.hot_share) // SHARD_ROWS.get(spark) + 1
         shift_ms = 0 if outlook.earliest_ms is None else max(0, delay_ms + 1 - outlook.earliest_ms)
         salts = salts if drops_late else 1
-        return cls(shards, cell_ms, drops_late, salts, shift_ms, SHARD_CELLS.get(spark))
+        hot_ids = outlook.series_above(SHARD_ROWS.get(spark))
+        return cls(shards, cell_ms, drops_late, salts, shift_ms, SHARD_CELLS.get(spark), hot_ids)
 
     def pinned(self, spark: SparkSession, checkpoint: str) -> Layout:
         """The layout of the stream that owns ``checkpoint``; for a new stream, this one.

@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
-from evenstep.streaming.cells import pack, unpack
+from evenstep.streaming.cells import gathered, pack, unpack
 
 type Combine = Callable[[pa.Table], pa.Table]
 
 BACKLOG_NAME = "backlog"
 
-_ROWS_COMBINED_AT_ONCE = 500_000
 _BYTES_COMBINED_AT_ONCE = 12 * 2**20
 _PARCEL_ROWS = 10_000
 
@@ -31,8 +30,8 @@ def to_parcels(rows: DataFrame, keys: Sequence[str], combine: Combine) -> DataFr
     """Shrink each task's rows with ``combine``, and pack them by the integer ``keys``."""
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gathered in _gather(batches):
-            yield from parcels_of(combine(gathered), keys).to_batches()
+        for step in gathered(map(pa.table, batches), _BYTES_COMBINED_AT_ONCE):
+            yield from parcels_of(combine(step), keys).to_batches()
         # The worker outlives its task, and Arrow would keep the memory while it idles.
         pa.default_memory_pool().release_unused()
 
@@ -53,6 +52,16 @@ def opened(parcels: Iterable[bytes]) -> pa.Table:
     return pa.concat_tables(map(unpack, parcels))
 
 
+def opened_in_steps(chunks: Iterable[pd.DataFrame]) -> Iterator[pa.Table]:
+    """The rows of the parcels that a state processor is handed, a few megabytes at a time.
+
+    Spark sizes a chunk by the packed bytes of its task's average parcel. Those of a hot series are
+    far larger, so a single chunk may hold all its rows.
+    """
+    for chunk in chunks:
+        yield from gathered(map(unpack, chunk["parcel"]))
+
+
 def as_frames(output: pa.Table) -> list[pd.DataFrame]:
     """What a state processor must yield to emit these rows."""
     return [output.to_pandas(use_threads=False)] if output.num_rows else []
@@ -104,16 +113,3 @@ def _groups(rows: pa.Table, keys: Sequence[str]) -> tuple[pa.Table, list[int]]:
     ordered = rows.sort_by([(key, "ascending") for key in keys])
     differs = np.any([np.diff(ordered[key].to_numpy()) for key in keys], axis=0)
     return ordered, sorted({0, *(np.flatnonzero(differs) + 1).tolist(), len(rows)})
-
-
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    gathered, count, size = [], 0, 0
-    for batch in batches:
-        gathered.append(batch)
-        count += batch.num_rows
-        size += batch.nbytes
-        if count >= _ROWS_COMBINED_AT_ONCE or size >= _BYTES_COMBINED_AT_ONCE:
-            yield pa.Table.from_batches(gathered)
-            gathered, count, size = [], 0, 0
-    if count:
-        yield pa.Table.from_batches(gathered)

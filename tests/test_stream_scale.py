@@ -5,11 +5,26 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
+from evenstep.operators.points import to_points
+from evenstep.plans import streams, streams_sql
 from evenstep.session import configured
-from evenstep.settings import PARTITION_ROWS
+from evenstep.settings import PARTITION_ROWS, SHARD_ROWS, SHARD_SERIES
 from evenstep.sources.replay import Replay
+from evenstep.streaming.changes import in_lanes
 from evenstep.streaming.destination import Destination, drain
+from evenstep.streaming.layout import Layout, Outlook
 from evenstep.streaming.parcels import opened, to_parcels
+from tests.support import assert_same, run_sql
+from tests.tables import breakpoints, reading, write_folder
+
+MANY_SHARDS = {SHARD_SERIES.key: 2, SHARD_ROWS.key: 100}
+
+
+def crowd():
+    """Readings of forty quiet series and a hot one, in two deliveries of 100 seconds."""
+    quiet = [(f"s{n}", at, at % 3) for n in range(40) for at in range(0, 200, 20)]
+    hot = [("hot", n / 4, n // 3 % 5) for n in range(800)]
+    return [reading(name, at, value, batch_no=int(at // 100)) for name, at, value in quiet + hot]
 
 
 def numbers(spark, folder, count):
@@ -70,3 +85,20 @@ def test_a_larger_table_is_recorded_by_more_tasks(spark, tmp_path):
     sizes = destination.read(spark, "task int").groupBy("task").count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     assert largest <= 2 * 1_000 and total == 64_000
+
+
+def test_a_lane_serves_one_shard_and_only_a_hot_series_has_several(spark):
+    rows = breakpoints(spark, crowd())
+    with configured(spark, MANY_SHARDS):
+        layout = Layout.choose(spark, Outlook.of(rows, 600), cell_ms=1, delay_ms=0, drops_late=True)
+    placed = in_lanes(to_points(rows, layout.shard()), layout).toPandas()
+    lanes = placed.groupby("id")["lane"].nunique()
+    assert placed.groupby("lane")["shard"].nunique().max() == 1
+    assert lanes["hot"] == layout.salts > 1 and lanes.drop("hot").max() == 1
+
+
+def test_changes_are_found_across_the_lanes_of_a_hot_series(spark, tmp_path):
+    folder = write_folder(tmp_path, breakpoints=crowd())
+    with configured(spark, MANY_SHARDS):
+        changes = streams.stream_change_filter(spark, folder)
+    assert_same(changes, run_sql(streams_sql.STREAM_CHANGE_FILTER, folder))
