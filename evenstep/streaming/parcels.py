@@ -12,26 +12,32 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
-from evenstep.streaming.cells import gathered, pack, unpack
+from evenstep.streaming.cells import STEP_BYTES, gathered, pack, unpack
 
 type Combine = Callable[[pa.Table], pa.Table]
 
 BACKLOG_NAME = "backlog"
 
-_BYTES_COMBINED_AT_ONCE = 12 * 2**20
+_BYTES_SORTED_AT_ONCE = 12 * 2**20
 _PARCEL_ROWS = 10_000
 
 
 def to_parcels(rows: DataFrame, keys: Sequence[str], combine: Combine) -> DataFrame:
-    """Shrink each task's rows with ``combine``, and pack them by the integer ``keys``."""
+    """Shrink each task's rows with ``combine``, and pack them by the integer ``keys``.
+
+    Many rows are put in key order at once, so that parcels are few. Only a part of them is combined
+    at a time, so that a worker stays small.
+    """
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in gathered(map(pa.table, batches), _BYTES_COMBINED_AT_ONCE):
-            yield from parcels_of(combine(step), keys).to_batches()
+        for many in gathered(map(pa.table, batches), _BYTES_SORTED_AT_ONCE):
+            for step in _in_key_order(many, keys):
+                yield from parcels_of(combine(step), keys).to_batches()
         # The worker outlives its task, and Arrow would keep the memory while it idles.
         pa.default_memory_pool().release_unused()
 
@@ -113,3 +119,10 @@ def _groups(rows: pa.Table, keys: Sequence[str]) -> tuple[pa.Table, list[int]]:
     ordered = rows.sort_by([(key, "ascending") for key in keys])
     differs = np.any([np.diff(ordered[key].to_numpy()) for key in keys], axis=0)
     return ordered, sorted({0, *(np.flatnonzero(differs) + 1).tolist(), len(rows)})
+
+
+def _in_key_order(rows: pa.Table, keys: Sequence[str]) -> Iterator[pa.Table]:
+    """The rows in a stable order of ``keys``, about ``STEP_BYTES`` at a time."""
+    whole = rows.combine_chunks()
+    order = pc.sort_indices(whole, [(key, "ascending") for key in keys]).to_numpy()
+    return map(whole.take, np.array_split(order, min(len(order), whole.nbytes // STEP_BYTES + 1)))

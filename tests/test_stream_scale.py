@@ -1,6 +1,7 @@
 """What keeps the tasks, the Python workers and the driver of a stream small."""
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
@@ -102,3 +103,15 @@ def test_changes_are_found_across_the_lanes_of_a_hot_series(spark, tmp_path):
     with configured(spark, MANY_SHARDS):
         changes = streams.stream_change_filter(spark, folder)
     assert_same(changes, run_sql(streams_sql.STREAM_CHANGE_FILTER, folder))
+
+
+def test_rows_are_combined_in_small_steps_without_more_parcels(spark):
+    def measured(rows):
+        return rows.append_column("size", pa.repeat(rows.nbytes, len(rows)))
+
+    name = F.repeat(F.lit("x"), 80).alias("name")
+    rows = spark.range(0, 100_000, 1, 1).select(F.pmod("id", 200).alias("shard"), "id", name)
+    parcels = to_parcels(rows, ["shard"], measured).collect()
+    steps = opened(row.parcel for row in parcels)
+    assert max(steps["size"].to_pylist()) < 3 * 2**20 and len(parcels) < 220
+    assert sorted(steps["id"].to_pylist()) == list(range(100_000))
