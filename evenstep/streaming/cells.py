@@ -60,11 +60,16 @@ def merge_cells(parts: Iterable[pa.Table], cell_ms: int | None) -> pa.Table:
 
 
 def admit(parcels: Iterable[bytes], cell_ms: int, late_until_ms: int | None) -> pa.Table:
-    """Merge packed cells to spans of ``cell_ms``, without those at or before ``late_until_ms``."""
-    cells = pa.concat_tables(map(unpack, parcels))
-    if late_until_ms is not None:
-        cells = cells.filter(cells["latest_us"].to_numpy() > late_until_ms * 1000)
-    return merge_cells([cells], cell_ms)
+    """Merge packed cells to spans of ``cell_ms``, without those at or before ``late_until_ms``.
+
+    The fine cells of a hot series are never all unpacked at once: each step shrinks its own first.
+    """
+    merged = []
+    for cells in gathered(map(unpack, parcels)):
+        if late_until_ms is not None:
+            cells = cells.filter(cells["latest_us"].to_numpy() > late_until_ms * 1000)
+        merged.append(merge_cells([cells], cell_ms))
+    return merged[0] if len(merged) == 1 else merge_cells([CELLS.empty_table(), *merged], cell_ms)
 
 
 def latest_before(cells: pa.Table, boundary_ms: int) -> pa.Table:

@@ -1,5 +1,6 @@
 """What keeps the tasks, the Python workers and the driver of a stream small."""
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ from evenstep.plans import streams, streams_sql
 from evenstep.session import configured
 from evenstep.settings import PARTITION_ROWS, SHARD_ROWS, SHARD_SERIES
 from evenstep.sources.replay import Replay
+from evenstep.streaming import cells
 from evenstep.streaming.changes import in_lanes
 from evenstep.streaming.destination import Destination, drain
 from evenstep.streaming.layout import Layout, Outlook
@@ -115,3 +117,19 @@ def test_rows_are_combined_in_small_steps_without_more_parcels(spark):
     steps = opened(row.parcel for row in parcels)
     assert max(steps["size"].to_pylist()) < 3 * 2**20 and len(parcels) < 220
     assert sorted(steps["id"].to_pylist()) == list(range(100_000))
+
+
+def test_a_hot_series_is_admitted_a_few_megabytes_at_a_time(monkeypatch):
+    times, sizes, merge_cells = np.arange(400_000) * 5, [], cells.merge_cells
+    points = pa.table({"id": ["hot"] * len(times), "time_us": times, "value": times % 7.0})
+    fine = cells.to_cells(points)
+    parcels = [cells.pack(fine.slice(first, 10_000)) for first in range(0, len(fine), 10_000)]
+
+    def watched(parts, cell_ms):
+        sizes.append(sum(part.nbytes for part in parts))
+        return merge_cells(parts, cell_ms)
+
+    monkeypatch.setattr(cells, "merge_cells", watched)
+    admitted = cells.admit(reversed(parcels), 1_000, late_until_ms=300)
+    assert max(sizes) < 3 * 2**20
+    assert admitted == merge_cells([fine.filter(times > 300_000)], 1_000)
