@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenstep.functions.epoch import quotient
-from evenstep.session import parallelism, sized_for
+from evenstep.session import configured, parallelism, sized_for
 from evenstep.sources.files import FileSystem, work_folder
 
 _LEAST_ROWS_PER_FILE = 50_000
 
+# With a file open for each delivery, a task writes its rows as they come. That matters where the
+# scan cannot be divided, as in one large row group.
+_WRITER_OPTIONS = {"spark.sql.maxConcurrentOutputFileWriters": 16}
+
 
 class Replay:
     """A file stream of ``rows``, cut into deliveries by an integer column, ``batch_no`` by default.
@@ -37,8 +41,8 @@ class Replay:
         sizes = numbered.groupBy("delivery").count()
         largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
         self.largest_delivery = largest or 0
-        # Each task sorts its rows by delivery before it writes them.
-        with sized_for(self._spark, total or 0):
+        # A task that meets more deliveries than it may have files open sorts the rest of its rows.
+        with sized_for(self._spark, total or 0), configured(self._spark, _WRITER_OPTIONS):
             self._waiting = self._record(numbered)
         self._files_per_delivery = max(map(len, self._waiting.values()), default=1)
         self._stamp_ms = int(time.time() * 1000)

@@ -133,3 +133,21 @@ def test_a_hot_series_is_admitted_a_few_megabytes_at_a_time(monkeypatch):
     admitted = cells.admit(reversed(parcels), 1_000, late_until_ms=300)
     assert max(sizes) < 3 * 2**20
     assert admitted == merge_cells([fine.filter(times > 300_000)], 1_000)
+
+
+def test_a_scan_that_cannot_be_divided_is_recorded_while_it_is_read(spark, tmp_path, monkeypatch):
+    def with_open_files(batches):
+        for batch in batches:
+            files = len(list(tmp_path.rglob("part-*")))
+            yield batch.append_column("files", pa.repeat(files, batch.num_rows))
+
+    # Far more bytes than can wait between the Python worker and its task.
+    wide = F.repeat(F.lit("x"), 1_200).alias("id")
+    rows = spark.range(0, 120_000, 1, 1).select(F.pmod("id", 3).alias("batch_no"), wide)
+    watched = rows.mapInArrow(with_open_files, "batch_no bigint, id string, files bigint")
+    destination = Destination.beside(str(tmp_path / "table"))
+    monkeypatch.setattr("evenstep.sources.replay.work_folder", lambda *_: str(tmp_path / "replay"))
+    with Replay(watched) as replay:
+        drain(destination.append(replay.release().stream()))
+    written = destination.read(spark, "files bigint")
+    assert written.agg(F.max("files"), F.count("*")).first() == (3, 120_000)
