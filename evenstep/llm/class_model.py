@@ -87,10 +87,10 @@ class ClassModel:
             # In training, ids only deal the texts into blocks.
             documents = documents.select(F.xxhash64("text").alias("doc_id"), "text")
         corpus = Corpus(documents)
-        with WorkTables(documents.sparkSession, "vocabulary") as work:
-            counts = work.store(corpus.count(lambda texts: _Tokens(texts).keys))
+        with WorkTables(documents.sparkSession, "vocabulary") as work, corpus.small_batches():
+            counts = work.store(corpus.gathered(corpus.count(lambda texts: _Tokens(texts).keys)))
             is_frequent = (col("key") != _END_MARK) & (col("count") >= least_count)
-            frequent, shards = _numbered(counts.where(is_frequent), work)
+            frequent, shards = _numbered(corpus, counts.where(is_frequent), work)
             tiles = _bigrams(corpus, frequent, shards, work)
             classes, pairs = cluster(tiles, shards, n_classes, sweeps, work)
 
@@ -158,17 +158,17 @@ class ClassModel:
 
         # A word's count and class travel as one number.
         entry = (col("count") * n_classes + col("class")).alias("count")
-        entries = self.vocabulary.select("key", entry)
-        return Corpus(documents).with_counts(entries, _Tokens, score, SCORES)
+        entries, corpus = self.vocabulary.select("key", entry), Corpus(documents)
+        return corpus.gathered(corpus.with_counts(entries, _Tokens, score, SCORES))
 
 
-def _numbered(words: DataFrame, work: WorkTables) -> tuple[DataFrame, Shards]:
+def _numbered(corpus: Corpus, words: DataFrame, work: WorkTables) -> tuple[DataFrame, Shards]:
     """Store the words with a ``number``: a hash chooses the shard, and frequency the place."""
     count = shard_count(words.sparkSession, _FIRST_WORD + words.count())
     shard = F.pmod(F.xxhash64("key"), F.lit(count))
     place = F.row_number().over(Window.partitionBy(shard).orderBy(F.desc("count"), "key")) - 1
     number = _FIRST_WORD + place.cast("bigint") * count + shard
-    numbered = work.store(words.withColumn("number", number))
+    numbered = work.store(corpus.gathered(words.withColumn("number", number)))
     last = numbered.agg(F.max("number")).first()[0] or _FIRST_WORD
     return numbered, Shards(count, last // count + 1)
 
@@ -188,6 +188,7 @@ def _bigrams(corpus: Corpus, frequent: DataFrame, shards: Shards, work: WorkTabl
     numbers = frequent.select("key", col("number").alias("count"))
     # Storing the coded texts frees the look-up's shuffle files before those of the pairs are made.
     coded = work.store(corpus.with_counts(numbers, _Tokens, encode, "text binary"))
-    tiles = work.store(corpus.count_by_bucket(coded, pair_keys, shards.tiles, TILES))
+    counted = corpus.count_by_bucket(coded, pair_keys, shards.tiles, TILES)
+    tiles = work.store(corpus.gathered(counted))
     work.release(coded)
     return tiles

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from functools import cached_property
 from typing import Protocol
 
@@ -25,6 +26,7 @@ from evenstep.llm.arrays import from_lists, offsets_of, run_offsets, to_lists
 from evenstep.llm.tables import group_count, other_columns
 from evenstep.llm.words import Texts, chunks
 from evenstep.operators.joins import join_stored
+from evenstep.session import configured
 from evenstep.settings import Limit
 from evenstep.sources.files import materialize
 
@@ -43,6 +45,9 @@ WORD_BYTES = 6
 # Equal rows hash to one block, which can take this many of them.
 _MOST_ROWS_PER_ID = 16
 
+# Blocks whose counts or scores share a partition, and so a file.
+_GATHERED_BLOCKS = 32
+
 _ROW_BYTES = 32
 _ANSWERS = "block bigint, bucket bigint, counts array<bigint>"
 
@@ -72,6 +77,23 @@ class Corpus:
         self._blocks = group_count(self._spark, self._bytes, BLOCK_BYTES.get(self._spark))
         self._relays = math.ceil(self._blocks / RELAY_BLOCKS.get(self._spark))
 
+    def small_batches(self) -> AbstractContextManager[None]:
+        """Within a ``with`` block, Python workers get their rows a block's bytes at a time.
+
+        Spark's own batches hold thousands of whole texts, which both sides keep several times over.
+        """
+        size = BLOCK_BYTES.get(self._spark)
+        return configured(self._spark, {"spark.sql.execution.arrow.maxBytesPerBatch": size})
+
+    def gathered(self, figures: DataFrame) -> DataFrame:
+        """Figures that are much smaller than the texts, in partitions that follow the corpus' size.
+
+        Otherwise each shuffle partition would write a small file. On a mounted disk, an executor
+        starts several processes for every file.
+        """
+        size = _GATHERED_BLOCKS * BLOCK_BYTES.get(self._spark)
+        return figures.repartition(max(1, math.ceil(self._bytes / size)))
+
     def count(self, keys_of: Callable[[Texts], np.ndarray]) -> DataFrame:
         """How often each key occurs, as ``(key, count)``."""
         counts = self.count_by_bucket(

@@ -37,6 +37,7 @@ TILES = "left int, right int, size int, lefts binary, rights binary, counts bina
 _STEPS_PER_SWEEP = 3
 
 _WORDS_AT_ONCE = 2_048
+_SHARDS_PER_FILE = 128
 _CLASSES = "shard bigint, classes binary"
 
 
@@ -87,7 +88,8 @@ def cluster(
     :param tiles: the stored bigrams, of words that are numbered roughly by falling frequency.
         Word 0 marks the boundary between texts, and has class 0 to itself.
     """
-    classes = work.store(_dealt_classes(tiles.sparkSession, shards, n_classes))
+    files = math.ceil(shards.count / _SHARDS_PER_FILE)
+    classes = work.store(_dealt_classes(tiles.sparkSession, shards, n_classes).coalesce(files))
     contexts = _with_classes(tiles, classes)
     pairs = _class_pairs(contexts, shards, n_classes)
     best = classes, pairs
@@ -96,7 +98,7 @@ def cluster(
         moved = _exchange(_from_both_sides(contexts).where(movable), shards, pairs)
         versions = classes.withColumn("age", F.lit(1)).union(moved.withColumn("age", F.lit(0)))
         latest = F.min_by("classes", "age").alias("classes")
-        classes = work.store(versions.groupBy("shard").agg(latest))
+        classes = work.store(versions.groupBy("shard").agg(latest).coalesce(files))
         contexts = _with_classes(tiles, classes)
         pairs = _class_pairs(contexts, shards, n_classes)
         if likelihood(pairs) > likelihood(best[1]):

@@ -7,14 +7,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from evenstep.llm.class_model import SMOOTHING, ClassModel, _Tokens
 from evenstep.llm.counting import BLOCK_BYTES, BUCKET_KEYS, RELAY_BLOCKS
 from evenstep.llm.exchange import SHARD_WORDS, best_class, likelihood
 from evenstep.llm.queries import class_model_scores
-from evenstep.llm.words import Texts
+from evenstep.llm.words import Texts, chunks
 from evenstep.session import configured
 from evenstep.settings import BROADCAST_BYTES
+from evenstep.sources.files import WorkTables
 from tests.llm.corpus import WORD, by_id, documents, lower_ascii, mixed_texts, table
 
 
@@ -108,3 +110,31 @@ def test_a_model_of_no_documents_still_scores(spark):
     (row,) = model.score(documents(spark, ["new words"])).collect()
     assert (row.n_tokens, row.n_known, row.perplexity) == (3, 0, pytest.approx(1_025))
     assert model.score(documents(spark, [])).collect() == []
+
+
+def test_small_results_are_not_written_as_a_file_per_shuffle_partition(spark, monkeypatch):
+    files, store, rng = Counter(), WorkTables.store, random.Random(2)
+
+    def watched(work, rows):
+        stored = store(work, rows)
+        files[stored.columns[-1]] = max(files[stored.columns[-1]], len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(WorkTables, "store", watched)
+    texts = documents(spark, [f"{sentences(rng, 50)} rare{number}" for number in range(40)])
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false", BLOCK_BYTES.key: 2_000}
+    with configured(spark, apart | {BUCKET_KEYS.key: 100}):
+        scores = ClassModel.fit(texts, n_classes=8, sweeps=1).score(texts)
+        assert scores.rdd.getNumPartitions() == 1
+    assert [files[last] for last in ("count", "number", "counts", "classes")] == [1, 1, 1, 1]
+
+
+def test_long_texts_reach_a_worker_a_block_at_a_time(spark, monkeypatch):
+    def weighed(column, size):
+        assert column.nbytes < 2 * size
+        return chunks(column, size)
+
+    monkeypatch.setattr("evenstep.llm.counting.chunks", weighed)
+    text = F.repeat(F.lit(f"{'x' * 99} "), 1_000).alias("text")
+    texts = spark.range(0, 120, 1, 1).select(F.col("id").alias("doc_id"), text)
+    assert ClassModel.fit(texts, sweeps=0).n_tokens == 120 * 1_001
